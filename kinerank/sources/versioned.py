@@ -1,0 +1,113 @@
+"""Parquet tables that take appends and upserts atomically.
+
+Each change is written to a folder of its own and counts once its marker file exists. A stopped
+job therefore leaves the table as it was, a change costs only its own rows, and nothing is ever
+deleted. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kinerank.sources.paths import list_names, touch
+
+SNAPSHOT_INTERVAL = 32
+"""After this many changes the table is written whole, so readers never open more folders."""
+
+
+class _Commit(NamedTuple):
+    version: int
+    is_snapshot: bool
+    folder: str
+
+
+class VersionedTable:
+    """A table at ``path``. Without a ``key`` it only grows.
+
+    With one, the rows that a version holds for a key replace all earlier rows of that key. The
+    key need not be unique, but its columns are never null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = list(key)
+        self.columns = StructType.fromDDL(schema).names
+
+    def commit(
+        self, rows: DataFrame, *, replacing: DataFrame | None = None, version: int | None = None
+    ) -> DataFrame:
+        """Append or upsert ``rows``, and return them as written.
+
+        The keys in ``replacing`` lose their earlier rows even if ``rows`` has none for them.
+        Committing the latest ``version`` again takes its place, so a micro-batch that is replayed
+        after a restart counts once.
+        """
+        commits = self._commits()
+        if version is None:
+            version = commits[-1].version + 1 if commits else 0
+        change = rows.select(*self.columns, F.lit(False).alias("_deleted"))
+        if replacing is not None:
+            tombstones = replacing.select(*self.key, F.lit(True).alias("_deleted"))
+            change = change.unionByName(tombstones, allowMissingColumns=True)
+        written = self._write(change, version, "change")
+        if len(commits) >= SNAPSHOT_INTERVAL:
+            self._write(self.read().withColumn("_deleted", F.lit(False)), version, "snapshot")
+        return self._live(self._load([written]))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Take the rows of these keys out of the table."""
+        if self._commits():
+            self.commit(self.read().limit(0), replacing=keys)
+
+    def read(self, *, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a version; later commits do not affect the result.
+
+        ``only`` holds some key columns, and selects the rows that match one of its rows.
+        """
+        folders = [commit.folder for commit in self._commits(before)]
+        if not self.key or len(folders) < 2:
+            return self._live(self._load(folders, only))
+        base, changes = self._load(folders[:1], only), self._load(folders[1:], only)
+        unchanged = base.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+        if len(folders) > 2:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return self._live(unchanged).union(self._live(changes))
+
+    def _commits(self, before: int | None = None) -> list[_Commit]:
+        """One commit per version, in order, starting at the last snapshot."""
+        latest: dict[int, _Commit] = {}
+        for name in list_names(self.spark, f"{self.path}/_commits"):
+            version, kind, _ = name.split("-")
+            commit = _Commit(int(version), kind == "snapshot", f"{self.path}/{name}")
+            if before is not None and commit.version >= before:
+                break
+            if commit.is_snapshot:
+                latest.clear()
+            latest[commit.version] = commit
+        return list(latest.values())
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        attempt = len(list_names(self.spark, f"{self.path}/_commits"))
+        name = f"{version:012d}-{kind}-{attempt:012d}{uuid.uuid4().hex[:8]}"
+        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(
+            f"{self.path}/{name}"
+        )
+        touch(self.spark, f"{self.path}/_commits/{name}")
+        return f"{self.path}/{name}"
+
+    def _load(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
+        rows = reader.parquet(*folders) if folders else reader.parquet().limit(0)
+        return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").select(*self.columns)
