@@ -16,7 +16,7 @@ from kinerank.tasks import to_matrix
 
 @dataclass(frozen=True)
 class Moments:
-    """The summed outer products of vectors that are extended by flags for their known elements.
+    """The summed outer products of vectors, each followed by flags for its known elements and a 1.
 
     Moments add up, and a missing element counts as the mean of the known ones.
     """
@@ -26,7 +26,7 @@ class Moments:
     @classmethod
     def empty(cls, width: int) -> Moments:
         """The moments of no vectors."""
-        return cls(np.zeros((2 * width, 2 * width)))
+        return cls(np.zeros((2 * width + 1, 2 * width + 1)))
 
     def __add__(self, other: Moments) -> Moments:
         return Moments(self.products + other.products)
@@ -38,20 +38,20 @@ class Moments:
 
     @property
     def count(self) -> int:
-        """The number of vectors that have the most often known element."""
-        return int(self.products.diagonal()[self.width :].max(initial=0))
+        """The number of vectors."""
+        return int(self.products[-1, -1])
 
     @property
     def mean(self) -> np.ndarray:
         """Each element's mean; 0 if it is never known."""
-        counts = self.products.diagonal()[self.width :]
-        return self.products.diagonal(self.width) / np.maximum(counts, 1)
+        sums, counts = self.products[-1, :-1].reshape(2, self.width)
+        return sums / np.maximum(counts, 1)
 
     @property
     def covariance(self) -> np.ndarray:
         """The sample covariance matrix."""
         centring = np.hstack([np.eye(self.width), -np.diag(self.mean)])
-        return centring @ self.products @ centring.T / max(self.count - 1, 1)
+        return centring @ self.products[:-1, :-1] @ centring.T / max(self.count - 1, 1)
 
 
 def moments_by(rows: DataFrame, group: Column, vector: Column, width: int) -> dict[int, Moments]:
@@ -61,7 +61,7 @@ def moments_by(rows: DataFrame, group: Column, vector: Column, width: int) -> di
         totals = defaultdict(float)
         for batch in batches:
             groups, values = batch["group"].to_numpy(), to_matrix(batch["vector"])
-            extended = np.hstack([np.nan_to_num(values), ~np.isnan(values)])
+            extended = np.c_[np.nan_to_num(values), ~np.isnan(values), np.ones(len(values))]
             for key in np.unique(groups):
                 members = extended[groups == key]
                 totals[key] += members.T @ members

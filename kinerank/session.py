@@ -23,8 +23,10 @@ _SETTINGS = {
 }
 
 
-def submitted_session() -> SparkSession:
-    """Return a session whose master and resources come from ``spark-submit``."""
+def default_session() -> SparkSession:
+    """Return the session that ``spark-submit`` has set up, or else one on this machine."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
     return SparkSession.builder.config(map=_SETTINGS).getOrCreate()
 
 

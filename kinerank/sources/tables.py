@@ -51,6 +51,22 @@ class Tables:
         return Catalog.from_table(self["attribute_catalog"])
 
 
+def read_baseline_choices(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ``baseline_overrides`` table, or a hand-written CSV file in its place.
+
+    The file has the columns ``patient_id``, ``baseline`` and ``skip_patient``; later lines win.
+    """
+    if not path.endswith(".csv"):
+        return spark.read.schema(SCHEMAS["baseline_overrides"]).parquet(path)
+    return spark.read.csv(path, header=True, escape='"', multiLine=True).selectExpr(
+        "monotonically_increasing_id() AS override_id",
+        "patient_id",
+        "baseline",
+        "boolean(skip_patient) AS skip_patient",
+        "_metadata.file_modification_time AS entered_at",
+    )
+
+
 def write_table(rows: DataFrame, path: str, *lookup: str) -> DataFrame:
     """Write a new table and return it as read back; an existing one is never replaced.
 
