@@ -3,7 +3,7 @@
 from kinerank.catalog import STANDARD_CATALOG, Attribute, Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.operators.measurements import clean_measurements
-from kinerank.plans.analysis import Analysis, analyze
+from kinerank.plans.analysis import Analysis, analyze, analyze_measurements
 
 __all__ = [
     "DEFAULT_BASELINE",
@@ -12,5 +12,6 @@ __all__ = [
     "Attribute",
     "Catalog",
     "analyze",
+    "analyze_measurements",
     "clean_measurements",
 ]

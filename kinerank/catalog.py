@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,10 @@ class Catalog:
 
     The set of attributes is open: one that the catalog lacks keeps its own spelling, is shown
     under that name and is better when higher.
+
+    Attributes:
+        names: The distinct standard names, in catalog order.
+        signs: For each name, the factor that turns a change into an improvement.
     """
 
     def __init__(self, attributes: Iterable[Attribute]):
@@ -35,6 +39,9 @@ class Catalog:
         for attribute in self.attributes:
             self._by_name.setdefault(attribute.name, attribute)
         self.names = tuple(self._by_name)
+        self.signs = tuple(
+            -1.0 if entry.better_when == "lower" else 1.0 for entry in self._by_name.values()
+        )
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Catalog:
@@ -64,16 +71,6 @@ class Catalog:
         directions = {name: entry.better_when for name, entry in self._by_name.items()}
         return F.coalesce(_lookup(directions, "string", attribute), F.lit("higher"))
 
-    def sign(self, attribute: Column | str) -> Column:
-        """The factor, 1 or -1, that turns a change in the attribute into an improvement."""
-        signs = dict(zip(self.names, self.signs(self.names)))
-        return F.coalesce(_lookup(signs, "double", attribute), F.lit(1.0))
-
-    def signs(self, attributes: Iterable[str]) -> list[float]:
-        """``sign`` for attribute names that are at hand in Python."""
-        entries = (self._by_name.get(attribute) for attribute in attributes)
-        return [-1.0 if entry and entry.better_when == "lower" else 1.0 for entry in entries]
-
     def display_name(self, attribute: Column | str) -> Column:
         """The attribute's name in reports."""
         labels = {name: entry.display_name for name, entry in self._by_name.items()}
@@ -83,12 +80,13 @@ class Catalog:
         """``names`` as an array."""
         return constant(self.names, "array<string>")
 
-    def vector(self, cells: str, field: str) -> Column:
-        """One ``field`` of a map from attribute to struct, as an array ordered like ``names``.
+    def for_each(self, element: Callable[[int], str]) -> Column:
+        """An array with one element per name, from the SQL that ``element`` gives for its index."""
+        return F.expr(f"array({', '.join(map(element, range(len(self.names))))})")
 
-        Absent attributes leave a null element, and unknown ones are left out.
-        """
-        return F.transform(self.name_array(), lambda name: F.col(cells)[name][field])
+    def known_part(self, vector: Column | str) -> Column:
+        """The elements of an array by attribute that belong to ``names``."""
+        return F.slice(vector, 1, len(self.names))
 
 
 def constant(value: object, data_type: str) -> Column:

@@ -39,7 +39,7 @@ def response_components(
 
 
 def component_congruence(
-    settings: DataFrame, catalog: Catalog, n_components: int = N_COMPONENTS
+    units: DataFrame, catalog: Catalog, n_components: int = N_COMPONENTS
 ) -> DataFrame:
     """The congruence of each component of stimulation alone with each of medication alone.
 
@@ -47,8 +47,8 @@ def component_congruence(
     too few complete observations, or an attribute that never varies.
     """
     is_stimulation = F.col("condition").startswith(STIMULATION_ALONE)
-    alone = settings.where(is_stimulation | (F.col("condition") == MEDICATION_ALONE))
-    observations = improvement_vectors(alone, catalog)
+    is_alone = is_stimulation | (F.col("condition") == MEDICATION_ALONE)
+    observations = improvement_vectors(units, catalog, is_alone)
     moments = moments_by(observations, is_stimulation, F.col("improvements"), len(catalog.names))
     therapies = (moments[True], moments[False])
     rows = []
@@ -61,7 +61,7 @@ def component_congruence(
         "stimulation_component int, medication_component int, phi double, "
         "n_stimulation bigint, n_medication bigint"
     )
-    return small_table(settings.sparkSession, rows, schema)
+    return small_table(units.sparkSession, rows, schema)
 
 
 def _principal_axes(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,8 +16,10 @@ from kinerank.functions.numbers import finite
 from kinerank.keys import CELL, SETTING, TRIAL, UNIT
 from kinerank.models import linear
 from kinerank.operators.ordering import with_percentiles
+from kinerank.operators.scoring import of_best
 from kinerank.operators.skew import skew_safe_join
-from kinerank.operators.summary import packed_cells
+from kinerank.operators.summary import by_condition
+from kinerank.operators.tallies import trial_vectors
 from kinerank.scratch import materialize
 
 LINEAR_BELOW = 1e-3
@@ -34,14 +36,10 @@ class Predictions(NamedTuple):
     evaluation: DataFrame
 
 
-def stimulation_state_classifier(measurements: DataFrame, catalog: Catalog) -> Predictions:
+def stimulation_state_classifier(trial_rows: DataFrame, catalog: Catalog) -> Predictions:
     """The chance ``p_on`` that a trial was stimulated, from how it differs from the hand's others."""
-    trial = (*UNIT, "file_name", "dbs_state")
-    means = measurements.groupBy(*trial, "attribute").agg(
-        F.avg(finite("value")).alias("mean_value"), F.count("value").alias("n_values")
-    )
-    known = means.where(F.isnotnull("mean_value") & catalog.is_known("attribute"))
-    trials = _with_usual_levels(known.groupBy(*trial).agg(*packed_cells()), catalog)
+    vectors = trial_vectors(trial_rows, catalog).select(*UNIT, "file_name", "dbs_state", "means")
+    trials = _with_usual_levels(vectors, catalog)
     labelled = F.array_append("deviations", F.expr("double(dbs_state = 'DBS On')"))
     folds = linear.training_moments(trials, labelled, len(catalog.names) + 1)
     log_odds = linear.predict([linear.fit_discriminant(m, 0.001) for m in folds], "deviations")[0]
@@ -55,11 +53,11 @@ def stimulation_state_classifier(measurements: DataFrame, catalog: Catalog) -> P
     return Predictions(rows, ranked.selectExpr("count(*) AS n_trials", area))
 
 
-def predict_best_score(candidates: DataFrame, catalog: Catalog) -> Predictions:
+def predict_best_score(ranked: DataFrame, catalog: Catalog) -> Predictions:
     """The ``predicted_score`` of each unit's scored best setting, from its baseline alone."""
-    best = linear.with_fold(candidates.where("rank = 1 AND score IS NOT NULL"))
-    features = _log_means(catalog, "baseline_cells").alias("features")
-    units = materialize(best.select(*UNIT, "score", "fold", features))
+    features = _logs(catalog.known_part("baseline_values")).alias("features")
+    best = ranked.select(*UNIT, F.expr(of_best("scores")).alias("score"), features)
+    units = materialize(linear.with_fold(best.where("score IS NOT NULL")))
     labelled = F.array_append("features", F.asinh("score"))
     folds = linear.training_moments(units, labelled, len(catalog.names) + 1)
     predicted = _sinh(linear.predict([linear.fit_ridge(m, 0.1) for m in folds], "features")[0])
@@ -80,7 +78,7 @@ def predict_best_score(candidates: DataFrame, catalog: Catalog) -> Predictions:
     return Predictions(rows, evaluation)
 
 
-def impute_missing_means(means: DataFrame, catalog: Catalog) -> Predictions:
+def impute_missing_means(matrices: DataFrame, catalog: Catalog) -> Predictions:
     """An ``estimate`` of every cell from the unit's other cells, and the ``filled`` table.
 
     It starts from the attribute's usual level under the hand's other settings, and adds what the
@@ -88,9 +86,9 @@ def impute_missing_means(means: DataFrame, catalog: Catalog) -> Predictions:
     is estimated from the other attributes' own values.
     """
     width = len(catalog.names)
-    packed = means.repartition(*SETTING).groupBy(*SETTING).agg(*packed_cells()).where("has_values")
-    observed = F.transform(catalog.vector("cells", "mean_value"), finite)
-    settings = _with_usual_levels(packed.withColumn("observed", observed), catalog)
+    observed = F.transform(catalog.known_part("means"), finite).alias("means")
+    means = by_condition(matrices, means="means").select(*SETTING, observed)
+    settings = _with_usual_levels(means, catalog)
     sound = settings.where(f"exists(deviations, d -> abs(d) >= {GLITCH}) IS NOT TRUE")
 
     def predicted(vector: str) -> Column:
@@ -98,7 +96,7 @@ def impute_missing_means(means: DataFrame, catalog: Catalog) -> Predictions:
         return linear.predict([linear.fit_each_from_the_others(m, 0.001) for m in folds], vector)
 
     vectors = settings.withColumns({"shifts": predicted("deviations"), "guesses": predicted("logs")})
-    cells = F.arrays_zip(catalog.name_array(), "observed", "levels", "shifts", "guesses")
+    cells = F.arrays_zip(catalog.name_array(), "means", "levels", "shifts", "guesses")
     rows = (
         materialize(vectors.drop("logs", "deviations"))
         .select("*", F.inline(cells).alias("attribute", "value", "level", "shift", "guess"))
@@ -117,8 +115,7 @@ def impute_missing_means(means: DataFrame, catalog: Catalog) -> Predictions:
     return Predictions(rows, evaluation)
 
 
-def _log_means(catalog: Catalog, cells: str) -> Column:
-    means = catalog.vector(cells, "mean_value")
+def _logs(means: Column | str) -> Column:
     return F.transform(means, lambda mean: finite(F.asinh(mean / LINEAR_BELOW)))
 
 
@@ -127,15 +124,15 @@ def _sinh(value: Column) -> Column:
     return F.sinh(F.greatest(F.lit(-700.0), F.least(F.lit(700.0), value)))
 
 
-def _with_usual_levels(packed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Replace packed ``cells`` by three vectors, and add the ``fold``.
+def _with_usual_levels(vectors: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the ``fold`` and three more vectors to rows that have ``means``.
 
     ``logs`` are the row's own means, ``levels`` their average over the unit's other rows, and
     ``deviations`` the difference, limited to the size of a ``GLITCH``.
     """
-    rows = materialize(packed.withColumn("logs", _log_means(catalog, "cells")).drop("cells"))
-    sums = (f"struct(sum(logs[{i}]) AS sum, count(logs[{i}]) AS n)" for i in range(len(catalog.names)))
-    totals = rows.groupBy(*UNIT).agg(F.expr(f"array({', '.join(sums)}) AS totals"))
+    rows = materialize(vectors.withColumn("logs", _logs("means")))
+    sums = catalog.for_each(lambda i: f"struct(sum(logs[{i}]) AS sum, count(logs[{i}]) AS n)")
+    totals = rows.groupBy(*UNIT).agg(sums.alias("totals"))
     levels = """zip_with(totals, logs,
         (total, own) -> try_divide(total.sum - coalesce(own, 0), total.n - int(own IS NOT NULL)))"""
     deviations = f"""zip_with(logs, levels,

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from kinerank.catalog import Catalog
 from kinerank.functions import labels
 from kinerank.functions.labels import DEFAULT_BASELINE
-from kinerank.functions.numbers import NEGLIGIBLE, finite, is_finite
+from kinerank.functions.numbers import NEGLIGIBLE, finite
 from kinerank.keys import CELL, SETTING, TRIAL
 from kinerank.operators.cohort import with_fences
+from kinerank.operators.measurements import label_settings, typed_values
 from kinerank.operators.skew import skew_safe_join
+from kinerank.operators.tallies import tally, trial_vectors
 from kinerank.scratch import materialize
 
 MIN_VALUES_FOR_FENCES = 5
@@ -57,22 +59,28 @@ def condition_spelling_variants(trials: DataFrame) -> DataFrame:
 
 def unscored_settings(grid: DataFrame) -> DataFrame:
     """The gaps that cost a candidate its score: cells that are ``absent`` or have ``no_value``."""
-    return grid.where("weight IS NOT NULL AND improvement IS NULL").selectExpr(
-        *CELL, "IF(cell IS NULL, 'absent', 'no_value') AS reason", "weight"
+    return grid.where("is_candidate AND weight IS NOT NULL AND improvement IS NULL").selectExpr(
+        *CELL, "IF(n_values IS NULL, 'absent', 'no_value') AS reason", "weight"
     )
 
 
-def outlier_measurements(measurements: DataFrame) -> DataFrame:
-    """The measurements beyond the fences of their cell; a row delivered twice counts once."""
+def outlier_measurements(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """The measurements in raw trial rows that lie beyond the fences of their cell.
+
+    A row that was delivered twice counts once.
+    """
     line = ("upload_id", "line_no")
-    values = materialize(measurements.select(*line, *CELL, finite("value").alias("value")))
-    # Most cells are too small for fences even with their repeats; only the others are sorted.
-    large_cells = (
-        values.groupBy(*CELL)
-        .agg(F.count("value").alias("n_rows"))
-        .where(F.col("n_rows") >= MIN_VALUES_FOR_FENCES)
+    values = typed_values(rows, catalog).withColumn("value", finite("value"))
+    # Most settings have too few trials for fences, and only the rows of the others are sorted.
+    trials = materialize(
+        label_settings(tally(values, TRIAL, catalog)).selectExpr(
+            *SETTING, "file_name", "other", "array_max(counts) AS n_values"
+        )
     )
-    distinct = skew_safe_join(values, large_cells, CELL, "left_semi").distinct()
+    large = trials.groupBy(*SETTING, "other").agg(F.sum("n_values").alias("bound"))
+    wanted = skew_safe_join(trials, large.where(f"bound >= {MIN_VALUES_FOR_FENCES}"), SETTING, "semi")
+    labelled = skew_safe_join(values, wanted.select(*SETTING, "file_name").distinct(), TRIAL)
+    distinct = labelled.select(*line, *CELL, "value").distinct()
     return (
         with_fences(distinct, CELL, line)
         .where(f"side IS NOT NULL AND n_values >= {MIN_VALUES_FOR_FENCES}")
@@ -80,19 +88,20 @@ def outlier_measurements(measurements: DataFrame) -> DataFrame:
     )
 
 
-def trial_repeatability(measurements: DataFrame, catalog: Catalog) -> DataFrame:
+def trial_repeatability(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Each known attribute's noise between trials of one setting, and its intraclass correlation.
 
     This is the one-way random-effects ICC for groups of unequal size.
     """
-    trials = (
-        measurements.groupBy(*CELL, "file_name")
-        .agg(F.avg(finite("value")).alias("value"))
-        .where(is_finite("value") & catalog.is_known("attribute"))
+    moments = catalog.for_each(
+        lambda i: f"struct(count(means[{i}]) AS n, avg(means[{i}]) AS mean, var_samp(means[{i}]) AS var)"
     )
     cells = (
-        trials.groupBy(*SETTING, "attribute")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("var"))
+        trial_vectors(rows, catalog)
+        .groupBy(*SETTING)
+        .agg(moments.alias("cells"))
+        .select(F.inline(F.arrays_zip(catalog.name_array(), "cells")).alias("attribute", "cell"))
+        .select("attribute", "cell.*")
         .where("n > 1")
     )
     # The variance of all trials, each replaced by its cell's mean, is the variance between cells.

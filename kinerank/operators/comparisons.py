@@ -1,6 +1,6 @@
 """Read a patient's ranking further: what drives it, and how hands, levels and therapies compare.
 
-These functions take ranked settings, as in ``Analysis.settings``, and work within one patient.
+These functions take the results of an ``Analysis`` and work within one patient.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
 from kinerank.functions import labels, vectors
+from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import comparable
 from kinerank.keys import UNIT
-from kinerank.operators.scoring import standing, with_baseline_cells
+from kinerank.operators.scoring import of_best
 from kinerank.operators.views import display_labels
 
 MEDICATION_ALONE = "Med On - DBS Off"
@@ -40,52 +41,58 @@ def tucker_congruence(pairs: DataFrame, x: str = "x", y: str = "y") -> DataFrame
     )
 
 
-def hand_congruence(settings: DataFrame) -> DataFrame:
+def hand_congruence(units: DataFrame) -> DataFrame:
     """Whether both hands of a patient respond in the same attributes and share a best setting."""
+    profile = f"""struct(
+        {of_best("conditions")} AS best,
+        map_from_entries(transform(responsive, i -> (attributes[i], responsiveness[i]))) AS spreads)"""
     hands = (
-        with_baseline_cells(settings)
-        .where("rank = 1")
-        # Only the baseline is sure to have a cell for every responsive attribute.
-        .withColumn("cells", F.col("baseline_cells"))
+        units.where("size(ranking) > 0")
         .groupBy("patient_id")
-        .agg(_best("hand = 'Left'").alias("l"), _best("hand = 'Right'").alias("r"))
+        .agg(
+            F.expr(f"first(IF(hand = 'Left', {profile}, NULL), true) AS l"),
+            F.expr(f"first(IF(hand = 'Right', {profile}, NULL), true) AS r"),
+        )
         .where("l IS NOT NULL AND r IS NOT NULL")
-        .withColumn("shared", _shared("l.cells", "r.cells", "responsiveness"))
     )
-    return hands.select(
+    shared = """filter(map_values(map_zip_with(l.spreads, r.spreads, (_, a, b) -> (a AS x, b AS y))),
+                       pair -> pair.x * pair.y IS NOT NULL)"""
+    return with_computed(hands, shared=shared).select(
         "patient_id",
         F.array_size("shared").cast("bigint").alias("n_shared"),
         vectors.congruence("shared.x", "shared.y").alias("phi"),
-        F.expr("l.condition AS left_condition"),
-        F.expr("r.condition AS right_condition"),
-        F.expr("l.condition = r.condition AS same_best"),
+        F.expr("l.best AS left_condition"),
+        F.expr("r.best AS right_condition"),
+        F.expr("l.best = r.best AS same_best"),
     )
 
 
-def medication_vs_stimulation(settings: DataFrame) -> DataFrame:
+def medication_vs_stimulation(units: DataFrame) -> DataFrame:
     """Medication alone against the best stimulation alone, in score and in pattern (``phi``)."""
-    therapies = (
-        settings.where("score IS NOT NULL")
-        .groupBy(*UNIT)
-        .agg(
-            _best(f"condition = '{MEDICATION_ALONE}'").alias("medication"),
-            _best(f"startswith(condition, '{STIMULATION_ALONE}')").alias("stimulation"),
-            F.expr(f"max(IF(startswith(condition, '{BOTH_THERAPIES}'), score, NULL)) AS combined"),
-        )
-        .where("medication IS NOT NULL AND stimulation IS NOT NULL")
-        .withColumn("shared", _shared("medication.cells", "stimulation.cells", "improvement"))
+
+    def scored(pattern: str) -> str:
+        return f"filter(ranking, i -> conditions[i] LIKE '{pattern}' AND scores[i] IS NOT NULL)"
+
+    def pattern_of(setting: str) -> Column:
+        return F.expr(f"transform(responsive, j -> improvements[{setting}][j])")
+
+    therapies = with_computed(
+        units,
+        medication=f"get({scored(MEDICATION_ALONE)}, 0)",
+        stimulation=f"get({scored(STIMULATION_ALONE + '%')}, 0)",
+        combined=scored(BOTH_THERAPIES + "%"),
     )
-    return therapies.select(
+    return therapies.where("medication IS NOT NULL AND stimulation IS NOT NULL").select(
         *UNIT,
-        F.expr("medication.score AS medication_score"),
-        F.expr("stimulation.condition AS stimulation_condition"),
-        F.expr("stimulation.score AS stimulation_score"),
-        F.expr("combined AS combined_score"),
-        vectors.congruence("shared.x", "shared.y").alias("phi"),
+        F.expr("scores[medication] AS medication_score"),
+        F.expr("conditions[stimulation] AS stimulation_condition"),
+        F.expr("scores[stimulation] AS stimulation_score"),
+        F.expr("array_max(transform(combined, i -> scores[i])) AS combined_score"),
+        vectors.congruence(pattern_of("medication"), pattern_of("stimulation")).alias("phi"),
     )
 
 
-def bilateral_best_setting(settings: DataFrame) -> DataFrame:
+def bilateral_best_setting(ranking: DataFrame) -> DataFrame:
     """The setting with the best mean score over both hands, and what each hand gives up for it."""
     own_best = F.max(F.expr("IF(rank = 1, score, NULL)")).over(Window.partitionBy(*UNIT))
     sides = [
@@ -94,21 +101,23 @@ def bilateral_best_setting(settings: DataFrame) -> DataFrame:
         for hand in labels.HANDS
     ]
     shared = (
-        settings.withColumn("loss", own_best - F.col("score"))
+        ranking.withColumn("loss", own_best - F.col("score"))
         .where("score IS NOT NULL")
         .groupBy("patient_id", "condition")
         .agg(F.avg("score").alias("mean_score"), *sides)
         .where("left_score IS NOT NULL AND right_score IS NOT NULL")
     )
-    order = Window.partitionBy("patient_id").orderBy(standing("mean_score"))
+    order = Window.partitionBy("patient_id").orderBy(
+        comparable("mean_score").desc(), labels.condition_key("condition"), "condition"
+    )
     return shared.withColumn("rank", F.row_number().over(order)).where("rank = 1").drop("rank")
 
 
-def level_response_trend(settings: DataFrame) -> DataFrame:
+def level_response_trend(ranking: DataFrame) -> DataFrame:
     """The least-squares line of score on stimulation level, and the level where the score peaks."""
     series = (*UNIT, "med_state")
     points = (
-        settings.where("score IS NOT NULL AND condition RLIKE 'DBS On - (?i)level'")
+        ranking.where("score IS NOT NULL AND condition RLIKE 'DBS On - (?i)level'")
         .groupBy(
             *UNIT,
             labels.med_state("condition").alias("med_state"),
@@ -142,18 +151,3 @@ def best_setting_signature(grid: DataFrame, catalog: Catalog, size: int = 3) ->
     return display_labels(leading, catalog).selectExpr(
         *UNIT, "bigint(rank) AS rank", "condition", "attribute", "display_name", "contribution"
     )
-
-
-def _best(among: str) -> Column:
-    """Aggregate to the best-ranked setting that meets a predicate; null if none does."""
-    return F.expr(f"min_by(struct(condition, score, cells), IF({among}, rank, NULL))")
-
-
-def _shared(first: str, second: str, field: str) -> Column:
-    """Pair up ``field`` as ``x`` and ``y`` over the attributes responsive in both packed cells."""
-    return F.expr(
-        f"""transform(
-            filter(map_keys({first}),
-                   a -> {first}[a].responsiveness > 0 AND {second}[a].responsiveness > 0),
-            a -> struct({first}[a].{field} AS x, {second}[a].{field} AS y))"""
-    )

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinerank.catalog import Catalog
 from kinerank.functions import csv_text, labels
+from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import is_number
+from kinerank.operators.measurements import label_settings, typed_values
 
 
 def is_trial_file(file_name: Column) -> Column:
@@ -31,25 +34,18 @@ def validate_trials(files: DataFrame) -> DataFrame:
     """
     kept = [name for name in files.columns if name != "csv_text"]
     wanted = is_trial_file(F.col("file_name"))
-    split = files.select(*kept, F.when(wanted, csv_text.records("csv_text")).alias("records"))
-    split = split.select(
-        *kept,
-        _computed_once(
-            table=F.transform("records", csv_text.fields),
-            unclosed=csv_text.has_unclosed_quote(F.try_element_at("records", F.lit(-1))),
-        ),
-    )
     header = F.get("table", 0)
-    bound = split.select(
-        *kept,
-        "table",
-        "unclosed",
-        _computed_once(
-            width=F.array_size(header),
-            attribute_at=F.array_position(header, "Attribute").cast("int") - 1,
-            value_at=F.array_position(header, "Value").cast("int") - 1,
+    split = with_computed(
+        files,
+        records=F.when(wanted, csv_text.records("csv_text")),
+        table=F.transform("records", csv_text.fields),
+        header=F.struct(
+            F.array_size(header).alias("width"),
+            (F.array_position(header, "Attribute").cast("int") - 1).alias("attribute_at"),
+            (F.array_position(header, "Value").cast("int") - 1).alias("value_at"),
         ),
-    )
+    ).select("*", "header.*")
+    unclosed = csv_text.has_unclosed_quote(F.try_element_at("records", F.lit(-1)))
     data = F.slice("table", 2, F.array_size("table"))
     too_long = F.exists("table", lambda record: F.array_size(record) > F.col("width"))
     named = F.exists(data, lambda record: _is_name(_cell(record, "attribute_at")))
@@ -57,7 +53,7 @@ def validate_trials(files: DataFrame) -> DataFrame:
         F.when(~wanted, "ignored")
         .when(F.col("width").isNull(), "unreadable")
         .when(F.least("attribute_at", "value_at") < 0, "missing_columns")
-        .when(F.col("unclosed") | too_long, "malformed")
+        .when(unclosed | too_long, "malformed")
         .when((F.array_size("table") > 1) & ~named, "bad_attributes")
         .otherwise("accepted")
     )
@@ -68,7 +64,7 @@ def validate_trials(files: DataFrame) -> DataFrame:
             _cell(record, "value_at").alias("value_raw"),
         ),
     )
-    return bound.select(*kept, _computed_once(verdict=verdict, lines=lines))
+    return with_computed(split, verdict=verdict).select(*kept, "verdict", lines.alias("lines"))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -84,10 +80,16 @@ def rejected(validated: DataFrame) -> DataFrame:
 def read_trials(validated: DataFrame) -> DataFrame:
     """One row per data record of each accepted file, numbered by ``line_no`` from 1."""
     kept = [name for name in validated.columns if name not in ("verdict", "lines")]
-    lines = accepted(validated).select(*kept, F.posexplode("lines").alias("index", "line"))
+    sound = with_computed(accepted(validated), lines="lines")
+    lines = sound.select(*kept, F.posexplode("lines").alias("index", "line"))
     return lines.select(*kept, (F.col("index") + 1).alias("line_no"), "line.*")
 
 
+def file_measurements(validated: DataFrame, catalog: Catalog) -> DataFrame:
+    """The labelled and typed rows of the accepted files; each name is read once, not per row."""
+    return typed_values(read_trials(label_settings(validated)), catalog)
+
+
 def ingest_summary(validated: DataFrame, patients: DataFrame) -> DataFrame:
     """Count each patient's trial files and list the conditions they name, in logical order."""
     condition = F.when(F.col("verdict") == "accepted", labels.condition("file_name"))
@@ -114,15 +116,6 @@ def ingest_summary(validated: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-def _computed_once(**columns: Column) -> Column:
-    """The columns behind a one-row generator.
-
-    Catalyst copies a projected expression into every filter that it pushes below it, which would
-    parse each file several times. It pushes nothing below the generator that makes the column.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-
-
 def _cell(record: Column, position: str) -> Column:
     text = F.get(record, F.col(position))
     return F.when(text != "", text)

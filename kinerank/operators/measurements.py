@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.functions import labels
+from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import parse_number
 from kinerank.keys import TRIAL
 
@@ -25,7 +26,7 @@ def label_conditions(rows: DataFrame) -> DataFrame:
 
 def label_hands(rows: DataFrame) -> DataFrame:
     """Add ``hand`` from ``file_name``, and drop the rows of files that name none."""
-    return rows.withColumn("hand", labels.hand("file_name")).where("hand IS NOT NULL")
+    return with_computed(rows, hand=labels.hand("file_name")).where("hand IS NOT NULL")
 
 
 def standardize_attributes(rows: DataFrame, catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
@@ -39,14 +40,19 @@ def coerce_values(rows: DataFrame) -> DataFrame:
     return rows.withColumn("value", parse_number("value_raw"))
 
 
+def label_settings(rows: DataFrame) -> DataFrame:
+    """The rows of files that name a hand, with that hand and their condition."""
+    return label_conditions(label_hands(rows))
+
+
+def typed_values(rows: DataFrame, catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
+    """The rows that name an attribute, with its standard name and their number."""
+    return coerce_values(standardize_attributes(rows, catalog))
+
+
 def clean_measurements(rows: DataFrame, catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
-    """Apply all four steps above. They work row by row, on tables and on streams alike."""
-    return (
-        rows.transform(label_hands)
-        .transform(label_conditions)
-        .transform(standardize_attributes, catalog)
-        .transform(coerce_values)
-    )
+    """Label and type raw rows. This works row by row, on tables and on streams alike."""
+    return typed_values(label_settings(rows), catalog)
 
 
 def label_trials(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from kinerank.catalog import Catalog
 from kinerank.functions.numbers import NEGLIGIBLE, is_finite
 from kinerank.keys import SETTING, UNIT
 from kinerank.operators.ordering import quantile, with_positions
+from kinerank.operators.summary import by_condition
 from kinerank.scratch import materialize
 
 UNKNOWN_SITE = "unknown"
@@ -59,18 +60,16 @@ def site_rollup(best: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
-def attribute_correlations(settings: DataFrame, catalog: Catalog) -> DataFrame:
+def attribute_correlations(units: DataFrame, catalog: Catalog) -> DataFrame:
     """The correlation of every two known attributes' improvements, over the settings with both.
 
     The pairs are those of the catalog. They are summed as they are made, so a task hands on one
     row per pair of attributes, whatever the number of settings.
     """
-    names = F.sort_array(catalog.name_array())
-    gains = F.transform(names, lambda name: F.col("cells")[name]["improvement"])
+    names = catalog.name_array()
     pairs = (
-        settings.where("NOT is_baseline")
-        .select(F.explode(F.array(gains)).alias("gains"))
-        .selectExpr("gains", "posexplode(gains) AS (b, y)")
+        by_condition(units, gains="improvements")
+        .select("gains", F.posexplode(catalog.known_part("gains")).alias("b", "y"))
         .selectExpr("b", "y", "posexplode(slice(gains, 1, b)) AS (a, x)")
         .where(is_finite("x") & is_finite("y"))
     )
@@ -80,8 +79,8 @@ def attribute_correlations(settings: DataFrame, catalog: Catalog) -> DataFrame:
         pairs.groupBy("a", "b")
         .agg(F.count("*").alias("n_pairs"), F.expr(correlation).alias("correlation"))
         .select(
-            F.get(names, "a").alias("attribute_a"),
-            F.get(names, "b").alias("attribute_b"),
+            F.least(F.get(names, "a"), F.get(names, "b")).alias("attribute_a"),
+            F.greatest(F.get(names, "a"), F.get(names, "b")).alias("attribute_b"),
             "n_pairs",
             "correlation",
         )

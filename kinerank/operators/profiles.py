@@ -9,25 +9,33 @@ from kinerank.catalog import Catalog, constant
 from kinerank.functions.numbers import NEGLIGIBLE
 from kinerank.functions.vectors import all_finite
 from kinerank.keys import SETTING, UNIT
+from kinerank.operators.summary import by_condition
 from kinerank.scratch import materialize
 
 Z_LIMIT = 4.0
 """Standard scores are limited to this size, so that one glitch cannot define a profile."""
 
 
-def improvement_vectors(settings: DataFrame, catalog: Catalog) -> DataFrame:
-    """The settings with a finite improvement in every known attribute, as ``improvements``."""
-    vectors = F.explode(F.array(catalog.vector("cells", "improvement"))).alias("improvements")
-    return settings.select(*SETTING, vectors).where(all_finite("improvements"))
+def improvement_vectors(units: DataFrame, catalog: Catalog, where: Column | str) -> DataFrame:
+    """The selected candidates with finite ``improvements`` in every known attribute.
+
+    ``where`` can test a candidate's ``condition``, ``score`` and ``is_best``.
+    """
+    return (
+        by_condition(units, "ranking", gains="improvements", score="scores")
+        .withColumn("is_best", F.expr("row <=> get(ranking, 0)"))
+        .where(where)
+        .select(*SETTING, catalog.known_part("gains").alias("improvements"))
+        .where(all_finite("improvements"))
+    )
 
 
-def response_profiles(settings: DataFrame, catalog: Catalog) -> DataFrame:
+def response_profiles(units: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per unit with a complete best setting: its ``improvements`` and ``z_scores``.
 
     Each attribute is standardised over all profiles of both hands.
     """
-    best = settings.where("rank = 1 AND score IS NOT NULL")
-    profiles = materialize(improvement_vectors(best, catalog))
+    profiles = materialize(improvement_vectors(units, catalog, "is_best AND score IS NOT NULL"))
     scales = (
         profiles.selectExpr("posexplode(improvements) AS (position, improvement)")
         .groupBy("position")

@@ -1,15 +1,14 @@
-"""Rank each hand again and again: under every baseline, without each trial, on resampled trials.
+"""Rank each hand again on other trials: without each one, and on resamples of them.
 
-Each scenario changes the means, so weights and scores must be worked out anew. As rows that would
-be scenarios times settings times attributes through a shuffle. Instead Spark reduces the trials to
-additive tallies and packs them into blocks of bounded size, and NumPy ranks all the scenarios of a
-block at once. A patient with very many trials is spread over as many blocks.
+Each scenario changes the means, so weights and scores must be worked out anew, and a hand has
+hundreds or thousands of scenarios. Spark reduces the trials to tallies and deals them into blocks
+of bounded size, so that a patient with very many trials is spread over as many tasks. NumPy then
+ranks all the scenarios of a block at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -18,53 +17,21 @@ from pyspark.sql import functions as F
 from kinerank.catalog import Catalog
 from kinerank.functions import labels
 from kinerank.functions.labels import DEFAULT_BASELINE
-from kinerank.functions.numbers import DECIMALS, NEGLIGIBLE
-from kinerank.keys import CELL, SETTING, UNIT
+from kinerank.keys import SETTING, TRIAL, UNIT
+from kinerank.operators.blocks import KIND, Block, means_of, rank_scenarios
+from kinerank.operators.measurements import label_settings, typed_values
 from kinerank.operators.resampling import CHUNK_SIZE, draw_counts
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
-from kinerank.operators.skew import with_chunks
+from kinerank.operators.skew import skew_safe_join, with_chunks
+from kinerank.operators.tallies import add_tallies, tally
 from kinerank.scratch import materialize
 from kinerank.tasks import flat_map_rows, spread
 
-TRIALS_PER_BLOCK = 512
-
-_NUMBERS_AT_ONCE = 2**18
-
-# Infinities are counted and huge values summed apart, so that a trial can be taken out again.
-_TALLIES = {
-    "n_values": "count(value)",
-    "n_plus_infinity": "count_if(value = double('inf'))",
-    "n_minus_infinity": "count_if(value = double('-inf'))",
-    "ordinary_sum": "sum(IF(abs(value) < 1e5, value, 0))",
-    "huge_sum": "sum(IF(abs(value) >= 1e5 AND abs(value) < double('inf'), value, 0))",
-}
-
-
-def baseline_sensitivity(
-    means: DataFrame, catalog: Catalog, shrinkage: float = DEFAULT_SHRINKAGE
-) -> DataFrame:
-    """Each unit's best setting with each of its conditions in turn as the baseline."""
-
-    def under_each_baseline(patient_id, hand, block) -> Iterator[tuple]:
-        conditions, attributes = block["conditions"], sorted(set(block["attributes"]))
-        table = _dense(block, attributes)[..., 0]
-        for baselines in _scenario_batches(len(conditions), table.size):
-            scenarios = np.broadcast_to(table, (len(baselines), *table.shape))
-            ranking = _rank(scenarios, baselines, catalog.signs(attributes), shrinkage)
-            for baseline, best, k in zip(baselines, ranking.best(conditions), ranking.n_responsive):
-                if k:
-                    yield patient_id, hand, conditions[baseline], *best, k
-
-    cells = spread(means.where("mean_value IS NOT NULL"), *UNIT).withColumn("name", F.lit(""))
-    schema = (
-        "patient_id string, hand string, baseline string, condition string, score double, "
-        "n_responsive bigint"
-    )
-    return flat_map_rows(_blocks(_lines(cells, ["mean_value"]), *UNIT), under_each_baseline, schema)
+TRIALS_PER_BLOCK = 256
 
 
 def leave_one_trial_out(
-    measurements: DataFrame,
+    rows: DataFrame,
     catalog: Catalog,
     baseline: str = DEFAULT_BASELINE,
     shrinkage: float = DEFAULT_SHRINKAGE,
@@ -72,40 +39,34 @@ def leave_one_trial_out(
 ) -> DataFrame:
     """Each ranked unit's best setting without each of its trials; null if no ranking is left."""
 
-    def without_each_trial(patient_id, hand, settings, block) -> Iterator[tuple]:
-        conditions, attributes = settings["conditions"], sorted(set(settings["attributes"]))
-        row_of = {condition: row for row, condition in enumerate(conditions)}
-        signs, totals = catalog.signs(attributes), _dense(settings, attributes)
-        table = _means(totals)
-        [(usual, _)] = _rank(table[None], row_of[baseline], signs, shrinkage).best(conditions)
-        if usual is None:
-            return
-        rows = np.array([row_of[condition] for condition in block["conditions"]])
-        remainders = _means(totals[rows] - _dense(block, attributes))
-        for batch in _scenario_batches(len(rows), table.size):
-            scenarios = np.repeat(table[None], len(batch), axis=0)
-            scenarios[np.arange(len(batch)), rows[batch]] = remainders[batch]
-            ranking = _rank(scenarios, row_of[baseline], signs, shrinkage)
-            for trial, (condition, score) in zip(batch, ranking.best(conditions)):
-                yield patient_id, hand, block["names"][trial], condition, score, condition != usual
-
-    trials = _trial_lines(measurements)
-    units = (
-        _blocks(_summed_lines(_unpacked(trials).withColumn("name", F.lit("")), *UNIT), *UNIT)
-        .withColumnRenamed("block", "settings")
-        .where(F.array_contains("settings.conditions", baseline))
-    )
+    def without_each_trial(patient_id: str, hand: str, totals: dict, block: dict) -> Iterator[tuple]:
+        settings = Block.unpack(totals)
+        trials = Block.unpack(block, like=settings)
+        row_of = {condition: row for row, condition in enumerate(settings.conditions)}
+        at = [row_of[condition] for condition in trials.conditions]
+        # The last scenario leaves nothing out.
+        scenarios = np.repeat(means_of(settings.figures)[None], len(at) + 1, axis=0)
+        scenarios[range(len(at)), at] = means_of(settings.figures[at] - trials.figures)
+        ranking = rank_scenarios(scenarios, row_of[baseline], catalog.signs, shrinkage)
+        *outcomes, (usual, _) = ranking.winners(settings.conditions)
+        if usual is not None:
+            for file_name, (condition, score) in zip(trials.names, outcomes):
+                yield patient_id, hand, file_name, condition, score, condition != usual
+
+    trials = _trial_tallies(rows, catalog)
+    totals = add_tallies(trials, (*SETTING, "kind"), catalog).withColumn("name", F.lit(""))
+    units = _blocks(totals, *UNIT).where(F.array_contains("block.conditions", baseline))
     blocks = _blocks(with_chunks(trials, UNIT, "name", block_size), *UNIT, "chunk")
-    work = spread(blocks.join(units, list(UNIT)), *UNIT, "chunk").drop("chunk")
+    work = skew_safe_join(blocks, units.withColumnRenamed("block", "totals"), UNIT)
     schema = (
         "patient_id string, hand string, file_name string, condition string, score double, "
         "changed boolean"
     )
-    return flat_map_rows(work, without_each_trial, schema)
+    return flat_map_rows(spread(work, *UNIT, "chunk").drop("chunk"), without_each_trial, schema)
 
 
 def bootstrap_best_setting(
-    measurements: DataFrame,
+    rows: DataFrame,
     catalog: Catalog,
     baseline: str = DEFAULT_BASELINE,
     shrinkage: float = DEFAULT_SHRINKAGE,
@@ -119,117 +80,54 @@ def bootstrap_best_setting(
     holds more lines per condition than that.
     """
 
-    def share_of_wins(patient_id, hand, seed, block) -> Iterator[tuple]:
-        conditions = list(dict.fromkeys(block["conditions"]))
-        attributes = sorted(set(block["attributes"]))
-        starts = np.flatnonzero(block["conditions"][1:] != block["conditions"][:-1]) + 1
+    def share_of_wins(patient_id: str, hand: str, seed: int, block: dict) -> Iterator[tuple]:
+        unit = Block.unpack(block)
+        conditions = list(dict.fromkeys(unit.conditions))
+        starts = np.flatnonzero(unit.conditions[1:] != unit.conditions[:-1]) + 1
         random = np.random.default_rng(int(seed) % 2**64)
-        # Scenario 0 is the sample as recorded.
-        scenarios = np.empty((resamples + 1, len(conditions), len(attributes)))
-        for row, lines in enumerate(np.split(_dense(block, attributes), starts)):
+        # Scenario 0 is the sample as recorded. With one trial each, all resamples are alike.
+        n_resamples = resamples if len(unit.names) > len(conditions) else 1
+        scenarios = np.empty((n_resamples + 1, len(conditions), unit.figures.shape[-1]))
+        for row, lines in enumerate(np.split(unit.figures, starts)):
             if 1 < (n := len(lines)) <= resamples:
                 lines = _resampled(lines, random.multinomial(n, np.full(n, 1 / n), resamples))
-            scenarios[:, row] = _means(lines)
-        ranking = _rank(scenarios, conditions.index(baseline), catalog.signs(attributes), shrinkage)
-        if not ranking.n_responsive[0]:
-            return
-        winners = ranking.merits[1:].argmax(axis=1)[ranking.n_responsive[1:] > 0]
+            scenarios[:, row] = means_of(lines)
+        ranking = rank_scenarios(scenarios, conditions.index(baseline), catalog.signs, shrinkage)
+        winners = ranking.merits[1:].argmax(axis=1)[ranking.exists[1:]]
         wins = np.bincount(winners, minlength=len(conditions))
-        for rank, row in enumerate(np.argsort(-ranking.merits[0], kind="stable"), start=1):
-            if ranking.merits[0, row] > -np.inf:
-                yield patient_id, hand, conditions[row], rank, wins[row] / resamples
+        for rank, row in enumerate(ranking.order(0), start=1):
+            yield patient_id, hand, conditions[row], rank, wins[row] / n_resamples
 
-    trials = with_chunks(_trial_lines(measurements), SETTING, "name", chunk_size)
+    trials = with_chunks(_trial_tallies(rows, catalog), SETTING, "name", chunk_size)
     many = F.col("group_size") > resamples
-    resampled = _resampled_lines(trials.where(many), resamples)
+    resampled = _resampled_tallies(trials.where(many), catalog, resamples)
     lines = trials.where(~many).select(*resampled.columns).union(resampled)
-    units = (
-        _blocks(spread(lines, *UNIT), *UNIT)
-        .where(F.array_contains("block.conditions", baseline))
-        .withColumn("seed", F.xxhash64(*UNIT))
-    )
+    units = _blocks(lines, *UNIT).where(F.array_contains("block.conditions", baseline))
     schema = "patient_id string, hand string, condition string, rank bigint, p_best double"
-    return flat_map_rows(units, share_of_wins, schema)
+    return flat_map_rows(units.withColumn("seed", F.xxhash64(*UNIT)), share_of_wins, schema)
 
 
-def _resampled_lines(chunked: DataFrame, resamples: int) -> DataFrame:
+def _resampled_tallies(chunked: DataFrame, catalog: Catalog, resamples: int) -> DataFrame:
     """Replace each condition's trials by one line for their sum and one for each resample."""
 
     def resample_chunk(patient_id, hand, condition, seed, group_size, start, block):
-        attributes = sorted(set(block["attributes"]))
-        lines = _dense(block, attributes)
-        counts = draw_counts(seed, group_size, start, len(lines), resamples)
-        for number, line in enumerate(_resampled(lines, counts).tolist()):
-            for attribute, tallies in zip(attributes, line):
-                yield patient_id, hand, condition, f"{number:09d}", attribute, *tallies
-
-    size = F.array_size("block.names")
-    chunks = _blocks(spread(chunked, *SETTING, "chunk"), *SETTING, "group_size", "chunk").select(
-        *SETTING,
-        F.xxhash64(*SETTING).alias("seed"),
-        "group_size",
-        "chunk",
-        "block",
-    )
-    so_far = F.sum("count").over(Window.partitionBy(*SETTING).orderBy("chunk"))
-    ends = chunked.groupBy(*SETTING, "chunk").count().select(*SETTING, "chunk", so_far.alias("end"))
-    placed = chunks.join(ends, [*SETTING, "chunk"]).withColumn("start", F.col("end") - size)
-    schema = "patient_id string, hand string, condition string, name string, attribute string, "
-    schema += ", ".join(f"{tally} double" for tally in _TALLIES)
-    cells = flat_map_rows(placed.drop("chunk", "end"), resample_chunk, schema)
-    return _summed_lines(cells, *SETTING)
-
-
-def _trial_lines(measurements: DataFrame) -> DataFrame:
-    """One line of ``_TALLIES`` per trial, named by its file."""
-    cells = measurements.groupBy(*CELL, F.col("file_name").alias("name")).agg(
-        *(F.expr(f"double({tally}) AS {name}") for name, tally in _TALLIES.items())
-    )
-    return materialize(_lines(cells, list(_TALLIES)))
-
-
-def _summed_lines(cells: DataFrame, *partitioning: str) -> DataFrame:
-    sums = cells.groupBy(*CELL, "name").agg(*(F.sum(name).alias(name) for name in _TALLIES))
-    return _lines(sums.repartition(*partitioning), list(_TALLIES))
-
-
-def _lines(cells: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """Pack cells into one line per setting and ``name``, with the ``figures`` of each attribute."""
-    entry = F.struct("attribute", F.array(*figures).alias("figures"))
-    return cells.groupBy(*SETTING, "name").agg(F.collect_list(entry).alias("entries"))
-
-
-def _unpacked(lines: DataFrame) -> DataFrame:
-    tallies = (f"figures[{i}] AS {name}" for i, name in enumerate(_TALLIES))
-    return lines.select(*SETTING, F.inline("entries")).selectExpr(*CELL, *tallies)
-
-
-def _blocks(lines: DataFrame, *keys: str) -> DataFrame:
-    """Pack each group's lines into a ``block`` of flat arrays, conditions in their tie order."""
-    line = F.struct(labels.condition_key("condition"), "condition", "name", "entries")
-    return (
-        lines.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
-        .selectExpr(
-            *keys,
-            """struct(lines.condition AS conditions,
-                      lines.name AS names,
-                      transform(lines, line -> size(line.entries)) AS widths,
-                      flatten(lines.entries).attribute AS attributes,
-                      flatten(flatten(lines.entries).figures) AS figures) AS block""",
-        )
+        chunk = Block.unpack(block)
+        counts = draw_counts(seed, group_size, start, len(chunk.names), resamples)
+        for number, figures in enumerate(_resampled(chunk.figures, counts)):
+            for row in chunk.tally_rows(figures):
+                yield patient_id, hand, condition, f"{number:09d}", *row
+
+    keys = (*SETTING, "group_size", "chunk")
+    sizes = chunked.groupBy(*keys).agg(F.count_distinct("name").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy(*SETTING).orderBy("chunk"))
+    starts = sizes.select(*keys, (so_far - F.col("size")).alias("start"))
+    chunks = _blocks(chunked, *keys).join(starts, list(keys)).drop("chunk")
+    schema = (
+        "patient_id string, hand string, condition string, name string, "
+        "other string, kind int, sums array<double>, counts array<bigint>"
     )
-
-
-def _dense(block: dict, attributes: Sequence[str]) -> np.ndarray:
-    """A block's figures by line, attribute and kind: zeros where absent, or NaN for plain means."""
-    column_of = {attribute: column for column, attribute in enumerate(attributes)}
-    figures = block["figures"].reshape(len(block["attributes"]), -1)
-    lines, kinds = len(block["widths"]), figures.shape[1]
-    dense = np.full((lines, len(attributes), kinds), 0.0 if kinds > 1 else np.nan)
-    columns = [column_of[attribute] for attribute in block["attributes"]]
-    dense[np.repeat(np.arange(lines), block["widths"]), columns] = figures
-    return dense
+    parts = flat_map_rows(chunks.withColumn("seed", F.xxhash64(*SETTING)), resample_chunk, schema)
+    return add_tallies(parts, (*SETTING, "name", "kind"), catalog)
 
 
 def _resampled(lines: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -238,55 +136,23 @@ def _resampled(lines: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (weights @ lines.reshape(len(lines), -1)).reshape(-1, *lines.shape[1:])
 
 
-def _means(tallies: np.ndarray) -> np.ndarray:
-    n_values, n_plus, n_minus, ordinary, huge = np.moveaxis(tallies, -1, 0)
-    with np.errstate(all="ignore"):
-        infinite = np.where(n_plus > 0, np.inf, 0) - np.where(n_minus > 0, np.inf, 0)
-        return np.where(n_values > 0, (ordinary + huge) / n_values + infinite, np.nan)
-
-
-def _scenario_batches(count: int, numbers_each: int) -> list[np.ndarray]:
-    step = max(1, _NUMBERS_AT_ONCE // numbers_each)
-    return [np.arange(start, min(start + step, count)) for start in range(0, count, step)]
-
-
-class _Ranking(NamedTuple):
-    """By scenario and condition. The highest merit ranks first; non-candidates have -inf."""
-
-    scores: np.ndarray
-    merits: np.ndarray
-    n_responsive: np.ndarray
-
-    def best(self, conditions: Sequence[str]) -> Iterator[tuple[str | None, float | None]]:
-        winners = self.merits.argmax(axis=1)
-        scores = self.scores[np.arange(len(winners)), winners]
-        for winner, score, unscored, k in zip(winners, scores, np.isnan(scores), self.n_responsive):
-            yield (conditions[winner], None if unscored else score) if k else (None, None)
+def _trial_tallies(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """The tallies of each trial and ``kind`` of value, with its file as ``name``."""
+    values = typed_values(rows, catalog).withColumns(
+        {"kind": F.expr(KIND), "value": F.expr("IF(abs(value) = double('inf'), 1, value)")}
+    )
+    trials = label_settings(tally(values, (*TRIAL, "kind"), catalog))
+    return materialize(
+        trials.selectExpr(*SETTING, "file_name AS name", "other", "kind", "sums", "counts")
+    )
 
 
-def _rank(
-    means: np.ndarray, baseline: np.ndarray | int, signs: Sequence[float], shrinkage: float
-) -> _Ranking:
-    """The steps of ``operators.scoring`` on means by scenario, condition and attribute."""
-    at_baseline = (np.arange(len(means)), baseline)
-    is_candidate = ~np.isnan(means).all(axis=2)
-    is_candidate[at_baseline] = False
-    with np.errstate(all="ignore"):
-        changes = means - means[at_baseline][:, None]
-        missing = np.isnan(changes)
-        missing[at_baseline] = True
-        changes[missing] = 0
-        n = means.shape[1] - missing.sum(axis=1)
-        deviations = changes - (changes.sum(axis=1) / n)[:, None]
-        deviations[missing] = 0
-        spreads = np.sqrt(np.einsum("sca,sca->sa", deviations, deviations) / (n - 1))
-        responsive = np.isfinite(spreads) & (spreads > NEGLIGIBLE)
-        spreads[~responsive] = 0
-        k = responsive.sum(axis=1, keepdims=True)
-        weights = spreads / spreads.sum(axis=1, keepdims=True) * (1 - shrinkage)
-        weights += responsive / k * shrinkage
-        changes[np.isinf(changes)] = 0
-        scores = np.einsum("sca,sa->sc", changes, weights * signs)
-        scores[(missing & responsive[:, None]).any(axis=2)] = np.nan
-        merits = np.where(np.isnan(scores), np.finfo(float).min, scores.round(DECIMALS))
-    return _Ranking(scores, np.where(is_candidate, merits, -np.inf), k[:, 0])
+def _blocks(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Pack each group's tallies into a ``block`` of flat arrays, conditions in their tie order."""
+    fields = ("condition", "name", "other", "kind", "sums", "counts")
+    line = F.struct(labels.condition_key("condition"), *fields)
+    block = """struct(lines.condition AS conditions, lines.name AS names, lines.other AS others,
+                      lines.kind AS kinds, flatten(lines.sums) AS sums,
+                      flatten(lines.counts) AS counts) AS block"""
+    groups = spread(tallies, *keys).groupBy(*keys)
+    return groups.agg(F.sort_array(F.collect_list(line)).alias("lines")).selectExpr(*keys, block)

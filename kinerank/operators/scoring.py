@@ -10,159 +10,166 @@ Within a unit, every condition but the baseline is a candidate:
 
 Attributes keep their own units of measure, so those with large values dominate.
 
-Every step is a window or an aggregate within one patient. Cells that are partitioned by
-``patient_id`` pass through all of them without a shuffle or a join.
+Each step adds arrays to the unit rows of ``operators.summary``, by condition, by attribute or by
+both. None needs a shuffle, a sort or Python, and any can be applied again to try a variation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinerank.catalog import Catalog
-from kinerank.functions import labels
-from kinerank.functions.numbers import NEGLIGIBLE, comparable, is_finite, nan_to_null
-from kinerank.keys import SETTING, UNIT
-from kinerank.operators.summary import packed_cells, unpack_cells
+from kinerank.catalog import Catalog, constant
+from kinerank.functions.evaluation import with_computed
+from kinerank.functions.numbers import DECIMALS, NEGLIGIBLE
+from kinerank.keys import UNIT
+from kinerank.operators.summary import by_attribute, by_condition
 
 DEFAULT_SHRINKAGE = 0.1
 
-TERMS = {
-    "n_terms": "IF(responsiveness * improvement IS NULL, NULL, 1)",
-    "responsiveness_sum": "IF(improvement IS NULL, NULL, responsiveness)",
-    "weighted_sum": "responsiveness * improvement",
-    "plain_sum": "IF(responsiveness IS NULL, NULL, improvement)",
-}
-"""What a cell adds to each of the four sums from which ``blended_score`` follows."""
 
+def change_from_baseline(units: DataFrame) -> DataFrame:
+    """Subtract the means of the condition that the ``baseline`` column names from the others.
 
-def change_from_baseline(cells: DataFrame) -> DataFrame:
-    """Compare cells with those of the condition that their ``baseline`` column names.
-
-    Adds ``is_baseline`` and ``raw_change``, which is null on the baseline's own cells.
+    Adds ``baseline_values`` and ``raw_changes``, which is null for all but the candidates. A unit
+    that lacks its baseline has none.
     """
-    own_baseline = F.expr("IF(is_baseline, mean_value, NULL)")
-    baseline_value = F.max(own_baseline).over(Window.partitionBy(*UNIT, "attribute"))
-    change = F.expr("IF(is_baseline, NULL, mean_value)") - baseline_value
-    marked = cells.withColumn("is_baseline", F.expr("condition <=> baseline"))
-    return marked.withColumn("raw_change", nan_to_null(change))
+    return with_computed(
+        units,
+        baseline_values="get(means, int(array_position(conditions, baseline)) - 1)",
+        raw_changes="""zip_with(conditions, means, (condition, row) -> IF(
+            condition = baseline,
+            NULL,
+            zip_with(row, baseline_values, (mean, start) -> nanvl(mean - start, NULL))))""",
+    )
 
 
-def orient_improvement(changes: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``improvement``: the change, negated for attributes that are better when lower."""
+def orient_improvement(units: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``improvements``: the changes, negated for attributes that are better when lower."""
+    signs = constant(catalog.signs, "array<double>")
     # Adding zero turns the negative zero of an unchanged attribute into a plain one.
-    return changes.withColumn("improvement", F.col("raw_change") * catalog.sign("attribute") + 0.0)
+    return with_computed(
+        units.withColumn("signs", signs),
+        improvements="""transform(raw_changes, row ->
+            zip_with(row, signs, (change, sign) -> change * coalesce(sign, 1D) + 0D))""",
+    ).drop("signs")
 
 
-def with_responsiveness(improvements: DataFrame) -> DataFrame:
-    """Add the attribute's ``responsiveness`` to its cells; null unless it is responsive.
+def measure_responsiveness(units: DataFrame) -> DataFrame:
+    """Add each attribute's ``n_candidates`` with a value, and its ``responsiveness``.
 
-    That takes two candidates with different improvements, and none with an infinite one.
+    That is null unless the attribute is responsive, which takes two candidates with different
+    improvements and none with an infinite one.
     """
-    deviation = F.stddev_samp("improvement").over(Window.partitionBy(*UNIT, "attribute"))
-    spread = F.col("responsiveness")
-    return improvements.withColumn("responsiveness", deviation).withColumn(
-        "responsiveness", F.when((spread > NEGLIGIBLE) & is_finite(spread), spread)
+    # Measuring from the first value makes the deviation of equal values exactly zero.
+    deviation = """aggregate(gains, 0D, (total, gain) -> total + (gain - gains[0]), total -> sqrt(
+        try_divide(
+            aggregate(gains, 0D, (sum, gain) -> sum + pow(gain - gains[0] - total / size(gains), 2)),
+            size(gains) - 1)))"""
+    measured = with_computed(
+        units,
+        by_attribute="""transform(attributes, (_, i) ->
+            array_compact(transform(improvements, row -> row[i])))""",
+        responsiveness=f"""transform(
+            transform(by_attribute, gains -> {deviation}),
+            spread -> IF(spread > {NEGLIGIBLE} AND spread < double('inf'), spread, NULL))""",
     )
+    n_candidates = F.expr("transform(by_attribute, gains -> bigint(size(gains)))")
+    return measured.withColumn("n_candidates", n_candidates).drop("by_attribute")
 
 
-def responsive_attributes(cells: DataFrame) -> DataFrame:
-    """One row per unit and responsive attribute, with the unit's totals for ``dynamic_weights``."""
-    unit = Window.partitionBy(*UNIT)
-    # A responsive attribute has exactly one baseline cell, which stands for it.
-    return cells.where("is_baseline AND responsiveness IS NOT NULL").select(
-        *UNIT,
-        "attribute",
-        "responsiveness",
-        F.count("*").over(unit).alias("n_responsive"),
-        F.sum("responsiveness").over(unit).alias("total_responsiveness"),
-    )
+def dynamic_weights(units: DataFrame, shrinkage: Column | float = DEFAULT_SHRINKAGE) -> DataFrame:
+    """Add the indices of the ``responsive`` attributes, their ``data_weights`` and ``weights``."""
+    return with_computed(
+        units.withColumn("shrinkage", F.lit(shrinkage)),
+        responsive="array_compact(transform(responsiveness, (r, i) -> IF(r IS NULL, NULL, i)))",
+        data_weights="""aggregate(responsive, 0D, (total, i) -> total + responsiveness[i],
+                                  total -> transform(responsiveness, r -> try_divide(r, total)))""",
+        weights="""transform(data_weights, share ->
+            (1 - shrinkage) * share + try_divide(shrinkage, size(responsive)))""",
+    ).drop("shrinkage")
 
 
-def dynamic_weights(attributes: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
-    """Add ``data_weight``, the share of the unit's responsiveness, and the shrunk ``weight``."""
-    data_weight = F.try_divide("responsiveness", "total_responsiveness")
-    equal_weight = F.try_divide(F.lit(1.0), "n_responsive")
-    weight = data_weight * (1 - shrinkage) + equal_weight * shrinkage
-    return attributes.withColumns({"data_weight": data_weight, "weight": weight})
+def score_settings(units: DataFrame) -> DataFrame:
+    """Add each condition's ``scores``.
 
-
-def score_settings(cells: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
-    """One row per condition, the baseline and empty ones included, with its ``score``.
-
-    It also has the summed ``TERMS``, the unit's ``n_responsive`` and ``total_responsiveness``, and
-    its packed ``cells``, which cost nothing unless they are selected.
+    One missing term makes a score null. SQL's ``sum`` would skip it and give a plausible but wrong
+    score.
     """
-    unit = Window.partitionBy(*UNIT)
-    sums = cells.groupBy(*SETTING, "baseline", "is_baseline").agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in TERMS.items()),
-        F.count("responsiveness").alias("n_responsive"),
-        F.sum("responsiveness").alias("total_responsiveness"),
-        *packed_cells("raw_change", "improvement", "responsiveness"),
+    return with_computed(
+        units,
+        scores="""transform(improvements, row -> IF(
+            size(responsive) = 0,
+            NULL,
+            nanvl(aggregate(responsive, 0D, (total, i) -> total + weights[i] * row[i]), NULL)))""",
     )
-    # The baseline has a cell for every responsive attribute, so its totals are the unit's.
-    totals = {name: F.max(name).over(unit) for name in ("n_responsive", "total_responsiveness")}
-    return sums.withColumns(totals).withColumn("score", blended_score(shrinkage))
-
 
-def is_ranked() -> Column:
-    """Whether a row of ``score_settings`` is a candidate of a unit that has a ranking."""
-    return F.expr("has_values AND NOT is_baseline AND n_responsive > 0")
 
+def rank_settings(units: DataFrame) -> DataFrame:
+    """Add ``ranking``: the candidates' indices from best to worst; none if nothing is responsive.
 
-def blended_score(shrinkage: Column | float = DEFAULT_SHRINKAGE) -> Column:
-    """The score from the summed ``TERMS``; null unless there are ``n_responsive`` of them.
-
-    A plain SQL sum would skip a missing term and give a plausible but wrong score.
+    Missing scores come last, and ties stay in the conditions' logical order.
     """
-    by_responsiveness = F.try_divide("weighted_sum", "responsiveness_sum")
-    equally = F.try_divide("plain_sum", "n_terms")
-    score = by_responsiveness * (1 - shrinkage) + equally * shrinkage
-    return F.when(F.expr("n_terms = n_responsive"), nan_to_null(score))
-
-
-def standing(score: Column | str = "score") -> Column:
-    """The sort key of a ranking: high scores first, missing ones last, ties in logical order."""
-    return F.struct(
-        F.isnull(score).alias("unscored"),
-        (0.0 - comparable(score)).alias("deficit"),
-        labels.condition_key("condition").alias("condition_key"),
-        "condition",
+    standing = f"struct(score IS NULL, 0D - round(score, {DECIMALS}), i AS row)"
+    return with_computed(
+        units,
+        ranking=f"""filter(sort_array(transform(scores, (score, i) -> {standing})).row,
+                           i -> improvements[i] IS NOT NULL AND size(responsive) > 0)""",
     )
 
 
-def rank_settings(settings: DataFrame, *scenario: str) -> DataFrame:
-    """Add the ``rank`` within the unit and any ``scenario`` columns; null outside a ranking."""
-    order = Window.partitionBy(*UNIT, *scenario).orderBy(~is_ranked(), standing())
-    rank = F.row_number().over(order).cast("bigint")
-    return settings.withColumn("rank", F.when(is_ranked(), rank))
+def compared(units: DataFrame, catalog: Catalog) -> DataFrame:
+    """The steps that depend on the baseline: changes, improvements and responsiveness."""
+    return measure_responsiveness(orient_improvement(change_from_baseline(units), catalog))
 
 
-def best_setting(ranking: DataFrame) -> DataFrame:
-    """Each unit's first candidate, even with a negative or missing score, and its lead."""
-    return ranking.groupBy(*UNIT).agg(
-        F.expr("min_by(condition, rank) AS condition"),
-        F.expr("max(IF(rank = 1, score, NULL)) AS score"),
-        F.expr("max(IF(rank = 2, condition, NULL)) AS runner_up"),
-        F.expr("max(IF(rank = 1, score, NULL)) - max(IF(rank = 2, score, NULL)) AS margin"),
-        F.count("*").alias("n_candidates"),
-        F.count("score").alias("n_scored"),
-    )
+def ranked(units: DataFrame, shrinkage: Column | float = DEFAULT_SHRINKAGE) -> DataFrame:
+    """The steps that follow from the responsiveness: weights, scores and ranking."""
+    return rank_settings(score_settings(dynamic_weights(units, shrinkage)))
 
 
-def with_baseline_cells(settings: DataFrame) -> DataFrame:
-    """Give every setting its unit's ``baseline_cells``; null if the unit lacks the baseline."""
-    own = F.first(F.expr("IF(is_baseline, cells, NULL)"), ignorenulls=True)
-    return settings.withColumn("baseline_cells", own.over(Window.partitionBy(*UNIT)))
+def best_setting(units: DataFrame) -> DataFrame:
+    """Each ranked unit's first candidate, even with a negative or missing score, and its lead."""
+    return units.where("size(ranking) > 0").selectExpr(
+        *UNIT,
+        f"{of_best('conditions')} AS condition",
+        f"{of_best('scores')} AS score",
+        "conditions[get(ranking, 1)] AS runner_up",
+        f"{of_best('scores')} - scores[get(ranking, 1)] AS margin",
+        "bigint(size(ranking)) AS n_candidates",
+        "bigint(size(array_compact(scores))) AS n_scored",
+    )
 
 
-def to_grid(settings: DataFrame) -> DataFrame:
-    """Unpack scored settings to one row per attribute of their unit, recorded there or not."""
-    return unpack_cells(settings).selectExpr(
+def to_grid(units: DataFrame) -> DataFrame:
+    """Ranked unit rows in long form: one row per condition and attribute, recorded or not."""
+    settings = by_condition(
+        units,
+        *("baseline", "ranking", "attributes", "baseline_values", "responsiveness", "weights"),
+        means="means",
+        counts="counts",
+        raw_changes="raw_changes",
+        improvements="improvements",
+        score="scores",
+    ).selectExpr(
         "*",
-        "cell.mean_value",
-        "cell.raw_change",
-        "cell.improvement",
-        "baseline_cells[attribute].mean_value AS baseline_value",
-        "baseline_cells[attribute].responsiveness AS responsiveness",
+        "condition <=> baseline AS is_baseline",
+        "raw_changes IS NOT NULL AS is_candidate",
+        "nullif(array_position(ranking, row), 0) AS rank",
     )
+    return by_attribute(
+        settings,
+        *("condition", "is_baseline", "is_candidate", "score", "rank"),
+        mean_value="means",
+        n_values="counts",
+        baseline_value="baseline_values",
+        raw_change="raw_changes",
+        improvement="improvements",
+        responsiveness="responsiveness",
+        weight="weights",
+    )
+
+
+def of_best(array: str) -> str:
+    """SQL for the best setting's element of an array by condition; null without a ranking."""
+    return f"get({array}, get(ranking, 0))"

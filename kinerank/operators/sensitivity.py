@@ -1,72 +1,83 @@
-"""How a ranking holds up under other weights or fewer attributes.
+"""How a ranking holds up under other weights, another baseline or fewer attributes.
 
-These variations leave the improvements and their responsiveness as they are, so each new score
-follows from a candidate's summed terms. Variations that change the means are in ``scenarios``.
+Each variation is a copy of the unit's row, to which the last steps of the scoring are applied
+again. Variations that change the means are in ``operators.scenarios``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
-from kinerank.functions import labels
+from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import DECIMALS
-from kinerank.keys import SETTING, UNIT
+from kinerank.keys import UNIT
 from kinerank.operators import scoring
-from kinerank.operators.scoring import DEFAULT_SHRINKAGE
+from kinerank.operators.scoring import DEFAULT_SHRINKAGE, of_best
 from kinerank.scratch import materialize
 from kinerank.tasks import small_table
 
 SHRINKAGE_PERCENTAGES = (0, 10, 25, 50, 75, 100)
 
+_WINNER = (f"{of_best('conditions')} AS condition", f"{of_best('scores')} AS score")
+
 
 def shrinkage_sensitivity(
-    settings: DataFrame, percentages: tuple[int, ...] = SHRINKAGE_PERCENTAGES
+    units: DataFrame, percentages: tuple[int, ...] = SHRINKAGE_PERCENTAGES
 ) -> DataFrame:
     """Each unit's best setting at each shrinkage, and Spearman's correlation with its ranking."""
     variants = (
-        settings.where(scoring.is_ranked())
-        .withColumnRenamed("rank", "usual_rank")
+        units.where("size(ranking) > 0")
+        .withColumnRenamed("ranking", "usual")
         .withColumn("shrinkage_pct", F.explode(F.lit(list(percentages))))
-        .withColumn("score", scoring.blended_score(F.col("shrinkage_pct") / 100))
-        .transform(scoring.rank_settings, "shrinkage_pct")
     )
-    correlation = "1 - 6 * sum(pow(rank - usual_rank, 2)) / (pow(count(*), 3) - count(*))"
-    return variants.groupBy(*UNIT, "shrinkage_pct").agg(
-        F.expr("min_by(condition, rank) AS condition"),
-        F.expr("min_by(score, rank) AS score"),
-        F.expr("min_by(usual_rank, rank) = 1 AS same_best"),
-        F.expr(correlation).alias("rank_correlation"),
+    squared_shifts = """aggregate(
+        transform(ranking, (i, place) -> pow(place + 1 - array_position(usual, i), 2)),
+        0D, (total, square) -> total + square)"""
+    return scoring.ranked(variants, F.col("shrinkage_pct") / 100).selectExpr(
+        *UNIT,
+        "shrinkage_pct",
+        *_WINNER,
+        "ranking[0] = usual[0] AS same_best",
+        f"1 - 6 * {squared_shifts} / (pow(size(usual), 3) - size(usual)) AS rank_correlation",
+    )
+
+
+def baseline_sensitivity(
+    matrices: DataFrame, catalog: Catalog, shrinkage: float = DEFAULT_SHRINKAGE
+) -> DataFrame:
+    """Each unit's best setting with each of its conditions in turn as the baseline."""
+    variants = matrices.withColumn("baseline", F.explode("conditions"))
+    return (
+        scoring.ranked(scoring.compared(variants, catalog), shrinkage)
+        .where("size(ranking) > 0")
+        .selectExpr(*UNIT, "baseline", *_WINNER, "bigint(size(responsive)) AS n_responsive")
     )
 
 
-def leave_one_attribute_out(grid: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
+def leave_one_attribute_out(units: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
     """Each unit's best setting without each one of its two or more responsive attributes."""
-    without = grid.where("responsiveness IS NOT NULL AND n_responsive > 1").selectExpr(
-        *SETTING,
-        "attribute",
-        "rank != 1 AS changed",
-        "n_responsive - 1 AS n_responsive",
-        *(f"{total} - coalesce({term}, 0) AS {total}" for total, term in scoring.TERMS.items()),
+    variants = with_computed(
+        units.where("size(responsive) > 1")
+        .withColumnRenamed("ranking", "usual")
+        .withColumn("omitted", F.explode("responsive"))
+        .withColumn("attribute", F.expr("attributes[omitted]")),
+        responsiveness="transform(responsiveness, (spread, i) -> IF(i = omitted, NULL, spread))",
     )
-    order = Window.partitionBy(*UNIT, "attribute").orderBy(scoring.standing())
-    return (
-        without.withColumn("score", scoring.blended_score(shrinkage))
-        .withColumn("rank", F.row_number().over(order))
-        .where("rank = 1")
-        .select(*UNIT, "attribute", "condition", "score", "changed")
+    return scoring.ranked(variants, shrinkage).selectExpr(
+        *UNIT, "attribute", *_WINNER, "ranking[0] != usual[0] AS changed"
     )
 
 
 def minimal_attribute_set(
-    settings: DataFrame, catalog: Catalog, size: int = 5, shrinkage: float = DEFAULT_SHRINKAGE
+    units: DataFrame, catalog: Catalog, size: int = 5, shrinkage: float = DEFAULT_SHRINKAGE
 ) -> DataFrame:
     """Greedily pick the known attributes that reproduce the most units' best setting.
 
     Each step is one pass that tries all remaining attributes and returns a count for each.
     """
-    contests = materialize(_contests(settings, catalog))
+    contests = materialize(_contests(units, catalog))
     chosen: list[int] = []
     steps = []
     for step in range(1, min(size, len(catalog.names)) + 1):
@@ -77,29 +88,18 @@ def minimal_attribute_set(
         chosen.append(best.position)
         steps.append((step, catalog.names[best.position], best.n_agree, best.n_units))
     schema = "step int, attribute string, n_agree bigint, n_units bigint"
-    return small_table(settings.sparkSession, steps, schema)
+    return small_table(units.sparkSession, steps, schema)
 
 
-def _contests(settings: DataFrame, catalog: Catalog) -> DataFrame:
+def _contests(units: DataFrame, catalog: Catalog) -> DataFrame:
     """Set every candidate's ``gains`` against those of its unit's scored best setting."""
-    unit = Window.partitionBy(*UNIT)
-
-    def of_best(value: Column) -> Column:
-        own = F.when(F.expr("rank = 1 AND score IS NOT NULL"), value)
-        return F.first(own, ignorenulls=True).over(unit)
-
-    gains = catalog.vector("cells", "improvement")
-    tie_order = F.struct(labels.condition_key("condition"), "condition")
-    return (
-        settings.where(scoring.is_ranked())
-        .select(
-            *UNIT,
-            gains.alias("gains"),
-            of_best(gains).alias("best_gains"),
-            of_best(catalog.vector("cells", "responsiveness")).alias("spreads"),
-            (tie_order < of_best(tie_order)).alias("wins_ties"),
-        )
-        .where("best_gains IS NOT NULL")
+    candidates = units.where(f"{of_best('scores')} IS NOT NULL").withColumn("i", F.explode("ranking"))
+    return candidates.select(
+        *UNIT,
+        F.expr("improvements[i] AS gains"),
+        F.expr(f"{of_best('improvements')} AS best_gains"),
+        catalog.known_part("responsiveness").alias("spreads"),
+        F.expr("i < ranking[0] AS wins_ties"),
     )
 
 

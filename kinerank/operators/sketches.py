@@ -9,7 +9,7 @@ from kinerank.catalog import Catalog
 from kinerank.functions.numbers import finite
 from kinerank.functions.times import utc_date
 from kinerank.keys import TRIAL
-from kinerank.operators.measurements import label_conditions, label_hands
+from kinerank.operators.measurements import label_settings
 
 RANGE_SHARES = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 
@@ -44,7 +44,7 @@ def monthly_sketches(rows: DataFrame) -> DataFrame:
     trials = rows.groupBy(*TRIAL, utc_date("arrived_at").alias("day")).count()
     month = F.format_string("%04d-%02d", F.year("day"), F.month("day"))
     return (
-        label_conditions(label_hands(trials))
+        label_settings(trials)
         .groupBy("condition", month.alias("month"))
         .agg(
             F.sum("count").alias("n_rows"),

@@ -26,12 +26,11 @@ def skew_safe_join(
 
 
 def with_chunks(rows: DataFrame, keys: Sequence[str], member: str, size: int) -> DataFrame:
-    """Deal each group into ``n_chunks`` of about ``size`` rows at most, by a hash of ``member``.
+    """Deal each group's members by hash into chunks of about ``size`` members at most.
 
-    Adds ``group_size``, ``n_chunks`` and ``chunk``. ``rows`` is read twice.
+    Adds the number of members as ``group_size``, and the member's ``chunk``. Reads ``rows`` twice.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    sizes = rows.groupBy(*keys).agg(F.count_distinct(member).alias("group_size"))
     n_chunks = F.ceil(F.col("group_size") / size)
-    return skew_safe_join(rows, sizes, keys).withColumns(
-        {"n_chunks": n_chunks, "chunk": F.pmod(F.xxhash64(member), n_chunks)}
-    )
+    chunk = F.pmod(F.xxhash64(member), n_chunks)
+    return skew_safe_join(rows, sizes, keys).withColumn("chunk", chunk)

@@ -7,56 +7,50 @@ from pyspark.sql import functions as F
 
 from kinerank.functions.labels import HANDS
 from kinerank.keys import UNIT
-from kinerank.operators.scoring import is_ranked, standing
+from kinerank.operators.scoring import of_best
 
 OUTCOME_SCHEMA = (
     "patient_id string, hand string, baseline string, status string, "
     "condition string, score double, n_scored bigint"
 )
 
-_STATUS = """
-    CASE WHEN units IS NULL THEN 'no_valid_data'
+_PATIENT_STATUS = """
+    CASE WHEN hands IS NULL THEN 'no_valid_data'
          WHEN baseline IS NULL THEN 'skipped'
-         WHEN NOT baseline_tried THEN 'baseline_not_found'
-         WHEN unit.has_values IS NOT TRUE THEN 'no_hand_data'
-         WHEN NOT unit.has_baseline THEN 'baseline_missing_for_hand'
-         WHEN NOT unit.has_candidate THEN 'no_candidates'
-         WHEN unit.best IS NULL THEN 'no_responsive_attributes'
+         WHEN NOT baseline_tried THEN 'baseline_not_found' END
+"""
+
+_HAND_STATUS = """
+    CASE WHEN size(conditions) = 0 THEN 'no_hand_data'
+         WHEN baseline_values IS NULL THEN 'baseline_missing_for_hand'
+         WHEN size(conditions) = 1 THEN 'no_candidates'
+         WHEN size(ranking) = 0 THEN 'no_responsive_attributes'
          ELSE 'ok' END
 """
 
 
-def analysis_status(patients: DataFrame, settings: DataFrame) -> DataFrame:
+def analysis_status(patients: DataFrame, units: DataFrame) -> DataFrame:
     """The outcome of both hands of each patient, with the best setting where the status is ``ok``.
 
-    ``patients`` has a ``patient_id`` and the wanted ``baseline``; ``settings`` is the result of
-    ``score_settings``.
+    ``patients`` has a ``patient_id`` and the wanted ``baseline``; ``units`` are ranked unit rows.
     """
-    best = F.min_by(F.struct("condition", "score"), F.when(is_ranked(), standing()))
-    units = settings.groupBy(*UNIT).agg(
-        F.max("is_baseline").alias("baseline_tried"),
-        F.struct(
-            F.expr("max(has_values) AS has_values"),
-            F.expr("max(has_values AND is_baseline) AS has_baseline"),
-            F.expr("max(has_values AND NOT is_baseline) AS has_candidate"),
-            F.count("score").alias("n_scored"),
-            best.alias("best"),
-        ).alias("unit"),
-    )
+    outcome = f"""struct({_HAND_STATUS} AS status,
+                         {of_best("conditions")} AS condition,
+                         {of_best("scores")} AS score,
+                         bigint(size(array_compact(scores))) AS n_scored)"""
     measured = units.groupBy("patient_id").agg(
-        F.max("baseline_tried").alias("baseline_tried"),
-        F.map_from_entries(F.collect_list(F.struct("hand", "unit"))).alias("units"),
+        F.expr("max(array_contains(tried, baseline)) AS baseline_tried"),
+        F.expr(f"map_from_entries(collect_list(struct(hand, {outcome}))) AS hands"),
     )
     return (
         patients.join(measured, "patient_id", "left")
         .withColumn("hand", F.explode(F.lit(list(HANDS))))
-        .withColumn("unit", F.expr("units[hand]"))
         .selectExpr(
             *UNIT,
             "baseline",
-            f"{_STATUS} AS status",
-            "unit.best.condition",
-            "unit.best.score",
-            "coalesce(unit.n_scored, 0) AS n_scored",
+            f"coalesce({_PATIENT_STATUS}, hands[hand].status, 'no_hand_data') AS status",
+            "hands[hand].condition AS condition",
+            "hands[hand].score AS score",
+            "coalesce(hands[hand].n_scored, 0) AS n_scored",
         )
     )

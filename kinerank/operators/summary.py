@@ -1,68 +1,103 @@
-"""Average repeated trials into cells: one mean per patient, hand, condition and attribute.
+"""Gather each hand's trial means into one row: its matrix of conditions by attributes.
 
-This is where the data stops being skewed. Trials are summed on the map side, and what is left of
-a patient is settings times attributes, however many trials they recorded.
+A *unit row* has these arrays:
+
+- ``conditions``: the labels that have a value, in logical order;
+- ``attributes``: the catalog, with null for what the unit never recorded, then its other attributes;
+- ``means`` and ``counts``: one array per condition, with one element per attribute;
+- ``tried``: all its labels, with or without a value.
+
+Its size is set by the settings that one hand can try and by the attributes measured. It does not
+grow with the number of trials or of patients.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
 from kinerank.functions import labels
-from kinerank.functions.numbers import nan_to_null
+from kinerank.functions.evaluation import with_computed
 from kinerank.keys import CELL, SETTING, UNIT
+from kinerank.operators import tallies
 
-CELLS_SCHEMA = (
-    "patient_id string, hand string, condition string, attribute string, "
-    "mean_value double, n_values bigint"
-)
 
+def unit_matrices(setting_tallies: DataFrame, catalog: Catalog) -> DataFrame:
+    """One unit row per patient and hand. A condition whose means are all missing is dropped."""
+    other_cell = "struct(other, struct(row.means[0] AS means, row.counts[0] AS counts))"
+    settings = (
+        setting_tallies.repartition("patient_id")
+        .select(*SETTING, "other", F.struct(tallies.means().alias("means"), "counts").alias("row"))
+        .groupBy(*SETTING)
+        .agg(
+            F.expr("first(IF(other IS NULL, row, NULL), true) AS known"),
+            F.expr(f"collect_list(IF(other IS NULL, NULL, {other_cell})) AS others"),
+            F.expr("max(array_max(row.means) IS NOT NULL) AS has_values"),
+        )
+    )
+    setting = F.struct(labels.condition_key("condition"), "condition", "known", "others")
+    units = settings.groupBy(*UNIT).agg(
+        F.collect_list("condition").alias("tried"),
+        F.sort_array(F.collect_list(F.when(F.col("has_values"), setting))).alias("settings"),
+        F.expr("flatten(collect_list(IF(has_values, others.other, NULL))) AS others"),
+    )
 
-def trial_means(measurements: DataFrame) -> DataFrame:
-    """The ``mean_value`` and ``n_values`` of every cell; each row is one observation.
+    def aligned(figure: str) -> str:
+        return f"""transform(settings, setting -> concat(
+            coalesce(setting.known.{figure}, array_repeat(NULL, {len(catalog.names)})),
+            map_values(map_zip_with(map_from_arrays(others, others),
+                                    map_from_entries(setting.others),
+                                    (name, _, cell) -> cell.{figure}))))"""
 
-    The mean is null if the cell has no value, or infinities of both signs.
-    """
-    return measurements.groupBy(*CELL).agg(
-        nan_to_null(F.avg("value")).alias("mean_value"), F.count("value").alias("n_values")
+    recorded = F.transform(
+        catalog.name_array(),
+        lambda name, i: F.when(F.exists("counts", lambda row: row[i].isNotNull()), name),
     )
+    return with_computed(
+        units,
+        others="sort_array(array_distinct(others))",
+        means=aligned("means"),
+        counts=aligned("counts"),
+        attributes=F.concat(recorded, "others"),
+    ).selectExpr(*UNIT, "tried", "settings.condition AS conditions", "attributes", "means", "counts")
 
 
-def drop_empty_conditions(cells: DataFrame) -> DataFrame:
-    """Remove a condition from a unit if all its means there are missing."""
-    n_means = F.count("mean_value").over(Window.partitionBy(*SETTING))
-    return cells.withColumn("n_means", n_means).where("n_means > 0").drop("n_means")
-
+def by_condition(units: DataFrame, *kept: str, **matrices: str) -> DataFrame:
+    """One row per unit and ``condition``, numbered by ``row``, with the ``kept`` columns.
 
-def packed_cells(*fields: str) -> list[Column]:
-    """Aggregate a setting's rows into ``cells``, a map by attribute, and ``has_values``."""
-    entry = F.struct("attribute", F.struct("mean_value", "n_values", *fields))
-    return [
-        F.map_from_entries(F.collect_list(entry)).alias("cells"),
-        F.expr("count(mean_value) > 0 AS has_values"),
-    ]
+    Each keyword names the condition's element of one of the unit's arrays.
+    """
+    return _zipped(units, (*UNIT, *kept), "row", {"condition": "conditions", **matrices})
 
 
-def with_unit_attributes(settings: DataFrame, catalog: Catalog) -> DataFrame:
-    """Drop the packed settings without values, and give the others their unit's ``attributes``.
+def by_attribute(rows: DataFrame, *kept: str, **vectors: str) -> DataFrame:
+    """One row per row and ``attribute`` that its unit has, with the ``kept`` columns.
 
-    These are all that occur under any of its settings, the known ones first in catalog order.
+    Each keyword names the attribute's element of one of the row's arrays.
     """
-    occurring = F.collect_set(F.map_keys("cells")).over(Window.partitionBy(*UNIT))
-    known = F.array_intersect(catalog.name_array(), "attributes")
-    return (
-        settings.where("has_values")
-        .withColumn("attributes", F.sort_array(F.array_distinct(F.flatten(occurring))))
-        .withColumn("attributes", F.array_union(known, "attributes"))
-    )
+    cells = _zipped(rows, (*UNIT, *kept), "column", {"attribute": "attributes", **vectors})
+    return cells.where("attribute IS NOT NULL").drop("column")
+
+
+def trial_means(units: DataFrame) -> DataFrame:
+    """The ``mean_value`` and ``n_values`` of every recorded cell."""
+    settings = by_condition(units, "attributes", means="means", counts="counts")
+    cells = by_attribute(settings, "condition", mean_value="means", n_values="counts")
+    return cells.where("n_values IS NOT NULL").select(*CELL, "mean_value", "n_values")
 
 
-def unpack_cells(settings: DataFrame) -> DataFrame:
-    """One row per setting and attribute of its unit; ``cell`` is null where none was recorded."""
-    return settings.selectExpr("*", "posexplode(attributes) AS (attribute_index, attribute)").select(
-        "*", F.expr("cells[attribute] AS cell")
+def condition_matrix(units: DataFrame, catalog: Catalog) -> DataFrame:
+    """The means with one row per condition and one column, in lower case, per known attribute.
+
+    ``n_other`` counts the condition's means of unknown attributes.
+    """
+    others = f"slice(means, {len(catalog.names) + 1}, size(means))"
+    return by_condition(units, means="means").select(
+        *SETTING,
+        F.expr("bigint(row + 1) AS row_pos"),
+        *(F.get("means", i).alias(name.lower()) for i, name in enumerate(catalog.names)),
+        F.expr(f"bigint(size(array_compact({others}))) AS n_other"),
     )
 
 
@@ -74,20 +109,9 @@ def order_conditions(conditions: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def condition_matrix(cells: DataFrame, catalog: Catalog) -> DataFrame:
-    """Pivot the means to one row per condition that has any, with a column per known attribute.
-
-    The columns are named in lower case. ``n_other`` counts the means of unknown attributes.
-    """
-    settings = (
-        cells.where("mean_value IS NOT NULL")
-        .groupBy(*SETTING)
-        .agg(*packed_cells(), F.count_if(~catalog.is_known("attribute")).alias("n_other"))
-        .select(*SETTING, catalog.vector("cells", "mean_value").alias("means"), "n_other")
-    )
-    return order_conditions(settings, *UNIT).select(
-        *SETTING,
-        F.col("condition_pos").alias("row_pos"),
-        *(F.get("means", i).alias(name.lower()) for i, name in enumerate(catalog.names)),
-        "n_other",
-    )
+def _zipped(rows: DataFrame, kept: tuple[str, ...], index: str, arrays: dict[str, str]) -> DataFrame:
+    # A null array would make the whole zip null; an empty one is padded with nulls.
+    padded = ", ".join(f"coalesce({array}, array())" for array in arrays.values())
+    elements = (f"element.`{i}` AS {name}" for i, name in enumerate(arrays))
+    exploded = rows.selectExpr(*kept, f"posexplode(arrays_zip({padded})) AS (`{index}`, element)")
+    return exploded.selectExpr(*kept, f"`{index}`", *elements)

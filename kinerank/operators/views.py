@@ -3,20 +3,18 @@
 The *engineering* view shows every attribute, in catalog order, and the settings by label. The
 *clinical* view shows the responsive attributes, the most responsive first, and the settings by
 rank. In both, the first candidate without stimulation is pinned to the bottom for comparison,
-even if it ranks first.
-
-The input is packed candidates, as in ``Analysis.candidates``.
+even if it ranks first. The input is ranked unit rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
-from kinerank.functions.numbers import comparable
+from kinerank.functions.evaluation import with_computed
+from kinerank.functions.numbers import DECIMALS
 from kinerank.keys import CELL, UNIT
-from kinerank.operators.scoring import to_grid
 
 # A view whose improvements all stay within FLAT is drawn on a scale of FLAT_COLOR_LIMIT.
 FLAT = 1e-6
@@ -28,7 +26,13 @@ REPORT_SCHEMA = (
     "is_best boolean, is_pinned boolean"
 )
 
-_VIEW_COLUMNS = (
+# For each view: the sort key of candidate i, and that of attribute j, null if it is not shown.
+_ORDERS = {
+    "engineering": ("conditions[i]", "IF(attributes[j] IS NULL, NULL, j)"),
+    "clinical": ("array_position(ranking, i)", f"-round(responsiveness[j], {DECIMALS})"),
+}
+
+_CELL_COLUMNS = (
     "display_name",
     "row_pos",
     "col_pos",
@@ -44,70 +48,71 @@ def display_labels(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return rows.withColumn("display_name", catalog.display_name("attribute"))
 
 
-def color_limit(largest_magnitude: Column) -> Column:
-    """The end of a symmetric colour scale that holds a view's largest improvement."""
-    return F.when(largest_magnitude > FLAT, largest_magnitude).otherwise(FLAT_COLOR_LIMIT)
+def lay_out(units: DataFrame, *view_names: str) -> DataFrame:
+    """One row per unit and view that has cells.
 
+    It gets the ``view_name``, the indices of its ``rows`` and ``columns`` in the order shown, and
+    the ``color_limit`` of a symmetric scale that holds its largest improvement.
+    """
 
-def engineering_view(candidates: DataFrame, catalog: Catalog) -> DataFrame:
-    """The cells of every unit's engineering view."""
-    cells = _laid_out(candidates, catalog)
-    return cells.select("*", "engineering.*").select(*CELL, *_VIEW_COLUMNS)
+    def view(name: str) -> str:
+        row_key, column_key = _ORDERS[name]
+        return f"""struct(
+            '{name}' AS view_name,
+            sort_array(transform(
+                candidates, i -> struct(conditions[i] <=> pinned, {row_key}, i AS at))).at AS rows,
+            filter(
+                sort_array(transform(attributes, (name, j) -> struct({column_key} AS key, name, j AS at))),
+                entry -> entry.key IS NOT NULL).at AS columns)"""
 
+    marked = with_computed(
+        units,
+        candidates="array_compact(transform(improvements, (row, i) -> IF(row IS NULL, NULL, i)))",
+        pinned="array_min(filter(conditions, c -> c != baseline AND contains(c, 'DBS Off')))",
+    )
+    views = marked.selectExpr("*", f"inline(array({', '.join(map(view, view_names))}))")
+    largest = "array_max(transform(rows, i -> array_max(transform(columns, j -> abs(improvements[i][j])))))"
+    return with_computed(views.where("size(rows) > 0 AND size(columns) > 0"), largest=largest).withColumn(
+        "color_limit", F.expr(f"IF(largest > {FLAT}, largest, {FLAT_COLOR_LIMIT}D)")
+    )
 
-def clinical_view(candidates: DataFrame, catalog: Catalog) -> DataFrame:
-    """The cells of every ranked unit's clinical view."""
-    cells = _laid_out(candidates, catalog).where("responsiveness IS NOT NULL")
-    return cells.select("*", "clinical.*").select(*CELL, *_VIEW_COLUMNS)
-
-
-def patient_report(candidates: DataFrame, catalog: Catalog, hand: str = "Right") -> DataFrame:
-    """Both views of one hand, told apart by ``view_name``, with the patient's ``baseline``."""
-    views = "stack(2, 'engineering', engineering, 'clinical', clinical) AS (view_name, layout)"
-    return (
-        _laid_out(candidates.where(F.col("hand") == hand), catalog)
-        .selectExpr("*", views)
-        .where("view_name = 'engineering' OR responsiveness IS NOT NULL")
-        .select("*", "layout.*")
-        .select("patient_id", "view_name", "condition", "attribute", "baseline", *_VIEW_COLUMNS)
+
+def view_cells(views: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per cell of the views from ``lay_out``, those without a value included."""
+    rows = views.selectExpr("*", "posexplode(rows) AS (row_index, i)")
+    cells = rows.selectExpr("*", "posexplode(columns) AS (column_index, j)").selectExpr(
+        *UNIT,
+        "baseline",
+        "view_name",
+        "conditions[i] AS condition",
+        "attributes[j] AS attribute",
+        "bigint(row_index + 1) AS row_pos",
+        "bigint(column_index + 1) AS col_pos",
+        "improvements[i][j] AS improvement",
+        "color_limit",
+        "i <=> get(ranking, 0) AS is_best",
+        "conditions[i] <=> pinned AS is_pinned",
     )
+    return display_labels(cells, catalog)
+
 
+def engineering_view(units: DataFrame, catalog: Catalog) -> DataFrame:
+    """The cells of every unit's engineering view."""
+    return view_cells(lay_out(units, "engineering"), catalog).select(*CELL, *_CELL_COLUMNS)
 
-def _laid_out(candidates: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every cell with its place and scale in the ``engineering`` and the ``clinical`` view."""
-    unit = Window.partitionBy(*UNIT)
-    pinned = F.min(F.expr("IF(contains(condition, 'DBS Off'), condition, NULL)")).over(unit)
 
-    def row_pos(order: str) -> Column:
-        return F.row_number().over(unit.orderBy("is_pinned", order)).cast("bigint")
+def clinical_view(units: DataFrame, catalog: Catalog) -> DataFrame:
+    """The cells of every ranked unit's clinical view."""
+    return view_cells(lay_out(units, "clinical"), catalog).select(*CELL, *_CELL_COLUMNS)
 
-    def scale(shown: str) -> Column:
-        largest = f"array_max(transform({shown}, cell -> abs(cell.improvement)))"
-        return color_limit(F.max(F.expr(largest)).over(unit))
 
-    rows = candidates.withColumn("is_pinned", F.col("condition").eqNullSafe(pinned)).withColumns(
-        {
-            "is_best": F.expr("rank <=> 1"),
-            "row_by_label": row_pos("condition"),
-            "row_by_rank": row_pos("rank"),
-            "full_scale": scale("map_values(cells)"),
-            "responsive_scale": scale("filter(map_values(cells), c -> c.responsiveness > 0)"),
-        }
-    )
-    most_responsive = unit.orderBy(comparable("responsiveness").desc_nulls_last(), "attribute")
-    return display_labels(to_grid(rows), catalog).withColumns(
-        {
-            "engineering": _layout("row_by_label", F.col("attribute_index") + 1, "full_scale"),
-            "clinical": _layout(
-                "row_by_rank", F.dense_rank().over(most_responsive), "responsive_scale"
-            ),
-        }
-    )
+def report_views(units: DataFrame, hand: str = "Right") -> DataFrame:
+    """Both views of one hand of each patient."""
+    return lay_out(units.where(F.col("hand") == hand), *_ORDERS)
 
 
-def _layout(row_pos: str, col_pos: Column, scale: str) -> Column:
-    return F.struct(
-        F.col(row_pos).alias("row_pos"),
-        col_pos.cast("bigint").alias("col_pos"),
-        F.col(scale).alias("color_limit"),
+def patient_report(units: DataFrame, catalog: Catalog, hand: str = "Right") -> DataFrame:
+    """The cells of ``report_views``, told apart by ``view_name``, with the patient's baseline."""
+    return view_cells(report_views(units, hand), catalog).select(
+        "patient_id", "view_name", "condition", "attribute", "baseline", *_CELL_COLUMNS
     )

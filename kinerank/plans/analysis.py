@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +15,8 @@ from kinerank.operators import scoring, summary, views
 from kinerank.operators.baselines import with_baseline
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.status import analysis_status
+from kinerank.operators.summary import by_attribute, by_condition
+from kinerank.operators.tallies import setting_tallies, tally
 from kinerank.scratch import materialize
 
 RESULTS = {
@@ -25,124 +27,113 @@ RESULTS = {
 """What is reported for each ranked hand, and the column of its best setting that holds it."""
 
 
-def analyze(
-    measurements: DataFrame,
-    *,
-    hand: str | None = None,
-    baseline: str = DEFAULT_BASELINE,
-    overrides: DataFrame | None = None,
-    shrinkage: float = DEFAULT_SHRINKAGE,
-    catalog: Catalog = STANDARD_CATALOG,
-) -> Analysis:
-    """Analyse every patient's measurements.
+def analyze(rows: DataFrame, catalog: Catalog = STANDARD_CATALOG, **options) -> Analysis:
+    """Analyse raw trial rows: ``patient_id``, ``file_name``, ``attribute_raw`` and ``value_raw``.
 
-    Args:
-        measurements: Rows with ``patient_id``, ``hand``, ``condition``, ``attribute`` and
-            ``value``, as ``clean_measurements`` makes them.
-        hand: ``Left`` or ``Right``; both by default.
-        baseline: The label of the condition that the others are compared with.
-        overrides: A log of clinicians' choices of another baseline, or of skipping a patient.
-        shrinkage: From 0, weights by responsiveness alone, to 1, equal weights.
-        catalog: The known attributes.
+    The options are those of ``Analysis``: ``hand``, ``baseline``, ``overrides`` and ``shrinkage``.
     """
-    if hand is not None:
-        if hand not in HANDS:
-            raise ValueError(f"hand must be one of {HANDS}, not {hand!r}.")
-        measurements = measurements.where(F.col("hand") == hand)
-    return Analysis(summary.trial_means(measurements), baseline, overrides, shrinkage, catalog)
+    return Analysis(setting_tallies(rows, catalog), catalog, **options)
+
+
+def analyze_measurements(
+    measurements: DataFrame, catalog: Catalog = STANDARD_CATALOG, **options
+) -> Analysis:
+    """Like ``analyze``, from ``patient_id``, ``hand``, ``condition``, ``attribute`` and ``value``."""
+    return Analysis(tally(measurements, SETTING, catalog), catalog, **options)
 
 
 @dataclass(eq=False)
 class Analysis:
-    """The results that follow from the cohort's trial ``means``.
+    """The results that follow from the tallies of a cohort's settings.
+
+    Each result reads the trials once. To use several of them, call ``materialized`` first.
 
-    Each result reads the means once and shuffles them once, by patient. To use several results,
-    call ``materialized`` first.
+    Attributes:
+        tallies: The sums and counts by patient, hand and condition.
+        catalog: The known attributes, by which the tallies are ordered.
+        hand: ``Left`` or ``Right``; both by default.
+        baseline: The label of the condition that the others are compared with.
+        overrides: A log of clinicians' choices of another baseline, or of skipping a patient.
+        shrinkage: From 0, weights by responsiveness alone, to 1, equal weights.
     """
 
-    means: DataFrame
+    tallies: DataFrame
+    catalog: Catalog
+    _: KW_ONLY
+    hand: str | None = None
     baseline: str = DEFAULT_BASELINE
     overrides: DataFrame | None = None
     shrinkage: float = DEFAULT_SHRINKAGE
-    catalog: Catalog = STANDARD_CATALOG
 
     def __post_init__(self) -> None:
+        if self.hand not in (None, *HANDS):
+            raise ValueError(f"hand must be one of {HANDS}, not {self.hand!r}.")
         if not 0 <= self.shrinkage <= 1:
             raise ValueError(f"shrinkage must lie between 0 and 1, not {self.shrinkage}.")
 
     def materialized(self) -> Analysis:
-        """The same analysis with ``settings`` computed now, for all results that follow from it."""
+        """The same analysis, computed now, so that no result reads the trials again."""
         analysis = replace(self)
-        analysis.settings = materialize(self.settings).repartition("patient_id")
+        analysis.matrices = analysis.units = materialize(self.units)
         return analysis
 
     @cached_property
-    def summary(self) -> DataFrame:
-        """The mean of each cell, without the conditions that have none."""
-        return summary.drop_empty_conditions(self.means)
+    def matrices(self) -> DataFrame:
+        """One row per unit with its matrix of means and its wanted ``baseline``."""
+        tallies = self.tallies.where(F.col("hand") == self.hand) if self.hand else self.tallies
+        matrices = summary.unit_matrices(tallies, self.catalog)
+        return with_baseline(matrices, self.baseline, self.overrides)
 
     @cached_property
-    def matrix(self) -> DataFrame:
-        """``summary`` with one row per condition and one column per known attribute."""
-        return summary.condition_matrix(self._by_patient, self.catalog)
+    def units(self) -> DataFrame:
+        """``matrices`` with the arrays from every step of ``operators.scoring``."""
+        return scoring.ranked(scoring.compared(self.matrices, self.catalog), self.shrinkage)
 
     @cached_property
-    def baseline_values(self) -> DataFrame:
-        """The movement profile at baseline of each unit that has one, ranked or not."""
-        settings = self._by_patient.groupBy(*SETTING, "baseline").agg(*summary.packed_cells())
-        complete = summary.with_unit_attributes(settings, self.catalog)
-        return summary.unpack_cells(complete.where("condition = baseline")).selectExpr(
-            *UNIT,
-            "attribute",
-            "cell.mean_value AS baseline_value",
-            "coalesce(cell.n_values, 0) AS n_values",
-        )
-
-    @cached_property
-    def cells(self) -> DataFrame:
-        """The recorded cells, each with its change, improvement and responsiveness."""
-        return (
-            self._by_patient.transform(scoring.change_from_baseline)
-            .transform(scoring.orient_improvement, self.catalog)
-            .transform(scoring.with_responsiveness)
-        )
+    def summary(self) -> DataFrame:
+        """The mean of each recorded cell, without the conditions that have none."""
+        return summary.trial_means(self.matrices)
 
     @cached_property
-    def settings(self) -> DataFrame:
-        """Every tried condition with its packed ``cells`` and, for candidates, score and rank."""
-        return scoring.rank_settings(scoring.score_settings(self.cells, self.shrinkage))
+    def wide_summary(self) -> DataFrame:
+        """``summary`` with one row per condition and one column per known attribute."""
+        return summary.condition_matrix(self.matrices, self.catalog)
 
     @cached_property
-    def candidates(self) -> DataFrame:
-        """The ``settings`` that have a baseline to be compared with, ready for ``to_grid``."""
-        return self._in_unit(self.settings).where("baseline_cells IS NOT NULL AND NOT is_baseline")
+    def baseline_values(self) -> DataFrame:
+        """The movement profile at baseline of each unit that has one, ranked or not."""
+        settings = by_condition(self.matrices, "baseline", "attributes", means="means", n="counts")
+        baselines = settings.where("condition = baseline")
+        return by_attribute(baselines, baseline_value="means", n_values="n").fillna(0, "n_values")
 
     @cached_property
     def grid(self) -> DataFrame:
-        """One row per candidate and attribute of its unit, with all that is known about both."""
-        return scoring.dynamic_weights(scoring.to_grid(self.candidates), self.shrinkage)
+        """One row per condition and attribute of each unit, with all that is known about both."""
+        return scoring.to_grid(self.units)
 
     @cached_property
     def improvements(self) -> DataFrame:
         """Each candidate's ``raw_change`` and ``improvement`` in every attribute of its unit."""
-        return self.grid.select(*CELL, "raw_change", "improvement")
+        return self.grid.where("is_candidate").select(*CELL, "raw_change", "improvement")
 
     @cached_property
     def responsiveness(self) -> DataFrame:
         """How strongly each attribute varies over a unit's candidates; 0 if not responsive."""
-        return self.grid.groupBy(*UNIT, "attribute").agg(
-            F.count("improvement").alias("n_candidates"),
-            F.expr("coalesce(max(responsiveness), 0) AS responsiveness"),
-            F.expr("count(responsiveness) > 0 AS is_responsive"),
+        compared = self.units.where("baseline_values IS NOT NULL AND size(conditions) > 1")
+        return by_attribute(compared, n="n_candidates", spread="responsiveness").selectExpr(
+            *UNIT,
+            "attribute",
+            "n AS n_candidates",
+            "coalesce(spread, 0) AS responsiveness",
+            "spread IS NOT NULL AS is_responsive",
         )
 
     @cached_property
     def weights(self) -> DataFrame:
         """The weight of each responsive attribute of a unit."""
-        responsive = scoring.responsive_attributes(self.cells)
-        return scoring.dynamic_weights(responsive, self.shrinkage).select(
-            *UNIT, "attribute", "responsiveness", "data_weight", "weight"
-        )
+        return by_attribute(
+            self.units, responsiveness="responsiveness", data_weight="data_weights", weight="weights"
+        ).where("responsiveness IS NOT NULL")
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -152,12 +143,14 @@ class Analysis:
     @cached_property
     def ranking(self) -> DataFrame:
         """``scores`` with each candidate's ``rank``."""
-        return self.settings.where(scoring.is_ranked()).select(*SETTING, "score", "rank")
+        return self.units.selectExpr("*", "posexplode(ranking) AS (place, i)").selectExpr(
+            *UNIT, "conditions[i] AS condition", "scores[i] AS score", "bigint(place + 1) AS rank"
+        )
 
     @cached_property
     def best(self) -> DataFrame:
         """Each ranked unit's best setting and its lead over the runner-up."""
-        return scoring.best_setting(self.ranking)
+        return scoring.best_setting(self.units)
 
     @cached_property
     def optimal_effect(self) -> DataFrame:
@@ -178,9 +171,9 @@ class Analysis:
 
         A unit whose analysis ends early keeps what was reached, with null in the rest.
         """
-        tried = F.max("is_baseline").over(Window.partitionBy("patient_id"))
-        settings = self._in_unit(self.settings.withColumn("tried", tried).where("tried"))
-        return scoring.dynamic_weights(scoring.to_grid(settings), self.shrinkage).select(
+        on_either_hand = F.max(F.expr("array_contains(tried, baseline)"))
+        found = on_either_hand.over(Window.partitionBy("patient_id"))
+        return scoring.to_grid(self.units.withColumn("found", found).where("found")).select(
             *CELL,
             "is_baseline",
             "mean_value",
@@ -206,15 +199,8 @@ class Analysis:
     def status(self, patients: DataFrame) -> DataFrame:
         """The outcome for both hands of each of these distinct patients, with or without data."""
         wanted = with_baseline(patients.select("patient_id"), self.baseline, self.overrides)
-        return analysis_status(wanted, self.settings)
+        return analysis_status(wanted, self.units)
 
     def report(self, hand: str = "Right") -> DataFrame:
         """The cells of both heatmaps for one hand of every patient."""
-        return views.patient_report(self.candidates, self.catalog, hand)
-
-    @cached_property
-    def _by_patient(self) -> DataFrame:
-        return with_baseline(self.means.repartition("patient_id"), self.baseline, self.overrides)
-
-    def _in_unit(self, settings: DataFrame) -> DataFrame:
-        return scoring.with_baseline_cells(summary.with_unit_attributes(settings, self.catalog))
+        return views.patient_report(self.units, self.catalog, hand)

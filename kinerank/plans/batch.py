@@ -13,7 +13,6 @@ from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.keys import TRIAL
 from kinerank.operators import files
-from kinerank.operators.measurements import clean_measurements
 from kinerank.operators.progress import pending_patients
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.skew import skew_safe_join
@@ -101,11 +100,11 @@ class Batch:
     def _process(self, patients: DataFrame) -> None:
         validated = materialize(files.validate_trials(self._files(patients)))
         analysis = analyze(
-            clean_measurements(files.read_trials(validated), self.catalog),
+            files.read_trials(validated),
+            self.catalog,
             baseline=self.baseline,
             overrides=self.overrides,
             shrinkage=self.shrinkage,
-            catalog=self.catalog,
         ).materialized()
         output = self.output
         if self.overwrite:
@@ -114,7 +113,7 @@ class Batch:
         output.blank(patients)
         output.write_tables(analysis.results, analysis.report())
         if self.draw_reports:
-            output.write_documents(draw_patient_reports(analysis.report()))
+            output.write_documents(draw_patient_reports(analysis.units, self.catalog))
         output.rejected.commit(files.rejected(validated), replacing=patients)
         output.outcomes.commit(analysis.status(patients).withColumn("processed_at", F.now()))
 

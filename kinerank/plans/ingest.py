@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.keys import TRIAL
 from kinerank.operators import files
-from kinerank.operators.measurements import clean_measurements
 from kinerank.scratch import materialize
 from kinerank.sources.folders import FolderTree
 from kinerank.sources.tables import write_table
@@ -31,7 +30,7 @@ def trial_files_in(tree: FolderTree, patients: DataFrame) -> DataFrame:
 def ingest_folders(tree: FolderTree, folder: str, catalog: Catalog = STANDARD_CATALOG) -> Ingested:
     """Write the tree's ``measurements``, and a ``quarantine`` of its rejected files, to a folder."""
     validated = materialize(files.validate_trials(trial_files_in(tree, tree.patients())))
-    measurements = clean_measurements(files.read_trials(validated), catalog).select(
+    measurements = files.file_measurements(validated, catalog).select(
         *TRIAL, "line_no", "hand", "condition", "attribute", "value"
     )
     return Ingested(

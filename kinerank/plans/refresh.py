@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.keys import UNIT
-from kinerank.operators.measurements import clean_measurements
 from kinerank.operators.progress import stale_patients
 from kinerank.operators.skew import skew_safe_join
 from kinerank.plans.analysis import analyze
@@ -71,6 +70,5 @@ class BestSettingStore:
         )
 
     def _store(self, rows: DataFrame, processed: DataFrame) -> None:
-        best = analyze(clean_measurements(rows, self.catalog), catalog=self.catalog).best
-        self.best.commit(best, replacing=processed)
+        self.best.commit(analyze(rows, self.catalog).best, replacing=processed)
         self.processed.commit(processed)

@@ -27,7 +27,7 @@ def trial_means(spark: SparkSession, tables: str) -> DataFrame:
 
 def condition_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """The trial means with one row per condition and one column per known attribute."""
-    return Inputs(spark, tables).analysis().matrix
+    return Inputs(spark, tables).analysis().wide_summary
 
 
 def baseline_values(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,10 +82,10 @@ def analyze_hands(spark: SparkSession, tables: str) -> DataFrame:
 def engineering_view(spark: SparkSession, tables: str) -> DataFrame:
     """Each hand's plain heatmap: all attributes, the settings by label, the best one marked."""
     inputs = Inputs(spark, tables)
-    return views.engineering_view(inputs.analysis().candidates, inputs.catalog)
+    return views.engineering_view(inputs.analysis().units, inputs.catalog)
 
 
 def clinical_view(spark: SparkSession, tables: str) -> DataFrame:
     """Each hand's heatmap with the best settings on top and the most responsive attributes left."""
     inputs = Inputs(spark, tables)
-    return views.clinical_view(inputs.analysis().candidates, inputs.catalog)
+    return views.clinical_view(inputs.analysis().units, inputs.catalog)

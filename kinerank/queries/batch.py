@@ -70,7 +70,8 @@ def patient_report(spark: SparkSession, tables: str, out: str | None = None) ->
 def render_patient_reports(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Draw each patient's two heatmaps as a PDF in their output folder, and list the reports."""
     inputs = Inputs(spark, tables)
-    reports = materialize(draw_patient_reports(inputs.chosen_analysis("Right").report()))
+    units = inputs.chosen_analysis("Right").units
+    reports = materialize(draw_patient_reports(units, inputs.catalog))
     BatchOutput(spark, inputs.output_folder(out)).write_documents(reports)
     return reports.withColumn("n_bytes", F.length("content")).drop("content")
 

@@ -68,7 +68,7 @@ def site_rollup(spark: SparkSession, tables: str) -> DataFrame:
 def attribute_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """Which attributes improve together, and so count twice in a score."""
     inputs = Inputs(spark, tables)
-    return population.attribute_correlations(inputs.analysis().settings, inputs.catalog)
+    return population.attribute_correlations(inputs.analysis().units, inputs.catalog)
 
 
 def approx_reference_ranges(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,17 +24,17 @@ class Inputs(Tables):
         return clean_measurements(self["trials_raw"], self.catalog)
 
     def analysis(self) -> Analysis:
-        """The analysis of the measurements under the default baseline."""
-        return analyze(self.measurements(), catalog=self.catalog)
+        """The analysis of ``trials_raw`` under the default baseline."""
+        return analyze(self["trials_raw"], self.catalog)
 
     def chosen_analysis(self, hand: str | None = None) -> Analysis:
         """The analysis under the clinicians' choices in ``baseline_overrides``."""
         overrides = self["baseline_overrides"]
-        return analyze(self.measurements(), hand=hand, overrides=overrides, catalog=self.catalog)
+        return analyze(self["trials_raw"], self.catalog, hand=hand, overrides=overrides)
 
     def profiles(self) -> DataFrame:
         """Each hand's response profile under its best setting."""
-        return response_profiles(self.analysis().settings, self.catalog)
+        return response_profiles(self.analysis().units, self.catalog)
 
     def output_folder(self, out: str | None) -> str:
         """Where a query writes: the folder it was given, or else a new scratch folder."""

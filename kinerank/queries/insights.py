@@ -15,7 +15,7 @@ def tucker_congruence(spark: SparkSession, tables: str) -> DataFrame:
 
 def hand_congruence(spark: SparkSession, tables: str) -> DataFrame:
     """Whether a patient's hands respond in the same attributes and favour the same setting."""
-    return comparisons.hand_congruence(Inputs(spark, tables).analysis().settings)
+    return comparisons.hand_congruence(Inputs(spark, tables).analysis().units)
 
 
 def best_setting_signature(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,48 +26,48 @@ def best_setting_signature(spark: SparkSession, tables: str) -> DataFrame:
 
 def bilateral_best_setting(spark: SparkSession, tables: str) -> DataFrame:
     """The one setting that serves both hands best, and what each gives up for it."""
-    return comparisons.bilateral_best_setting(Inputs(spark, tables).analysis().settings)
+    return comparisons.bilateral_best_setting(Inputs(spark, tables).analysis().ranking)
 
 
 def level_response_trend(spark: SparkSession, tables: str) -> DataFrame:
     """How each hand's score moves with the stimulation level, and where it peaks."""
-    return comparisons.level_response_trend(Inputs(spark, tables).analysis().settings)
+    return comparisons.level_response_trend(Inputs(spark, tables).analysis().ranking)
 
 
 def medication_vs_stimulation(spark: SparkSession, tables: str) -> DataFrame:
     """Medication alone against the best stimulation alone, in size and in pattern."""
-    return comparisons.medication_vs_stimulation(Inputs(spark, tables).analysis().settings)
+    return comparisons.medication_vs_stimulation(Inputs(spark, tables).analysis().units)
 
 
 def shrinkage_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
     """How each ranking holds up as the weights move from data-driven to equal."""
-    return sensitivity.shrinkage_sensitivity(Inputs(spark, tables).analysis().settings)
+    return sensitivity.shrinkage_sensitivity(Inputs(spark, tables).analysis().units)
 
 
 def baseline_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
     """The best setting under every baseline that a clinician could choose."""
     inputs = Inputs(spark, tables)
-    return scenarios.baseline_sensitivity(inputs.analysis().means, inputs.catalog)
+    return sensitivity.baseline_sensitivity(inputs.analysis().matrices, inputs.catalog)
 
 
 def leave_one_attribute_out(spark: SparkSession, tables: str) -> DataFrame:
     """Whether a hand's best setting hangs on a single attribute."""
-    return sensitivity.leave_one_attribute_out(Inputs(spark, tables).analysis().grid)
+    return sensitivity.leave_one_attribute_out(Inputs(spark, tables).analysis().units)
 
 
 def leave_one_trial_out(spark: SparkSession, tables: str) -> DataFrame:
     """Whether a hand's best setting hangs on a single recording."""
     inputs = Inputs(spark, tables)
-    return scenarios.leave_one_trial_out(inputs.measurements(), inputs.catalog)
+    return scenarios.leave_one_trial_out(inputs["trials_raw"], inputs.catalog)
 
 
 def bootstrap_best_setting(spark: SparkSession, tables: str) -> DataFrame:
     """Each setting's chance to come out best when the trials are resampled."""
     inputs = Inputs(spark, tables)
-    return scenarios.bootstrap_best_setting(inputs.measurements(), inputs.catalog)
+    return scenarios.bootstrap_best_setting(inputs["trials_raw"], inputs.catalog)
 
 
 def minimal_attribute_set(spark: SparkSession, tables: str) -> DataFrame:
     """The five attributes that best reproduce the full score's recommendations."""
     inputs = Inputs(spark, tables)
-    return sensitivity.minimal_attribute_set(inputs.analysis().settings, inputs.catalog)
+    return sensitivity.minimal_attribute_set(inputs.analysis().units, inputs.catalog)

@@ -41,7 +41,7 @@ def response_components(spark: SparkSession, tables: str) -> DataFrame:
 def component_congruence(spark: SparkSession, tables: str) -> DataFrame:
     """Whether stimulation and medication act along the same directions."""
     inputs = Inputs(spark, tables)
-    return components.component_congruence(inputs.analysis().settings, inputs.catalog)
+    return components.component_congruence(inputs.analysis().units, inputs.catalog)
 
 
 def response_phenotypes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -57,21 +57,21 @@ def stimulation_state_classifier(
 ) -> DataFrame:
     """The chance that each trial was stimulated; also writes the held-out area under the curve."""
     inputs = Inputs(spark, tables)
-    predicted = predictions.stimulation_state_classifier(inputs.measurements(), inputs.catalog)
+    predicted = predictions.stimulation_state_classifier(inputs["trials_raw"], inputs.catalog)
     return _evaluated(predicted, inputs.output_folder(out))
 
 
 def predict_best_score(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Each hand's benefit as predicted from its baseline; also writes the held-out accuracy."""
     inputs = Inputs(spark, tables)
-    predicted = predictions.predict_best_score(inputs.analysis().candidates, inputs.catalog)
+    predicted = predictions.predict_best_score(inputs.analysis().units, inputs.catalog)
     return _evaluated(predicted, inputs.output_folder(out))
 
 
 def impute_missing_means(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The trial means with their gaps filled; also writes the held-out error per attribute."""
     inputs = Inputs(spark, tables)
-    predicted = predictions.impute_missing_means(inputs.analysis().means, inputs.catalog)
+    predicted = predictions.impute_missing_means(inputs.analysis().matrices, inputs.catalog)
     return _evaluated(predicted, inputs.output_folder(out))
 
 

@@ -37,10 +37,11 @@ def unscored_settings(spark: SparkSession, tables: str) -> DataFrame:
 
 def outlier_measurements(spark: SparkSession, tables: str) -> DataFrame:
     """Single measurements that stray far from the other trials of their setting."""
-    return audits.outlier_measurements(Inputs(spark, tables).measurements())
+    inputs = Inputs(spark, tables)
+    return audits.outlier_measurements(inputs["trials_raw"], inputs.catalog)
 
 
 def trial_repeatability(spark: SparkSession, tables: str) -> DataFrame:
     """Each attribute's test-retest reliability."""
     inputs = Inputs(spark, tables)
-    return audits.trial_repeatability(inputs.measurements(), inputs.catalog)
+    return audits.trial_repeatability(inputs["trials_raw"], inputs.catalog)

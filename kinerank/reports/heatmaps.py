@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinerank.catalog import Catalog
+from kinerank.operators.views import report_views
 from kinerank.reports.page import SOFT_INK, Color, Page, text_width
 from kinerank.sources.folders import folder_name
 from kinerank.tasks import flat_map_rows, spread
@@ -31,25 +33,25 @@ def empty_report() -> bytes:
     return page.to_pdf()
 
 
-def draw_patient_reports(cells: DataFrame) -> DataFrame:
-    """One row per patient of ``patient_report`` cells, with the PDF as ``content``."""
+def draw_patient_reports(units: DataFrame, catalog: Catalog, hand: str = "Right") -> DataFrame:
+    """One row per patient whose ranked unit row has a view, with the PDF as ``content``."""
     # A shade runs from -1 to 1; an infinite improvement takes the end of the scale.
-    shaded = cells.withColumn("shade", F.expr("nanvl(improvement / color_limit, sign(improvement))"))
-    row = "IF(col_pos = 1, struct(row_pos, condition), NULL)"
-    column = "IF(row_pos = 1, struct(col_pos, display_name), NULL)"
-    views = (
-        spread(shaded, "patient_id")
-        .groupBy("patient_id", "baseline", "view_name")
-        .agg(
-            F.expr(f"sort_array(collect_list({row})).condition AS rows"),
-            F.expr(f"sort_array(collect_list({column})).display_name AS columns"),
-            F.expr("sort_array(collect_list(struct(row_pos, col_pos, shade))).shade AS shades"),
-            F.expr("max(IF(is_best, row_pos, 0)) AS best_row"),
-            F.max("color_limit").alias("color_limit"),
-        )
+    shade = "nanvl(improvements[i][j] / color_limit, sign(improvements[i][j]))"
+    names = F.expr("transform(columns, j -> attributes[j])")
+    view = F.struct(
+        "view_name",
+        "color_limit",
+        F.expr("transform(rows, i -> conditions[i]) AS rows"),
+        F.transform(names, catalog.display_name).alias("columns"),
+        F.expr(f"flatten(transform(rows, i -> transform(columns, j -> {shade}))) AS shades"),
+        F.expr("array_position(rows, coalesce(get(ranking, 0), -1)) AS best_row"),
+    )
+    views = report_views(units, hand).select("patient_id", "baseline", view.alias("view"))
+    patients = (
+        spread(views, "patient_id")
+        .groupBy("patient_id", "baseline")
+        .agg(F.collect_list("view").alias("views"))
     )
-    view = F.struct("view_name", "rows", "columns", "shades", "best_row", "color_limit")
-    patients = views.groupBy("patient_id", "baseline").agg(F.collect_list(view).alias("views"))
     schema = "patient_id string, baseline string, n_views int, n_cells bigint, content binary"
     drawn = flat_map_rows(patients, _draw_report, schema)
     return drawn.withColumn("file_name", F.format_string(REPORT_FILE, folder_name("patient_id")))

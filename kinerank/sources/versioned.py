@@ -31,7 +31,7 @@ class VersionedTable:
     """A table at ``path``. Without a ``key`` it only grows.
 
     With one, the rows that a version holds for a key replace all earlier rows of that key. The
-    key need not be unique, but its columns are never null.
+    key need not be unique.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -76,7 +76,9 @@ class VersionedTable:
         if not self.key or len(folders) < 2:
             return self._live(self._load(folders, only))
         base, changes = self._load(folders[:1], only), self._load(folders[1:], only)
-        unchanged = base.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+        # Structs compare null as equal to null.
+        changed = changes.select(F.struct(*self.key).alias("_key")).distinct()
+        unchanged = base.join(changed, F.struct(*self.key) == F.col("_key"), "left_anti")
         if len(folders) > 2:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             changes = changes.withColumn("_age", age).where("_age = 1")

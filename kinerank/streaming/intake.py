@@ -12,7 +12,7 @@ from kinerank.functions.numbers import finite, is_number
 from kinerank.functions.times import utc_date
 from kinerank.keys import TRIAL
 from kinerank.operators import files
-from kinerank.operators.measurements import clean_measurements, label_conditions, label_hands
+from kinerank.operators.measurements import label_settings
 from kinerank.operators.population import with_site
 from kinerank.operators.skew import skew_safe_join
 from kinerank.streaming.job import StreamJob
@@ -37,7 +37,7 @@ class FileIngest(StreamJob):
     def absorb(self, batch: DataFrame, version: int) -> None:
         batch.persist()
         try:
-            measurements = clean_measurements(files.read_trials(batch), self.catalog)
+            measurements = files.file_measurements(batch, self.catalog)
             self.measurements.commit(measurements, version=version)
             self.quarantine.commit(files.rejected(batch), version=version)
         finally:
@@ -123,7 +123,7 @@ class LateUploadAlerts(StreamJob):
         unreported = late.where("arrived_at > processed_at").join(
             self.alerts.read(before=version), list(self._UPLOAD), "left_anti"
         )
-        alerts = label_conditions(label_hands(unreported))
+        alerts = label_settings(unreported)
         self.alerts.commit(
             alerts.withColumn("is_baseline", F.col("condition") == DEFAULT_BASELINE), version=version
         )

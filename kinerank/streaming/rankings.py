@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import is_finite
-from kinerank.keys import CELL, SETTING, UNIT
+from kinerank.keys import SETTING, UNIT
 from kinerank.operators.measurements import clean_measurements
-from kinerank.operators.summary import CELLS_SCHEMA, drop_empty_conditions, trial_means
+from kinerank.operators.tallies import TALLIES_SCHEMA, add_tallies, setting_tallies, tally
 from kinerank.plans.analysis import Analysis
+from kinerank.scratch import materialize
 from kinerank.streaming.job import StreamJob
 
 
@@ -21,17 +22,17 @@ class LiveTrialMeans(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog = STANDARD_CATALOG):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.means = self.table("means", CELLS_SCHEMA, CELL)
+        self.tallies = self.table("tallies", TALLIES_SCHEMA, (*SETTING, "other"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         once = stream.dropDuplicates(["upload_id", "line_no"])
-        return trial_means(clean_measurements(once, self.catalog))
+        return tally(clean_measurements(once, self.catalog), SETTING, self.catalog)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.means.commit(batch, version=version)
+        self.tallies.commit(batch, version=version)
 
     def result(self) -> DataFrame:
-        return drop_empty_conditions(self.means.read())
+        return Analysis(self.tallies.read(), self.catalog).summary
 
 
 class LiveBestSettings(StreamJob):
@@ -47,20 +48,21 @@ class LiveBestSettings(StreamJob):
         super().__init__(spark, folder)
         self.catalog = catalog
         self.baseline = baseline
-        self.means = self.table("means", CELLS_SCHEMA, CELL)
+        self.tallies = self.table("tallies", TALLIES_SCHEMA, UNIT)
         self.best = self.table(
             "best_settings",
             "patient_id string, hand string, condition string, score double, n_candidates bigint",
             UNIT,
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return trial_means(clean_measurements(stream, self.catalog))
-
     def absorb(self, batch: DataFrame, version: int) -> None:
-        touched = self.means.commit(batch, version=version).select(*UNIT).distinct()
-        analysis = Analysis(self.means.read(only=touched), self.baseline, catalog=self.catalog)
-        self.best.commit(analysis.best, replacing=touched, version=version)
+        added = materialize(setting_tallies(batch, self.catalog))
+        touched = added.select(*UNIT).distinct()
+        stored = self.tallies.read(only=touched, before=version)
+        totals = add_tallies(stored.unionByName(added), SETTING, self.catalog)
+        written = self.tallies.commit(totals, version=version)
+        best = Analysis(written, self.catalog, baseline=self.baseline).best
+        self.best.commit(best, replacing=touched, version=version)
 
     def result(self) -> DataFrame:
         return self.best.read()

@@ -62,13 +62,13 @@ def test_only_decimals_and_infinities_are_numbers(spark):
 
 def test_aliases_ignore_case_but_not_padding(spark):
     expected = {
-        "cvSpeed": ("CVSpeed", -1, "CV of Speed"),
-        "RATE": ("Frequency", 1, "Frequency"),
-        "frequency": ("frequency", 1, "frequency"),
-        " ratedecay": (" ratedecay", 1, " ratedecay"),
+        "cvSpeed": ("CVSpeed", "lower", "CV of Speed"),
+        "RATE": ("Frequency", "higher", "Frequency"),
+        "frequency": ("frequency", "higher", "frequency"),
+        " ratedecay": (" ratedecay", "higher", " ratedecay"),
     }
     name = STANDARD_CATALOG.standard_name("x")
-    parts = (name, STANDARD_CATALOG.sign(name), STANDARD_CATALOG.display_name(name))
+    parts = (name, STANDARD_CATALOG.better_when(name), STANDARD_CATALOG.display_name(name))
     assert applied(spark, expected, *parts) == expected
 
 

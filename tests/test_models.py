@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kinerank import Catalog
+from kinerank import Catalog, analyze_measurements
 from kinerank.models import components, linear, phenotypes, predictions, strengths
 from kinerank.models.moments import moments_by
 from kinerank.queries import QUERIES
@@ -68,10 +68,10 @@ def test_component_congruence_equals_that_of_the_correlation_matrices(spark, tab
 
 def test_a_constant_attribute_leaves_no_congruence(spark, awkward_tables):
     inputs = Inputs(spark, awkward_tables)
-    flat = "IF(attribute = 'Frequency', IF(condition = 'Med Off - DBS Off', 0, 70.1), mean_value)"
-    analysis = inputs.analysis()
-    analysis.means = analysis.means.withColumn("mean_value", F.expr(flat))
-    assert components.component_congruence(analysis.settings, inputs.catalog).isEmpty()
+    flat = "IF(attribute = 'Frequency', IF(condition = 'Med Off - DBS Off', 0, 70.1), value)"
+    measurements = inputs.measurements().withColumn("value", F.expr(flat))
+    units = analyze_measurements(measurements, inputs.catalog).units
+    assert components.component_congruence(units, inputs.catalog).isEmpty()
 
 
 @pytest.mark.parametrize("few_labels", [False, True], ids=["summed locally", "summed by Spark"])
@@ -191,29 +191,38 @@ def test_awkward_rows_all_get_a_finite_prediction(spark, awkward_tables):
         assert (found.groupby("patient_id").fold.nunique() == 1).all()
 
 
-def test_a_folds_own_labels_do_not_reach_its_predictions(spark, awkward_tables):
-    inputs = Inputs(spark, awkward_tables)
-    cases = [
-        (predictions.stimulation_state_classifier, inputs.measurements(), "dbs_state", "'DBS On'"),
-        (predictions.predict_best_score, inputs.analysis().candidates, "score", "score + 100"),
-    ]
-    for predict, rows, target, forged in cases:
-        changed = F.expr(f"IF(fold = 0, {forged}, {target})")
-        tampered = linear.with_fold(rows).withColumn(target, changed).drop("fold")
-        first, second = (predict(table, inputs.catalog).rows.drop(target) for table in (rows, tampered))
-        assert_same_rows(first.where("fold = 0"), second.where("fold = 0").toArrow())
-        with pytest.raises(AssertionError):
-            assert_same_rows(first.where("fold = 1"), second.where("fold = 1").toArrow())
+def predicted_twice(inputs, predict, name, where, forged):
+    """Predictions from the trials as they are, and with a column forged in some rows of fold 0."""
+    rows = linear.with_fold(inputs.measurements())
+    tampered = rows.withColumn(name, F.expr(f"IF(fold = 0 AND {where}, {forged}, {name})"))
+    return [predict(table, inputs.catalog).rows for table in (rows, tampered)]
+
+
+def assert_only_other_folds_change(first, second):
+    assert_same_rows(first.where("fold = 0"), second.where("fold = 0").toArrow())
+    with pytest.raises(AssertionError):
+        assert_same_rows(first.where("fold = 1"), second.where("fold = 1").toArrow())
+
+
+def test_a_folds_own_labels_do_not_reach_its_classifier(spark, awkward_tables):
+    inputs, predict = Inputs(spark, awkward_tables), predictions.stimulation_state_classifier
+    both = predicted_twice(inputs, predict, "file_name", "true", "'dbs on ' || file_name")
+    assert_only_other_folds_change(*(rows["patient_id", "fold", "p_on"] for rows in both))
+
+
+def test_a_folds_own_scores_do_not_reach_its_predictions(spark, awkward_tables):
+    def predict(rows, catalog):
+        return predictions.predict_best_score(analyze_measurements(rows, catalog).units, catalog)
+
+    candidates = "condition != 'Med Off - DBS Off'"
+    both = predicted_twice(Inputs(spark, awkward_tables), predict, "value", candidates, "value * 9")
+    assert_only_other_folds_change(*(rows.drop("score") for rows in both))
 
 
 def test_a_cell_does_not_reach_its_own_estimate(spark, awkward_tables):
-    inputs = Inputs(spark, awkward_tables)
-    cells = "fold = 0 AND attribute = 'MeanSpeed' AND condition = 'Med Off - DBS Off'"
-    means = linear.with_fold(inputs.analysis().means)
-    tampered = means.withColumn("mean_value", F.expr(f"mean_value * IF({cells}, 1.5, 1)"))
-    first, second = (
-        predictions.impute_missing_means(table, inputs.catalog).rows.where(cells)[[*UNIT, "estimate"]]
-        for table in (means, tampered)
-    )
-    assert not first.isEmpty()
-    assert_same_rows(first, second.toArrow())
+    def predict(rows, catalog):
+        return predictions.impute_missing_means(analyze_measurements(rows, catalog).matrices, catalog)
+
+    cells = "attribute = 'MeanSpeed' AND condition = 'Med Off - DBS Off'"
+    both = predicted_twice(Inputs(spark, awkward_tables), predict, "value", cells, "value * 1.5")
+    assert_only_other_folds_change(*(rows.where(cells).drop("observed", "filled") for rows in both))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinerank import scratch
+from kinerank.keys import SETTING, TRIAL
 from kinerank.operators.ordering import with_positions
 from kinerank.operators.skew import skew_safe_join, with_chunks
 from kinerank.queries import QUERIES
@@ -31,16 +32,18 @@ def skewed(spark):
 @pytest.mark.parametrize(
     "name", ["best_setting", "optimal_effect", "clinical_view", "hand_congruence", "leave_one_attribute_out"]
 )
-def test_scoring_is_one_scan_and_two_shuffles_inside_the_jvm(spark, awkward_tables, plan, name):
+def test_scoring_scans_once_and_shuffles_only_tallies(spark, awkward_tables, plan, name):
     text = plan(QUERIES[name](spark, awkward_tables))
     assert text.count("FileScan") == 1
-    assert text.count("Exchange") == 2
-    assert not re.search("Join|Python|Arrow|Cartesian|SinglePartition", text)
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange (.*)", text)]
+    assert shuffles[::-1] == [[*TRIAL, "other"], [*SETTING, "other"], ["patient_id"]]
+    assert not re.search("Join|Window|Python|Arrow|Cartesian|SinglePartition", text)
     assert not re.search("upload_id|line_no|recorded_at|arrived_at", text)
 
 
-def test_a_ranking_does_not_pay_for_the_packed_cells(spark, awkward_tables, plan):
-    assert "collect_list" not in plan(QUERIES["rank_settings"](spark, awkward_tables))
+def test_file_names_are_read_per_trial_and_not_per_line(spark, awkward_tables, plan):
+    per_line = plan(QUERIES["rank_settings"](spark, awkward_tables)).rsplit("Exchange", 1)[1]
+    assert not re.search(r"(lower|RLIKE|regexp_extract)\(file_name", per_line)
 
 
 def test_files_are_parsed_once_and_without_a_shuffle(spark, awkward_tables, plan):

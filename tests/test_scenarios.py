@@ -13,18 +13,21 @@ from kinerank.queries import QUERIES
 from kinerank.queries.inputs import Inputs
 from kinerank.tasks import small_table
 from tests import awkward, brute_force
-from tests.helpers import MEASUREMENTS, assert_same_rows, defined_rows, label, tuples
+from tests.helpers import assert_same_rows, defined_rows, label, tuples
 
+LINES = ("Custom", "StdSpeed", "Custom")
 
-def measurements_of(spark, hands):
+
+def rows_of(spark, hands):
     rows = [
-        (patient, "Left", label(setting), f"{setting} {number}", attribute, value)
+        (patient, f"{label(setting)} left {number}.csv", attribute, str(value))
         for patient, settings in hands.items()
         for setting, trials in settings.items()
         for number, trial in enumerate(trials)
-        for attribute, value in zip(("MeanSpeed", "StdSpeed", "MeanSpeed"), trial)
+        for attribute, value in zip(LINES, trial)
     ]
-    return small_table(spark, rows, MEASUREMENTS)
+    schema = "patient_id string, file_name string, attribute_raw string, value_raw string"
+    return small_table(spark, rows, schema)
 
 
 def win_shares(settings, resamples):
@@ -35,7 +38,7 @@ def win_shares(settings, resamples):
             (label(setting), attribute, value)
             for setting, trials in zip(settings, resample)
             for trial in trials
-            for attribute, value in zip(("MeanSpeed", "StdSpeed", "MeanSpeed"), trial)
+            for attribute, value in zip(LINES, trial)
         )
         winners.append(next((condition for condition, _ in brute_force.ranking(means)), None))
     return defaultdict(float, {key: n / len(winners) for key, n in Counter(winners).items()})
@@ -49,7 +52,7 @@ def test_chances_of_being_best_match_all_possible_resamples(spark):
         "single": {"base": [(1,)], "Pr1": [(2,)], "Pr2": [(3,)]},
     }
     rows = scenarios.bootstrap_best_setting(
-        measurements_of(spark, hands), STANDARD_CATALOG, resamples=4000
+        rows_of(spark, hands), STANDARD_CATALOG, resamples=4000
     ).collect()
     assert len(rows) == 9
     for patient, settings in hands.items():
@@ -68,7 +71,7 @@ def test_a_setting_with_many_trials_is_resampled_in_chunks(spark, many_partition
         return [(mean + sign * value,) for value in noise for sign in (1, -1)]
 
     settings = {"base": trials(4, 0), "Pr1": trials(420, 3), "Pr2": trials(450, 3.03), "Pr3": trials(20, 2.9)}
-    measurements = measurements_of(spark, {"home": settings})
+    measurements = rows_of(spark, {"home": settings})
     chances = scenarios.bootstrap_best_setting(
         measurements, STANDARD_CATALOG, resamples=400, chunk_size=64
     )
@@ -85,13 +88,13 @@ def test_resampling_keeps_the_ranking_and_ignores_row_order(spark, awkward_table
     chances = QUERIES["bootstrap_best_setting"](spark, awkward_tables)
     ranking = defined_rows(awkward_tables, "rank_settings")
     assert_same_rows(chances.drop("p_best"), ranking.drop_columns("score"))
-    shuffled = inputs.measurements().repartition(5, "value")
+    shuffled = inputs["trials_raw"].repartition(5, "value_raw")
     assert tuples(scenarios.bootstrap_best_setting(shuffled, inputs.catalog)) == tuples(chances)
 
 
 def test_leaving_trials_out_does_not_depend_on_the_blocks(spark, awkward_tables):
     inputs = Inputs(spark, awkward_tables)
-    actual = scenarios.leave_one_trial_out(inputs.measurements(), inputs.catalog, block_size=3)
+    actual = scenarios.leave_one_trial_out(inputs["trials_raw"], inputs.catalog, block_size=3)
     assert_same_rows(actual, defined_rows(awkward_tables, "leave_one_trial_out"))
 
 
@@ -100,7 +103,7 @@ def test_a_huge_or_infinite_trial_can_be_taken_out_again(spark):
         str(glitch): {"base": [(1,)], "Pr1": [(2.5,), (glitch,)], "Pr2": [(2,)], "Pr3": [(0,)]}
         for glitch in (1e20, -1e20)
     }
-    rows = scenarios.leave_one_trial_out(measurements_of(spark, hands), STANDARD_CATALOG)
+    rows = scenarios.leave_one_trial_out(rows_of(spark, hands), STANDARD_CATALOG)
     assert tuples(rows.where("file_name = 'Pr1 1'"), "condition", "score") == [(label("Pr1"), 1.5)] * 2
 
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinerank import STANDARD_CATALOG, analyze
+from kinerank import STANDARD_CATALOG, analyze_measurements
 from kinerank.operators import views
 from kinerank.queries.inputs import Inputs
 from kinerank.tasks import small_table
@@ -66,7 +66,7 @@ def measurements(spark):
 
 @pytest.fixture(scope="module")
 def analysis(measurements):
-    return analyze(measurements).materialized()
+    return analyze_measurements(measurements).materialized()
 
 
 def of(case, rows, *columns):
@@ -75,7 +75,7 @@ def of(case, rows, *columns):
 
 @pytest.mark.parametrize("kept", ["true", "value IS NOT NULL"], ids=["null cells", "absent cells"])
 def test_rankings(measurements, kept):
-    ranking = analyze(measurements.where(kept)).ranking
+    ranking = analyze_measurements(measurements.where(kept)).ranking
     assert tuples(ranking, "patient_id", "rank", "condition", "score") == [
         pytest.approx((case, rank, label(setting), score), abs=1e-6)
         for case in sorted(RANKINGS)
@@ -107,7 +107,7 @@ def test_every_reason_for_having_no_ranking(spark, measurements):
         "override_id int, patient_id string, baseline string, skip_patient boolean, entered_at int",
     )
     patients = small_table(spark, [(case,) for case in [*CASES, "no files"]], "patient_id string")
-    outcomes = analyze(measurements, overrides=overrides).status(patients).collect()
+    outcomes = analyze_measurements(measurements, overrides=overrides).status(patients).collect()
     expected = {
         ("no files", "Left"): ("no_valid_data", 0),
         ("all worse", "Right"): ("skipped", 0),
@@ -144,26 +144,26 @@ def test_view_layouts(analysis):
 
 
 def test_one_hand_can_be_selected(measurements):
-    assert analyze(measurements, hand="Left").summary.isEmpty()
+    assert analyze_measurements(measurements, hand="Left").summary.isEmpty()
 
 
 @pytest.mark.parametrize("option", [{"shrinkage": 1.5}, {"shrinkage": math.nan}, {"hand": "left"}])
 def test_invalid_options_are_refused(measurements, option):
     with pytest.raises(ValueError):
-        analyze(measurements, **option)
+        analyze_measurements(measurements, **option)
 
 
 def test_weights_sum_to_one_and_full_shrinkage_makes_them_equal(spark, awkward_tables):
     measurements = Inputs(spark, awkward_tables).measurements()
     for shrinkage, figure in ((0.1, "sum(weight)"), (1, "max(weight) * count(*)")):
-        weights = analyze(measurements, shrinkage=shrinkage).weights
+        weights = analyze_measurements(measurements, shrinkage=shrinkage).weights
         totals = [row[-1] for row in weights.groupBy("patient_id", "hand").agg(F.expr(figure)).collect()]
         assert totals and totals == pytest.approx([1] * len(totals))
 
 
 def test_scores_scale_with_the_values_and_ignore_offsets(measurements, analysis):
     offset = STANDARD_CATALOG.position("attribute") * 100
-    moved = analyze(measurements.withColumn("value", F.col("value") * 3 + offset)).ranking
+    moved = analyze_measurements(measurements.withColumn("value", F.col("value") * 3 + offset)).ranking
     assert_same_rows(moved, analysis.ranking.withColumn("score", F.col("score") * 3).toArrow())
 
 
@@ -181,7 +181,7 @@ def test_random_hands_rank_as_by_brute_force(spark, rng, shrinkage, baseline):
     }
     rows = [(p, "Left", c, "", a, v) for p, observed in hands.items() for c, a, v in observed]
     table = small_table(spark, rng.sample(rows, len(rows)), MEASUREMENTS)
-    ranking = analyze(table, baseline=label(baseline), shrinkage=shrinkage).ranking
+    ranking = analyze_measurements(table, baseline=label(baseline), shrinkage=shrinkage).ranking
     assert tuples(ranking, "patient_id", "rank", "condition", "score") == [
         pytest.approx((patient, rank, *entry))
         for patient, observed in hands.items()
