@@ -35,6 +35,8 @@ class Catalog:
 
     def __init__(self, attributes: Iterable[Attribute]):
         self.attributes = tuple(attributes)
+        if not self.attributes:
+            raise ValueError("The attribute catalog is empty.")
         self._by_name: dict[str, Attribute] = {}
         for attribute in self.attributes:
             self._by_name.setdefault(attribute.name, attribute)

@@ -32,17 +32,8 @@ def rescaled(vector: Column | str) -> Column:
 
 def congruence(x: Column | str, y: Column | str) -> Column:
     """The uncentred cosine of two complete vectors; 0 if either has no length."""
-    return _cosine(dot(x, y), dot(x, x), dot(y, y))
-
-
-def congruence_agg(x: Column, y: Column) -> Column:
-    """Aggregate the congruence of two columns over the rows that have both; 0 if none has."""
-    both = x.isNotNull() & y.isNotNull()
-    return _cosine(F.sum(x * y), F.sum(F.when(both, x * x)), F.sum(F.when(both, y * y)))
-
-
-def _cosine(xy: Column, xx: Column, yy: Column) -> Column:
-    return F.coalesce(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)), F.lit(0.0))
+    lengths = F.sqrt(dot(x, x)) * F.sqrt(dot(y, y))
+    return F.coalesce(F.try_divide(dot(x, y), lengths), F.lit(0.0))
 
 
 def _total(vector: Column) -> Column:

@@ -9,12 +9,12 @@ from kinerank.catalog import Catalog
 from kinerank.functions import labels
 from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import NEGLIGIBLE, finite
-from kinerank.keys import CELL, SETTING, TRIAL
+from kinerank.keys import CELL, SETTING, TRIAL, UNIT
 from kinerank.operators.cohort import with_fences
 from kinerank.operators.measurements import label_settings, typed_values
 from kinerank.operators.skew import skew_safe_join
 from kinerank.operators.tallies import tally, trial_vectors
-from kinerank.scratch import materialize
+from kinerank.scratch import materialize, materialize_sized
 
 MIN_VALUES_FOR_FENCES = 5
 
@@ -57,6 +57,35 @@ def condition_spelling_variants(trials: DataFrame) -> DataFrame:
     ).where("n_spellings > 1")
 
 
+def unreadable_values(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Count the raw values that are no number, by attribute and ``problem``, with an ``example``.
+
+    They are treated as missing. A ``decimal_comma`` or ``trailing_text``, such as a unit, points to
+    an export that can be put right at its source.
+    """
+    text = F.col("value_raw")
+    problem = (
+        F.when(text.isNull() | text.rlike(r"\A\s*+\z"), "empty")
+        .when(text.rlike(r"\A\s*+[+-]?\d++,\d++\s*+\z"), "decimal_comma")
+        .when(text.rlike(r"\A\s*+[+-]?\.?\d"), "trailing_text")
+        .otherwise("text")
+    )
+    lost = typed_values(rows, catalog).where("value IS NULL")
+    return lost.groupBy("attribute", problem.alias("problem")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("patient_id").alias("n_patients"),
+        F.min("value_raw").alias("example"),
+    )
+
+
+def empty_conditions(matrices: DataFrame) -> DataFrame:
+    """The settings that were recorded for a hand, but left out of its analysis for lack of values."""
+    dropped = F.explode(F.array_except("tried", "conditions")).alias("condition")
+    return matrices.select(*UNIT, "baseline", dropped).selectExpr(
+        *SETTING, "condition <=> baseline AS is_baseline"
+    )
+
+
 def unscored_settings(grid: DataFrame) -> DataFrame:
     """The gaps that cost a candidate its score: cells that are ``absent`` or have ``no_value``."""
     return grid.where("is_candidate AND weight IS NOT NULL AND improvement IS NULL").selectExpr(
@@ -70,60 +99,55 @@ def outlier_measurements(rows: DataFrame, catalog: Catalog) -> DataFrame:
     A row that was delivered twice counts once.
     """
     line = ("upload_id", "line_no")
-    values = typed_values(rows, catalog).withColumn("value", finite("value"))
-    # Most settings have too few trials for fences, and only the rows of the others are sorted.
-    trials = materialize(
-        label_settings(tally(values, TRIAL, catalog)).selectExpr(
-            *SETTING, "file_name", "other", "array_max(counts) AS n_values"
-        )
-    )
-    large = trials.groupBy(*SETTING, "other").agg(F.sum("n_values").alias("bound"))
-    wanted = skew_safe_join(trials, large.where(f"bound >= {MIN_VALUES_FOR_FENCES}"), SETTING, "semi")
-    labelled = skew_safe_join(values, wanted.select(*SETTING, "file_name").distinct(), TRIAL)
-    distinct = labelled.select(*line, *CELL, "value").distinct()
+    labelled = skew_safe_join(rows, _much_repeated_trials(rows, catalog), TRIAL)
+    values = typed_values(labelled, catalog).select(*line, *CELL, finite("value").alias("value"))
     return (
-        with_fences(distinct, CELL, line)
+        with_fences(materialize(values.distinct()), CELL, line)
         .where(f"side IS NOT NULL AND n_values >= {MIN_VALUES_FOR_FENCES}")
         .select(*line, *CELL, "value", "fence_low", "fence_high")
     )
 
 
+def _much_repeated_trials(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """The trials of the settings that may have enough values for fences. Most have too few."""
+    counted = label_settings(tally(typed_values(rows, catalog), TRIAL, catalog))
+    trials = materialize(counted.selectExpr(*SETTING, "file_name", "other", "array_max(counts) AS n"))
+    bounds = trials.groupBy(*SETTING, "other").agg(F.sum("n").alias("n_at_most"))
+    large = bounds.where(F.col("n_at_most") >= MIN_VALUES_FOR_FENCES)
+    wanted = skew_safe_join(trials, large, SETTING, "left_semi")
+    return materialize_sized(wanted.select(*SETTING, "file_name").distinct())
+
+
 def trial_repeatability(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Each known attribute's noise between trials of one setting, and its intraclass correlation.
 
     This is the one-way random-effects ICC for groups of unequal size.
     """
-    moments = catalog.for_each(
-        lambda i: f"struct(count(means[{i}]) AS n, avg(means[{i}]) AS mean, var_samp(means[{i}]) AS var)"
-    )
+    moments = "struct(count(means[{0}]) AS n, avg(means[{0}]) AS mean, variance(means[{0}]) AS var)"
+    settings = trial_vectors(rows, catalog).groupBy(*SETTING)
+    repeated = settings.agg(catalog.for_each(moments.format).alias("cells"))
     cells = (
-        trial_vectors(rows, catalog)
-        .groupBy(*SETTING)
-        .agg(moments.alias("cells"))
+        materialize(repeated.where("array_max(cells.n) > 1").select("cells"))
         .select(F.inline(F.arrays_zip(catalog.name_array(), "cells")).alias("attribute", "cell"))
         .select("attribute", "cell.*")
         .where("n > 1")
     )
-    # The variance of all trials, each replaced by its cell's mean, is the variance between cells.
+    # One row per catalog attribute.
+    overall = cells.groupBy("attribute").agg(F.expr("sum(n * mean) / sum(n) AS overall"))
     attributes = (
-        cells.groupBy("attribute")
+        cells.join(F.broadcast(overall), "attribute")
+        .groupBy("attribute")
         .agg(
             F.count("*").alias("n_cells"),
             F.sum("n").alias("n_trials"),
             F.expr("sum(var * (n - 1)) / sum(n - 1) AS within"),
-            F.expr("sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n) AS between_squares"),
-            F.expr("max(mean) - min(mean) AS mean_range"),
-            F.expr("sum(pow(n, 2)) AS size_squares"),
+            F.expr("try_divide(sum(n * pow(mean - overall, 2)), count(*) - 1) AS between"),
+            F.expr("try_divide(sum(n) - sum(pow(n, 2)) / sum(n), count(*) - 1) AS typical_size"),
         )
         .where("n_cells > 1")
+        .withColumn("total", F.expr("between + (typical_size - 1) * within"))
     )
     return attributes.selectExpr(
-        "*",
-        "least(greatest(between_squares, 0), n_trials * pow(mean_range, 2))"
-        " / (n_cells - 1) AS between",
-        "(n_trials - size_squares / n_trials) / (n_cells - 1) AS typical_size",
-        "between + (typical_size - 1) * within AS total",
-    ).selectExpr(
         "attribute",
         "n_cells",
         "n_trials",

@@ -12,6 +12,7 @@ Attributes keep their own units of measure, so those with large values dominate.
 
 Each step adds arrays to the unit rows of ``operators.summary``, by condition, by attribute or by
 both. None needs a shuffle, a sort or Python, and any can be applied again to try a variation.
+In the expressions, ``i`` is the index of a condition and ``j`` that of an attribute.
 """
 
 from __future__ import annotations
@@ -56,34 +57,37 @@ def orient_improvement(units: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def measure_responsiveness(units: DataFrame) -> DataFrame:
-    """Add each attribute's ``n_candidates`` with a value, and its ``responsiveness``.
+    """Add each attribute's non-missing improvements as ``gains``, and their ``responsiveness``."""
+    # Measuring from the first value makes the deviation of equal values exactly zero.
+    deviation = """aggregate(xs, 0D, (total, x) -> total + (x - xs[0]), total -> sqrt(try_divide(
+        aggregate(xs, 0D, (squares, x) -> squares + pow(x - xs[0] - total / size(xs), 2)),
+        size(xs) - 1)))"""
+    return with_computed(
+        units,
+        gains="transform(attributes, (_, j) -> array_compact(transform(improvements, r -> r[j])))",
+        responsiveness=f"transform(gains, xs -> {deviation})",
+    )
 
-    That is null unless the attribute is responsive, which takes two candidates with different
-    improvements and none with an infinite one.
+
+def responsive_attributes(units: DataFrame, threshold: float = NEGLIGIBLE) -> DataFrame:
+    """Keep ``responsiveness`` where it is finite and above the threshold, and null elsewhere.
+
+    That takes two candidates with different improvements and none with an infinite one. The indices
+    of these attributes are added as ``responsive``.
     """
-    # Measuring from the first value makes the deviation of equal values exactly zero.
-    deviation = """aggregate(gains, 0D, (total, gain) -> total + (gain - gains[0]), total -> sqrt(
-        try_divide(
-            aggregate(gains, 0D, (sum, gain) -> sum + pow(gain - gains[0] - total / size(gains), 2)),
-            size(gains) - 1)))"""
-    measured = with_computed(
+    return with_computed(
         units,
-        by_attribute="""transform(attributes, (_, i) ->
-            array_compact(transform(improvements, row -> row[i])))""",
-        responsiveness=f"""transform(
-            transform(by_attribute, gains -> {deviation}),
-            spread -> IF(spread > {NEGLIGIBLE} AND spread < double('inf'), spread, NULL))""",
+        responsiveness=f"""transform(responsiveness, spread ->
+            IF(spread > {threshold} AND spread < double('inf'), spread, NULL))""",
+        responsive="array_compact(transform(responsiveness, (r, j) -> IF(r IS NULL, NULL, j)))",
     )
-    n_candidates = F.expr("transform(by_attribute, gains -> bigint(size(gains)))")
-    return measured.withColumn("n_candidates", n_candidates).drop("by_attribute")
 
 
 def dynamic_weights(units: DataFrame, shrinkage: Column | float = DEFAULT_SHRINKAGE) -> DataFrame:
-    """Add the indices of the ``responsive`` attributes, their ``data_weights`` and ``weights``."""
+    """Add ``data_weights``, the shares of the total responsiveness, and the shrunk ``weights``."""
     return with_computed(
         units.withColumn("shrinkage", F.lit(shrinkage)),
-        responsive="array_compact(transform(responsiveness, (r, i) -> IF(r IS NULL, NULL, i)))",
-        data_weights="""aggregate(responsive, 0D, (total, i) -> total + responsiveness[i],
+        data_weights="""aggregate(responsive, 0D, (total, j) -> total + responsiveness[j],
                                   total -> transform(responsiveness, r -> try_divide(r, total)))""",
         weights="""transform(data_weights, share ->
             (1 - shrinkage) * share + try_divide(shrinkage, size(responsive)))""",
@@ -101,7 +105,7 @@ def score_settings(units: DataFrame) -> DataFrame:
         scores="""transform(improvements, row -> IF(
             size(responsive) = 0,
             NULL,
-            nanvl(aggregate(responsive, 0D, (total, i) -> total + weights[i] * row[i]), NULL)))""",
+            nanvl(aggregate(responsive, 0D, (total, j) -> total + weights[j] * row[j]), NULL)))""",
     )
 
 
@@ -125,7 +129,7 @@ def compared(units: DataFrame, catalog: Catalog) -> DataFrame:
 
 def ranked(units: DataFrame, shrinkage: Column | float = DEFAULT_SHRINKAGE) -> DataFrame:
     """The steps that follow from the responsiveness: weights, scores and ranking."""
-    return rank_settings(score_settings(dynamic_weights(units, shrinkage)))
+    return rank_settings(score_settings(dynamic_weights(responsive_attributes(units), shrinkage)))
 
 
 def best_setting(units: DataFrame) -> DataFrame:

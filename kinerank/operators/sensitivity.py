@@ -58,18 +58,35 @@ def baseline_sensitivity(
 
 def leave_one_attribute_out(units: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
     """Each unit's best setting without each one of its two or more responsive attributes."""
-    variants = with_computed(
+    without = "transform(responsiveness, (spread, j) -> IF(j = omitted, NULL, spread))"
+    variants = (
         units.where("size(responsive) > 1")
         .withColumnRenamed("ranking", "usual")
         .withColumn("omitted", F.explode("responsive"))
-        .withColumn("attribute", F.expr("attributes[omitted]")),
-        responsiveness="transform(responsiveness, (spread, i) -> IF(i = omitted, NULL, spread))",
+        .withColumns({"attribute": F.get("attributes", "omitted"), "responsiveness": F.expr(without)})
     )
     return scoring.ranked(variants, shrinkage).selectExpr(
         *UNIT, "attribute", *_WINNER, "ranking[0] != usual[0] AS changed"
     )
 
 
+def scale_sensitivity(units: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
+    """Each ranked unit's best setting when improvements count as shares of their baseline value.
+
+    The usual score adds attributes in their own units, so speeds outweigh durations. ``changed``
+    marks the recommendations that owe their place to that. An attribute that is 0 at baseline has
+    no share and drops out.
+    """
+    relative = with_computed(
+        units.where("size(ranking) > 0").withColumnRenamed("ranking", "usual"),
+        improvements="""transform(improvements, row -> zip_with(
+            row, baseline_values, (gain, start) -> nanvl(try_divide(gain, abs(start)), NULL)))""",
+    )
+    return scoring.ranked(scoring.measure_responsiveness(relative), shrinkage).selectExpr(
+        *UNIT, *_WINNER, "get(ranking, 0) IS DISTINCT FROM usual[0] AS changed"
+    )
+
+
 def minimal_attribute_set(
     units: DataFrame, catalog: Catalog, size: int = 5, shrinkage: float = DEFAULT_SHRINKAGE
 ) -> DataFrame:

@@ -24,26 +24,41 @@ from kinerank.operators import tallies
 
 
 def unit_matrices(setting_tallies: DataFrame, catalog: Catalog) -> DataFrame:
-    """One unit row per patient and hand. A condition whose means are all missing is dropped."""
-    other_cell = "struct(other, struct(row.means[0] AS means, row.counts[0] AS counts))"
-    settings = (
-        setting_tallies.repartition("patient_id")
-        .select(*SETTING, "other", F.struct(tallies.means().alias("means"), "counts").alias("row"))
+    """One unit row per patient and hand."""
+    setting = F.struct(labels.condition_key("condition"), "condition", "known", "others")
+    units = (
+        _one_row_per_setting(setting_tallies.repartition("patient_id"))
+        .groupBy(*UNIT)
+        .agg(F.sort_array(F.collect_list(setting)).alias("settings"))
+        .withColumn("tried", F.col("settings.condition"))
+    )
+    return _aligned(drop_empty_conditions(units), catalog)
+
+
+def drop_empty_conditions(units: DataFrame) -> DataFrame:
+    """Keep those of a unit's ``settings`` that have a mean for any attribute."""
+    has_mean = "coalesce(array_max(s.known.means), array_max(s.others.cell.means)) IS NOT NULL"
+    return with_computed(units, settings=f"filter(settings, s -> {has_mean})")
+
+
+def _one_row_per_setting(setting_tallies: DataFrame) -> DataFrame:
+    """Each setting's means and counts: of the ``known`` attributes, and a list of the ``others``."""
+    row = F.struct(tallies.means().alias("means"), "counts").alias("row")
+    other = "struct(other, struct(row.means[0] AS means, row.counts[0] AS counts) AS cell)"
+    return (
+        setting_tallies.select(*SETTING, "other", row)
         .groupBy(*SETTING)
         .agg(
             F.expr("first(IF(other IS NULL, row, NULL), true) AS known"),
-            F.expr(f"collect_list(IF(other IS NULL, NULL, {other_cell})) AS others"),
-            F.expr("max(array_max(row.means) IS NOT NULL) AS has_values"),
+            F.expr(f"collect_list(IF(other IS NULL, NULL, {other})) AS others"),
         )
     )
-    setting = F.struct(labels.condition_key("condition"), "condition", "known", "others")
-    units = settings.groupBy(*UNIT).agg(
-        F.collect_list("condition").alias("tried"),
-        F.sort_array(F.collect_list(F.when(F.col("has_values"), setting))).alias("settings"),
-        F.expr("flatten(collect_list(IF(has_values, others.other, NULL))) AS others"),
-    )
 
-    def aligned(figure: str) -> str:
+
+def _aligned(units: DataFrame, catalog: Catalog) -> DataFrame:
+    """Give all the ``settings`` of a unit the same attributes, with null where one lacks any."""
+
+    def matrix(figure: str) -> str:
         return f"""transform(settings, setting -> concat(
             coalesce(setting.known.{figure}, array_repeat(NULL, {len(catalog.names)})),
             map_values(map_zip_with(map_from_arrays(others, others),
@@ -52,15 +67,17 @@ def unit_matrices(setting_tallies: DataFrame, catalog: Catalog) -> DataFrame:
 
     recorded = F.transform(
         catalog.name_array(),
-        lambda name, i: F.when(F.exists("counts", lambda row: row[i].isNotNull()), name),
+        lambda name, j: F.when(F.exists("counts", lambda row: row[j].isNotNull()), name),
     )
-    return with_computed(
+    aligned = with_computed(
         units,
-        others="sort_array(array_distinct(others))",
-        means=aligned("means"),
-        counts=aligned("counts"),
+        others="sort_array(array_distinct(flatten(settings.others).other))",
+        means=matrix("means"),
+        counts=matrix("counts"),
         attributes=F.concat(recorded, "others"),
-    ).selectExpr(*UNIT, "tried", "settings.condition AS conditions", "attributes", "means", "counts")
+    )
+    conditions = "settings.condition AS conditions"
+    return aligned.selectExpr(*UNIT, "tried", conditions, "attributes", "means", "counts")
 
 
 def by_condition(units: DataFrame, *kept: str, **matrices: str) -> DataFrame:

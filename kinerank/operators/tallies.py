@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
+from kinerank.functions.labels import standard_condition
 from kinerank.functions.numbers import finite
 from kinerank.keys import SETTING, TRIAL
 from kinerank.operators.measurements import label_settings, typed_values
@@ -62,6 +63,12 @@ def setting_tallies(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return add_tallies(trials, SETTING, catalog)
 
 
+def merge_spellings(tallies: DataFrame, catalog: Catalog) -> DataFrame:
+    """Pool the settings whose programs differ only in spelling, such as ``Pr2`` and ``pr02``."""
+    respelled = tallies.withColumn("condition", standard_condition("condition"))
+    return add_tallies(respelled, SETTING, catalog)
+
+
 def trial_vectors(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Each labelled trial with the ``means`` of its finite values of the known attributes."""
     values = typed_values(rows, catalog).withColumn("value", finite("value"))

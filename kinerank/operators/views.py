@@ -52,18 +52,16 @@ def lay_out(units: DataFrame, *view_names: str) -> DataFrame:
     """One row per unit and view that has cells.
 
     It gets the ``view_name``, the indices of its ``rows`` and ``columns`` in the order shown, and
-    the ``color_limit`` of a symmetric scale that holds its largest improvement.
+    its ``color_limit``.
     """
 
     def view(name: str) -> str:
         row_key, column_key = _ORDERS[name]
-        return f"""struct(
-            '{name}' AS view_name,
-            sort_array(transform(
-                candidates, i -> struct(conditions[i] <=> pinned, {row_key}, i AS at))).at AS rows,
-            filter(
-                sort_array(transform(attributes, (name, j) -> struct({column_key} AS key, name, j AS at))),
-                entry -> entry.key IS NOT NULL).at AS columns)"""
+        rows = f"transform(candidates, i -> (conditions[i] <=> pinned, {row_key}, i AS at))"
+        columns = f"transform(attributes, (name, j) -> ({column_key} AS key, name, j AS at))"
+        return f"""struct('{name}' AS view_name,
+                          sort_array({rows}).at AS rows,
+                          filter(sort_array({columns}), c -> c.key IS NOT NULL).at AS columns)"""
 
     marked = with_computed(
         units,
@@ -71,9 +69,14 @@ def lay_out(units: DataFrame, *view_names: str) -> DataFrame:
         pinned="array_min(filter(conditions, c -> c != baseline AND contains(c, 'DBS Off')))",
     )
     views = marked.selectExpr("*", f"inline(array({', '.join(map(view, view_names))}))")
-    largest = "array_max(transform(rows, i -> array_max(transform(columns, j -> abs(improvements[i][j])))))"
-    return with_computed(views.where("size(rows) > 0 AND size(columns) > 0"), largest=largest).withColumn(
-        "color_limit", F.expr(f"IF(largest > {FLAT}, largest, {FLAT_COLOR_LIMIT}D)")
+    return color_limits(views.where("size(rows) > 0 AND size(columns) > 0"))
+
+
+def color_limits(views: DataFrame) -> DataFrame:
+    """Add the ``color_limit`` of a symmetric scale that holds the view's largest improvement."""
+    shown = "flatten(transform(rows, i -> transform(columns, j -> abs(improvements[i][j]))))"
+    return with_computed(views, color_limit=f"array_max({shown})").withColumn(
+        "color_limit", F.expr(f"IF(color_limit > {FLAT}, color_limit, {FLAT_COLOR_LIMIT}D)")
     )
 
 

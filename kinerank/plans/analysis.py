@@ -120,10 +120,10 @@ class Analysis:
     def responsiveness(self) -> DataFrame:
         """How strongly each attribute varies over a unit's candidates; 0 if not responsive."""
         compared = self.units.where("baseline_values IS NOT NULL AND size(conditions) > 1")
-        return by_attribute(compared, n="n_candidates", spread="responsiveness").selectExpr(
+        return by_attribute(compared, gains="gains", spread="responsiveness").selectExpr(
             *UNIT,
             "attribute",
-            "n AS n_candidates",
+            "bigint(size(gains)) AS n_candidates",
             "coalesce(spread, 0) AS responsiveness",
             "spread IS NOT NULL AS is_responsive",
         )

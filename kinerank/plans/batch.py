@@ -20,7 +20,7 @@ from kinerank.plans.analysis import analyze
 from kinerank.plans.ingest import trial_files_in
 from kinerank.plans.output import BatchOutput
 from kinerank.reports.heatmaps import draw_patient_reports
-from kinerank.scratch import materialize
+from kinerank.scratch import materialize, materialize_sized
 from kinerank.sources.folders import FolderTree
 
 _log = logging.getLogger(__name__)
@@ -81,8 +81,9 @@ class Batch:
     def waves(self) -> Iterator[int]:
         """Process one wave at a time, yielding its number of patients once it is recorded."""
         patients = self.patients()
-        pending = materialize(pending_patients(patients, self.output.processed(), self.overwrite))
-        pending = pending.withColumn("wave", F.pmod(F.xxhash64("patient_id"), F.lit(self.n_waves)))
+        pending = materialize_sized(
+            pending_patients(patients, self.output.processed(), self.overwrite)
+        ).withColumn("wave", F.pmod(F.xxhash64("patient_id"), F.lit(self.n_waves)))
         sizes = sorted(pending.groupBy("wave").count().collect())
         if not sizes and patients.isEmpty():
             raise NoPatientsError("There is no patient folder in the input.")

@@ -9,7 +9,7 @@ from kinerank.keys import UNIT
 from kinerank.operators.progress import stale_patients
 from kinerank.operators.skew import skew_safe_join
 from kinerank.plans.analysis import analyze
-from kinerank.scratch import materialize
+from kinerank.scratch import materialize_sized
 from kinerank.sources.versioned import VersionedTable
 
 BEST_SCHEMA = (
@@ -46,7 +46,7 @@ class BestSettingStore:
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Analyse the stale patients again from all their rows; return each unit's change."""
         before = self.best.read()
-        stale = materialize(stale_patients(rows, self.processed.read()))
+        stale = materialize_sized(stale_patients(rows, self.processed.read()))
         if not stale.isEmpty():
             self._store(
                 skew_safe_join(rows, stale, ["patient_id"], "left_semi"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinerank.keys import TRIAL
 from kinerank.operators import files
 from kinerank.operators.skew import skew_safe_join
-from kinerank.scratch import materialize
+from kinerank.scratch import materialize, materialize_sized
 from kinerank.sources.versioned import VersionedTable
 
 
@@ -57,7 +57,8 @@ class TrialStore:
         newest = deliveries.groupBy(*TRIAL).agg(F.max(version).alias("version"))
         stored = self.versions.read().withColumnRenamed("version", "stored")
         compared = newest.join(stored, list(TRIAL), "left")
-        return materialize(compared.where("stored IS NULL OR version > stored").drop("stored"))
+        newer = compared.where("stored IS NULL OR version > stored")
+        return materialize_sized(newer.drop("stored"))
 
     def _lines_of(self, winners: DataFrame, lines: DataFrame, source: str) -> DataFrame:
         won = skew_safe_join(lines, winners.select(*TRIAL, "version.id"), [*TRIAL, "id"], "left_semi")

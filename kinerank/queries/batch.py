@@ -31,8 +31,10 @@ def run_batch_resume(spark: SparkSession, tables: str, out: str | None = None) -
     batch = _batch(inputs, out, n_waves=2)
     processed = inputs["processed_patients"].join(batch.patients(), "patient_id", "left_semi")
     batch.output.adopt(processed)
+    # The first run is abandoned after one wave. It is then started again until nobody is left.
     next(batch.waves(), None)
-    batch.run()
+    while batch.run():
+        continue
     return batch.output.outcomes.read().select(*UNIT, "status", "condition", "score")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinerank.operators import comparisons, scenarios, sensitivity
+from kinerank.operators.tallies import merge_spellings
+from kinerank.plans.analysis import Analysis
 from kinerank.queries.inputs import Inputs
 
 
@@ -50,6 +52,17 @@ def baseline_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
     return sensitivity.baseline_sensitivity(inputs.analysis().matrices, inputs.catalog)
 
 
+def scale_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether a hand's best setting holds when improvements are relative to the baseline."""
+    return sensitivity.scale_sensitivity(Inputs(spark, tables).analysis().units)
+
+
+def best_setting_merged_spellings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each hand's best setting when the trials of differently spelled programs are pooled."""
+    analysis = Inputs(spark, tables).analysis()
+    return Analysis(merge_spellings(analysis.tallies, analysis.catalog), analysis.catalog).best
+
+
 def leave_one_attribute_out(spark: SparkSession, tables: str) -> DataFrame:
     """Whether a hand's best setting hangs on a single attribute."""
     return sensitivity.leave_one_attribute_out(Inputs(spark, tables).analysis().units)

@@ -30,6 +30,17 @@ def linked_patient_folders(spark: SparkSession, tables: str) -> DataFrame:
     return duplicates.linked_patient_folders(duplicate_trial_files(spark, tables))
 
 
+def unreadable_values(spark: SparkSession, tables: str) -> DataFrame:
+    """How many values of each attribute are lost because they are no number, and in what way."""
+    inputs = Inputs(spark, tables)
+    return audits.unreadable_values(inputs["trials_raw"], inputs.catalog)
+
+
+def empty_conditions(spark: SparkSession, tables: str) -> DataFrame:
+    """Recorded settings that vanish from a hand's analysis because they have no value at all."""
+    return audits.empty_conditions(Inputs(spark, tables).analysis().matrices)
+
+
 def unscored_settings(spark: SparkSession, tables: str) -> DataFrame:
     """The missing measurements that leave a setting without a score."""
     return audits.unscored_settings(Inputs(spark, tables).analysis().grid)

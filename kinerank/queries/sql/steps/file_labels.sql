@@ -1,4 +1,5 @@
--- What each file name in either table says.
+-- What each file name says.
+-- uses: source_rows
 SELECT file_name,
        if(regexp_matches(file_name, '(?i)med[_[:space:]]*on'), 'Med On', 'Med Off') AS med_state,
        if(regexp_matches(file_name, '(?i)dbs[_[:space:]]*on'), 'DBS On', 'DBS Off') AS dbs_state,
@@ -11,4 +12,4 @@ SELECT file_name,
             WHEN program IS NULL THEN 100
             ELSE coalesce(try_cast(regexp_extract(program, '\d+') AS BIGINT), 9223372036854775807)
        END AS condition_key
-FROM (SELECT file_name FROM trials_raw UNION SELECT file_name FROM trial_files)
+FROM (SELECT file_name FROM source_rows UNION SELECT file_name FROM trial_files)

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinerank.sources.tables import write_table
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage, for several readers."""
@@ -16,6 +18,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size the planner can see.
+
+    A join then broadcasts it if it is under the session's threshold, before the other side has
+    been shuffled. This is for tables that select among the raw rows.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Return a new path in the session's shared folder."""
     return f"{_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -23,7 +23,7 @@ SNAPSHOT_INTERVAL = 32
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
+    kind: str
     folder: str
 
 
@@ -76,35 +76,33 @@ class VersionedTable:
         if not self.key or len(folders) < 2:
             return self._live(self._load(folders, only))
         base, changes = self._load(folders[:1], only), self._load(folders[1:], only)
-        # Structs compare null as equal to null.
-        changed = changes.select(F.struct(*self.key).alias("_key")).distinct()
-        unchanged = base.join(changed, F.struct(*self.key) == F.col("_key"), "left_anti")
+        changed = changes.select(*self.key).distinct()
+        same_key = [base[name].eqNullSafe(changed[name]) for name in self.key]
+        unchanged = base.join(changed, same_key, "left_anti")
         if len(folders) > 2:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             changes = changes.withColumn("_age", age).where("_age = 1")
         return self._live(unchanged).union(self._live(changes))
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
-        """One commit per version, in order, starting at the last snapshot."""
+        """The last commit of each version, in order, starting at the last snapshot."""
         latest: dict[int, _Commit] = {}
         for name in list_names(self.spark, f"{self.path}/_commits"):
-            version, kind, _ = name.split("-")
-            commit = _Commit(int(version), kind == "snapshot", f"{self.path}/{name}")
-            if before is not None and commit.version >= before:
-                break
-            if commit.is_snapshot:
-                latest.clear()
-            latest[commit.version] = commit
-        return list(latest.values())
+            version, _, kind, _ = name.split("-")
+            if before is None or int(version) < before:
+                latest[int(version)] = _Commit(int(version), kind, f"{self.path}/{name}")
+        commits = list(latest.values())
+        snapshots = [i for i, commit in enumerate(commits) if commit.kind == "snapshot"]
+        return commits[max(snapshots, default=0) :]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        attempt = len(list_names(self.spark, f"{self.path}/_commits"))
-        name = f"{version:012d}-{kind}-{attempt:012d}{uuid.uuid4().hex[:8]}"
-        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(
-            f"{self.path}/{name}"
-        )
+        # The random part keeps this attempt apart from one that was stopped before its marker.
+        number = len(list_names(self.spark, f"{self.path}/_commits"))
+        name = f"{version:012d}-{number:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{name}"
+        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(folder)
         touch(self.spark, f"{self.path}/_commits/{name}")
-        return f"{self.path}/{name}"
+        return folder
 
     def _load(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")

@@ -10,6 +10,9 @@ from kinerank.scratch import scratch_folder
 from kinerank.sources import paths
 from kinerank.streaming.job import StreamJob
 
+# A delivery can be a few files only; small row groups let all tasks share them.
+_ROW_GROUP_BYTES = 2**21
+
 
 def landed_rows(
     spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int = 2**36
@@ -31,7 +34,8 @@ def replay(rows: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
     shares = [(i + 1) / n_deliveries for i in range(n_deliveries)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = sum(((arrival > end).cast("int") for end in ends), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
+    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(staged)
     paths.make_folder(spark, landing)
     stream = landed_rows(spark, landing, rows.schema)
     written = paths.list_names(spark, staged)

@@ -14,7 +14,7 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(cores=3, memory="4g")
+    session = local_session(cores=4, memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

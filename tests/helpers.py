@@ -45,12 +45,13 @@ def defined_rows(tables: str, name: str) -> pa.Table:
         return connection.sql(definition(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any order and up to floating-point noise."""
-    pd.testing.assert_frame_equal(_sorted(actual.toArrow()), _sorted(expected), rtol=1e-9, atol=1e-9)
+    pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-9, atol=1e-9)
 
 
-def _sorted(table: pa.Table) -> pd.DataFrame:
+def _sorted(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     frame = table.to_pandas()
     for field in table.schema:
         if pa.types.is_timestamp(field.type):

@@ -1,5 +1,7 @@
 """Every query against its SQL definition, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kinerank.plans.batch import NoPatientsError
@@ -11,21 +13,38 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 BATCHES = [name for name in QUERIES if name.startswith("run_batch")]
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected tests' queries, run several at a time: on small tables they mostly plan."""
+
+    def run(name, tables):
+        return QUERIES[name](spark, tables).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in ((case["name"], case["folder"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["cohort_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, request, name, folder):
-    tables = request.getfixturevalue(folder)
-    actual, expected = QUERIES[name](spark, tables), defined_rows(tables, name)
+def test_query_equals_its_definition(runs, request, name, folder):
+    actual = runs[name, folder].result()
+    expected = defined_rows(request.getfixturevalue(folder), name)
     if name == "condition_matrix" and folder == "awkward_tables":
         # The statement spells out the standard catalog's columns; this catalog is shorter.
-        expected = expected.select(actual.columns)
+        expected = expected.select(actual.column_names)
     assert len(expected) > 0
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("folder", ["empty_tables"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in BATCHES])
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_empty_tables_give_no_rows(runs, name, folder):
+    assert len(runs[name, folder].result()) == 0
 
 
 @pytest.mark.parametrize("name", BATCHES)

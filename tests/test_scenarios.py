@@ -100,11 +100,12 @@ def test_leaving_trials_out_does_not_depend_on_the_blocks(spark, awkward_tables)
 
 def test_a_huge_or_infinite_trial_can_be_taken_out_again(spark):
     hands = {
-        str(glitch): {"base": [(1,)], "Pr1": [(2.5,), (glitch,)], "Pr2": [(2,)], "Pr3": [(0,)]}
-        for glitch in (1e20, -1e20)
+        str(glitch): {"base": [(1, 3)], "Pr1": [(2.5, 1.5), (glitch,)], "Pr2": [(2, 2)]}
+        for glitch in (1e20, -1e20, math.inf, -math.inf)
     }
     rows = scenarios.leave_one_trial_out(rows_of(spark, hands), STANDARD_CATALOG)
-    assert tuples(rows.where("file_name = 'Pr1 1'"), "condition", "score") == [(label("Pr1"), 1.5)] * 2
+    without_glitch = rows.where("endswith(file_name, 'Pr1 left 1.csv')")
+    assert tuples(without_glitch, "condition", "score") == [(label("Pr1"), 1.5)] * 4
 
 
 def test_the_greedy_attribute_set_equals_brute_force(spark, awkward_tables):

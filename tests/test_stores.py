@@ -49,8 +49,9 @@ def test_a_commit_that_is_stopped_leaves_no_trace(table, rows, monkeypatch):
 
 
 @pytest.mark.parametrize("key", [[], ["name"]], ids=["appends", "upserts"])
-def test_replayed_versions_count_once_across_snapshots(spark, tmp_path, rows, monkeypatch, key):
-    monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", 2)
+@pytest.mark.parametrize("interval", [1, 2])
+def test_replayed_versions_count_once(spark, tmp_path, rows, monkeypatch, key, interval):
+    monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", interval)
     table = VersionedTable(spark, str(tmp_path), SCHEMA, key)
     for version in range(5):
         table.commit(rows(("lost", version)), version=version)
