@@ -44,6 +44,11 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), _column(value))
 
 
+def clipped(value: Column, limit: float) -> Column:
+    """The value, at most ``limit`` away from zero; null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
 def comparable(value: Column | str) -> Column:
     """The value without the noise that the order of summation leaves, for ordering and ties."""
     return F.round(value, DECIMALS)

@@ -34,7 +34,9 @@ def response_components(
         for i, axis in enumerate(axes[:n_components]):
             for name, loading in zip(catalog.names, axis):
                 rows.append((i + 1, name, loading, variances[i], shares[i]))
-    schema = "component int, attribute string, loading double, variance double, variance_share double"
+    schema = (
+        "component int, attribute string, loading double, variance double, variance_share double"
+    )
     return small_table(profiles.sparkSession, rows, schema)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog, constant
+from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import NEGLIGIBLE
 from kinerank.functions.vectors import squared_distance
 from kinerank.keys import UNIT
@@ -61,9 +62,9 @@ def _refine(profiles: DataFrame, anchors: list, k: int) -> tuple[list, list[int]
     """Run Lloyd's passes; return the anchors that define the clusters, their sizes and means."""
     mean = f"array({', '.join(f'avg(z_scores[{i}])' for i in range(len(anchors[0])))}) AS mean"
     for _ in range(MAX_PASSES):
-        assigned = profiles.withColumn("nearest", F.explode(F.array(_nearest(anchors))))
         clusters = sorted(
-            assigned.select(*UNIT, F.explode(F.array("z_scores")).alias("z_scores"), "nearest.*")
+            with_computed(profiles, nearest=_nearest(anchors))
+            .select(*UNIT, "z_scores", "nearest.*")
             .groupBy("cluster")
             .agg(
                 F.count("*").alias("size"),
@@ -95,7 +96,7 @@ def _nearest(centres: list) -> Column:
 
 
 def _seeds(sample: np.ndarray, k: int) -> list:
-    """The best of several k-means++ runs on a small sample; fewer than ``k`` if it is too uniform."""
+    """The best of several k-means++ runs on a sample; fewer than ``k`` if it is too uniform."""
     random = np.random.default_rng(0)
 
     def distances(centres: list) -> np.ndarray:

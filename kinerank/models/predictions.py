@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
-from kinerank.functions.numbers import finite
+from kinerank.functions.evaluation import with_computed
+from kinerank.functions.numbers import clipped, finite
 from kinerank.keys import CELL, SETTING, TRIAL, UNIT
 from kinerank.models import linear
 from kinerank.operators.ordering import with_percentiles
@@ -37,7 +38,7 @@ class Predictions(NamedTuple):
 
 
 def stimulation_state_classifier(trial_rows: DataFrame, catalog: Catalog) -> Predictions:
-    """The chance ``p_on`` that a trial was stimulated, from how it differs from the hand's others."""
+    """The chance ``p_on`` that a trial was stimulated, by comparison with the hand's others."""
     vectors = trial_vectors(trial_rows, catalog).select(*UNIT, "file_name", "dbs_state", "means")
     trials = _with_usual_levels(vectors, catalog)
     labelled = F.array_append("deviations", F.expr("double(dbs_state = 'DBS On')"))
@@ -95,7 +96,9 @@ def impute_missing_means(matrices: DataFrame, catalog: Catalog) -> Predictions:
         folds = linear.training_moments(sound, F.col(vector), width)
         return linear.predict([linear.fit_each_from_the_others(m, 0.001) for m in folds], vector)
 
-    vectors = settings.withColumns({"shifts": predicted("deviations"), "guesses": predicted("logs")})
+    vectors = settings.withColumns(
+        {"shifts": predicted("deviations"), "guesses": predicted("logs")}
+    )
     cells = F.arrays_zip(catalog.name_array(), "means", "levels", "shifts", "guesses")
     rows = (
         materialize(vectors.drop("logs", "deviations"))
@@ -121,7 +124,7 @@ def _logs(means: Column | str) -> Column:
 
 def _sinh(value: Column) -> Column:
     """The way back from the logarithmic scale, short of overflow."""
-    return F.sinh(F.greatest(F.lit(-700.0), F.least(F.lit(700.0), value)))
+    return F.sinh(clipped(value, 700.0))
 
 
 def _with_usual_levels(vectors: DataFrame, catalog: Catalog) -> DataFrame:
@@ -135,12 +138,9 @@ def _with_usual_levels(vectors: DataFrame, catalog: Catalog) -> DataFrame:
     totals = rows.groupBy(*UNIT).agg(sums.alias("totals"))
     levels = """zip_with(totals, logs,
         (total, own) -> try_divide(total.sum - coalesce(own, 0), total.n - int(own IS NOT NULL)))"""
-    deviations = f"""zip_with(logs, levels,
-        (own, level) -> sign(own - level) * least(abs(own - level), {GLITCH}))"""
+    deviations = F.zip_with("logs", "levels", lambda own, level: clipped(own - level, GLITCH))
     return (
-        skew_safe_join(rows, totals, UNIT)
-        .withColumn("levels", F.expr(levels))
-        .withColumn("deviations", F.expr(deviations))
+        with_computed(skew_safe_join(rows, totals, UNIT), levels=levels, deviations=deviations)
         .drop("totals")
         .transform(linear.with_fold)
     )

@@ -111,7 +111,7 @@ def _indexed(meetings: pa.Table | pa.RecordBatch, labels: pa.Array) -> tuple[np.
 
 
 def _sums(a, b, n_games, skills: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """For each label: its expected wins, their derivative, and the Hessian's product with a vector."""
+    """By label: the expected wins, their derivative, and the Hessian's product with a vector."""
     chance = _logistic(skills[a] - skills[b])
     variance = n_games * chance * (1 - chance)
     pull = variance * (vector[a] - vector[b])

@@ -52,9 +52,11 @@ def condition_spelling_variants(trials: DataFrame) -> DataFrame:
         .withColumn("standard_condition", labels.standard_condition("condition"))
     )
     n_spellings = F.count("*").over(Window.partitionBy("patient_id", "standard_condition"))
-    return spellings.select(
-        "patient_id", "condition", "standard_condition", "n_trials", n_spellings.alias("n_spellings")
-    ).where("n_spellings > 1")
+    return (
+        spellings.select("patient_id", "condition", "standard_condition", "n_trials")
+        .withColumn("n_spellings", n_spellings)
+        .where("n_spellings > 1")
+    )
 
 
 def unreadable_values(rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -79,7 +81,7 @@ def unreadable_values(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def empty_conditions(matrices: DataFrame) -> DataFrame:
-    """The settings that were recorded for a hand, but left out of its analysis for lack of values."""
+    """The recorded settings that are left out of a hand's analysis for lack of values."""
     dropped = F.explode(F.array_except("tried", "conditions")).alias("condition")
     return matrices.select(*UNIT, "baseline", dropped).selectExpr(
         *SETTING, "condition <=> baseline AS is_baseline"
@@ -111,7 +113,8 @@ def outlier_measurements(rows: DataFrame, catalog: Catalog) -> DataFrame:
 def _much_repeated_trials(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """The trials of the settings that may have enough values for fences. Most have too few."""
     counted = label_settings(tally(typed_values(rows, catalog), TRIAL, catalog))
-    trials = materialize(counted.selectExpr(*SETTING, "file_name", "other", "array_max(counts) AS n"))
+    most = "array_max(counts) AS n"
+    trials = materialize(counted.selectExpr(*SETTING, "file_name", "other", most))
     bounds = trials.groupBy(*SETTING, "other").agg(F.sum("n").alias("n_at_most"))
     large = bounds.where(F.col("n_at_most") >= MIN_VALUES_FOR_FENCES)
     wanted = skew_safe_join(trials, large, SETTING, "left_semi")

@@ -55,8 +55,11 @@ class Block(NamedTuple):
         for column, other in enumerate(self.others, start=width):
             parts[other] = np.pad(figures[:, [column]], ((0, 0), (0, width - 1)))
         for other, part in parts.items():
-            for kind in range(_ORDINARY, len(part)):
-                yield other, kind, part[kind], (part[_COUNT] * (kind == _ORDINARY)).astype(int)
+            counts = part[_COUNT].astype(int)
+            yield other, _ORDINARY, part[_ORDINARY], counts
+            for kind in range(_HUGE, len(part)):
+                if part[kind].any():
+                    yield other, kind, part[kind], 0 * counts
 
 
 def means_of(figures: np.ndarray) -> np.ndarray:

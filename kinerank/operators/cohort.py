@@ -20,7 +20,6 @@ from kinerank.operators.ordering import (
     with_running_sums,
 )
 from kinerank.operators.skew import skew_safe_join
-from kinerank.scratch import materialize
 
 CHART = ("metric_name", "hand")
 GROUP = (*CHART, "attribute_name")
@@ -77,7 +76,7 @@ def cohort_mean_sem(values: DataFrame) -> DataFrame:
 def with_fences(
     values: DataFrame, keys: Sequence[str] = GROUP, identity: Sequence[str] = ("patient_id",)
 ) -> DataFrame:
-    """Give each value its group's exact quartiles and fences, and its ``side`` if it lies beyond."""
+    """Give each value its group's exact quartiles and fences, and its ``side`` if beyond them."""
     ordered = with_positions(values.where("value IS NOT NULL"), keys, "value", *identity)
     quartiles = ordered.groupBy(*keys).agg(
         quantile("value", 0.25).alias("q1"),

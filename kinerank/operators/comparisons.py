@@ -43,9 +43,8 @@ def tucker_congruence(pairs: DataFrame, x: str = "x", y: str = "y") -> DataFrame
 
 def hand_congruence(units: DataFrame) -> DataFrame:
     """Whether both hands of a patient respond in the same attributes and share a best setting."""
-    profile = f"""struct(
-        {of_best("conditions")} AS best,
-        map_from_entries(transform(responsive, i -> (attributes[i], responsiveness[i]))) AS spreads)"""
+    spreads = "map_from_entries(transform(responsive, j -> (attributes[j], responsiveness[j])))"
+    profile = f"struct({of_best('conditions')} AS best, {spreads} AS spreads)"
     hands = (
         units.where("size(ranking) > 0")
         .groupBy("patient_id")
@@ -55,8 +54,8 @@ def hand_congruence(units: DataFrame) -> DataFrame:
         )
         .where("l IS NOT NULL AND r IS NOT NULL")
     )
-    shared = """filter(map_values(map_zip_with(l.spreads, r.spreads, (_, a, b) -> (a AS x, b AS y))),
-                       pair -> pair.x * pair.y IS NOT NULL)"""
+    pairs = "map_values(map_zip_with(l.spreads, r.spreads, (_, a, b) -> (a AS x, b AS y)))"
+    shared = f"filter({pairs}, pair -> pair.x IS NOT NULL AND pair.y IS NOT NULL)"
     return with_computed(hands, shared=shared).select(
         "patient_id",
         F.array_size("shared").cast("bigint").alias("n_shared"),
@@ -141,11 +140,11 @@ def level_response_trend(ranking: DataFrame) -> DataFrame:
 
 def best_setting_signature(grid: DataFrame, catalog: Catalog, size: int = 3) -> DataFrame:
     """The attributes that add most to the score of each unit's best setting."""
-    largest_first = Window.partitionBy(*UNIT).orderBy(comparable("contribution").desc(), "attribute")
+    by_size = Window.partitionBy(*UNIT).orderBy(comparable("contribution").desc(), "attribute")
     leading = (
         grid.where("rank = 1 AND score IS NOT NULL AND weight IS NOT NULL")
         .withColumn("contribution", F.expr("weight * improvement"))
-        .withColumn("rank", F.row_number().over(largest_first))
+        .withColumn("rank", F.row_number().over(by_size))
         .where(F.col("rank") <= size)
     )
     return display_labels(leading, catalog).selectExpr(

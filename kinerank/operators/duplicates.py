@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
+from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import parse_number
 from kinerank.keys import TRIAL
 from kinerank.operators.files import accepted
@@ -33,16 +34,19 @@ def duplicate_trial_files(validated: DataFrame, catalog: Catalog) -> DataFrame:
             (parse_number(line["value_raw"]) + 0.0).alias("value"),
         ),
     )
-    content = F.filter(pairs, lambda pair: pair["attribute"].isNotNull() & pair["value"].isNotNull())
-    ordered = accepted(validated).withColumn("content", F.explode(F.array(F.sort_array(content))))
-    distinct = "filter(content, (pair, i) -> pair IS DISTINCT FROM get(content, i - 1))"
+    contents = with_computed(
+        accepted(validated),
+        pairs=F.sort_array(pairs),
+        # Repeats are neighbours once sorted; array_distinct would compare all structs with all.
+        content="""filter(pairs, (pair, i) -> pair.attribute IS NOT NULL
+                                              AND pair.value IS NOT NULL
+                                              AND pair IS DISTINCT FROM get(pairs, i - 1))""",
+    )
     files = materialize(
-        ordered.withColumn("content", F.expr(distinct)).selectExpr(
-            "file_id",
-            *TRIAL,
-            f"IF(size(content) < {MIN_MEASUREMENTS}, NULL, sha2(to_json(content), 256)) AS digest",
+        contents.where(F.size("content") >= MIN_MEASUREMENTS).selectExpr(
+            "file_id", *TRIAL, "unhex(sha2(to_json(content), 256)) AS digest"
         )
-    ).where("digest IS NOT NULL")
+    )
     copies = (
         files.groupBy("digest")
         .agg(
@@ -85,8 +89,8 @@ def _direct_links(members: DataFrame) -> DataFrame:
     as one class, so a file copied to a third of the cohort is one row and not a square of rows.
     """
     is_large = F.col("circle_size") > SMALL_CIRCLE
-    largest_first = Window.partitionBy("patient_id").orderBy(F.desc("circle_size"), "circle")
-    earlier = F.collect_list("circle").over(largest_first.rowsBetween(Window.unboundedPreceding, -1))
+    by_size = Window.partitionBy("patient_id").orderBy(F.desc("circle_size"), "circle")
+    earlier = F.collect_list("circle").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     large = members.where(is_large).select("patient_id", "circle", earlier.alias("earlier"))
     classes = large.groupBy("circle", "earlier").count()
     newcomers = (

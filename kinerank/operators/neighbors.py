@@ -92,7 +92,8 @@ def _signatures(vector: str, seed: int) -> Column:
         matrix = to_matrix(vectors)
         shape = (matrix.shape[1], ORDERS_PER_PASS * SIGNATURE_BITS)
         sides = matrix @ np.random.default_rng(seed).normal(size=shape) > 0
-        return to_arrays(sides.reshape(len(matrix), -1, SIGNATURE_BITS) @ 2 ** np.arange(SIGNATURE_BITS))
+        bits = sides.reshape(len(matrix), ORDERS_PER_PASS, SIGNATURE_BITS)
+        return to_arrays(bits @ 2 ** np.arange(SIGNATURE_BITS))
 
     return sign_bits(vector)
 
@@ -127,7 +128,9 @@ def _best_matches(tiles: DataFrame, k: int) -> DataFrame:
             )
             merits[rows, columns] = -np.inf
 
-    schema = "patient_id string, hand string, neighbor_id string, phi double, neighbor_condition string"
+    schema = (
+        "patient_id string, hand string, neighbor_id string, phi double, neighbor_condition string"
+    )
     return flat_map_rows(tiles.select("hand", "block", "others"), match, schema)
 
 

@@ -72,10 +72,8 @@ def with_running_sums(
         .orderBy("_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return sliced.join(offsets, [*keys, "_slice"]).select(
-        *rows.columns,
-        *((F.col(name) + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()),
-    )
+    sums = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return sliced.join(offsets, [*keys, "_slice"]).withColumns(sums).drop("_slice", "_id")
 
 
 def _sorted_slices(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:

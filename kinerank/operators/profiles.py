@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog, constant
-from kinerank.functions.numbers import NEGLIGIBLE
+from kinerank.functions.evaluation import with_computed
+from kinerank.functions.numbers import NEGLIGIBLE, clipped
 from kinerank.functions.vectors import all_finite
 from kinerank.keys import SETTING, UNIT
 from kinerank.operators.summary import by_condition
@@ -36,23 +37,15 @@ def response_profiles(units: DataFrame, catalog: Catalog) -> DataFrame:
     Each attribute is standardised over all profiles of both hands.
     """
     profiles = materialize(improvement_vectors(units, catalog, "is_best AND score IS NOT NULL"))
-    scales = (
-        profiles.selectExpr("posexplode(improvements) AS (position, improvement)")
-        .groupBy("position")
-        .agg(F.avg("improvement").alias("mean"), F.stddev_samp("improvement").alias("sd"))
-        .collect()
-    )
-    z_scores = F.zip_with(
-        "improvements",
-        constant([row.asDict() for row in sorted(scales)], "array<struct<mean: double, sd: double>>"),
-        lambda improvement, scale: F.when(
-            scale["sd"] > NEGLIGIBLE,
-            F.greatest(
-                F.lit(-Z_LIMIT), F.least(F.lit(Z_LIMIT), (improvement - scale["mean"]) / scale["sd"])
-            ),
-        ).otherwise(0.0),
-    )
-    return profiles.withColumn("z_scores", z_scores)
+    moments = "struct(avg(improvements[{0}]) AS mean, stddev(improvements[{0}]) AS sd)"
+    [scales] = profiles.agg(catalog.for_each(moments.format)).first()
+
+    def z_score(improvement: Column, scale: Column) -> Column:
+        standard = clipped((improvement - scale["mean"]) / scale["sd"], Z_LIMIT)
+        return F.when(scale["sd"] > NEGLIGIBLE, standard).otherwise(0.0)
+
+    literal = constant([row.asDict() for row in scales], "array<struct<mean double, sd double>>")
+    return with_computed(profiles, z_scores=F.zip_with("improvements", literal, z_score))
 
 
 def profile_cells(profiles: DataFrame, catalog: Catalog) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from kinerank.keys import TRIAL
 
 
-def pending_patients(patients: DataFrame, processed: DataFrame, overwrite: bool = False) -> DataFrame:
+def pending_patients(
+    patients: DataFrame, processed: DataFrame, overwrite: bool = False
+) -> DataFrame:
     """The rows of ``patients`` who were never processed; all of them when overwriting."""
     return patients if overwrite else patients.join(processed, "patient_id", "left_anti")
 

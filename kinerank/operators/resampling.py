@@ -20,14 +20,21 @@ from kinerank.tasks import flat_map_rows, spread
 CHUNK_SIZE = 4096
 
 
-def draw_counts(seed: int, group_size: int, start: int, size: int, resamples: int) -> np.ndarray:
-    """How often each of the ``size`` members from ``start`` on is drawn, in each resample."""
+def draws(
+    seed: int, group_size: int, start: int, size: int, resamples: int
+) -> Iterator[np.ndarray]:
+    """For each resample, the indices it draws among the ``size`` members from ``start`` on."""
     seed, group_size, start = int(seed) % 2**64, int(group_size), int(start)
     below = partial(_draws_below, seed, group_size, resamples)
-    draws = below(start + size) - below(start)
-    picks = np.random.default_rng([seed, start]).integers(size, size=draws.sum())
-    picks += np.repeat(np.arange(resamples) * size, draws)
-    return np.bincount(picks, minlength=resamples * size).reshape(resamples, size).astype(float)
+    random = np.random.default_rng([seed, start])
+    for count in below(start + size) - below(start):
+        yield random.integers(size, size=count)
+
+
+def draw_counts(seed: int, group_size: int, start: int, size: int, resamples: int) -> np.ndarray:
+    """The ``draws`` as a matrix of how often each resample holds each member."""
+    picks = draws(seed, group_size, start, size, resamples)
+    return np.array([np.bincount(indices, minlength=size) for indices in picks], dtype=float)
 
 
 def _draws_below(seed: int, group_size: int, resamples: int, position: int) -> np.ndarray:
@@ -51,8 +58,9 @@ def bootstrap_cohort_means(
     """Each group's mean of patient values, with percentile confidence limits."""
 
     def resampled_sums(seed, n_values, chunk, members, **group) -> Iterator[tuple]:
-        counts = draw_counts(seed, n_values, chunk * chunk_size, len(members), resamples)
-        yield *(group[key] for key in GROUP), len(members), members.sum(), counts @ members
+        picks = draws(seed, n_values, chunk * chunk_size, len(members), resamples)
+        totals = [members[indices].sum() for indices in picks]
+        yield *(group[key] for key in GROUP), len(members), members.sum(), totals
 
     chunks = (
         with_positions(values.where("value IS NOT NULL"), GROUP, "patient_id")

@@ -27,7 +27,10 @@ from kinerank.operators.tallies import add_tallies, tally
 from kinerank.scratch import materialize
 from kinerank.tasks import flat_map_rows, spread
 
-TRIALS_PER_BLOCK = 256
+TRIALS_PER_BLOCK = 1024
+
+# Small enough for the arrays of a batch of scenarios to stay in the processor's cache.
+_MEANS_AT_ONCE = 2**15
 
 
 def leave_one_trial_out(
@@ -39,18 +42,26 @@ def leave_one_trial_out(
 ) -> DataFrame:
     """Each ranked unit's best setting without each of its trials; null if no ranking is left."""
 
-    def without_each_trial(patient_id: str, hand: str, totals: dict, block: dict) -> Iterator[tuple]:
+    def without_each_trial(patient_id, hand, totals, block) -> Iterator[tuple]:
         settings = Block.unpack(totals)
-        trials = Block.unpack(block, like=settings)
         row_of = {condition: row for row, condition in enumerate(settings.conditions)}
-        at = [row_of[condition] for condition in trials.conditions]
-        # The last scenario leaves nothing out.
-        scenarios = np.repeat(means_of(settings.figures)[None], len(at) + 1, axis=0)
-        scenarios[range(len(at)), at] = means_of(settings.figures[at] - trials.figures)
-        ranking = rank_scenarios(scenarios, row_of[baseline], catalog.signs, shrinkage)
-        *outcomes, (usual, _) = ranking.winners(settings.conditions)
-        if usual is not None:
-            for file_name, (condition, score) in zip(trials.names, outcomes):
+        recorded = means_of(settings.figures)[None]
+
+        def winners(scenarios: np.ndarray) -> Iterator[tuple]:
+            rankings = rank_scenarios(scenarios, row_of[baseline], catalog.signs, shrinkage)
+            return rankings.winners(settings.conditions)
+
+        [(usual, _)] = winners(recorded)
+        if usual is None:
+            return
+        trials = Block.unpack(block, like=settings)
+        rows = np.array([row_of[condition] for condition in trials.conditions])
+        remainders = means_of(settings.figures[rows] - trials.figures)
+        step = max(1, _MEANS_AT_ONCE // recorded.size)
+        for batch in (slice(start, start + step) for start in range(0, len(rows), step)):
+            scenarios = np.repeat(recorded, len(rows[batch]), axis=0)
+            scenarios[range(len(scenarios)), rows[batch]] = remainders[batch]
+            for file_name, (condition, score) in zip(trials.names[batch], winners(scenarios)):
                 yield patient_id, hand, file_name, condition, score, condition != usual
 
     trials = _trial_tallies(rows, catalog)
@@ -80,7 +91,7 @@ def bootstrap_best_setting(
     holds more lines per condition than that.
     """
 
-    def share_of_wins(patient_id: str, hand: str, seed: int, block: dict) -> Iterator[tuple]:
+    def share_of_wins(patient_id, hand, seed, block) -> Iterator[tuple]:
         unit = Block.unpack(block)
         conditions = list(dict.fromkeys(unit.conditions))
         starts = np.flatnonzero(unit.conditions[1:] != unit.conditions[:-1]) + 1

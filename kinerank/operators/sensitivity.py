@@ -16,10 +16,11 @@ from kinerank.keys import UNIT
 from kinerank.operators import scoring
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE, of_best
 from kinerank.scratch import materialize
-from kinerank.tasks import small_table
+from kinerank.tasks import small_table, spread
 
 SHRINKAGE_PERCENTAGES = (0, 10, 25, 50, 75, 100)
 
+_BASELINES_PER_PART = 16
 _WINNER = (f"{of_best('conditions')} AS condition", f"{of_best('scores')} AS score")
 
 
@@ -48,7 +49,11 @@ def baseline_sensitivity(
     matrices: DataFrame, catalog: Catalog, shrinkage: float = DEFAULT_SHRINKAGE
 ) -> DataFrame:
     """Each unit's best setting with each of its conditions in turn as the baseline."""
-    variants = matrices.withColumn("baseline", F.explode("conditions"))
+    # The work is the square of a hand's settings, so a hand with many is shared among tasks.
+    parts = F.expr(f"explode(sequence(1, greatest(size(conditions), 1), {_BASELINES_PER_PART}))")
+    shared = spread(matrices.withColumn("first", parts), *UNIT, "first")
+    baselines = F.slice("conditions", "first", _BASELINES_PER_PART)
+    variants = shared.withColumn("baseline", F.explode(baselines))
     return (
         scoring.ranked(scoring.compared(variants, catalog), shrinkage)
         .where("size(ranking) > 0")
@@ -63,7 +68,8 @@ def leave_one_attribute_out(units: DataFrame, shrinkage: float = DEFAULT_SHRINKA
         units.where("size(responsive) > 1")
         .withColumnRenamed("ranking", "usual")
         .withColumn("omitted", F.explode("responsive"))
-        .withColumns({"attribute": F.get("attributes", "omitted"), "responsiveness": F.expr(without)})
+        .withColumn("attribute", F.get("attributes", "omitted"))
+        .withColumn("responsiveness", F.expr(without))
     )
     return scoring.ranked(variants, shrinkage).selectExpr(
         *UNIT, "attribute", *_WINNER, "ranking[0] != usual[0] AS changed"
@@ -110,8 +116,8 @@ def minimal_attribute_set(
 
 def _contests(units: DataFrame, catalog: Catalog) -> DataFrame:
     """Set every candidate's ``gains`` against those of its unit's scored best setting."""
-    candidates = units.where(f"{of_best('scores')} IS NOT NULL").withColumn("i", F.explode("ranking"))
-    return candidates.select(
+    scored = units.where(f"{of_best('scores')} IS NOT NULL")
+    return scored.withColumn("i", F.explode("ranking")).select(
         *UNIT,
         F.expr("improvements[i] AS gains"),
         F.expr(f"{of_best('improvements')} AS best_gains"),
@@ -124,13 +130,15 @@ def _agreement(contests: DataFrame, chosen: list[int], shrinkage: float) -> Data
     """For each attribute that could join ``chosen``, count the units whose best stays unbeaten."""
     members = [*map(str, chosen), "position"]
 
-    def total(term: str) -> str:
-        parts = (f"IF(spreads[{i}] IS NULL, 0, {term.format(i=i)})" for i in members)
-        return f"({' + '.join(parts)})"
+    def total(*arrays: str) -> str:
+        """The sum, over the set's responsive members, of the product of their elements."""
+        products = {j: " * ".join(f"{array}[{j}]" for array in arrays) or "1" for j in members}
+        return " + ".join(f"IF(spreads[{j}] IS NULL, 0, {term})" for j, term in products.items())
 
     def score(gains: str) -> str:
-        weighted = f"try_divide({total(f'spreads[{{i}}] * {gains}[{{i}}]')}, {total('spreads[{i}]')})"
-        plain = f"try_divide({total(f'{gains}[{{i}}]')}, {total('1')})"
+        """The shrunk weights make a blend of two means; a whole number stands for it in ties."""
+        weighted = f"try_divide({total('spreads', gains)}, {total('spreads')})"
+        plain = f"try_divide({total(gains)}, {total()})"
         return f"rint(({weighted} * {1 - shrinkage}D + {plain} * {shrinkage}D) * 1e{DECIMALS})"
 
     return (

@@ -3,7 +3,7 @@
 A *unit row* has these arrays:
 
 - ``conditions``: the labels that have a value, in logical order;
-- ``attributes``: the catalog, with null for what the unit never recorded, then its other attributes;
+- ``attributes``: the catalog's, null where the unit never recorded one, and then its others;
 - ``means`` and ``counts``: one array per condition, with one element per attribute;
 - ``tried``: all its labels, with or without a value.
 
@@ -13,6 +13,8 @@ grow with the number of trials or of patients.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def drop_empty_conditions(units: DataFrame) -> DataFrame:
 
 
 def _one_row_per_setting(setting_tallies: DataFrame) -> DataFrame:
-    """Each setting's means and counts: of the ``known`` attributes, and a list of the ``others``."""
+    """Each setting's means and counts of the ``known`` attributes, and a list of its ``others``."""
     row = F.struct(tallies.means().alias("means"), "counts").alias("row")
     other = "struct(other, struct(row.means[0] AS means, row.counts[0] AS counts) AS cell)"
     return (
@@ -126,7 +128,7 @@ def order_conditions(conditions: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def _zipped(rows: DataFrame, kept: tuple[str, ...], index: str, arrays: dict[str, str]) -> DataFrame:
+def _zipped(rows: DataFrame, kept: Sequence[str], index: str, arrays: dict[str, str]) -> DataFrame:
     # A null array would make the whole zip null; an empty one is padded with nulls.
     padded = ", ".join(f"coalesce({array}, array())" for array in arrays.values())
     elements = (f"element.`{i}` AS {name}" for i, name in enumerate(arrays))

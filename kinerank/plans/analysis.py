@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE, HANDS
+from kinerank.functions.numbers import nan_to_null
 from kinerank.keys import CELL, SETTING, UNIT
 from kinerank.operators import scoring, summary, views
 from kinerank.operators.baselines import with_baseline
@@ -38,8 +39,12 @@ def analyze(rows: DataFrame, catalog: Catalog = STANDARD_CATALOG, **options) ->
 def analyze_measurements(
     measurements: DataFrame, catalog: Catalog = STANDARD_CATALOG, **options
 ) -> Analysis:
-    """Like ``analyze``, from ``patient_id``, ``hand``, ``condition``, ``attribute`` and ``value``."""
-    return Analysis(tally(measurements, SETTING, catalog), catalog, **options)
+    """Like ``analyze``, for rows that are already labelled and typed.
+
+    They have a ``patient_id``, ``hand``, ``condition``, standard ``attribute`` and ``value``.
+    """
+    values = measurements.withColumn("value", nan_to_null(F.col("value").cast("double")))
+    return Analysis(tally(values.where("attribute != ''"), SETTING, catalog), catalog, **options)
 
 
 @dataclass(eq=False)
@@ -132,7 +137,10 @@ class Analysis:
     def weights(self) -> DataFrame:
         """The weight of each responsive attribute of a unit."""
         return by_attribute(
-            self.units, responsiveness="responsiveness", data_weight="data_weights", weight="weights"
+            self.units,
+            responsiveness="responsiveness",
+            data_weight="data_weights",
+            weight="weights",
         ).where("responsiveness IS NOT NULL")
 
     @cached_property

@@ -53,7 +53,7 @@ class Batch:
     written. A run that is stopped at any point can therefore simply be started again.
 
     Attributes:
-        source: A tree of patient folders, or a table of ``patient_id``, ``file_name``, ``csv_text``.
+        source: Patient folders, or a table of ``patient_id``, ``file_name`` and ``csv_text``.
         output: Where the results go.
         baseline: The label of the condition that the others are compared with.
         overwrite: Whether processed patients are processed again.

@@ -18,7 +18,7 @@ from kinerank.sources.tables import write_table
 
 
 class CohortReport(NamedTuple):
-    """The ``statistics`` of each metric, hand and attribute that has a value, and the ``outliers``."""
+    """The ``statistics`` of each metric, hand and attribute with values, and the ``outliers``."""
 
     statistics: DataFrame
     outliers: DataFrame

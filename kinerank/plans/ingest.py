@@ -28,7 +28,7 @@ def trial_files_in(tree: FolderTree, patients: DataFrame) -> DataFrame:
 
 
 def ingest_folders(tree: FolderTree, folder: str, catalog: Catalog = STANDARD_CATALOG) -> Ingested:
-    """Write the tree's ``measurements``, and a ``quarantine`` of its rejected files, to a folder."""
+    """Write the tree's ``measurements`` and a ``quarantine`` of its rejected files to a folder."""
     validated = materialize(files.validate_trials(trial_files_in(tree, tree.patients())))
     measurements = files.file_measurements(validated, catalog).select(
         *TRIAL, "line_no", "hand", "condition", "attribute", "value"

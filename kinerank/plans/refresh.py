@@ -10,6 +10,7 @@ from kinerank.operators.progress import stale_patients
 from kinerank.operators.skew import skew_safe_join
 from kinerank.plans.analysis import analyze
 from kinerank.scratch import materialize_sized
+from kinerank.sources.tables import SCHEMAS
 from kinerank.sources.versioned import VersionedTable
 
 BEST_SCHEMA = (
@@ -35,7 +36,7 @@ class BestSettingStore:
         self.catalog = catalog
         self.best = VersionedTable(spark, f"{folder}/best_settings", BEST_SCHEMA, ["patient_id"])
         self.processed = VersionedTable(
-            spark, f"{folder}/processed", "patient_id string, processed_at timestamp", ["patient_id"]
+            spark, f"{folder}/processed", SCHEMAS["processed_patients"], ["patient_id"]
         )
 
     def restore(self, rows: DataFrame, processed: DataFrame) -> None:

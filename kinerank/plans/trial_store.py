@@ -61,7 +61,8 @@ class TrialStore:
         return materialize_sized(newer.drop("stored"))
 
     def _lines_of(self, winners: DataFrame, lines: DataFrame, source: str) -> DataFrame:
-        won = skew_safe_join(lines, winners.select(*TRIAL, "version.id"), [*TRIAL, "id"], "left_semi")
+        deliveries = winners.select(*TRIAL, "version.id")
+        won = skew_safe_join(lines, deliveries, deliveries.columns, "left_semi")
         return won.withColumn("source", F.lit(source)).select(*self.lines.columns)
 
     def _commit(self, winners: DataFrame, lines: DataFrame) -> None:

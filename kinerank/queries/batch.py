@@ -39,14 +39,16 @@ def run_batch_resume(spark: SparkSession, tables: str, out: str | None = None) -
 
 
 def run_batch_overwrite(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Process everyone, then overwrite with medication alone as the baseline; return the results."""
+    """Process everyone, then again with medication alone as the baseline; return the results."""
     batch = _batch(Inputs(spark, tables), out)
     batch.run()
     replace(batch, baseline=MEDICATION_ALONE, overwrite=True).run()
     return batch.output.results()
 
 
-def run_batch_chosen_baselines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def run_batch_chosen_baselines(
+    spark: SparkSession, tables: str, out: str | None = None
+) -> DataFrame:
     """Process everyone under their clinician's choice of baseline; return each hand's outcome."""
     inputs = Inputs(spark, tables)
     batch = _batch(inputs, out, overrides=inputs["baseline_overrides"])

@@ -26,7 +26,8 @@ def definition(name: str) -> str:
 
     def include(step: str) -> None:
         source = substitutes.get(step, step)
-        text = ((_QUERIES if has_definition(source) else _STEPS) / f"{source}.sql").read_text("utf-8")
+        folder = _QUERIES if has_definition(source) else _STEPS
+        text = (folder / f"{source}.sql").read_text("utf-8")
         uses = re.findall(r"(\w+)(?:=(\w+))?", " ".join(re.findall(r"^-- uses:(.*)", text, re.M)))
         substitutes.update((used, other) for used, other in uses if other)
         for used, _ in uses:

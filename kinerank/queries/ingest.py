@@ -19,7 +19,8 @@ def validate_trials(spark: SparkSession, tables: str, out: str | None = None) ->
     """Every file's verdict and number of records; rejected files also go to a quarantine."""
     inputs = Inputs(spark, tables)
     n_rows = "IF(verdict = 'accepted', bigint(size(lines)), 0) AS n_rows"
-    verdicts = materialize(inputs.validated_files().selectExpr("file_id", *TRIAL, "verdict", n_rows))
+    validated = inputs.validated_files()
+    verdicts = materialize(validated.selectExpr("file_id", *TRIAL, "verdict", n_rows))
     write_table(files.rejected(verdicts), f"{inputs.output_folder(out)}/quarantine")
     return verdicts
 

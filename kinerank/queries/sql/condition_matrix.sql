@@ -1,6 +1,7 @@
 -- uses: trial_means, condition_keys
 SELECT patient_id, hand, condition,
-       row_number() OVER (PARTITION BY patient_id, hand ORDER BY condition_key, condition) AS row_pos,
+       row_number() OVER (PARTITION BY patient_id, hand ORDER BY condition_key, condition)
+           AS row_pos,
        max(mean_value) FILTER (attribute = 'MeanAmplitude') AS meanamplitude,
        max(mean_value) FILTER (attribute = 'StdAmplitude') AS stdamplitude,
        max(mean_value) FILTER (attribute = 'MeanSpeed') AS meanspeed,

@@ -13,6 +13,7 @@ SELECT patient_id, hand, m.score AS medication_score, s.condition AS stimulation
 FROM scored m
 JOIN scored s USING (patient_id, hand)
 LEFT JOIN (SELECT patient_id, hand, max(score) AS combined_score
-           FROM scored WHERE prefix(condition, 'Med On - DBS On') GROUP BY ALL) USING (patient_id, hand)
+           FROM scored WHERE prefix(condition, 'Med On - DBS On') GROUP BY ALL)
+               USING (patient_id, hand)
 WHERE m.condition = 'Med On - DBS Off' AND prefix(s.condition, 'Med Off - DBS On')
 QUALIFY row_number() OVER (PARTITION BY patient_id, hand ORDER BY s.rank) = 1

@@ -6,5 +6,6 @@ SELECT patient_id, hand, attribute, improvement,
           0) AS z_score
 FROM (SELECT * FROM changes JOIN best_setting USING (patient_id, hand, condition)
       WHERE score IS NOT NULL AND catalog_pos IS NOT NULL AND isfinite(improvement)
-      QUALIFY count(*) OVER (PARTITION BY patient_id, hand) = (SELECT count(*) FROM attribute_catalog))
+      QUALIFY count(*) OVER (PARTITION BY patient_id, hand)
+          = (SELECT count(*) FROM attribute_catalog))
 WINDOW cohort AS (PARTITION BY attribute)

@@ -2,4 +2,5 @@
 -- uses: usual_means
 SELECT m.* REPLACE (choice AS scenario, choice AS baseline)
 FROM usual_means m
-JOIN (SELECT DISTINCT patient_id, hand, condition AS choice FROM usual_means) USING (patient_id, hand)
+JOIN (SELECT DISTINCT patient_id, hand, condition AS choice FROM usual_means)
+    USING (patient_id, hand)

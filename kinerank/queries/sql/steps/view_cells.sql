@@ -3,7 +3,8 @@
 SELECT c.*, responsiveness, rank,
        rank IS NOT DISTINCT FROM 1 AS is_best,
        condition IS NOT DISTINCT FROM
-           min(condition) FILTER (contains(condition, 'DBS Off')) OVER (PARTITION BY patient_id, hand)
+           min(condition) FILTER (contains(condition, 'DBS Off'))
+           OVER (PARTITION BY patient_id, hand)
            AS is_pinned
 FROM changes c
 LEFT JOIN weights USING (patient_id, hand, attribute)

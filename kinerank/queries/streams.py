@@ -45,7 +45,9 @@ def stream_late_files(spark: SparkSession, tables: str, out: str | None = None)
     return replay(inputs["trials_raw"], job)
 
 
-def stream_recording_sessions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def stream_recording_sessions(
+    spark: SparkSession, tables: str, out: str | None = None
+) -> DataFrame:
     """Group each patient's trials into sessions, which merge when a late trial closes a gap."""
     inputs = Inputs(spark, tables)
     return replay(inputs["trials_raw"], RecordingSessions(spark, inputs.output_folder(out)))

@@ -94,7 +94,8 @@ def _draw_view(page: Page, left: float, gutter: float, view: dict) -> None:
     if view["best_row"]:
         low = _GRID_TOP + view["best_row"] * _CELL
         high = low - _CELL
-        page.line([(start, low), (start, high), (end, high), (end, low), (start - 1, low)], _GOLD, 2)
+        frame = [(start, low), (start, high), (end, high), (end, low), (start - 1, low)]
+        page.line(frame, _GOLD, 2)
         page.text(end + 5, high + 12, "best", _LABEL_SIZE)
 
 

@@ -25,33 +25,31 @@ class Page:
 
     def fill(self, x: float, y: float, width: float, height: float, color: Color) -> None:
         """Paint a rectangle."""
-        self._commands.append("%.3f %.3f %.3f rg %.1f %.1f %.1f %.1f re f" % (*color, x, y, width, height))
+        self._commands.append(f"{_rgb(color)} rg {x:.1f} {y:.1f} {width:.1f} {height:.1f} re f")
 
     def line(self, points: list[tuple[float, float]], color: Color, weight: float = 1) -> None:
         """Join the points."""
         path = " ".join(f"{x:.1f} {y:.1f} {'l' if i else 'm'}" for i, (x, y) in enumerate(points))
-        self._commands.append("%.3f %.3f %.3f RG %.1f w %s S" % (*color, weight, path))
+        self._commands.append(f"{_rgb(color)} RG {weight:.1f} w {path} S")
 
     def text(
         self, x: float, y: float, text: str, size: float, color: Color = INK, down: bool = False
     ) -> None:
         """Write from a point on the baseline, to the right or ``down``."""
         turn = "0 1 1 0" if down else "1 0 0 -1"
-        self._commands.append(
-            "%.3f %.3f %.3f rg BT /F %.1f Tf %s %.1f %.1f Tm <%s> Tj ET"
-            % (*color, size, turn, x, y, _encoded(text).hex())
-        )
+        place = f"/F {size:.1f} Tf {turn} {x:.1f} {y:.1f} Tm"
+        self._commands.append(f"{_rgb(color)} rg BT {place} <{_encoded(text).hex()}> Tj ET")
 
     def to_pdf(self) -> bytes:
         """The finished document."""
-        content = zlib.compress("\n".join(self._commands).encode())
+        drawn = zlib.compress("\n".join(self._commands).encode())
         objects = [
             b"<< /Type /Catalog /Pages 2 0 R >>",
             b"<< /Type /Pages /Kids [3 0 R] /Count 1 >>",
             b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 %.1f %.1f] /Contents 5 0 R"
             b" /Resources << /Font << /F 4 0 R >> >> >>" % (self.width, self.height),
             b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
-            b"<< /Length %d /Filter /FlateDecode >>\nstream\n%b\nendstream" % (len(content), content),
+            b"<< /Length %d /Filter /FlateDecode >>\nstream\n%b\nendstream" % (len(drawn), drawn),
         ]
         body, index = b"%PDF-1.4\n", b"0000000000 65535 f \n"
         for number, definition in enumerate(objects, start=1):
@@ -62,6 +60,10 @@ class Page:
         return body + b"xref\n0 %d\n" % size + index + trailer + b"%%EOF\n"
 
 
+def _rgb(color: Color) -> str:
+    return "{:.3f} {:.3f} {:.3f}".format(*color)
+
+
 def _encoded(text: str) -> bytes:
     """The built-in font is Western European; other characters appear as their code points."""
     return text.encode("cp1252", errors="backslashreplace")

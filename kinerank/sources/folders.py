@@ -44,7 +44,8 @@ class FolderTree:
     def read_files(self, files: DataFrame) -> DataFrame:
         """Add each listed file's ``csv_text``, null if it is not UTF-8 or not readable."""
         schema = "patient_id string, file_name string, content binary"
-        contents = flat_map_rows(spread(files.select(*TRIAL), *TRIAL), self._storage.read, schema)
+        paths = spread(files.select(*TRIAL), *TRIAL)
+        contents = flat_map_rows(paths, self._storage.read, schema, batch_rows=128)
         text = F.try_validate_utf8(F.col("content").cast("string"))
         return contents.select(*TRIAL, text.alias("csv_text"))
 

@@ -17,6 +17,8 @@ from kinerank.operators.population import with_site
 from kinerank.operators.skew import skew_safe_join
 from kinerank.streaming.job import StreamJob
 
+LATE_AFTER_HOURS = 24
+
 
 class FileIngest(StreamJob):
     """Validates a stream of trial files into a table of measurements and a quarantine."""
@@ -78,12 +80,11 @@ class DailyIntake(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         known = self.catalog.is_known(self.catalog.standard_name("attribute_raw"))
+        delay = F.unix_micros("arrived_at") - F.unix_micros("recorded_at")
         # Counting by patient first leaves the join one row per patient and day.
         by_patient = batch.groupBy("patient_id", utc_date("arrived_at").alias("arrival_day")).agg(
             F.count("*").alias("n_rows"),
-            F.expr("count_if(unix_micros(arrived_at) - unix_micros(recorded_at) > 24 * 3600e6)").alias(
-                "n_late"
-            ),
+            F.count_if(delay > LATE_AFTER_HOURS * 3600 * 10**6).alias("n_late"),
             F.count_if(labels.hand("file_name").isNull()).alias("n_no_hand"),
             (F.count("*") - F.count_if(is_number("value_raw"))).alias("n_no_value"),
             F.count_if(~known).alias("n_unknown"),
@@ -123,10 +124,9 @@ class LateUploadAlerts(StreamJob):
         unreported = late.where("arrived_at > processed_at").join(
             self.alerts.read(before=version), list(self._UPLOAD), "left_anti"
         )
-        alerts = label_settings(unreported)
-        self.alerts.commit(
-            alerts.withColumn("is_baseline", F.col("condition") == DEFAULT_BASELINE), version=version
-        )
+        is_baseline = F.col("condition") == DEFAULT_BASELINE
+        alerts = label_settings(unreported).withColumn("is_baseline", is_baseline)
+        self.alerts.commit(alerts, version=version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -79,7 +79,9 @@ class RankingReadiness(StreamJob):
             "first_arrivals", f"{unit}, condition string, arrived_at timestamp", SETTING
         )
         self.units = self.table(
-            "readiness", f"{unit}, baseline_at timestamp, n_candidates bigint, ready_at timestamp", UNIT
+            "readiness",
+            f"{unit}, baseline_at timestamp, n_candidates bigint, ready_at timestamp",
+            UNIT,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -16,16 +16,15 @@ from pyspark.sql.types import StructType
 # The helpers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-_ROWS_PER_BATCH = 10_000
-
 
 def flat_map_rows(
-    rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str
+    rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 4096
 ) -> DataFrame:
     """Call ``function`` on every row and return the tuples it yields as rows of ``schema``.
 
     Columns are passed as keyword arguments, arrays as NumPy arrays. This is meant for rows
-    that each stand for a block of work, such as a matrix of trials or a file.
+    that each stand for a block of work, such as a matrix of trials or a file. At most
+    ``batch_rows`` results are held at a time.
     """
     output = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
@@ -39,14 +38,14 @@ def flat_map_rows(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = results(batches)
-        while block := list(islice(pending, _ROWS_PER_BATCH)):
+        while block := list(islice(pending, batch_rows)):
             yield pa.record_batch([list(column) for column in zip(*block)], schema=arrow_schema)
 
     return rows.mapInArrow(run, output)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A model's few fitted rows as a DataFrame, sent as Arrow so that no Python worker is needed."""
+    """A few local rows as a DataFrame, sent as Arrow so that no Python worker is needed."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

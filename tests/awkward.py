@@ -44,7 +44,7 @@ BROKEN_FILES = [
     None,
     "",
     "\n\r\n",
-    "﻿",
+    "\ufeff",
     "Attribute,Value\n",
     "attribute,value\nrate,1\n",
     "Attribute, Value\nrate,1\n",
@@ -54,7 +54,7 @@ BROKEN_FILES = [
     '"Attribute,Value\nrate,1\n',
     "Attribute,Value\n1,2\n,3\n inf ,4\n",
     "Value,Attribute,Value\n1,rate,2\n3\n",
-    '﻿\r\n"Attribute","Value"\r\n"ra"te,1\r\n\r\n""\r\nx"y,"2"',
+    '\ufeff\r\n"Attribute","Value"\r\n"ra"te,1\r\n\r\n""\r\nx"y,"2"',
 ]
 
 
@@ -83,17 +83,16 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         texts[PATIENTS[0], name] = "Attribute,Value\nrate,3\n"
 
     labels = [None, "", "Med On - DBS Off", "Med On - DBS Off", "Med Off - DBS Off", "med on"]
+    sites, skips = ["A", "A", "B", "unknown", None], [None, False, False, True]
     elements = [0.0, 0.0, 1.0, -2.0, 3.5] * 4 + [None, math.nan, math.inf]
     vectors = [None, [], [0.0, 0.0]] + [rng.choices(elements, k=2) for _ in range(9)]
     return {
         "trials_raw": rows + rng.sample(rows, 200),
         "trial_files": [(i, *path, text, moment()) for i, (path, text) in enumerate(texts.items())],
-        "patient_folders": [
-            (patient, rng.choice(["A", "A", "B", "unknown", None]), START) for patient in PATIENTS[2:]
-        ],
+        "patient_folders": [(patient, rng.choice(sites), START) for patient in PATIENTS[2:]],
         "processed_patients": [(patient, moment()) for patient in [*PATIENTS[::2], "gone"]],
         "baseline_overrides": [
-            (i, rng.choice(PATIENTS), rng.choice(labels), rng.choice([None, False, False, True]), time)
+            (i, rng.choice(PATIENTS), rng.choice(labels), rng.choice(skips), time)
             for i, time in enumerate(rng.choices([START, START + timedelta(1)], k=40))
         ],
         "cohort_metrics": [
@@ -169,4 +168,4 @@ def _csv(rng: random.Random, lines: list[tuple]) -> str:
     )
     for record in [("Attribute", "Value"), *lines]:
         writer.writerow([(*record, "")[column] for column in order])
-    return rng.choice(["", "", "﻿", "\n"]) + text.getvalue()
+    return rng.choice(["", "", "\ufeff", "\n"]) + text.getvalue()

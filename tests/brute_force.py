@@ -43,10 +43,10 @@ def ranking(means, baseline=DEFAULT_BASELINE, shrinkage=0.1, only=None) -> list[
         attribute: (1 - shrinkage) * spread / sum(spreads.values()) + shrinkage / len(spreads)
         for attribute, spread in spreads.items()
     }
-    scores = {
-        condition: sum(w * gain[a] for a, w in weights.items()) if set(weights) <= set(gain) else None
-        for condition, gain in gains.items()
-    }
+    scores = dict.fromkeys(gains)
+    for condition, gain in gains.items():
+        if set(weights) <= set(gain):
+            scores[condition] = sum(weight * gain[name] for name, weight in weights.items())
     return sorted(scores.items(), key=_standing)
 
 

@@ -27,7 +27,7 @@ def deliver(root: Path, patient: str, trials: dict, hand: str = "Right") -> str:
 
 def snapshot(folder: Path) -> dict:
     files = (path for path in folder.rglob("*") if path.is_file())
-    return {path.relative_to(folder): (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
+    return {f.relative_to(folder): (f.read_bytes(), f.stat().st_mtime_ns) for f in files}
 
 
 def contents(folder: Path) -> dict:
@@ -73,7 +73,7 @@ def test_results_are_read_back_exactly_by_any_reader(spark, unbroken):
     assert tuples(output.results(ODD_ID).where("output_name = 'optimal_effect'")) == expected
     assert tuples(spark.read.csv(str(path), RESULT_SCHEMA, header=True, escape='"')) == expected
     assert list(pd.read_csv(path).itertuples(index=False)) == expected
-    assert tuples(output.results("001", "Left")["patient_id", "hand"].distinct()) == [("001", "Left")]
+    assert set(tuples(output.results("001", "Left"), "patient_id", "hand")) == {("001", "Left")}
     cells = output.report_cells("001").groupBy("view_name").count()
     assert tuples(cells) == [("clinical", 3), ("engineering", 6)]
 
@@ -96,7 +96,9 @@ def test_a_repeated_run_writes_nothing(spark, data, unbroken):
 
 
 @pytest.mark.parametrize("fatal_commit", [1, 4], ids=["after the files", "before the last record"])
-def test_a_stopped_run_is_finished_by_the_next(spark, data, unbroken, tmp_path, monkeypatch, fatal_commit):
+def test_a_stopped_run_is_finished_by_the_next(
+    spark, data, unbroken, tmp_path, monkeypatch, fatal_commit
+):
     commit, calls = VersionedTable.commit, []
 
     def failing_commit(table, *args, **kwargs):
@@ -134,8 +136,8 @@ def test_overwriting_leaves_nothing_of_a_patients_old_results(spark, data, tmp_p
 
 def test_the_command_line_takes_a_file_of_choices(spark, data, tmp_path, capsys):
     choices = tmp_path / "choices.csv"
-    lines = ["skip_patient,patient_id,baseline", "true,001,", ",001,Med On - DBS Off", f"true,{ODD_ID},"]
-    choices.write_text("\n".join(lines), encoding="utf-8")
+    lines = ["true,001,", ",001,Med On - DBS Off", f"true,{ODD_ID},"]
+    choices.write_text("\n".join(["skip_patient,patient_id,baseline", *lines]), encoding="utf-8")
     out = tmp_path / "out"
     assert main(["batch", data, str(out), "--choices", str(choices), "--no-pdf"], spark) == 0
     assert "broken_Left.csv" in capsys.readouterr().out
@@ -158,6 +160,7 @@ def test_the_other_commands(spark, data, awkward_tables, tmp_path, capsys):
     assert "Med Off - DBS On - Pr2" in capsys.readouterr().out
     assert main(["ingest", data, str(tmp_path / "table")], spark) == 0
     assert "26 measurements; set 1 files aside" in capsys.readouterr().out
-    assert main(["query", "tucker_congruence", awkward_tables, "--save", str(tmp_path / "q")], spark) == 0
+    query = ["query", "tucker_congruence", awkward_tables]
+    assert main([*query, "--save", str(tmp_path / "q")], spark) == 0
     assert len(pd.read_parquet(tmp_path / "q")) == 80
-    assert main(["query", "tucker_congruence", awkward_tables, "--out", str(tmp_path)], spark) == 1
+    assert main([*query, "--out", str(tmp_path)], spark) == 1

@@ -32,8 +32,8 @@ def values_of(spark, samples):
         for name, sample in samples.items()
         for number, value in enumerate(sample)
     ]
-    schema = "metric_name string, hand string, attribute_name string, patient_id string, value double"
-    return small_table(spark, rows, schema)
+    group = "metric_name string, hand string, attribute_name string"
+    return small_table(spark, rows, f"{group}, patient_id string, value double")
 
 
 def by_attribute(rows):
@@ -141,9 +141,9 @@ def test_sketched_counts_are_close_in_every_period(spark, request, folder):
     exact = (
         pd.concat(rows.assign(period=period) for period in (month, month.str[:4], "ALL"))
         .groupby(["condition", "period"])
-        .agg(rows=("trial", "size"), patients=("patient_id", "nunique"), trials=("trial", "nunique"))
+        .agg({"hand": "size", "patient_id": "nunique", "trial": "nunique"})
     )
     counts = QUERIES["approx_cohort_counts"](spark, tables).collect()
-    assert {row[:2]: row.n_rows for row in counts} == exact.rows.to_dict()
+    assert {row[:2]: row.n_rows for row in counts} == exact.hand.to_dict()
     for row in counts:
         assert row[3:] == pytest.approx(tuple(exact.loc[row[:2]])[1:], rel=0.05, abs=2)

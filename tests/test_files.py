@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kinerank.functions import csv_text
 from kinerank.operators import files
@@ -32,7 +31,7 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
         ("sub/deep.csv", SOUND, "ignored"),
         (".hidden.csv", None, "ignored"),
         ("a.csv", None, "unreadable"),
-        ("a.csv", "﻿\r\n\n", "unreadable"),
+        ("a.csv", "\ufeff\r\n\n", "unreadable"),
         ("a.csv", "attribute,value\n1,2,3\n", "missing_columns"),
         ("a.csv", "Attribute,Value \nrate,2\n", "missing_columns"),
         ("a.csv", '"Attribute,Value\nrate,2\n', "missing_columns"),
@@ -48,7 +47,7 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
 
 def test_cells_are_found_by_each_files_own_header(spark):
     texts = [
-        '﻿,Value,Attribute,Value\r\n0, 1 ,"a,\r\n""b""",9\r\n\r\n1,2\r\n',
+        '\ufeff,Value,Attribute,Value\r\n0, 1 ,"a,\r\n""b""",9\r\n\r\n1,2\r\n',
         "Attribute,Value\nrate\nrate,\n",
     ]
     lines = files.read_trials(validated(spark, [("a.csv", text) for text in texts]))
@@ -84,9 +83,9 @@ def test_splitting_agrees_with_the_standard_library(spark, rng):
 def test_records_survive_a_round_trip(spark):
     schema = "name string, value double, flag boolean"
     rows = [(' "a",\r\nb\r', 0.1 + 0.2, True), (" 007 ", float("-inf"), None), ("é", 5e-324, False)]
-    written = small_table(spark, rows, schema).select(csv_text.to_record(StructType.fromDDL(schema)))
-    cells = written.select(csv_text.fields(written[0]).alias("cells"))
-    assert cells.select(*csv_text.from_fields("cells", StructType.fromDDL(schema))).collect() == rows
+    table = small_table(spark, rows, schema)
+    cells = table.select(csv_text.fields(csv_text.to_record(table.schema)).alias("cells"))
+    assert cells.select(*csv_text.from_fields("cells", table.schema)).collect() == rows
 
 
 def test_a_folder_tree_is_loaded_with_its_names_intact(spark, tmp_path):

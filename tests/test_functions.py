@@ -33,7 +33,7 @@ def test_file_names_give_condition_hand_and_key(spark):
         "DBS_On_Apr2024_Pr1_Right.csv": ("Med Off - DBS On - pr2024", "Right", 2024),
         "DBS_On_Level2.5_Wright.csv": ("Med Off - DBS On - Level2", "Right", 2),
         "Med_Off_DBS_On_Pr1.csv": ("Med Off - DBS On - Pr1", None, 1),
-        "dbſ_on_med on_pr٣_RİGHT.csv": ("Med Off - DBS Off", None, 0),
+        "dbſ_on_med\u00a0on_pr٣_RİGHT.csv": ("Med Off - DBS Off", None, 0),
         f"dbson_pr{'9' * 30}.csv": (f"Med Off - DBS On - pr{'9' * 30}", None, 2**63 - 1),
         f"dbson_pr{'0' * 30}5.csv": (f"Med Off - DBS On - pr{'0' * 30}5", None, 5),
     }
@@ -55,8 +55,8 @@ def test_programs_have_one_standard_spelling(spark):
 def test_only_decimals_and_infinities_are_numbers(spark):
     expected = {" 1.5 ": 1.5, "1e3": 1e3, "5.": 5, "-.5": -0.5, "\v2\f\n": 2, "1e999": math.inf}
     expected |= {"inf": math.inf, "\t-INFINITY\n": -math.inf, "+Inf": math.inf}
-    refused = ["", "NA", "NaN", "1,5", "1d", "3f", "0x1p3", "1_0", ".", "1e", "١", "1\0", "infin", None]
-    expected |= dict.fromkeys(refused)
+    refused = ["", "NA", "NaN", "1,5", "1d", "3f", "0x1p3", "1_0", ".", "1e", "١", "1\0", "infin"]
+    expected |= dict.fromkeys([*refused, None])
     assert applied(spark, expected, parse_number("x")) == expected
 
 
@@ -75,7 +75,8 @@ def test_aliases_ignore_case_but_not_padding(spark):
 def test_an_attribute_may_have_several_aliases(spark):
     catalog = Catalog(Attribute(alias, 'It\'s "x"', "lower", "X") for alias in ("a", "ä\\"))
     assert catalog.names == ('It\'s "x"',)
-    assert set(applied(spark, ["A", "Ä\\"], catalog.standard_name("x")).values()) == {*catalog.names}
+    expected = dict.fromkeys(["A", "Ä\\"], catalog.names[0])
+    assert applied(spark, expected, catalog.standard_name("x")) == expected
 
 
 def test_the_built_in_catalog_equals_the_table(spark, cohort_tables):
@@ -85,7 +86,7 @@ def test_the_built_in_catalog_equals_the_table(spark, cohort_tables):
 
 def test_an_oversized_catalog_is_refused(spark):
     names = ("alias_name", "attribute_name", "better_when", "display_name", "catalog_pos")
-    table = spark.range(MAX_CATALOG_ROWS + 1).withColumns(dict.fromkeys(names, F.expr("string(id)")))
+    table = spark.range(MAX_CATALOG_ROWS + 1).selectExpr(*(f"string(id) AS {n}" for n in names))
     with pytest.raises(ValueError, match="more than"):
         Catalog.from_table(table)
 

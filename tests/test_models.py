@@ -58,7 +58,8 @@ def test_component_congruence_equals_that_of_the_correlation_matrices(spark, tab
     matrix = changes.pivot(index=["condition", *UNIT], columns="attribute", values="improvement")
     matrix = matrix[np.isfinite(matrix).all(axis=1)]
     condition = matrix.index.get_level_values("condition")
-    sets = matrix[condition.str.startswith("Med Off - DBS On")], matrix[condition == "Med On - DBS Off"]
+    therapies = condition.str.startswith("Med Off - DBS On"), condition == "Med On - DBS Off"
+    sets = [matrix[chosen] for chosen in therapies]
     first, second = (np.linalg.svd(observations.corr())[2] for observations in sets)
     assert tuples(QUERIES["component_congruence"](spark, tables)) == [
         pytest.approx((i + 1, j + 1, abs(first[i] @ second[j]), *map(len, sets)), abs=1e-7)
@@ -109,7 +110,8 @@ def test_phenotypes_are_tight_stable_and_written(spark, tables, tmp_path):
     found = members.toPandas().set_index(UNIT).loc[matrix.index]
     means, points = matrix.groupby(found.phenotype).mean(), matrix.to_numpy()
     distances = np.linalg.norm(points[:, None] - means.to_numpy(), axis=2)
-    assert found.distance.to_numpy() == pytest.approx(distances[range(len(found)), found.phenotype - 1])
+    to_own_mean = distances[range(len(found)), found.phenotype - 1]
+    assert found.distance.to_numpy() == pytest.approx(to_own_mean)
     assert (distances.argmin(axis=1) + 1 == found.phenotype).mean() >= 0.98
     assert list(means.index) == [1, 2, 3, 4]
     assert found.groupby("phenotype").size().is_monotonic_decreasing
@@ -186,7 +188,8 @@ def test_awkward_rows_all_get_a_finite_prediction(spark, awkward_tables):
     }
     for (name, prediction), keys in expected.items():
         found = QUERIES[name](spark, awkward_tables).toPandas()
-        assert sorted(map(tuple, found[keys.columns].values)) == sorted(set(map(tuple, keys.values)))
+        found_keys = sorted(map(tuple, found[keys.columns].values))
+        assert found_keys == sorted(set(map(tuple, keys.values)))
         assert np.isfinite(found[prediction]).all()
         assert (found.groupby("patient_id").fold.nunique() == 1).all()
 
@@ -221,7 +224,8 @@ def test_a_folds_own_scores_do_not_reach_its_predictions(spark, awkward_tables):
 
 def test_a_cell_does_not_reach_its_own_estimate(spark, awkward_tables):
     def predict(rows, catalog):
-        return predictions.impute_missing_means(analyze_measurements(rows, catalog).matrices, catalog)
+        matrices = analyze_measurements(rows, catalog).matrices
+        return predictions.impute_missing_means(matrices, catalog)
 
     cells = "attribute = 'MeanSpeed' AND condition = 'Med Off - DBS Off'"
     both = predicted_twice(Inputs(spark, awkward_tables), predict, "value", cells, "value * 1.5")

@@ -25,7 +25,7 @@ def vectors(count, seed=0):
 
 
 def profiles_of(spark, matrix, hand="Left"):
-    rows = [(f"{number:05d}", hand, f"c{number}", row) for number, row in enumerate(matrix.tolist())]
+    rows = [(f"{i:05d}", hand, f"c{i}", row) for i, row in enumerate(matrix.tolist())]
     return small_table(spark, rows, PROFILES)
 
 
@@ -80,13 +80,13 @@ def test_direct_links_through_large_and_small_circles(spark):
     circles = [set(rng.sample(patients, size)) for size in [120, 90, 40, 40, 17, 16, *[2, 3] * 30]]
     circles += [circles[2], *({"hub", patient} for patient in patients[:50]), {"x", "y"}]
     rows = [(n, len(circle), patient) for n, circle in enumerate(circles) for patient in circle]
-    duplicates = small_table(
-        spark, [*rows, *rows[:9], (-1, 1, "alone")], "first_file_id int, n_patients int, patient_id string"
-    )
+    schema = "first_file_id int, n_patients int, patient_id string"
+    duplicates = small_table(spark, [*rows, *rows[:9], (-1, 1, "alone")], schema)
     linked = defaultdict(set)
     for circle in circles:
         for patient in circle:
             linked[patient] |= circle - {patient}
     groups = linked_patient_folders(duplicates)
-    assert tuples(groups, "patient_id", "n_linked") == sorted((p, len(o)) for p, o in linked.items())
+    expected = sorted((patient, len(others)) for patient, others in linked.items())
+    assert tuples(groups, "patient_id", "n_linked") == expected
     assert tuples(groups.where("group_id = 'x'")) == [("x", "x", 2, 1), ("y", "x", 2, 1)]

@@ -30,7 +30,15 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["best_setting", "optimal_effect", "clinical_view", "hand_congruence", "leave_one_attribute_out"]
+    "name",
+    [
+        "best_setting",
+        "optimal_effect",
+        "clinical_view",
+        "hand_congruence",
+        "leave_one_attribute_out",
+        "shrinkage_sensitivity",
+    ],
 )
 def test_scoring_scans_once_and_shuffles_only_tallies(spark, awkward_tables, plan, name):
     text = plan(QUERIES[name](spark, awkward_tables))
@@ -52,7 +60,7 @@ def test_files_are_parsed_once_and_without_a_shuffle(spark, awkward_tables, plan
     assert "Exchange" not in text
 
 
-def test_a_hot_key_is_split_even_before_an_aggregate_on_it(skewed, configure, many_partitions, plan):
+def test_a_hot_key_is_split_even_before_an_aggregate(skewed, configure, many_partitions, plan):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -46,7 +46,11 @@ def win_shares(settings, resamples):
 
 def test_chances_of_being_best_match_all_possible_resamples(spark):
     hands = {
-        "close": {"base": [(1, 2), (2, 1)], "Pr1": [(5, 1), (3, 2), (4, 4, 9)], "Pr2": [(4, 1), (5, 3)]},
+        "close": {
+            "base": [(1, 2), (2, 1)],
+            "Pr1": [(5, 1), (3, 2), (4, 4, 9)],
+            "Pr2": [(4, 1), (5, 3)],
+        },
         "gaps": {"base": [(1, 1), (None,)], "Pr1": [(9,), (2, 3)], "Pr2": [(4, 1), (math.inf, 2)]},
         "tied": {"base": [(1,)], "Pr10": [(2,), (3,)], "Pr2": [(2,), (3,)], "Pr3": [(0,)]},
         "single": {"base": [(1,)], "Pr1": [(2,)], "Pr2": [(3,)]},
@@ -70,7 +74,8 @@ def test_a_setting_with_many_trials_is_resampled_in_chunks(spark, many_partition
         noise = [rng.gauss(0, 1) for _ in range(count // 2)]
         return [(mean + sign * value,) for value in noise for sign in (1, -1)]
 
-    settings = {"base": trials(4, 0), "Pr1": trials(420, 3), "Pr2": trials(450, 3.03), "Pr3": trials(20, 2.9)}
+    designs = {"base": (4, 0), "Pr1": (420, 3), "Pr2": (450, 3.03), "Pr3": (20, 2.9)}
+    settings = {setting: trials(*design) for setting, design in designs.items()}
     measurements = rows_of(spark, {"home": settings})
     chances = scenarios.bootstrap_best_setting(
         measurements, STANDARD_CATALOG, resamples=400, chunk_size=64

@@ -103,7 +103,11 @@ def test_the_effect_covers_all_attributes_and_keeps_its_sign(analysis):
 def test_every_reason_for_having_no_ranking(spark, measurements):
     overrides = small_table(
         spark,
-        [(1, "all worse", None, True, 0), (3, "normal", None, None, 0), (2, "normal", "x", True, 0)],
+        [
+            (1, "all worse", None, True, 0),
+            (3, "normal", None, None, 0),
+            (2, "normal", "superseded", True, 0),
+        ],
         "override_id int, patient_id string, baseline string, skip_patient boolean, entered_at int",
     )
     patients = small_table(spark, [(case,) for case in [*CASES, "no files"]], "patient_id string")
@@ -140,7 +144,8 @@ def test_view_layouts(analysis):
     assert layout("infinite", "engineering")[2] == {math.inf}
     assert layout("infinite", "clinical")[2] == {3}
     assert layout("one candidate", "engineering") == (["Pr1"], shown[:1], {views.FLAT_COLOR_LIMIT})
-    assert layout("one candidate", "clinical") == layout("no baseline", "engineering") == ([], [], set())
+    assert layout("one candidate", "clinical") == ([], [], set())
+    assert layout("no baseline", "engineering") == ([], [], set())
 
 
 def test_one_hand_can_be_selected(measurements):
@@ -157,21 +162,22 @@ def test_weights_sum_to_one_and_full_shrinkage_makes_them_equal(spark, awkward_t
     measurements = Inputs(spark, awkward_tables).measurements()
     for shrinkage, figure in ((0.1, "sum(weight)"), (1, "max(weight) * count(*)")):
         weights = analyze_measurements(measurements, shrinkage=shrinkage).weights
-        totals = [row[-1] for row in weights.groupBy("patient_id", "hand").agg(F.expr(figure)).collect()]
+        units = weights.groupBy("patient_id", "hand").agg(F.expr(figure))
+        totals = [row[-1] for row in units.collect()]
         assert totals and totals == pytest.approx([1] * len(totals))
 
 
 def test_scores_scale_with_the_values_and_ignore_offsets(measurements, analysis):
     offset = STANDARD_CATALOG.position("attribute") * 100
-    moved = analyze_measurements(measurements.withColumn("value", F.col("value") * 3 + offset)).ranking
-    assert_same_rows(moved, analysis.ranking.withColumn("score", F.col("score") * 3).toArrow())
+    moved = analyze_measurements(measurements.withColumn("value", F.col("value") * 3 + offset))
+    assert_same_rows(moved.ranking, analysis.ranking.withColumn("score", F.col("score") * 3))
 
 
 @settings(max_examples=4, deadline=None, database=None)
 @given(st.randoms(use_true_random=True), st.floats(0, 1), st.sampled_from(["base", "Pr2"]))
 def test_random_hands_rank_as_by_brute_force(spark, rng, shrinkage, baseline):
     conditions = [label(setting) for setting in ("base", "Pr1", "Pr2", "Pr10", "pr02", MEDICATED)]
-    values = [1.0, 2.0, 3.0, -4.5] * 8 + [None, math.inf, -math.inf]
+    values = [1.0, 2.0, 3.0, -4.5] * 8 + [None, math.nan, math.inf, -math.inf]
     hands = {
         f"{number:03d}": [
             (rng.choice(conditions), rng.choice(ATTRIBUTES[:3]), rng.choice(values))

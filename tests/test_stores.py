@@ -61,7 +61,9 @@ def test_replayed_versions_count_once(spark, tmp_path, rows, monkeypatch, key, i
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
 
 
-def test_a_stopped_or_repeated_merge_gives_the_same_store(spark, awkward_tables, tmp_path, monkeypatch):
+def test_a_stopped_or_repeated_merge_gives_the_same_store(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
     tables, store = Tables(spark, awkward_tables), TrialStore(spark, str(tmp_path))
     store.merge_files(tables["trial_files"])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -72,7 +74,9 @@ def test_a_stopped_or_repeated_merge_gives_the_same_store(spark, awkward_tables,
     assert_same_rows(store.read(), defined_rows(awkward_tables, "merge_trial_files"))
 
 
-def test_a_refresh_survives_a_stop_and_then_finds_nobody(spark, awkward_tables, tmp_path, monkeypatch):
+def test_a_refresh_survives_a_stop_and_then_finds_nobody(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
     tables = Tables(spark, awkward_tables)
     store, trials = BestSettingStore(spark, str(tmp_path), tables.catalog), tables["trials_raw"]
     store.restore(trials, tables["processed_patients"])
