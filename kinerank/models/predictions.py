@@ -38,7 +38,10 @@ class Predictions(NamedTuple):
 
 
 def stimulation_state_classifier(trial_rows: DataFrame, catalog: Catalog) -> Predictions:
-    """The chance ``p_on`` that a trial was stimulated, by comparison with the hand's others."""
+    """The chance ``p_on`` that a trial was stimulated, by comparison with the hand's others.
+
+    The evaluation gives the area under the ROC curve over ``all`` trials and for each fold.
+    """
     vectors = trial_vectors(trial_rows, catalog).select(*UNIT, "file_name", "dbs_state", "means")
     trials = _with_usual_levels(vectors, catalog)
     labelled = F.array_append("deviations", F.expr("double(dbs_state = 'DBS On')"))
@@ -50,8 +53,9 @@ def stimulation_state_classifier(trial_rows: DataFrame, catalog: Catalog) -> Pre
     # Mann and Whitney: the area follows from the mean ranks of the two classes.
     area = """0.5 + (avg(IF(dbs_state = 'DBS On', percentile, NULL))
                      - avg(IF(dbs_state = 'DBS On', NULL, percentile))) / 100 AS area_under_roc"""
-    ranked = with_percentiles(rows, [], "p_on", *TRIAL)
-    return Predictions(rows, ranked.selectExpr("count(*) AS n_trials", area))
+    scopes = rows.withColumn("scope", F.expr("explode(array('all', 'fold ' || fold))"))
+    ranked = with_percentiles(scopes, ["scope"], "p_on", *TRIAL).groupBy("scope")
+    return Predictions(rows, ranked.agg(F.count("*").alias("n_trials"), F.expr(area)))
 
 
 def predict_best_score(ranked: DataFrame, catalog: Catalog) -> Predictions:

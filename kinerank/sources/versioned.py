@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinerank.sources.paths import list_names, touch
+from kinerank.tasks import small_table
 
 SNAPSHOT_INTERVAL = 32
 """After this many changes the table is written whole, so readers never open more folders."""
@@ -105,8 +106,10 @@ class VersionedTable:
         return folder
 
     def _load(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
-        rows = reader.parquet(*folders) if folders else reader.parquet().limit(0)
+        schema = f"{self.schema}, _deleted boolean, _version bigint"
+        if not folders:
+            return small_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*folders)
         return rows if only is None else rows.join(only, only.columns, "left_semi")
 
     def _live(self, rows: DataFrame) -> DataFrame:

@@ -148,7 +148,8 @@ def test_the_classifier_separates_held_out_trials(spark, cohort_tables, tmp_path
     area = (np.sign(np.subtract.outer(found.p_on[is_on].values, found.p_on[~is_on].values)) + 1) / 2
     assert area.mean() >= 0.75
     assert found.p_on.mean() == pytest.approx(is_on.mean(), abs=0.03)
-    assert pd.read_parquet(tmp_path / "evaluation").area_under_roc[0] == pytest.approx(area.mean())
+    reported = pd.read_parquet(tmp_path / "evaluation").set_index("scope").area_under_roc
+    assert reported["all"] == pytest.approx(area.mean()) and len(reported) == 6
 
 
 def test_the_predicted_benefit_beats_the_median(spark, cohort_tables, tmp_path):
