@@ -1,13 +1,14 @@
 """Find the patients whose same hand responds most alike, by the congruence of their profiles.
 
 Profiles are packed into blocks of bounded size. Two blocks are compared in one matrix product,
-from which only each profile's best few matches become rows.
+from which only each profile's best few matches become rows. The searches differ in how they choose
+the blocks that a profile has to meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from kinerank.functions.numbers import DECIMALS, comparable
 from kinerank.keys import UNIT
 from kinerank.operators.ordering import with_positions
-from kinerank.operators.skew import with_chunks
+from kinerank.operators.skew import skew_safe_join, with_chunks
 from kinerank.scratch import materialize
 from kinerank.tasks import flat_map_rows, spread, to_arrays, to_matrix
 
@@ -27,7 +28,13 @@ ORDERS_PER_PASS = 8
 SIGNATURE_BITS = 48
 
 MAX_FOUND_ONCE = 0.1
-"""The search goes on while more than this share of the best matches were met only once."""
+"""The approximate search goes on while more than this share of its matches were met only once."""
+
+_CLINIC = ("site_code", "hand")
+_CELL = (*_CLINIC, "cell")
+
+# Keeps rounding errors and near ties on the safe side of a bound.
+_SLACK = 1e-6
 
 
 def similar_patients_in_site(
@@ -35,17 +42,15 @@ def similar_patients_in_site(
 ) -> DataFrame:
     """Each profile's exact ``k`` nearest neighbours in its clinic, with their best setting.
 
-    Most clinics are a single block. A larger one is cut up, and its pairs of blocks are spread
-    over the cluster.
+    Most clinics are a single block. A larger one is searched by cells.
     """
-    group = ("site_code", "hand")
     sites = folders.where("site_code IS NOT NULL").select("patient_id", "site_code")
-    located = with_chunks(profiles.join(sites, "patient_id"), group, "patient_id", block_size)
-    blocks = _blocks(located, *group, "chunk")
-    tiles = blocks.withColumnsRenamed({"chunk": "other_chunk", "block": "others"}).join(
-        blocks, list(group)
-    )
-    matches = _best_matches(spread(tiles, *group, "chunk", "other_chunk"), k)
+    located = profiles.select(*UNIT, "condition", "z_scores").join(sites, "patient_id")
+    members = materialize(with_chunks(located, _CLINIC, "patient_id", block_size // 2))
+    is_large = F.col("group_size") > block_size
+    matches = _best_matches(_with_itself(_blocks(members.where(~is_large), *_CLINIC)), k)
+    if not members.where(is_large).isEmpty():
+        matches = matches.union(_search_by_cells(members.where(is_large), k, block_size))
     return _top(matches, k).select(*UNIT, "rank", "neighbor_id", "phi", "neighbor_condition")
 
 
@@ -58,30 +63,94 @@ def approx_similar_patients(
     in the same stretch of such an order are compared. Matches that several independent orders
     agree on leave few undiscovered, so orders are added until that holds for nearly all of them.
     """
+    keys = ("hand", "order", "stretch")
+    # Stretches of equal length, so that the last one also has enough neighbours to offer.
+    stretch = F.expr(f"position * ceil(n_values / {block_size}) DIV n_values")
     best = None
     for seed in count():
         signatures = F.posexplode(_signatures("z_scores", seed)).alias("order", "signature")
-        ordered = with_positions(
-            profiles.select(*UNIT, "condition", "z_scores", signatures),
-            ("hand", "order"),
-            "signature",
-            "patient_id",
-        )
-        # Stretches of equal length, so that the last one also has enough neighbours to offer.
-        stretch = f"position * ceil(n_values / {block_size}) DIV n_values"
-        keys = ("hand", "order", "stretch")
-        blocks = _blocks(spread(ordered.withColumn("stretch", F.expr(stretch)), *keys), *keys)
-        matches = _best_matches(blocks.withColumn("others", F.col("block")), k).selectExpr(
-            *UNIT, "neighbor_id", "phi", "1 AS times_found"
+        signed = profiles.select(*UNIT, "condition", "z_scores", signatures)
+        ordered = with_positions(signed, ("hand", "order"), "signature", "patient_id")
+        blocks = _blocks(ordered.withColumn("stretch", stretch), *keys)
+        origin = F.col("order") + seed * ORDERS_PER_PASS
+        matches = _best_matches(_with_itself(blocks), k, origin).selectExpr(
+            *UNIT, "neighbor_id", "phi", "origin AS first_order", "origin AS last_order"
         )
         if best is not None:
             matches = matches.unionByName(best.drop("rank"))
-        merged = matches.groupBy(*UNIT, "neighbor_id").agg(
-            F.max("phi").alias("phi"), F.sum("times_found").alias("times_found")
-        )
-        best = materialize(_top(merged, k))
-        if (best.agg(F.expr("avg(int(times_found = 1))")).first()[0] or 0) <= MAX_FOUND_ONCE:
-            return best.drop("times_found")
+        best = materialize(_top(_merged(matches), k))
+        [found_once] = best.selectExpr("coalesce(avg(int(first_order = last_order)), 0)").first()
+        if found_once <= MAX_FOUND_ONCE:
+            return best.drop("first_order", "last_order")
+
+
+def _merged(matches: DataFrame) -> DataFrame:
+    """Each match once, with the first and last order that found it or an equally good one.
+
+    Among many equal profiles every order finds different ones, and those still agree.
+    """
+    distinct = matches.repartition(*UNIT).groupBy(*UNIT, "neighbor_id")
+    equally_good = Window.partitionBy(*UNIT, comparable("phi"))
+    return distinct.agg(
+        F.max("phi").alias("phi"),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+    ).withColumns(
+        {
+            "first_order": F.min("first_order").over(equally_good),
+            "last_order": F.max("last_order").over(equally_good),
+        }
+    )
+
+
+def _search_by_cells(members: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Exact matches in large clinics, without comparing everyone with everyone.
+
+    One profile of each chunk is a pivot, and its cell holds the profiles that are nearest to it.
+    A profile first learns from its own block how good its matches are at least. It then visits
+    only the cells whose border is close enough for a better match to lie behind it.
+    """
+
+    def visits(site_code, hand, cell, block, pivots) -> Iterator[tuple]:
+        directions, anchors = _directions(block), _directions(pivots)
+        phi = directions @ directions.T
+        np.fill_diagonal(phi, -1)
+        to_beat = np.partition(phi, -k, axis=1)[:, [-k]] if len(phi) > k else -1
+        normals = anchors[cell] - anchors
+        to_border = directions @ normals.T / np.linalg.norm(normals, axis=1).clip(min=_SLACK)
+        worthwhile = np.sqrt(1 - to_border.clip(0, 1) ** 2) >= to_beat - _SLACK
+        for target in np.flatnonzero(worthwhile.any(axis=0)):
+            going = worthwhile[:, target]
+            yield site_code, hand, target, (block["ids"][going], directions[going].ravel())
+
+    pivots = _blocks(_first(members, (*_CLINIC, "chunk"), F.xxhash64(*UNIT), 1), *_CLINIC)
+    pivots = materialize(pivots.withColumnRenamed("block", "pivots"))
+
+    def with_pivots(rows: DataFrame, *keys: str) -> DataFrame:
+        joined = skew_safe_join(_blocks(rows, *keys, "chunk"), pivots, _CLINIC)
+        return spread(joined, *keys, "chunk").drop("chunk")
+
+    cell = "site_code string, hand string, cell int"
+    in_cell = f"{cell}, patient_id string, condition string, z_scores array<double>"
+    placed = materialize(flat_map_rows(with_pivots(members, *_CLINIC), _place, in_cell))
+    visitors = flat_map_rows(
+        with_pivots(with_chunks(placed, _CELL, "patient_id", block_size), *_CELL),
+        visits,
+        f"{cell}, block struct<ids: array<string>, vectors: array<double>>",
+        batch_rows=128,
+    )
+    # Ties go to the lowest id, so no later one of many equal profiles can be anyone's neighbour.
+    eligible = _first(placed, (*_CELL, "z_scores"), F.col("patient_id"), k + 1)
+    hosts = _blocks(with_chunks(eligible, _CELL, "patient_id", block_size), *_CELL, "chunk")
+    meetings = skew_safe_join(visitors, hosts.withColumnRenamed("block", "others"), _CELL)
+    return _best_matches(meetings, k)
+
+
+def _place(site_code: str, hand: str, block: dict, pivots: dict) -> Iterator[tuple]:
+    cells = (_directions(block) @ _directions(pivots).T).argmax(axis=1)
+    vectors = block["vectors"].reshape(len(cells), -1)
+    for member in zip(cells, block["ids"], block["conditions"], vectors):
+        yield site_code, hand, *member
 
 
 def _signatures(vector: str, seed: int) -> Column:
@@ -99,16 +168,24 @@ def _signatures(vector: str, seed: int) -> Column:
 
 
 def _blocks(profiles: DataFrame, *keys: str) -> DataFrame:
+    """Pack each group's profiles into a ``block`` of flat arrays, sorted by patient."""
     members = "sort_array(collect_list(struct(patient_id, condition, z_scores))) AS members"
     block = """struct(members.patient_id AS ids, members.condition AS conditions,
                       flatten(members.z_scores) AS vectors) AS block"""
-    return profiles.groupBy(*keys).agg(F.expr(members)).selectExpr(*keys, block)
+    return spread(profiles, *keys).groupBy(*keys).agg(F.expr(members)).selectExpr(*keys, block)
 
 
-def _best_matches(tiles: DataFrame, k: int) -> DataFrame:
-    """For each member of a tile's ``block``, its ``k`` best matches among the ``others``."""
+def _with_itself(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("others", F.col("block"))
 
-    def match(hand: str, block: dict, others: dict) -> Iterator[tuple]:
+
+def _best_matches(meetings: DataFrame, k: int, origin: Column | int = 0) -> DataFrame:
+    """For each member of a row's ``block``, its ``k`` best matches among the ``others``.
+
+    Each match is marked with the row's ``origin``.
+    """
+
+    def match(hand: str, origin: int, block: dict, others: dict) -> Iterator[tuple]:
         phi = _directions(block) @ _directions(others).T
         merits = phi.round(DECIMALS)
         _, own_rows, own_columns = np.intersect1d(block["ids"], others["ids"], return_indices=True)
@@ -119,19 +196,16 @@ def _best_matches(tiles: DataFrame, k: int) -> DataFrame:
             columns = merits.argmax(axis=1)
             found = merits[rows, columns] > -np.inf
             at, to = rows[found], columns[found]
-            yield from zip(
-                block["ids"][at],
-                [hand] * len(at),
-                others["ids"][to],
-                phi[at, to].tolist(),
-                others["conditions"][to],
-            )
+            neighbors = others["ids"][to], others["conditions"][to], phi[at, to].tolist()
+            yield from zip(block["ids"][at], repeat(hand), repeat(int(origin)), *neighbors)
             merits[rows, columns] = -np.inf
 
     schema = (
-        "patient_id string, hand string, neighbor_id string, phi double, neighbor_condition string"
+        "patient_id string, hand string, origin int, neighbor_id string, "
+        "neighbor_condition string, phi double"
     )
-    return flat_map_rows(tiles.select("hand", "block", "others"), match, schema)
+    marked = meetings.select("hand", F.lit(origin).alias("origin"), "block", "others")
+    return flat_map_rows(marked, match, schema)
 
 
 def _directions(block: dict) -> np.ndarray:
@@ -141,6 +215,11 @@ def _directions(block: dict) -> np.ndarray:
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy(*UNIT).orderBy(comparable("phi").desc(), "neighbor_id")
-    ranked = matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.withColumn("rank", F.col("rank").cast("bigint"))
+    order = F.struct(0.0 - comparable("phi"), "neighbor_id")
+    return _first(matches, UNIT, order, k).withColumn("rank", F.col("rank").cast("bigint"))
+
+
+def _first(rows: DataFrame, keys: tuple[str, ...], order: Column, n: int) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``rank``. Spark trims before it shuffles."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= n)

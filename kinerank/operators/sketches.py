@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
@@ -17,7 +17,10 @@ QUANTILE_ACCURACY = 1000
 """An estimated quantile is off by at most one part in this many of its group."""
 
 SKETCH_PRECISION = 14
-"""The base-2 logarithm of a HyperLogLog sketch's size; this gives a standard error of 0.8%."""
+"""A theta sketch keeps the 2**14 smallest hashes: exact below that, a standard error of 0.8% above.
+
+Unlike that of HyperLogLog, its estimate does not depend on the order in which parts are merged.
+"""
 
 
 def usual_ranges(measurements: DataFrame, catalog: Catalog) -> DataFrame:
@@ -48,21 +51,25 @@ def monthly_sketches(rows: DataFrame) -> DataFrame:
         .groupBy("condition", month.alias("month"))
         .agg(
             F.sum("count").alias("n_rows"),
-            F.hll_sketch_agg(F.xxhash64("patient_id"), SKETCH_PRECISION).alias("patients"),
-            F.hll_sketch_agg(F.xxhash64(*TRIAL), SKETCH_PRECISION).alias("trials"),
+            F.theta_sketch_agg(F.xxhash64("patient_id"), SKETCH_PRECISION).alias("patients"),
+            F.theta_sketch_agg(F.xxhash64(*TRIAL), SKETCH_PRECISION).alias("trials"),
         )
     )
 
 
 def period_counts(sketches: DataFrame) -> DataFrame:
     """Merge ``monthly_sketches`` into counts for each month, each year and ``ALL`` time."""
+
+    def distinct_count(sketch: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_PRECISION))
+
     periods = F.expr("explode(array(month, substring_index(month, '-', 1), 'ALL'))")
     return (
         sketches.withColumn("period", periods)
         .groupBy("condition", "period")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("n_patients"),
-            F.hll_sketch_estimate(F.hll_union_agg("trials")).alias("n_trials"),
+            distinct_count("patients").alias("n_patients"),
+            distinct_count("trials").alias("n_trials"),
         )
     )

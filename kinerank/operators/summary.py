@@ -22,7 +22,7 @@ from kinerank.catalog import Catalog
 from kinerank.functions import labels
 from kinerank.functions.evaluation import with_computed
 from kinerank.keys import CELL, SETTING, UNIT
-from kinerank.operators import tallies
+from kinerank.operators.tallies import tally_means
 
 
 def unit_matrices(setting_tallies: DataFrame, catalog: Catalog) -> DataFrame:
@@ -45,7 +45,7 @@ def drop_empty_conditions(units: DataFrame) -> DataFrame:
 
 def _one_row_per_setting(setting_tallies: DataFrame) -> DataFrame:
     """Each setting's means and counts of the ``known`` attributes, and a list of its ``others``."""
-    row = F.struct(tallies.means().alias("means"), "counts").alias("row")
+    row = F.struct(tally_means().alias("means"), "counts").alias("row")
     other = "struct(other, struct(row.means[0] AS means, row.counts[0] AS counts) AS cell)"
     return (
         setting_tallies.select(*SETTING, "other", row)

@@ -73,9 +73,10 @@ def trial_vectors(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Each labelled trial with the ``means`` of its finite values of the known attributes."""
     values = typed_values(rows, catalog).withColumn("value", finite("value"))
     trials = label_settings(tally(values, TRIAL, catalog).where("other IS NULL"))
-    return trials.where("array_max(counts) > 0").withColumn("means", means()).drop("sums", "counts")
+    measured = trials.where("array_max(counts) > 0")
+    return measured.withColumn("means", tally_means()).drop("sums", "counts")
 
 
-def means() -> Column:
+def tally_means() -> Column:
     """A tally's means: null without a value, and where infinities of both signs meet."""
     return F.expr("zip_with(sums, counts, (total, n) -> nanvl(try_divide(total, n), NULL))")

@@ -10,7 +10,13 @@ from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import is_finite
 from kinerank.keys import SETTING, UNIT
 from kinerank.operators.measurements import clean_measurements
-from kinerank.operators.tallies import TALLIES_SCHEMA, add_tallies, setting_tallies, tally
+from kinerank.operators.tallies import (
+    TALLIES_SCHEMA,
+    add_tallies,
+    setting_tallies,
+    tally,
+    tally_means,
+)
 from kinerank.plans.analysis import Analysis
 from kinerank.scratch import materialize
 from kinerank.streaming.job import StreamJob
@@ -22,17 +28,18 @@ class LiveTrialMeans(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog = STANDARD_CATALOG):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.tallies = self.table("tallies", TALLIES_SCHEMA, (*SETTING, "other"))
+        schema = f"{TALLIES_SCHEMA}, means array<double>"
+        self.means = self.table("means", schema, (*SETTING, "other"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         once = stream.dropDuplicates(["upload_id", "line_no"])
         return tally(clean_measurements(once, self.catalog), SETTING, self.catalog)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.tallies.commit(batch, version=version)
+        self.means.commit(batch.withColumn("means", tally_means()), version=version)
 
     def result(self) -> DataFrame:
-        return Analysis(self.tallies.read(), self.catalog).summary
+        return Analysis(self.means.read(), self.catalog).summary
 
 
 class LiveBestSettings(StreamJob):

@@ -37,8 +37,9 @@ def congruences(matrix):
     return phi
 
 
-def test_a_clinic_cut_into_blocks_still_gets_the_exact_neighbours(spark, many_partitions):
-    matrix = vectors(600)
+@pytest.mark.parametrize("width", [3, 23], ids=["most cells ruled out", "few cells ruled out"])
+def test_a_large_clinic_still_gets_the_exact_neighbours(spark, many_partitions, width):
+    matrix = vectors(900)[:, :width]
     profiles = profiles_of(spark, matrix)
     folders = profiles.selectExpr("patient_id", "'one clinic' AS site_code")
     found = neighbors.similar_patients_in_site(profiles, folders, block_size=32)
@@ -60,6 +61,20 @@ def test_the_approximate_search_finds_nine_in_ten_true_neighbours(spark, many_pa
     assert (found.phi >= np.sort(phi, axis=1)[own, -5] - 1e-9).mean() >= 0.9
 
 
+def test_many_equal_profiles_do_not_keep_the_search_going(spark, monkeypatch):
+    signatures, seeds = neighbors._signatures, []
+
+    def counted(vector, seed):
+        seeds.append(seed)
+        return signatures(vector, seed)
+
+    monkeypatch.setattr(neighbors, "_signatures", counted)
+    matrix = vectors(1500)
+    matrix[:1000] = matrix[0]
+    found = neighbors.approx_similar_patients(profiles_of(spark, matrix), block_size=200)
+    assert found.count() == 5 * len(matrix) and len(seeds) <= 2
+
+
 def test_a_small_cohort_gives_all_there_are_of_the_same_hand(spark):
     profiles = profiles_of(spark, np.eye(3)).union(profiles_of(spark, np.eye(3)[:1], "Right"))
     found = neighbors.approx_similar_patients(profiles).where("patient_id = '00000'")
