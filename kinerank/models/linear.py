@@ -66,14 +66,14 @@ def predict(models: Sequence[LinearModel], features: Column | str) -> Column:
     return by_fold("fold", features)
 
 
-def fit_ridge(moments: Moments, penalty: float) -> LinearModel:
+def fit_ridge(moments: Moments, penalty: float = 0.1) -> LinearModel:
     """Regress the last element on the others."""
     covariance = moments.covariance
     coefficients = np.linalg.solve(_penalised(covariance[:-1, :-1], penalty), covariance[:-1, -1:])
     return _model(moments, coefficients, moments.mean[-1:])
 
 
-def fit_discriminant(moments: Moments, penalty: float) -> LinearModel:
+def fit_discriminant(moments: Moments, penalty: float = 0.001) -> LinearModel:
     """The log odds that the last element is 1 and not 0, by linear discriminant analysis."""
     covariance = moments.covariance
     prior = (moments.mean[-1] * moments.count + 0.5) / (moments.count + 1)
@@ -84,7 +84,7 @@ def fit_discriminant(moments: Moments, penalty: float) -> LinearModel:
     return _model(moments, direction[:, None], np.array([intercept]))
 
 
-def fit_each_from_the_others(moments: Moments, penalty: float) -> LinearModel:
+def fit_each_from_the_others(moments: Moments, penalty: float = 0.001) -> LinearModel:
     """Regress every element on all the others. No element enters its own prediction."""
     precision = np.linalg.inv(_penalised(moments.covariance, penalty))
     coefficients = -precision / precision.diagonal()
@@ -93,6 +93,7 @@ def fit_each_from_the_others(moments: Moments, penalty: float) -> LinearModel:
 
 
 def _penalised(covariance: np.ndarray, penalty: float) -> np.ndarray:
+    """Ridge regression on standardised features: each variance is raised by a share of itself."""
     return covariance + np.diag(covariance.diagonal().clip(min=0) * penalty + 1e-9)
 
 

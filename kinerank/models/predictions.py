@@ -46,7 +46,7 @@ def stimulation_state_classifier(trial_rows: DataFrame, catalog: Catalog) -> Pre
     trials = _with_usual_levels(vectors, catalog)
     labelled = F.array_append("deviations", F.expr("double(dbs_state = 'DBS On')"))
     folds = linear.training_moments(trials, labelled, len(catalog.names) + 1)
-    log_odds = linear.predict([linear.fit_discriminant(m, 0.001) for m in folds], "deviations")[0]
+    log_odds = linear.predict([linear.fit_discriminant(m) for m in folds], "deviations")[0]
     rows = materialize(
         trials.select(*TRIAL, "dbs_state", "fold", (1 / (1 + F.exp(-log_odds))).alias("p_on"))
     )
@@ -63,9 +63,9 @@ def predict_best_score(ranked: DataFrame, catalog: Catalog) -> Predictions:
     features = _logs(catalog.known_part("baseline_values")).alias("features")
     best = ranked.select(*UNIT, F.expr(of_best("scores")).alias("score"), features)
     units = materialize(linear.with_fold(best.where("score IS NOT NULL")))
-    labelled = F.array_append("features", F.asinh("score"))
+    labelled = F.array_append("features", _asinh(F.col("score")))
     folds = linear.training_moments(units, labelled, len(catalog.names) + 1)
-    predicted = _sinh(linear.predict([linear.fit_ridge(m, 0.1) for m in folds], "features")[0])
+    predicted = _sinh(linear.predict([linear.fit_ridge(m) for m in folds], "features")[0])
     rows = materialize(units.select(*UNIT, "score", "fold", predicted.alias("predicted_score")))
     sides = rows.unpivot(list(UNIT), ["score", "predicted_score"], "side", "value")
     evaluation = (
@@ -98,7 +98,7 @@ def impute_missing_means(matrices: DataFrame, catalog: Catalog) -> Predictions:
 
     def predicted(vector: str) -> Column:
         folds = linear.training_moments(sound, F.col(vector), width)
-        return linear.predict([linear.fit_each_from_the_others(m, 0.001) for m in folds], vector)
+        return linear.predict([linear.fit_each_from_the_others(m) for m in folds], vector)
 
     vectors = settings.withColumns(
         {"shifts": predicted("deviations"), "guesses": predicted("logs")}
@@ -123,7 +123,12 @@ def impute_missing_means(matrices: DataFrame, catalog: Catalog) -> Predictions:
 
 
 def _logs(means: Column | str) -> Column:
-    return F.transform(means, lambda mean: finite(F.asinh(mean / LINEAR_BELOW)))
+    return F.transform(means, lambda mean: _asinh(mean / LINEAR_BELOW))
+
+
+def _asinh(value: Column) -> Column:
+    """Null where it overflows. Spark's own formula cancels out for large negative values."""
+    return finite(F.signum(value) * F.asinh(F.abs(value)))
 
 
 def _sinh(value: Column) -> Column:

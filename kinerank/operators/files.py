@@ -80,6 +80,7 @@ def rejected(validated: DataFrame) -> DataFrame:
 def read_trials(validated: DataFrame) -> DataFrame:
     """One row per data record of each accepted file, numbered by ``line_no`` from 1."""
     kept = [name for name in validated.columns if name not in ("verdict", "lines")]
+    # Exploding adds a filter on the array's size, which would build the lines a second time.
     sound = with_computed(accepted(validated), lines="lines")
     lines = sound.select(*kept, F.posexplode("lines").alias("index", "line"))
     return lines.select(*kept, (F.col("index") + 1).alias("line_no"), "line.*")

@@ -20,7 +20,7 @@ from kinerank.tasks import small_table, spread
 
 SHRINKAGE_PERCENTAGES = (0, 10, 25, 50, 75, 100)
 
-_BASELINES_PER_PART = 16
+_VARIANTS_PER_PART = 32
 _WINNER = (f"{of_best('conditions')} AS condition", f"{of_best('scores')} AS score")
 
 
@@ -49,11 +49,7 @@ def baseline_sensitivity(
     matrices: DataFrame, catalog: Catalog, shrinkage: float = DEFAULT_SHRINKAGE
 ) -> DataFrame:
     """Each unit's best setting with each of its conditions in turn as the baseline."""
-    # The work is the square of a hand's settings, so a hand with many is shared among tasks.
-    parts = F.expr(f"explode(sequence(1, greatest(size(conditions), 1), {_BASELINES_PER_PART}))")
-    shared = spread(matrices.withColumn("first", parts), *UNIT, "first")
-    baselines = F.slice("conditions", "first", _BASELINES_PER_PART)
-    variants = shared.withColumn("baseline", F.explode(baselines))
+    variants = _variants(matrices, "conditions", "baseline")
     return (
         scoring.ranked(scoring.compared(variants, catalog), shrinkage)
         .where("size(ranking) > 0")
@@ -65,9 +61,8 @@ def leave_one_attribute_out(units: DataFrame, shrinkage: float = DEFAULT_SHRINKA
     """Each unit's best setting without each one of its two or more responsive attributes."""
     without = "transform(responsiveness, (spread, j) -> IF(j = omitted, NULL, spread))"
     variants = (
-        units.where("size(responsive) > 1")
+        _variants(units.where("size(responsive) > 1"), "responsive", "omitted")
         .withColumnRenamed("ranking", "usual")
-        .withColumn("omitted", F.explode("responsive"))
         .withColumn("attribute", F.get("attributes", "omitted"))
         .withColumn("responsiveness", F.expr(without))
     )
@@ -114,6 +109,13 @@ def minimal_attribute_set(
     return small_table(units.sparkSession, steps, schema)
 
 
+def _variants(units: DataFrame, choices: str, name: str) -> DataFrame:
+    """One copy of each unit per element of an array. A unit with many is shared among tasks."""
+    starts = F.expr(f"explode(sequence(1, greatest(size({choices}), 1), {_VARIANTS_PER_PART}))")
+    parts = spread(units.withColumn("start", starts), *UNIT, "start")
+    return parts.withColumn(name, F.explode(F.slice(choices, "start", _VARIANTS_PER_PART)))
+
+
 def _contests(units: DataFrame, catalog: Catalog) -> DataFrame:
     """Set every candidate's ``gains`` against those of its unit's scored best setting."""
     scored = units.where(f"{of_best('scores')} IS NOT NULL")

@@ -35,6 +35,7 @@ class CohortReport(NamedTuple):
         charts = materialize(draw_cohort_charts(self.statistics)).withColumn(
             "file_name", F.format_string("group_%s_%s.pdf", "chart", folder_name("hand"))
         )
+        # A folder tree calls its folders patients; here they are metrics.
         tree = FolderTree(charts.sparkSession, folder)
         tree.write_files(charts.withColumn("patient_id", folder_name("metric_name")))
         return charts.withColumn("n_bytes", F.length("content")).drop("content")

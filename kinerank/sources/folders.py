@@ -32,7 +32,7 @@ class FolderTree:
 
     def patients(self) -> DataFrame:
         """One ``patient_id`` for each folder directly under the root, even an empty one."""
-        root = self.spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
+        root = self.spark.range(1, numPartitions=1).select(F.lit(self._storage.root).alias("root"))
         return flat_map_rows(root, self._storage.list_folders, "patient_id string")
 
     def list_files(self, patients: DataFrame) -> DataFrame:
@@ -71,8 +71,8 @@ class _Storage:
         self.file_system = file_system
         self.root = root
 
-    def list_folders(self, folder: str) -> Iterator[tuple]:
-        for name in self._entries(posixpath.join(self.root, folder), fs.FileType.Directory):
+    def list_folders(self, root: str) -> Iterator[tuple]:
+        for name in self._entries(root, fs.FileType.Directory):
             yield (name,)
 
     def list_files(self, patient_id: str) -> Iterator[tuple]:

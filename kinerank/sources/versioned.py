@@ -1,8 +1,8 @@
 """Parquet tables that take appends and upserts atomically.
 
 Each change is written to a folder of its own and counts once its marker file exists. A stopped
-job therefore leaves the table as it was, a change costs only its own rows, and nothing is ever
-deleted. A table has one writer at a time.
+job therefore leaves the table as it was, and a change never rewrites the rest of the table.
+Nothing is deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,13 +18,20 @@ from pyspark.sql.types import StructType
 from kinerank.sources.paths import list_names, touch
 from kinerank.tasks import small_table
 
-SNAPSHOT_INTERVAL = 32
-"""After this many changes the table is written whole, so readers never open more folders."""
+FAN_IN = 16
+"""This many folders of one level are merged into one of the next.
+
+Both the folders that a reader opens and the times that a row is rewritten then grow only with the
+logarithm of the number of changes.
+"""
 
 
 class _Commit(NamedTuple):
-    version: int
-    kind: str
+    """A folder that holds the changes of the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    level: int
     folder: str
 
 
@@ -51,66 +58,76 @@ class VersionedTable:
         Committing the latest ``version`` again takes its place, so a micro-batch that is replayed
         after a restart counts once.
         """
-        commits = self._commits()
-        if version is None:
-            version = commits[-1].version + 1 if commits else 0
+        latest = max((commit.last for commit in self._commits()), default=-1)
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest}, beyond {version}.")
         change = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if replacing is not None:
             tombstones = replacing.select(*self.key, F.lit(True).alias("_deleted"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        written = self._write(change, version, "change")
-        if len(commits) >= SNAPSHOT_INTERVAL:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), version, "snapshot")
+        change = change.withColumn("_version", F.lit(version).cast("bigint"))
+        written = self._write(change, version, version, level=0)
+        self._merge_folders()
         return self._live(self._load([written]))
 
     def delete(self, keys: DataFrame) -> None:
         """Take the rows of these keys out of the table."""
         if self._commits():
-            self.commit(self.read().limit(0), replacing=keys)
+            self.commit(self._load([]), replacing=keys)
 
     def read(self, *, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those ``before`` a version; later commits do not affect the result.
 
         ``only`` holds some key columns, and selects the rows that match one of its rows.
         """
-        folders = [commit.folder for commit in self._commits(before)]
-        if not self.key or len(folders) < 2:
-            return self._live(self._load(folders, only))
-        base, changes = self._load(folders[:1], only), self._load(folders[1:], only)
+        commits = self._commits(before)
+        if not self.key or len(commits) < 2:
+            return self._live(self._load(commits, only))
+        # The oldest folder is mostly the largest by far, so it is spared the window.
+        base, changes = self._load(commits[:1], only), self._load(commits[1:], only)
         changed = changes.select(*self.key).distinct()
         same_key = [base[name].eqNullSafe(changed[name]) for name in self.key]
         unchanged = base.join(changed, same_key, "left_anti")
-        if len(folders) > 2:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return self._live(unchanged).union(self._live(changes))
+        newest = self._newest(changes) if len(commits) > 2 else changes
+        return self._live(unchanged).union(self._live(newest))
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The last commit of each version, in order, starting at the last snapshot."""
-        latest: dict[int, _Commit] = {}
-        for name in list_names(self.spark, f"{self.path}/_commits"):
-            version, _, kind, _ = name.split("-")
-            if before is None or int(version) < before:
-                latest[int(version)] = _Commit(int(version), kind, f"{self.path}/{name}")
-        commits = list(latest.values())
-        snapshots = [i for i, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        """The commits that cover each version once, oldest first; later attempts take priority."""
+        commits = []
+        for name in reversed(self._markers()):
+            last, _, first, level = map(int, name.split("-")[:4])
+            if before is None or last < before:
+                commits.append(_Commit(first, last, level, f"{self.path}/{name}"))
+                before = first
+        return commits[::-1]
+
+    def _merge_folders(self) -> None:
+        while len(run := self._commits()[-FAN_IN:]) == FAN_IN and run[0].level == run[-1].level:
+            self._write(self._newest(self._load(run)), run[0].first, run[-1].last, run[0].level + 1)
+
+    def _write(self, rows: DataFrame, first: int, last: int, level: int) -> _Commit:
         # The random part keeps this attempt apart from one that was stopped before its marker.
-        number = len(list_names(self.spark, f"{self.path}/_commits"))
-        name = f"{version:012d}-{number:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/{name}"
-        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(folder)
+        name = f"{last:012d}-{len(self._markers()):012d}-{first}-{level}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{name}")
         touch(self.spark, f"{self.path}/_commits/{name}")
-        return folder
+        return _Commit(first, last, level, f"{self.path}/{name}")
 
-    def _load(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+    def _markers(self) -> list[str]:
+        return list_names(self.spark, f"{self.path}/_commits")
+
+    def _load(self, commits: list[_Commit], only: DataFrame | None = None) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _version bigint"
-        if not folders:
+        if not commits:
             return small_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
         return rows if only is None else rows.join(only, only.columns, "left_semi")
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").select(*self.columns)

@@ -82,7 +82,10 @@ class RecordingSessions(StreamJob):
     def _described(self, sessions: DataFrame) -> DataFrame:
         first, last = (time_slot(end, self.gap_seconds) for end in ("session_start", "session_end"))
         slots = sessions.select(*_SESSION, F.explode(F.sequence(first, last)).alias("slot"))
-        recordings = skew_safe_join(self.recordings.read(), slots, ["patient_id", "slot"])
+        # Recordings are stored roughly by time, so this lets the scan skip all that are older.
+        [earliest] = sessions.agg(F.min(first)).first()
+        recent = self.recordings.read().where(F.col("slot") >= F.lit(earliest))
+        recordings = skew_safe_join(recent, slots, ["patient_id", "slot"])
         return (
             recordings.select(*_SESSION, "file_name")
             .distinct()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinerank import scratch
-from kinerank.keys import SETTING, TRIAL
+from kinerank.keys import SETTING, TRIAL, UNIT
 from kinerank.operators.ordering import with_positions
 from kinerank.operators.skew import skew_safe_join, with_chunks
 from kinerank.queries import QUERIES
@@ -36,7 +36,7 @@ def skewed(spark):
         "optimal_effect",
         "clinical_view",
         "hand_congruence",
-        "leave_one_attribute_out",
+        "scale_sensitivity",
         "shrinkage_sensitivity",
     ],
 )
@@ -49,6 +49,14 @@ def test_scoring_scans_once_and_shuffles_only_tallies(spark, awkward_tables, pla
     assert not re.search("upload_id|line_no|recorded_at|arrived_at", text)
 
 
+@pytest.mark.parametrize("name", ["leave_one_attribute_out", "baseline_sensitivity"])
+def test_a_hands_variants_are_shared_among_tasks_in_parts(spark, awkward_tables, plan, name):
+    text = plan(QUERIES[name](spark, awkward_tables))
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange (.*)", text)]
+    assert (text.count("FileScan"), len(shuffles), shuffles[0]) == (1, 4, [*UNIT, "start"])
+    assert not re.search("Join|Window|Python|Arrow|Cartesian|SinglePartition", text)
+
+
 def test_file_names_are_read_per_trial_and_not_per_line(spark, awkward_tables, plan):
     per_line = plan(QUERIES["rank_settings"](spark, awkward_tables)).rsplit("Exchange", 1)[1]
     assert not re.search(r"(lower|RLIKE|regexp_extract)\(file_name", per_line)

@@ -49,16 +49,31 @@ def test_a_commit_that_is_stopped_leaves_no_trace(table, rows, monkeypatch):
 
 
 @pytest.mark.parametrize("key", [[], ["name"]], ids=["appends", "upserts"])
-@pytest.mark.parametrize("interval", [1, 2])
-def test_replayed_versions_count_once(spark, tmp_path, rows, monkeypatch, key, interval):
-    monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", interval)
+def test_replayed_versions_count_once_across_merges(spark, tmp_path, rows, monkeypatch, key):
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
     table = VersionedTable(spark, str(tmp_path), SCHEMA, key)
     for version in range(5):
         table.commit(rows(("lost", version)), version=version)
         table.commit(rows(("ab"[version % 2], version)), version=version)
     everything = [("a", 0), ("a", 2), ("a", 4), ("b", 1), ("b", 3)]
     assert tuples(table.read()) == ([("a", 4), ("b", 3)] if key else everything)
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
+    assert tuples(table.read(before=3))[-2:] == [("a", 2), ("b", 1)]
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_deletion_outlasts_the_merging_of_its_folder(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
+    table.commit(rows(("a", 0)))
+    table.commit(rows(("b", 1)))
+    table.delete(rows(("a", None)))
+    table.commit(rows(("c", 3)))
+    assert tuples(table.read()) == [("b", 1), ("c", 3)]
+
+
+def test_a_stream_that_lost_its_checkpoint_cannot_write_over_newer_versions(table, rows):
+    table.commit(rows(("a", 1)), version=5)
+    with pytest.raises(ValueError, match="at version 5"):
+        table.commit(rows(("a", 2)), version=0)
 
 
 def test_a_stopped_or_repeated_merge_gives_the_same_store(
