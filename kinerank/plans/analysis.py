@@ -19,6 +19,7 @@ from kinerank.operators.status import analysis_status
 from kinerank.operators.summary import by_attribute, by_condition
 from kinerank.operators.tallies import setting_tallies, tally
 from kinerank.scratch import materialize
+from kinerank.tasks import spread
 
 RESULTS = {
     "responsiveness_scores": "responsiveness",
@@ -79,7 +80,8 @@ class Analysis:
     def materialized(self) -> Analysis:
         """The same analysis, computed now, so that no result reads the trials again."""
         analysis = replace(self)
-        analysis.matrices = analysis.units = materialize(self.units)
+        # Grouping by patient now, while rows are compact, spares the shuffle of unpacked results.
+        analysis.matrices = analysis.units = spread(materialize(self.units), "patient_id")
         return analysis
 
     @cached_property
@@ -195,11 +197,11 @@ class Analysis:
     @cached_property
     def results(self) -> DataFrame:
         """The three ``RESULTS`` of each ranked unit, as ``output_name`` and ``value``."""
-        best_cells = self.grid.where("rank = 1").select(
-            *UNIT, "attribute", *(F.col(column).alias(name) for name, column in RESULTS.items())
-        )
+        # Unlike unpivot, stack keeps the rows' partitioning.
+        pairs = ", ".join(f"'{name}', {column}" for name, column in RESULTS.items())
         return (
-            best_cells.unpivot([*UNIT, "attribute"], list(RESULTS), "output_name", "value")
+            self.grid.where("rank = 1")
+            .selectExpr("*", f"stack({len(RESULTS)}, {pairs}) AS (output_name, value)")
             .where("value IS NOT NULL OR output_name != 'responsiveness_scores'")
             .select(*UNIT, "output_name", "attribute", "value")
         )
