@@ -20,6 +20,7 @@ from kinerank.operators.ordering import (
     with_running_sums,
 )
 from kinerank.operators.skew import skew_safe_join
+from kinerank.scratch import materialize_sized
 
 CHART = ("metric_name", "hand")
 GROUP = (*CHART, "attribute_name")
@@ -79,6 +80,7 @@ def with_fences(
     """Give each value its group's exact quartiles and fences, and its ``side`` if beyond them."""
     ordered = with_positions(values.where("value IS NOT NULL"), keys, "value", *identity)
     quartiles = ordered.groupBy(*keys).agg(
+        F.count("*").alias("n_values"),
         quantile("value", 0.25).alias("q1"),
         quantile("value", 0.5).alias("median"),
         quantile("value", 0.75).alias("q3"),
@@ -90,7 +92,8 @@ def with_fences(
     )
     side = f"""CASE WHEN value < fence_low - {NEGLIGIBLE} THEN 'low'
                     WHEN value > fence_high + {NEGLIGIBLE} THEN 'high' END"""
-    return skew_safe_join(ordered, fences, keys).withColumn("side", F.expr(side))
+    fenced = skew_safe_join(ordered.select(*values.columns), materialize_sized(fences), keys)
+    return fenced.withColumn("side", F.expr(side))
 
 
 def cohort_distribution(fenced: DataFrame) -> DataFrame:

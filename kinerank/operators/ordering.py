@@ -31,7 +31,8 @@ def with_positions(rows: DataFrame, keys: Sequence[str], value: str, *tiebreak:
         (_sum_of_earlier_slices("_rows", keys) - F.col("_first")).alias("_shift"),
         F.sum("_values").over(Window.partitionBy(*keys)).alias("n_values"),
     )
-    return sliced.join(offsets, [*keys, "_slice"]).select(
+    # Every row has a match. An outer join is dropped for a reader who uses neither new column.
+    return sliced.join(offsets, [*keys, "_slice"], "left").select(
         *rows.columns, F.expr("_id + _shift AS position"), "n_values"
     )
 

@@ -22,7 +22,7 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size the planner can see.
 
     A join then broadcasts it if it is under the session's threshold, before the other side has
-    been shuffled. This is for tables that select among the raw rows.
+    been shuffled. This is for tables that many more rows are joined to.
     """
     return write_table(rows, scratch_folder(rows.sparkSession, "table"))
 
