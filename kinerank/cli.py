@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE
@@ -16,11 +17,15 @@ from kinerank.operators import files
 from kinerank.operators.baselines import available_conditions
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.plans.batch import NoPatientsError, run_batch
+from kinerank.plans.cohort_report import cohort_report, result_values
 from kinerank.plans.ingest import ingest_folders, trial_files_in
+from kinerank.plans.output import BatchOutput
 from kinerank.queries import QUERIES
 from kinerank.session import default_session
 from kinerank.sources.folders import FolderTree
-from kinerank.sources.tables import read_baseline_choices
+from kinerank.sources.tables import SCHEMAS, Tables, read_baseline_choices
+from kinerank.streaming.registry import STREAMS
+from kinerank.streaming.replay import landed_rows
 
 _PREVIEW_ROWS = 40
 
@@ -39,6 +44,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.adopt:
+        done = FolderTree(spark, options.adopt).patients()
+        BatchOutput(spark, options.output).adopt(done.withColumn("processed_at", F.now()))
     is_table = options.data.rstrip("/").endswith(".parquet")
     output = run_batch(
         spark,
@@ -70,6 +78,23 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Loaded {measurements.count()} measurements; set {quarantine.count()} files aside.")
 
 
+def _cohort(spark: SparkSession, options: argparse.Namespace) -> None:
+    values = result_values(BatchOutput(spark, options.output).results())
+    charts = cohort_report(values).write(options.report).draw(f"{options.report}/charts")
+    print(f"Drew {charts.count()} charts.")
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    stream = STREAMS[options.name]
+    job = stream.create(Tables(spark, options.tables), options.state)
+    rows = landed_rows(spark, options.landing, SCHEMAS[stream.source])
+    if options.every:
+        job.start(rows, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(rows)
+    _deliver(job.result(), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     if options.out and "out" not in inspect.signature(query).parameters:
@@ -102,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--baseline", default=DEFAULT_BASELINE, help="default: %(default)s")
     batch.add_argument("--choices", help="per-patient baselines and skips, as CSV or Parquet")
     batch.add_argument("--overwrite", action="store_true", help="process processed patients again")
+    batch.add_argument("--adopt", help="count the patients with a folder in here as processed")
     batch.add_argument("--shrinkage", type=float, default=DEFAULT_SHRINKAGE, help="from 0 to 1")
     batch.add_argument("--waves", type=int, default=1, help="record progress this many times")
     batch.add_argument("--no-pdf", dest="pdf", action="store_false", help="draw no reports")
@@ -115,6 +141,19 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("data", help=data_help)
     ingest.add_argument("output", help="a new folder for the measurements and the quarantine")
 
+    cohort = commands.add_parser("cohort", help="summarise and chart a batch's results")
+    cohort.set_defaults(command=_cohort)
+    cohort.add_argument("output", help="the batch's output folder")
+    cohort.add_argument("report", help="a new folder for the statistics, outliers and charts")
+
+    stream = commands.add_parser("stream", help="keep a table current from a landing folder")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("landing", help="the folder in which Parquet files of trials land")
+    stream.add_argument("tables", help="the folder of the tables that the job looks up")
+    stream.add_argument("state", help="the folder for the job's checkpoint and its own tables")
+    stream.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
+
     query = commands.add_parser(
         "query",
         help="run a ready-made query over a folder of tables",
@@ -128,6 +167,6 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (batch, ingest):
         command.add_argument("--catalog", help="a Parquet table of the known attributes")
-    for command in (conditions, query):
+    for command in (conditions, stream, query):
         command.add_argument("--save", help="write all rows here as Parquet, in place of a preview")
     return parser

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kinerank.functions.numbers import finite
 from kinerank.operators import cohort
 from kinerank.operators.cohort import CHART, GROUP
-from kinerank.plans.analysis import Analysis
 from kinerank.reports.charts import draw_cohort_charts
 from kinerank.scratch import materialize
 from kinerank.sources.folders import FolderTree, folder_name
@@ -49,10 +48,10 @@ def cohort_report(values: DataFrame) -> CohortReport:
     return CohortReport(statistics, cohort.cohort_outliers(fenced))
 
 
-def result_values(analysis: Analysis) -> DataFrame:
-    """The three results of every ranked hand, as patient values."""
+def result_values(results: DataFrame) -> DataFrame:
+    """The three results of every ranked hand, from an analysis or a batch, as patient values."""
     return materialize(
-        analysis.results.select(
+        results.select(
             F.col("output_name").alias("metric_name"),
             "hand",
             F.col("attribute").alias("attribute_name"),

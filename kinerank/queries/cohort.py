@@ -13,7 +13,7 @@ from kinerank.sources.tables import write_table
 def cohort_report(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write and return the box and bar chart numbers of the three results; also write outliers."""
     inputs = Inputs(spark, tables)
-    summary = report.cohort_report(report.result_values(inputs.analysis()))
+    summary = report.cohort_report(report.result_values(inputs.analysis().results))
     written = summary.write(inputs.output_folder(out))
     return written.statistics.withColumnRenamed("attribute_name", "attribute")
 

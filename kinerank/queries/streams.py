@@ -5,56 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinerank.queries.inputs import Inputs
-from kinerank.streaming.intake import DailyIntake, FileIngest, LateUploadAlerts
-from kinerank.streaming.rankings import LiveBestSettings, LiveTrialMeans, RankingReadiness
+from kinerank.streaming.registry import STREAMS, Stream
 from kinerank.streaming.replay import replay
-from kinerank.streaming.sessions import RecordingSessions
 
 
 def stream_ingest_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Load files as they land, into a measurement table and a quarantine."""
-    inputs = Inputs(spark, tables)
-    job = FileIngest(spark, inputs.output_folder(out), inputs.catalog)
-    return replay(inputs["trial_files"], job)
+    return _backfill(STREAMS["ingest_files"], Inputs(spark, tables), out)
 
 
 def stream_trial_means(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep the trial means current, counting a row that is delivered twice once."""
-    inputs = Inputs(spark, tables)
-    job = LiveTrialMeans(spark, inputs.output_folder(out), inputs.catalog)
-    return replay(inputs["trials_raw"], job)
+    return _backfill(STREAMS["trial_means"], Inputs(spark, tables), out)
 
 
 def stream_best_setting(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep each hand's best setting current."""
-    inputs = Inputs(spark, tables)
-    job = LiveBestSettings(spark, inputs.output_folder(out), inputs.catalog)
-    return replay(inputs["trials_raw"], job)
+    return _backfill(STREAMS["best_setting"], Inputs(spark, tables), out)
 
 
 def stream_ranking_readiness(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Track when each hand has a baseline and two other settings."""
-    inputs = Inputs(spark, tables)
-    return replay(inputs["trials_raw"], RankingReadiness(spark, inputs.output_folder(out)))
+    return _backfill(STREAMS["ranking_readiness"], Inputs(spark, tables), out)
 
 
 def stream_late_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Raise an alert for each upload that lands after its patient was processed."""
-    inputs = Inputs(spark, tables)
-    job = LateUploadAlerts(spark, inputs.output_folder(out), inputs["processed_patients"])
-    return replay(inputs["trials_raw"], job)
+    return _backfill(STREAMS["late_files"], Inputs(spark, tables), out)
 
 
 def stream_recording_sessions(
     spark: SparkSession, tables: str, out: str | None = None
 ) -> DataFrame:
     """Group each patient's trials into sessions, which merge when a late trial closes a gap."""
-    inputs = Inputs(spark, tables)
-    return replay(inputs["trials_raw"], RecordingSessions(spark, inputs.output_folder(out)))
+    return _backfill(STREAMS["recording_sessions"], Inputs(spark, tables), out)
 
 
 def stream_daily_intake(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Count the incoming rows per clinic and day: all, late and unusable ones."""
-    inputs = Inputs(spark, tables)
-    job = DailyIntake(spark, inputs.output_folder(out), inputs["patient_folders"], inputs.catalog)
-    return replay(inputs["trials_raw"], job)
+    return _backfill(STREAMS["daily_intake"], Inputs(spark, tables), out)
+
+
+def _backfill(stream: Stream, inputs: Inputs, out: str | None) -> DataFrame:
+    return replay(inputs[stream.source], stream.create(inputs, inputs.output_folder(out)))

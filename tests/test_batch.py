@@ -149,6 +149,25 @@ def test_the_command_line_takes_a_file_of_choices(spark, data, tmp_path, capsys)
     assert [path.name for path in (out / "patients").iterdir()] == ["001"]
 
 
+def test_adopted_patients_are_left_alone(spark, data, tmp_path):
+    (tmp_path / "earlier" / "001").mkdir(parents=True)
+    out = tmp_path / "out"
+    assert main(["batch", data, str(out), "--adopt", str(tmp_path / "earlier")], spark) == 0
+    outcomes = BatchOutput(spark, str(out)).outcomes.read().where("patient_id = '001'")
+    assert tuples(outcomes, "status") == [("already_processed",)] * 2
+    assert [path.name for path in (out / "patients").iterdir()] == [ODD_ID]
+
+
+def test_a_batchs_results_are_summarised_and_charted(spark, unbroken, tmp_path):
+    assert main(["cohort", str(unbroken), str(tmp_path)], spark) == 0
+    statistics = pd.read_parquet(tmp_path / "statistics")
+    effect = statistics.set_index(["metric_name", "hand", "attribute_name"]).loc[
+        ("optimal_effect", "Right", "MeanAmplitude")
+    ]
+    assert (effect.n_patients, effect.mean_value, effect["median"]) == (2, 6, 6)
+    assert len(list((tmp_path / "charts").rglob("*.pdf"))) == 3 * 2 * 2
+
+
 def test_the_command_line_fails_without_patient_folders(spark, tmp_path, capsys):
     assert main(["batch", str(tmp_path / "missing"), str(tmp_path / "out")], spark) == 1
     assert "no patient folder" in capsys.readouterr().err

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinerank import STANDARD_CATALOG, analyze_measurements
+from kinerank import STANDARD_CATALOG, Attribute, Catalog, analyze_measurements
 from kinerank.operators import views
 from kinerank.queries.inputs import Inputs
 from kinerank.tasks import small_table
@@ -148,6 +148,14 @@ def test_view_layouts(analysis):
     assert layout("no baseline", "engineering") == ([], [], set())
 
 
+def test_a_long_catalog_tells_absent_attributes_from_blank_ones(spark):
+    catalog = Catalog(Attribute(f"a{i}", f"A{i:03d}", "higher", "") for i in range(130))
+    values = {"A000": 1, "A063": None, "A065": 2, "A129": 3, "Other": None}
+    rows = [("p", "Left", "c", "", attribute, value) for attribute, value in values.items()]
+    summary = analyze_measurements(small_table(spark, rows, MEASUREMENTS), catalog).summary
+    assert tuples(summary, "attribute", "mean_value") == list(values.items())
+
+
 def test_one_hand_can_be_selected(measurements):
     assert analyze_measurements(measurements, hand="Left").summary.isEmpty()
 

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result, whatever the order of rows and wherever they stop."""
 
 import itertools
+import shutil
 from datetime import timedelta
 
 import numpy as np
@@ -8,51 +9,48 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kinerank.cli import main
 from kinerank.sources.tables import SCHEMAS, Tables
-from kinerank.streaming.intake import DailyIntake, FileIngest, LateUploadAlerts
-from kinerank.streaming.rankings import LiveBestSettings, LiveTrialMeans, RankingReadiness
+from kinerank.streaming.rankings import LiveBestSettings
+from kinerank.streaming.registry import STREAMS
 from kinerank.streaming.replay import landed_rows
 from kinerank.streaming.sessions import RecordingSessions
 from kinerank.tasks import small_table
 from tests.awkward import START
 from tests.helpers import assert_same_rows, defined_rows, tuples
 
-JOBS = {
-    "stream_ingest_files": (FileIngest, ["catalog"]),
-    "stream_trial_means": (LiveTrialMeans, ["catalog"]),
-    "stream_best_setting": (LiveBestSettings, ["catalog"]),
-    "stream_ranking_readiness": (RankingReadiness, []),
-    "stream_late_files": (LateUploadAlerts, ["processed_patients"]),
-    "stream_recording_sessions": (RecordingSessions, []),
-    "stream_daily_intake": (DailyIntake, ["patient_folders", "catalog"]),
-}
 
-
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_rows_and_a_replayed_batch_change_nothing(spark, awkward_tables, tmp_path, name):
-    tables, (job_type, needs) = Tables(spark, awkward_tables), JOBS[name]
-    arguments = [tables.catalog if need == "catalog" else tables[need] for need in needs]
-    source = "trial_files" if job_type is FileIngest else "trials_raw"
-    rows = pq.read_table(f"{awkward_tables}/{source}.parquet")
+    stream, landing = STREAMS[name], tmp_path / "landing"
+    rows = pq.read_table(f"{awkward_tables}/{stream.source}.parquet")
     parts = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
-    (tmp_path / "landing").mkdir()
-    stream = landed_rows(spark, str(tmp_path / "landing"), SCHEMAS[source])
+    landing.mkdir()
 
     def deliver(number, kind):
-        pq.write_table(rows.take(parts[number]), tmp_path / "landing" / f"{number}.parquet")
-        job = kind(spark, str(tmp_path / "job"), *arguments)
-        job.catch_up(stream)
+        pq.write_table(rows.take(parts[number]), landing / f"{number}.parquet")
+        job = kind.create(Tables(spark, awkward_tables), str(tmp_path / "job"))
+        job.catch_up(landed_rows(spark, str(landing), SCHEMAS[stream.source]))
         return job
 
-    class StopsAfterWriting(job_type):
+    class StopsAfterWriting(stream.job):
         def absorb(self, batch, version):
             super().absorb(batch, version)
             raise RuntimeError("stopped before the batch was checkpointed")
 
-    deliver(0, job_type)
+    deliver(0, stream)
     with pytest.raises(StreamingQueryException, match="stopped before"):
-        deliver(1, StopsAfterWriting)
-    assert_same_rows(deliver(2, job_type).result(), defined_rows(awkward_tables, name))
+        deliver(1, stream._replace(job=StopsAfterWriting))
+    assert_same_rows(deliver(2, stream).result(), defined_rows(awkward_tables, f"stream_{name}"))
+
+
+def test_the_command_line_catches_a_stream_up(spark, awkward_tables, tmp_path):
+    landing, state, saved = (tmp_path / name for name in ("landing", "state", "saved"))
+    landing.mkdir()
+    shutil.copy(f"{awkward_tables}/trials_raw.parquet", landing)
+    command = ["stream", "daily_intake", landing, awkward_tables, state, "--save", saved]
+    assert main([str(part) for part in command], spark) == 0
+    assert_same_rows(pq.read_table(saved), defined_rows(awkward_tables, "stream_daily_intake"))
 
 
 @pytest.fixture
