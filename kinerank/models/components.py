@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
+from kinerank.functions.labels import MEDICATION_ALONE, STIMULATION_ALONE
 from kinerank.functions.numbers import NEGLIGIBLE
 from kinerank.models.moments import Moments, moments_by
-from kinerank.operators.comparisons import MEDICATION_ALONE, STIMULATION_ALONE
 from kinerank.operators.profiles import improvement_vectors
 from kinerank.tasks import small_table
 

@@ -55,7 +55,10 @@ class Moments:
 
 
 def moments_by(rows: DataFrame, group: Column, vector: Column, width: int) -> dict[int, Moments]:
-    """The moments of each of a few integer groups; empty ones for a group without rows."""
+    """The moments of each of a few integer groups; empty ones for a group without rows.
+
+    Tasks and then Spark sum the products, so one small matrix per group is all that is fetched.
+    """
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)

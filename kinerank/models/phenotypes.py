@@ -20,6 +20,8 @@ from kinerank.keys import UNIT
 from kinerank.tasks import small_table
 
 SEED_PROFILES = 1000
+"""Only the starting points come from a sample, of at most this size; the passes use all rows."""
+
 SEED_ATTEMPTS = 10
 MAX_PASSES = 100
 
@@ -62,6 +64,7 @@ def _refine(profiles: DataFrame, anchors: list, k: int) -> tuple[list, list[int]
     """Run Lloyd's passes; return the anchors that define the clusters, their sizes and means."""
     mean = f"array({', '.join(f'avg(z_scores[{i}])' for i in range(len(anchors[0])))}) AS mean"
     for _ in range(MAX_PASSES):
+        # One row per cluster.
         clusters = sorted(
             with_computed(profiles, nearest=_nearest(anchors))
             .select(*UNIT, "z_scores", "nearest.*")
@@ -104,7 +107,7 @@ def _seeds(sample: np.ndarray, k: int) -> list:
 
     def attempt() -> list:
         centres = [sample[random.integers(len(sample))]]
-        while len(centres) < k and (gaps := distances(centres).min(axis=1)).sum() > 0:
+        while len(centres) < k and (gaps := distances(centres).min(axis=1)).max() > NEGLIGIBLE**2:
             centres.append(sample[random.choice(len(sample), p=gaps / gaps.sum())])
         for _ in range(25):
             nearest = distances(centres).argmin(axis=1)

@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from kinerank.catalog import Catalog
 from kinerank.functions import labels, vectors
 from kinerank.functions.evaluation import with_computed
+from kinerank.functions.labels import BOTH_THERAPIES, MEDICATION_ALONE, STIMULATION_ALONE
 from kinerank.functions.numbers import comparable
 from kinerank.keys import UNIT
 from kinerank.operators.scoring import of_best
 from kinerank.operators.views import display_labels
 
-MEDICATION_ALONE = "Med On - DBS Off"
-STIMULATION_ALONE = "Med Off - DBS On"
-BOTH_THERAPIES = "Med On - DBS On"
-
 MIN_LEVELS_FOR_TREND = 3
 
 

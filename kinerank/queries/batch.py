@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinerank.functions.labels import MEDICATION_ALONE
 from kinerank.keys import UNIT
-from kinerank.operators.comparisons import MEDICATION_ALONE
 from kinerank.plans.batch import Batch
 from kinerank.plans.output import BatchOutput
 from kinerank.plans.refresh import BestSettingStore

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -10,6 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kinerank.catalog import Catalog
+from kinerank.sources.paths import list_names, touch
 from kinerank.sources.versioned import VersionedTable
 
 # State is never evicted, so it is kept on disk, and a batch uploads only what it changed.
@@ -62,6 +66,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables say after the batches so far."""
 
+    def pinned(self, catalog: Catalog) -> Catalog:
+        """Return the catalog, but refuse one that differs from that of the job's earlier runs.
+
+        Stored tallies are in catalog order, so another catalog would silently mix up attributes.
+        """
+        entries = [(entry.alias, entry.name, entry.better_when) for entry in catalog.attributes]
+        digest = hashlib.sha256(json.dumps(entries).encode()).hexdigest()
+        earlier = list_names(self.spark, f"{self.folder}/catalog")
+        if not earlier:
+            touch(self.spark, f"{self.folder}/catalog/{digest}")
+        elif earlier != [digest]:
+            raise ValueError(f"{self.folder} was built with another catalog; start a new folder.")
+        return catalog
+
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         """One of the job's tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)

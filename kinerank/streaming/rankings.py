@@ -27,7 +27,7 @@ class LiveTrialMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog = STANDARD_CATALOG):
         super().__init__(spark, folder)
-        self.catalog = catalog
+        self.catalog = self.pinned(catalog)
         schema = f"{TALLIES_SCHEMA}, means array<double>"
         self.means = self.table("means", schema, (*SETTING, "other"))
 
@@ -53,7 +53,7 @@ class LiveBestSettings(StreamJob):
         baseline: str = DEFAULT_BASELINE,
     ):
         super().__init__(spark, folder)
-        self.catalog = catalog
+        self.catalog = self.pinned(catalog)
         self.baseline = baseline
         self.tallies = self.table("tallies", TALLIES_SCHEMA, UNIT)
         self.best = self.table(

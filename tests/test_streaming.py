@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kinerank import Catalog
 from kinerank.cli import main
 from kinerank.sources.tables import SCHEMAS, Tables
 from kinerank.streaming.rankings import LiveBestSettings
@@ -16,7 +17,7 @@ from kinerank.streaming.registry import STREAMS
 from kinerank.streaming.replay import landed_rows
 from kinerank.streaming.sessions import RecordingSessions
 from kinerank.tasks import small_table
-from tests.awkward import START
+from tests.awkward import CATALOG, START
 from tests.helpers import assert_same_rows, defined_rows, tuples
 
 
@@ -78,6 +79,13 @@ def test_a_ranking_appears_with_its_baseline_and_can_be_lost_again(spark, tmp_pa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_job_cannot_resume_under_another_catalog(spark, tmp_path):
+    for _ in range(2):
+        LiveBestSettings(spark, str(tmp_path), Catalog(CATALOG))
+    with pytest.raises(ValueError, match="another catalog"):
+        LiveBestSettings(spark, str(tmp_path), Catalog(CATALOG[::-1]))
+
+
 def test_a_late_trial_merges_two_sessions(spark, tmp_path, feed):
     job = RecordingSessions(spark, str(tmp_path / "job"))
     figures = ("n_trials", "n_conditions", "has_baseline")
