@@ -6,11 +6,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinerank.sources.tables import write_table
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage, for several readers."""
@@ -22,9 +26,12 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size the planner can see.
 
     A join then broadcasts it if it is under the session's threshold, before the other side has
-    been shuffled. This is for tables that many more rows are joined to.
+    been shuffled, and each reader gets only its columns. The shuffle files behind the table are
+    released as soon as it is written.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    with _setting(spark, _RELEASE_SHUFFLES, "true"):
+        return write_table(rows, scratch_folder(spark, "table"))
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -32,6 +39,16 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -41,7 +58,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="kinerank-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

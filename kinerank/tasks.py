@@ -67,5 +67,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes and would pack such rows into a few tasks.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(width, *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
