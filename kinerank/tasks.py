@@ -17,6 +17,11 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema that is written as in SQL."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def flat_map_rows(
     rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 4096
 ) -> DataFrame:
@@ -26,8 +31,7 @@ def flat_map_rows(
     that each stand for a block of work, such as a matrix of trials or a file. At most
     ``batch_rows`` results are held at a time.
     """
-    output = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(output)
+    output = arrow_schema(schema)
 
     def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -39,9 +43,9 @@ def flat_map_rows(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = results(batches)
         while block := list(islice(pending, batch_rows)):
-            yield pa.record_batch([list(column) for column in zip(*block)], schema=arrow_schema)
+            yield pa.record_batch([list(column) for column in zip(*block)], schema=output)
 
-    return rows.mapInArrow(run, output)
+    return rows.mapInArrow(run, schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
