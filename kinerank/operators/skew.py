@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinerank.functions.names import free_name
+
 
 def skew_safe_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,11 +20,9 @@ def skew_safe_join(
     Joining on a hash of the keys as well leaves nothing to reuse, so the split is always allowed
     and a following aggregate combines on the map side.
     """
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(
-        lookup.withColumn("_route", route), ["_route", *keys], how
-    )
-    return joined.drop("_route")
+    route = free_name("route", rows, lookup)
+    routed, table = (side.withColumn(route, F.xxhash64(*keys)) for side in (rows, lookup))
+    return routed.join(table, [route, *keys], how).drop(route)
 
 
 def with_chunks(rows: DataFrame, keys: Sequence[str], member: str, size: int) -> DataFrame:
