@@ -15,6 +15,7 @@ from kinerank.functions.labels import BOTH_THERAPIES, MEDICATION_ALONE, STIMULAT
 from kinerank.functions.numbers import comparable
 from kinerank.keys import UNIT
 from kinerank.operators.scoring import of_best
+from kinerank.operators.summary import cell
 from kinerank.operators.views import display_labels
 
 MIN_LEVELS_FOR_TREND = 3
@@ -70,7 +71,7 @@ def medication_vs_stimulation(units: DataFrame) -> DataFrame:
         return f"filter(ranking, i -> conditions[i] LIKE '{pattern}' AND scores[i] IS NOT NULL)"
 
     def pattern_of(setting: str) -> Column:
-        return F.expr(f"transform(responsive, j -> improvements[{setting}][j])")
+        return F.expr(f"transform(responsive, j -> {cell('improvements', setting)})")
 
     therapies = with_computed(
         units,

@@ -24,35 +24,48 @@ from kinerank.catalog import Catalog, constant
 from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import DECIMALS, NEGLIGIBLE
 from kinerank.keys import UNIT
-from kinerank.operators.summary import by_attribute, by_condition
+from kinerank.operators.summary import cell, column, with_attributes
 
 DEFAULT_SHRINKAGE = 0.1
 
 
+def with_baseline_values(units: DataFrame) -> DataFrame:
+    """Add the ``baseline_row`` and ``baseline_values`` of the condition that ``baseline`` names.
+
+    Both are null for a unit that lacks it.
+    """
+    row = F.expr("int(nullif(array_position(conditions, baseline), 0)) - 1")
+    return with_computed(
+        units.withColumn("baseline_row", row),
+        baseline_values="concat(means[baseline_row], transform(other_means, m -> m[baseline_row]))",
+    )
+
+
 def change_from_baseline(units: DataFrame) -> DataFrame:
-    """Subtract the means of the condition that the ``baseline`` column names from the others.
+    """Subtract the baseline's means from those of the other conditions.
 
-    Adds ``baseline_values`` and ``raw_changes``, which is null for all but the candidates. A unit
-    that lacks its baseline has none.
+    Adds the matrix ``raw_changes``, which is null for all but the candidates. A unit that lacks
+    its baseline has none.
     """
     return with_computed(
-        units,
-        baseline_values="get(means, int(array_position(conditions, baseline)) - 1)",
-        raw_changes="""zip_with(conditions, means, (condition, row) -> IF(
-            condition = baseline,
-            NULL,
-            zip_with(row, baseline_values, (mean, start) -> nanvl(mean - start, NULL))))""",
+        with_baseline_values(units),
+        raw_changes="""transform(means, (row, i) -> IF(
+            i != baseline_row,
+            transform(row, (mean, j) -> nanvl(mean - baseline_values[j], NULL)),
+            NULL))""",
+        other_raw_changes="""transform(other_means, m -> transform_values(m, (i, mean) ->
+            IF(i != baseline_row, nanvl(mean - m[baseline_row], NULL), NULL)))""",
     )
 
 
 def orient_improvement(units: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``improvements``: the changes, negated for attributes that are better when lower."""
+    """Add the matrix ``improvements``: the changes, negated where lower is better."""
     signs = constant(catalog.signs, "array<double>")
     # Adding zero turns the negative zero of an unchanged attribute into a plain one.
     return with_computed(
-        units.withColumn("signs", signs),
+        units.withColumns({"signs": signs, "other_improvements": F.col("other_raw_changes")}),
         improvements="""transform(raw_changes, row ->
-            zip_with(row, signs, (change, sign) -> change * coalesce(sign, 1D) + 0D))""",
+            zip_with(row, signs, (change, sign) -> change * sign + 0D))""",
     ).drop("signs")
 
 
@@ -64,7 +77,7 @@ def measure_responsiveness(units: DataFrame) -> DataFrame:
         size(xs) - 1)))"""
     return with_computed(
         units,
-        gains="transform(attributes, (_, j) -> array_compact(transform(improvements, r -> r[j])))",
+        gains=f"transform(attributes, (_, j) -> {column('improvements')})",
         responsiveness=f"transform(gains, xs -> {deviation})",
     )
 
@@ -100,12 +113,11 @@ def score_settings(units: DataFrame) -> DataFrame:
     One missing term makes a score null. SQL's ``sum`` would skip it and give a plausible but wrong
     score.
     """
+    score = f"aggregate(responsive, 0D, (total, j) -> total + weights[j] * {cell('improvements')})"
     return with_computed(
         units,
-        scores="""transform(improvements, row -> IF(
-            size(responsive) = 0,
-            NULL,
-            nanvl(aggregate(responsive, 0D, (total, j) -> total + weights[j] * row[j]), NULL)))""",
+        scores=f"""transform(conditions, (_, i) ->
+            IF(size(responsive) = 0, NULL, nanvl({score}, NULL)))""",
     )
 
 
@@ -147,30 +159,23 @@ def best_setting(units: DataFrame) -> DataFrame:
 
 def to_grid(units: DataFrame) -> DataFrame:
     """Ranked unit rows in long form: one row per condition and attribute, recorded or not."""
-    settings = by_condition(
-        units,
-        *("baseline", "ranking", "attributes", "baseline_values", "responsiveness", "weights"),
-        means="means",
-        counts="counts",
-        raw_changes="raw_changes",
-        improvements="improvements",
-        score="scores",
-    ).selectExpr(
+    settings = units.selectExpr("*", "posexplode(conditions) AS (i, condition)").selectExpr(
         "*",
         "condition <=> baseline AS is_baseline",
-        "raw_changes IS NOT NULL AS is_candidate",
-        "nullif(array_position(ranking, row), 0) AS rank",
+        "(i != baseline_row) IS TRUE AS is_candidate",
+        "scores[i] AS score",
+        "nullif(array_position(ranking, i), 0) AS rank",
     )
-    return by_attribute(
-        settings,
-        *("condition", "is_baseline", "is_candidate", "score", "rank"),
-        mean_value="means",
-        n_values="counts",
-        baseline_value="baseline_values",
-        raw_change="raw_changes",
-        improvement="improvements",
-        responsiveness="responsiveness",
-        weight="weights",
+    return with_attributes(settings).selectExpr(
+        *UNIT,
+        *("condition", "is_baseline", "is_candidate", "score", "rank", "attribute"),
+        f"{cell('means')} AS mean_value",
+        f"{cell('counts')} AS n_values",
+        "baseline_values[j] AS baseline_value",
+        f"{cell('raw_changes')} AS raw_change",
+        f"{cell('improvements')} AS improvement",
+        "responsiveness[j] AS responsiveness",
+        "weights[j] AS weight",
     )
 
 

@@ -15,6 +15,7 @@ from kinerank.functions.numbers import DECIMALS
 from kinerank.keys import UNIT
 from kinerank.operators import scoring
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE, of_best
+from kinerank.operators.summary import column
 from kinerank.scratch import materialize
 from kinerank.tasks import small_table, spread
 
@@ -72,19 +73,27 @@ def leave_one_attribute_out(units: DataFrame, shrinkage: float = DEFAULT_SHRINKA
 
 
 def scale_sensitivity(units: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
-    """Each ranked unit's best setting when improvements count as shares of their baseline value.
+    """Each ranked unit's best setting when every attribute is measured against its own size.
 
-    The usual score adds attributes in their own units, so speeds outweigh durations. ``changed``
-    marks the recommendations that owe their place to that. An attribute that is 0 at baseline has
-    no share and drops out.
+    The usual score adds attributes in their own units, so speeds outweigh durations. Here each is
+    divided by the mean of its absolute means in the hand, which is never 0 if it responds.
+    ``changed`` marks the recommendations that owe their place to the units; it is null if no
+    ranking is left to compare.
     """
+    sizes = f"""transform(transform(attributes, (_, j) -> {column("means")}), xs ->
+        aggregate(xs, 0D, (total, x) -> total + abs(x) / size(xs)))"""
     relative = with_computed(
-        units.where("size(ranking) > 0").withColumnRenamed("ranking", "usual"),
-        improvements="""transform(improvements, row -> zip_with(
-            row, baseline_values, (gain, start) -> nanvl(try_divide(gain, abs(start)), NULL)))""",
+        scoring.measure_responsiveness(units.where("size(ranking) > 0")),
+        usual="ranking",
+        sizes=sizes,
+        responsiveness=F.zip_with("responsiveness", "sizes", F.try_divide),
     )
-    return scoring.ranked(scoring.measure_responsiveness(relative), shrinkage).selectExpr(
-        *UNIT, *_WINNER, "get(ranking, 0) IS DISTINCT FROM usual[0] AS changed"
+    weighted = with_computed(
+        scoring.dynamic_weights(scoring.responsive_attributes(relative), shrinkage),
+        weights=F.zip_with("weights", "sizes", F.try_divide),
+    )
+    return scoring.rank_settings(scoring.score_settings(weighted)).selectExpr(
+        *UNIT, *_WINNER, "get(ranking, 0) != usual[0] AS changed"
     )
 
 

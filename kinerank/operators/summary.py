@@ -4,11 +4,14 @@ A *unit row* has these arrays:
 
 - ``conditions``: the labels that have a value, in logical order;
 - ``attributes``: the catalog's, null where the unit never recorded one, and then its others;
-- ``means`` and ``counts``: one array per condition, with one element per attribute;
+- ``means`` and ``counts``: one array per condition, with an element per catalog attribute;
+- ``other_means`` and ``other_counts``: one map per other attribute, from the indices of the
+  conditions that recorded it;
 - ``tried``: all its labels, with or without a value.
 
-Its size is set by the settings that one hand can try and by the attributes measured. It does not
-grow with the number of trials or of patients.
+Only the catalog's part is dense, so the row is as large as the distinct cells that the hand has
+recorded. It grows neither with the trials, nor with conditions times unknown attributes. ``cell``
+and ``column`` read both parts of a matrix as one.
 """
 
 from __future__ import annotations
@@ -21,16 +24,16 @@ from pyspark.sql import functions as F
 from kinerank.catalog import Catalog
 from kinerank.functions import labels
 from kinerank.functions.evaluation import with_computed
-from kinerank.keys import CELL, SETTING, UNIT
+from kinerank.keys import SETTING, UNIT
 from kinerank.operators.tallies import tally_means
 
 
-def unit_matrices(setting_tallies: DataFrame, catalog: Catalog) -> DataFrame:
-    """One unit row per patient and hand."""
+def unit_matrices(setting_tallies: DataFrame, catalog: Catalog, *occasion: str) -> DataFrame:
+    """One unit row per patient and hand, and per value of any ``occasion`` columns."""
     setting = F.struct(labels.condition_key("condition"), "condition", "known", "others")
     units = (
-        _one_row_per_setting(setting_tallies.repartition("patient_id"))
-        .groupBy(*UNIT)
+        _one_row_per_setting(setting_tallies.repartition("patient_id", *occasion), occasion)
+        .groupBy(*UNIT, *occasion)
         .agg(F.sort_array(F.collect_list(setting)).alias("settings"))
         .withColumn("tried", F.col("settings.condition"))
     )
@@ -39,47 +42,21 @@ def unit_matrices(setting_tallies: DataFrame, catalog: Catalog) -> DataFrame:
 
 def drop_empty_conditions(units: DataFrame) -> DataFrame:
     """Keep those of a unit's ``settings`` that have a mean for any attribute."""
-    has_mean = "coalesce(array_max(s.known.means), array_max(s.others.cell.means)) IS NOT NULL"
+    has_mean = "coalesce(array_max(s.known.means), array_max(s.others.means)) IS NOT NULL"
     return with_computed(units, settings=f"filter(settings, s -> {has_mean})")
 
 
-def _one_row_per_setting(setting_tallies: DataFrame) -> DataFrame:
-    """Each setting's means and counts of the ``known`` attributes, and a list of its ``others``."""
-    row = F.struct(tally_means().alias("means"), "counts").alias("row")
-    other = "struct(other, struct(row.means[0] AS means, row.counts[0] AS counts) AS cell)"
-    return (
-        setting_tallies.select(*SETTING, "other", row)
-        .groupBy(*SETTING)
-        .agg(
-            F.expr("first(IF(other IS NULL, row, NULL), true) AS known"),
-            F.expr(f"collect_list(IF(other IS NULL, NULL, {other})) AS others"),
-        )
-    )
+def cell(matrix: str, i: str = "i", j: str = "j") -> str:
+    """SQL for a matrix's element of condition ``i`` and attribute ``j``; null if it has none."""
+    other = _index_among_others(matrix, j)
+    return f"IF({other} < 0, {matrix}[{i}][{j}], other_{matrix}[{other}][{i}])"
 
 
-def _aligned(units: DataFrame, catalog: Catalog) -> DataFrame:
-    """Give all the ``settings`` of a unit the same attributes, with null where one lacks any."""
-
-    def matrix(figure: str) -> str:
-        return f"""transform(settings, setting -> concat(
-            coalesce(setting.known.{figure}, array_repeat(NULL, {len(catalog.names)})),
-            map_values(map_zip_with(map_from_arrays(others, others),
-                                    map_from_entries(setting.others),
-                                    (name, _, cell) -> cell.{figure}))))"""
-
-    recorded = F.transform(
-        catalog.name_array(),
-        lambda name, j: F.when(F.exists("counts", lambda row: row[j].isNotNull()), name),
-    )
-    aligned = with_computed(
-        units,
-        others="sort_array(array_distinct(flatten(settings.others).other))",
-        means=matrix("means"),
-        counts=matrix("counts"),
-        attributes=F.concat(recorded, "others"),
-    )
-    conditions = "settings.condition AS conditions"
-    return aligned.selectExpr(*UNIT, "tried", conditions, "attributes", "means", "counts")
+def column(matrix: str, j: str = "j") -> str:
+    """SQL for the array of the values that a matrix has for attribute ``j``."""
+    other = _index_among_others(matrix, j)
+    return f"""array_compact(IF({other} < 0, transform({matrix}, row -> row[{j}]),
+                                             map_values(other_{matrix}[{other}])))"""
 
 
 def by_condition(units: DataFrame, *kept: str, **matrices: str) -> DataFrame:
@@ -99,11 +76,24 @@ def by_attribute(rows: DataFrame, *kept: str, **vectors: str) -> DataFrame:
     return cells.where("attribute IS NOT NULL").drop("column")
 
 
+def with_attributes(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``attribute`` that its unit has, with that one's index ``j``."""
+    attributes = rows.selectExpr("*", "posexplode(attributes) AS (j, attribute)")
+    return attributes.where("attribute IS NOT NULL")
+
+
 def trial_means(units: DataFrame) -> DataFrame:
     """The ``mean_value`` and ``n_values`` of every recorded cell."""
-    settings = by_condition(units, "attributes", means="means", counts="counts")
-    cells = by_attribute(settings, "condition", mean_value="means", n_values="counts")
-    return cells.where("n_values IS NOT NULL").select(*CELL, "mean_value", "n_values")
+    other = _index_among_others("counts", "j")
+    rows = f"IF({other} < 0, sequence(0, size(conditions) - 1), map_keys(other_counts[{other}]))"
+    cells = with_attributes(units).selectExpr("*", f"explode({rows}) AS i")
+    return cells.selectExpr(
+        *UNIT,
+        "conditions[i] AS condition",
+        "attribute",
+        f"{cell('means')} AS mean_value",
+        f"{cell('counts')} AS n_values",
+    ).where("n_values IS NOT NULL")
 
 
 def condition_matrix(units: DataFrame, catalog: Catalog) -> DataFrame:
@@ -111,12 +101,13 @@ def condition_matrix(units: DataFrame, catalog: Catalog) -> DataFrame:
 
     ``n_other`` counts the condition's means of unknown attributes.
     """
-    others = f"slice(means, {len(catalog.names) + 1}, size(means))"
-    return by_condition(units, means="means").select(
+    n_other = "transform(conditions, (_, i) -> size(filter(other_means, m -> m[i] IS NOT NULL)))"
+    counted = with_computed(units, n_other=n_other)
+    return by_condition(counted, means="means", n_other="n_other").select(
         *SETTING,
         F.expr("bigint(row + 1) AS row_pos"),
         *(F.get("means", i).alias(name.lower()) for i, name in enumerate(catalog.names)),
-        F.expr(f"bigint(size(array_compact({others}))) AS n_other"),
+        F.col("n_other").cast("bigint"),
     )
 
 
@@ -128,6 +119,55 @@ def order_conditions(conditions: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def _one_row_per_setting(setting_tallies: DataFrame, occasion: Sequence[str]) -> DataFrame:
+    """Each setting's means and counts of the ``known`` attributes, and a list of its ``others``."""
+    row = F.struct(tally_means().alias("means"), "counts").alias("row")
+    other = "struct(other, row.means[0] AS means, row.counts[0] AS counts)"
+    return (
+        setting_tallies.select(*SETTING, *occasion, "other", row)
+        .groupBy(*SETTING, *occasion)
+        .agg(
+            F.expr("first(IF(other IS NULL, row, NULL), true) AS known"),
+            F.expr(f"collect_list(IF(other IS NULL, NULL, {other})) AS others"),
+        )
+    )
+
+
+def _aligned(units: DataFrame, catalog: Catalog) -> DataFrame:
+    """Turn a unit's ``settings`` into its matrices; sorting brings each other's cells together."""
+
+    def known(figure: str) -> str:
+        blank = f"array_repeat(NULL, {len(catalog.names)})"
+        return f"transform(settings.known.{figure}, row -> coalesce(row, {blank}))"
+
+    recorded = F.transform(
+        catalog.name_array(),
+        lambda name, j: F.when(F.exists("counts", lambda row: row[j].isNotNull()), name),
+    )
+    grouped = with_computed(
+        units,
+        cells="""sort_array(flatten(transform(settings, (setting, i) -> transform(
+            setting.others, o -> struct(o.other, i AS i, o.means, o.counts)))))""",
+        starts="""array_compact(transform(cells, (c, n) ->
+            IF(c.other = get(cells, n - 1).other, NULL, n)))""",
+        others="""transform(starts, (start, n) ->
+            slice(cells, start + 1, coalesce(get(starts, n + 1), size(cells)) - start))""",
+    )
+    aligned = with_computed(
+        grouped.withColumn("conditions", F.col("settings.condition")),
+        means=known("means"),
+        counts=known("counts"),
+        other_means="transform(others, o -> map_from_arrays(o.i, o.means))",
+        other_counts="transform(others, o -> map_from_arrays(o.i, o.counts))",
+        attributes=F.concat(recorded, F.expr("transform(others, o -> o[0].other)")),
+    )
+    return aligned.drop("settings", "cells", "starts", "others")
+
+
+def _index_among_others(matrix: str, j: str) -> str:
+    return f"({j} - size(attributes) + size(other_{matrix}))"
+
+
 def _zipped(rows: DataFrame, kept: Sequence[str], index: str, arrays: dict[str, str]) -> DataFrame:
     # A null array would make the whole zip null; an empty one is padded with nulls.
     padded = ", ".join(f"coalesce({array}, array())" for array in arrays.values())

@@ -15,6 +15,7 @@ from kinerank.catalog import Catalog
 from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import DECIMALS
 from kinerank.keys import CELL, UNIT
+from kinerank.operators.summary import cell
 
 # A view whose improvements all stay within FLAT is drawn on a scale of FLAT_COLOR_LIMIT.
 FLAT = 1e-6
@@ -74,7 +75,7 @@ def lay_out(units: DataFrame, *view_names: str) -> DataFrame:
 
 def color_limits(views: DataFrame) -> DataFrame:
     """Add the ``color_limit`` of a symmetric scale that holds the view's largest improvement."""
-    shown = "flatten(transform(rows, i -> transform(columns, j -> abs(improvements[i][j]))))"
+    shown = "transform(flatten(transform(columns, j -> gains[j])), gain -> abs(gain))"
     return with_computed(views, color_limit=f"array_max({shown})").withColumn(
         "color_limit", F.expr(f"IF(color_limit > {FLAT}, color_limit, {FLAT_COLOR_LIMIT}D)")
     )
@@ -91,7 +92,7 @@ def view_cells(views: DataFrame, catalog: Catalog) -> DataFrame:
         "attributes[j] AS attribute",
         "bigint(row_index + 1) AS row_pos",
         "bigint(column_index + 1) AS col_pos",
-        "improvements[i][j] AS improvement",
+        f"{cell('improvements')} AS improvement",
         "color_limit",
         "i <=> get(ranking, 0) AS is_best",
         "conditions[i] <=> pinned AS is_pinned",

@@ -16,7 +16,7 @@ from kinerank.operators import scoring, summary, views
 from kinerank.operators.baselines import with_baseline
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.status import analysis_status
-from kinerank.operators.summary import by_attribute, by_condition
+from kinerank.operators.summary import by_attribute, cell, with_attributes
 from kinerank.operators.tallies import setting_tallies, tally
 from kinerank.scratch import materialize
 from kinerank.tasks import spread
@@ -109,9 +109,13 @@ class Analysis:
     @cached_property
     def baseline_values(self) -> DataFrame:
         """The movement profile at baseline of each unit that has one, ranked or not."""
-        settings = by_condition(self.matrices, "baseline", "attributes", means="means", n="counts")
-        baselines = settings.where("condition = baseline")
-        return by_attribute(baselines, baseline_value="means", n_values="n").fillna(0, "n_values")
+        units = scoring.with_baseline_values(self.matrices).where("baseline_row IS NOT NULL")
+        return with_attributes(units).selectExpr(
+            *UNIT,
+            "attribute",
+            "baseline_values[j] AS baseline_value",
+            f"coalesce({cell('counts', 'baseline_row')}, 0) AS n_values",
+        )
 
     @cached_property
     def grid(self) -> DataFrame:

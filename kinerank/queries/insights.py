@@ -53,7 +53,7 @@ def baseline_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scale_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether a hand's best setting holds when improvements are relative to the baseline."""
+    """Whether a hand's best setting holds when the attributes' units of measure cancel out."""
     return sensitivity.scale_sensitivity(Inputs(spark, tables).analysis().units)
 
 

@@ -1,10 +1,9 @@
--- The usual scenario, and one with every mean divided by the size of its baseline value.
+-- The usual scenario, and one with every mean divided by its attribute's mean size in the hand.
 -- uses: usual_means
 SELECT * FROM usual_means
 UNION ALL
-SELECT m.* REPLACE (
+SELECT * REPLACE (
     'relative' AS scenario,
-    nullif(m.mean_value / nullif(abs(b.mean_value), 0), 'nan'::DOUBLE) AS mean_value)
-FROM usual_means m
-LEFT JOIN (SELECT * FROM usual_means WHERE condition = baseline) b
-    USING (patient_id, hand, attribute)
+    nullif(mean_value / nullif(avg(abs(mean_value)) OVER series, 0), 'nan'::DOUBLE) AS mean_value)
+FROM usual_means
+WINDOW series AS (PARTITION BY patient_id, hand, attribute)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
+from kinerank.operators.summary import cell
 from kinerank.operators.views import report_views
-from kinerank.reports.page import SOFT_INK, Color, Page, text_width
+from kinerank.reports.page import HAIRLINE, SOFT_INK, Color, Page, text_width
 from kinerank.sources.folders import folder_name
 from kinerank.tasks import flat_map_rows, spread
 
@@ -36,14 +36,16 @@ def empty_report() -> bytes:
 def draw_patient_reports(units: DataFrame, catalog: Catalog, hand: str = "Right") -> DataFrame:
     """One row per patient whose ranked unit row has a view, with the PDF as ``content``."""
     # A shade runs from -1 to 1; an infinite improvement takes the end of the scale.
-    shade = "nanvl(improvements[i][j] / color_limit, sign(improvements[i][j]))"
+    shade = f"nanvl({cell('improvements')} / color_limit, sign({cell('improvements')}))"
+    cells = f"""flatten(transform(columns, (j, x) -> filter(
+        transform(rows, (i, y) -> array(x, y, {shade})), cell -> cell[2] IS NOT NULL)))"""
     names = F.expr("transform(columns, j -> attributes[j])")
     view = F.struct(
         "view_name",
         "color_limit",
         F.expr("transform(rows, i -> conditions[i]) AS rows"),
         F.transform(names, catalog.display_name).alias("columns"),
-        F.expr(f"flatten(transform(rows, i -> transform(columns, j -> {shade}))) AS shades"),
+        F.expr(f"flatten({cells}) AS shaded"),
         F.expr("array_position(rows, coalesce(get(ranking, 0), -1)) AS best_row"),
     )
     views = report_views(units, hand).select("patient_id", "baseline", view.alias("view"))
@@ -70,7 +72,7 @@ def _draw_report(patient_id: str, baseline: str, views: np.ndarray) -> Iterator[
     page.text(_MARGIN, 40, title, 16)
     for i, view in enumerate(views):
         _draw_view(page, _MARGIN + sum(widths[:i]), gutter, view)
-    n_cells = sum(len(view["shades"]) for view in views)
+    n_cells = sum(len(view["rows"]) * len(view["columns"]) for view in views)
     yield patient_id, baseline, len(views), n_cells, page.to_pdf()
 
 
@@ -78,17 +80,13 @@ def _draw_view(page: Page, left: float, gutter: float, view: dict) -> None:
     page.text(left, 72, _TITLES[view["view_name"]], 12)
     _draw_scale(page, left, 84, view["color_limit"])
     start, end = left + gutter, left + gutter + len(view["columns"]) * _CELL
-    shades = view["shades"].reshape(len(view["rows"]), -1).tolist()
-    for i, label in enumerate(view["rows"]):
-        y = _GRID_TOP + i * _CELL
-        page.text(left, y + 12, label, _LABEL_SIZE, SOFT_INK)
-        for j, shade in enumerate(shades[i]):
-            x = start + j * _CELL
-            if math.isnan(shade):
-                page.line([(x + 4, y + _CELL - 4), (x + _CELL - 4, y + 4)], SOFT_INK, 0.5)
-            else:
-                page.fill(x + 0.5, y + 0.5, _CELL - 1, _CELL - 1, _color(shade))
     bottom = _GRID_TOP + len(view["rows"]) * _CELL
+    for i, label in enumerate(view["rows"]):
+        page.text(left, _GRID_TOP + i * _CELL + 12, label, _LABEL_SIZE, SOFT_INK)
+    for j, i, shade in view["shaded"].reshape(-1, 3).tolist():
+        x, y = start + j * _CELL, _GRID_TOP + i * _CELL
+        page.fill(x + 0.5, y + 0.5, _CELL - 1, _CELL - 1, _color(shade))
+    page.line([(start, _GRID_TOP), (start, bottom), (end, bottom)], HAIRLINE, 0.5)
     for j, label in enumerate(view["columns"]):
         page.text(start + j * _CELL + 6, bottom + 6, label, _LABEL_SIZE, SOFT_INK, down=True)
     if view["best_row"]:
@@ -106,7 +104,7 @@ def _draw_scale(page: Page, left: float, top: float, limit: float) -> None:
     page.text(left, top + 21, f"{-limit:.3g}, worse", 8, SOFT_INK)
     page.text(left + 92, top + 21, "0", 8, SOFT_INK)
     page.text(left + 200 - text_width(better, 8), top + 21, better, 8, SOFT_INK)
-    page.text(left + 205, top + 8, "improvement over baseline;  /  no value", 8, SOFT_INK)
+    page.text(left + 205, top + 8, "improvement over baseline; white: no value", 8, SOFT_INK)
 
 
 def _color(shade: float) -> Color:
