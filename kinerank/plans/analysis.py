@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
+from kinerank.functions import labels
 from kinerank.functions.labels import DEFAULT_BASELINE, HANDS
 from kinerank.functions.numbers import nan_to_null
 from kinerank.keys import CELL, SETTING, UNIT
@@ -29,12 +30,18 @@ RESULTS = {
 """What is reported for each ranked hand, and the column of its best setting that holds it."""
 
 
-def analyze(rows: DataFrame, catalog: Catalog = STANDARD_CATALOG, **options) -> Analysis:
+def analyze(
+    rows: DataFrame, catalog: Catalog = STANDARD_CATALOG, *, hand: str | None = None, **options
+) -> Analysis:
     """Analyse raw trial rows: ``patient_id``, ``file_name``, ``attribute_raw`` and ``value_raw``.
 
     The options are those of ``Analysis``: ``hand``, ``baseline``, ``overrides`` and ``shrinkage``.
     """
-    return Analysis(setting_tallies(rows, catalog), catalog, **options)
+    analysis = Analysis(setting_tallies(rows, catalog), catalog, hand=hand, **options)
+    if hand:
+        # The other hand's rows are dropped at the scan, before they are parsed or shuffled.
+        analysis.own_tallies = setting_tallies(rows.where(labels.hand("file_name") == hand), catalog)
+    return analysis
 
 
 def analyze_measurements(
@@ -57,7 +64,7 @@ class Analysis:
     Attributes:
         tallies: The sums and counts by patient, hand and condition.
         catalog: The known attributes, by which the tallies are ordered.
-        hand: ``Left`` or ``Right``; both by default.
+        hand: ``Left`` or ``Right`` for only that hand's rows of every result; both by default.
         baseline: The label of the condition that the others are compared with.
         overrides: A log of clinicians' choices of another baseline, or of skipping a patient.
         shrinkage: From 0, weights by responsiveness alone, to 1, equal weights.
@@ -84,11 +91,15 @@ class Analysis:
         analysis.matrices = analysis.units = spread(materialize(self.units), "patient_id")
         return analysis
 
+    @cached_property
+    def own_tallies(self) -> DataFrame:
+        """The tallies of the hand that is analysed, or of both."""
+        return self._of_own_hand(self.tallies)
+
     @cached_property
     def matrices(self) -> DataFrame:
         """One row per unit with its matrix of means and its wanted ``baseline``."""
-        tallies = self.tallies.where(F.col("hand") == self.hand) if self.hand else self.tallies
-        matrices = summary.unit_matrices(tallies, self.catalog)
+        matrices = summary.unit_matrices(self.own_tallies, self.catalog)
         return with_baseline(matrices, self.baseline, self.overrides)
 
     @cached_property
@@ -187,7 +198,8 @@ class Analysis:
         """
         on_either_hand = F.max(F.expr("array_contains(tried, baseline)"))
         found = on_either_hand.over(Window.partitionBy("patient_id"))
-        return scoring.to_grid(self.units.withColumn("found", found).where("found")).select(
+        units = self._units_of_both_hands().withColumn("found", found).where("found")
+        return scoring.to_grid(self._of_own_hand(units)).select(
             *CELL,
             "is_baseline",
             "mean_value",
@@ -213,8 +225,17 @@ class Analysis:
     def status(self, patients: DataFrame) -> DataFrame:
         """The outcome for both hands of each of these distinct patients, with or without data."""
         wanted = with_baseline(patients.select("patient_id"), self.baseline, self.overrides)
-        return analysis_status(wanted, self.units)
+        return self._of_own_hand(analysis_status(wanted, self._units_of_both_hands()))
+
+    def report(self, hand: str | None = None) -> DataFrame:
+        """The cells of both heatmaps for one hand: by default the analysed one, else the right."""
+        if hand and self.hand and hand != self.hand:
+            raise ValueError(f"Only the {self.hand} hand was analysed.")
+        return views.patient_report(self.units, self.catalog, hand or self.hand or "Right")
+
+    def _units_of_both_hands(self) -> DataFrame:
+        """A patient has tried their baseline if either hand has, whichever is analysed."""
+        return replace(self, hand=None).units if self.hand else self.units
 
-    def report(self, hand: str = "Right") -> DataFrame:
-        """The cells of both heatmaps for one hand of every patient."""
-        return views.patient_report(self.units, self.catalog, hand)
+    def _of_own_hand(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("hand") == self.hand) if self.hand else rows

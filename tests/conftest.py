@@ -22,6 +22,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def cohort_tables() -> str:
     """A realistic cohort of about 300 patients."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

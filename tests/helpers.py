@@ -25,6 +25,18 @@ def label(setting: str) -> str:
     return setting if " - " in setting else f"Med Off - DBS On - {setting}"
 
 
+def trial_rows(spark: SparkSession, patients: dict[str, dict[str, object]]) -> DataFrame:
+    """Raw rows from each patient's files, which hold values by attribute, or one frequency."""
+    rows = [
+        (patient, name, attribute, None if value is None else str(value))
+        for patient, files in patients.items()
+        for name, lines in files.items()
+        for attribute, value in (lines if isinstance(lines, dict) else {"rate": lines}).items()
+    ]
+    schema = "patient_id string, file_name string, attribute_raw string, value_raw string"
+    return small_table(spark, rows, schema)
+
+
 def column(spark: SparkSession, values, data_type: str = "string") -> DataFrame:
     """A table of one column, ``x``."""
     return small_table(spark, [(value,) for value in values], f"x {data_type}")

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kinerank import scratch
+from kinerank import analyze, scratch
 from kinerank.keys import SETTING, TRIAL, UNIT
 from kinerank.operators.ordering import with_positions
 from kinerank.operators.skew import skew_safe_join, with_chunks
 from kinerank.queries import QUERIES
+from kinerank.sources.tables import Tables
 
 
 @pytest.fixture
@@ -62,6 +63,12 @@ def test_file_names_are_read_per_trial_and_not_per_line(spark, awkward_tables, p
     assert not re.search(r"(lower|RLIKE|regexp_extract)\(file_name", per_line)
 
 
+def test_one_hand_is_selected_before_the_first_shuffle(spark, awkward_tables, plan):
+    trials = Tables(spark, awkward_tables)["trials_raw"]
+    per_line = plan(analyze(trials, hand="Right").report()).rsplit("Exchange", 1)[1]
+    assert re.search(r"Filter .*Contains\(lower\(file_name#\d+\), right\)", per_line)
+
+
 def test_files_are_parsed_once_and_without_a_shuffle(spark, awkward_tables, plan):
     text = plan(QUERIES["read_trials"](spark, awkward_tables))
     assert text.count("regexp_extract_all(csv_text") == 1

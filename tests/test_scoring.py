@@ -7,12 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinerank import STANDARD_CATALOG, Attribute, Catalog, analyze_measurements
+from kinerank import STANDARD_CATALOG, Attribute, Catalog, analyze, analyze_measurements
 from kinerank.operators import views
 from kinerank.queries.inputs import Inputs
 from kinerank.tasks import small_table
 from tests import brute_force
-from tests.helpers import MEASUREMENTS, assert_same_rows, label, tuples
+from tests.helpers import MEASUREMENTS, assert_same_rows, label, trial_rows, tuples
 
 ATTRIBUTES = ("MeanAmplitude", "Frequency", "StdAmplitude", "MeanSpeed")
 MEDICATED = "Med On - DBS Off"
@@ -156,8 +156,48 @@ def test_a_long_catalog_tells_absent_attributes_from_blank_ones(spark):
     assert tuples(summary, "attribute", "mean_value") == list(values.items())
 
 
-def test_one_hand_can_be_selected(measurements):
-    assert analyze_measurements(measurements, hand="Left").summary.isEmpty()
+def test_one_hand_gets_its_rows_of_the_results_for_both(spark):
+    rows = trial_rows(
+        spark,
+        {
+            "baseline on the right": {"right": 1, "dbson_pr1_left": 2, "dbson_pr2_left": 3},
+            "ranked": {"left": 1, "dbson_pr1_left": 2, "dbson_pr2_left": 4, "right": 9},
+        },
+    )
+    patients = rows.select("patient_id").distinct()
+    both, left = analyze(rows).materialized(), analyze(rows, hand="Left")
+    assert of("baseline on the right", left.details, "mean_value", "rank") == [(2, None), (3, None)]
+    assert tuples(left.status(patients), "hand", "status") == [
+        ("Left", "baseline_missing_for_hand"),
+        ("Left", "ok"),
+    ]
+    assert tuples(left.report()) == tuples(both.report("Left")) != []
+    for result in ("summary", "weights", "ranking", "details"):
+        assert tuples(getattr(left, result)) == tuples(getattr(both, result).where("hand = 'Left'"))
+    with pytest.raises(ValueError, match="Only the Left hand"):
+        left.report("Right")
+
+
+@pytest.mark.parametrize(
+    "n_settings, n_names, setting_of_name",
+    [(4000, 4000, "id"), (93, 200_000, "1")],
+    ids=["an unknown attribute per setting", "a trace with very many names"],
+)
+def test_unknown_attributes_cost_only_their_cells(spark, n_settings, n_names, setting_of_name):
+    known = spark.range(n_settings).selectExpr("id AS n", "'Frequency' AS attribute", "id AS value")
+    unknown = spark.range(n_names).selectExpr(setting_of_name, "concat('t', id)", "1")
+    measurements = known.union(unknown).selectExpr(
+        "'p' AS patient_id",
+        "'Right' AS hand",
+        f"IF(n = 0, '{label('base')}', concat('{label('Pr')}', n)) AS condition",
+        "attribute",
+        "value",
+    )
+    analysis = analyze_measurements(measurements).materialized()
+    last = n_settings - 1
+    assert tuples(analysis.best, "condition", "score") == [(label(f"Pr{last}"), last)]
+    assert analysis.summary.count() == n_settings + n_names
+    assert analysis.results.count() == 1 + 2 * (1 + n_names)
 
 
 @pytest.mark.parametrize("option", [{"shrinkage": 1.5}, {"shrinkage": math.nan}, {"hand": "left"}])
