@@ -18,9 +18,11 @@ from kinerank.operators.baselines import available_conditions
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.plans.batch import NoPatientsError, run_batch
 from kinerank.plans.cohort_report import cohort_report, result_values
-from kinerank.plans.ingest import ingest_folders, trial_files_in
+from kinerank.plans.ingest import ingest_folders, validated_files_in
 from kinerank.plans.output import BatchOutput
+from kinerank.plans.study import publish_study
 from kinerank.queries import QUERIES
+from kinerank.scratch import materialize
 from kinerank.session import default_session
 from kinerank.sources.folders import FolderTree
 from kinerank.sources.tables import SCHEMAS, Tables, read_baseline_choices
@@ -47,10 +49,9 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.adopt:
         done = FolderTree(spark, options.adopt).patients()
         BatchOutput(spark, options.output).adopt(done.withColumn("processed_at", F.now()))
-    is_table = options.data.rstrip("/").endswith(".parquet")
     output = run_batch(
         spark,
-        spark.read.parquet(options.data) if is_table else options.data,
+        _data(spark, options),
         options.output,
         options.baseline,
         options.overwrite,
@@ -58,18 +59,27 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
         shrinkage=options.shrinkage,
         catalog=_catalog(spark, options),
         draw_reports=options.pdf,
+        export_files=options.export,
         n_waves=options.waves,
     )
     print("Hands by outcome:")
     output.outcomes.read().groupBy("status").count().orderBy("status").show(truncate=False)
-    print("Rejected files:")
-    output.rejected.read().show(_PREVIEW_ROWS, truncate=False)
+    print(f"Rejected files, all listed in {output.rejected.path}:")
+    _preview(output.rejected.read())
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    catalog = _catalog(spark, options)
+    manifest = publish_study(spark, _data(spark, options), options.output, catalog=catalog)
+    print(f"Published {manifest.count()} items, all listed in {options.output}/manifest.")
 
 
 def _conditions(spark: SparkSession, options: argparse.Namespace) -> None:
     tree = FolderTree(spark, options.data)
-    rows = files.read_trials(files.validate_trials(trial_files_in(tree, tree.patients())))
-    _deliver(available_conditions(rows), options)
+    patients = tree.patients()
+    if options.patient:
+        patients = patients.where(F.col("patient_id").isin(options.patient))
+    _deliver(available_conditions(files.read_trials(validated_files_in(tree, patients))), options)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,9 +107,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
-    if options.out and "out" not in inspect.signature(query).parameters:
+    writes = "out" in inspect.signature(query).parameters
+    if options.out and not writes:
         raise argparse.ArgumentTypeError(f"{options.name} writes nothing itself; use --save.")
-    _deliver(query(spark, options.tables, **({"out": options.out} if options.out else {})), options)
+    if writes and not options.out:
+        raise argparse.ArgumentTypeError(f"{options.name} writes files; say where with --out.")
+    _deliver(query(spark, options.tables, **({"out": options.out} if writes else {})), options)
+
+
+def _data(spark: SparkSession, options: argparse.Namespace) -> str | DataFrame:
+    is_table = options.data.rstrip("/").endswith(".parquet")
+    return spark.read.parquet(options.data) if is_table else options.data
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
@@ -112,7 +130,13 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         rows.write.parquet(options.save)
     else:
-        rows.show(_PREVIEW_ROWS, truncate=False)
+        _preview(rows)
+
+
+def _preview(rows: DataFrame) -> None:
+    stored = materialize(rows)
+    stored.orderBy(*stored.columns).show(_PREVIEW_ROWS, truncate=False)
+    print(f"{stored.count()} rows in all.")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,10 +155,17 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--shrinkage", type=float, default=DEFAULT_SHRINKAGE, help="from 0 to 1")
     batch.add_argument("--waves", type=int, default=1, help="record progress this many times")
     batch.add_argument("--no-pdf", dest="pdf", action="store_false", help="draw no reports")
+    batch.add_argument("--export", action="store_true", help="copy results to each patient's folder")
+
+    publish = commands.add_parser("publish", help="run the batch, chart the cohort and list it all")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("data", help=f"{data_help}, or a table of files named *.parquet")
+    publish.add_argument("output", help="a new folder for the study")
 
     conditions = commands.add_parser("conditions", help="list each patient's possible baselines")
     conditions.set_defaults(command=_conditions)
     conditions.add_argument("data", help=data_help)
+    conditions.add_argument("--patient", action="append", help="only this patient; can be repeated")
 
     ingest = commands.add_parser("ingest", help="load the CSV trials into one Parquet table")
     ingest.set_defaults(command=_ingest)
@@ -165,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("tables", help="the folder that holds <table>.parquet")
     query.add_argument("--out", help="the folder for what the query writes itself")
 
-    for command in (batch, ingest):
+    for command in (batch, publish, ingest):
         command.add_argument("--catalog", help="a Parquet table of the known attributes")
     for command in (conditions, stream, query):
         command.add_argument("--save", help="write all rows here as Parquet, in place of a preview")

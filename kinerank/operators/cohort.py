@@ -96,11 +96,18 @@ def with_fences(
     return fenced.withColumn("side", F.expr(side))
 
 
+def condensed(fenced: DataFrame) -> DataFrame:
+    """Of values ``with_fences``, all that a box plot needs: the outliers and the inner extremes."""
+    outlier = F.expr("IF(side IS NULL, NULL, patient_id) AS patient_id")
+    shared = [name for name in fenced.columns if name not in ("patient_id", "value")]
+    extremes = F.expr("array_distinct(array(min(value), max(value))) AS value")
+    return fenced.groupBy(*shared, outlier).agg(extremes).withColumn("value", F.explode("value"))
+
+
 def cohort_distribution(fenced: DataFrame) -> DataFrame:
     """The box plot of values ``with_fences``. Whiskers reach the furthest values within them."""
     return fenced.groupBy(*GROUP).agg(
-        F.count("*").alias("n_values"),
-        *(F.max(quartile).alias(quartile) for quartile in ("q1", "median", "q3")),
+        *(F.max(figure).alias(figure) for figure in ("n_values", "q1", "median", "q3")),
         F.expr("min(least(q1, IF(side IS NULL, value, NULL))) AS whisker_low"),
         F.expr("max(greatest(q3, IF(side IS NULL, value, NULL))) AS whisker_high"),
         F.count("side").alias("n_outliers"),

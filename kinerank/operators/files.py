@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from kinerank.catalog import Catalog
 from kinerank.functions import csv_text, labels
 from kinerank.functions.evaluation import with_computed
-from kinerank.functions.numbers import is_number
+from kinerank.functions.numbers import is_number, parse_number
+from kinerank.keys import TRIAL
 from kinerank.operators.measurements import label_settings, typed_values
+from kinerank.operators.tallies import tally
+
+INACCESSIBLE = "inaccessible"
+"""The verdict on a listed file that could not be opened, which may be different next time."""
 
 
 def is_trial_file(file_name: Column) -> Column:
@@ -91,6 +96,18 @@ def file_measurements(validated: DataFrame, catalog: Catalog) -> DataFrame:
     return typed_values(read_trials(label_settings(validated)), catalog)
 
 
+def file_tallies(validated: DataFrame, catalog: Catalog) -> DataFrame:
+    """In one pass, the tallies of the accepted files and one empty tally of each rejected file."""
+    lines = F.inline_outer(F.when(F.col("verdict") == "accepted", F.col("lines")))
+    values = (
+        validated.select(*TRIAL, "verdict", lines)
+        .where("attribute_raw != '' OR verdict NOT IN ('accepted', 'ignored')")
+        .withColumn("attribute", catalog.standard_name("attribute_raw"))
+        .withColumn("value", parse_number("value_raw"))
+    )
+    return tally(values, (*TRIAL, "verdict"), catalog)
+
+
 def ingest_summary(validated: DataFrame, patients: DataFrame) -> DataFrame:
     """Count each patient's trial files and list the conditions they name, in logical order."""
     condition = F.when(F.col("verdict") == "accepted", labels.condition("file_name"))

@@ -6,22 +6,29 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE
-from kinerank.keys import TRIAL
+from kinerank.keys import SETTING, TRIAL
 from kinerank.operators import files
+from kinerank.operators.measurements import label_settings
 from kinerank.operators.progress import pending_patients
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.skew import skew_safe_join
-from kinerank.plans.analysis import analyze
-from kinerank.plans.ingest import trial_files_in
-from kinerank.plans.output import BatchOutput
+from kinerank.operators.tallies import add_tallies
+from kinerank.plans.analysis import Analysis
+from kinerank.plans.ingest import validated_files_in
+from kinerank.plans.output import BatchOutput, exported_files
 from kinerank.reports.heatmaps import draw_patient_reports
 from kinerank.scratch import materialize, materialize_sized
 from kinerank.sources.folders import FolderTree
+from kinerank.tasks import small_table
+
+# Pending patients are looked up in the scan by one of this many hash values, so that the lookup
+# is small enough to broadcast however many they are.
+_HASH_VALUES = 2**20
 
 _log = logging.getLogger(__name__)
 
@@ -49,7 +56,8 @@ def run_batch(
 class Batch:
     """One run over the patients of ``source``.
 
-    A patient is recorded as processed, whatever the outcome, only after all their files are
+    The files are parsed once, where they are read, and only their verdicts and tallies are kept.
+    A patient is recorded as processed, whatever the outcome, only after all their output is
     written. A run that is stopped at any point can therefore simply be started again.
 
     Attributes:
@@ -61,6 +69,7 @@ class Batch:
         shrinkage: From 0, weights by responsiveness alone, to 1, equal weights.
         catalog: The known attributes.
         draw_reports: Whether each patient also gets the PDF report.
+        export_files: Whether each patient's results are also copied to their own folder.
         n_waves: In how many parts the patients are processed; a stop loses at most one of them.
     """
 
@@ -71,7 +80,8 @@ class Batch:
     overrides: DataFrame | None = None
     shrinkage: float = DEFAULT_SHRINKAGE
     catalog: Catalog = STANDARD_CATALOG
-    draw_reports: bool = False
+    draw_reports: bool = True
+    export_files: bool = False
     n_waves: int = 1
 
     def run(self) -> int:
@@ -81,14 +91,19 @@ class Batch:
     def waves(self) -> Iterator[int]:
         """Process one wave at a time, yielding its number of patients once it is recorded."""
         patients = self.patients()
-        pending = materialize_sized(
-            pending_patients(patients, self.output.processed(), self.overwrite)
-        ).withColumn("wave", F.pmod(F.xxhash64("patient_id"), F.lit(self.n_waves)))
+        pending = pending_patients(patients, self.output.processed(), self.overwrite)
+        pending = materialize_sized(pending).withColumn("wave", _patient_hash(self.n_waves))
         sizes = sorted(pending.groupBy("wave").count().collect())
-        if not sizes and patients.isEmpty():
-            raise NoPatientsError("There is no patient folder in the input.")
+        if not sizes:
+            if patients.isEmpty():
+                raise NoPatientsError("There is no patient folder in the input.")
+            return
+        tallied = files.file_tallies(self._validated(pending), self.catalog)
+        tallied = materialize_sized(skew_safe_join(tallied, pending, ["patient_id"]), "wave")
+        has_documents = self.output.tree.exists()
         for wave, size in sizes:
-            self._process(pending.where(F.col("wave") == wave).select("patient_id"))
+            own = (rows.where(F.col("wave") == wave).drop("wave") for rows in (pending, tallied))
+            self._process(*own, size, has_documents)
             _log.info("Processed %d patients in wave %d of %d.", size, wave + 1, self.n_waves)
             yield size
 
@@ -98,28 +113,48 @@ class Batch:
             return self.source.patients()
         return self.source.select("patient_id").distinct()
 
-    def _process(self, patients: DataFrame) -> None:
-        validated = materialize(files.validate_trials(self._files(patients)))
-        analysis = analyze(
-            files.read_trials(validated),
+    def _validated(self, pending: DataFrame) -> DataFrame:
+        """The files of the pending patients, and of a few others if they come from a table."""
+        if isinstance(self.source, FolderTree):
+            return validated_files_in(self.source, pending)
+        hashed = _patient_hash(_HASH_VALUES).alias("hashed")
+        wanted = F.broadcast(pending.select(hashed).distinct())
+        table = self.source.select(*TRIAL, "csv_text", hashed).join(wanted, "hashed", "left_semi")
+        return files.validate_trials(table.drop("hashed"))
+
+    def _process(
+        self, patients: DataFrame, tallied: DataFrame, n_patients: int, has_documents: bool
+    ) -> None:
+        analysis = Analysis(
+            add_tallies(label_settings(files.accepted(tallied)), SETTING, self.catalog),
             self.catalog,
             baseline=self.baseline,
             overrides=self.overrides,
             shrinkage=self.shrinkage,
         ).materialized()
         output = self.output
+        run = output.write_tables(analysis.results, analysis.report(), n_patients)
+        documents = self._documents(analysis)
         if self.overwrite:
             output.outcomes.delete(patients)
-        # Even a pending patient can have files, from a run that was stopped.
-        output.blank(patients)
-        output.write_tables(analysis.results, analysis.report())
+        # Even a pending patient can have documents, from a run that was stopped.
+        if has_documents:
+            documents = materialize(documents)
+            output.blank_documents(patients, documents, self.draw_reports)
+        output.write_documents(documents)
+        output.rejected.commit(files.rejected(tallied), replacing=patients)
+        output.record(analysis.status(patients), run)
+
+    def _documents(self, analysis: Analysis) -> DataFrame:
+        schema = "patient_id string, file_name string, content binary"
+        documents = small_table(self.output.spark, [], schema)
         if self.draw_reports:
-            output.write_documents(draw_patient_reports(analysis.units, self.catalog))
-        output.rejected.commit(files.rejected(validated), replacing=patients)
-        output.outcomes.commit(analysis.status(patients).withColumn("processed_at", F.now()))
+            reports = draw_patient_reports(analysis.units, self.catalog)
+            documents = documents.union(reports.select(*documents.columns))
+        if self.export_files:
+            documents = documents.union(exported_files(analysis.results, analysis.report()))
+        return documents
 
-    def _files(self, patients: DataFrame) -> DataFrame:
-        if isinstance(self.source, FolderTree):
-            return trial_files_in(self.source, patients)
-        table = self.source.select(*TRIAL, "csv_text")
-        return skew_safe_join(table, patients, ["patient_id"], "left_semi")
+
+def _patient_hash(n_values: int) -> Column:
+    return F.pmod(F.xxhash64("patient_id"), F.lit(n_values))

@@ -31,18 +31,19 @@ class CohortReport(NamedTuple):
 
     def draw(self, folder: str) -> DataFrame:
         """Write the charts as PDFs into one folder per metric, and list them."""
-        charts = materialize(draw_cohort_charts(self.statistics)).withColumn(
+        charts = materialize(draw_cohort_charts(self.statistics, self.outliers)).withColumn(
             "file_name", F.format_string("group_%s_%s.pdf", "chart", folder_name("hand"))
         )
         # A folder tree calls its folders patients; here they are metrics.
         tree = FolderTree(charts.sparkSession, folder)
         tree.write_files(charts.withColumn("patient_id", folder_name("metric_name")))
-        return charts.withColumn("n_bytes", F.length("content")).drop("content")
+        path = F.concat_ws("/", F.lit(folder), folder_name("metric_name"), "file_name")
+        return charts.withColumns({"n_bytes": F.length("content"), "path": path}).drop("content")
 
 
 def cohort_report(values: DataFrame) -> CohortReport:
     """Summarise patient values, as ``operators.cohort`` defines them."""
-    fenced = cohort.with_fences(values)
+    fenced = materialize(cohort.condensed(cohort.with_fences(values)))
     boxes = cohort.cohort_distribution(fenced).drop("n_values")
     statistics = cohort.cohort_mean_sem(values).join(boxes, list(GROUP))
     return CohortReport(statistics, cohort.cohort_outliers(fenced))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.keys import TRIAL
 from kinerank.operators import files
 from kinerank.scratch import materialize
-from kinerank.sources.folders import FolderTree
+from kinerank.sources.folders import FolderTree, is_legal_name
 from kinerank.sources.tables import write_table
+from kinerank.tasks import spread
 
 
 class Ingested(NamedTuple):
@@ -22,18 +23,59 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
-def trial_files_in(tree: FolderTree, patients: DataFrame) -> DataFrame:
-    """The text of these patients' trial files. No other folder or file is opened."""
-    return tree.read_files(tree.list_files(patients).where(files.is_trial_file(F.col("file_name"))))
+def validated_files_in(tree: FolderTree, patients: DataFrame) -> DataFrame:
+    """These patients' trial files with their verdicts and lines. No other file is opened."""
+    listed = tree.list_files(patients).where(files.is_trial_file(F.col("file_name")))
+    validated = files.validate_trials(tree.read_files(listed))
+    verdict = F.when(F.col("opened"), F.col("verdict")).otherwise(files.INACCESSIBLE)
+    return validated.withColumn("verdict", verdict).drop("opened")
 
 
-def ingest_folders(tree: FolderTree, folder: str, catalog: Catalog = STANDARD_CATALOG) -> Ingested:
-    """Write the tree's ``measurements`` and a ``quarantine`` of its rejected files to a folder."""
-    validated = materialize(files.validate_trials(trial_files_in(tree, tree.patients())))
+def lay_out(delivered: DataFrame, tree: FolderTree) -> DataFrame:
+    """Write a table of files into a tree, and return those that have an ``impossible_path``.
+
+    That is a path with an illegal name in it, or one that leads through another file. Of the
+    deliveries of one path, the latest ``arrived_at`` and then the highest ``file_id`` wins.
+    """
+    segments = F.split("file_name", "/")
+    ancestors = F.transform(segments, lambda _, n: F.array_join(F.slice(segments, 1, n), "/"))
+    paths = delivered.select(*TRIAL)
+    is_legal = is_legal_name("patient_id") & F.forall(segments, is_legal_name)
+    below_a_file = (
+        paths.where(is_legal & F.col("file_name").contains("/"))
+        .withColumn("ancestor", F.explode(ancestors))
+        .join(paths.where(is_legal).toDF("patient_id", "ancestor"), ["patient_id", "ancestor"])
+    )
+    impossible = materialize(paths.where(~is_legal).union(below_a_file.select(*TRIAL).distinct()))
+
+    newest = Window.partitionBy(*TRIAL).orderBy(F.desc("arrived_at"), F.desc("file_id"))
+    tree.write_files(
+        spread(delivered, *TRIAL)
+        .join(impossible, list(TRIAL), "left_anti")
+        .withColumn("age", F.row_number().over(newest))
+        .where("age = 1")
+        .selectExpr(*TRIAL, "coalesce(csv_text, '') AS content")
+    )
+    return impossible.withColumn("verdict", F.lit("impossible_path"))
+
+
+def ingest_folders(
+    tree: FolderTree,
+    folder: str,
+    catalog: Catalog = STANDARD_CATALOG,
+    set_aside: DataFrame | None = None,
+) -> Ingested:
+    """Write the tree's ``measurements`` and a ``quarantine`` of its rejected files to a folder.
+
+    Files that were ``set_aside`` before they reached the tree join the quarantine.
+    """
+    validated = materialize(validated_files_in(tree, tree.patients()))
     measurements = files.file_measurements(validated, catalog).select(
         *TRIAL, "line_no", "hand", "condition", "attribute", "value"
     )
+    rejected = files.rejected(validated)
+    quarantine = rejected if set_aside is None else rejected.unionByName(set_aside)
     return Ingested(
         write_table(measurements, f"{folder}/measurements"),
-        write_table(files.rejected(validated), f"{folder}/quarantine"),
+        write_table(quarantine, f"{folder}/quarantine"),
     )

@@ -2,18 +2,22 @@
 
 ::
 
-    patients/<patient_id>/   three results per hand and the report cells as CSV, and the PDF report
-    outcomes/                each processed patient's status and best setting, per hand
-    rejected/                each processed patient's rejected files, with the reason
-
-A patient's files have fixed names and are replaced in place, so writing them twice is harmless and
-other patients' files are never touched. A result that no longer exists leaves its file with only
-the header.
+    tables/<run>/results/bucket=<n>/output_name=<name>/   the three results, as CSV
+    tables/<run>/report_cells/bucket=<n>/                 the cells of the reports, as CSV
+    patients/<folder>/     a patient's PDF report and, if exported, their own CSV files
+    outcomes/              each hand's status and best setting, and where its output is
+    rejected/              each processed patient's rejected files, with the reason
+
+Every wave writes its tables under a new ``run``, and they count once ``outcomes`` points a patient
+to them. So a patient's results change all at once, and nothing is ever deleted. The files in a
+patient's folder have fixed names and are replaced in place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +26,21 @@ from pyspark.sql.types import StructType
 from kinerank.catalog import constant
 from kinerank.functions import csv_text
 from kinerank.functions.labels import HANDS
+from kinerank.keys import TRIAL, UNIT
+from kinerank.operators.files import INACCESSIBLE
 from kinerank.operators.status import OUTCOME_SCHEMA
 from kinerank.operators.views import REPORT_SCHEMA
-from kinerank.reports.heatmaps import REPORT_FILE, empty_report
+from kinerank.reports.heatmaps import NO_REPORT, NOT_DRAWN, notice, report_file
 from kinerank.sources.folders import FolderTree, folder_name
 from kinerank.sources.versioned import VersionedTable
+from kinerank.tasks import shuffle_width, small_table
 
 RESULT_SCHEMA = "patient_id string, hand string, output_name string, attribute string, value double"
 
-# The names of a patient's files.
+PATIENTS_PER_BUCKET = 128
+"""A wave gets a bucket for this many patients, up to one for each shuffle partition."""
+
+# The names of a patient's exported files.
 RESULT_FILES = {
     "responsiveness_scores": "responsiveness_scores_{hand}.csv",
     "optimal_effect": "optimal_effect_vs_baseline_{hand}.csv",
@@ -38,14 +48,38 @@ RESULT_FILES = {
 }
 REPORT_CELLS_FILE = "report_cells.csv"
 
+# CSV in which every id and attribute name survives exactly.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "mode": "FAILFAST",
+}
+
+
+class Run(NamedTuple):
+    """The tables of one wave."""
+
+    name: str
+    n_buckets: int
+
+    def bucket(self) -> Column:
+        """The bucket of a row's patient."""
+        return F.pmod(F.hash("patient_id"), F.lit(self.n_buckets))
+
 
 class BatchOutput:
     """Writes and reads the results of batch runs under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
         self.tree = FolderTree(spark, f"{folder}/patients")
+        whereabouts = "processed_at timestamp, run string, bucket int, folder string"
         self.outcomes = VersionedTable(
-            spark, f"{folder}/outcomes", f"{OUTCOME_SCHEMA}, processed_at timestamp", ["patient_id"]
+            spark, f"{folder}/outcomes", f"{OUTCOME_SCHEMA}, {whereabouts}", ["patient_id"]
         )
         self.rejected = VersionedTable(
             spark,
@@ -55,8 +89,13 @@ class BatchOutput:
         )
 
     def processed(self) -> DataFrame:
-        """The ``patient_id`` and ``processed_at`` of everyone whose output is complete."""
-        return self.outcomes.read().where(F.col("hand") == HANDS[0])["patient_id", "processed_at"]
+        """The ``patient_id`` and ``processed_at`` of everyone whose output is complete.
+
+        It is not if one of their files could not be opened, so the next run tries again.
+        """
+        recorded = self.outcomes.read().where(F.col("hand") == HANDS[0])
+        unopened = self.rejected.read().where(F.col("verdict") == INACCESSIBLE)
+        return recorded.join(unopened, "patient_id", "left_anti")["patient_id", "processed_at"]
 
     def adopt(self, processed: DataFrame) -> None:
         """Record patients whose output was made elsewhere as ``already_processed``."""
@@ -68,58 +107,105 @@ class BatchOutput:
         )
         self.outcomes.commit(outcomes.to(StructType.fromDDL(self.outcomes.schema)))
 
-    def blank(self, patients: DataFrame) -> None:
-        """Empty whichever of these patients' output files exist."""
-        name = F.col("file_name")
-        empty = (
-            F.when(name.isin(_result_files(HANDS)), _header(RESULT_SCHEMA).encode())
-            .when(name == REPORT_CELLS_FILE, _header(REPORT_SCHEMA).encode())
-            .when(name.like(REPORT_FILE.replace("%s", "%")), empty_report())
-        )
-        existing = self.tree.list_files(_in_folders(patients)).withColumn("content", empty)
-        self.tree.write_files(existing.where("content IS NOT NULL"))
-
-    def write_tables(self, results: DataFrame, report_cells: DataFrame) -> None:
-        """Write ``Analysis.results`` and ``Analysis.report`` into the patients' folders."""
-        template = constant(RESULT_FILES, "map<string, string>")[F.col("output_name")]
-        result_file = F.replace(template, F.lit("{hand}"), F.lower("hand"))
-        documents = _csv_documents(results, RESULT_SCHEMA, result_file).union(
-            _csv_documents(report_cells, REPORT_SCHEMA, F.lit(REPORT_CELLS_FILE))
-        )
-        self.write_documents(documents)
+    def write_tables(self, results: DataFrame, report_cells: DataFrame, n_patients: int) -> Run:
+        """Write ``Analysis.results`` and ``Analysis.report`` as a new run, yet to be recorded."""
+        n_buckets = min(ceil(n_patients / PATIENTS_PER_BUCKET), shuffle_width(self.spark))
+        run = Run(uuid.uuid4().hex, n_buckets)
+        tables = {"results": (results, "output_name"), "report_cells": (report_cells,)}
+        for name, (rows, *folders) in tables.items():
+            bucketed = rows.repartition(n_buckets, "patient_id").withColumn("bucket", run.bucket())
+            writer = bucketed.write.partitionBy("bucket", *folders).options(**CSV_OPTIONS)
+            writer.csv(f"{self.folder}/tables/{run.name}/{name}")
+        return run
+
+    def record(self, outcomes: DataFrame, run: Run) -> None:
+        """Count these patients as processed, and that run's tables as their results."""
+        whereabouts = {
+            "processed_at": F.now(),
+            "run": F.lit(run.name),
+            "bucket": run.bucket(),
+            "folder": folder_name("patient_id"),
+        }
+        self.outcomes.commit(outcomes.withColumns(whereabouts))
 
     def write_documents(self, documents: DataFrame) -> None:
         """Write each row's ``content`` under its ``file_name`` into its patient's folder."""
         self.tree.write_files(_in_folders(documents))
 
+    def blank_documents(self, patients: DataFrame, current: DataFrame, were_drawn: bool) -> None:
+        """Empty the files that earlier runs left these patients, apart from the ``current`` ones."""
+        page = notice(NO_REPORT if were_drawn else NOT_DRAWN)
+        blanks = [
+            F.struct(name.alias("file_name"), F.lit(content).alias("content"))
+            for name, content in [
+                (report_file("patient_id"), page),
+                (F.lit(REPORT_CELLS_FILE), _header(REPORT_SCHEMA).encode()),
+                *((F.lit(name), _header(RESULT_SCHEMA).encode()) for name in _result_files()),
+            ]
+        ]
+        existing = self.tree.list_files(_in_folders(patients))
+        stale = existing.join(_in_folders(current), list(TRIAL), "left_anti")
+        ours = _in_folders(patients.select("patient_id", F.inline(F.array(*blanks))))
+        self.tree.write_files(stale.join(ours, list(TRIAL)))
+
     def results(self, patient_id: str | None = None, hand: str | None = None) -> DataFrame:
-        """Read the three results back, opening only the files of the patient and hand asked for."""
-        return self._read(_result_files([hand] if hand else HANDS), RESULT_SCHEMA, patient_id)
+        """Read the three results back, of one patient or hand or of all. A lost file is an error."""
+        return self.located_results(patient_id, hand).drop("path")
+
+    def located_results(self, patient_id: str | None = None, hand: str | None = None) -> DataFrame:
+        """``results``, each with the ``path`` of the folder that holds its file."""
+        hands = self._recorded(patient_id).where("status = 'ok'")
+        hands = hands.where(F.col("hand") == hand) if hand else hands
+        names = F.explode(F.lit(list(RESULT_FILES))).alias("output_name")
+        expected = hands.select(*UNIT, "run", "bucket", names)
+        path = F.format_string(
+            "%s/tables/%s/results/bucket=%d/output_name=%s",
+            *(F.lit(self.folder), "run", "bucket", "output_name"),
+        )
+        found = F.assert_true(F.isnotnull("attribute"), F.concat(F.lit("Results lost from "), path))
+        return (
+            expected.join(self._read("results", RESULT_SCHEMA, hands), expected.columns, "left")
+            .where(found.isNull())
+            .select(*StructType.fromDDL(RESULT_SCHEMA).names, path.alias("path"))
+        )
 
     def report_cells(self, patient_id: str | None = None) -> DataFrame:
         """Read the report cells back, of one patient or of all."""
-        return self._read([REPORT_CELLS_FILE], REPORT_SCHEMA, patient_id)
-
-    def _read(self, names: list[str], schema: str, patient_id: str | None) -> DataFrame:
-        patients = self.processed()
-        if patient_id is not None:
-            patients = patients.where(F.col("patient_id") == patient_id)
-        files = self.tree.list_files(_in_folders(patients)).where(F.col("file_name").isin(names))
-        return (
-            self.tree.read_files(files)
-            .select(F.posexplode(csv_text.records("csv_text")).alias("index", "record"))
-            .where("index > 0")
-            .select(csv_text.fields(F.col("record")).alias("cells"))
-            .select(*csv_text.from_fields("cells", StructType.fromDDL(schema)))
-        )
+        recorded = self._recorded(patient_id)
+        cells = self._read("report_cells", REPORT_SCHEMA, recorded)
+        current = cells.join(recorded, ["patient_id", "run"], "left_semi")
+        return current.select(*StructType.fromDDL(REPORT_SCHEMA).names)
+
+    def _recorded(self, patient_id: str | None) -> DataFrame:
+        recorded = self.outcomes.read().where("run IS NOT NULL")
+        return recorded if patient_id is None else recorded.where(F.col("patient_id") == patient_id)
+
+    def _read(self, table: str, schema: str, outcomes: DataFrame) -> DataFrame:
+        """The buckets that hold these outcomes' rows; a wave has at most one for each partition."""
+        rows = small_table(self.spark, [], f"{schema}, bucket int, run string")
+        reader = self.spark.read.schema(f"{schema}, bucket int").options(**CSV_OPTIONS)
+        for run, buckets in outcomes.groupBy("run").agg(F.collect_set("bucket")).collect():
+            written = reader.csv(f"{self.folder}/tables/{run}/{table}")
+            wanted = F.array_contains(constant(buckets, "array<int>"), F.col("bucket"))
+            rows = rows.unionByName(written.where(wanted).withColumn("run", F.lit(run)))
+        return rows
+
+
+def exported_files(results: DataFrame, report_cells: DataFrame) -> DataFrame:
+    """``Analysis.results`` and ``Analysis.report`` as documents for the patients' own folders."""
+    template = constant(RESULT_FILES, "map<string, string>")[F.col("output_name")]
+    result_file = F.replace(template, F.lit("{hand}"), F.lower("hand"))
+    return _csv_documents(results, RESULT_SCHEMA, result_file).union(
+        _csv_documents(report_cells, REPORT_SCHEMA, F.lit(REPORT_CELLS_FILE))
+    )
 
 
 def _in_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumn("patient_id", folder_name("patient_id"))
 
 
-def _result_files(hands: Sequence[str]) -> list[str]:
-    return [name.format(hand=hand.lower()) for name in RESULT_FILES.values() for hand in hands]
+def _result_files() -> list[str]:
+    return [name.format(hand=hand.lower()) for name in RESULT_FILES.values() for hand in HANDS]
 
 
 def _header(schema: str) -> str:
@@ -130,4 +216,5 @@ def _csv_documents(rows: DataFrame, schema: str, file_name: Column) -> DataFrame
     """One row per file, which never holds more than the cells of one hand's two views."""
     records = F.sort_array(F.collect_list(csv_text.to_record(StructType.fromDDL(schema))))
     text = F.concat(F.lit(_header(schema)), F.array_join(records, "\n"), F.lit("\n"))
-    return rows.groupBy("patient_id", file_name.alias("file_name")).agg(text.alias("content"))
+    files = rows.groupBy("patient_id", file_name.alias("file_name"))
+    return files.agg(text.cast("binary").alias("content"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinerank.functions.labels import MEDICATION_ALONE
 from kinerank.keys import UNIT
+from kinerank.plans import study
 from kinerank.plans.batch import Batch
 from kinerank.plans.output import BatchOutput
 from kinerank.plans.refresh import BestSettingStore
@@ -56,6 +57,13 @@ def run_batch_chosen_baselines(
     return batch.output.outcomes.read().select(*UNIT, "baseline", "status", "condition", "score")
 
 
+def publish_study(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write every patient's results and report and the cohort's charts; return their manifest."""
+    inputs = Inputs(spark, tables)
+    folder = inputs.output_folder(out)
+    return study.publish_study(spark, inputs["trial_files"], folder, catalog=inputs.catalog)
+
+
 def refresh_stale_results(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Store the best settings as of the earlier runs, refresh the stale ones, show the changes."""
     inputs = Inputs(spark, tables)

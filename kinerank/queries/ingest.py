@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinerank.keys import TRIAL
 from kinerank.operators import files, measurements, progress
-from kinerank.plans.ingest import ingest_folders
+from kinerank.plans.ingest import ingest_folders, lay_out
 from kinerank.plans.trial_store import TrialStore
 from kinerank.queries.inputs import Inputs
 from kinerank.scratch import materialize, scratch_folder
 from kinerank.sources.folders import FolderTree
 from kinerank.sources.tables import write_table
-from kinerank.tasks import spread
 
 
 def validate_trials(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -41,9 +40,8 @@ def ingest_trial_folders(spark: SparkSession, tables: str, out: str | None = Non
     """Export the files as a tree of patient folders, and load that into a measurement table."""
     inputs = Inputs(spark, tables)
     tree = FolderTree(spark, scratch_folder(spark, "tree"))
-    contents = inputs["trial_files"].selectExpr(*TRIAL, "coalesce(csv_text, '') AS content")
-    tree.write_files(spread(contents, *TRIAL))
-    return ingest_folders(tree, inputs.output_folder(out), inputs.catalog).measurements
+    set_aside = lay_out(inputs["trial_files"], tree)
+    return ingest_folders(tree, inputs.output_folder(out), inputs.catalog, set_aside).measurements
 
 
 def merge_trial_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

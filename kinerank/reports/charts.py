@@ -4,49 +4,71 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinerank.operators.cohort import CHART
+from kinerank.operators.cohort import CHART, GROUP
+from kinerank.operators.skew import skew_safe_join
 from kinerank.reports.page import HAIRLINE, INK, SOFT_INK, Page, text_width
 from kinerank.tasks import flat_map_rows
 
 _BLUE = (0.53, 0.71, 0.94)
-_LEFT, _TOP, _HEIGHT, _SLOT, _MARK = 80, 90, 300, 28, 16
+_LEFT, _TOP, _HEIGHT, _SLOT, _MARK, _POINT = 80, 90, 300, 28, 16, 3
+# The heights that a box tells apart: far more than the page can show, and a bound on its points.
+_SPOTS = 100 * _HEIGHT
 
 
-def draw_cohort_charts(statistics: DataFrame) -> DataFrame:
+def draw_cohort_charts(statistics: DataFrame, outliers: DataFrame) -> DataFrame:
     """Draw rows that have the columns of both ``cohort_mean_sem`` and ``cohort_distribution``.
 
-    The result has a ``boxplot`` and a ``barchart`` for each metric and hand, as PDF ``content``.
-    A cohort can have any number of outliers, so they are counted above each box and not drawn.
+    The result has a ``box_plot`` and a ``bar_chart`` for each metric and hand, as PDF ``content``.
+    A box plot shows each of the ``outliers`` as a point, and ``n_outliers`` counts them.
     """
-    charts = statistics.groupBy(*CHART).agg(
-        F.sort_array(F.collect_list(F.struct("bar_pos", F.struct("*").alias("row"))))["row"].alias(
-            "attributes"
-        )
+    boxes = statistics.join(_points(statistics, outliers), list(GROUP), "left")
+    by_mean = F.sort_array(F.collect_list(F.struct("bar_pos", F.struct("*").alias("row"))))
+    charts = boxes.groupBy(*CHART).agg(by_mean["row"].alias("attributes"))
+    schema = (
+        "metric_name string, hand string, chart string, n_attributes int, n_outliers bigint, "
+        "content binary"
     )
-    schema = "metric_name string, hand string, chart string, n_attributes int, content binary"
     return flat_map_rows(charts, _draw_charts, schema)
 
 
+def _points(statistics: DataFrame, outliers: DataFrame) -> DataFrame:
+    """Each box's outlying values. Those that fall on one spot of the page are drawn once."""
+    reaches = outliers.groupBy(*GROUP).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    spans = statistics.join(reaches, list(GROUP)).selectExpr(
+        *GROUP, "low", "greatest(high, whisker_high) - least(low, whisker_low) AS span"
+    )
+    spots = skew_safe_join(outliers, spans, GROUP).groupBy(
+        *GROUP, F.expr(f"rint((value - low) / span * {_SPOTS})")
+    )
+    points = spots.agg(F.min("value").alias("value")).groupBy(*GROUP)
+    return points.agg(F.sort_array(F.collect_list("value")).alias("points"))
+
+
 def _draw_charts(metric_name: str, hand: str, attributes: np.ndarray) -> Iterator[tuple]:
     title = f"{metric_name}, {hand} (n = {attributes[0]['n_patients']})"
-    yield metric_name, hand, "boxplot", len(attributes), _box_plot(title, attributes)
-    yield metric_name, hand, "barchart", len(attributes), _bar_chart(title, attributes)
+    n_outliers = sum(row["n_outliers"] for row in attributes)
+    yield metric_name, hand, "box_plot", len(attributes), n_outliers, _box_plot(title, attributes)
+    yield metric_name, hand, "bar_chart", len(attributes), 0, _bar_chart(title, attributes)
 
 
 def _box_plot(title: str, attributes: np.ndarray) -> bytes:
+    points = [() if row["points"] is None else row["points"] for row in attributes]
     ends = [row[end] for row in attributes for end in ("whisker_low", "whisker_high")]
-    caption = "Quartiles and whiskers; the number of outlying patients stands above each box"
-    page, y = _axes(title, caption, attributes, ends)
+    caption = "Quartiles, whiskers and outlying patients, whose number stands above each box"
+    page, y = _axes(title, caption, attributes, [*ends, *chain(*points)])
     for i, row in enumerate(attributes):
         x = _LEFT + (i + 0.5) * _SLOT
         page.line([(x, y(row["whisker_low"])), (x, y(row["whisker_high"]))], SOFT_INK)
         page.fill(x - _MARK / 2, y(row["q3"]), _MARK, y(row["q1"]) - y(row["q3"]), _BLUE)
         page.line([(x - _MARK / 2, y(row["median"])), (x + _MARK / 2, y(row["median"]))], INK)
+        for value in points[i]:
+            page.fill(x - _POINT / 2, y(value) - _POINT / 2, _POINT, _POINT, SOFT_INK)
         count = str(row["n_outliers"])
         page.text(x - text_width(count, 7) / 2, _TOP - 8, count, 7, SOFT_INK)
     return page.to_pdf()

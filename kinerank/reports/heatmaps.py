@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
 from kinerank.operators.summary import cell
 from kinerank.operators.views import report_views
 from kinerank.reports.page import HAIRLINE, SOFT_INK, Color, Page, text_width
-from kinerank.sources.folders import folder_name
+from kinerank.sources.folders import is_legal_name
 from kinerank.tasks import flat_map_rows, spread
 
-REPORT_FILE = "report_%s_engineering_vs_clinical.pdf"
+NO_REPORT = "The latest analysis gave no report for this patient."
+NOT_DRAWN = "The report of the latest analysis was not drawn."
 
 _TITLES = {
     "engineering": "(A) Engineering view: settings by label, all attributes",
@@ -26,10 +27,16 @@ _GOLD = (0.93, 0.68, 0.0)
 _MARGIN, _GRID_TOP, _CELL, _LABEL_SIZE = 30, 125, 18, 9
 
 
-def empty_report() -> bytes:
+def report_file(patient_id: Column | str) -> Column:
+    """The file name of a patient's report, with their id in it if a name can hold that."""
+    name = F.format_string("report_%s_engineering_vs_clinical.pdf", patient_id)
+    return F.when(is_legal_name(name), name).otherwise("report_engineering_vs_clinical.pdf")
+
+
+def notice(text: str) -> bytes:
     """The page that takes the place of a report that no longer holds."""
     page = Page(420, 80)
-    page.text(_MARGIN, 44, "The latest analysis gave no report for this patient.", 12)
+    page.text(_MARGIN, 44, text, 12)
     return page.to_pdf()
 
 
@@ -56,7 +63,7 @@ def draw_patient_reports(units: DataFrame, catalog: Catalog, hand: str = "Right"
     )
     schema = "patient_id string, baseline string, n_views int, n_cells bigint, content binary"
     drawn = flat_map_rows(patients, _draw_report, schema)
-    return drawn.withColumn("file_name", F.format_string(REPORT_FILE, folder_name("patient_id")))
+    return drawn.withColumn("file_name", report_file("patient_id"))
 
 
 def _draw_report(patient_id: str, baseline: str, views: np.ndarray) -> Iterator[tuple]:

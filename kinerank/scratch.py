@@ -11,8 +11,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinerank.sources.tables import write_table
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,16 +20,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_sized(rows: DataFrame) -> DataFrame:
+def materialize_sized(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size the planner can see.
 
     A join then broadcasts it if it is under the session's threshold, before the other side has
     been shuffled, and each reader gets only its columns. The shuffle files behind the table are
-    released as soon as it is written.
+    released as soon as it is written. A filter on ``partition_by`` reads only its own files.
     """
     spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
     with _setting(spark, _RELEASE_SHUFFLES, "true"):
-        return write_table(rows, scratch_folder(spark, "table"))
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

@@ -8,6 +8,7 @@ Tasks reach the files through ``pyarrow.fs``.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
@@ -21,6 +22,8 @@ from kinerank.keys import TRIAL
 from kinerank.sources.paths import absolute_uri
 from kinerank.tasks import flat_map_rows, spread
 
+MAX_NAME_BYTES = 255
+
 
 class FolderTree:
     """The patient folders under one root, on storage that every executor can reach."""
@@ -30,6 +33,10 @@ class FolderTree:
         uri = re.sub(r"^s3[an]:", "s3:", absolute_uri(spark, root))
         self._storage = _Storage(*fs.FileSystem.from_uri(uri))
 
+    def exists(self) -> bool:
+        """Whether the root has been created."""
+        return self._storage.is_folder(self._storage.root)
+
     def patients(self) -> DataFrame:
         """One ``patient_id`` for each folder directly under the root, even an empty one."""
         root = self.spark.range(1, numPartitions=1).select(F.lit(self._storage.root).alias("root"))
@@ -42,12 +49,12 @@ class FolderTree:
         return flat_map_rows(folders, self._storage.list_files, schema)
 
     def read_files(self, files: DataFrame) -> DataFrame:
-        """Add each listed file's ``csv_text``, null if it is not UTF-8 or not readable."""
+        """Add each listed file's ``csv_text``, null if it is not UTF-8 or was not ``opened``."""
         schema = "patient_id string, file_name string, content binary"
         paths = spread(files.select(*TRIAL), *TRIAL)
         contents = flat_map_rows(paths, self._storage.read, schema, batch_rows=128)
         text = F.try_validate_utf8(F.col("content").cast("string"))
-        return contents.select(*TRIAL, text.alias("csv_text"))
+        return contents.select(*TRIAL, text.alias("csv_text"), F.isnotnull("content").alias("opened"))
 
     def write_files(self, files: DataFrame) -> int:
         """Write each row's ``content`` to its ``patient_id`` and ``file_name``; return the count.
@@ -58,10 +65,16 @@ class FolderTree:
         return flat_map_rows(rows, self._storage.write, "n_bytes bigint").count()
 
 
+def is_legal_name(name: Column | str) -> Column:
+    """Whether a file or folder can have this name."""
+    reserved = F.rlike(name, F.lit(r"\A\.{0,2}\z|[/\x00]"))
+    return ~reserved & (F.octet_length(name) <= MAX_NAME_BYTES)
+
+
 def folder_name(label: Column | str) -> Column:
-    """The label itself if it can safely name a folder; else a digest that stands for it."""
-    unsafe = F.rlike(label, F.lit(r"\A\.{0,2}\z|\A~|[/\x00]")) | (F.octet_length(label) > 200)
-    return F.coalesce(F.when(unsafe, F.concat(F.lit("~"), F.sha2(label, 256))), label)
+    """The label itself if it is a legal name; else a digest that stands for it."""
+    digest = F.concat(F.lit("~"), F.sha2(label, 256))
+    return F.coalesce(F.when(~is_legal_name(label), digest), label)
 
 
 class _Storage:
@@ -98,9 +111,18 @@ class _Storage:
         self.file_system.move(draft, path)
         yield (len(content),)
 
-    def _entries(self, folder: str, kind: fs.FileType) -> list[str]:
-        listing = self.file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        return [entry.base_name for entry in listing if entry.type == kind]
+    def is_folder(self, path: str) -> bool:
+        return self.file_system.get_file_info(path).type == fs.FileType.Directory
+
+    def _entries(self, folder: str, kind: fs.FileType) -> Iterator[str]:
+        """A mounted folder is listed page by page; ``pyarrow.fs`` can only list others whole."""
+        if not isinstance(self.file_system, fs.LocalFileSystem):
+            listing = self.file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            yield from (entry.base_name for entry in listing if entry.type == kind)
+        elif self.is_folder(folder):
+            with os.scandir(folder) as entries:
+                wanted = os.DirEntry.is_file if kind == fs.FileType.File else os.DirEntry.is_dir
+                yield from (entry.name for entry in entries if wanted(entry))
 
     def _path(self, *parts: str) -> str:
         relative = "/".join(parts)

@@ -1,16 +1,19 @@
 """The batch on real folders: first runs, repeats, overwrites and stops. The trials are made up."""
 
+import shutil
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kinerank.cli import main
 from kinerank.plans.batch import Batch, run_batch
 from kinerank.plans.output import RESULT_SCHEMA, BatchOutput
-from kinerank.reports.heatmaps import empty_report
+from kinerank.reports.heatmaps import NO_REPORT, NOT_DRAWN, notice
 from kinerank.sources.folders import FolderTree
 from kinerank.sources.versioned import VersionedTable
+from kinerank.tasks import small_table
 from tests.helpers import tuples
 
 RANKED = {"DBS_Off": 10, "DBS_On_Pr1": 12, "DBS_On_Pr2": 16, "Med_On_DBS_Off": 11}
@@ -48,7 +51,7 @@ def data(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def unbroken(spark, data, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("unbroken")
-    run_batch(spark, data, str(folder), draw_reports=True)
+    run_batch(spark, data, str(folder), export_files=True)
     return folder
 
 
@@ -109,18 +112,20 @@ def test_a_stopped_run_is_finished_by_the_next(
 
     monkeypatch.setattr(VersionedTable, "commit", failing_commit)
     with pytest.raises(KeyboardInterrupt):
-        run_batch(spark, data, str(tmp_path), draw_reports=True, n_waves=3)
-    output = run_batch(spark, data, str(tmp_path), draw_reports=True)
+        run_batch(spark, data, str(tmp_path), export_files=True, n_waves=3)
+    output = run_batch(spark, data, str(tmp_path), export_files=True)
     expected = BatchOutput(spark, str(unbroken))
     assert contents(tmp_path / "patients") == contents(unbroken / "patients")
     assert tuples(output.rejected.read()) == tuples(expected.rejected.read())
-    outcomes = [tuples(each.outcomes.read().drop("processed_at")) for each in (output, expected)]
-    assert outcomes[0] == outcomes[1]
+    assert tuples(output.results()) == tuples(expected.results())
+    assert tuples(output.report_cells()) == tuples(expected.report_cells())
+    outcomes = [each.outcomes.read().drop("processed_at", "run") for each in (output, expected)]
+    assert tuples(outcomes[0]) == tuples(outcomes[1])
 
 
 def test_overwriting_leaves_nothing_of_a_patients_old_results(spark, data, tmp_path):
     out = tmp_path / "out"
-    run_batch(spark, data, str(out), draw_reports=True)
+    run_batch(spark, data, str(out), export_files=True)
     (out / "patients" / "001" / "notes.txt").write_text("kept")
     others = snapshot(out / "patients" / ODD_ID)
     shrunk = deliver(tmp_path / "shrunk", "001", {"DBS_Off": 10})
@@ -130,16 +135,70 @@ def test_overwriting_leaves_nothing_of_a_patients_old_results(spark, data, tmp_p
     assert snapshot(out / "patients" / ODD_ID) == others
     left = {path.name: content for path, content in contents(out / "patients" / "001").items()}
     assert left.pop("notes.txt") == b"kept"
-    assert left.pop("report_001_engineering_vs_clinical.pdf") == empty_report()
+    assert left.pop("report_001_engineering_vs_clinical.pdf") == notice(NO_REPORT)
     assert [content.count(b"\n") for content in left.values()] == [1] * 7
 
 
+def test_a_report_is_drawn_by_default_and_never_wrongly_denied(spark, tmp_path):
+    data, out = deliver(tmp_path / "data", "p", RANKED), tmp_path / "out"
+    run_batch(spark, data, str(out))
+    [report] = (out / "patients" / "p").iterdir()
+    assert report.name == "report_p_engineering_vs_clinical.pdf"
+    output = run_batch(spark, data, str(out), overwrite=True, draw_reports=False)
+    assert report.read_bytes() == notice(NOT_DRAWN)
+    assert output.results().count() == 5
+
+
+def test_a_table_of_files_is_parsed_once_for_all_waves(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def text_of(value):
+        reads.add(1)
+        return f"Attribute,Value\nrate,{value}\n"
+
+    trials = [(f"p{n}", f"{name}_left.csv", x) for n in range(4) for name, x in RANKED.items()]
+    table = small_table(spark, trials, "patient_id string, file_name string, value int")
+    delivered = table.withColumn("csv_text", text_of.asNondeterministic()("value"))
+    output = run_batch(spark, delivered, str(tmp_path), n_waves=2)
+    assert output.outcomes.read().select("run").distinct().count() == 2
+    assert reads.value == len(trials)
+
+
+def test_a_lost_result_file_is_an_error(spark, unbroken, tmp_path):
+    shutil.copytree(unbroken, tmp_path / "copy", ignore=shutil.ignore_patterns("*=optimal_effect"))
+    with pytest.raises(Exception, match="Results lost from .*optimal_effect"):
+        BatchOutput(spark, str(tmp_path / "copy")).results().count()
+
+
+def test_a_patient_whose_file_could_not_be_opened_is_tried_again(spark, tmp_path, monkeypatch):
+    data = FolderTree(spark, deliver(tmp_path / "data", "p", RANKED))
+    batch = Batch(data, BatchOutput(spark, str(tmp_path / "out")))
+    vanished = small_table(spark, [("p", "gone_left.csv")], "patient_id string, file_name string")
+    with monkeypatch.context() as patch:
+        listed = data.list_files(data.patients()).union(vanished)
+        patch.setattr(data, "list_files", lambda patients: listed)
+        batch.run()
+    assert tuples(batch.output.rejected.read()) == [("p", "gone_left.csv", "inaccessible")]
+    assert (batch.run(), batch.run()) == (1, 0)
+
+
+def test_a_published_study_lists_what_it_wrote(spark, data, tmp_path):
+    assert main(["publish", data, str(tmp_path)], spark) == 0
+    manifest = pd.read_parquet(tmp_path / "manifest")
+    assert all(Path(path).exists() for path in manifest.path)
+    items = manifest.set_index(["kind", "subject", "hand"]).n_items
+    assert len(items) == 3 * 3 + 2 + 3 * 2 * 2
+    assert items["report", ODD_ID, "Right"] == 3 * 2 + 3
+    assert items["optimal_effect", "001", "Left"] == items["box_plot", "optimal_effect", "Left"] == 2
+
+
 def test_the_command_line_takes_a_file_of_choices(spark, data, tmp_path, capsys):
     choices = tmp_path / "choices.csv"
     lines = ["true,001,", ",001,Med On - DBS Off", f"true,{ODD_ID},"]
     choices.write_text("\n".join(["skip_patient,patient_id,baseline", *lines]), encoding="utf-8")
     out = tmp_path / "out"
-    assert main(["batch", data, str(out), "--choices", str(choices), "--no-pdf"], spark) == 0
+    assert main(["batch", data, str(out), "--choices", str(choices)], spark) == 0
     assert "broken_Left.csv" in capsys.readouterr().out
     outcomes = BatchOutput(spark, str(out)).outcomes.read().where("hand = 'Right'")
     assert tuples(outcomes, "patient_id", "baseline", "status", "score")[:2] == [
@@ -175,11 +234,14 @@ def test_the_command_line_fails_without_patient_folders(spark, tmp_path, capsys)
 
 
 def test_the_other_commands(spark, data, awkward_tables, tmp_path, capsys):
-    assert main(["conditions", data], spark) == 0
-    assert "Med Off - DBS On - Pr2" in capsys.readouterr().out
+    assert main(["conditions", data, "--patient", "001"], spark) == 0
+    menu = capsys.readouterr().out
+    assert menu.index("DBS On - Pr1") < menu.index("DBS On - Pr2") < menu.index("4 rows in all")
     assert main(["ingest", data, str(tmp_path / "table")], spark) == 0
     assert "26 measurements; set 1 files aside" in capsys.readouterr().out
     query = ["query", "tucker_congruence", awkward_tables]
     assert main([*query, "--save", str(tmp_path / "q")], spark) == 0
     assert len(pd.read_parquet(tmp_path / "q")) == 80
     assert main([*query, "--out", str(tmp_path)], spark) == 1
+    assert main(["query", "run_batch", awkward_tables], spark) == 1
+    assert "say where with --out" in capsys.readouterr().err

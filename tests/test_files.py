@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kinerank.functions import csv_text
 from kinerank.operators import files
-from kinerank.plans.ingest import ingest_folders
+from kinerank.plans.ingest import ingest_folders, lay_out
 from kinerank.sources.folders import FolderTree, folder_name
 from kinerank.tasks import small_table
 from tests.helpers import column, tuples
@@ -117,6 +117,16 @@ def test_a_folder_tree_is_loaded_with_its_names_intact(spark, tmp_path):
     ]
 
 
+def test_the_latest_delivery_is_laid_out_and_impossible_paths_are_set_aside(spark, tmp_path):
+    impossible = [("a/b", "x.csv"), ("p", "../x.csv"), ("p", "a//x"), ("p", "x.csv/y"), ("p", "é" * 128)]
+    rows = [(n, *path, "lost", 9) for n, path in enumerate(impossible, start=10)]
+    rows += [(3, "p", "x.csv", "older", 1), (1, "p", "x.csv", "tied", 2), (2, "p", "x.csv", "won", 2)]
+    schema = "file_id int, patient_id string, file_name string, csv_text string, arrived_at int"
+    set_aside = lay_out(small_table(spark, rows, schema), FolderTree(spark, str(tmp_path)))
+    assert tuples(set_aside) == [(*path, "impossible_path") for path in impossible]
+    assert [path.read_text() for path in tmp_path.rglob("*") if path.is_file()] == ["won"]
+
+
 def test_nothing_is_written_outside_a_tree(spark, tmp_path):
     schema = "patient_id string, file_name string, content string"
     tree = FolderTree(spark, str(tmp_path / "tree"))
@@ -126,7 +136,8 @@ def test_nothing_is_written_outside_a_tree(spark, tmp_path):
 
 
 def test_only_unsafe_labels_get_another_folder_name(spark):
-    safe, unsafe = ["001", "a+b%20", ".a", "Prüf #1"], ["", ".", "..", "a/b", "~a", "é" * 101]
+    safe = ["001", "a+b%20", ".a", "Prüf #1", "~a", "é" * 127]
+    unsafe = ["", ".", "..", "a/b", "é" * 128]
     names = dict(column(spark, safe + unsafe).select("x", folder_name("x")).collect())
     assert [names[label] for label in safe] == safe
     assert all(re.fullmatch("~[0-9a-f]{64}", names[label]) for label in unsafe)

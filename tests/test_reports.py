@@ -2,6 +2,10 @@
 
 import re
 import zlib
+from pathlib import Path
+
+import numpy as np
+import pytest
 
 from kinerank.queries import QUERIES
 from tests.helpers import defined_rows
@@ -39,14 +43,42 @@ def test_each_patient_gets_a_report_with_every_cell(spark, awkward_tables, tmp_p
         assert commands.count("17.0 17.0 re f") == own.improvement.count()
 
 
-def test_each_metric_and_hand_gets_both_charts(spark, awkward_tables, tmp_path):
+def rectangles(commands: str, width: float) -> np.ndarray:
+    """The left, top and height of the rectangles of one width, as drawn."""
+    found = re.findall(rf"(\S+) (\S+) {width:.1f} (\S+) re f", commands)
+    return np.array(found, dtype=float).reshape(-1, 3)
+
+
+def height_scale(commands: str) -> np.poly1d:
+    """The height on the page of each value, as the labels of the axis give it."""
+    ticks = re.findall(r"/F 9.0 Tf 1 0 0 -1 \S+ (\S+) Tm <(\w+)>", commands)
+    values = [float(bytes.fromhex(text)) for _, text in ticks]
+    return np.poly1d(np.polyfit(values, [float(y) - 3 for y, _ in ticks], 1))
+
+
+def test_the_charts_show_every_mean_quartile_and_outlier_at_its_height(
+    spark, awkward_tables, tmp_path
+):
     charts = QUERIES["render_cohort_charts"](spark, awkward_tables, str(tmp_path)).collect()
-    boxes = defined_rows(awkward_tables, "cohort_distribution").to_pandas()
-    attributes = boxes.groupby(["metric_name", "hand"]).attribute_name.agg(set)
+    boxes, bars, outliers = (
+        defined_rows(awkward_tables, f"cohort_{name}").to_pandas()
+        for name in ("distribution", "mean_sem", "outliers")
+    )
+    groups = boxes.merge(bars).sort_values("bar_pos").groupby(["metric_name", "hand"])
     assert sorted(row[:3] for row in charts) == [
-        (*key, chart) for key in attributes.index for chart in ("barchart", "boxplot")
+        (*key, chart) for key in groups.groups for chart in ("bar_chart", "box_plot")
     ]
+    assert sum(row.n_outliers for row in charts) == len(outliers) > 0
     for row in charts:
-        commands = drawing((tmp_path / row.metric_name / row.file_name).read_bytes())
-        assert attributes[row[:2]] <= set(texts(commands))
-        assert commands.count(" re f") == len(attributes[row[:2]])
+        commands, own = drawing(Path(row.path).read_bytes()), groups.get_group(row[:2])
+        y, (lefts, tops, heights) = height_scale(commands), rectangles(commands, 16).T
+        top, bottom = (own.q3, own.q1) if row.chart == "box_plot" else (own.mean_value, 0)
+        names = list(own.attribute_name)
+        assert [text for text in texts(commands) if text in names] == names
+        assert tops == pytest.approx(y(top), abs=0.2)
+        assert tops + heights == pytest.approx(y(bottom), abs=0.2)
+        points = rectangles(commands, 3)[:, :2] + 1.5
+        assert len(points) <= row.n_outliers
+        if row.chart == "box_plot":
+            for outlier in outliers.merge(own.assign(x=lefts + 8)).itertuples():
+                assert np.abs(points - [outlier.x, y(outlier.value)]).sum(axis=1).min() < 0.2
