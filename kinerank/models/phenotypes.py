@@ -1,15 +1,19 @@
 """Types of response: k-means clusters of the response profiles.
 
 MLlib's k-means seeds itself by partition, so its clusters change with the layout of the input.
-Here the seeds depend on the data alone, and the passes over all profiles are plain aggregates.
+Here every draw is a hash of the profile's key. Many starts are seeded from all profiles by
+k-means++ and refined side by side, one pass over the profiles for all of them, and the start with
+the least cost over all profiles wins. A pass returns one row for each start and cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog, constant
@@ -17,16 +21,15 @@ from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import NEGLIGIBLE
 from kinerank.functions.vectors import squared_distance
 from kinerank.keys import UNIT
-from kinerank.tasks import small_table
+from kinerank.scratch import materialize
+from kinerank.tasks import small_table, to_arrays, to_matrix
 
-SEED_PROFILES = 1000
-"""Only the starting points come from a sample, of at most this size; the passes use all rows."""
-
-SEED_ATTEMPTS = 10
-MAX_PASSES = 100
+N_STARTS = 16
+MAX_PASSES = 200
 
 MAX_MISPLACED = 0.01
-"""The passes end once at most this share of the profiles is nearer to another cluster's mean."""
+MIN_GAIN = 0.001
+"""A start has settled once a pass moves few profiles and lowers its cost by a small share."""
 
 
 class Phenotypes(NamedTuple):
@@ -36,83 +39,111 @@ class Phenotypes(NamedTuple):
     centres: DataFrame
 
 
+class _Clustering(NamedTuple):
+    """The clusters of the profiles that are nearest to each of the ``anchors``."""
+
+    anchors: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    cost: float
+
+
 def response_phenotypes(profiles: DataFrame, catalog: Catalog, k: int = 4) -> Phenotypes:
     """Cluster the profiles into ``k`` phenotypes, numbered from 1 by falling size."""
-    sample = profiles.orderBy(F.xxhash64(*UNIT), *UNIT).select("z_scores").take(SEED_PROFILES)
-    anchors = _seeds(np.array([row.z_scores for row in sample]), k) if sample else []
-    sizes, means = [], []
-    if anchors:
-        anchors, sizes, means = _refine(profiles, anchors, k)
-    by_size = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
-    numbers = [by_size.index(cluster) + 1 for cluster in range(len(sizes))]
-    own_mean = F.get(constant(means, "array<array<double>>"), "cluster")
-    members = profiles.withColumn("cluster", _nearest(anchors)["cluster"]).select(
-        *UNIT,
-        F.get(constant(numbers, "array<int>"), "cluster").alias("phenotype"),
-        F.sqrt(squared_distance("z_scores", own_mean)).alias("distance"),
-    )
+    profiles = materialize(profiles.select(*UNIT, "z_scores"))
+    nothing = _Clustering(*np.zeros((3, 0)), 0)
+    settled = _refine(profiles, _seeds(profiles, k))
+    anchors, sizes, means, _ = min(settled, key=lambda c: (-len(c.sizes), c.cost), default=nothing)
+    numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
+
+    @F.arrow_udf("phenotype int, distance double")
+    def place(z_scores: pa.Array) -> pa.Array:
+        points = to_matrix(z_scores)
+        clusters = _squared_distances(points, anchors).argmin(axis=1)
+        distances = np.linalg.norm(points - means[clusters], axis=1)
+        columns = [numbers[clusters].astype(np.int32), distances]
+        return pa.StructArray.from_arrays(columns, ["phenotype", "distance"])
+
+    members = profiles.withColumn("placed", place("z_scores")).select(*UNIT, "placed.*")
     centres = [
         (number, size, name, z_score)
-        for number, size, mean in zip(numbers, sizes, means)
+        for number, size, mean in zip(numbers.tolist(), sizes.tolist(), means.tolist())
         for name, z_score in zip(catalog.names, mean)
     ]
     schema = "phenotype int, n_units bigint, attribute string, mean_z_score double"
     return Phenotypes(members, small_table(profiles.sparkSession, centres, schema))
 
 
-def _refine(profiles: DataFrame, anchors: list, k: int) -> tuple[list, list[int], list]:
-    """Run Lloyd's passes; return the anchors that define the clusters, their sizes and means."""
-    mean = f"array({', '.join(f'avg(z_scores[{i}])' for i in range(len(anchors[0])))}) AS mean"
-    for _ in range(MAX_PASSES):
-        # One row per cluster.
-        clusters = sorted(
-            with_computed(profiles, nearest=_nearest(anchors))
-            .select(*UNIT, "z_scores", "nearest.*")
-            .groupBy("cluster")
-            .agg(
-                F.count("*").alias("size"),
-                F.expr(mean),
-                F.expr("max(struct(distance, patient_id, hand, z_scores)) AS furthest"),
-            )
-            .collect()
+def _seeds(profiles: DataFrame, k: int) -> list[np.ndarray]:
+    """Each start's centres; fewer than ``k`` if there are fewer distinct profiles.
+
+    The profile with the least exponential draw over its weight is a draw in proportion to weight.
+    """
+    starts: list[list] = [[] for _ in range(N_STARTS)]
+    for step in range(k):
+        so_far = F.posexplode(constant(starts, "array<array<array<double>>>")).alias("start", "own")
+        gaps = F.transform("own", lambda centre: squared_distance("z_scores", centre))
+        weight = F.coalesce(F.array_min(gaps), F.lit(1.0))
+        chance = (F.shiftrightunsigned(F.xxhash64(*UNIT, "start", F.lit(step)), 12) + 1) / 2.0**52
+        drawn = (
+            with_computed(profiles.select("*", so_far), weight=weight)
+            .where(F.col("weight") > NEGLIGIBLE**2)
+            .groupBy("start")
+            .agg(F.min_by("z_scores", -F.log(chance) / F.col("weight")))
         )
-        anchors = [anchors[row.cluster] for row in clusters]
-        sizes, means = [row.size for row in clusters], [row.mean for row in clusters]
-        furthest = max(row.furthest for row in clusters)
-        if len(clusters) < k and furthest.distance > NEGLIGIBLE**2:
-            anchors = [*means, furthest.z_scores]
-            continue
-        misplaced = profiles.where(_nearest(anchors)["cluster"] != _nearest(means)["cluster"])
-        if misplaced.count() <= MAX_MISPLACED * sum(sizes):
-            return anchors, sizes, means
-        anchors = means
-    raise RuntimeError(f"The clusters did not settle in {MAX_PASSES} passes.")
+        for start, centre in drawn.collect():
+            starts[start].append(centre)
+    return [np.array(centres) for centres in starts if centres]
 
 
-def _nearest(centres: list) -> Column:
-    """The squared ``distance`` to the nearest centre, and its index as ``cluster``."""
-    copies = F.array_repeat("z_scores", len(centres))
-    distances = F.zip_with(copies, constant(centres, "array<array<double>>"), squared_distance)
-    return F.array_min(
-        F.transform(distances, lambda d, i: F.struct(d.alias("distance"), i.alias("cluster")))
-    )
-
-
-def _seeds(sample: np.ndarray, k: int) -> list:
-    """The best of several k-means++ runs on a sample; fewer than ``k`` if it is too uniform."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: list) -> np.ndarray:
-        return ((sample[:, None] - np.array(centres)) ** 2).sum(axis=2)
+def _refine(profiles: DataFrame, seeds: list[np.ndarray]) -> Iterator[_Clustering]:
+    """Run Lloyd's passes for all starts at once, and yield each when it has settled."""
+    moving = [_Clustering(centres, np.zeros(0), centres, np.inf) for centres in seeds]
+    for _ in range(MAX_PASSES):
+        if not moving:
+            return
+        outcomes, moving = zip(moving, _lloyd_pass(profiles, moving)), []
+        for before, (after, n_moved) in outcomes:
+            is_stable = n_moved <= MAX_MISPLACED * after.sizes.sum()
+            if is_stable and after.cost + NEGLIGIBLE >= (1 - MIN_GAIN) * before.cost:
+                yield before
+            else:
+                moving.append(after)
+    raise RuntimeError(f"The clusters did not settle in {MAX_PASSES} passes.")
 
-    def attempt() -> list:
-        centres = [sample[random.integers(len(sample))]]
-        while len(centres) < k and (gaps := distances(centres).min(axis=1)).max() > NEGLIGIBLE**2:
-            centres.append(sample[random.choice(len(sample), p=gaps / gaps.sum())])
-        for _ in range(25):
-            nearest = distances(centres).argmin(axis=1)
-            centres = [sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)]
-        return [centre.tolist() for centre in centres]
 
-    attempts = (attempt() for _ in range(SEED_ATTEMPTS))
-    return min(attempts, key=lambda centres: distances(centres).min(axis=1).sum())
+def _lloyd_pass(profiles: DataFrame, starts: list[_Clustering]) -> list[tuple[_Clustering, int]]:
+    """Regroup the profiles around each start's means, and count those that change cluster."""
+
+    def totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = to_matrix(batch["z_scores"])
+            for number, start in enumerate(starts):
+                distances = _squared_distances(points, start.means)
+                nearest, clusters = distances.argmin(axis=1), np.arange(len(start.means))
+                moved = nearest != _squared_distances(points, start.anchors).argmin(axis=1)
+                amounts = np.column_stack([np.ones(len(points)), moved, distances.min(1), points])
+                sums = to_arrays((clusters[:, None] == nearest) @ amounts)
+                yield pa.record_batch(
+                    {"start": np.full(len(clusters), number), "cluster": clusters, "sums": sums}
+                )
+
+    width = 3 + starts[0].means.shape[1]
+    summed = (
+        profiles.select("z_scores")
+        .mapInArrow(totals, "start bigint, cluster bigint, sums array<double>")
+        .groupBy("start", "cluster")
+        .agg(F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(width))}) AS sums"))
+    )
+    rows, outcomes = sorted(summed.where("sums[0] > 0").collect()), []
+    for number, start in enumerate(starts):
+        _, clusters, sums = map(np.array, zip(*(row for row in rows if row.start == number)))
+        (sizes, moved, costs), means = sums[:, :3].T, sums[:, 3:] / sums[:, :1]
+        anchors = start.means[clusters]
+        cost = max(costs.sum() - sizes @ ((means - anchors) ** 2).sum(axis=1), 0)
+        outcomes.append((_Clustering(anchors, sizes.astype(int), means, cost), moved.sum()))
+    return outcomes
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)

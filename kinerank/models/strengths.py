@@ -1,14 +1,16 @@
 """One cohort-wide strength per setting, although every patient tried different ones.
 
 Within a hand, every two scored settings count as a game that the higher score wins. The strengths
-are those of the Bradley-Terry model. Wins follow from ranks, so the fit needs only how often each
-two labels met: a table that grows with the labels in use and not with the patients.
+are those of the Bradley-Terry model; their logarithms are called skills. Wins follow from ranks, so
+the fit needs only how often each two labels met.
+
+Labels and meetings stay in DataFrames. The labels are dealt into blocks with a bounded number of
+meetings, the most played ones together. A round solves each block in a task while the others stand
+still, and then corrects what the blocks did to each other by a Newton step in three directions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,22 +19,27 @@ from pyspark.sql import functions as F
 
 from kinerank.functions.numbers import comparable
 from kinerank.keys import UNIT
+from kinerank.operators.ordering import with_running_sums
+from kinerank.operators.skew import skew_safe_join
 from kinerank.scratch import materialize
+from kinerank.tasks import spread
 
-MAX_SETTINGS = 1_000_000
-"""The model has one parameter per label, and the parameters are held in one process."""
+BLOCK_MEETINGS = 500_000
 
-MAX_LOCAL_MEETINGS = 1_000_000
-"""Up to this many pairs of labels are summed locally; beyond it every sum is a Spark job."""
+TOLERANCE = 1e-6
+"""The fit ends when no strength can be further than this share from the solution."""
 
-TOLERANCE = 1e-7
 MAX_STEPS = 200
 
-MeetingSums = Callable[[np.ndarray, np.ndarray], np.ndarray]
+_LABELS_PER_PART = 64
+# The share of a label's games that rounding can add to its expected wins.
+_ROUNDING = 1e-13
+# The blocks' own step, the whole step of the round before, and a shift of all skills alike.
+_DIRECTIONS = ("step", "momentum", "shift")
 
 
 def consensus_setting_strengths(
-    ranking: DataFrame, max_local_meetings: int = MAX_LOCAL_MEETINGS
+    ranking: DataFrame, block_meetings: int = BLOCK_MEETINGS
 ) -> DataFrame:
     """Each setting's ``n_games``, ``wins`` and maximum-likelihood ``strength``.
 
@@ -40,20 +47,14 @@ def consensus_setting_strengths(
     strengths unique and finite.
     """
     lineups = materialize(_lineups(ranking))
-    settings = (
-        lineups.selectExpr("size(players) - 1 AS n_games", "inline(players)")
-        .groupBy("condition")
-        .agg(F.sum("n_games").alias("n_games"), F.sum("wins").alias("wins"))
-        .limit(MAX_SETTINGS + 1)
-        .toArrow()
-        .sort_by("condition")
-    )
-    if len(settings) > MAX_SETTINGS:
-        raise ValueError(f"There are more than {MAX_SETTINGS} distinct settings.")
-    labels = settings["condition"].combine_chunks()
-    sums = _meeting_sums(_meetings(lineups), labels, max_local_meetings)
-    strengths = np.exp(_fit(settings["wins"].to_numpy(), sums))
-    return ranking.sparkSession.createDataFrame(settings.append_column("strength", [strengths]))
+    meetings = materialize(_meetings(lineups))
+    labels = _in_blocks(lineups, meetings, block_meetings)
+    for _ in range(MAX_STEPS):
+        solved = materialize(_solve_blocks(labels, meetings))
+        if solved.where(F.col("error") > TOLERANCE).isEmpty():
+            return solved.selectExpr("condition", "n_games", "wins", "exp(skill) AS strength")
+        labels = _corrected(solved, meetings)
+    raise RuntimeError(f"The strengths did not settle in {MAX_STEPS} rounds.")
 
 
 def _lineups(ranking: DataFrame) -> DataFrame:
@@ -72,82 +73,164 @@ def _lineups(ranking: DataFrame) -> DataFrame:
 
 
 def _meetings(lineups: DataFrame) -> DataFrame:
-    """How often each two labels met. Hands that tried the same settings are counted as one."""
-    return (
+    """How often each label ``met`` each ``opponent``.
+
+    Hands that tried the same settings are counted as one, and a long lineup is shared among tasks.
+    """
+    parts = (
         lineups.groupBy(F.col("players.condition").alias("labels"))
         .count()
-        .selectExpr("labels", "count", "posexplode(labels) AS (n_earlier, a)")
-        .selectExpr("a", "explode(slice(labels, 1, n_earlier)) AS b", "count")
-        .groupBy("a", "b")
-        .agg(F.sum("count").alias("n_games"))
+        .withColumn("start", F.expr(f"explode(sequence(1, size(labels), {_LABELS_PER_PART}))"))
+    )
+    return (
+        spread(parts, "labels", "start")
+        .withColumn("condition", F.explode(F.slice("labels", "start", _LABELS_PER_PART)))
+        .withColumn("opponent", F.explode("labels"))
+        .where("condition != opponent")
+        .groupBy("condition", "opponent")
+        .agg(F.sum("count").alias("met"))
     )
 
 
-def _meeting_sums(meetings: DataFrame, labels: pa.Array, max_local: int) -> MeetingSums:
-    """A function that applies ``_sums`` to all meetings, wherever they are best kept."""
-    head = meetings.limit(max_local + 1).toArrow()
-    if len(head) <= max_local:
-        indexed = _indexed(head, labels)
-        return lambda skills, vector: _sums(*indexed, skills, vector)
-    stored = materialize(meetings)
-
-    def on_cluster(skills: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (_sums(*_indexed(batch, labels), skills, vector).ravel() for batch in batches)
-            total = sum(parts, np.zeros(3 * len(labels)))
-            entries = np.flatnonzero(total)
-            yield pa.record_batch([entries, total[entries]], names=["entry", "amount"])
+def _in_blocks(lineups: DataFrame, meetings: DataFrame, block_meetings: int) -> DataFrame:
+    wins = lineups.select(F.inline("players")).groupBy("condition").agg(F.sum("wins").alias("wins"))
+    games = meetings.groupBy("condition").agg(
+        F.sum("met").alias("n_games"), F.count("*").alias("n_opponents")
+    )
+    labels = materialize(games.join(wins, "condition").withColumn("rarity", -F.col("n_games")))
+    return with_running_sums(labels, [], ["rarity", "condition"], end="n_opponents").selectExpr(
+        "condition",
+        "n_games",
+        "wins",
+        f"(end - n_opponents) DIV {block_meetings} AS block",
+        "0D AS skill",
+        "0D AS momentum",
+    )
 
-        parts = stored.mapInArrow(in_task, "entry bigint, amount double")
-        entries, amounts = parts.groupBy("entry").sum("amount").toArrow().columns
-        return np.bincount(entries, amounts, minlength=3 * len(labels)).reshape(3, -1)
 
-    return on_cluster
+def _with_both_sides(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each meeting with its label's columns, and with its opponent's as the struct ``their``."""
+    opponents = labels.select(F.col("condition").alias("opponent"), F.struct("*").alias("their"))
+    return skew_safe_join(skew_safe_join(meetings, opponents, ["opponent"]), labels, ["condition"])
 
 
-def _indexed(meetings: pa.Table | pa.RecordBatch, labels: pa.Array) -> tuple[np.ndarray, ...]:
-    a, b = (np.asarray(pc.index_in(meetings[side], labels), dtype=int) for side in "ab")
-    return a, b, np.asarray(meetings["n_games"])
+def _solve_blocks(labels: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Add each label's ``step`` to the best skill for its block, and a bound on its ``error``."""
+    columns = labels.columns
 
+    def solve(rows: pa.Table) -> pa.Table:
+        block = _Block(rows)
+        solved = block.labels.select(columns).append_column("error", [block.errors()])
+        return solved.append_column("step", [block.solve() - block.skills])
 
-def _sums(a, b, n_games, skills: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """By label: the expected wins, their derivative, and the Hessian's product with a vector."""
-    chance = _logistic(skills[a] - skills[b])
-    variance = n_games * chance * (1 - chance)
-    pull = variance * (vector[a] - vector[b])
-    amounts = ((n_games * chance, n_games * (1 - chance)), (variance, variance), (pull, -pull))
-    size = len(skills)
-    return np.array([np.bincount(a, x, size) + np.bincount(b, y, size) for x, y in amounts])
+    schema = labels.selectExpr("*", "0D AS error", "0D AS step").schema.toNullable()
+    return _with_both_sides(meetings, labels).groupBy("block").applyInArrow(solve, schema)
 
 
-def _fit(wins: np.ndarray, sums: MeetingSums) -> np.ndarray:
-    """The logarithms of the strengths, by Newton steps that are damped so that none overshoots."""
-    skills = np.zeros(len(wins))
+def _corrected(solved: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Move the skills by the most likely combination of the ``_DIRECTIONS``."""
+    amounts = np.array([1.0, 0.0, 0.0])
     for _ in range(MAX_STEPS):
-        step = _newton_step(wins, skills, sums)
-        reach = 2 * np.abs(step).max(initial=0)
-        if reach < TOLERANCE:
-            return skills
-        skills = skills + step * np.log1p(reach) / reach
-    raise RuntimeError(f"The strengths did not settle in {MAX_STEPS} steps.")
-
-
-def _newton_step(wins: np.ndarray, skills: np.ndarray, sums: MeetingSums) -> np.ndarray:
-    """Solve for the step by preconditioned conjugate gradients, without forming the Hessian."""
-    expected, curvature, _ = sums(skills, skills)
-    against_anchor = _logistic(skills)
-    anchoring = 2 * against_anchor * (1 - against_anchor)
-    scale = 1 / (curvature + anchoring)
-    step, residual = np.zeros(len(wins)), wins + 1 - expected - 2 * against_anchor
-    direction = residual * scale
-    first_error = error = residual @ direction
-    while error > 1e-6 * first_error:
-        product = sums(skills, direction)[2] + anchoring * direction
-        length = error / (direction @ product)
-        step, residual = step + length * direction, residual - length * product
-        previous, error = error, residual @ (residual * scale)
-        direction = residual * scale + direction * error / previous
-    return step
+        slopes, curvatures, extents = _along_directions(_moved(solved, amounts), meetings)
+        scales = 1 / np.sqrt(np.where(extents > 0, curvatures.diagonal(), 1))
+        inverse = np.linalg.pinv(curvatures * np.outer(scales, scales), rcond=1e-10)
+        change = scales * (inverse @ (scales * slopes))
+        reach = 2 * np.abs(change) @ extents
+        amounts += change * _damping(reach)
+        if reach < 0.1:
+            break
+    moved = _moved(solved, amounts).withColumn("momentum", F.col("move"))
+    return moved.drop("move", "error", "step", "shift")
+
+
+def _moved(solved: DataFrame, amounts: np.ndarray) -> DataFrame:
+    move = sum(F.col(name) * amount for name, amount in zip(_DIRECTIONS, amounts.tolist()))
+    shifted = solved.withColumn("shift", F.lit(1.0)).withColumn("move", move)
+    return shifted.withColumn("skill", F.col("skill") + F.col("move"))
+
+
+def _along_directions(labels: DataFrame, meetings: DataFrame) -> list[np.ndarray]:
+    """The log-likelihood's slopes and curvatures in the ``_DIRECTIONS``, and their largest parts."""
+    own = F.array(*_DIRECTIONS)
+    theirs = F.array(*(f"their.{name}" for name in _DIRECTIONS))
+    games = _with_both_sides(meetings, labels).select(
+        F.lit(0.0).alias("won"),
+        "met",
+        F.expr("1 / (1 + exp(their.skill - skill)) AS chance"),
+        own.alias("own"),
+        F.zip_with(own, theirs, lambda ours, other: ours - other).alias("gap"),
+    )
+    anchors = labels.select(F.col("wins") + 1, F.lit(2), F.expr("1 / (1 + exp(-skill))"), own, own)
+
+    def each(total: str) -> str:
+        return f"array({', '.join(total.replace('#', str(i)) for i in range(len(_DIRECTIONS)))})"
+
+    curvatures = ", ".join(
+        each(f"sum(met * chance * (1 - chance) * own[{j}] * gap[#])") for j in range(len(_DIRECTIONS))
+    )
+    totals = games.union(anchors).selectExpr(
+        each("sum((won - met * chance) * own[#])"), f"array({curvatures})", each("max(abs(own[#]))")
+    )
+    return [np.array(total) for total in totals.first()]
+
+
+def _damping(reach: float) -> float:
+    """The share of a Newton step that cannot overshoot, if it moves no gap by more than ``reach``."""
+    return np.log1p(reach) / reach if reach else 1.0
+
+
+class _Block:
+    """The meetings of some labels, whose opponents in other blocks keep their skills."""
+
+    def __init__(self, meetings: pa.Table):
+        names = pc.unique(meetings["condition"])
+        self._own = pc.index_in(meetings["condition"], names).to_numpy()
+        self._opponent = pc.index_in(meetings["opponent"], names).fill_null(-1).to_numpy()
+        self._fixed = pc.struct_field(meetings["their"], "skill").to_numpy()
+        self._met = meetings["met"].to_numpy()
+        self.labels = meetings.take(np.unique(self._own, return_index=True)[1])
+        self.skills = self.labels["skill"].to_numpy()
+
+    def errors(self) -> np.ndarray:
+        """The largest of these, over all blocks, bounds every skill's distance from the solution."""
+        surplus, _, anchoring = self._derivatives(self.skills)
+        return (np.abs(surplus) - _ROUNDING * self.labels["n_games"].to_numpy()) / anchoring
+
+    def solve(self) -> np.ndarray:
+        """The most likely skills, by damped Newton steps."""
+        skills = self.skills
+        for _ in range(MAX_STEPS):
+            step = self._newton_step(skills)
+            reach = 2 * np.abs(step).max()
+            skills = skills + step * _damping(reach)
+            if reach < TOLERANCE / 100:
+                break
+        return skills
+
+    def _gaps(self, values: np.ndarray, outside: np.ndarray | float) -> np.ndarray:
+        return values[self._own] - np.where(self._opponent < 0, outside, values[self._opponent])
+
+    def _derivatives(self, skills: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each label's unexplained wins, each meeting's variance, and that against the anchor."""
+        chance, against_anchor = _logistic(self._gaps(skills, self._fixed)), _logistic(skills)
+        expected = np.bincount(self._own, self._met * chance) + 2 * against_anchor
+        surplus = self.labels["wins"].to_numpy() + 1 - expected
+        return surplus, self._met * chance * (1 - chance), 2 * against_anchor * (1 - against_anchor)
+
+    def _newton_step(self, skills: np.ndarray) -> np.ndarray:
+        """Solve by preconditioned conjugate gradients, without forming the Hessian."""
+        residual, variance, anchoring = self._derivatives(skills)
+        scale = 1 / (np.bincount(self._own, variance) + anchoring)
+        step, direction = np.zeros(len(skills)), residual * scale
+        first_error = error = residual @ direction
+        while error > 1e-12 * first_error:
+            pulls = variance * self._gaps(direction, 0.0)
+            product = np.bincount(self._own, pulls) + anchoring * direction
+            length = error / (direction @ product)
+            step, residual = step + length * direction, residual - length * product
+            previous, error = error, residual @ (residual * scale)
+            direction = residual * scale + direction * error / previous
+        return step
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:

@@ -11,14 +11,15 @@ from kinerank.functions.numbers import parse_number
 from kinerank.keys import TRIAL
 from kinerank.operators.files import accepted
 from kinerank.operators.graph import connected_components
+from kinerank.operators.ordering import with_positions, with_running_sums
 from kinerank.operators.skew import skew_safe_join
 from kinerank.scratch import materialize
 
 MIN_MEASUREMENTS = 5
 """Files with fewer distinct measurements can be equal by chance."""
 
-SMALL_CIRCLE = 16
-"""The owners of one content are listed to each other up to this many, and counted beyond it."""
+# Patients are sorted by this many of their largest circles. The order affects only the speed.
+_SORT_KEY_CIRCLES = 16
 
 
 def duplicate_trial_files(validated: DataFrame, catalog: Catalog) -> DataFrame:
@@ -84,31 +85,27 @@ def linked_patient_folders(duplicates: DataFrame) -> DataFrame:
 def _direct_links(members: DataFrame) -> DataFrame:
     """Count the distinct patients in the union of each patient's circles.
 
-    Circles are taken from large to small, and each adds the members who were in none of the
-    patient's earlier circles. In a large circle, members with the same earlier circles are counted
-    as one class, so a file copied to a third of the cohort is one row and not a square of rows.
+    With the patients lined up by their largest circles, a circle is a few unbroken stretches of the
+    line, so a file copied to a third of the cohort is two borders and not a square of pairs. A
+    patient's count is the length that the stretches of their circles cover together.
     """
-    is_large = F.col("circle_size") > SMALL_CIRCLE
-    by_size = Window.partitionBy("patient_id").orderBy(F.desc("circle_size"), "circle")
-    earlier = F.collect_list("circle").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
-    large = members.where(is_large).select("patient_id", "circle", earlier.alias("earlier"))
-    classes = large.groupBy("circle", "earlier").count()
-    newcomers = (
-        classes.drop("count")
-        .join(classes.withColumnRenamed("earlier", "theirs"), "circle")
-        .where("NOT arrays_overlap(earlier, theirs)")
-        .groupBy("circle", "earlier")
-        .agg(F.sum("count").alias("n"))
+    key = F.struct(-F.col("circle_size"), "circle")
+    sort_keys = (
+        members.withColumn("nth", F.row_number().over(Window.partitionBy("patient_id").orderBy(key)))
+        .where(F.col("nth") <= _SORT_KEY_CIRCLES)
+        .groupBy("patient_id")
+        .agg(F.sort_array(F.collect_list(key)).alias("largest"))
     )
-    from_large = skew_safe_join(large, newcomers, ["circle", "earlier"]).select("patient_id", "n")
-
-    large_circles = large.groupBy("patient_id").agg(F.collect_list("circle").alias("earlier"))
-    small = skew_safe_join(members.where(~is_large), large_circles, ["patient_id"], "left")
-    from_small = (
-        small.join(small.selectExpr("circle", "patient_id AS other", "earlier AS theirs"), "circle")
-        .where("arrays_overlap(earlier, theirs) IS NOT TRUE")
-        .select("patient_id", "other")
-        .distinct()
-        .selectExpr("patient_id", "1 AS n")
+    line = with_positions(sort_keys, [], "largest", "patient_id").select("patient_id", "position")
+    steps = skew_safe_join(members, line, ["patient_id"]).selectExpr(
+        "circle", "stack(2, position, 1, position + 1, -1) AS (border, step)"
     )
-    return from_large.union(from_small).groupBy("patient_id").agg(F.expr("sum(n) - 1 AS n_linked"))
+    seen = skew_safe_join(members, _net_steps(steps, "circle"), ["circle"])
+    borders = with_running_sums(_net_steps(seen, "patient_id"), ["patient_id"], ["border"], depth="step")
+    covered = "sum(CASE depth WHEN 0 THEN border WHEN step THEN -border END)"
+    return borders.groupBy("patient_id").agg(F.expr(f"{covered} - 1 AS n_linked"))
+
+
+def _net_steps(steps: DataFrame, key: str) -> DataFrame:
+    """The borders at which more stretches open than close, or the reverse."""
+    return steps.groupBy(key, "border").agg(F.sum("step").alias("step")).where("step != 0")

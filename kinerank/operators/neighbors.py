@@ -42,16 +42,24 @@ def similar_patients_in_site(
 ) -> DataFrame:
     """Each profile's exact ``k`` nearest neighbours in its clinic, with their best setting.
 
-    Most clinics are a single block. A larger one is searched by cells.
+    A clinic is cut into cells around some of its profiles, the pivots; most clinics are one cell.
+    A profile first learns from its own block how good its matches are at least. It then visits
+    only the cells whose border is close enough for a better match to lie behind it.
     """
     sites = folders.where("site_code IS NOT NULL").select("patient_id", "site_code")
     located = profiles.select(*UNIT, "condition", "z_scores").join(sites, "patient_id")
     members = materialize(with_chunks(located, _CLINIC, "patient_id", block_size // 2))
-    is_large = F.col("group_size") > block_size
-    matches = _best_matches(_with_itself(_blocks(members.where(~is_large), *_CLINIC)), k)
-    if not members.where(is_large).isEmpty():
-        matches = matches.union(_search_by_cells(members.where(is_large), k, block_size))
-    return _top(matches, k).select(*UNIT, "rank", "neighbor_id", "phi", "neighbor_condition")
+    pivots = _first(members, (*_CLINIC, "chunk"), F.xxhash64(*UNIT), 1)
+    pages = _blocks(pivots.withColumn("page", F.expr(f"chunk DIV {block_size}")), *_CLINIC, "page")
+    pages = materialize(pages.withColumnRenamed("block", "pivots"))
+    placed = materialize(_in_cells(members, pages))
+    visitors = _visitors(with_chunks(placed, _CELL, "patient_id", block_size), pages, k)
+    # Ties go to the lowest id, so no later one of many equal profiles can be anyone's neighbour.
+    eligible = _first(placed, (*_CELL, "z_scores"), F.col("patient_id"), k + 1)
+    hosts = _blocks(with_chunks(eligible, _CELL, "patient_id", block_size), *_CELL, "chunk")
+    meetings = skew_safe_join(visitors, hosts.withColumnRenamed("block", "others"), _CELL)
+    nearest = _top(_best_matches(meetings, k), k)
+    return nearest.select(*UNIT, "rank", "neighbor_id", "phi", "neighbor_condition")
 
 
 def approx_similar_patients(
@@ -103,54 +111,55 @@ def _merged(matches: DataFrame) -> DataFrame:
     )
 
 
-def _search_by_cells(members: DataFrame, k: int, block_size: int) -> DataFrame:
-    """Exact matches in large clinics, without comparing everyone with everyone.
+def _with_pivots(chunked: DataFrame, pages: DataFrame, *keys: str) -> DataFrame:
+    """Each chunk as a block, once with every page of its clinic's pivots."""
+    joined = skew_safe_join(_blocks(chunked, *keys, "chunk"), pages, _CLINIC)
+    return spread(joined, *keys, "chunk", "page").drop("chunk", "page")
+
+
+def _in_cells(members: DataFrame, pages: DataFrame) -> DataFrame:
+    """Give each member its nearest ``pivot``, whose patient names the ``cell``."""
+
+    def nearest_on_page(site_code, hand, block, pivots) -> Iterator[tuple]:
+        anchors = _directions(pivots)
+        phi = _directions(block) @ anchors.T
+        nearest = phi.argmax(axis=1)
+        vectors = block["vectors"].reshape(len(phi), -1)
+        cells = zip(phi.max(axis=1), pivots["ids"][nearest], anchors[nearest])
+        for member in zip(block["ids"], block["conditions"], vectors, cells):
+            yield site_code, hand, *member
+
+    member = (*_CLINIC, "patient_id", "condition", "z_scores")
+    schema = (
+        "site_code string, hand string, patient_id string, condition string, "
+        "z_scores array<double>, nearest struct<phi: double, cell: string, pivot: array<double>>"
+    )
+    offers = flat_map_rows(_with_pivots(members, pages, *_CLINIC), nearest_on_page, schema)
+    chosen = offers.groupBy(*member).agg(F.max("nearest").alias("nearest"))
+    return chosen.select(*member, "nearest.cell", "nearest.pivot")
 
-    One profile of each chunk is a pivot, and its cell holds the profiles that are nearest to it.
-    A profile first learns from its own block how good its matches are at least. It then visits
-    only the cells whose border is close enough for a better match to lie behind it.
-    """
 
-    def visits(site_code, hand, cell, block, pivots) -> Iterator[tuple]:
-        directions, anchors = _directions(block), _directions(pivots)
+def _visitors(placed: DataFrame, pages: DataFrame, k: int) -> DataFrame:
+    """For each cell, blocks of the profiles that may have one of their best matches in it."""
+
+    def visits(site_code, hand, cell, pivot, block, pivots) -> Iterator[tuple]:
+        directions = _directions(block)
         phi = directions @ directions.T
         np.fill_diagonal(phi, -1)
         to_beat = np.partition(phi, -k, axis=1)[:, [-k]] if len(phi) > k else -1
-        normals = anchors[cell] - anchors
+        normals = pivot - _directions(pivots)
         to_border = directions @ normals.T / np.linalg.norm(normals, axis=1).clip(min=_SLACK)
         worthwhile = np.sqrt(1 - to_border.clip(0, 1) ** 2) >= to_beat - _SLACK
         for target in np.flatnonzero(worthwhile.any(axis=0)):
             going = worthwhile[:, target]
-            yield site_code, hand, target, (block["ids"][going], directions[going].ravel())
-
-    pivots = _blocks(_first(members, (*_CLINIC, "chunk"), F.xxhash64(*UNIT), 1), *_CLINIC)
-    pivots = materialize(pivots.withColumnRenamed("block", "pivots"))
-
-    def with_pivots(rows: DataFrame, *keys: str) -> DataFrame:
-        joined = skew_safe_join(_blocks(rows, *keys, "chunk"), pivots, _CLINIC)
-        return spread(joined, *keys, "chunk").drop("chunk")
-
-    cell = "site_code string, hand string, cell int"
-    in_cell = f"{cell}, patient_id string, condition string, z_scores array<double>"
-    placed = materialize(flat_map_rows(with_pivots(members, *_CLINIC), _place, in_cell))
-    visitors = flat_map_rows(
-        with_pivots(with_chunks(placed, _CELL, "patient_id", block_size), *_CELL),
-        visits,
-        f"{cell}, block struct<ids: array<string>, vectors: array<double>>",
-        batch_rows=128,
-    )
-    # Ties go to the lowest id, so no later one of many equal profiles can be anyone's neighbour.
-    eligible = _first(placed, (*_CELL, "z_scores"), F.col("patient_id"), k + 1)
-    hosts = _blocks(with_chunks(eligible, _CELL, "patient_id", block_size), *_CELL, "chunk")
-    meetings = skew_safe_join(visitors, hosts.withColumnRenamed("block", "others"), _CELL)
-    return _best_matches(meetings, k)
+            guests = block["ids"][going], directions[going].ravel()
+            yield site_code, hand, pivots["ids"][target], guests
 
-
-def _place(site_code: str, hand: str, block: dict, pivots: dict) -> Iterator[tuple]:
-    cells = (_directions(block) @ _directions(pivots).T).argmax(axis=1)
-    vectors = block["vectors"].reshape(len(cells), -1)
-    for member in zip(cells, block["ids"], block["conditions"], vectors):
-        yield site_code, hand, *member
+    schema = (
+        "site_code string, hand string, cell string, "
+        "block struct<ids: array<string>, vectors: array<double>>"
+    )
+    return flat_map_rows(_with_pivots(placed, pages, *_CELL, "pivot"), visits, schema, 128)
 
 
 def _signatures(vector: str, seed: int) -> Column:

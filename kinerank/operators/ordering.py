@@ -7,9 +7,9 @@ and even through runs of equal values. Only one summary row per group and slice
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kinerank.operators.skew import skew_safe_join
@@ -25,10 +25,11 @@ def with_positions(rows: DataFrame, keys: Sequence[str], value: str, *tiebreak:
     slices = sliced.groupBy(*keys, "_slice").agg(
         F.count("*").alias("_rows"), F.count(value).alias("_values"), F.min("_id").alias("_first")
     )
+    earlier = F.coalesce(F.sum("_rows").over(_earlier_slices(keys)), F.lit(0))
     offsets = slices.select(
         *keys,
         "_slice",
-        (_sum_of_earlier_slices("_rows", keys) - F.col("_first")).alias("_shift"),
+        (earlier - F.col("_first")).alias("_shift"),
         F.sum("_values").over(Window.partitionBy(*keys)).alias("n_values"),
     )
     # Every row has a match. An outer join is dropped for a reader who uses neither new column.
@@ -61,20 +62,37 @@ def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: str
 ) -> DataFrame:
     """Add, under each keyword, the sum of the column it names up to and including the row."""
+    return _running(rows, keys, order, amounts, F.sum, lambda a, b: F.zeroifnull(a) + b)
+
+
+def with_running_minimum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: str
+) -> DataFrame:
+    """Add, under each keyword, the least of the column it names up to and including the row."""
+    return _running(rows, keys, order, values, F.min, F.least)
+
+
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: dict[str, str],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[str, Column], Column],
+) -> DataFrame:
     sliced = _sorted_slices(rows, keys, *order)
     totals = sliced.groupBy(*keys, "_slice").agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    offsets = totals.select(
-        *keys, "_slice", *(_sum_of_earlier_slices(name, keys).alias(name) for name in amounts)
+        *(aggregate(column).alias(name) for name, column in columns.items())
     )
+    carried = (aggregate(name).over(_earlier_slices(keys)).alias(name) for name in columns)
     so_far = (
         Window.partitionBy(*keys, "_slice")
         .orderBy("_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    sums = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return sliced.join(offsets, [*keys, "_slice"]).withColumns(sums).drop("_slice", "_id")
+    running = {name: combine(name, aggregate(own).over(so_far)) for name, own in columns.items()}
+    joined = sliced.join(totals.select(*keys, "_slice", *carried), [*keys, "_slice"])
+    return joined.withColumns(running).drop("_slice", "_id")
 
 
 def _sorted_slices(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -85,6 +103,5 @@ def _sorted_slices(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFra
     return materialize(ordered.withColumns(marks))
 
 
-def _sum_of_earlier_slices(amount: str, keys: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

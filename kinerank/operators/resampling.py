@@ -20,21 +20,12 @@ from kinerank.tasks import flat_map_rows, spread
 CHUNK_SIZE = 4096
 
 
-def draws(
-    seed: int, group_size: int, start: int, size: int, resamples: int
-) -> Iterator[np.ndarray]:
-    """For each resample, the indices it draws among the ``size`` members from ``start`` on."""
+def draw_counts(seed: int, group_size: int, start: int, size: int, resamples: int) -> np.ndarray:
+    """How often each resample of a group holds each of the ``size`` members from ``start`` on."""
     seed, group_size, start = int(seed) % 2**64, int(group_size), int(start)
     below = partial(_draws_below, seed, group_size, resamples)
     random = np.random.default_rng([seed, start])
-    for count in below(start + size) - below(start):
-        yield random.integers(size, size=count)
-
-
-def draw_counts(seed: int, group_size: int, start: int, size: int, resamples: int) -> np.ndarray:
-    """The ``draws`` as a matrix of how often each resample holds each member."""
-    picks = draws(seed, group_size, start, size, resamples)
-    return np.array([np.bincount(indices, minlength=size) for indices in picks], dtype=float)
+    return random.multinomial(below(start + size) - below(start), np.full(size, 1 / size))
 
 
 def _draws_below(seed: int, group_size: int, resamples: int, position: int) -> np.ndarray:
@@ -58,8 +49,7 @@ def bootstrap_cohort_means(
     """Each group's mean of patient values, with percentile confidence limits."""
 
     def resampled_sums(seed, n_values, chunk, members, **group) -> Iterator[tuple]:
-        picks = draws(seed, n_values, chunk * chunk_size, len(members), resamples)
-        totals = [members[indices].sum() for indices in picks]
+        totals = draw_counts(seed, n_values, chunk * chunk_size, len(members), resamples) @ members
         yield *(group[key] for key in GROUP), len(members), members.sum(), totals
 
     chunks = (

@@ -8,6 +8,7 @@ ranks all the scenarios of a block at once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,9 @@ TRIALS_PER_BLOCK = 1024
 
 # Small enough for the arrays of a batch of scenarios to stay in the processor's cache.
 _MEANS_AT_ONCE = 2**15
+_TRIALS_PER_PART = 128
+# The number of the scenario that holds each trial once.
+_RECORDED = 0
 
 
 def leave_one_trial_out(
@@ -86,65 +90,68 @@ def bootstrap_best_setting(
 ) -> DataFrame:
     """Each candidate's ``rank``, and its chance ``p_best`` to rank first on resampled trials.
 
-    Every condition draws as many of its own trials as it has, with replacement. One with more
-    trials than there are resamples is resampled beforehand, in chunks, so a unit's block never
-    holds more lines per condition than that.
+    Every condition draws as many of its own trials as it has, with replacement. It is resampled in
+    chunks, and a unit's resamples are ranked in parts, the more the more trials it has.
     """
 
-    def share_of_wins(patient_id, hand, seed, block) -> Iterator[tuple]:
-        unit = Block.unpack(block)
-        conditions = list(dict.fromkeys(unit.conditions))
-        starts = np.flatnonzero(unit.conditions[1:] != unit.conditions[:-1]) + 1
-        random = np.random.default_rng(int(seed) % 2**64)
-        # Scenario 0 is the sample as recorded. With one trial each, all resamples are alike.
-        n_resamples = resamples if len(unit.names) > len(conditions) else 1
-        scenarios = np.empty((n_resamples + 1, len(conditions), unit.figures.shape[-1]))
-        for row, lines in enumerate(np.split(unit.figures, starts)):
-            if 1 < (n := len(lines)) <= resamples:
-                lines = _resampled(lines, random.multinomial(n, np.full(n, 1 / n), resamples))
-            scenarios[:, row] = means_of(lines)
-        ranking = rank_scenarios(scenarios, conditions.index(baseline), catalog.signs, shrinkage)
-        winners = ranking.merits[1:].argmax(axis=1)[ranking.exists[1:]]
-        wins = np.bincount(winners, minlength=len(conditions))
-        for rank, row in enumerate(ranking.order(0), start=1):
-            yield patient_id, hand, conditions[row], rank, wins[row] / n_resamples
+    def count_wins(patient_id, hand, block) -> Iterator[tuple]:
+        lines = Block.unpack(block)
+        rows = {condition: row for row, condition in enumerate(dict.fromkeys(lines.conditions))}
+        served = [np.frombuffer(name, np.int32) for name in lines.names]
+        numbers = np.unique(np.concatenate(served))
+        figures = np.zeros((len(numbers), len(rows), *lines.figures.shape[1:]))
+        for condition, own, line in zip(lines.conditions, served, lines.figures):
+            figures[np.searchsorted(numbers, own), rows[condition]] += line
+        means = means_of(np.concatenate(figures)).reshape(len(numbers), len(rows), -1)
+        ranking = rank_scenarios(means, rows[baseline], catalog.signs, shrinkage)
+        winners = ranking.merits.argmax(axis=1)[ranking.exists & (numbers != _RECORDED)]
+        wins = np.bincount(winners, minlength=len(rows))
+        recorded = ranking.order(0) if numbers[0] == _RECORDED else ()
+        ranks = {row: rank for rank, row in enumerate(recorded, start=1)}
+        for condition, row in rows.items():
+            yield patient_id, hand, condition, ranks.get(row), wins[row]
 
     trials = with_chunks(_trial_tallies(rows, catalog), SETTING, "name", chunk_size)
-    many = F.col("group_size") > resamples
-    resampled = _resampled_tallies(trials.where(many), catalog, resamples)
-    lines = trials.where(~many).select(*resampled.columns).union(resampled)
-    units = _blocks(lines, *UNIT).where(F.array_contains("block.conditions", baseline))
-    schema = "patient_id string, hand string, condition string, rank bigint, p_best double"
-    return flat_map_rows(units.withColumn("seed", F.xxhash64(*UNIT)), share_of_wins, schema)
+    parts = _blocks(_resampled_tallies(trials, catalog, resamples), *UNIT, "part").drop("part")
+    schema = "patient_id string, hand string, condition string, rank bigint, wins bigint"
+    return (
+        flat_map_rows(parts.where(F.array_contains("block.conditions", baseline)), count_wins, schema)
+        .groupBy(*SETTING)
+        .agg(F.max("rank").alias("rank"), (F.sum("wins") / resamples).alias("p_best"))
+        .where("rank IS NOT NULL")
+    )
 
 
 def _resampled_tallies(chunked: DataFrame, catalog: Catalog, resamples: int) -> DataFrame:
-    """Replace each condition's trials by one line for their sum and one for each resample."""
+    """Replace each condition's trials by their sums, as recorded and in every resample.
+
+    Few trials can be drawn in few ways, so equal draws within a ``part`` share one line. Its
+    ``name`` holds the numbers of the scenarios that it serves.
+    """
 
-    def resample_chunk(patient_id, hand, condition, seed, group_size, start, block):
+    def resample_chunk(patient_id, hand, condition, seed, group_size, start, n_parts, block):
         chunk = Block.unpack(block)
-        counts = draw_counts(seed, group_size, start, len(chunk.names), resamples)
-        for number, figures in enumerate(_resampled(chunk.figures, counts)):
+        drawn = draw_counts(seed, group_size, start, len(chunk.names), resamples)
+        served = defaultdict(list)
+        for number, counts in enumerate(np.insert(drawn, _RECORDED, 1, axis=0).tolist()):
+            served[number % int(n_parts), *counts].append(number)
+        sums = np.tensordot(np.array(list(served))[:, 1:], chunk.figures, axes=1)
+        for ((part, *_), numbers), figures in zip(served.items(), sums):
             for row in chunk.tally_rows(figures):
-                yield patient_id, hand, condition, f"{number:09d}", *row
+                yield patient_id, hand, condition, part, np.int32(numbers).tobytes(), *row
 
     keys = (*SETTING, "group_size", "chunk")
     sizes = chunked.groupBy(*keys).agg(F.count_distinct("name").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy(*SETTING).orderBy("chunk"))
-    starts = sizes.select(*keys, (so_far - F.col("size")).alias("start"))
+    n_parts = F.ceil(F.sum("size").over(Window.partitionBy(*UNIT)) / _TRIALS_PER_PART)
+    starts = sizes.select(*keys, (so_far - F.col("size")).alias("start"), n_parts.alias("n_parts"))
     chunks = _blocks(chunked, *keys).join(starts, list(keys)).drop("chunk")
     schema = (
-        "patient_id string, hand string, condition string, name string, "
+        "patient_id string, hand string, condition string, part int, name binary, "
         "other string, kind int, sums array<double>, counts array<bigint>"
     )
-    parts = flat_map_rows(chunks.withColumn("seed", F.xxhash64(*SETTING)), resample_chunk, schema)
-    return add_tallies(parts, (*SETTING, "name", "kind"), catalog)
-
-
-def _resampled(lines: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sum of the lines as recorded, followed by their sum under each row of draw counts."""
-    weights = np.vstack([np.ones(len(lines)), counts])
-    return (weights @ lines.reshape(len(lines), -1)).reshape(-1, *lines.shape[1:])
+    lines = flat_map_rows(chunks.withColumn("seed", F.xxhash64(*SETTING)), resample_chunk, schema)
+    return add_tallies(lines, (*SETTING, "part", "name", "kind"), catalog)
 
 
 def _trial_tallies(rows: DataFrame, catalog: Catalog) -> DataFrame:

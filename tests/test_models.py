@@ -75,18 +75,16 @@ def test_a_constant_attribute_leaves_no_congruence(spark, awkward_tables):
     assert components.component_congruence(units, inputs.catalog).isEmpty()
 
 
-@pytest.mark.parametrize("few_labels", [False, True], ids=["summed locally", "summed by Spark"])
-def test_strengths_make_expected_wins_equal_wins(spark, awkward_tables, few_labels):
+@pytest.mark.parametrize("block_meetings", [1000, 40], ids=["one block", "several blocks"])
+def test_strengths_make_expected_wins_equal_wins(spark, awkward_tables, block_meetings):
     ranking = defined_rows(awkward_tables, "rank_settings").to_pandas()
-    if few_labels:
-        ranking = ranking[ranking.condition.str.contains("Pr2|Pr10|Level7")]
     games, wins = Counter(), Counter()
     for _, unit in ranking.dropna(subset="score").groupby(UNIT):
         for (a, x), (b, y) in itertools.permutations(zip(unit.condition, unit.score.round(9)), 2):
             games[a, b] += 1
             wins[a] += (x > y) + (x == y) / 2
     table = spark.createDataFrame(ranking).replace(float("nan"), None)
-    found = strengths.consensus_setting_strengths(table, 0 if few_labels else 1000).collect()
+    found = strengths.consensus_setting_strengths(table, block_meetings).collect()
     strength = {row.condition: row.strength for row in found}
     assert {row.condition: row.wins for row in found} == dict(wins)
     for a, n_games, won, own in found:
@@ -134,14 +132,22 @@ def _lloyd(points, seed):
 
 
 @pytest.mark.parametrize("n_rare", [1, 3])
-def test_rare_profiles_that_the_seeds_miss_still_get_a_phenotype(spark, monkeypatch, n_rare):
-    monkeypatch.setattr(phenotypes, "SEED_PROFILES", 5)
+def test_rare_profiles_get_their_own_phenotype(spark, n_rare):
     matrix = np.vstack([np.full((300, 6), 0.1), np.eye(6)[:n_rare]])
     found = phenotypes.response_phenotypes(profiles_of(spark, matrix), Catalog(awkward.CATALOG))
     sizes = tuples(found.members.groupBy("phenotype").count())
     assert sizes == list(enumerate([300] + [1] * n_rare, start=1))
 
 
+def test_a_few_far_profiles_among_very_many_are_found(spark):
+    rng = np.random.default_rng(3)
+    planted = rng.permutation(np.append(np.arange(20_000) % 3, [3] * 12))
+    matrix = np.diag([1.0, 1, 1, 8, 0, 0])[planted] + rng.normal(0, 0.02, (len(planted), 6))
+    found = phenotypes.response_phenotypes(profiles_of(spark, matrix), Catalog(awkward.CATALOG))
+    least = sum(len(group) * group.var(axis=0).sum() for group in (matrix[planted == c] for c in range(4)))
+    assert found.members.selectExpr("sum(distance * distance)").first()[0] <= 1.15 * least
+
+
 def test_the_classifier_separates_held_out_trials(spark, cohort_tables, tmp_path):
     found = QUERIES["stimulation_state_classifier"](spark, cohort_tables, str(tmp_path)).toPandas()
     is_on = found.dbs_state == "DBS On"

@@ -5,15 +5,20 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import hypothesis
+import numpy as np
 import pytest
+from hypothesis import strategies as st
 
-from kinerank import STANDARD_CATALOG
+from kinerank import STANDARD_CATALOG, Catalog, analyze_measurements
 from kinerank.operators import scenarios
+from kinerank.operators.blocks import rank_scenarios
+from kinerank.operators.sensitivity import minimal_attribute_set
 from kinerank.queries import QUERIES
 from kinerank.queries.inputs import Inputs
 from kinerank.tasks import small_table
 from tests import awkward, brute_force
-from tests.helpers import assert_same_rows, defined_rows, label, tuples
+from tests.helpers import MEASUREMENTS, assert_same_rows, defined_rows, label, tuples
 
 LINES = ("Custom", "StdSpeed", "Custom")
 
@@ -97,6 +102,28 @@ def test_resampling_keeps_the_ranking_and_ignores_row_order(spark, awkward_table
     assert tuples(scenarios.bootstrap_best_setting(shuffled, inputs.catalog)) == tuples(chances)
 
 
+@hypothesis.settings(max_examples=2, deadline=None, database=None)
+@hypothesis.given(st.randoms(use_true_random=True), st.floats(0, 1))
+def test_all_three_forms_of_the_score_agree(spark, rng, shrinkage):
+    """The array expressions, the NumPy kernel and the greedy search's sums rank alike."""
+    catalog = Catalog(awkward.CATALOG[:3])
+    conditions = [label(setting) for setting in ("base", "Pr1", "Pr2", "Pr3")]
+    values = [1.0, 2.0, 3.0, -4.5] * 6 + [math.nan, math.inf]
+    means = np.array(rng.choices(values, k=100 * 4 * 3)).reshape(100, 4, 3)
+    rows = [
+        (f"{unit:03d}", "Left", conditions[i], "", catalog.names[j], mean)
+        for (unit, i, j), mean in np.ndenumerate(means)
+    ]
+    table = small_table(spark, rows, MEASUREMENTS)
+    analysis = analyze_measurements(table, catalog, shrinkage=shrinkage).materialized()
+    kernel = rank_scenarios(means, 0, catalog.signs, shrinkage).winners(conditions)
+    assert tuples(analysis.best, "patient_id", "condition", "score") == [
+        pytest.approx((f"{unit:03d}", *best)) for unit, best in enumerate(kernel) if best[0]
+    ]
+    *_, with_all = minimal_attribute_set(analysis.units, catalog, 3, shrinkage).collect()
+    assert with_all.n_agree == with_all.n_units > 0
+
+
 def test_leaving_trials_out_does_not_depend_on_the_blocks(spark, awkward_tables):
     inputs = Inputs(spark, awkward_tables)
     actual = scenarios.leave_one_trial_out(inputs["trials_raw"], inputs.catalog, block_size=3)
