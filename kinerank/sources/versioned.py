@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinerank.functions.numbers import is_among
 from kinerank.sources.paths import list_names, touch
 from kinerank.tasks import small_table
 
@@ -25,6 +26,8 @@ Both the folders that a reader opens and the times that a row is rewritten then
 logarithm of the number of changes.
 """
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+
 
 class _Commit(NamedTuple):
     """A folder that holds the changes of the versions from ``first`` to ``last``."""
@@ -39,14 +42,23 @@ class VersionedTable:
     """A table at ``path``. Without a ``key`` it only grows.
 
     With one, the rows that a version holds for a key replace all earlier rows of that key. The
-    key need not be unique.
+    key need not be unique. Files are sorted by the whole number in any ``lookup`` column, so that
+    reading some of its values opens only their pages; it must be part of the key, if there is one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        lookup: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.lookup = lookup
         self.columns = StructType.fromDDL(schema).names
 
     def commit(
@@ -76,10 +88,10 @@ class VersionedTable:
         if self._commits():
             self.commit(self._load([]), replacing=keys)
 
-    def read(self, *, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version; later commits do not affect the result.
+    def read(self, *, before: int | None = None, only: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a version; later commits do not affect them.
 
-        ``only`` holds some key columns, and selects the rows that match one of its rows.
+        ``only`` selects the rows with one of these values in the ``lookup`` column.
         """
         commits = self._commits(before)
         if not self.key or len(commits) < 2:
@@ -109,19 +121,22 @@ class VersionedTable:
     def _write(self, rows: DataFrame, first: int, last: int, level: int) -> _Commit:
         # The random part keeps this attempt apart from one that was stopped before its marker.
         name = f"{last:012d}-{len(self._markers()):012d}-{first}-{level}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{name}")
+        writer = rows.write
+        if self.lookup:
+            writer = rows.sortWithinPartitions(self.lookup).write.options(**_SMALL_PAGES)
+        writer.parquet(f"{self.path}/{name}")
         touch(self.spark, f"{self.path}/_commits/{name}")
         return _Commit(first, last, level, f"{self.path}/{name}")
 
     def _markers(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/_commits")
 
-    def _load(self, commits: list[_Commit], only: DataFrame | None = None) -> DataFrame:
+    def _load(self, commits: list[_Commit], only: Sequence[int] | None = None) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _version bigint"
         if not commits:
             return small_table(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
-        return rows if only is None else rows.join(only, only.columns, "left_semi")
+        return rows if only is None else rows.where(is_among(self.lookup, only))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:

@@ -14,8 +14,8 @@ from kinerank.keys import TRIAL
 from kinerank.operators import files
 from kinerank.operators.measurements import label_settings
 from kinerank.operators.population import with_site
-from kinerank.operators.skew import skew_safe_join
 from kinerank.streaming.job import StreamJob
+from kinerank.streaming.state import combined
 
 LATE_AFTER_HOURS = 24
 
@@ -78,27 +78,27 @@ class DailyIntake(StreamJob):
         counts = ", ".join(f"{count} bigint" for count in self._COUNTS)
         self.days = self.table("days", f"arrival_day date, site_code string, {counts}", self._KEY)
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        known = self.catalog.is_known(self.catalog.standard_name("attribute_raw"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("arrived_at") - F.unix_micros("recorded_at")
-        # Counting by patient first leaves the join one row per patient and day.
-        by_patient = batch.groupBy("patient_id", utc_date("arrived_at").alias("arrival_day")).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(delay > LATE_AFTER_HOURS * 3600 * 10**6).alias("n_late"),
-            F.count_if(labels.hand("file_name").isNull()).alias("n_no_hand"),
-            (F.count("*") - F.count_if(is_number("value_raw"))).alias("n_no_value"),
-            F.count_if(~known).alias("n_unknown"),
-        )
-        added = with_site(by_patient, self.patient_folders)
-        totals = (
-            added.unionByName(self.days.read(before=version), allowMissingColumns=True)
-            .groupBy(*self._KEY)
-            .agg(
-                F.count("patient_id").alias("n_additions"),
-                *(F.sum(count).alias(count) for count in self._COUNTS),
-            )
+        tests = {
+            "n_rows": F.lit(True),
+            "n_late": delay > LATE_AFTER_HOURS * 3600 * 10**6,
+            "n_no_hand": labels.hand("file_name").isNull(),
+            "n_no_value": ~is_number("value_raw") | F.isnull("value_raw"),
+            "n_unknown": ~self.catalog.is_known(self.catalog.standard_name("attribute_raw")),
+        }
+        flagged = stream.select(
+            "patient_id",
+            utc_date("arrived_at").alias("arrival_day"),
+            *(F.when(test, 1).otherwise(0).alias(count) for count, test in tests.items()),
         )
-        self.days.commit(totals.where("n_additions > 0"), version=version)
+        # Counting by patient first leaves the join few rows per patient and day.
+        sums = {count: (count, "sum") for count in self._COUNTS}
+        added = with_site(combined(flagged, ("patient_id", "arrival_day"), **sums), self.patient_folders)
+        return added.groupBy(*self._KEY).agg(*(F.sum(count).alias(count) for count in self._COUNTS))
+
+    def absorb(self, batch: DataFrame, version: int) -> None:
+        self.days.commit(batch, version=version)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -118,14 +118,20 @@ class LateUploadAlerts(StreamJob):
             "condition string, is_baseline boolean, processed_at timestamp",
         )
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        uploads = batch.groupBy(*self._UPLOAD).agg(F.max("arrived_at").alias("arrived_at"))
-        late = skew_safe_join(uploads, self.processed, ["patient_id"])
-        unreported = late.where("arrived_at > processed_at").join(
-            self.alerts.read(before=version), list(self._UPLOAD), "left_anti"
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        uploads = combined(stream, self._UPLOAD, arrived_at=("arrived_at", "max"))
+        details = ("upload_id", "file_name", "arrived_at")
+        by_patient = combined(uploads, ["patient_id"], **{name: (name, "list") for name in details})
+        return (
+            by_patient.join(self.processed, "patient_id")
+            .select("patient_id", "processed_at", F.inline(F.arrays_zip(*details)))
+            .where("arrived_at > processed_at")
+            .dropDuplicates(list(self._UPLOAD))
         )
+
+    def absorb(self, batch: DataFrame, version: int) -> None:
         is_baseline = F.col("condition") == DEFAULT_BASELINE
-        alerts = label_settings(unreported).withColumn("is_baseline", is_baseline)
+        alerts = label_settings(batch).withColumn("is_baseline", is_baseline)
         self.alerts.commit(alerts, version=version)
 
     def result(self) -> DataFrame:

@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark refuses chained stateful steps lest a watermark drop rows between them; no job has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 _STARTING = threading.Lock()
 
@@ -80,9 +82,11 @@ class StreamJob(ABC):
             raise ValueError(f"{self.folder} was built with another catalog; start a new folder.")
         return catalog
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), lookup: str | None = None
+    ) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, lookup)
 
 
 @contextmanager

@@ -1,4 +1,7 @@
-"""Keep the trial means, the best settings and each hand's readiness current."""
+"""Keep the trial means, the best settings and each hand's readiness current.
+
+All that these jobs remember is in Spark's keyed state. Their tables are written and never read.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +11,13 @@ from pyspark.sql import functions as F
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import is_finite
-from kinerank.keys import SETTING, UNIT
-from kinerank.operators.measurements import clean_measurements
-from kinerank.operators.tallies import (
-    TALLIES_SCHEMA,
-    add_tallies,
-    setting_tallies,
-    tally,
-    tally_means,
-)
-from kinerank.plans.analysis import Analysis
+from kinerank.keys import CELL, SETTING, TRIAL, UNIT
+from kinerank.operators.measurements import label_settings, typed_values
+from kinerank.operators.tallies import TALLIES_SCHEMA, tally, tally_means
+from kinerank.plans.analysis import Analysis, analyze_measurements
 from kinerank.scratch import materialize
 from kinerank.streaming.job import StreamJob
+from kinerank.streaming.state import combined, fold_by_key
 
 
 class LiveTrialMeans(StreamJob):
@@ -32,8 +30,16 @@ class LiveTrialMeans(StreamJob):
         self.means = self.table("means", schema, (*SETTING, "other"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        once = stream.dropDuplicates(["upload_id", "line_no"])
-        return tally(clean_measurements(once, self.catalog), SETTING, self.catalog)
+        columns = ("line_no", "attribute", "value")
+        uploads = _labelled_lists(typed_values(stream, self.catalog), columns, "upload_id")
+        unseen = fold_by_key(
+            uploads.select("upload_id", *SETTING, *columns),
+            ["upload_id"],
+            _unseen_lines,
+            "patient_id string, hand string, condition string, attribute string, value double",
+            mode="append",
+        )
+        return tally(unseen, SETTING, self.catalog)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.means.commit(batch.withColumn("means", tally_means()), version=version)
@@ -55,21 +61,23 @@ class LiveBestSettings(StreamJob):
         super().__init__(spark, folder)
         self.catalog = self.pinned(catalog)
         self.baseline = baseline
-        self.tallies = self.table("tallies", TALLIES_SCHEMA, UNIT)
         self.best = self.table(
             "best_settings",
             "patient_id string, hand string, condition string, score double, n_candidates bigint",
             UNIT,
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        trials = _labelled_lists(typed_values(stream, self.catalog), ("attribute", "value"))
+        lines = trials.select(*SETTING, F.inline(F.arrays_zip("attribute", "value")))
+        amounts = lines.withColumn("amount", F.zeroifnull("value"))
+        cells = combined(amounts, CELL, total=("amount", "sum"), n=("value", "count"))
+        return fold_by_key(cells, UNIT, _all_means, "condition string, attribute string, value double")
+
     def absorb(self, batch: DataFrame, version: int) -> None:
-        added = materialize(setting_tallies(batch, self.catalog))
-        touched = added.select(*UNIT).distinct()
-        stored = self.tallies.read(only=touched, before=version)
-        totals = add_tallies(stored.unionByName(added), SETTING, self.catalog)
-        written = self.tallies.commit(totals, version=version)
-        best = Analysis(written, self.catalog, baseline=self.baseline).best
-        self.best.commit(best, replacing=touched, version=version)
+        means = materialize(batch)
+        best = analyze_measurements(means, self.catalog, baseline=self.baseline).best
+        self.best.commit(best, replacing=means.select(*UNIT).distinct(), version=version)
 
     def result(self) -> DataFrame:
         return self.best.read()
@@ -81,26 +89,24 @@ class RankingReadiness(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, baseline: str = DEFAULT_BASELINE):
         super().__init__(spark, folder)
         self.baseline = baseline
-        unit = "patient_id string, hand string"
-        self.arrivals = self.table(
-            "first_arrivals", f"{unit}, condition string, arrived_at timestamp", SETTING
-        )
         self.units = self.table(
             "readiness",
-            f"{unit}, baseline_at timestamp, n_candidates bigint, ready_at timestamp",
+            "patient_id string, hand string, baseline_at timestamp, n_candidates bigint, "
+            "ready_at timestamp",
             UNIT,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = clean_measurements(stream).where(is_finite("value"))
-        return usable.groupBy(*SETTING).agg(F.min("arrived_at").alias("arrived_at"))
+        usable = typed_values(stream).where(is_finite("value"))
+        earliest = {"at": ("at", "min")}
+        trials = combined(usable.withColumn("at", F.unix_micros("arrived_at")), TRIAL, **earliest)
+        settings = combined(label_settings(trials), SETTING, **earliest)
+        return fold_by_key(settings, UNIT, _first_arrivals, "condition string, at bigint")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        touched = self.arrivals.commit(batch, version=version).select(*UNIT).distinct()
-        is_baseline, arrived_at = F.col("condition") == self.baseline, F.col("arrived_at")
+        is_baseline, arrived_at = F.col("condition") == self.baseline, F.timestamp_micros("at")
         units = (
-            self.arrivals.read(only=touched)
-            .groupBy(*UNIT)
+            batch.groupBy(*UNIT)
             .agg(
                 F.min(F.when(is_baseline, arrived_at)).alias("baseline_at"),
                 F.sort_array(F.collect_list(F.when(~is_baseline, arrived_at))).alias("others"),
@@ -117,3 +123,35 @@ class RankingReadiness(StreamJob):
 
     def result(self) -> DataFrame:
         return self.units.read()
+
+
+def _labelled_lists(values: DataFrame, columns: tuple[str, ...], *keys: str) -> DataFrame:
+    """Gather a trial's lines into lists, so that its file name is read once and not per line."""
+    lists = {column: (column, "list") for column in columns}
+    return label_settings(combined(values, (*keys, *TRIAL), **lists))
+
+
+def _unseen_lines(seen: list[int], deliveries: list[tuple]) -> tuple[list, list]:
+    lines = {
+        line_no: (*setting, attribute, value)
+        for *setting, numbers, attributes, values in deliveries
+        for line_no, attribute, value in zip(numbers.tolist(), attributes, values.tolist())
+    }
+    unseen = sorted(lines.keys() - seen)
+    return seen + unseen, [lines[line_no] for line_no in unseen]
+
+
+def _all_means(kept: list, added: list[tuple]) -> tuple[list, list]:
+    cells = {}
+    for condition, attribute, total, n in [*kept, *added]:
+        so_far, n_so_far = cells.get((condition, attribute), (0.0, 0))
+        cells[condition, attribute] = so_far + total, n_so_far + n
+    counted = [(*cell, total, n) for cell, (total, n) in cells.items() if n]
+    return counted, [(*cell, total / n) for *cell, total, n in counted]
+
+
+def _first_arrivals(kept: list, added: list[tuple]) -> tuple[list, list]:
+    firsts = {}
+    for condition, at in [*kept, *added]:
+        firsts[condition] = min(at, firsts.get(condition, at))
+    return list(firsts.items()), list(firsts.items())

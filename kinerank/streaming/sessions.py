@@ -2,7 +2,7 @@
 
 Spark's ``session_window`` needs a watermark to emit a session, and then drops the late trial that
 would have joined two. Here sessions stay open for good: they live in a table, and each batch
-rewrites only those that it extends or merges.
+rewrites only those that it extends or merges. It looks up only the stretches of time it touches.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.times import time_slot
 from kinerank.keys import TRIAL
 from kinerank.operators.skew import skew_safe_join
+from kinerank.operators.timeline import SESSION_GAP_SECONDS
 from kinerank.scratch import materialize
 from kinerank.streaming.job import StreamJob
 
 _SESSION = ("patient_id", "session_start", "session_end")
+_SLOT = ("patient_id", "slot")
 
 
 class RecordingSessions(StreamJob):
@@ -28,11 +30,19 @@ class RecordingSessions(StreamJob):
     timeline is ordered by slots and never by trials, which bounds it for the busiest patient.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 2 * 3600):
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.recordings = self.table(
-            "recordings", "patient_id string, file_name string, recorded_at timestamp, slot bigint"
+            "recordings",
+            "patient_id string, file_name string, recorded_at timestamp, slot bigint",
+            lookup="slot",
+        )
+        self.occupied = self.table(
+            "occupied_slots",
+            "patient_id string, session_start timestamp, session_end timestamp, slot bigint",
+            _SLOT,
+            lookup="slot",
         )
         self.sessions = self.table(
             "sessions",
@@ -47,10 +57,16 @@ class RecordingSessions(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         added = self.recordings.commit(batch.distinct(), version=version)
-        stored = self.sessions.read(only=added.select("patient_id").distinct(), before=version)
-        changed = materialize(self._merged(stored, added))
+        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+        nearby = added.select(*_SLOT).withColumn("slot", around).distinct()
+        stored = self.occupied.read(before=version, only=_slots_of(nearby))
+        touched = stored.join(nearby, list(_SLOT), "left_semi").select(*_SESSION).distinct()
+        changed = materialize(self._merged(touched, added))
+        first, last = (time_slot(end, self.gap_seconds) for end in ("session_start", "session_end"))
+        slots = changed.withColumn("slot", F.explode(F.sequence(first, last)))
+        described = self._described(self.occupied.commit(slots, version=version))
         pieces = changed.select("patient_id", F.explode("replaced").alias("session_start"))
-        self.sessions.commit(self._described(changed), replacing=pieces, version=version)
+        self.sessions.commit(described, replacing=pieces, version=version)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -79,13 +95,8 @@ class RecordingSessions(StreamJob):
             .where("has_changed")
         )
 
-    def _described(self, sessions: DataFrame) -> DataFrame:
-        first, last = (time_slot(end, self.gap_seconds) for end in ("session_start", "session_end"))
-        slots = sessions.select(*_SESSION, F.explode(F.sequence(first, last)).alias("slot"))
-        # Recordings are stored roughly by time, so this lets the scan skip all that are older.
-        [earliest] = sessions.agg(F.min(first)).first()
-        recent = self.recordings.read().where(F.col("slot") >= F.lit(earliest))
-        recordings = skew_safe_join(recent, slots, ["patient_id", "slot"])
+    def _described(self, slots: DataFrame) -> DataFrame:
+        recordings = skew_safe_join(self.recordings.read(only=_slots_of(slots)), slots, _SLOT)
         return (
             recordings.select(*_SESSION, "file_name")
             .distinct()
@@ -97,3 +108,8 @@ class RecordingSessions(StreamJob):
                 F.max(F.col("condition") == DEFAULT_BASELINE).alias("has_baseline"),
             )
         )
+
+
+def _slots_of(rows: DataFrame) -> list[int]:
+    """The distinct slots, which are shared by all patients: a few thousand a year at most."""
+    return [slot for (slot,) in rows.select("slot").distinct().collect()]

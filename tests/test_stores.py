@@ -35,10 +35,17 @@ def test_a_key_takes_all_its_rows_from_the_newest_version(table, rows):
     table.commit(rows(("a", 5), ("d", 6)), replacing=rows(("a", None), ("b", None)))
     table.commit(rows(("d", 7), ("d", 8)))
     assert tuples(table.read()) == [("a", 5), ("c", 4), ("d", 7), ("d", 8)]
-    assert tuples(table.read(only=rows(("c", 0), ("b", 0)).select("name"))) == [("c", 4)]
     assert tuples(table.read(before=1)) == tuples(first) == [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
 
 
+def test_a_lookup_gives_the_newest_rows_of_its_values(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["number"], lookup="number")
+    table.commit(rows(("a", 1), ("b", 2), ("c", 3)))
+    table.commit(rows(("d", 2)), replacing=rows((None, 3)))
+    assert tuples(table.read(only=[2, 3, 4])) == [("d", 2)]
+    assert tuples(table.read(only=[])) == []
+
+
 def test_a_commit_that_is_stopped_leaves_no_trace(table, rows, monkeypatch):
     table.commit(rows(("a", 1)))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):

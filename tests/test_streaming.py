@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from kinerank import Catalog
 from kinerank.cli import main
 from kinerank.sources.tables import SCHEMAS, Tables
+from kinerank.sources.versioned import VersionedTable
 from kinerank.streaming.rankings import LiveBestSettings
 from kinerank.streaming.registry import STREAMS
 from kinerank.streaming.replay import landed_rows
@@ -92,3 +93,45 @@ def test_a_late_trial_merges_two_sessions(spark, tmp_path, feed):
     apart = feed(job, ("a", "1", 0), ("dbson", "1", 4), ("dbson", "1", 6.0001))
     assert tuples(apart, *figures) == [(1, 1, False), (1, 1, False), (1, 1, True)]
     assert tuples(feed(job, ("a", "1", 2)), *figures) == [(1, 1, False), (2, 2, True)]
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the file scans of a plan produce."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    leaves = plan.collectLeaves()
+    scans = (leaves.apply(i).metrics().get("numOutputRows") for i in range(leaves.size()))
+    return sum(scan.get().value() for scan in scans if scan.isDefined())
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "ingest_files"])
+def test_one_late_upload_does_not_read_the_history(
+    spark, awkward_tables, tmp_path, configure, monkeypatch, name
+):
+    n_uploads, landing = 20_000, str(tmp_path / "landing")
+    job = STREAMS[name].create(Tables(spark, awkward_tables), str(tmp_path / "job"))
+
+    def deliver(ids):
+        ids.selectExpr(
+            "id DIV 100 AS upload_id",
+            "int(id % 100) AS line_no",
+            "concat('p', id DIV 100 % 50) AS patient_id",
+            "concat('dbson_left_pr', id DIV 100) AS file_name",
+            "'rate' AS attribute_raw",
+            "'1' AS value_raw",
+            f"timestamp_seconds(2e9 + id % {n_uploads} * 30000) AS recorded_at",
+            "timestamp_seconds(2e9 + id * 30000) AS arrived_at",
+        ).write.parquet(landing, mode="append")
+        query = job.start(landed_rows(spark, landing, SCHEMAS["trials_raw"]), availableNow=True)
+        query.awaitTermination()
+        return query.lastProgress
+
+    deliver(spark.range(n_uploads))
+    read, reads = VersionedTable.read, []
+    monkeypatch.setattr(
+        VersionedTable, "read", lambda table, **how: reads.append((table, how)) or read(table, **how)
+    )
+    progress = deliver(spark.range(n_uploads, n_uploads + 1))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert sum(state.numRowsUpdated for state in progress.stateOperators) <= 2
+    assert all(rows_scanned(read(table, **how)) <= n_uploads / 4 for table, how in reads)
