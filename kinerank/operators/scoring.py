@@ -24,7 +24,7 @@ from kinerank.catalog import Catalog, constant
 from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import DECIMALS, NEGLIGIBLE
 from kinerank.keys import UNIT
-from kinerank.operators.summary import cell, column, with_attributes
+from kinerank.operators.summary import cell, column, unit_matrices, with_attributes
 
 DEFAULT_SHRINKAGE = 0.1
 
@@ -144,6 +144,23 @@ def ranked(units: DataFrame, shrinkage: Column | float = DEFAULT_SHRINKAGE) -> D
     return rank_settings(score_settings(dynamic_weights(responsive_attributes(units), shrinkage)))
 
 
+def standings(
+    tallies: DataFrame, catalog: Catalog, baseline: str, shrinkage: float, occasion: str
+) -> DataFrame:
+    """Rank each unit once per ``occasion``: its ``ranked`` labels, best first, and their ``scores``.
+
+    An occasion without a ranking gives no row.
+    """
+    matrices = unit_matrices(tallies, catalog, occasion).withColumn("baseline", F.lit(baseline))
+    units = ranked(compared(matrices, catalog), shrinkage).where("size(ranking) > 0")
+    return units.selectExpr(
+        *UNIT,
+        occasion,
+        "transform(ranking, i -> conditions[i]) AS ranked",
+        "transform(ranking, i -> scores[i]) AS scores",
+    )
+
+
 def best_setting(units: DataFrame) -> DataFrame:
     """Each ranked unit's first candidate, even with a negative or missing score, and its lead."""
     return units.where("size(ranking) > 0").selectExpr(

@@ -11,11 +11,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from kinerank.queries import analysis, batch, cohort, ingest, insights, models, quality, streams
+from kinerank.queries import (
+    analysis,
+    batch,
+    cohort,
+    follow_up,
+    ingest,
+    insights,
+    models,
+    quality,
+    streams,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (ingest, analysis, batch, cohort, quality, insights, models, streams)
+    for module in (ingest, analysis, batch, cohort, quality, insights, follow_up, models, streams)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinerank.operators import cohort, population, resampling, sketches
+from kinerank.operators import cohort, population, resampling, significance, sketches
 from kinerank.plans import cohort_report as report
 from kinerank.queries.inputs import Inputs
 from kinerank.sources.tables import write_table
@@ -59,6 +59,12 @@ def setting_win_rates(spark: SparkSession, tables: str) -> DataFrame:
     return population.setting_win_rates(Inputs(spark, tables).analysis().ranking)
 
 
+def setting_effect_tests(spark: SparkSession, tables: str) -> DataFrame:
+    """Which attributes each setting really changes, by signed-rank tests adjusted for their number."""
+    inputs = Inputs(spark, tables)
+    return significance.setting_effect_tests(inputs.analysis().units, inputs.catalog)
+
+
 def site_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """The benefit of the best settings by clinic and hand, with subtotals."""
     inputs = Inputs(spark, tables)

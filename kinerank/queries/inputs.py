@@ -19,6 +19,10 @@ class Inputs(Tables):
         """``trial_files`` with their verdicts and lines."""
         return validate_trials(self["trial_files"])
 
+    def all_visits(self) -> DataFrame:
+        """The rows of ``trials_raw`` and of ``followup_trials``."""
+        return self["trials_raw"].union(self["followup_trials"])
+
     def measurements(self) -> DataFrame:
         """The labelled and typed rows of ``trials_raw``."""
         return clean_measurements(self["trials_raw"], self.catalog)

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinerank.catalog import Catalog
 
+_TRIAL_ROWS = (
+    "upload_id bigint, line_no int, patient_id string, file_name string, "
+    "attribute_raw string, value_raw string, recorded_at timestamp, arrived_at timestamp"
+)
+
 SCHEMAS = {
-    "trials_raw": (
-        "upload_id bigint, line_no int, patient_id string, file_name string, "
-        "attribute_raw string, value_raw string, recorded_at timestamp, arrived_at timestamp"
-    ),
+    "trials_raw": _TRIAL_ROWS,
+    "followup_trials": _TRIAL_ROWS,
     "trial_files": (
         "file_id bigint, patient_id string, file_name string, csv_text string, "
         "arrived_at timestamp"
@@ -27,6 +30,10 @@ SCHEMAS = {
         "override_id bigint, patient_id string, baseline string, skip_patient boolean, "
         "entered_at timestamp"
     ),
+    "programmed_settings": (
+        "decision_id bigint, patient_id string, hand string, setting string, "
+        "programmed_at timestamp"
+    ),
     "cohort_metrics": (
         "patient_id string, hand string, metric_name string, attribute_name string, "
         "metric_value double"

@@ -106,6 +106,24 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
             for _ in range(600)
         ],
         "vector_pairs": [(i, rng.choice(vectors), rng.choice(vectors)) for i in range(80)],
+        "followup_trials": [
+            (len(uploads) + 1000 * day + number, line_no, patient, name, *line, time, time)
+            for day in (1, 30, 31, 200)
+            for number, (patient, name, _) in enumerate(trials[:300])
+            if rng.random() < 0.8
+            for time in [START + timedelta(day, hours=rng.choice([0, 0, 0, 1, 3, 5.5]))]
+            for line_no, line in enumerate(_lines(rng, 0.03), start=1)
+        ],
+        "programmed_settings": [
+            (
+                decision_id,
+                rng.choice([*PATIENTS[:14], "mistyped"]),
+                rng.choice(["Left", "Right", "left", None]),
+                rng.choice([*labels, *["Med Off - DBS On", "Med Off - DBS On - Pr2"] * 3]),
+                START + timedelta(rng.choice([0, 1, 2, 3, 30, 31, 199, 200, 201])),
+            )
+            for decision_id in rng.sample(range(150), 150)
+        ],
     }
 
 

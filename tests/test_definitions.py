@@ -10,7 +10,7 @@ from kinerank.queries.definitions import has_definition
 from tests.helpers import assert_same_rows, defined_rows
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
-BATCHES = [name for name in QUERIES if name.startswith("run_batch")]
+BATCHES = [name for name in QUERIES if name.startswith(("run_batch", "publish_study"))]
 
 
 @pytest.fixture(scope="module")
