@@ -37,7 +37,8 @@ def with_baseline_values(units: DataFrame) -> DataFrame:
     row = F.expr("int(nullif(array_position(conditions, baseline), 0)) - 1")
     return with_computed(
         units.withColumn("baseline_row", row),
-        baseline_values="concat(means[baseline_row], transform(other_means, m -> m[baseline_row]))",
+        baseline_values="""concat(get(means, baseline_row),
+                                  transform(other_means, m -> m[baseline_row]))""",
     )
 
 

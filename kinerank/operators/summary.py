@@ -138,7 +138,7 @@ def _aligned(units: DataFrame, catalog: Catalog) -> DataFrame:
 
     def known(figure: str) -> str:
         blank = f"array_repeat(NULL, {len(catalog.names)})"
-        return f"transform(settings.known.{figure}, row -> coalesce(row, {blank}))"
+        return f"transform(settings, setting -> coalesce(setting.known.{figure}, {blank}))"
 
     recorded = F.transform(
         catalog.name_array(),

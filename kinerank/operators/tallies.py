@@ -33,18 +33,18 @@ def tally(values: DataFrame, keys: Sequence[str], catalog: Catalog) -> DataFrame
     slotted = values.withColumn("position", catalog.position("attribute")).selectExpr(
         *keys,
         "IF(position IS NULL, attribute, NULL) AS other",
-        "coalesce(position, 0) AS slot",
+        "coalesce(position, 0) AS _slot",
         "coalesce(value, 0) AS amount",
         "value",
     )
 
     def count(i: int) -> str:
         # One bit per attribute notes that it occurs, which spares an aggregate for each.
-        occurring = f"bit_or(IF(shiftright(slot, 6) = {i // 64}, shiftleft(1L, slot), 0L))"
-        return f"IF(bit_get({occurring}, {i % 64}) = 1, count(IF(slot = {i}, value, NULL)), NULL)"
+        occurring = f"bit_or(IF(shiftright(_slot, 6) = {i // 64}, shiftleft(1L, _slot), 0L))"
+        return f"IF(bit_get({occurring}, {i % 64}) = 1, count(IF(_slot = {i}, value, NULL)), NULL)"
 
     return slotted.groupBy(*keys, "other").agg(
-        catalog.for_each(lambda i: f"sum(IF(slot = {i}, amount, 0D))").alias("sums"),
+        catalog.for_each(lambda i: f"sum(IF(_slot = {i}, amount, 0D))").alias("sums"),
         catalog.for_each(count).alias("counts"),
     )
 
