@@ -45,11 +45,10 @@ def remove_repeats(
     if window < 1 or first_level < 1:
         raise ValueError("Windows must have at least one word.")
     result = StructType.fromDDL(_RESULT)
-    carried = [i for i, name in enumerate(documents.columns) if name.lower() not in result.names]
     rows = documents.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.make_valid_utf8("text").alias("text"),
-        F.struct(*(documents[i].alias(f"c{i}") for i in carried)).alias("carried"),
+        F.struct("*").dropFields(*result.names).alias("carried"),
     )
     corpus = Corpus(rows, block_bytes)
 
@@ -58,13 +57,7 @@ def remove_repeats(
     later = corpus.find_firsts(top.ask_firsts, repeats)
     schema = StructType([rows.schema["carried"], *result])
     cut = corpus.apply(partial(_cut, window=window), schema, later)
-
-    own = [
-        F.col(f"carried.c{i}").alias(name) if i in carried else F.col(name)
-        for i, name in enumerate(documents.columns)
-    ]
-    present = {name.lower() for name in documents.columns}
-    return cut.select(*own, *(name for name in result.names if name not in present))
+    return cut.select("carried.*", *result.names)
 
 
 def repeat_lengths(
