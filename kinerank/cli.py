@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--shrinkage", type=float, default=DEFAULT_SHRINKAGE, help="from 0 to 1")
     batch.add_argument("--waves", type=int, default=1, help="record progress this many times")
     batch.add_argument("--no-pdf", dest="pdf", action="store_false", help="draw no reports")
-    batch.add_argument("--export", action="store_true", help="copy results to each patient's folder")
+    batch.add_argument("--export", action="store_true", help="copy results to patients' folders")
 
     publish = commands.add_parser("publish", help="run the batch, chart the cohort and list it all")
     publish.set_defaults(command=_publish)

@@ -11,6 +11,8 @@ still, and then corrects what the blocks did to each other by a Newton step in t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -150,7 +152,7 @@ def _moved(solved: DataFrame, amounts: np.ndarray) -> DataFrame:
 
 
 def _along_directions(labels: DataFrame, meetings: DataFrame) -> list[np.ndarray]:
-    """The log-likelihood's slopes and curvatures in the ``_DIRECTIONS``, and their largest parts."""
+    """The log-likelihood's slopes and curvatures in the ``_DIRECTIONS``, and their extents."""
     own = F.array(*_DIRECTIONS)
     theirs = F.array(*(f"their.{name}" for name in _DIRECTIONS))
     games = _with_both_sides(meetings, labels).select(
@@ -162,20 +164,19 @@ def _along_directions(labels: DataFrame, meetings: DataFrame) -> list[np.ndarray
     )
     anchors = labels.select(F.col("wins") + 1, F.lit(2), F.expr("1 / (1 + exp(-skill))"), own, own)
 
-    def each(total: str) -> str:
-        return f"array({', '.join(total.replace('#', str(i)) for i in range(len(_DIRECTIONS)))})"
+    def each(total: Callable[[int], str]) -> str:
+        return f"array({', '.join(map(total, range(len(_DIRECTIONS))))})"
 
-    curvatures = ", ".join(
-        each(f"sum(met * chance * (1 - chance) * own[{j}] * gap[#])") for j in range(len(_DIRECTIONS))
-    )
     totals = games.union(anchors).selectExpr(
-        each("sum((won - met * chance) * own[#])"), f"array({curvatures})", each("max(abs(own[#]))")
+        each(lambda i: f"sum((won - met * chance) * own[{i}])"),
+        each(lambda i: each(lambda j: f"sum(met * chance * (1 - chance) * own[{i}] * gap[{j}])")),
+        each(lambda i: f"max(abs(own[{i}]))"),
     )
     return [np.array(total) for total in totals.first()]
 
 
 def _damping(reach: float) -> float:
-    """The share of a Newton step that cannot overshoot, if it moves no gap by more than ``reach``."""
+    """The share of a Newton step that is safe, if it moves no gap by more than ``reach``."""
     return np.log1p(reach) / reach if reach else 1.0
 
 
@@ -192,7 +193,7 @@ class _Block:
         self.skills = self.labels["skill"].to_numpy()
 
     def errors(self) -> np.ndarray:
-        """The largest of these, over all blocks, bounds every skill's distance from the solution."""
+        """The largest of these in any block bounds every skill's distance from the solution."""
         surplus, _, anchoring = self._derivatives(self.skills)
         return (np.abs(surplus) - _ROUNDING * self.labels["n_games"].to_numpy()) / anchoring
 

@@ -90,8 +90,9 @@ def _direct_links(members: DataFrame) -> DataFrame:
     patient's count is the length that the stretches of their circles cover together.
     """
     key = F.struct(-F.col("circle_size"), "circle")
+    by_size = Window.partitionBy("patient_id").orderBy(key)
     sort_keys = (
-        members.withColumn("nth", F.row_number().over(Window.partitionBy("patient_id").orderBy(key)))
+        members.withColumn("nth", F.row_number().over(by_size))
         .where(F.col("nth") <= _SORT_KEY_CIRCLES)
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_list(key)).alias("largest"))
@@ -100,8 +101,9 @@ def _direct_links(members: DataFrame) -> DataFrame:
     steps = skew_safe_join(members, line, ["patient_id"]).selectExpr(
         "circle", "stack(2, position, 1, position + 1, -1) AS (border, step)"
     )
-    seen = skew_safe_join(members, _net_steps(steps, "circle"), ["circle"])
-    borders = with_running_sums(_net_steps(seen, "patient_id"), ["patient_id"], ["border"], depth="step")
+    borders_of_circles = skew_safe_join(members, _net_steps(steps, "circle"), ["circle"])
+    own_borders = _net_steps(borders_of_circles, "patient_id")
+    borders = with_running_sums(own_borders, ["patient_id"], ["border"], depth="step")
     covered = "sum(CASE depth WHEN 0 THEN border WHEN step THEN -border END)"
     return borders.groupBy("patient_id").agg(F.expr(f"{covered} - 1 AS n_linked"))
 

@@ -102,7 +102,8 @@ def baseline_progression(
         .withColumn("yearly_change", DAYS_PER_YEAR * _median_slopes("points"))
     )
     sign = F.when(catalog.better_when("attribute") == "lower", -1).otherwise(1)
-    return series.drop("points").withColumn("yearly_improvement", sign * F.col("yearly_change") + 0.0)
+    improvement = sign * F.col("yearly_change") + 0.0
+    return series.drop("points").withColumn("yearly_improvement", improvement)
 
 
 def median_slope(x: np.ndarray, y: np.ndarray, at_once: int = _SLOPES_AT_ONCE) -> float:
@@ -126,7 +127,9 @@ def median_slope(x: np.ndarray, y: np.ndarray, at_once: int = _SLOPES_AT_ONCE) -
                 high, n_inside = pivot, n_lower
             else:
                 low, rank, n_inside = np.nextafter(pivot, high), rank - n_lower, n_inside - n_lower
-        return np.partition(np.concatenate([*between(low, high)]), rank)[rank] if low < high else low
+        if low == high:
+            return low
+        return np.partition(np.concatenate([*between(low, high)]), rank)[rank]
 
     n_slopes = len(x) * (len(x) - 1) // 2
     ranks = {(n_slopes - 1) // 2, n_slopes // 2}

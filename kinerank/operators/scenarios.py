@@ -114,8 +114,9 @@ def bootstrap_best_setting(
     trials = with_chunks(_trial_tallies(rows, catalog), SETTING, "name", chunk_size)
     parts = _blocks(_resampled_tallies(trials, catalog, resamples), *UNIT, "part").drop("part")
     schema = "patient_id string, hand string, condition string, rank bigint, wins bigint"
+    with_baseline = parts.where(F.array_contains("block.conditions", baseline))
     return (
-        flat_map_rows(parts.where(F.array_contains("block.conditions", baseline)), count_wins, schema)
+        flat_map_rows(with_baseline, count_wins, schema)
         .groupBy(*SETTING)
         .agg(F.max("rank").alias("rank"), (F.sum("wins") / resamples).alias("p_best"))
         .where("rank IS NOT NULL")

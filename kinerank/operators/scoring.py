@@ -148,7 +148,7 @@ def ranked(units: DataFrame, shrinkage: Column | float = DEFAULT_SHRINKAGE) -> D
 def standings(
     tallies: DataFrame, catalog: Catalog, baseline: str, shrinkage: float, occasion: str
 ) -> DataFrame:
-    """Rank each unit once per ``occasion``: its ``ranked`` labels, best first, and their ``scores``.
+    """Rank each unit per ``occasion``: its ``ranked`` labels, best first, and their ``scores``.
 
     An occasion without a ranking gives no row.
     """

@@ -40,7 +40,8 @@ def analyze(
     analysis = Analysis(setting_tallies(rows, catalog), catalog, hand=hand, **options)
     if hand:
         # The other hand's rows are dropped at the scan, before they are parsed or shuffled.
-        analysis.own_tallies = setting_tallies(rows.where(labels.hand("file_name") == hand), catalog)
+        own_rows = rows.where(labels.hand("file_name") == hand)
+        analysis.own_tallies = setting_tallies(own_rows, catalog)
     return analysis
 
 

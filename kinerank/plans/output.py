@@ -133,7 +133,7 @@ class BatchOutput:
         self.tree.write_files(_in_folders(documents))
 
     def blank_documents(self, patients: DataFrame, current: DataFrame, were_drawn: bool) -> None:
-        """Empty the files that earlier runs left these patients, apart from the ``current`` ones."""
+        """Empty the files that earlier runs left these patients, except the ``current`` ones."""
         page = notice(NO_REPORT if were_drawn else NOT_DRAWN)
         blanks = [
             F.struct(name.alias("file_name"), F.lit(content).alias("content"))
@@ -149,7 +149,7 @@ class BatchOutput:
         self.tree.write_files(stale.join(ours, list(TRIAL)))
 
     def results(self, patient_id: str | None = None, hand: str | None = None) -> DataFrame:
-        """Read the three results back, of one patient or hand or of all. A lost file is an error."""
+        """Read the three results back, of one patient or hand or all. A lost file is an error."""
         return self.located_results(patient_id, hand).drop("path")
 
     def located_results(self, patient_id: str | None = None, hand: str | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def setting_win_rates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def setting_effect_tests(spark: SparkSession, tables: str) -> DataFrame:
-    """Which attributes each setting really changes, by signed-rank tests adjusted for their number."""
+    """Which attributes each setting really changes, by adjusted signed-rank tests."""
     inputs = Inputs(spark, tables)
     return significance.setting_effect_tests(inputs.analysis().units, inputs.catalog)
 

@@ -39,7 +39,9 @@ def draw_cohort_charts(statistics: DataFrame, outliers: DataFrame) -> DataFrame:
 
 def _points(statistics: DataFrame, outliers: DataFrame) -> DataFrame:
     """Each box's outlying values. Those that fall on one spot of the page are drawn once."""
-    reaches = outliers.groupBy(*GROUP).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    reaches = outliers.groupBy(*GROUP).agg(
+        F.min("value").alias("low"), F.max("value").alias("high")
+    )
     spans = statistics.join(reaches, list(GROUP)).selectExpr(
         *GROUP, "low", "greatest(high, whisker_high) - least(low, whisker_low) AS span"
     )

@@ -54,7 +54,8 @@ class FolderTree:
         paths = spread(files.select(*TRIAL), *TRIAL)
         contents = flat_map_rows(paths, self._storage.read, schema, batch_rows=128)
         text = F.try_validate_utf8(F.col("content").cast("string"))
-        return contents.select(*TRIAL, text.alias("csv_text"), F.isnotnull("content").alias("opened"))
+        opened = F.isnotnull("content")
+        return contents.select(*TRIAL, text.alias("csv_text"), opened.alias("opened"))
 
     def write_files(self, files: DataFrame) -> int:
         """Write each row's ``content`` to its ``patient_id`` and ``file_name``; return the count.

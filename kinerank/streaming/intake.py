@@ -94,7 +94,8 @@ class DailyIntake(StreamJob):
         )
         # Counting by patient first leaves the join few rows per patient and day.
         sums = {count: (count, "sum") for count in self._COUNTS}
-        added = with_site(combined(flagged, ("patient_id", "arrival_day"), **sums), self.patient_folders)
+        by_patient = combined(flagged, ("patient_id", "arrival_day"), **sums)
+        added = with_site(by_patient, self.patient_folders)
         return added.groupBy(*self._KEY).agg(*(F.sum(count).alias(count) for count in self._COUNTS))
 
     def absorb(self, batch: DataFrame, version: int) -> None:

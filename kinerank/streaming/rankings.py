@@ -72,7 +72,8 @@ class LiveBestSettings(StreamJob):
         lines = trials.select(*SETTING, F.inline(F.arrays_zip("attribute", "value")))
         amounts = lines.withColumn("amount", F.zeroifnull("value"))
         cells = combined(amounts, CELL, total=("amount", "sum"), n=("value", "count"))
-        return fold_by_key(cells, UNIT, _all_means, "condition string, attribute string, value double")
+        schema = "condition string, attribute string, value double"
+        return fold_by_key(cells, UNIT, _all_means, schema)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         means = materialize(batch)

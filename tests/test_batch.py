@@ -190,7 +190,8 @@ def test_a_published_study_lists_what_it_wrote(spark, data, tmp_path):
     items = manifest.set_index(["kind", "subject", "hand"]).n_items
     assert len(items) == 3 * 3 + 2 + 3 * 2 * 2
     assert items["report", ODD_ID, "Right"] == 3 * 2 + 3
-    assert items["optimal_effect", "001", "Left"] == items["box_plot", "optimal_effect", "Left"] == 2
+    assert items["optimal_effect", "001", "Left"] == 2
+    assert items["box_plot", "optimal_effect", "Left"] == 2
 
 
 def test_the_command_line_takes_a_file_of_choices(spark, data, tmp_path, capsys):

@@ -118,9 +118,9 @@ def test_a_folder_tree_is_loaded_with_its_names_intact(spark, tmp_path):
 
 
 def test_the_latest_delivery_is_laid_out_and_impossible_paths_are_set_aside(spark, tmp_path):
-    impossible = [("a/b", "x.csv"), ("p", "../x.csv"), ("p", "a//x"), ("p", "x.csv/y"), ("p", "é" * 128)]
+    impossible = [("a/b", "x"), ("p", "../x"), ("p", "a//x"), ("p", "x/y"), ("p", "é" * 128)]
     rows = [(n, *path, "lost", 9) for n, path in enumerate(impossible, start=10)]
-    rows += [(3, "p", "x.csv", "older", 1), (1, "p", "x.csv", "tied", 2), (2, "p", "x.csv", "won", 2)]
+    rows += [(3, "p", "x", "older", 1), (1, "p", "x", "tied", 2), (2, "p", "x", "won", 2)]
     schema = "file_id int, patient_id string, file_name string, csv_text string, arrived_at int"
     set_aside = lay_out(small_table(spark, rows, schema), FolderTree(spark, str(tmp_path)))
     assert tuples(set_aside) == [(*path, "impossible_path") for path in impossible]

@@ -144,7 +144,8 @@ def test_a_few_far_profiles_among_very_many_are_found(spark):
     planted = rng.permutation(np.append(np.arange(20_000) % 3, [3] * 12))
     matrix = np.diag([1.0, 1, 1, 8, 0, 0])[planted] + rng.normal(0, 0.02, (len(planted), 6))
     found = phenotypes.response_phenotypes(profiles_of(spark, matrix), Catalog(awkward.CATALOG))
-    least = sum(len(group) * group.var(axis=0).sum() for group in (matrix[planted == c] for c in range(4)))
+    groups = [matrix[planted == cluster] for cluster in range(4)]
+    least = sum(len(group) * group.var(axis=0).sum() for group in groups)
     assert found.members.selectExpr("sum(distance * distance)").first()[0] <= 1.15 * least
 
 

@@ -126,11 +126,13 @@ def test_one_late_upload_does_not_read_the_history(
         query.awaitTermination()
         return query.lastProgress
 
+    def noted_read(table, **how):
+        reads.append((table, how))
+        return read(table, **how)
+
     deliver(spark.range(n_uploads))
     read, reads = VersionedTable.read, []
-    monkeypatch.setattr(
-        VersionedTable, "read", lambda table, **how: reads.append((table, how)) or read(table, **how)
-    )
+    monkeypatch.setattr(VersionedTable, "read", noted_read)
     progress = deliver(spark.range(n_uploads, n_uploads + 1))
     configure({"spark.sql.adaptive.enabled": "false"})
     assert sum(state.numRowsUpdated for state in progress.stateOperators) <= 2
