@@ -40,7 +40,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of exact or near copies, and a repeated row once."""
+    """Keep the smallest ``doc_id`` of each group of near copies, and a repeated row once."""
     return _documents(drop_near_duplicates(docs))
 
 
