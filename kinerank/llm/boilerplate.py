@@ -66,7 +66,8 @@ def _frequent_lines(sited: DataFrame, max_ratio: float, min_pages: int) -> DataF
         .where(F.col("line_pages") >= min_pages)
     )
     ratio = F.col("line_pages") / F.col("site_pages")
-    return skew_safe_join(repeated, totals, ["site"]).where(ratio > max_ratio).select("site", "line")
+    frequent = skew_safe_join(repeated, totals, ["site"]).where(ratio > max_ratio)
+    return frequent.select("site", "line")
 
 
 def _lines() -> Column:

@@ -71,7 +71,7 @@ def jaccard_join(
     members = tiles.distinct_members(sets, "n_shingles", "tokens")
     memberships = _anchors(members, least).withColumn("group", F.explode("anchors"))
     grouped = tiles.with_chunk_counts(memberships, F.col("weight"), chunk_shingles)
-    links = tiles.link_in_tiles(grouped.join(members, "content"), partial(_compare, threshold=least))
+    links = tiles.link_in_tiles(grouped.join(members, "content"), partial(_compare, least))
     return tiles.with_components(sets.drop("tokens"), members, links).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
@@ -148,19 +148,20 @@ def _anchors(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _compare(left: pa.Table, right: pa.Table, wanted: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _compare(least: Fraction, left: pa.Table, right: pa.Table, wanted: np.ndarray) -> np.ndarray:
     wanted = wanted & ~_met_earlier(left, right)
     if not wanted.any():
         return wanted
     stored, probing = (
         Sets(*_ragged(side["tokens"]), side["n_shingles"].to_numpy()) for side in (left, right)
     )
-    return similar_pairs(stored, probing, wanted, threshold)
+    return similar_pairs(stored, probing, wanted, least)
 
 
 def _met_earlier(left: pa.Table, right: pa.Table) -> np.ndarray:
     """Which pairs have an anchor in common that is smaller than this group's."""
-    (ours, our_offsets), (theirs, their_offsets) = _ragged(left["anchors"]), _ragged(right["anchors"])
+    ours, our_offsets = _ragged(left["anchors"])
+    theirs, their_offsets = _ragged(right["anchors"])
     rows, columns = arrays.owners(our_offsets), arrays.owners(their_offsets)
     met = np.zeros((len(left), len(right)), bool)
     for anchor in np.intersect1d(ours[ours < left["group"][0].as_py()], theirs):

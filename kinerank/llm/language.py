@@ -39,7 +39,7 @@ _BATCH = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``embeddings`` has a row per dimension; ``weights`` a column per language and the background."""
+    """``embeddings`` has a row per dimension; ``weights`` a column per class, background last."""
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
@@ -146,7 +146,8 @@ def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             inner_letters &= np.roll(is_letter, 1 - reach)
             usable[:, reach] = inner_letters
     chosen = np.flatnonzero(usable)
-    return buckets.ravel()[chosen].astype(np.intp), np.searchsorted(chosen, offsets * _LONGEST_NGRAM)
+    by_word = np.searchsorted(chosen, offsets * _LONGEST_NGRAM)
+    return buckets.ravel()[chosen].astype(np.intp), by_word
 
 
 def _examples(texts: pa.Array) -> Sequence:

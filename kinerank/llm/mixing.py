@@ -67,13 +67,12 @@ class Mixture:
         )
 
     def usage(self) -> DataFrame:
-        """For each input row its ``size``, its source's size and ``target``, and what is ``taken``."""
+        """Each input row's ``size``, its source's size and ``target``, and the tokens ``taken``."""
         row = ["source_key", "offset", "row_key"]
         taken = self.segments().groupBy(*row).agg(F.sum("length").alias("taken"))
         rows = skew_safe_join(self.packed.join(taken, row, "left"), self.sources, ["source_key"])
-        return rows.select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        columns = ("doc_id", "size", "source_size", "target", "taken", "source")
+        return rows.fillna(0, "taken").select(*columns)
 
     def blocks(self) -> DataFrame:
         """The training data: ``shard``, ``slot``, ``source``, ``tokens`` and their ``doc_ids``."""
@@ -191,7 +190,8 @@ def _weighed_sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
         F.sum(F.col("weight").cast("double")).alias("weight")
     )
     weight = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
-    return materialize_sized(totals.join(weighed, "source_key", "left").withColumn("weight", weight))
+    sources = totals.join(weighed, "source_key", "left")
+    return materialize_sized(sources.withColumn("weight", weight))
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -220,7 +220,8 @@ def _draw_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
     def blocks_in(tokens: str) -> str:
         return f"(({tokens} + {block_tokens - 1}) DIV {block_tokens})"
 
-    n_draws = f"quota DIV source_size * {blocks_in('source_size')} + {blocks_in('quota % source_size')}"
+    whole_epochs = f"quota DIV source_size * {blocks_in('source_size')}"
+    n_draws = f"{whole_epochs} + {blocks_in('quota % source_size')}"
     quotas = (
         sources.withColumn("quota", F.round("target").cast("bigint"))
         .where("quota > 0")

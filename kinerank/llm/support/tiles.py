@@ -91,7 +91,8 @@ def with_components(items: DataFrame, members: DataFrame, links: DataFrame) -> D
         .agg(F.sum("n_links").alias("n_links"))
     )
     linked = skew_safe_join(items, degrees, ["content"], "left")
-    return skew_safe_join(linked, components.toDF("id", "component_id"), ["id"], "left").withColumns(
+    grouped = skew_safe_join(linked, components.toDF("id", "component_id"), ["id"], "left")
+    return grouped.withColumns(
         {
             "n_links": F.expr("IF(id IS NULL, 0, coalesce(n_links, 0))"),
             "component_id": F.coalesce("component_id", "id"),

@@ -40,7 +40,7 @@ class Words:
         return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self.codes))
 
     def windows(self, length: int) -> np.ndarray:
-        """For each word, a hash of ``length`` words from there, or of all that its text has left."""
+        """For each word, a hash of ``length`` words from there, or of all its text has left."""
         if length not in self._windows:
             hashes = self._word_hashes() if length == 1 else arrays.hash_pairs(*self.halves(length))
             self._windows[length] = hashes
