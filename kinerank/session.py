@@ -1,11 +1,13 @@
 """Spark sessions for the command line and for work on a single machine.
 
-The library itself runs on any session and leaves its settings as they are.
+The library itself runs on any session and leaves its settings as it found them.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +43,16 @@ def local_session(cores: int | None = None, memory: str = "6g") -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
     }
     return SparkSession.builder.config(map=_SETTINGS | sizing).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the length of one step, apply those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

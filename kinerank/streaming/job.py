@@ -6,13 +6,13 @@ import hashlib
 import json
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kinerank.catalog import Catalog
+from kinerank.session import default_settings
 from kinerank.sources.paths import list_names, touch
 from kinerank.sources.versioned import VersionedTable
 
@@ -49,7 +49,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.absorb)
         )
-        with _STARTING, _default_settings(self.spark, _STATE_SETTINGS):
+        with _STARTING, default_settings(self.spark, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -87,16 +87,3 @@ class StreamJob(ABC):
     ) -> VersionedTable:
         """One of the job's tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, lookup)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that are unset while a query starts; it keeps its own copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
