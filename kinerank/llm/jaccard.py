@@ -83,7 +83,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     Rows that repeat both ``doc_id`` and ``text`` are kept once.
     """
     surplus = jaccard_join(documents, **options).where("doc_id != component_id").select("doc_id")
-    return documents.dropDuplicates(["doc_id", "text"]).join(surplus, "doc_id", "left_anti")
+    return documents.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def _shingles(block: Block, n_words: int) -> tuple[np.ndarray, np.ndarray]:
