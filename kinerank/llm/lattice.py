@@ -144,14 +144,18 @@ class Lattice:
         """For each edge, the chance that a path to its node ends with it or an edge before it."""
         log_totals = np.zeros(layers[-1])
         limits = np.empty(len(self._pieces), np.int32)
-        for low, high in pairwise(layers[1:].tolist()):
-            bounds = self._first_edges[low : high + 1]
-            edges, starts, sizes = slice(bounds[0], bounds[-1]), bounds[:-1] - bounds[0], np.diff(bounds)
+        # No piece ends in the middle of a character that has a piece of its own.
+        reachable = np.flatnonzero(np.diff(self._first_edges))
+        first_edges = np.append(self._first_edges[reachable], len(limits))
+        for low, high in pairwise(np.unique(np.searchsorted(reachable, layers)).tolist()):
+            bounds = first_edges[low : high + 1]
+            edges, sizes = slice(bounds[0], bounds[-1]), np.diff(bounds)
+            starts = bounds[:-1] - bounds[0]
             scores = log_totals[self._origins[edges]] + weights[self._pieces[edges]]
             best = np.maximum.reduceat(scores, starts)
             shares = np.exp(scores - best.repeat(sizes))
             totals = np.add.reduceat(shares, starts)
-            log_totals[low:high] = best + np.log(totals)
+            log_totals[reachable[low:high]] = best + np.log(totals)
             chances = np.ceil(shares * (_CERTAIN / totals).repeat(sizes)).astype(np.int64)
             running = chances.cumsum()
             limits[edges] = running - (running[starts] - chances[starts]).repeat(sizes)
