@@ -3,8 +3,12 @@
 Very common terms say little about a text and very rare ones are often noise. I-Match hashes the
 sorted, distinct terms in between, so edits to the others leave the signature as it is (Chowdhury et
 al., 2002). Signatures under random subsets of that lexicon also survive edits to the terms that
-they leave out (Kolcz et al., 2004). Here the subsets shrink from the whole lexicon to a few terms in
-a thousand: the first signatures match near copies only, the last ones also looser relatives.
+they leave out (Kolcz et al., 2004). Here the subsets shrink from the whole lexicon to a few terms
+in a thousand: the first signatures match near copies only, the last ones also looser relatives.
+
+The band bounds the lexicon. Each of its terms is in at least ``exp(-max_idf)`` of the documents, so
+it has at most ``exp(max_idf)`` times the terms of an average document, however large the corpus.
+It therefore goes to every task, and fingerprinting needs no shuffle.
 """
 
 from __future__ import annotations
@@ -14,69 +18,62 @@ from pyspark.sql import functions as F
 
 from kinerank.functions.evaluation import with_computed
 from kinerank.functions.names import free_name
-from kinerank.llm.support.columns import digest
-from kinerank.operators.skew import skew_safe_join
 from kinerank.scratch import materialize_sized
 
-# The largest lexicon that is sent to every executor, at 8 bytes a term; a larger one is shuffled.
-BROADCAST_TERMS = 2_000_000
+N_SUBSETS = 32
 
 
 def fit_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 7.0) -> DataFrame:
-    """The hashed ``term`` and ``idf`` of the terms whose inverse document frequency is in a band.
+    """Each ``term`` whose inverse document frequency is in a band, its ``idf`` and its ``subsets``.
 
     Terms are runs of letters, marks and digits, in lower case. The ``idf`` is the natural logarithm
-    of all rows over the rows that hold the term; null texts and repeated rows count. However large
-    the corpus, the lexicon has at most ``exp(max_idf)`` times the terms of an average document.
+    of all rows over the rows that hold the term; null texts and repeated rows count. Subset ``k``
+    keeps a random 4 in ``4 + k * k`` of the terms, and sets their bit ``k``.
     """
     idf = F.log(F.lit(documents.count()) / F.count("*"))
-    terms = documents.select(F.explode(_terms()).alias("term"))
+    terms = documents.select(F.explode(_terms("text")).alias("term"))
     frequencies = terms.groupBy("term").agg(idf.alias("idf"))
-    return materialize_sized(frequencies.where(F.col("idf").between(min_idf, max_idf)))
+    bits = (f"IF(pmod(xxhash64(term, {k}), {4 + k * k}) < 4, {2**k}L, 0)" for k in range(N_SUBSETS))
+    lexicon = frequencies.where(F.col("idf").between(min_idf, max_idf))
+    return materialize_sized(lexicon.withColumn("subsets", F.expr(" + ".join(bits))))
 
 
-def with_fingerprints(documents: DataFrame, lexicon: DataFrame, n_subsets: int = 32) -> DataFrame:
-    """Add ``fingerprint``: one signature of the ``text`` for each subset of the lexicon.
+def with_fingerprints(
+    documents: DataFrame, lexicon: DataFrame, text: str = "text", result: str = "fingerprint"
+) -> DataFrame:
+    """Add as ``result`` an array with one signature of the ``text`` for each subset of the lexicon.
 
     A signature is null if the text has no term of its subset. A text without any lexicon term gets
     the hash of its whole text as its first signature, so that it resembles only its copies. A null
     text counts as empty. Every row is returned, and equal texts have equal fingerprints.
     """
-    if n_subsets < 1:
-        raise ValueError("A fingerprint needs at least one subset.")
-    text = F.coalesce("text", F.lit(""))
-    key, signatures = free_name("key", documents), free_name("signatures", documents)
-    known = lexicon.select("term")
-    if known.count() <= BROADCAST_TERMS:
-        known = F.broadcast(known)
-
-    subsets = F.sequence(F.lit(0), F.lit(n_subsets - 1))
-    kept_terms = (
-        documents.select(digest(text).alias("key"), "text")
-        .select("key", F.explode(_terms()).alias("term"))
-        .join(known, "term")
-        .groupBy("key")
-        .agg(F.collect_set(F.col("term").bitwiseAND(0x7FFFFFFF).cast("int")).alias("terms"))
-    )
-    signed = with_computed(kept_terms, terms=F.sort_array("terms")).select(
-        F.col("key").alias(key),
-        F.transform(F.transform(subsets, _signature), _unless_empty).alias(signatures),
-    )
+    table, codes = free_name("table", documents), free_name("codes", documents)
+    whole, n_slots = F.coalesce(text, F.lit("")), lexicon.count() // 2 + 1
 
-    whole_text = F.transform(subsets, lambda subset: F.when(subset == 0, F.xxhash64(key)))
-    return (
-        skew_safe_join(documents.withColumn(key, digest(text)), signed, [key], "left")
-        .withColumn("fingerprint", F.coalesce(signatures, whole_text))
-        .drop(key, signatures)
-    )
+    def code(term: Column) -> Column:
+        return F.try_element_at(F.get(table, _slot(term, n_slots)), term)
+
+    def signature(bit: Column) -> Column:
+        return F.xxhash64(bit, F.filter(codes, lambda code: code.bitwiseAND(bit) != 0))
+
+    def unless_empty(signature: Column, bit: Column) -> Column:
+        return F.when(signature != F.xxhash64(bit), signature).when(bit == 1, F.xxhash64(whole))
+
+    bits = F.expr(f"array({', '.join(f'{2**k}L' for k in range(N_SUBSETS))})")
+    in_order = F.sort_array(F.array_compact(F.transform(_terms(whole), code)))
+    coded = documents.withColumn(table, _hash_table(lexicon, n_slots)).withColumn(codes, in_order)
+    fingerprint = F.zip_with(F.transform(bits, signature), bits, unless_empty)
+    return with_computed(coded.drop(table), **{codes: codes, result: fingerprint}).drop(codes)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of equal signatures, among the subsets in which either text has a term."""
-    agreed = F.array_compact(
-        F.zip_with(first, second, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), a.eqNullSafe(b)))
-    )
-    return F.array_size(F.array_remove(agreed, False)) / F.array_size(agreed)
+
+    def agree(ours: Column, theirs: Column) -> Column:
+        return F.when(ours.isNotNull() | theirs.isNotNull(), ours.eqNullSafe(theirs))
+
+    compared = F.array_compact(F.zip_with(first, second, agree))
+    return F.array_size(F.array_remove(compared, False)) / F.array_size(compared)
 
 
 def as_text(fingerprint: Column | str) -> Column:
@@ -84,16 +81,26 @@ def as_text(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda part: F.hex(part)), ":", ""))
 
 
-def _terms() -> Column:
-    terms = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
+def _terms(text: Column | str) -> Column:
+    runs = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_distinct(runs)
 
 
-def _signature(subset: Column) -> Column:
-    """Hash the sorted ``terms`` that a subset keeps: subset ``k`` keeps 4 in ``4 + k * k``."""
-    kept = F.filter("terms", lambda term: F.pmod(F.hash(term, subset), 4 + subset * subset) < 4)
-    return F.xxhash64(subset, kept)
+def _slot(term: Column | str, n_slots: int) -> Column:
+    return F.pmod(F.hash(term), F.lit(n_slots))
 
 
-def _unless_empty(signature: Column, subset: Column) -> Column:
-    return F.when(signature != F.xxhash64(subset), signature)
+def _hash_table(lexicon: DataFrame, n_slots: int) -> Column:
+    """The lexicon as one value: for each slot, a small map from its terms to their codes.
+
+    A code is a hash of the term above the bits of its subsets.
+    """
+    code = F.shiftleft(F.xxhash64("term"), N_SUBSETS).bitwiseOR(F.col("subsets"))
+    entries = lexicon.select(_slot("term", n_slots), F.struct("term", code)).toDF("id", "entry")
+    slots = (
+        entries.unionByName(lexicon.sparkSession.range(n_slots), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.collect_list("entry").alias("entries"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
+    return slots.agg(F.transform(in_order, lambda slot: F.map_from_entries(slot.entries))).scalar()
