@@ -10,12 +10,12 @@ import numpy as np
 from kinerank.functions.numbers import DECIMALS, NEGLIGIBLE
 
 # Infinities are counted and huge values summed apart, so that a trial can be taken out again.
-_COUNT, _ORDINARY, _HUGE, _PLUS_INFINITY, _MINUS_INFINITY = range(5)
+_COUNT, ORDINARY, HUGE, _PLUS_INFINITY, _MINUS_INFINITY = range(5)
 
 KIND = f"""CASE WHEN value = double('inf') THEN {_PLUS_INFINITY}
                 WHEN value = double('-inf') THEN {_MINUS_INFINITY}
-                WHEN abs(value) > 1e5 THEN {_HUGE}
-                ELSE {_ORDINARY} END"""
+                WHEN abs(value) > 1e5 THEN {HUGE}
+                ELSE {ORDINARY} END"""
 
 
 class Block(NamedTuple):
@@ -38,7 +38,7 @@ class Block(NamedTuple):
         counts = np.fmax(packed["counts"], 0).reshape(sums.shape)
         opens = np.append(True, (conditions[1:] != conditions[:-1]) | (names[1:] != names[:-1]))
         others = like.others if like else sorted(set(packed["others"]) - {None})
-        n_kinds = like.figures.shape[1] if like else 2 if kinds.max() == _ORDINARY else 5
+        n_kinds = like.figures.shape[1] if like else 2 if kinds.max() == ORDINARY else 5
         width = sums.shape[1]
         columns = {other: slice(i, i + 1) for i, other in enumerate(others, start=width)}
         figures = np.zeros((opens.sum(), n_kinds, width + len(others)))
@@ -56,8 +56,8 @@ class Block(NamedTuple):
             parts[other] = np.pad(figures[:, [column]], ((0, 0), (0, width - 1)))
         for other, part in parts.items():
             counts = part[_COUNT].astype(int)
-            yield other, _ORDINARY, part[_ORDINARY], counts
-            for kind in range(_HUGE, len(part)):
+            yield other, ORDINARY, part[ORDINARY], counts
+            for kind in range(HUGE, len(part)):
                 if part[kind].any():
                     yield other, kind, part[kind], 0 * counts
 
@@ -65,10 +65,10 @@ class Block(NamedTuple):
 def means_of(figures: np.ndarray) -> np.ndarray:
     """The means by line and attribute, NaN where missing."""
     counts = figures[:, _COUNT]
-    totals = figures[:, _ORDINARY]
-    if figures.shape[1] > _HUGE:
+    totals = figures[:, ORDINARY]
+    if figures.shape[1] > HUGE:
         with np.errstate(invalid="ignore"):
-            totals = totals + figures[:, _HUGE] + np.where(figures[:, _PLUS_INFINITY], np.inf, 0)
+            totals = totals + figures[:, HUGE] + np.where(figures[:, _PLUS_INFINITY], np.inf, 0)
             totals -= np.where(figures[:, _MINUS_INFINITY], np.inf, 0)
     return totals / np.where(counts > 0, counts, np.nan)
 

@@ -19,7 +19,7 @@ from kinerank.catalog import Catalog
 from kinerank.functions import labels
 from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.keys import SETTING, TRIAL, UNIT
-from kinerank.operators.blocks import KIND, Block, means_of, rank_scenarios
+from kinerank.operators.blocks import HUGE, KIND, ORDINARY, Block, means_of, rank_scenarios
 from kinerank.operators.measurements import label_settings, typed_values
 from kinerank.operators.resampling import CHUNK_SIZE, draw_counts
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
@@ -161,9 +161,25 @@ def _trial_tallies(rows: DataFrame, catalog: Catalog) -> DataFrame:
         {"kind": F.expr(KIND), "value": F.expr("IF(abs(value) = double('inf'), 1, value)")}
     )
     trials = label_settings(tally(values, (*TRIAL, "kind"), catalog))
-    return materialize(
+    trials = materialize(
         trials.selectExpr(*SETTING, "file_name AS name", "other", "kind", "sums", "counts")
     )
+    others = materialize(_with_idle_merged(trials.where("other IS NOT NULL"), catalog))
+    return trials.where("other IS NULL").unionByName(others)
+
+
+def _with_idle_merged(others: DataFrame, catalog: Catalog) -> DataFrame:
+    """Merge the unknown attributes that can respond in no scenario into one that is always 0.
+
+    Those under fewer than three conditions only show that a trial has values, and a trace can hold
+    any number of them. Infinities can cancel out, so attributes that have any are kept apart.
+    """
+    is_idle = F.expr(f"count(DISTINCT condition) < 3 AND max(kind) <= {HUGE} AS is_idle")
+    attribute = (*UNIT, "other")
+    judged = skew_safe_join(others, others.groupBy(*attribute).agg(is_idle), attribute)
+    merged = {"other": "''", "kind": ORDINARY, "sums": "array_repeat(0D, size(sums))"}
+    values = {name: F.expr(f"IF(is_idle, {value}, {name})") for name, value in merged.items()}
+    return add_tallies(judged.withColumns(values), (*SETTING, "name", "kind"), catalog)
 
 
 def _blocks(tallies: DataFrame, *keys: str) -> DataFrame:

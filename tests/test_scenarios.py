@@ -140,6 +140,18 @@ def test_a_huge_or_infinite_trial_can_be_taken_out_again(spark):
     assert tuples(without_glitch, "condition", "score") == [(label("Pr1"), 1.5)] * 4
 
 
+def test_a_trace_of_unknown_attributes_does_not_widen_the_scenarios(spark):
+    settings = {"base": [(0,)] * 150, "Pr1": [(1,)] * 150, "Pr2": [(2,)] * 150}
+    trace = spark.range(50_000).selectExpr("'p'", "'dbson_Pr3_left'", "concat('t', id)", "'1'")
+    rows = rows_of(spark, {"p": settings}).union(trace)
+    chances = scenarios.bootstrap_best_setting(rows, STANDARD_CATALOG)
+    assert tuples(chances, "rank", "condition", "p_best") == [
+        (1, label("Pr2"), 1),
+        (2, label("Pr1"), 0),
+        (3, label("Pr3"), 0),
+    ]
+
+
 def test_the_greedy_attribute_set_equals_brute_force(spark, awkward_tables):
     units = defaultdict(list)
     for cell in defined_rows(awkward_tables, "trial_means").to_pylist():
