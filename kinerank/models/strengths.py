@@ -5,7 +5,7 @@ are those of the Bradley-Terry model; their logarithms are called skills. Wins f
 the fit needs only how often each two labels met.
 
 Labels and meetings stay in DataFrames. The labels are dealt into blocks with a bounded number of
-meetings, the most played ones together. A round solves each block in a task while the others stand
+meetings, the most played ones together. A sweep solves each block in a task while the others stand
 still, and then corrects what the blocks did to each other by a Newton step in three directions.
 """
 
@@ -36,7 +36,7 @@ MAX_STEPS = 200
 _LABELS_PER_PART = 64
 # The share of a label's games that rounding can add to its expected wins.
 _ROUNDING = 1e-13
-# The blocks' own step, the whole step of the round before, and a shift of all skills alike.
+# The blocks' own step, the whole step of the sweep before, and a shift of all skills alike.
 _DIRECTIONS = ("step", "momentum", "shift")
 
 
@@ -56,7 +56,7 @@ def consensus_setting_strengths(
         if solved.where(F.col("error") > TOLERANCE).isEmpty():
             return solved.selectExpr("condition", "n_games", "wins", "exp(skill) AS strength")
         labels = _corrected(solved, meetings)
-    raise RuntimeError(f"The strengths did not settle in {MAX_STEPS} rounds.")
+    raise RuntimeError(f"The strengths did not settle in {MAX_STEPS} sweeps.")
 
 
 def _lineups(ranking: DataFrame) -> DataFrame:

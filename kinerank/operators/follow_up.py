@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE
-from kinerank.functions.numbers import finite
+from kinerank.functions.numbers import finite, is_finite
 from kinerank.functions.times import time_slot, utc_date
 from kinerank.keys import SETTING, TRIAL, UNIT
 from kinerank.operators import scoring
@@ -88,7 +88,7 @@ def baseline_progression(
     trials = label_settings(tally(dated, (*TRIAL, "day"), catalog).where("other IS NULL"))
     days = add_tallies(trials.where(F.col("condition") == baseline), (*UNIT, "day"), catalog)
     means = F.inline(F.arrays_zip(catalog.name_array(), tally_means())).alias("attribute", "mean")
-    points = days.select(*UNIT, "day", means).where("mean IS NOT NULL")
+    points = days.select(*UNIT, "day", means).where(is_finite("mean"))
     series = (
         spread(points, *UNIT, "attribute")
         .groupBy(*UNIT, "attribute")

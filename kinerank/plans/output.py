@@ -188,7 +188,7 @@ class BatchOutput:
             written = reader.csv(f"{self.folder}/tables/{run}/{table}")
             wanted = F.array_contains(constant(buckets, "array<int>"), F.col("bucket"))
             rows = rows.unionByName(written.where(wanted).withColumn("run", F.lit(run)))
-        return rows
+        return rows.fillna("", "patient_id")
 
 
 def exported_files(results: DataFrame, report_cells: DataFrame) -> DataFrame:

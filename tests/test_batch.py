@@ -165,6 +165,21 @@ def test_a_table_of_files_is_parsed_once_for_all_waves(spark, tmp_path):
     assert reads.value == len(trials)
 
 
+def test_any_id_and_attribute_name_survives_the_tables(spark, tmp_path):
+    names = ["", " ", "#", "a\r", "a\r\nb", '"', "\\", "\x00", "\ufeffé", "a/b", "x" * 300]
+    trials = [
+        (name, f"{setting}_right.csv", 'Value,Attribute\n%d,"%s."' % (x, name.replace('"', '""')))
+        for name in names
+        for setting, x in RANKED.items()
+    ]
+    delivered = small_table(spark, trials, "patient_id string, file_name string, csv_text string")
+    output = run_batch(spark, delivered, str(tmp_path))
+    for table in (output.results(), output.report_cells()):
+        assert set(tuples(table, "patient_id", "attribute")) == {(n, f"{n}.") for n in names}
+    folders = {folder for (folder,) in tuples(output.outcomes.read(), "folder")}
+    assert {path.parent.name for path in tmp_path.rglob("*.pdf")} == folders
+
+
 def test_a_lost_result_file_is_an_error(spark, unbroken, tmp_path):
     shutil.copytree(unbroken, tmp_path / "copy", ignore=shutil.ignore_patterns("*=optimal_effect"))
     with pytest.raises(Exception, match="Results lost from .*optimal_effect"):
