@@ -12,7 +12,7 @@ from kinerank.tasks import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00", "a b c", "É é 😀 梦 ▁", " lead\x0btrail\x0c"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00", "a\xa0b\u2003c", "É é 😀 梦 ▁", " lead\x0btrail\x0c"]
 
 # The syllables of three invented languages.
 SYLLABLES = {

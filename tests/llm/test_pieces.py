@@ -61,7 +61,8 @@ def test_any_text_decodes_to_itself_here_and_in_the_library(vocabulary, library,
 
 def test_a_rows_pieces_depend_on_its_key_and_the_seed_alone(spark):
     rng = random.Random(0)
-    texts = [corpus.prose(rng, 80)] * 2 + [corpus.prose(rng, 200_000), "ab" * 3000, "<s> </s> <unk>"]
+    texts = [corpus.prose(rng, 80)] * 2
+    texts += [corpus.prose(rng, 200_000), "ab" * 3000, "<s> </s> <unk>"]
     documents = corpus.with_clashing_columns(corpus.documents_of(spark, texts + corpus.ODD_TEXTS))
     encoded = pieces.encode(documents)
     rows = sorted(encoded.collect())

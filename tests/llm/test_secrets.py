@@ -29,7 +29,7 @@ def found(scanner, text):
         ('x "API_Key" : "made-up-value"', [("assign", 'API_Key" : "made-up-value')]),
         ("token=eleven_char", []),
         ("token=token: made-up-value", []),
-        ("toKen=made-up-value".replace("K", "K"), []),
+        ("to\N{KELVIN SIGN}en=made-up-value", []),
         (f"é😀 {ACCESS_KEY[:18]}, {ACCESS_KEY[:17]}", [("access", ACCESS_KEY[:18])]),
         ("x" + "a1" * 8 + " " + "b" * 15, [("hex", "a1" * 8)]),
         ("secret=" + "0f" * 8, [("assign", "secret=" + "0f" * 8), ("hex", "0f" * 8)]),
