@@ -76,18 +76,16 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """The training data: ``shard``, ``slot``, ``source``, ``tokens`` and their ``doc_ids``."""
-        part = F.struct("shard", "slot", "offset", "start", "length")
-        parts = self.segments().groupBy("row_key").agg(F.collect_list(part).alias("parts"))
         contents = self.documents.select(
-            _row_key().alias("row_key"), "doc_id", "source", self.tokens.alias("tokens")
+            _row_key().alias("row_key"), "source", self.tokens.alias("tokens")
         )
         piece = "struct(offset, doc_id, slice(tokens, int(start) + 1, int(length)) AS tokens)"
         return (
             contents.dropDuplicates(["row_key"])
-            .join(parts, "row_key")
-            .select("*", F.inline("parts"))
+            .join(self.segments(), "row_key")
+            .selectExpr("shard", "slot", "source", f"{piece} AS piece")
             .groupBy("shard", "slot", "source")
-            .agg(F.expr(f"sort_array(collect_list({piece})) AS pieces"))
+            .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
             .withColumns({"tokens": F.flatten("pieces.tokens"), "doc_ids": F.col("pieces.doc_id")})
             .drop("pieces")
         )
@@ -97,20 +95,19 @@ class Mixture:
 
         This needs tokens that add up to the text, as those of ``spaced_words`` do.
         """
-        key, epochs, tokens = (free_name(name, self.documents) for name in ("key", "uses", "cut"))
+        key, ranges, tokens = (free_name(name, self.documents) for name in ("key", "uses", "cut"))
+        if_partial = "IF(sum(length) < max(size), sort_array(collect_list((start, length))), NULL)"
         uses = (
             self.segments()
-            .groupBy("row_key", "offset", "epoch")
-            .agg(F.expr("sort_array(collect_list(struct(start, length))) AS ranges"))
-            .groupBy("row_key")
-            .agg(F.collect_list("ranges"))
-            .toDF(key, epochs)
+            .groupBy(F.col("row_key").alias(key), "offset", "epoch")
+            .agg(F.expr(if_partial).alias(ranges))
+            .select(key, ranges)
         )
         used = self.documents.withColumn(key, _row_key()).dropDuplicates([key]).join(uses, key)
-        taken = f"flatten(transform(ranges, r -> slice({tokens}, int(r.start) + 1, int(r.length))))"
-        texts = F.expr(f"explode(transform({epochs}, ranges -> array_join({taken}, '')))")
-        cut = with_computed(used, **{tokens: self.tokens})
-        return cut.withColumn("text", texts).drop(key, epochs, tokens)
+        cut = with_computed(used, **{tokens: F.when(F.isnotnull(ranges), self.tokens)})
+        taken = f"transform({ranges}, r -> slice({tokens}, int(r.start) + 1, int(r.length)))"
+        text = F.coalesce(F.array_join(F.flatten(F.expr(taken)), ""), "text")
+        return cut.withColumn("text", text).drop(key, ranges, tokens)
 
 
 def mix_sources(
