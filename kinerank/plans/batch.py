@@ -136,7 +136,7 @@ class Batch:
         run = output.write_tables(analysis.results, analysis.report(), n_patients)
         documents = self._documents(analysis)
         if self.overwrite:
-            output.outcomes.delete(patients)
+            output.withdraw(patients)
         # Even a pending patient can have documents, from a run that was stopped.
         if has_documents:
             documents = materialize(documents)

@@ -9,8 +9,8 @@
     rejected/              each processed patient's rejected files, with the reason
 
 Every wave writes its tables under a new ``run``, and they count once ``outcomes`` points a patient
-to them. So a patient's results change all at once, and nothing is ever deleted. The files in a
-patient's folder have fixed names and are replaced in place.
+to them, so a patient's results appear all at once. No file is ever deleted: overwriting strikes a
+patient's rows from the earlier tables, and replaces the files in their folder in place.
 """
 
 from __future__ import annotations
@@ -58,6 +58,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "mode": "FAILFAST",
 }
+# On a mounted folder, Hadoop would keep checksums that no longer fit once rows are struck.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 class Run(NamedTuple):
@@ -115,7 +120,7 @@ class BatchOutput:
         for name, (rows, *folders) in tables.items():
             bucketed = rows.repartition(n_buckets, "patient_id").withColumn("bucket", run.bucket())
             writer = bucketed.write.partitionBy("bucket", *folders).options(**CSV_OPTIONS)
-            writer.csv(f"{self.folder}/tables/{run.name}/{name}")
+            writer.options(**_WITHOUT_CHECKSUMS).csv(f"{self.folder}/tables/{run.name}/{name}")
         return run
 
     def record(self, outcomes: DataFrame, run: Run) -> None:
@@ -128,6 +133,17 @@ class BatchOutput:
         }
         self.outcomes.commit(outcomes.withColumns(whereabouts))
 
+    def withdraw(self, patients: DataFrame) -> None:
+        """Count these patients as pending again, and strike their rows from the earlier tables."""
+        earlier = self._recorded(None).join(patients, "patient_id", "left_semi")
+        self.outcomes.delete(patients)
+        layouts = [f"%s/results/bucket=%d/output_name={name}" for name in RESULT_FILES]
+        layouts.append("%s/report_cells/bucket=%d")
+        folders = F.array(*(F.format_string(layout, "run", "bucket") for layout in layouts))
+        buckets = earlier.groupBy("run", "bucket").agg(F.collect_set("patient_id").alias("keys"))
+        tables = FolderTree(self.spark, f"{self.folder}/tables")
+        tables.strike_records(buckets.withColumn("folder", F.explode(folders)))
+
     def write_documents(self, documents: DataFrame) -> None:
         """Write each row's ``content`` under its ``file_name`` into its patient's folder."""
         self.tree.write_files(_in_folders(documents))

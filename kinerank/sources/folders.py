@@ -8,11 +8,12 @@ Tasks reach the files through ``pyarrow.fs``.
 
 from __future__ import annotations
 
+import io
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from kinerank.tasks import flat_map_rows, spread
 
 MAX_NAME_BYTES = 255
 
+_FIRST_FIELD = re.compile(rb'"((?:[^"]|"")*+)"|([^,]*)')
+
 
 class FolderTree:
     """The patient folders under one root, on storage that every executor can reach."""
@@ -65,6 +68,14 @@ class FolderTree:
         rows = files.select(*TRIAL, F.col("content").cast("binary"))
         return flat_map_rows(rows, self._storage.write, "n_bytes bigint").count()
 
+    def strike_records(self, folders: DataFrame) -> int:
+        """Rewrite each ``folder``'s CSV files without the records that start with one of ``keys``.
+
+        Returns the number of files. Each is replaced whole or not at all.
+        """
+        rows = spread(folders.select("folder", "keys"), "folder")
+        return flat_map_rows(rows, self._storage.strike, "file_name string").count()
+
 
 def is_legal_name(name: Column | str) -> Column:
     """Whether a file or folder can have this name."""
@@ -103,18 +114,28 @@ class _Storage:
         yield patient_id, file_name, content
 
     def write(self, patient_id: str, file_name: str, content: bytes) -> Iterator[tuple]:
-        path = self._path(patient_id, file_name)
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        self.file_system.create_dir(folder)
-        with self.file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        self.file_system.move(draft, path)
+        self._replace(self._path(patient_id, file_name), [content])
         yield (len(content),)
 
+    def strike(self, folder: str, keys: Iterable[str]) -> Iterator[tuple]:
+        names = list(self._entries(self._path(folder), fs.FileType.File))
+        for name in (name for name in names if name.endswith(".csv")):
+            path = self._path(folder, name)
+            with self.file_system.open_input_stream(path, compression=None) as stream:
+                self._replace(path, _records_without(io.BufferedReader(stream), keys))
+            yield (name,)
+
     def is_folder(self, path: str) -> bool:
         return self.file_system.get_file_info(path).type == fs.FileType.Directory
 
+    def _replace(self, path: str, parts: Iterable[bytes]) -> None:
+        folder = posixpath.dirname(path)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        self.file_system.create_dir(folder)
+        with self.file_system.open_output_stream(draft, None, io.DEFAULT_BUFFER_SIZE) as stream:
+            stream.writelines(parts)
+        self.file_system.move(draft, path)
+
     def _entries(self, folder: str, kind: fs.FileType) -> Iterator[str]:
         """A mounted folder is listed page by page; ``pyarrow.fs`` can only list others whole."""
         if not isinstance(self.file_system, fs.LocalFileSystem):
@@ -130,3 +151,15 @@ class _Storage:
         if {"", ".", ".."} & set(relative.split("/")):
             raise ValueError(f"{relative!r} is not a path inside the folder tree.")
         return f"{self.root}/{relative}"
+
+
+def _records_without(lines: Iterator[bytes], keys: Iterable[str]) -> Iterator[bytes]:
+    """The header, and the records whose first field is none of the keys, byte for byte."""
+    unwanted, record = {key.replace('"', '""').encode() for key in keys}, b""
+    yield next(lines)
+    for line in lines:
+        record += line
+        if record.count(b'"') % 2 == 0:
+            if b"".join(_FIRST_FIELD.match(record).groups(b"")) not in unwanted:
+                yield record
+            record = b""

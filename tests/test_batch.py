@@ -131,6 +131,8 @@ def test_overwriting_leaves_nothing_of_a_patients_old_results(spark, data, tmp_p
     shrunk = deliver(tmp_path / "shrunk", "001", {"DBS_Off": 10})
     output = run_batch(spark, shrunk, str(out), overwrite=True)
     assert tuples(output.results().select("patient_id").distinct()) == [(ODD_ID,)]
+    tables = [pd.read_csv(file) for file in out.glob("tables/**/*.csv")]
+    assert {patient for table in tables for patient in table.patient_id} == {ODD_ID}
     assert output.rejected.read().isEmpty()
     assert snapshot(out / "patients" / ODD_ID) == others
     left = {path.name: content for path, content in contents(out / "patients" / "001").items()}
@@ -173,7 +175,11 @@ def test_any_id_and_attribute_name_survives_the_tables(spark, tmp_path):
         for setting, x in RANKED.items()
     ]
     delivered = small_table(spark, trials, "patient_id string, file_name string, csv_text string")
-    output = run_batch(spark, delivered, str(tmp_path))
+    run_batch(spark, delivered, str(tmp_path))
+    stored = sum(len(path.read_bytes().partition(b"\n")[2]) for path in tmp_path.rglob("*.csv"))
+    again = delivered.where("patient_id != '#'")
+    output = run_batch(spark, again, str(tmp_path), overwrite=True)
+    assert stored == sum(len(f.read_bytes().partition(b"\n")[2]) for f in tmp_path.rglob("*.csv"))
     for table in (output.results(), output.report_cells()):
         assert set(tuples(table, "patient_id", "attribute")) == {(n, f"{n}.") for n in names}
     folders = {folder for (folder,) in tuples(output.outcomes.read(), "folder")}
