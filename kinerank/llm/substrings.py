@@ -67,10 +67,10 @@ def repeat_lengths(
 
     Returns a row for each ``doc_id`` and window ``length`` at which it has ``n_candidates``:
     windows whose two halves both repeat. This helps to choose the window of ``remove_repeats``.
-    No repeated window is missed, and a few in ten thousand of the others are counted along.
+    No repeated window is missed, and about one in a million of the others is counted along.
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    corpus, level = Corpus(rows, block_bytes), _Level(first_level, is_first=True)
+    corpus, level = Corpus(rows, block_bytes, tag_bytes=5), _Level(first_level, is_first=True)
     schema = "doc_id bigint, length bigint, n_candidates bigint"
     found, repeats = documents.sparkSession.createDataFrame([], schema), None
     while not (repeats := materialize_sized(corpus.count(level.ask_counts, repeats))).isEmpty():

@@ -4,11 +4,15 @@ A shuffle row for each word would be many times larger than the corpus. So the d
 into *blocks* and the hashes into *buckets*, both of bounded size, and all that one block asks of
 one bucket travels as one row of packed arrays. The answers return in the same form. A block sends
 each distinct hash once, so a phrase that is everywhere costs its bucket one entry per block.
+
+The more buckets there are, the fewer entries share a row, down to one. For a corpus of terabytes,
+raise ``block_bytes`` as far as the tasks' memory allows; a block takes about 60 times its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -26,64 +30,72 @@ BLOCKS_PER_BUCKET = 4
 
 # What a row costs beside its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 32
+_WHOLE_KEY = 8
 _PACKETS = "block int, bucket int, keys binary, values binary"
 
 
 class Entries(NamedTuple):
-    """Questions or answers, as four arrays of one length."""
+    """Questions or answers, as four arrays of one length. Only ``key_bytes`` of a key travel."""
 
     blocks: np.ndarray
     buckets: np.ndarray
     keys: np.ndarray
     values: np.ndarray
+    key_bytes: int
 
     @classmethod
-    def unpack(cls, packets: pa.Table, key_type: type, value_type: type) -> Entries:
-        keys, offsets = arrays.from_strings(packets["keys"])
+    def unpack(cls, packets: pa.Table, key_bytes: int, value_type: type) -> Entries:
+        packed, offsets = arrays.from_strings(packets["keys"])
+        keys = np.zeros(len(packed) // key_bytes, "<u8")
+        _low_bytes(keys, key_bytes)[:] = packed.reshape(-1, key_bytes)
         values, _ = arrays.from_strings(packets["values"])
-        lengths = np.diff(offsets) // np.dtype(key_type).itemsize
+        lengths = np.diff(offsets) // key_bytes
         ends = (np.repeat(packets[end].to_numpy(), lengths) for end in ("block", "bucket"))
-        return cls(*ends, keys.view(key_type), values.view(value_type))
+        return cls(*ends, keys, values.view(value_type), key_bytes)
 
     def pack(self) -> pa.Table:
         starts = np.flatnonzero(arrays.run_starts(self.blocks, self.buckets))
         offsets = np.append(starts, len(self.keys))
+        keys = _low_bytes(self.keys, self.key_bytes).ravel()
         return pa.table(
             {
                 "block": pa.array(self.blocks[starts], pa.int32()),
                 "bucket": pa.array(self.buckets[starts], pa.int32()),
-                "keys": arrays.to_binary(self.keys, offsets),
+                "keys": arrays.to_binary(keys, offsets * self.key_bytes),
                 "values": arrays.to_binary(self.values, offsets),
             }
         )
 
     def answer(self, chosen: np.ndarray, values: np.ndarray) -> pa.Table:
-        return Entries(self.blocks[chosen], self.buckets[chosen], self.keys[chosen], values).pack()
+        asked = (column[chosen] for column in (self.blocks, self.buckets, self.keys))
+        return Entries(*asked, values, self.key_bytes).pack()
 
 
 class Block:
     """One block's ``rows``, by ``doc_id`` and ``text``, and the answers to its last question."""
 
-    def __init__(self, rows: pa.Table, answers: pa.Table | None, n_buckets: int):
+    def __init__(self, rows: pa.Table, answers: pa.Table | None, n_buckets: int, tag_bytes: int):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self._answers = answers
         self._n_buckets = n_buckets
+        self._tag_bytes, self._tag_bits = tag_bytes, 8 * tag_bytes
 
     def ask_counts(self, hashes: np.ndarray) -> pa.Table:
         """The question for ``Corpus.count``."""
         cells = np.sort(self._cells(hashes))
         starts = np.flatnonzero(arrays.run_starts(cells))
         counts = np.diff(starts, append=len(cells)).astype(np.uint32)
-        return self._question(cells[starts] >> 32, cells[starts].astype(np.uint32), counts)
+        cells = cells[starts]
+        return self._question(cells >> self._tag_bits, cells, counts, self._tag_bytes)
 
     def count_magnitudes(self, hashes: np.ndarray) -> np.ndarray:
         """The binary logarithm, rounded up, of each hash's count: 0 if it occurs once.
 
-        About one hash in three thousand shares its counter with another. So a count can be too
-        high but never too low, and it is the same in every block.
+        Hashes with the same bucket and tag share a counter. So a count can be too high but never
+        too low, and it is the same in every block.
         """
-        answers = Entries.unpack(self._answers, np.uint32, np.uint8)
-        repeated = answers.buckets.astype(np.uint64) << 32 | answers.keys
+        answers = Entries.unpack(self._answers, self._tag_bytes, np.uint8)
+        repeated = answers.buckets.astype(np.uint64) << self._tag_bits | answers.keys
         return np.append(answers.values, np.uint8(0))[arrays.find(self._cells(hashes), repeated)]
 
     def ask_firsts(self, keys: np.ndarray, routes: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
@@ -94,18 +106,20 @@ class Block:
         """
         buckets = (routes % self._n_buckets).astype(np.min_scalar_type(self._n_buckets))
         order = np.argsort(buckets, kind="stable")
-        return self._question(buckets[order], keys[order], doc_ids[order])
+        return self._question(buckets[order], keys[order], doc_ids[order], _WHOLE_KEY)
 
     def first_elsewhere(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key occurs in an earlier document of another block."""
-        return arrays.find(keys, Entries.unpack(self._answers, np.uint64, bool).keys) >= 0
+        return arrays.find(keys, Entries.unpack(self._answers, _WHOLE_KEY, bool).keys) >= 0
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) % self._n_buckets << 32 | hashes & 0xFFFFFFFF
+        return hashes % (self._n_buckets << self._tag_bits)
 
-    def _question(self, buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    def _question(
+        self, buckets: np.ndarray, keys: np.ndarray, values: np.ndarray, key_bytes: int
+    ) -> pa.Table:
         blocks = np.broadcast_to(self.rows["block"][0].as_py(), len(keys))
-        return Entries(blocks, buckets, keys, values).pack()
+        return Entries(blocks, buckets, keys, values, key_bytes).pack()
 
 
 class Corpus:
@@ -113,15 +127,20 @@ class Corpus:
 
     A row's block follows from its content, so a lost task is recomputed with the same result. All
     steps of one plan read the same shuffle of the texts.
+
+    Within its bucket, a hash is counted under a tag of ``tag_bytes``. With three, about one in
+    thirteen seems repeated although it is not, which is enough to rule out most of the others.
     """
 
-    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES, tag_bytes: int = 3):
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
         needed = (documents.agg(F.sum(size)).first()[0] or 0) / block_bytes
         width = shuffle_width(documents.sparkSession)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(width, ceil(needed))))
         self._blocks = documents.withColumn("block", block.cast("int"))
-        self._n_buckets = max(width, ceil(needed / BLOCKS_PER_BUCKET))
+        n_buckets = max(width, ceil(needed / BLOCKS_PER_BUCKET))
+        self._tag_bytes = tag_bytes
+        self._block = partial(Block, n_buckets=n_buckets, tag_bytes=tag_bytes)
 
     def apply(
         self,
@@ -130,20 +149,21 @@ class Corpus:
         answers: DataFrame | None = None,
     ) -> DataFrame:
         """Call ``function`` on every block, which sees its part of the ``answers``."""
-        n_buckets = self._n_buckets
+        block = self._block
         blocks = self._blocks.toDF(*self._blocks.columns).groupBy("block")
         if answers is None:
-            return blocks.applyInArrow(lambda rows: function(Block(rows, None, n_buckets)), schema)
+            return blocks.applyInArrow(lambda rows: function(block(rows, None)), schema)
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-            lambda rows, own: function(Block(rows, own, n_buckets)), schema
+            lambda rows, own: function(block(rows, own)), schema
         )
 
     def count(
         self, question: Callable[[Block], pa.Table], answers: DataFrame | None = None
     ) -> DataFrame:
-        """Count the hashes of ``Block.ask_counts``; ``Block.count_magnitudes`` reads the answers."""
-        questions = self.apply(question, _PACKETS, answers)
-        return questions.groupBy("bucket").applyInArrow(_count, _PACKETS)
+        """Count the hashes of ``Block.ask_counts``, for ``Block.count_magnitudes`` to read."""
+        buckets = self.apply(question, _PACKETS, answers).groupBy("bucket")
+        tag_bytes = self._tag_bytes
+        return buckets.applyInArrow(lambda packets: _count(packets, tag_bytes), _PACKETS)
 
     def find_firsts(
         self, question: Callable[[Block], pa.Table], answers: DataFrame | None = None
@@ -153,8 +173,8 @@ class Corpus:
         return questions.groupBy("bucket").applyInArrow(_all_but_firsts, _PACKETS)
 
 
-def _count(packets: pa.Table) -> pa.Table:
-    asked = Entries.unpack(packets, np.uint32, np.uint32)
+def _count(packets: pa.Table, tag_bytes: int) -> pa.Table:
+    asked = Entries.unpack(packets, tag_bytes, np.uint32)
     ordered = np.sort(asked.keys)
     repeated = np.concatenate([ordered[~arrays.run_starts(ordered)], asked.keys[asked.values > 1]])
     counters = arrays.find(asked.keys, repeated)
@@ -164,7 +184,11 @@ def _count(packets: pa.Table) -> pa.Table:
 
 
 def _all_but_firsts(packets: pa.Table) -> pa.Table:
-    asked = Entries.unpack(packets, np.uint64, np.int64)
+    asked = Entries.unpack(packets, _WHOLE_KEY, np.int64)
     order = np.lexsort((asked.blocks, asked.values, asked.keys))
     later = np.sort(order[~arrays.run_starts(asked.keys[order])])
     return asked.answer(later, np.ones(len(later), bool))
+
+
+def _low_bytes(keys: np.ndarray, n_bytes: int) -> np.ndarray:
+    return keys.view(np.uint8).reshape(-1, _WHOLE_KEY)[:, :n_bytes]
