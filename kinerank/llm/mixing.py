@@ -58,10 +58,11 @@ class Mixture:
         blocks = F.expr(f"explode(sequence(offset DIV {size}, (offset + size - 1) DIV {size}))")
         first = F.greatest("offset", F.col("block") * size)
         beyond = F.least(F.col("offset") + F.col("size"), F.col("block") * size + F.col("n_tokens"))
+        # Spark sizes the slots by the few rows they are drawn from, and would broadcast them.
         return (
             self.packed.where("size > 0")
             .withColumn("block", blocks)
-            .join(self.slots, ["source_key", "block"])
+            .join(self.slots.hint("merge"), ["source_key", "block"])
             .withColumns({"start": first - F.col("offset"), "length": beyond - first})
             .where("length > 0")
         )
