@@ -54,17 +54,29 @@ def test_the_native_operators_need_no_python(spark, cohort_tables, capsys, query
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
-def test_quality_is_learned_without_the_held_out_labels(spark, cohort_tables):
-    scores = queries.quality_scores(spark, cohort_tables).toPandas()
-    assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % 4 == 2 for n in scores.doc_id]
-    unseen = scores[scores.held_out].merge(table_of(cohort_tables, "labels").to_pandas())
+def in_fold(rows, fold, of):
+    return rows.doc_id.map(lambda doc_id: zlib.crc32(b"%d" % doc_id) % of == fold)
+
+
+def test_quality_is_learned_without_the_held_out_labels(spark, cohort_tables, tmp_path):
+    labels = table_of(cohort_tables, "labels").to_pandas()
+    misleading = labels.quality.mask(in_fold(labels, 2, of=4), 1 - labels.quality)
+    labels.assign(quality=misleading).to_parquet(tmp_path / "labels.parquet")
+    pq.write_table(table_of(cohort_tables, "documents"), tmp_path / "documents.parquet")
+    scores = queries.quality_scores(spark, str(tmp_path)).toPandas()
+    assert scores.held_out.equals(in_fold(scores, 2, of=4))
+    unseen = scores[scores.held_out].merge(labels)
     assert (unseen.predicted == unseen.quality).groupby(unseen.quality).mean().min() > 0.9
 
 
-def test_languages_are_named_on_held_out_documents(spark, cohort_tables):
-    named = queries.language_id(spark, cohort_tables).toPandas()
-    assert list(named.held_out) == [zlib.crc32(b"%d" % n) % 3 == 1 for n in named.doc_id]
-    unseen = named[named.held_out].merge(table_of(cohort_tables, "documents").to_pandas())
+def test_languages_are_learned_without_the_held_out_documents(spark, cohort_tables, tmp_path):
+    documents = table_of(cohort_tables, "documents").to_pandas()
+    misleading = documents.lang.mask(in_fold(documents, 1, of=3), "held out")
+    documents.assign(lang=misleading).to_parquet(tmp_path / "documents.parquet")
+    named = queries.language_id(spark, str(tmp_path)).toPandas()
+    assert named.held_out.equals(in_fold(named, 1, of=3))
+    assert set(named.lang_pred) <= {*documents.lang, "und"}
+    unseen = named[named.held_out].merge(documents)
     assert (unseen.lang_pred == unseen.lang).mean() > 0.97
 
 
