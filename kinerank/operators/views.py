@@ -16,11 +16,15 @@ from kinerank.functions.evaluation import with_computed
 from kinerank.functions.numbers import DECIMALS
 from kinerank.keys import CELL, UNIT
 from kinerank.operators.summary import cell
+from kinerank.tasks import spread
 
 # A view whose improvements all stay within FLAT is drawn on a scale of FLAT_COLOR_LIMIT.
 FLAT = 1e-6
 FLAT_COLOR_LIMIT = 0.1
 
+CELLS_PER_PART = 500_000
+"""A report with more cells than this is unpacked by several tasks."""
+
 REPORT_SCHEMA = (
     "patient_id string, view_name string, condition string, attribute string, baseline string, "
     "display_name string, row_pos bigint, col_pos bigint, improvement double, color_limit double, "
@@ -81,7 +85,7 @@ def color_limits(views: DataFrame) -> DataFrame:
     )
 
 
-def view_cells(views: DataFrame, catalog: Catalog) -> DataFrame:
+def view_cells(views: DataFrame, catalog: Catalog, rows_above: str = "0") -> DataFrame:
     """One row per cell of the views from ``lay_out``, those without a value included."""
     rows = views.selectExpr("*", "posexplode(rows) AS (row_index, i)")
     cells = rows.selectExpr("*", "posexplode(columns) AS (column_index, j)").selectExpr(
@@ -90,7 +94,7 @@ def view_cells(views: DataFrame, catalog: Catalog) -> DataFrame:
         "view_name",
         "conditions[i] AS condition",
         "attributes[j] AS attribute",
-        "bigint(row_index + 1) AS row_pos",
+        f"bigint({rows_above} + row_index + 1) AS row_pos",
         "bigint(column_index + 1) AS col_pos",
         f"{cell('improvements')} AS improvement",
         "color_limit",
@@ -117,6 +121,14 @@ def report_views(units: DataFrame, hand: str = "Right") -> DataFrame:
 
 def patient_report(units: DataFrame, catalog: Catalog, hand: str = "Right") -> DataFrame:
     """The cells of ``report_views``, told apart by ``view_name``, with the patient's baseline."""
-    return view_cells(report_views(units, hand), catalog).select(
+    step = f"int(greatest({CELLS_PER_PART} DIV size(columns), 1))"
+    parts = (
+        report_views(units, hand)
+        .withColumn("above", F.expr(f"explode(sequence(0, size(rows) - 1, {step}))"))
+        .withColumn("rows", F.expr(f"slice(rows, above + 1, {step})"))
+    )
+    # A null adds nothing to a hash, so the first part, mostly the only one, goes by patient alone.
+    dealt = spread(parts, "patient_id", F.expr("nullif(above, 0)"))
+    return view_cells(dealt, catalog, "above").select(
         "patient_id", "view_name", "condition", "attribute", "baseline", *_CELL_COLUMNS
     )

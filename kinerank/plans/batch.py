@@ -103,7 +103,7 @@ class Batch:
         has_documents = self.output.tree.exists()
         for wave, size in sizes:
             own = (rows.where(F.col("wave") == wave).drop("wave") for rows in (pending, tallied))
-            self._process(*own, size, has_documents)
+            self._process(*own, has_documents)
             _log.info("Processed %d patients in wave %d of %d.", size, wave + 1, self.n_waves)
             yield size
 
@@ -122,9 +122,7 @@ class Batch:
         table = self.source.select(*TRIAL, "csv_text", hashed).join(wanted, "hashed", "left_semi")
         return files.validate_trials(table.drop("hashed"))
 
-    def _process(
-        self, patients: DataFrame, tallied: DataFrame, n_patients: int, has_documents: bool
-    ) -> None:
+    def _process(self, patients: DataFrame, tallied: DataFrame, has_documents: bool) -> None:
         analysis = Analysis(
             add_tallies(label_settings(files.accepted(tallied)), SETTING, self.catalog),
             self.catalog,
@@ -133,7 +131,7 @@ class Batch:
             shrinkage=self.shrinkage,
         ).materialized()
         output = self.output
-        run = output.write_tables(analysis.results, analysis.report(), n_patients)
+        run = output.write_tables(analysis.results, analysis.report())
         documents = self._documents(analysis)
         if self.overwrite:
             output.withdraw(patients)

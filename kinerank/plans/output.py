@@ -16,7 +16,6 @@ patient's rows from the earlier tables, and replaces the files in their folder i
 from __future__ import annotations
 
 import uuid
-from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +36,6 @@ from kinerank.tasks import shuffle_width, small_table
 
 RESULT_SCHEMA = "patient_id string, hand string, output_name string, attribute string, value double"
 
-PATIENTS_PER_BUCKET = 128
-"""A wave gets a bucket for this many patients, up to one for each shuffle partition."""
-
 # The names of a patient's exported files.
 RESULT_FILES = {
     "responsiveness_scores": "responsiveness_scores_{hand}.csv",
@@ -112,13 +108,15 @@ class BatchOutput:
         )
         self.outcomes.commit(outcomes.to(StructType.fromDDL(self.outcomes.schema)))
 
-    def write_tables(self, results: DataFrame, report_cells: DataFrame, n_patients: int) -> Run:
-        """Write ``Analysis.results`` and ``Analysis.report`` as a new run, yet to be recorded."""
-        n_buckets = min(ceil(n_patients / PATIENTS_PER_BUCKET), shuffle_width(self.spark))
-        run = Run(uuid.uuid4().hex, n_buckets)
+    def write_tables(self, results: DataFrame, report_cells: DataFrame) -> Run:
+        """Write ``Analysis.results`` and ``Analysis.report`` as a new run, yet to be recorded.
+
+        A bucket is a shuffle partition by patient, so rows that are partitioned so make few files.
+        """
+        run = Run(uuid.uuid4().hex, shuffle_width(self.spark))
         tables = {"results": (results, "output_name"), "report_cells": (report_cells,)}
         for name, (rows, *folders) in tables.items():
-            bucketed = rows.repartition(n_buckets, "patient_id").withColumn("bucket", run.bucket())
+            bucketed = rows.withColumn("bucket", run.bucket())
             writer = bucketed.write.partitionBy("bucket", *folders).options(**CSV_OPTIONS)
             writer.options(**_WITHOUT_CHECKSUMS).csv(f"{self.folder}/tables/{run.name}/{name}")
         return run

@@ -148,6 +148,14 @@ def test_view_layouts(analysis):
     assert layout("no baseline", "engineering") == ([], [], set())
 
 
+def test_a_large_report_is_unpacked_in_parts_with_the_same_cells(analysis, monkeypatch):
+    whole = tuples(analysis.report())
+    monkeypatch.setattr(views, "CELLS_PER_PART", 5)
+    in_parts = analysis.report().withColumn("task", F.spark_partition_id())
+    assert tuples(in_parts.drop("task")) == whole
+    assert len(set(of("normal", in_parts, "task"))) > 1
+
+
 def test_a_long_catalog_tells_absent_attributes_from_blank_ones(spark):
     catalog = Catalog(Attribute(f"a{i}", f"A{i:03d}", "higher", "") for i in range(130))
     values = {"A000": 1, "A063": None, "A065": 2, "A129": 3, "Other": None}
