@@ -17,23 +17,26 @@ from kinerank.llm.support.arrays import run_starts
 from kinerank.tasks import arrow_schema
 
 # The arrays made from a slice take up to a hundred times its size.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+
+# Spark and Python each hold a batch several times, outside the heap.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def with_text_results(
-    documents: DataFrame,
-    function: Callable[..., Sequence],
-    schema: str,
-    *inputs: Column,
-    slice_bytes: int = SLICE_BYTES,
+    documents: DataFrame, function: Callable[..., Sequence], schema: str, *inputs: Column
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``function(texts, *inputs)`` returns as arrays.
 
-    It gets whole texts, about ``slice_bytes`` at a time, with any malformed UTF-8 replaced.
+    It gets whole texts, about ``SLICE_BYTES`` at a time, with any malformed UTF-8 replaced. Unless
+    the session has its own limit on the size of Arrow batches, it is given a small one.
     """
+    settings = documents.sparkSession.conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, None) or _BATCH_BYTES)
 
     def in_slices(texts: pa.Array, *others: pa.Array) -> Iterator[Sequence]:
-        filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // slice_bytes
+        filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(run_starts(filled)), len(texts)]):
             yield function(*(column[start:end] for column in (texts, *others)))
 
