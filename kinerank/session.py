@@ -1,6 +1,6 @@
 """Spark sessions for the command line and for work on a single machine.
 
-The library itself runs on any session and leaves its settings as it found them.
+The library itself runs on any session, and never overrides a setting that the session has.
 """
 
 from __future__ import annotations
