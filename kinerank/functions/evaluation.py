@@ -14,6 +14,15 @@ def with_computed(rows: DataFrame, **columns: Column | str) -> DataFrame:
     output of a generator alone, so each value passes through a generator of exactly one row.
     """
     for name, column in columns.items():
-        value = F.expr(column) if isinstance(column, str) else column
-        rows = rows.withColumn(name, F.explode(F.array(value)))
+        rows = rows.withColumn(name, F.explode(F.array(_column(column))))
     return rows
+
+
+def with_computed_together(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Like ``with_computed``, in one step, for columns that read none of their own names."""
+    values = (_column(column).alias(name) for name, column in columns.items())
+    return rows.drop(*columns).select("*", F.inline(F.array(F.struct(*values))))
+
+
+def _column(column: Column | str) -> Column:
+    return F.expr(column) if isinstance(column, str) else column

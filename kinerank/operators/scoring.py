@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog, constant
-from kinerank.functions.evaluation import with_computed
+from kinerank.functions.evaluation import with_computed, with_computed_together
 from kinerank.functions.numbers import DECIMALS, NEGLIGIBLE
 from kinerank.keys import UNIT
 from kinerank.operators.summary import cell, column, unit_matrices, with_attributes
@@ -48,7 +48,7 @@ def change_from_baseline(units: DataFrame) -> DataFrame:
     Adds the matrix ``raw_changes``, which is null for all but the candidates. A unit that lacks
     its baseline has none.
     """
-    return with_computed(
+    return with_computed_together(
         with_baseline_values(units),
         raw_changes="""transform(means, (row, i) -> IF(
             i != baseline_row,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
 from kinerank.functions import labels
-from kinerank.functions.evaluation import with_computed
+from kinerank.functions.evaluation import with_computed, with_computed_together
 from kinerank.keys import SETTING, UNIT
 from kinerank.operators.tallies import tally_means
 
@@ -144,19 +144,23 @@ def _aligned(units: DataFrame, catalog: Catalog) -> DataFrame:
         catalog.name_array(),
         lambda name, j: F.when(F.exists("counts", lambda row: row[j].isNotNull()), name),
     )
-    grouped = with_computed(
+    flattened = with_computed_together(
         units,
+        conditions="settings.condition",
+        means=known("means"),
+        counts=known("counts"),
         cells="""sort_array(flatten(transform(settings, (setting, i) -> transform(
             setting.others, o -> struct(o.other, i AS i, o.means, o.counts)))))""",
+    )
+    grouped = with_computed(
+        flattened,
         starts="""array_compact(transform(cells, (c, n) ->
             IF(c.other = get(cells, n - 1).other, NULL, n)))""",
         others="""transform(starts, (start, n) ->
             slice(cells, start + 1, coalesce(get(starts, n + 1), size(cells)) - start))""",
     )
-    aligned = with_computed(
-        grouped.withColumn("conditions", F.col("settings.condition")),
-        means=known("means"),
-        counts=known("counts"),
+    aligned = with_computed_together(
+        grouped,
         other_means="transform(others, o -> map_from_arrays(o.i, o.means))",
         other_counts="transform(others, o -> map_from_arrays(o.i, o.counts))",
         attributes=F.concat(recorded, F.expr("transform(others, o -> o[0].other)")),
