@@ -18,7 +18,11 @@ def host_of(url: Column | str) -> Column:
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 3
+    pages: DataFrame,
+    host: Column | str = "source",
+    max_ratio: float = 0.02,
+    min_pages: int = 3,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Remove from each ``text`` the lines that more than ``max_ratio`` of its host's pages hold.
 
@@ -27,6 +31,10 @@ def drop_boilerplate(
     line counts once per page, and goes from every page of that host. Adds ``n_lines`` and
     ``n_dropped``.
 
+    A page that its host holds many times looks like boilerplate in every line. With
+    ``count_copies`` off, a host's equal texts count as one page, so such a page keeps its content
+    for a later step that removes copies.
+
     Every row is a page and is returned, a repeated one too. A null text has no lines and stays
     null; a page of boilerplate alone becomes empty. The pages without a host form one site.
     """
@@ -36,7 +44,8 @@ def drop_boilerplate(
         F.transform(_lines(), _line_key).alias("lines"),
     )
     occurrences = sited.select("site", "page", F.posexplode_outer("lines").alias("place", "line"))
-    boilerplate = materialize_sized(_frequent_lines(sited, max_ratio, min_pages))
+    counted = sited if count_copies else sited.distinct()
+    boilerplate = materialize_sized(_frequent_lines(counted, max_ratio, min_pages))
     page, places, lines = (free_name(name, pages) for name in ("page", "places", "lines"))
     marked = (
         skew_safe_join(occurrences, boilerplate, ["site", "line"])

@@ -36,6 +36,14 @@ def test_repeated_rows_count_as_pages_and_small_sites_keep_their_lines(spark):
     assert corpus.keeps_clashing_columns(cleaned)
 
 
+def test_copies_that_count_once_lose_only_what_other_pages_share(spark):
+    texts = ["menu\nstory"] * 20 + ["menu\none", "menu\ntwo", None, None]
+    rows = [(doc_id, text, None, "site") for doc_id, text in enumerate(texts)]
+    pages = small_table(spark, rows, corpus.DOCUMENTS)
+    cleaned = drop_boilerplate(pages, max_ratio=0.5, count_copies=False).collect()
+    assert Counter(row.text for row in cleaned) == {"story": 20, "one": 1, "two": 1, None: 2}
+
+
 def test_a_very_long_page_of_boilerplate(spark):
     shared = "\n".join(f"line {n}" for n in range(50_000))
     rows = [(n, f"{shared}\nown {n}", None, "site") for n in range(3)]
