@@ -35,8 +35,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines. Every document stays, even if nothing is left."""
-    return _documents(drop_boilerplate(docs, host="source"))
+    """Remove each source's boilerplate lines. Every document stays, even if nothing is left.
+
+    Exact copies count once, or a much copied document would be emptied before the next stage could
+    keep one of them.
+    """
+    return _documents(drop_boilerplate(docs, host="source", count_copies=False))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
