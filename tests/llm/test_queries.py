@@ -1,6 +1,7 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
+import random
 import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,7 @@ import corpus_pipeline
 from kinerank.llm import pieces, queries
 from kinerank.llm.fingerprints import fit_lexicon, with_fingerprints
 from kinerank.scratch import materialize_sized
+from kinerank.tasks import small_table
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import corpus
 
@@ -91,6 +93,17 @@ def test_secrets_are_listed_and_digested(spark, tmp_path):
     ]
 
 
+def test_the_pipeline_keeps_one_whole_copy_of_a_much_copied_document(spark, cohort_tables):
+    rng = random.Random(0)
+    texts = [" ".join(corpus.prose(rng, 80).split()) for _ in range(10)]
+    copied = texts + texts[:1] * 30
+    rows = [(doc_id, f"menu\n{text}", "ka", "site") for doc_id, text in enumerate(copied)]
+    docs = small_table(spark, rows, corpus.DOCUMENTS)
+    for stage in corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_each_group:
+        docs = materialize_sized(stage(spark, docs, cohort_tables))
+    assert tuples(docs, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, cohort_tables):
     documents = queries.read_table(spark, cohort_tables)
     odd = corpus.documents_of(spark, corpus.ODD_TEXTS)
