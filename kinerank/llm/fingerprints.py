@@ -3,8 +3,9 @@
 Very common terms say little about a text and very rare ones are often noise. I-Match hashes the
 sorted, distinct terms in between, so edits to the others leave the signature as it is (Chowdhury et
 al., 2002). Signatures under random subsets of that lexicon also survive edits to the terms that
-they leave out (Kolcz et al., 2004). Here the subsets shrink from the whole lexicon to a few terms
-in a thousand: the first signatures match near copies only, the last ones also looser relatives.
+they leave out (Kolcz et al., 2004). Here the subsets shrink by a constant factor, from the whole
+lexicon to one term in 4,700. The first signatures match near copies only, later ones also looser
+relatives, and a text meets as many telling subsets whether it is short or long.
 
 The band bounds the lexicon. Each of its terms is in at least ``exp(-max_idf)`` of the documents, so
 it has at most ``exp(max_idf)`` times the terms of an average document, however large the corpus.
@@ -13,6 +14,8 @@ It therefore goes to every task, and fingerprinting needs no shuffle.
 
 from __future__ import annotations
 
+from math import exp
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ from kinerank.functions.evaluation import with_computed
 from kinerank.functions.names import free_name
 from kinerank.scratch import materialize_sized
 
-N_SUBSETS = 32
+N_SUBSETS = 48
+DECAY = 0.18
 
 
 def fit_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 7.0) -> DataFrame:
@@ -28,14 +32,13 @@ def fit_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 7.0
 
     Terms are runs of letters, marks and digits, in lower case. The ``idf`` is the natural logarithm
     of all rows over the rows that hold the term; null texts and repeated rows count. Subset ``k``
-    keeps a random 4 in ``4 + k * k`` of the terms, and sets their bit ``k``.
+    keeps a random share of ``exp(-DECAY * k)`` of the terms, and sets their bit ``k``.
     """
     idf = F.log(F.lit(documents.count()) / F.count("*"))
     terms = documents.select(F.explode(_terms("text")).alias("term"))
     frequencies = terms.groupBy("term").agg(idf.alias("idf"))
-    bits = (f"IF(pmod(xxhash64(term, {k}), {4 + k * k}) < 4, {2**k}L, 0)" for k in range(N_SUBSETS))
     lexicon = frequencies.where(F.col("idf").between(min_idf, max_idf))
-    return materialize_sized(lexicon.withColumn("subsets", F.expr(" + ".join(bits))))
+    return materialize_sized(lexicon.withColumn("subsets", _subsets()))
 
 
 def with_fingerprints(
@@ -67,13 +70,16 @@ def with_fingerprints(
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of equal signatures, among the subsets in which either text has a term."""
-
-    def agree(ours: Column, theirs: Column) -> Column:
-        return F.when(ours.isNotNull() | theirs.isNotNull(), ours.eqNullSafe(theirs))
+    """Estimate the Jaccard similarity of two texts' lexicon terms from their fingerprints.
 
-    compared = F.array_compact(F.zip_with(first, second, agree))
-    return F.array_size(F.array_remove(compared, False)) / F.array_size(compared)
+    A signature matches if its subset has a term of both texts and none of only one. At a similarity
+    of ``s``, the number of matches is nearly Poisson with the mean ``-log(1 - s) / DECAY``. The
+    result is 1 only for equal sets of terms, and 0 if no term is shared. It is off by about 0.15 in
+    the middle of that range, and too low for texts with thousands of distinct lexicon terms.
+    """
+    agree = F.zip_with(first, second, lambda ours, theirs: ours == theirs)
+    n_matches = F.array_size(F.filter(agree, lambda matches: matches))
+    return F.when(F.get(first, 0) == F.get(second, 0), 1.0).otherwise(1 - (1 - DECAY) ** n_matches)
 
 
 def as_text(fingerprint: Column | str) -> Column:
@@ -86,6 +92,15 @@ def _terms(text: Column | str) -> Column:
     return F.array_distinct(runs)
 
 
+def _subsets() -> Column:
+    """A ``term``'s subsets as the bits of one number."""
+    bits = (
+        f"IF(pmod(xxhash64(term, {k}), {2**32}) < {round(2**32 * exp(-DECAY * k))}, {2**k}L, 0)"
+        for k in range(N_SUBSETS)
+    )
+    return F.expr(" + ".join(bits))
+
+
 def _slot(term: Column | str, n_slots: int) -> Column:
     return F.pmod(F.hash(term), F.lit(n_slots))
 

@@ -56,6 +56,24 @@ def test_only_the_set_of_lexicon_terms_counts(spark, lexicon, texts, idfs):
     assert 1 == found[0] == found[1] > found[2] > 0.6 > found[3] > found[4]
 
 
+def test_likeness_estimates_the_similarity_of_short_and_long_texts_alike(spark):
+    def text(pair, start, n_terms):
+        return " ".join(f"p{pair}n{n_terms}t{term}" for term in range(start, start + n_terms))
+
+    shifts = {0.0: 1, 0.5: 1 / 3, 0.8: 1 / 9}
+    rows = [
+        (n_terms, similarity, text(pair, 0, n_terms), text(pair, round(shift * n_terms), n_terms))
+        for n_terms in (27, 540)
+        for similarity, shift in shifts.items()
+        for pair in range(60)
+    ]
+    pairs = small_table(spark, rows, "n_terms int, similarity double, text string, other string")
+    lexicon = fit_lexicon(pairs.select("text").union(pairs.select("other")))
+    signed = with_fingerprints(with_fingerprints(pairs, lexicon), lexicon, "other", "other")
+    means = signed.groupBy("n_terms", "similarity").agg(F.avg(likeness("fingerprint", "other")))
+    assert [mean for *_, mean in tuples(means)] == pytest.approx([*shifts] * 2, abs=0.08)
+
+
 def test_texts_without_lexicon_terms_resemble_only_their_copies(spark, lexicon):
     assert likenesses(spark, lexicon, None, "", "unheard", "z" * 2_000_000) == [1, 0, 0]
 
