@@ -5,7 +5,8 @@ sorted, distinct terms in between, so edits to the others leave the signature as
 al., 2002). Signatures under random subsets of that lexicon also survive edits to the terms that
 they leave out (Kolcz et al., 2004). Here the subsets shrink by a constant factor, from the whole
 lexicon to one term in 4,700. The first signatures match near copies only, later ones also looser
-relatives, and a text meets as many telling subsets whether it is short or long.
+relatives, and a text meets as many telling subsets whether it is short or long. A subset is the
+terms whose hashes fall in a random range, so in a text's sorted hashes it is one slice.
 
 The band bounds the lexicon. Each of its terms is in at least ``exp(-max_idf)`` of the documents, so
 it has at most ``exp(max_idf)`` times the terms of an average document, however large the corpus.
@@ -14,7 +15,9 @@ It therefore goes to every task, and fingerprinting needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import exp
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +28,22 @@ from kinerank.scratch import materialize_sized
 
 N_SUBSETS = 48
 DECAY = 0.18
+"""Subset ``k`` keeps a random share of ``exp(-DECAY * k)`` of the lexicon."""
+
+# A term's code is an odd hash of this many bits, and the bounds of the subsets are even.
+_CODE_BITS = 62
 
 
 def fit_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 7.0) -> DataFrame:
-    """Each ``term`` whose inverse document frequency is in a band, its ``idf`` and its ``subsets``.
+    """Each ``term`` whose inverse document frequency is in a band, with its ``idf``.
 
     Terms are runs of letters, marks and digits, in lower case. The ``idf`` is the natural logarithm
-    of all rows over the rows that hold the term; null texts and repeated rows count. Subset ``k``
-    keeps a random share of ``exp(-DECAY * k)`` of the terms, and sets their bit ``k``.
+    of all rows over the rows that hold the term; null texts and repeated rows count.
     """
     idf = F.log(F.lit(documents.count()) / F.count("*"))
     terms = documents.select(F.explode(_terms("text")).alias("term"))
     frequencies = terms.groupBy("term").agg(idf.alias("idf"))
-    lexicon = frequencies.where(F.col("idf").between(min_idf, max_idf))
-    return materialize_sized(lexicon.withColumn("subsets", _subsets()))
+    return materialize_sized(frequencies.where(F.col("idf").between(min_idf, max_idf)))
 
 
 def with_fingerprints(
@@ -50,23 +55,23 @@ def with_fingerprints(
     the hash of its whole text as its first signature, so that it resembles only its copies. A null
     text counts as empty. Every row is returned, and equal texts have equal fingerprints.
     """
-    table, codes = free_name("table", documents), free_name("codes", documents)
+    table, codes, ranks = (free_name(name, documents) for name in ("table", "codes", "ranks"))
     whole, n_slots = F.coalesce(text, F.lit("")), lexicon.count() // 2 + 1
+    bounds = sorted(bound for subset in _subsets() for bound in subset)
+    subsets = F.lit([[bounds.index(bound) for bound in subset] for subset in _subsets()])
 
     def code(term: Column) -> Column:
         return F.try_element_at(F.get(table, _slot(term, n_slots)), term)
 
-    def signature(bit: Column) -> Column:
-        return F.xxhash64(bit, F.filter(codes, lambda code: code.bitwiseAND(bit) != 0))
-
-    def unless_empty(signature: Column, bit: Column) -> Column:
-        return F.when(signature != F.xxhash64(bit), signature).when(bit == 1, F.xxhash64(whole))
+    def signature(subset: Column, k: Column) -> Column:
+        first, beyond = F.get(ranks, subset[0]), F.get(ranks, subset[1])
+        hashed = F.xxhash64(k, F.slice(codes, first + 1, beyond - first))
+        return F.when(beyond > first, hashed).when(k == 0, F.xxhash64(whole))
 
-    bits = F.expr(f"array({', '.join(f'{2**k}L' for k in range(N_SUBSETS))})")
     in_order = F.sort_array(F.array_compact(F.transform(_terms(whole), code)))
     coded = documents.withColumn(table, _hash_table(lexicon, n_slots)).withColumn(codes, in_order)
-    fingerprint = F.zip_with(F.transform(bits, signature), bits, unless_empty)
-    return with_computed(coded.drop(table), **{codes: codes, result: fingerprint}).drop(codes)
+    steps = {codes: codes, ranks: _ranks(bounds, codes), result: F.transform(subsets, signature)}
+    return with_computed(coded.drop(table), **steps).drop(codes, ranks)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -88,17 +93,25 @@ def as_text(fingerprint: Column | str) -> Column:
 
 
 def _terms(text: Column | str) -> Column:
-    runs = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Naming a-z first spares most characters the lookup of their category.
+    runs = F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
     return F.array_distinct(runs)
 
 
-def _subsets() -> Column:
-    """A ``term``'s subsets as the bits of one number."""
-    bits = (
-        f"IF(pmod(xxhash64(term, {k}), {2**32}) < {round(2**32 * exp(-DECAY * k))}, {2**k}L, 0)"
-        for k in range(N_SUBSETS)
-    )
-    return F.expr(" + ".join(bits))
+def _subsets() -> Iterator[tuple[int, int]]:
+    """The bounds between which each subset's codes lie."""
+    generator, n_codes = Random(0), 2 ** (_CODE_BITS - 1)
+    for k in range(N_SUBSETS):
+        width = round(n_codes * exp(-DECAY * k))
+        start = int((n_codes - width) * generator.random())
+        yield 2 * start, 2 * (start + width)
+
+
+def _ranks(bounds: list[int], codes: str) -> Column:
+    """For each of the ascending bounds, the number of codes below it."""
+    merged = F.sort_array(F.concat(codes, F.lit(bounds)))
+    places = F.transform(merged, lambda value, place: F.when(value % 2 == 0, place).otherwise(-1))
+    return F.transform(F.array_remove(places, -1), lambda place, n_bounds: place - n_bounds)
 
 
 def _slot(term: Column | str, n_slots: int) -> Column:
@@ -106,11 +119,8 @@ def _slot(term: Column | str, n_slots: int) -> Column:
 
 
 def _hash_table(lexicon: DataFrame, n_slots: int) -> Column:
-    """The lexicon as one value: for each slot, a small map from its terms to their codes.
-
-    A code is a hash of the term above the bits of its subsets.
-    """
-    code = F.shiftleft(F.xxhash64("term"), N_SUBSETS).bitwiseOR(F.col("subsets"))
+    """The lexicon as one value: for each slot, a small map from its terms to their codes."""
+    code = F.shiftrightunsigned(F.xxhash64("term"), 64 - _CODE_BITS).bitwiseOR(1)
     entries = lexicon.select(_slot("term", n_slots), F.struct("term", code)).toDF("id", "entry")
     slots = (
         entries.unionByName(lexicon.sparkSession.range(n_slots), allowMissingColumns=True)
