@@ -8,8 +8,11 @@ lexicon to one term in 4,700. The first signatures match near copies only, later
 relatives, and a text meets as many telling subsets whether it is short or long. A subset is the
 terms whose hashes fall in a random range, so in a text's sorted hashes it is one slice.
 
-The band bounds the lexicon. Each of its terms is in at least ``exp(-max_idf)`` of the documents, so
-it has at most ``exp(max_idf)`` times the terms of an average document, however large the corpus.
+Copies must not make a text's own terms look common, or the most copied text would have none left
+to be recognised by. So exact copies count once, and near copies share one vote on what is common.
+
+The band bounds the lexicon. Each of its terms is in at least ``exp(-max_idf)`` of the distinct
+texts, so it has at most ``exp(max_idf)`` times an average text's terms, however large the corpus.
 It therefore goes to every task, and fingerprinting needs no shuffle.
 """
 
@@ -24,12 +27,18 @@ from pyspark.sql import functions as F
 
 from kinerank.functions.evaluation import with_computed
 from kinerank.functions.names import free_name
+from kinerank.llm.support.columns import digest
+from kinerank.operators.skew import skew_safe_join
 from kinerank.scratch import materialize_sized
 
 N_SUBSETS = 48
 DECAY = 0.18
 """Subset ``k`` keeps a random share of ``exp(-DECAY * k)`` of the lexicon."""
 
+MIN_COVERAGE = 0.1
+"""A text with a smaller share of its terms in the lexicon is signed by all its terms."""
+
+_SHINGLE_TERMS = 5
 # A term's code is an odd hash of this many bits, and the bounds of the subsets are even.
 _CODE_BITS = 62
 
@@ -38,12 +47,30 @@ def fit_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 7.0
     """Each ``term`` whose inverse document frequency is in a band, with its ``idf``.
 
     Terms are runs of letters, marks and digits, in lower case. The ``idf`` is the natural logarithm
-    of all rows over the rows that hold the term; null texts and repeated rows count.
+    of all distinct texts over those that hold the term; the null text is one of them.
+
+    A term below ``min_idf`` stays if it is common only through near copies, that is, if it reaches
+    ``min_idf`` once the texts of each family weigh one in all. A family is the texts with the same
+    least hash of five consecutive terms, which near copies mostly share.
     """
-    idf = F.log(F.lit(documents.count()) / F.count("*"))
-    terms = documents.select(F.explode(_terms("text")).alias("term"))
-    frequencies = terms.groupBy("term").agg(idf.alias("idf"))
-    return materialize_sized(frequencies.where(F.col("idf").between(min_idf, max_idf)))
+    texts = documents.select(digest("text").alias("key"), "text")
+    members = with_computed(texts, runs=_runs("text")).select("key", _family("runs"))
+    members = materialize_sized(members.distinct())
+    families = members.groupBy("family").agg(F.count("*").alias("size"))
+    n_texts, n_families = families.agg(F.zeroifnull(F.sum("size")), F.count("*")).first()
+    related = skew_safe_join(members, families.where("size > 1"), ["family"])
+    frequencies = (
+        texts.dropDuplicates(["key"])
+        .join(related.hint("merge"), "key", "left")
+        .select(F.expr("1 / ifnull(size, 1) AS weight"), F.explode(_terms("text")).alias("term"))
+        .groupBy("term")
+        .agg(
+            F.log(F.lit(n_texts) / F.count("*")).alias("idf"),
+            F.log(F.lit(n_families) / F.sum("weight")).alias("family_idf"),
+        )
+    )
+    in_band = (F.greatest("idf", "family_idf") >= min_idf) & (F.col("idf") <= max_idf)
+    return materialize_sized(frequencies.where(in_band).select("term", "idf"))
 
 
 def with_fingerprints(
@@ -51,11 +78,13 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add as ``result`` an array with one signature of the ``text`` for each subset of the lexicon.
 
-    A signature is null if the text has no term of its subset. A text without any lexicon term gets
-    the hash of its whole text as its first signature, so that it resembles only its copies. A null
-    text counts as empty. Every row is returned, and equal texts have equal fingerprints.
+    A signature is null if the text has no term of its subset. A text with less than
+    ``MIN_COVERAGE`` of its terms in the lexicon is signed by the same subsets of all its terms. One
+    without any term gets its hash as its first signature, so that it resembles only its copies. A
+    null text counts as empty. Every row is returned, and equal texts have equal fingerprints.
     """
-    table, codes, ranks = (free_name(name, documents) for name in ("table", "codes", "ranks"))
+    names = ("table", "terms", "codes", "ranks")
+    table, terms, codes, ranks = (free_name(name, documents) for name in names)
     whole, n_slots = F.coalesce(text, F.lit("")), lexicon.count() // 2 + 1
     bounds = sorted(bound for subset in _subsets() for bound in subset)
     subsets = F.lit([[bounds.index(bound) for bound in subset] for subset in _subsets()])
@@ -68,14 +97,21 @@ def with_fingerprints(
         hashed = F.xxhash64(k, F.slice(codes, first + 1, beyond - first))
         return F.when(beyond > first, hashed).when(k == 0, F.xxhash64(whole))
 
-    in_order = F.sort_array(F.array_compact(F.transform(_terms(whole), code)))
-    coded = documents.withColumn(table, _hash_table(lexicon, n_slots)).withColumn(codes, in_order)
-    steps = {codes: codes, ranks: _ranks(bounds, codes), result: F.transform(subsets, signature)}
-    return with_computed(coded.drop(table), **steps).drop(codes, ranks)
+    coded = (
+        with_computed(documents, **{terms: _terms(whole)})
+        .withColumn(table, _hash_table(lexicon, n_slots))
+        .withColumn(codes, F.array_compact(F.transform(terms, code)))
+        .drop(table)
+    )
+    is_covered = F.array_size(codes) >= F.array_size(terms) * MIN_COVERAGE
+    in_order = F.sort_array(F.when(is_covered, F.col(codes)).otherwise(F.transform(terms, _code)))
+    signatures = F.transform(subsets, signature)
+    steps = {codes: in_order, ranks: _ranks(bounds, codes), result: signatures}
+    return with_computed(with_computed(coded, **{codes: codes}), **steps).drop(terms, codes, ranks)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """Estimate the Jaccard similarity of two texts' lexicon terms from their fingerprints.
+    """Estimate the Jaccard similarity of two texts' signed terms from their fingerprints.
 
     A signature matches if its subset has a term of both texts and none of only one. At a similarity
     of ``s``, the number of matches is nearly Poisson with the mean ``-log(1 - s) / DECAY``. The
@@ -92,10 +128,23 @@ def as_text(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda part: F.hex(part)), ":", ""))
 
 
-def _terms(text: Column | str) -> Column:
+def _runs(text: Column | str) -> Column:
     # Naming a-z first spares most characters the lookup of their category.
-    runs = F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(runs)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _terms(text: Column | str) -> Column:
+    return F.array_distinct(_runs(text))
+
+
+def _family(runs: str) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size(runs) - _SHINGLE_TERMS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(runs, start, _SHINGLE_TERMS)))
+    return F.array_min(shingles).alias("family")
+
+
+def _code(term: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(term), 64 - _CODE_BITS).bitwiseOR(1)
 
 
 def _subsets() -> Iterator[tuple[int, int]]:
@@ -120,7 +169,7 @@ def _slot(term: Column | str, n_slots: int) -> Column:
 
 def _hash_table(lexicon: DataFrame, n_slots: int) -> Column:
     """The lexicon as one value: for each slot, a small map from its terms to their codes."""
-    code = F.shiftrightunsigned(F.xxhash64("term"), 64 - _CODE_BITS).bitwiseOR(1)
+    code = _code(F.col("term"))
     entries = lexicon.select(_slot("term", n_slots), F.struct("term", code)).toDF("id", "entry")
     slots = (
         entries.unionByName(lexicon.sparkSession.range(n_slots), allowMissingColumns=True)

@@ -74,7 +74,31 @@ def test_likeness_estimates_the_similarity_of_short_and_long_texts_alike(spark):
     assert [mean for *_, mean in tuples(means)] == pytest.approx([*shifts] * 2, abs=0.08)
 
 
-def test_texts_without_lexicon_terms_resemble_only_their_copies(spark, lexicon):
+def test_exact_copies_leave_the_lexicon_as_it_is(spark, lexicon, texts):
+    copied = corpus.documents_of(spark, texts + texts[:1] * (len(texts) // 2))
+    assert tuples(fit_lexicon(copied, **BAND)) == tuples(lexicon)
+
+
+@pytest.mark.parametrize("n_edits", [0, 1, 5])
+def test_a_text_whose_copies_are_a_third_of_the_rows_is_still_recognised(spark, texts, n_edits):
+    # The copies and edits are made up for the test.
+    rng, words = random.Random(1), texts[0].split()
+    copies = [corpus.edited(rng, texts[0], n_edits) for _ in range(len(texts) // 2)]
+    lexicon = fit_lexicon(corpus.documents_of(spark, texts + copies))
+    one_changed = " ".join(["unheard", *words[1:]])
+    third_changed = " ".join(words[:200] + texts[1].split()[:100])
+    found = likenesses(spark, lexicon, texts[0], one_changed, third_changed, texts[2], *copies)
+    assert min(found[0], *found[3:]) > 0.7 and found[1] > 0.3 > found[2]
+
+
+def test_texts_with_hardly_a_lexicon_term_are_compared_by_all_terms(spark, lexicon):
+    words, known = [f"unheard{n}" for n in range(400)], tuples(lexicon, "term")[0][0]
+    versions = (words[:200], words[1:201], [*words[:199], known], words[200:])
+    one_changed, one_known, unrelated = likenesses(spark, lexicon, *map(" ".join, versions))
+    assert 0.8 < one_changed < 1 and 0.8 < one_known < 1 and unrelated == 0
+
+
+def test_texts_without_terms_resemble_only_their_copies(spark, lexicon):
     assert likenesses(spark, lexicon, None, "", "unheard", "z" * 2_000_000) == [1, 0, 0]
 
 
