@@ -39,7 +39,7 @@ RANDOM = "random"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Public random strings: hexadecimal MD5 and SHA digests, UUIDs, ULIDs, subresource integrity
-# values and IPFS content ids.
+# values and IPFS content ids. Also ISO timestamps, which tokenize as badly.
 _PUBLIC = re.compile(
     r"(?<![A-Za-z0-9])(?:"
     r"(?:0x)?(?:[0-9A-Fa-f]{8}){4,16}"
@@ -47,6 +47,7 @@ _PUBLIC = re.compile(
     r"|[0-7][0-9A-HJKMNP-TV-Z]{25}"
     r"|sha(?:1|256|384|512)-[A-Za-z0-9+/]+=*"
     r"|Qm[1-9A-HJ-NP-Za-km-z]{44}"
+    r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2,6}Z?"
     r")(?![A-Za-z0-9])"
 )
 # What announces a digest or embedded data, directly before it.
@@ -55,6 +56,10 @@ _PUBLIC_LABEL = re.compile(r"(?i)(?:(?:md5|sha-?\d+|checksum|digest|etag)\W{1,4}
 _NAME_PART = re.compile(r"(?:[A-Z]+|[a-z]*(?:[A-Z]{1,5}[a-z]{2,})*+)[0-9]*")
 _SEPARATORS = re.compile(r"[-_/+=]")
 _LABEL_REACH = 16
+# Below this length, rare words can tokenize nearly as badly as random letters.
+_WORD_LENGTH = 24
+# A string of so few different characters is a pattern, however badly it tokenizes.
+_PATTERN_CHARACTERS = 3
 # Merging takes quadratic time, so a very long string is tokenized in stretches of this length.
 _STRETCH = 1024
 
@@ -71,15 +76,24 @@ class Scanner:
     """Finds the known ``FORMS``, and strings of kind ``random`` that are none of them.
 
     A string is a run of at least ``min_length`` characters of the Base64 alphabets. It is random if
-    it has fewer than ``max_ratio`` characters per token, once digests and names are set aside.
+    it has fewer than ``max_ratio`` characters per token, once digests are set aside. A string that
+    is spelled like a name is random if one of its words is; under 24 characters, that takes fewer
+    than ``max_word_ratio`` characters per token as well.
     """
 
-    def __init__(self, ranks: str = RANKS, min_length: int = 20, max_ratio: float = 1.9):
+    def __init__(
+        self,
+        ranks: str = RANKS,
+        min_length: int = 12,
+        max_ratio: float = 1.9,
+        max_word_ratio: float = 1.65,
+    ):
         self._rank_lines = vocabulary_file(ranks).read_bytes()
         self._forms = [(kind, re.compile(pattern), least) for kind, pattern, least in FORMS]
         self._strings = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
         self.min_length = min_length
         self.max_ratio = max_ratio
+        self.max_word_ratio = max_word_ratio
 
     def scan(self, text: str) -> list[Span]:
         """All findings, by start and then in the order of the kinds."""
@@ -108,10 +122,19 @@ class Scanner:
 
     def _is_random(self, string: str) -> bool:
         rest = _PUBLIC.sub("", string)
-        if len(rest) < self.min_length or all(map(_NAME_PART.fullmatch, _SEPARATORS.split(rest))):
+        if len(rest) < self.min_length or len(set(rest)) <= _PATTERN_CHARACTERS:
             return False
+        parts = _SEPARATORS.split(rest)
+        if all(map(_NAME_PART.fullmatch, parts)):
+            return any(map(self._is_random_word, parts))
         return self.characters_per_token(rest) < self.max_ratio
 
+    def _is_random_word(self, word: str) -> bool:
+        if len(word) < self.min_length or word.isdigit():
+            return False
+        ratio = self.characters_per_token(word)
+        return ratio < self.max_ratio and (len(word) >= _WORD_LENGTH or ratio < self.max_word_ratio)
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         pairs = map(bytes.split, self._rank_lines.splitlines())

@@ -54,6 +54,29 @@ def test_random_keys_are_found_without_a_telling_name(scanner, alphabet):
     assert sum(("random", key) in found(scanner, f"use {key}, then") for key in keys) >= 475
 
 
+@pytest.mark.parametrize(
+    "prefix, alphabet, lengths, least",
+    [
+        ("", string.ascii_lowercase, (24, 48), 450),
+        ("", string.ascii_uppercase, (24, 48), 475),
+        ("made_up_", string.ascii_lowercase, (40, 40), 450),
+        ("", string.ascii_letters + string.digits, (12, 19), 475),
+        ("", string.ascii_lowercase + string.digits, (12, 19), 450),
+        ("", string.ascii_uppercase, (12, 23), 350),
+    ],
+)
+def test_short_keys_and_keys_in_one_case_are_found(scanner, prefix, alphabet, lengths, least):
+    # These keys are made up for the test.
+    rng = random.Random(0)
+    keys = [prefix + "".join(rng.choices(alphabet, k=rng.randint(*lengths))) for _ in range(500)]
+    assert sum(("random", key) in found(scanner, f"use {key}, then") for key in keys) >= least
+
+
+def test_long_words_numbers_and_timestamps_are_not_random(scanner):
+    words = "internationalization ACKNOWLEDGEMENTS Donaudampfschifffahrtsgesellschaft"
+    assert found(scanner, f"{words} 739184620573 2024-01-02T03:04:05Z 20240102T030405Z") == []
+
+
 def test_digests_identifiers_and_prose_are_not_random(scanner):
     rng = random.Random(1)
     digest = hashlib.sha256(b"made up")
