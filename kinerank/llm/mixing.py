@@ -7,7 +7,7 @@
    one for each epoch. So no block is used again before all the others have been used.
 4. The slots are joined to the blocks by index.
 
-Only counts and offsets are shuffled until the tokens themselves are asked for.
+Only counts and offsets are shuffled until the blocks, their usage or the texts are asked for.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from kinerank.tasks import spread
 SHARDS_PER_RUN = 64
 
 _FEISTEL_ROUNDS = 6
+_WHOLE_JSON = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
 def spaced_words(text: Column | str = "text") -> Column:
@@ -68,28 +69,21 @@ class Mixture:
         )
 
     def usage(self) -> DataFrame:
-        """Each input row's ``size``, its source's size and ``target``, and the tokens ``taken``."""
-        row = ["source_key", "offset", "row_key"]
-        taken = self.segments().groupBy(*row).agg(F.sum("length").alias("taken"))
+        """Each input row's ``size``, its source's size and ``target``, and the tokens ``taken``.
+
+        ``taken`` counts the row's tokens in the filled blocks, so this costs as much as ``blocks``.
+        """
+        row = ["offset", "row_key"]
+        pieces = self._filled_slots().select(F.inline("pieces"))
+        taken = pieces.groupBy(*row).agg(F.sum(F.array_size("tokens")).alias("taken"))
         rows = skew_safe_join(self.packed.join(taken, row, "left"), self.sources, ["source_key"])
         columns = ("doc_id", "size", "source_size", "target", "taken", "source")
         return rows.fillna(0, "taken").select(*columns)
 
     def blocks(self) -> DataFrame:
         """The training data: ``shard``, ``slot``, ``source``, ``tokens`` and their ``doc_ids``."""
-        contents = self.documents.select(
-            _row_key().alias("row_key"), "source", self.tokens.alias("tokens")
-        )
-        piece = "struct(offset, doc_id, slice(tokens, int(start) + 1, int(length)) AS tokens)"
-        return (
-            contents.dropDuplicates(["row_key"])
-            .join(self.segments(), "row_key")
-            .selectExpr("shard", "slot", "source", f"{piece} AS piece")
-            .groupBy("shard", "slot", "source")
-            .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-            .withColumns({"tokens": F.flatten("pieces.tokens"), "doc_ids": F.col("pieces.doc_id")})
-            .drop("pieces")
-        )
+        contents = {"tokens": F.flatten("pieces.tokens"), "doc_ids": F.col("pieces.doc_id")}
+        return self._filled_slots().withColumns(contents).drop("pieces")
 
     def texts(self) -> DataFrame:
         """The input rows, once for each epoch that draws on them, with only the text it takes.
@@ -110,6 +104,31 @@ class Mixture:
         text = F.coalesce(F.array_join(F.flatten(F.expr(taken)), ""), "text")
         return cut.withColumn("text", text).drop(key, ranges, tokens)
 
+    def _filled_slots(self) -> DataFrame:
+        """Each slot with the ``pieces`` of documents that fill it, in order, and their tokens."""
+        # An array spends 8 bytes and padding on each string, so texts are split only after their
+        # shuffle, and the pieces go through theirs as JSON.
+        key = free_name("key", self.documents)
+        contents = (
+            self.documents.withColumn(key, _row_key())
+            .dropDuplicates([key])
+            .select(F.col(key).alias("row_key"), "source", self.tokens.alias("tokens"))
+        )
+        kind = contents.schema["tokens"].dataType
+
+        def unpacked(piece: Column) -> Column:
+            return piece.withField("tokens", F.from_json(piece.tokens, kind, _WHOLE_JSON))
+
+        packed = "to_json(slice(tokens, int(start) + 1, int(length)))"
+        piece = F.expr(f"struct(offset, doc_id, row_key, {packed} AS tokens)")
+        return (
+            contents.join(self.segments(), "row_key")
+            .select("shard", "slot", "source", piece.alias("piece"))
+            .repartition("shard", "slot")
+            .groupBy("shard", "slot", "source")
+            .agg(F.transform(F.sort_array(F.collect_list("piece")), unpacked).alias("pieces"))
+        )
+
 
 def mix_sources(
     documents: DataFrame,

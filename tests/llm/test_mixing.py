@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -69,6 +70,22 @@ def test_the_shards_hold_whole_blocks_of_the_words_taken(mixture, usage):
     assert len({(block.shard, block.slot) for block in blocks}) == len(blocks)
 
 
+def test_only_tokens_that_reach_a_block_count_as_taken(mixture, usage):
+    lost = max(usage, key=lambda row: row.taken).doc_id
+    without = replace(mixture, documents=mixture.documents.where(f"doc_id != {lost}"))
+    expected = [(row.doc_id, 0 if row.doc_id == lost else row.taken) for row in usage]
+    assert tuples(without.usage(), "doc_id", "taken") == expected
+
+
+def test_odd_tokens_reach_their_blocks_unchanged(spark):
+    # These garbled texts are made up for the test.
+    texts = [text for text in corpus.ODD_TEXTS if corpus.split(text)] + ['"a", \\n null ] \\u00']
+    rows = [(n, text, None, str(n)) for n, text in enumerate(texts)]
+    documents = small_table(spark, rows, corpus.DOCUMENTS)
+    blocks = mix_sources(documents, cycling_weights(documents), max_epochs=1).blocks().collect()
+    assert sorted("".join(block.tokens) for block in blocks) == sorted(texts)
+
+
 def test_the_texts_are_what_the_mix_takes(mixture, usage, rows):
     texts = mixture.texts().collect()
     assert corpus.keeps_clashing_columns(texts)
