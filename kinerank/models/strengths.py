@@ -5,8 +5,9 @@ are those of the Bradley-Terry model; their logarithms are called skills. Wins f
 the fit needs only how often each two labels met.
 
 Labels and meetings stay in DataFrames. The labels are dealt into blocks with a bounded number of
-meetings, the most played ones together. A sweep solves each block in a task while the others stand
-still, and then corrects what the blocks did to each other by a Newton step in three directions.
+meetings, the most played ones together; a small cohort is still cut to the width of a shuffle. A
+sweep solves each block in a task while the others stand still, and then corrects what the blocks
+did to each other by a Newton step in three directions.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from kinerank.functions.numbers import comparable
 from kinerank.keys import UNIT
 from kinerank.operators.ordering import with_running_sums
 from kinerank.operators.skew import skew_safe_join
-from kinerank.scratch import materialize
-from kinerank.tasks import spread
+from kinerank.scratch import materialize, materialize_sized
+from kinerank.tasks import shuffle_width, spread
 
 BLOCK_MEETINGS = 500_000
 
@@ -52,7 +53,8 @@ def consensus_setting_strengths(
     meetings = materialize(_meetings(lineups))
     labels = _in_blocks(lineups, meetings, block_meetings)
     for _ in range(MAX_STEPS):
-        solved = materialize(_solve_blocks(labels, meetings))
+        # A checkpoint would hand on the joins' size estimate, which is squared in every sweep.
+        solved = materialize_sized(_solve_blocks(labels, meetings))
         if solved.where(F.col("error") > TOLERANCE).isEmpty():
             return solved.selectExpr("condition", "n_games", "wins", "exp(skill) AS strength")
         labels = _corrected(solved, meetings)
@@ -100,11 +102,12 @@ def _in_blocks(lineups: DataFrame, meetings: DataFrame, block_meetings: int) ->
         F.sum("met").alias("n_games"), F.count("*").alias("n_opponents")
     )
     labels = materialize(games.join(wins, "condition").withColumn("rarity", -F.col("n_games")))
+    even_share = max(meetings.count() // shuffle_width(meetings.sparkSession), 1)
     return with_running_sums(labels, [], ["rarity", "condition"], end="n_opponents").selectExpr(
         "condition",
         "n_games",
         "wins",
-        f"(end - n_opponents) DIV {block_meetings} AS block",
+        f"int((end - n_opponents) DIV {min(block_meetings, even_share)}) AS block",
         "0D AS skill",
         "0D AS momentum",
     )
@@ -126,7 +129,9 @@ def _solve_blocks(labels: DataFrame, meetings: DataFrame) -> DataFrame:
         return solved.append_column("step", [block.solve() - block.skills])
 
     schema = labels.selectExpr("*", "0D AS error", "0D AS step").schema.toNullable()
-    return _with_both_sides(meetings, labels).groupBy("block").applyInArrow(solve, schema)
+    width = shuffle_width(labels.sparkSession)
+    dealt = _with_both_sides(meetings, labels).repartitionById(width, "block")
+    return dealt.groupBy("block").applyInArrow(solve, schema)
 
 
 def _corrected(solved: DataFrame, meetings: DataFrame) -> DataFrame:

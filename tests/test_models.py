@@ -75,7 +75,7 @@ def test_a_constant_attribute_leaves_no_congruence(spark, awkward_tables):
     assert components.component_congruence(units, inputs.catalog).isEmpty()
 
 
-@pytest.mark.parametrize("block_meetings", [1000, 40], ids=["one block", "several blocks"])
+@pytest.mark.parametrize("block_meetings", [1000, 40], ids=["large blocks", "small blocks"])
 def test_strengths_make_expected_wins_equal_wins(spark, awkward_tables, block_meetings):
     ranking = defined_rows(awkward_tables, "rank_settings").to_pandas()
     games, wins = Counter(), Counter()
@@ -93,6 +93,23 @@ def test_strengths_make_expected_wins_equal_wins(spark, awkward_tables, block_me
         assert (n_games, won + 1) == pytest.approx((sum(met.values()), expected), rel=1e-6)
 
 
+def test_a_small_cohorts_strengths_are_solved_in_several_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "3"})
+    ranking = spark.range(6).selectExpr(
+        "'p' AS patient_id", "'Left' AS hand", "string(id) AS condition", "1D AS score"
+    )
+    solve, n_tasks = strengths._solve_blocks, []
+
+    def noted_solve(labels, meetings):
+        solved = solve(labels, meetings)
+        n_tasks.append(solved.select(F.spark_partition_id()).distinct().count())
+        return solved
+
+    monkeypatch.setattr(strengths, "_solve_blocks", noted_solve)
+    found = strengths.consensus_setting_strengths(ranking).collect()
+    assert [row.strength for row in found] == pytest.approx([1] * 6) and set(n_tasks) == {3}
+
+
 def test_a_setting_that_always_wins_has_a_finite_strength(spark):
     ranking = spark.range(20_000).selectExpr(
         "id DIV 2 AS patient_id", "'Left' AS hand", "string(id % 2) AS condition", "id % 2 AS score"
