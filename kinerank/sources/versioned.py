@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,8 @@ Both the folders that a reader opens and the times that a row is rewritten then
 logarithm of the number of changes.
 """
 
-_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+# Lookup values that differ only in this many low bits share a partition.
+_RANGE_BITS = 7
 
 
 class _Commit(NamedTuple):
@@ -42,8 +44,9 @@ class VersionedTable:
     """A table at ``path``. Without a ``key`` it only grows.
 
     With one, the rows that a version holds for a key replace all earlier rows of that key. The
-    key need not be unique. Files are sorted by the whole number in any ``lookup`` column, so that
-    reading some of its values opens only their pages; it must be part of the key, if there is one.
+    key need not be unique. Files are partitioned by ranges of the whole number in any ``lookup``
+    column, so that reading some of its values opens only their partitions; it must be part of the
+    key, if there is one.
     """
 
     def __init__(
@@ -123,7 +126,8 @@ class VersionedTable:
         name = f"{last:012d}-{len(self._markers()):012d}-{first}-{level}-{uuid.uuid4().hex[:8]}"
         writer = rows.write
         if self.lookup:
-            writer = rows.sortWithinPartitions(self.lookup).write.options(**_SMALL_PAGES)
+            ranged = rows.withColumn("_range", F.shiftright(self.lookup, _RANGE_BITS))
+            writer = ranged.hint("rebalance", "_range").write.partitionBy("_range")
         writer.parquet(f"{self.path}/{name}")
         touch(self.spark, f"{self.path}/_commits/{name}")
         return _Commit(first, last, level, f"{self.path}/{name}")
@@ -135,8 +139,16 @@ class VersionedTable:
         schema = f"{self.schema}, _deleted boolean, _version bigint"
         if not commits:
             return small_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
-        return rows if only is None else rows.where(is_among(self.lookup, only))
+        folders = [commit.folder for commit in commits]
+        if not self.lookup:
+            return self.spark.read.schema(schema).parquet(*folders)
+        reader = self.spark.read.schema(f"{schema}, _range bigint")
+        rows = reduce(DataFrame.union, map(reader.parquet, folders))
+        if only is not None:
+            # A folder that was written without partitions has no ranges, and is searched whole.
+            ranges = is_among("_range", {value >> _RANGE_BITS for value in only})
+            rows = rows.where((ranges | F.isnull("_range")) & is_among(self.lookup, only))
+        return rows.drop("_range")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:

@@ -46,6 +46,16 @@ def test_a_lookup_gives_the_newest_rows_of_its_values(spark, tmp_path, rows):
     assert tuples(table.read(only=[])) == []
 
 
+def test_a_lookup_does_not_open_the_files_of_distant_values(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, lookup="number")
+    table.commit(rows(("far", 100_000)))
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_bytes(b"unreadable")  # This damage is made up for the test.
+    table.commit(rows(("a", -1), ("b", 1), ("c", 2)))
+    VersionedTable(spark, str(tmp_path), SCHEMA).commit(rows(("unpartitioned", 1)))
+    assert tuples(table.read(only=[-1, 1])) == [("a", -1), ("b", 1), ("unpartitioned", 1)]
+
+
 def test_a_commit_that_is_stopped_leaves_no_trace(table, rows, monkeypatch):
     table.commit(rows(("a", 1)))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
