@@ -62,6 +62,16 @@ def find(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(values, value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
+def set_bits(bits: np.ndarray, places: np.ndarray) -> None:
+    """Set some bits of an array of bytes, which are numbered as by ``numpy.packbits``."""
+    np.bitwise_or.at(bits, places >> 3, np.uint8(0x80) >> (places & 7).astype(np.uint8))
+
+
+def get_bits(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether these bits are set, numbered as in ``set_bits``."""
+    return bits[places >> 3] << (places & 7).astype(np.uint8) >= 0x80
+
+
 def from_strings(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of an Arrow string or binary column; a null is empty."""
     column = strings.cast(pa.large_binary()).fill_null(b"")

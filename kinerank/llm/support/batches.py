@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,12 @@ _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
 
+def text_slices(texts: pa.Array | pa.ChunkedArray, n_bytes: int) -> Iterator[slice]:
+    """Cut a column into consecutive runs of whole texts, of about ``n_bytes`` each."""
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // n_bytes
+    return starmap(slice, pairwise([*np.flatnonzero(run_starts(filled)), len(texts)]))
+
+
 def with_text_results(
     documents: DataFrame, function: Callable[..., Sequence], schema: str, *inputs: Column
 ) -> DataFrame:
@@ -36,9 +42,8 @@ def with_text_results(
     settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, None) or _BATCH_BYTES)
 
     def in_slices(texts: pa.Array, *others: pa.Array) -> Iterator[Sequence]:
-        filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
-        for start, end in pairwise([*np.flatnonzero(run_starts(filled)), len(texts)]):
-            yield function(*(column[start:end] for column in (texts, *others)))
+        for part in text_slices(texts, SLICE_BYTES):
+            yield function(*(column[part] for column in (texts, *others)))
 
     return with_results(documents, in_slices, schema, F.make_valid_utf8("text"), *inputs)
 

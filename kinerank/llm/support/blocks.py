@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinerank.llm.support import arrays
+from kinerank.llm.support.columns import row_bytes
 from kinerank.tasks import shuffle_width
 
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_BUCKET = 4
 
-# What a row costs beside its text, so that blocks of empty texts are bounded too.
-_ROW_BYTES = 32
+PACKETS = "block int, bucket int, keys binary, values binary"
+"""The schema of packed ``Entries``."""
+
 _WHOLE_KEY = 8
-_PACKETS = "block int, bucket int, keys binary, values binary"
 
 
 class Entries(NamedTuple):
@@ -133,8 +134,7 @@ class Corpus:
     """
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES, tag_bytes: int = 3):
-        size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-        needed = (documents.agg(F.sum(size)).first()[0] or 0) / block_bytes
+        needed = (documents.agg(F.sum(row_bytes("text"))).first()[0] or 0) / block_bytes
         width = shuffle_width(documents.sparkSession)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(width, ceil(needed))))
         self._blocks = documents.withColumn("block", block.cast("int"))
@@ -161,16 +161,16 @@ class Corpus:
         self, question: Callable[[Block], pa.Table], answers: DataFrame | None = None
     ) -> DataFrame:
         """Count the hashes of ``Block.ask_counts``, for ``Block.count_magnitudes`` to read."""
-        buckets = self.apply(question, _PACKETS, answers).groupBy("bucket")
+        buckets = self.apply(question, PACKETS, answers).groupBy("bucket")
         tag_bytes = self._tag_bytes
-        return buckets.applyInArrow(lambda packets: _count(packets, tag_bytes), _PACKETS)
+        return buckets.applyInArrow(lambda packets: _count(packets, tag_bytes), PACKETS)
 
     def find_firsts(
         self, question: Callable[[Block], pa.Table], answers: DataFrame | None = None
     ) -> DataFrame:
         """Compare the keys of ``Block.ask_firsts``; ``Block.first_elsewhere`` reads the answers."""
-        questions = self.apply(question, _PACKETS, answers)
-        return questions.groupBy("bucket").applyInArrow(_all_but_firsts, _PACKETS)
+        questions = self.apply(question, PACKETS, answers)
+        return questions.groupBy("bucket").applyInArrow(_all_but_firsts, PACKETS)
 
 
 def _count(packets: pa.Table, tag_bytes: int) -> pa.Table:

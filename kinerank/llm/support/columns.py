@@ -16,6 +16,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def row_bytes(text: Column | str) -> Column:
+    """The size of a row with this text. Even an empty one has some, so groups of them stay small."""
+    return F.zeroifnull(F.octet_length(text)).cast("bigint") + 32
+
+
 def digest(*columns: Column | str) -> Column:
     """Sixteen bytes that stand in for the values of ``columns`` as a key."""
     values = [part for column in columns for part in (F.isnull(column), column)]
