@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from kinerank.llm import pieces, quality
 from kinerank.llm.boilerplate import drop_boilerplate
+from kinerank.llm.collocations import collocations
 from kinerank.llm.embeddings import near_duplicate_vectors
 from kinerank.llm.jaccard import jaccard_join
 from kinerank.llm.language import train_language_model
 from kinerank.llm.mixing import mix_sources
+from kinerank.llm.packing import pack_documents, pieces_of
 from kinerank.llm.secrets import RANDOM, with_secrets
 from kinerank.llm.substrings import remove_repeats
 from kinerank.llm.support.columns import words
@@ -117,6 +119,18 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of 2 to 5 words that occur 100 times."""
+    return collocations(read_table(spark, tables), top=2000, min_count=100, max_words=5)
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    packed = pieces_of(pack_documents(read_table(spark, tables), capacity=2048, end_id=1))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of the ``doc_id`` puts a row in a fold; never without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

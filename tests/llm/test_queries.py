@@ -19,8 +19,21 @@ from tests.helpers import assert_same_rows, tuples
 from tests.llm import corpus
 
 TABLES = ("documents", "embeddings", "labels")
-DEFINED = ("line_dedup", "substring_dedup", "ngram_jaccard_join", "embedding_dedup")
-OTHERS = ("source_mix", "sampled_pieces", "quality_scores", "language_id", "secret_scan")
+DEFINED = (
+    "line_dedup",
+    "substring_dedup",
+    "ngram_jaccard_join",
+    "embedding_dedup",
+    "phrase_collocations",
+)
+OTHERS = (
+    "source_mix",
+    "sampled_pieces",
+    "quality_scores",
+    "language_id",
+    "secret_scan",
+    "packed_sequences",
+)
 
 
 def fingerprints(spark, tables):
