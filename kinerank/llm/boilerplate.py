@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from kinerank.functions.evaluation import with_computed
 from kinerank.functions.names import free_name
-from kinerank.llm.support.columns import WHITE_SPACE, digest
+from kinerank.llm.support.columns import WHITE_SPACE, digest, words
 from kinerank.operators.skew import skew_safe_join
 from kinerank.scratch import materialize_sized
 
+# A page's vote is a whole number, so that the sums do not depend on their order.
+_FULL_VOTE = 1 << 20
+# A page is known by the least hashes of its runs of words, and is a copy if it shares most of them.
+_SHINGLE_WORDS, _SAMPLED_SHINGLES, _COPIED_SHARE = 5, 24, 5 / 8
+
 
 def host_of(url: Column | str) -> Column:
     """The host of a URL in lower case; null if it has none."""
@@ -32,20 +37,20 @@ def drop_boilerplate(
     ``n_dropped``.
 
     A page that its host holds many times looks like boilerplate in every line. With
-    ``count_copies`` off, a host's equal texts count as one page, so such a page keeps its content
-    for a later step that removes copies.
-
-    Every row is a page and is returned, a repeated one too. A null text has no lines and stays
-    null; a page of boilerplate alone becomes empty. The pages without a host form one site.
+    ``count_copies`` off, exact and near copies count as one page between them, so they keep their
+    content for a later step that removes copies. A page that has five eighths of its five-word runs
+    in common with ``n`` of its host's pages then counts as ``1 / n``. The same holds for a page that
+    is so much template, whose lines go only if they are also frequent on fuller pages.
+
+    Every row is a page and is returned, a repeated one too, and a text of any length is read whole.
+    A null text has no lines and stays null; a page of boilerplate alone becomes empty. The pages
+    without a host form one site. A line exactly at the ratio stays. Other columns are kept, but any
+    with the name of a result is replaced. An empty table stays empty.
     """
-    sited = pages.select(
-        digest(host).alias("site"),
-        digest(host, "text").alias("page"),
-        F.transform(_lines(), _line_key).alias("lines"),
-    )
+    sited = pages.select(*_keys(host))
     occurrences = sited.select("site", "page", F.posexplode_outer("lines").alias("place", "line"))
-    counted = sited if count_copies else sited.distinct()
-    boilerplate = materialize_sized(_frequent_lines(counted, max_ratio, min_pages))
+    voters = sited.withColumn("vote", F.lit(_FULL_VOTE)) if count_copies else _voters(pages, host)
+    boilerplate = materialize_sized(_frequent_lines(voters, max_ratio, min_pages))
     page, places, lines = (free_name(name, pages) for name in ("page", "places", "lines"))
     marked = (
         skew_safe_join(occurrences, boilerplate, ["site", "line"])
@@ -65,16 +70,49 @@ def drop_boilerplate(
     return with_computed(joined, **{lines: _lines()}).withColumns(results).drop(page, places, lines)
 
 
-def _frequent_lines(sited: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    totals = sited.groupBy("site").agg(F.count("*").alias("site_pages"))
+def _keys(host: Column | str) -> list[Column]:
+    return [
+        digest(host).alias("site"),
+        digest(host, "text").alias("page"),
+        F.transform(_lines(), _line_key).alias("lines"),
+    ]
+
+
+def _voters(pages: DataFrame, host: Column | str) -> DataFrame:
+    """Each host's distinct pages, with one ``vote`` shared among the near copies of a text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
+    sampled = with_computed(
+        pages.select(*_keys(host), "text"),
+        words=F.transform(words("text"), lambda word: F.xxhash64(word)),
+        sample=F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SAMPLED_SHINGLES),
+    )
+    distinct = materialize_sized(sampled.drop("text", "words").dropDuplicates(["page"]))
+    held = distinct.select(
+        "page",
+        F.ceil(F.array_size("sample") * _COPIED_SHARE).cast("int").alias("needed"),
+        F.explode(F.transform("sample", lambda run: F.xxhash64("site", run))).alias("shingle"),
+    )
+    holders = held.groupBy("shingle").count().where("count > 1")
+    families = (
+        skew_safe_join(held, holders, ["shingle"])
+        .groupBy("page", "needed")
+        .agg(F.expr("get(sort_array(collect_list(count), false), needed - 1) AS family_size"))
+    )
+    vote = F.expr(f"{_FULL_VOTE} DIV coalesce(family_size, 1) AS vote")
+    return distinct.join(families, "page", "left").select("site", "lines", vote)
+
+
+def _frequent_lines(voters: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    totals = voters.groupBy("site").agg(F.sum("vote").alias("site_votes"))
     repeated = (
-        sited.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+        voters.select("site", "vote", F.explode(F.array_distinct("lines")).alias("line"))
         .where(F.col("line") != _line_key(F.lit("")))
         .groupBy("site", "line")
-        .agg(F.count("*").alias("line_pages"))
-        .where(F.col("line_pages") >= min_pages)
+        .agg(F.sum("vote").alias("line_votes"))
+        .where(F.col("line_votes") >= min_pages * _FULL_VOTE)
     )
-    ratio = F.col("line_pages") / F.col("site_pages")
+    ratio = F.col("line_votes") / F.col("site_votes")
     frequent = skew_safe_join(repeated, totals, ["site"]).where(ratio > max_ratio)
     return frequent.select("site", "line")
 

@@ -1,7 +1,10 @@
-"""Line dedup on pages whose outcome can be worked out by hand."""
+"""Line dedup on pages that can be worked out by hand, and against counting in plain Python."""
 
+import random
 from collections import Counter
 
+import pytest
+
 from kinerank.llm.boilerplate import drop_boilerplate, host_of
 from kinerank.tasks import small_table
 from tests.helpers import tuples
@@ -49,3 +52,33 @@ def test_a_very_long_page_of_boilerplate(spark):
     rows = [(n, f"{shared}\nown {n}", None, "site") for n in range(3)]
     cleaned = drop_boilerplate(small_table(spark, rows, corpus.DOCUMENTS))
     assert tuples(cleaned, "text", "n_dropped") == [(f"own {n}", 50_000) for n in range(3)]
+
+
+def test_the_kept_lines_equal_brute_force(spark):
+    rng = random.Random(0)
+    lines = ["", " ", *(f"{space}line {n}" for n in range(40) for space in ("", "\t"))]
+    texts = ["\n".join(rng.choices(lines, range(len(lines), 0, -1), k=5)) for _ in range(400)]
+    pages = [(text, rng.choice(["a", "a", "b", None])) for text in texts]
+    totals = Counter(host for _, host in pages)
+    holders = Counter(
+        (host, line) for text, host in pages for line in set(map(str.strip, text.split("\n"))) if line
+    )
+
+    def cleaned(text, host):
+        counts = ((line, holders[host, line.strip()]) for line in text.split("\n"))
+        return "\n".join(line for line, n in counts if n < 12 or n / totals[host] <= 0.1)
+
+    rows = [(doc_id, text, None, host) for doc_id, (text, host) in enumerate(pages)]
+    found = drop_boilerplate(small_table(spark, rows, corpus.DOCUMENTS), "source", 0.1, 12)
+    assert tuples(found, "doc_id", "text") == [(n, cleaned(*page)) for n, page in enumerate(pages)]
+
+
+@pytest.mark.parametrize("n_edits", [0, 1, 3])
+def test_near_copies_that_are_a_third_of_a_site_lose_only_its_boilerplate(spark, n_edits):
+    rng = random.Random(1)
+    original = corpus.prose(rng, 150)
+    texts = [f"{corpus.edited(rng, original, n_edits)}\nviewed {n} times" for n in range(300)]
+    texts += [" ".join(corpus.split(corpus.prose(rng, 100))) for _ in range(600)]
+    rows = [(n, f"home about contact\n{text}", None, "site") for n, text in enumerate(texts)]
+    cleaned = drop_boilerplate(small_table(spark, rows, corpus.DOCUMENTS), count_copies=False)
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(texts))
