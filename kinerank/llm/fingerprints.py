@@ -35,9 +35,6 @@ N_SUBSETS = 48
 DECAY = 0.18
 """Subset ``k`` keeps a random share of ``exp(-DECAY * k)`` of the lexicon."""
 
-MIN_COVERAGE = 0.1
-"""A text with a smaller share of its terms in the lexicon is signed by all its terms."""
-
 _SHINGLE_TERMS = 5
 # A term's code is an odd hash of this many bits, and the bounds of the subsets are even.
 _CODE_BITS = 62
@@ -78,13 +75,17 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add as ``result`` an array with one signature of the ``text`` for each subset of the lexicon.
 
-    A signature is null if the text has no term of its subset. A text with less than
-    ``MIN_COVERAGE`` of its terms in the lexicon is signed by the same subsets of all its terms. One
-    without any term gets its hash as its first signature, so that it resembles only its copies. A
-    null text counts as empty. Every row is returned, and equal texts have equal fingerprints.
+    A signature is null if the text has no term of its subset, and terms outside the lexicon never
+    change one. A text without any lexicon term has none of these signatures. It gets as many more,
+    in positions of their own, from the same subsets of all its terms. If it has no term at all, the
+    first of them is its hash, so that it resembles only its copies.
+
+    A text of any length is read whole, and a null one counts as empty. Every row is returned, and
+    equal texts have equal fingerprints. Other columns are kept, but one named as ``result`` is
+    replaced. An empty table stays empty, and has an empty lexicon.
     """
-    names = ("table", "terms", "codes", "ranks")
-    table, terms, codes, ranks = (free_name(name, documents) for name in names)
+    names = ("table", "terms", "known", "codes", "ranks")
+    table, terms, known, codes, ranks = (free_name(name, documents) for name in names)
     whole, n_slots = F.coalesce(text, F.lit("")), lexicon.count() // 2 + 1
     bounds = sorted(bound for subset in _subsets() for bound in subset)
     subsets = F.lit([[bounds.index(bound) for bound in subset] for subset in _subsets()])
@@ -100,14 +101,15 @@ def with_fingerprints(
     coded = (
         with_computed(documents, **{terms: _terms(whole)})
         .withColumn(table, _hash_table(lexicon, n_slots))
-        .withColumn(codes, F.array_compact(F.transform(terms, code)))
+        .withColumn(known, F.array_compact(F.transform(terms, code)))
         .drop(table)
     )
-    is_covered = F.array_size(codes) >= F.array_size(terms) * MIN_COVERAGE
-    in_order = F.sort_array(F.when(is_covered, F.col(codes)).otherwise(F.transform(terms, _code)))
-    signatures = F.transform(subsets, signature)
-    steps = {codes: in_order, ranks: _ranks(bounds, codes), result: signatures}
-    return with_computed(with_computed(coded, **{codes: codes}), **steps).drop(terms, codes, ranks)
+    is_covered = F.array_size(known) > 0
+    in_order = F.sort_array(F.when(is_covered, F.col(known)).otherwise(F.transform(terms, _code)))
+    skipped = F.array_repeat(F.lit(None), F.when(is_covered, 0).otherwise(N_SUBSETS))
+    signatures = F.concat(skipped, F.transform(subsets, signature))
+    steps = {known: known, codes: in_order, ranks: _ranks(bounds, codes), result: signatures}
+    return with_computed(coded, **steps).drop(terms, known, codes, ranks)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -120,7 +122,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """
     agree = F.zip_with(first, second, lambda ours, theirs: ours == theirs)
     n_matches = F.array_size(F.filter(agree, lambda matches: matches))
-    return F.when(F.get(first, 0) == F.get(second, 0), 1.0).otherwise(1 - (1 - DECAY) ** n_matches)
+    return F.when(F.equal_null(first, second), 1.0).otherwise(1 - (1 - DECAY) ** n_matches)
 
 
 def as_text(fingerprint: Column | str) -> Column:

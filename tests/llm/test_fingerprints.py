@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from kinerank.llm import fingerprints
 from kinerank.llm.fingerprints import fit_lexicon, likeness, with_fingerprints
 from kinerank.tasks import small_table
 from tests.helpers import tuples
@@ -91,11 +92,31 @@ def test_a_text_whose_copies_are_a_third_of_the_rows_is_still_recognised(spark,
     assert min(found[0], *found[3:]) > 0.7 and found[1] > 0.3 > found[2]
 
 
-def test_texts_with_hardly_a_lexicon_term_are_compared_by_all_terms(spark, lexicon):
-    words, known = [f"unheard{n}" for n in range(400)], tuples(lexicon, "term")[0][0]
-    versions = (words[:200], words[1:201], [*words[:199], known], words[200:])
-    one_changed, one_known, unrelated = likenesses(spark, lexicon, *map(" ".join, versions))
-    assert 0.8 < one_changed < 1 and 0.8 < one_known < 1 and unrelated == 0
+def test_texts_without_a_lexicon_term_are_compared_by_all_terms(spark, lexicon):
+    words = [f"unheard{n}" for n in range(400)]
+    versions = (words[:200], words[1:201], words[200:])
+    one_changed, unrelated = likenesses(spark, lexicon, *map(" ".join, versions))
+    assert 0.8 < one_changed < 1 and unrelated == 0
+
+
+def test_no_number_of_terms_outside_the_lexicon_changes_a_signature(spark, lexicon):
+    known = [term for (term,) in tuples(lexicon, "term")[:20]]
+    versions = [known + [f"unheard{n}" for n in range(size)] for size in (0, 180, 181, 5_000)]
+    assert likenesses(spark, lexicon, *map(" ".join, versions)) == [1, 1, 1]
+
+
+def test_signatures_are_equal_exactly_where_the_subsets_of_terms_are(spark, lexicon, texts):
+    hashes = lexicon.select("term", F.xxhash64("term")).collect()
+    codes = {term: hashed % 2**64 >> 2 | 1 for term, hashed in hashes}
+    rng = random.Random(2)
+    versions = [corpus.edited(rng, text, n) for text in texts[:6] for n in (0, 1, 5, 40)]
+    signed = sorted(with_fingerprints(corpus.documents_of(spark, versions), lexicon).collect())
+    for k, (low, high) in enumerate(fingerprints._subsets()):
+        terms = (re.findall(r"\w+", text) for text in versions)
+        subsets = [frozenset(t for t in own if low < codes.get(t, -1) < high) for own in terms]
+        signatures = [row.fingerprint[k] for row in signed]
+        assert [signature is None for signature in signatures] == [not own for own in subsets]
+        assert len(set(zip(subsets, signatures))) == len(set(subsets)) == len(set(signatures))
 
 
 def test_texts_without_terms_resemble_only_their_copies(spark, lexicon):
