@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,11 @@ UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
 _BUCKET_BITS = 18
-# A training document is represented by this many n-grams, drawn from all of its text.
-_EXAMPLE_NGRAMS = 512
 _CALIBRATION_SHARE = 0.2
-_BATCH = 64
+# A step learns from this many documents, and from this many random strings as the background.
+_BATCH, _NOISE = 48, 16
+# The steps take turns in how many n-grams of a document they average, to teach short texts as well.
+_DRAWS = (8, 16, 32, 64, 128)
 
 
 @dataclass(frozen=True)
@@ -47,12 +50,15 @@ class LanguageModel:
     sharpness: float = 1.0
     half_trust_ngrams: float = 0.0
 
-    def predict(self, documents: DataFrame, min_score: float = 0.6) -> DataFrame:
-        """Add ``lang_pred``, its probability ``score``, and ``rejected`` if under ``min_score``.
+    def predict(
+        self, documents: DataFrame, min_score: float = 0.6, score: str = "score"
+    ) -> DataFrame:
+        """Add ``lang_pred``, its probability as ``score``, and ``rejected`` if under ``min_score``.
 
         Only the ``text`` is read, and all of it. A text that is null or has no letter is ``und``
         with a score of 0, and is rejected; so is every text if nothing was learned. Of equally
-        likely languages the first by name wins. Every row is returned.
+        likely languages the first by name wins. Every row is returned, and none for an empty table.
+        Other columns are kept, but any with the name of a result is replaced.
         """
         names = np.array([*self.languages, UNDETERMINED])
 
@@ -64,7 +70,8 @@ class LanguageModel:
             scores = chances[np.arange(len(best)), best]
             return names[best], scores, (scores < min_score) | (best == len(self.languages))
 
-        return with_text_results(documents, run, "lang_pred string, score double, rejected boolean")
+        schema = f"lang_pred string, {score} double, rejected boolean"
+        return with_text_results(documents, run, schema)
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's raw class scores, and its number of n-grams."""
@@ -95,21 +102,28 @@ def train_language_model(
     The sample is drawn by a hash of the text, in equal parts from each language, and holds a
     repeated text once. A fifth of it calibrates the scores. Rows without a language or a letter
     teach nothing. The model depends on the rows and the ``seed`` alone.
+
+    Each time that a step visits a document, it averages n-grams drawn afresh from its whole text.
+    The tasks make these draws, so what is fetched grows with the ``steps`` and not with the texts.
     """
     sample = _balanced_sample(documents, max_documents, seed)
-    examples = with_text_results(sample, _examples, "ngrams array<int>, has_letter boolean")
-    fetched = examples.where("has_letter").select("lang", "draw", "calibrates", "ngrams").toArrow()
-    languages = tuple(sorted(pc.unique(fetched["lang"]).to_pylist()))
+    # A language with very few documents may have none outside the calibration part.
+    untaught = sample.groupBy("lang").agg(F.min("calibrates").alias("untaught"))
+    teaching = sample.join(untaught, "lang").where("untaught OR NOT calibrates")
+    n_visits = ceil(steps * _BATCH / len(_DRAWS) / max(teaching.count(), 1))
+    draw = partial(_draw_ngrams, n_draws=n_visits * sum(_DRAWS))
+    schema, seeds = "ngrams array<int>, has_letter boolean", F.xxhash64(F.lit(seed), "text")
+    drawn = with_text_results(teaching, draw, schema, seeds).where("has_letter")
+    lessons = _in_order(drawn.select("lang", "draw", "ngrams").toArrow())
+    languages = tuple(sorted(pc.unique(lessons["lang"]).to_pylist()))
     if not languages:
         return LanguageModel((), np.zeros((0, 1 << _BUCKET_BITS)), np.zeros((0, 1)))
 
-    # A language with very few documents may have none outside the calibration part.
-    taught = pc.unique(fetched["lang"].filter(pc.invert(fetched["calibrates"])))
-    lessons = _in_order(fetched.filter(~pc.field("calibrates") | ~pc.field("lang").isin(taught)))
     # More dimensions than classes add nothing to a linear model.
     shape = min(dimensions, len(languages) + 1), len(languages) + 1
     ngrams, classes = to_matrix(lessons["ngrams"].combine_chunks()), _classes(lessons, languages)
-    model = LanguageModel(languages, *_descend(ngrams, classes, shape, steps, seed))
+    visits = ngrams.reshape(-1, sum(_DRAWS)), classes.repeat(n_visits)
+    model = LanguageModel(languages, *_descend(*visits, shape, steps, seed))
     return _calibrate(model, sample.where("calibrates"))
 
 
@@ -117,15 +131,17 @@ def _balanced_sample(documents: DataFrame, max_documents: int, seed: int) -> Dat
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", "text")
     counts = materialize_sized(labelled.groupBy("lang").count())
     per_language = max_documents / max(counts.count(), 1)
-    drawn = (
+    drawn = materialize_sized(
         skew_safe_join(labelled, counts, ["lang"])
         .withColumn("draw", uniform(F.lit(seed), "text") * F.col("count"))
-        .where(F.col("draw") < per_language)
+        .where((F.col("draw") < per_language) & F.col("text").rlike(r"\p{L}"))
         .dropDuplicates(["lang", "draw"])
+        .withColumn("calibrates", uniform("text", F.lit(seed)) < _CALIBRATION_SHARE)
+        .drop("count")
     )
-    calibrates = uniform("text", F.lit(seed)) < _CALIBRATION_SHARE
-    sample = drawn.orderBy("draw", "lang").limit(max_documents)
-    return materialize_sized(sample.select("lang", "draw", "text", calibrates.alias("calibrates")))
+    # Only the keys pass through the one task that applies the limit, which also bounds their size.
+    chosen = drawn.select("lang", "draw").orderBy("draw", "lang").limit(max_documents)
+    return drawn.join(F.broadcast(materialize_sized(chosen)), ["lang", "draw"], "left_semi")
 
 
 def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,46 +166,48 @@ def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.ravel()[chosen].astype(np.intp), by_word
 
 
-def _examples(texts: pa.Array) -> Sequence:
-    """Draw n-grams uniformly from each text, and say whether it has any."""
+def _draw_ngrams(texts: pa.Array, seeds: pa.Array, n_draws: int) -> Sequence:
+    """Draw n-grams independently and uniformly from all of each text, and say if it has any."""
     words = Words(texts)
     buckets, by_word = _ngrams(words.vocabulary)
     running = arrays.offsets_of(np.diff(by_word)[words.codes])
     bounds = running[words.offsets]
     filled = np.diff(bounds) > 0
-    fractions = (arrays.hash_pairs(np.arange(_EXAMPLE_NGRAMS, dtype=np.uint64), 1) >> 32) / 2**32
-    chosen = bounds[:-1][filled, None] + (np.diff(bounds)[filled, None] * fractions).astype(int)
+    keys = seeds.to_numpy().view(np.uint64)[filled, None]
+    randoms = arrays.hash_pairs(keys, np.arange(n_draws, dtype=np.uint64)).view(np.int64)
+    chosen = bounds[:-1][filled, None] + randoms % np.diff(bounds)[filled, None]
     word = np.searchsorted(running, chosen, "right") - 1
-    examples = np.zeros((len(texts), _EXAMPLE_NGRAMS), np.int32)
-    examples[filled] = buckets[by_word[words.codes[word]] + chosen - running[word]]
-    return to_arrays(examples), filled
+    drawn = np.zeros((len(texts), n_draws), np.int32)
+    drawn[filled] = buckets[by_word[words.codes[word]] + chosen - running[word]]
+    return to_arrays(drawn), filled
 
 
 def _descend(
-    ngrams: np.ndarray, classes: np.ndarray, shape: tuple[int, int], steps: int, seed: int
+    visits: np.ndarray, classes: np.ndarray, shape: tuple[int, int], steps: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross-entropy, at a rate that falls to zero.
 
-    Each step averages a different number of n-grams per document, to teach short texts as well.
+    A row of ``visits`` has a document's n-grams for one step of each length in ``_DRAWS``.
     """
     generator = np.random.default_rng(seed % 2**64)
     embeddings = np.zeros((shape[0], 1 << _BUCKET_BITS))
     weights = np.linalg.qr(generator.normal(size=shape[::-1]))[0].T
-    for rate in np.linspace(1, 0, steps, endpoint=False):
-        length = 2 ** generator.integers(3, 8)
-        rows = generator.integers(len(ngrams), size=(_BATCH, 1))
-        batch = ngrams[rows, generator.integers(ngrams.shape[1], size=(_BATCH, length))]
-        truth = classes[rows[:, 0]]
-        noise = slice(_BATCH // 4)
-        batch[noise] = generator.integers(embeddings.shape[1], size=batch[noise].shape)
-        truth[noise] = shape[1] - 1
+    by_length = np.split(visits, np.cumsum(_DRAWS)[:-1], axis=1)
+    n_turns = ceil(steps / len(_DRAWS))
+    orders = [np.resize(generator.permutation(len(visits)), (n_turns, _BATCH)) for _ in _DRAWS]
+    for step, rate in enumerate(np.linspace(1, 0, steps, endpoint=False)):
+        turn, kind = divmod(step, len(_DRAWS))
+        rows, length = orders[kind][turn], _DRAWS[kind]
+        noise = generator.integers(embeddings.shape[1], size=(_NOISE, length))
+        batch = np.concatenate([by_length[kind][rows], noise])
+        truth = np.append(classes[rows], [shape[1] - 1] * _NOISE)
 
         averages = embeddings[:, batch].mean(axis=2)
         errors = _softmax(averages.T @ weights)
-        errors[np.arange(_BATCH), truth] -= 1
+        errors[np.arange(len(batch)), truth] -= 1
         for coordinates, gradients in zip(embeddings, weights @ errors.T):
             np.add.at(coordinates, batch.ravel(), (-rate * gradients / length).repeat(length))
-        weights -= rate * averages @ errors / _BATCH
+        weights -= rate * averages @ errors / len(batch)
     return embeddings.astype(np.float32), weights
 
 

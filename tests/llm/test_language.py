@@ -1,11 +1,14 @@
 """Language identification by held-out accuracy and calibration."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from kinerank.llm.language import train_language_model
+from kinerank.llm.language import LanguageModel, train_language_model
+from kinerank.llm.support.arrays import hash_pairs
 from kinerank.tasks import small_table
 from tests.helpers import tuples
 from tests.llm import corpus
@@ -60,3 +63,41 @@ def test_learning_from_no_language_or_from_one_document(spark, lang, expected):
     documents = small_table(spark, [(1, "kata nira", lang, None)], corpus.DOCUMENTS)
     predicted = train_language_model(documents, steps=100).predict(documents)
     assert tuples(predicted, "lang_pred", "rejected") == [(expected, lang is None)]
+
+
+def buckets_of(text):
+    """Every run of up to four characters of a word and the spaces around it, hashed."""
+    buckets = []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        for size in range(1, 5):
+            for at in range(len(word) + 3 - size):
+                hashed, ngram = np.zeros(1, np.uint64), f" {word} "[at : at + size]
+                for character in ngram:
+                    hashed = hash_pairs(hashed, ord(character))
+                buckets += [int(hashed[0]) >> 46] * (ngram != " ")
+    return buckets
+
+
+def test_the_scores_equal_a_plain_average_of_embeddings(model):
+    rng = random.Random(3)
+    texts = [corpus.prose(rng, 20, lang) for lang in corpus.SYLLABLES] + ["É-a 4b's"]
+    expected = [model.embeddings[:, buckets_of(text)].mean(axis=1) @ model.weights for text in texts]
+    assert model.logits(pa.array(texts))[0] == pytest.approx(np.array(expected), abs=1e-4)
+
+
+def test_every_word_of_a_long_text_teaches(spark):
+    rng = random.Random(4)
+    words = {
+        lang: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(1_500)]
+        for lang in ("first", "second")
+    }
+    rows = [(None, " ".join(own), lang, None) for lang, own in words.items()]
+    model = train_language_model(small_table(spark, rows, corpus.DOCUMENTS))
+    for number, own in enumerate(words.values()):
+        assert (model.logits(pa.array(own))[0][:, :2].argmax(axis=1) == number).mean() > 0.95
+
+
+def test_of_equally_likely_languages_the_first_wins(spark):
+    undecided = LanguageModel(("aa", "bb"), np.zeros((1, 1 << 18)), np.ones((1, 3)))
+    named = undecided.predict(corpus.documents_of(spark, ["word"]), score="chance")
+    assert tuples(named, "lang_pred", "chance") == [("aa", pytest.approx(1 / 3))]
