@@ -11,6 +11,7 @@ import base64
 import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,6 +59,8 @@ _SEPARATORS = re.compile(r"[-_/+=]")
 _LABEL_REACH = 16
 # Below this length, rare words can tokenize nearly as badly as random letters.
 _WORD_LENGTH = 24
+# The shortest groups in which a key is written.
+_GROUP_LENGTH = 4
 # A string of so few different characters is a pattern, however badly it tokenizes.
 _PATTERN_CHARACTERS = 3
 # Merging takes quadratic time, so a very long string is tokenized in stretches of this length.
@@ -78,7 +81,8 @@ class Scanner:
     A string is a run of at least ``min_length`` characters of the Base64 alphabets. It is random if
     it has fewer than ``max_ratio`` characters per token, once digests are set aside. A string that
     is spelled like a name is random if one of its words is; under 24 characters, that takes fewer
-    than ``max_word_ratio`` characters per token as well.
+    than ``max_word_ratio`` characters per token as well. Keys are often written in groups of one
+    length, so a name's consecutive words of equal length are also judged as one.
     """
 
     def __init__(
@@ -126,7 +130,8 @@ class Scanner:
             return False
         parts = _SEPARATORS.split(rest)
         if all(map(_NAME_PART.fullmatch, parts)):
-            return any(map(self._is_random_word, parts))
+            joined = ("".join(run) for size, run in groupby(parts, len) if size >= _GROUP_LENGTH)
+            return any(map(self._is_random_word, {*parts, *joined}))
         return self.characters_per_token(rest) < self.max_ratio
 
     def _is_random_word(self, word: str) -> bool:
@@ -146,7 +151,9 @@ def with_secrets(documents: DataFrame, **options) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each finding in the whole ``text``.
 
     ``options`` go to ``Scanner``. Findings of different kinds can overlap, and an assignment
-    includes its name. A null or empty text has none. Every row is returned, a repeated one too.
+    includes its name. A text may have any length, and a null or empty one has no finding. Every row
+    is returned, a repeated one too, and none for an empty table. Other columns are kept, but one
+    named ``secrets`` is replaced.
     """
     scanner = Scanner(**options)
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import re
 import string
 import uuid
 
@@ -72,6 +73,35 @@ def test_short_keys_and_keys_in_one_case_are_found(scanner, prefix, alphabet, le
     assert sum(("random", key) in found(scanner, f"use {key}, then") for key in keys) >= least
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("n_groups, size", [(4, 8), (5, 5), (6, 4)])
+def test_keys_in_dashed_groups_are_found(scanner, alphabet, n_groups, size):
+    rng = random.Random(0)
+    groups = (("".join(rng.choices(alphabet, k=size)) for _ in range(n_groups)) for _ in range(200))
+    keys = list(map("-".join, groups))
+    assert sum(("random", key) in found(scanner, f"use {key}, then") for key in keys) >= 165
+    assert found(scanner, "read-only-file-name MAKE_THIS_WORK_FAST 4111-1111-2222-3333") == []
+
+
+def test_the_known_forms_equal_a_plain_search(scanner):
+    names = "password|passwd|secret|token|api_?key"
+    forms = {
+        "assign": (rf"""(?i)(?:{names})["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+        "access": (r"(AKIA[A-Z0-9]+)", 18),
+        "hex": (r"([0-9a-f]+)", 16),
+    }
+    rng, parts = random.Random(2), [*"  :='\"_.-", "Token=", "apikey", "AKIA", "0123456", "abcdef"]
+    for text in ("".join(rng.choices(parts, k=40)) for _ in range(3_000)):
+        expected = [
+            (kind, *match.span())
+            for kind, (pattern, least) in forms.items()
+            for match in re.finditer(pattern, text)
+            if len(match[1]) >= least
+        ]
+        known = [span for span in scanner.scan(text) if span.kind != "random"]
+        assert known == sorted(expected, key=lambda span: span[1])
+
+
 def test_long_words_numbers_and_timestamps_are_not_random(scanner):
     words = "internationalization ACKNOWLEDGEMENTS Donaudampfschifffahrtsgesellschaft"
     assert found(scanner, f"{words} 739184620573 2024-01-02T03:04:05Z 20240102T030405Z") == []
