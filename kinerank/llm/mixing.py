@@ -80,9 +80,16 @@ class Mixture:
         columns = ("doc_id", "size", "source_size", "target", "taken", "source")
         return rows.fillna(0, "taken").select(*columns)
 
-    def blocks(self) -> DataFrame:
-        """The training data: ``shard``, ``slot``, ``source``, ``tokens`` and their ``doc_ids``."""
-        contents = {"tokens": F.flatten("pieces.tokens"), "doc_ids": F.col("pieces.doc_id")}
+    def blocks(self, pad: object = None) -> DataFrame:
+        """The training data: ``shard``, ``slot``, ``source``, ``tokens`` and their ``doc_ids``.
+
+        With a ``pad`` token, the short blocks that end a source's epochs are filled up with it.
+        """
+        tokens = F.flatten("pieces.tokens")
+        if pad is not None:
+            filling = F.array_repeat(F.lit(pad), self.block_tokens - F.array_size(tokens))
+            tokens = F.concat(tokens, filling)
+        contents = {"tokens": tokens, "doc_ids": F.col("pieces.doc_id")}
         return self._filled_slots().withColumns(contents).drop("pieces")
 
     def texts(self) -> DataFrame:
@@ -149,7 +156,9 @@ def mix_sources(
     ``shard_blocks`` blocks. The result depends on the rows and the ``seed`` alone.
 
     A null source is a source of its own. One without a positive weight gives nothing, nor does a
-    null or empty text. Every row is a document, whether its ``doc_id`` is null or repeated.
+    null or empty text. Every row is a document, whether its ``doc_id`` is null or repeated. A long
+    text runs over as many blocks as it needs. Other columns, of any name, reappear only in
+    ``texts``. An empty table gives an empty mix.
     """
     if min(block_tokens, shard_blocks) < 1 or min(share, max_epochs) < 0:
         raise ValueError("Blocks and shards cannot be empty, nor the share and epochs negative.")

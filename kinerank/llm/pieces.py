@@ -41,7 +41,8 @@ def encode(
 
     Texts are not normalised, and the names of special tokens in them are ordinary text. A null text
     has null pieces and an empty text none. Null keys count as one key, and repeated rows get equal
-    pieces. Every row is returned.
+    pieces. A text of any length is encoded whole. Every row is returned, and none for an empty
+    table. Other columns are kept, but any with the name of a result is replaced.
     """
     vocabulary = Vocabulary(vocabulary_file(model))
 

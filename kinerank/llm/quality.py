@@ -48,7 +48,10 @@ _PAUSES = ",;:'\"()-、，"
 
 
 def with_quality_features(documents: DataFrame) -> DataFrame:
-    """Add ``features``: the ``FEATURES`` of the whole ``text``, all 0 if it is null or empty."""
+    """Add ``features``: the ``FEATURES`` of the whole ``text``, all 0 if it is null or empty.
+
+    A text may have any length. Every row is returned, and a column of that name is replaced.
+    """
     return with_text_results(
         documents, lambda texts: [to_arrays(measure(texts))], "features array<float>"
     )
@@ -70,13 +73,18 @@ def train_quality_model(
     return fit_additive_model(rows, sample["label"].to_numpy(), **boosting)
 
 
-def with_quality_scores(measured: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add to every row ``score``, the probability of label 1; equal texts get equal scores."""
+def with_quality_scores(
+    measured: DataFrame, model: AdditiveModel, score: str = "score"
+) -> DataFrame:
+    """Add as ``score`` the probability of label 1; equal texts get equal scores.
+
+    Every row is returned, and none for an empty table. A column named as ``score`` is replaced.
+    """
 
     def run(features: pa.Array) -> Iterator[Sequence]:
         yield [model.probabilities(_matrix(features))]
 
-    return with_results(measured, run, "score double", F.col("features"))
+    return with_results(measured, run, f"{score} double", F.col("features"))
 
 
 def measure(texts: pa.Array) -> np.ndarray:

@@ -40,7 +40,9 @@ def remove_repeats(
 
     Every row is returned. A null, empty or short text stays as it is. Rows without a ``doc_id``
     come last, and rows that share one are put in some order, so of a repeated row one keeps its
-    words. Windows are told apart by 64-bit keys among a few million others.
+    words. A text of any length is read whole, and windows are told apart by 64-bit keys among a few
+    million others. Other columns are kept, but any with the name of a result is replaced. An empty
+    table stays empty.
     """
     if window < 1 or first_level < 1:
         raise ValueError("Windows must have at least one word.")

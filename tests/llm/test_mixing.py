@@ -70,6 +70,28 @@ def test_the_shards_hold_whole_blocks_of_the_words_taken(mixture, usage):
     assert len({(block.shard, block.slot) for block in blocks}) == len(blocks)
 
 
+def test_padded_blocks_all_have_one_length(mixture):
+    blocks = mixture.blocks(pad="<pad>").collect()
+    assert {len(block.tokens) for block in blocks} == {16}
+    assert sum(16 - block.tokens.count("<pad>") for block in blocks) == sum(TARGETS.values())
+
+
+def test_the_targets_equal_plain_resharing(spark):
+    rng = random.Random(1)
+    sizes = {f"s{n:02}": round(1.3 ** rng.randrange(30)) for n in range(40)}
+    open_weights, targets = {source: n % 3 + 1 for n, source in enumerate(sizes)}, {}
+    while open_weights:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(open_weights.values())
+        full = [name for name, weight in open_weights.items() if weight * level > 3 * sizes[name]]
+        for source in full or list(open_weights):
+            targets[source] = min(open_weights.pop(source) * level, 3 * sizes[source])
+    rows = [(None, "word " * size, None, source) for source, size in sizes.items()]
+    documents = small_table(spark, rows, corpus.DOCUMENTS)
+    found = mix_sources(documents, cycling_weights(documents), **SHAPE).usage().collect()
+    assert {row.source: row.target for row in found} == pytest.approx(targets)
+    assert {row.source: row.taken for row in found} == pytest.approx(targets, abs=0.5)
+
+
 def test_only_tokens_that_reach_a_block_count_as_taken(mixture, usage):
     lost = max(usage, key=lambda row: row.taken).doc_id
     without = replace(mixture, documents=mixture.documents.where(f"doc_id != {lost}"))

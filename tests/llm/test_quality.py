@@ -34,6 +34,18 @@ def test_pairs_learn_what_no_single_feature_can():
     assert ((paired.probabilities(unseen) > 0.5) == truth(unseen)).mean() > 0.95
 
 
+def test_the_probabilities_equal_a_plain_sum_of_lookups():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(6, size=(300, 4)).astype(float)
+    model = fit_additive_model(rows, (rows[:, 0] * rows[:, 1] > 6) * 1.0, 2)
+    for row, probability in zip(rows, model.probabilities(rows)):
+        log_odds = model.intercept
+        for term in model.terms:
+            bins = (sum(edges < row[i]) for i, edges in zip(term.features, term.edges))
+            log_odds += term.table[tuple(bins)]
+        assert probability == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_a_table_recovers_the_shape_of_its_feature():
     rng = np.random.default_rng(1)
     rows = rng.uniform(-2, 2, (20_000, 2))
