@@ -4,7 +4,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, and no other
-column. An empty table passes through every stage.
+column. An empty table passes through every stage, and every stage reads texts of any length whole.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language is in doubt, and fill in a missing ``lang``.
 
     The languages are learned from the documents that name theirs. Texts that are null or have no
-    letter are dropped, and so is every text if no document names a language.
+    letter are dropped, and so is every text if no document names a language. Repeated rows stay.
     """
     accepted = train_language_model(docs).predict(docs).where("NOT rejected")
     return _documents(accepted.withColumn("lang", F.coalesce("lang", "lang_pred")))
@@ -37,25 +37,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines. Every document stays, even if nothing is left.
 
-    Exact copies count once, or a much copied document would be emptied before the next stage could
-    keep one of them.
+    Exact and near copies count once, or a much copied document would be emptied before the next
+    stage could keep one of them. A null text stays null, and a null source is a source of its own.
     """
     return _documents(drop_boilerplate(docs, host="source", count_copies=False))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies, and a repeated row once."""
+    """Keep the smallest ``doc_id`` of each group of near copies, and a repeated row once.
+
+    A document without words or without an id is nobody's copy, and stays.
+    """
     return _documents(drop_near_duplicates(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rebalance the sources. A document comes up to three times, with the words that were drawn."""
+    """Rebalance the sources. A document comes up to three times, with the words that were drawn.
+
+    A null or empty text has no word to draw, and goes. A repeated row is another document.
+    """
     return _documents(mix_sources(docs, cycling_weights(docs)).texts())
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, and confirm that they decode to it."""
-    return pieces.encode(_documents(docs)).drop("text")
+    """Replace each text by sampled piece ids, and confirm that they decode to it.
+
+    Equal rows, such as a mix makes, are numbered by ``epoch`` from 0, and each gets its own sample.
+    A null text has null pieces, and an empty one none.
+    """
+    docs = _documents(docs)
+    epochs = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("epoch")
+    numbered = docs.groupBy(*docs.columns).count().select(*docs.columns, epochs)
+    return pieces.encode(numbered, key=F.struct("doc_id", "epoch")).drop("text")
 
 
 STAGES = [
