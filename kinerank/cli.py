@@ -16,8 +16,10 @@ from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.operators import files
 from kinerank.operators.baselines import available_conditions
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
+from kinerank.plans.analysis import MATRICES, analyze_measurements
 from kinerank.plans.batch import NoPatientsError, run_batch
 from kinerank.plans.cohort_report import cohort_report, result_values
+from kinerank.plans.export import FORMATS, export_matrices
 from kinerank.plans.ingest import ingest_folders, validated_files_in
 from kinerank.plans.output import BatchOutput
 from kinerank.plans.study import publish_study
@@ -63,9 +65,9 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
         n_waves=options.waves,
     )
     print("Hands by outcome:")
-    output.outcomes.read().groupBy("status").count().orderBy("status").show(truncate=False)
-    print(f"Rejected files, all listed in {output.rejected.path}:")
-    _preview(output.rejected.read())
+    output.outcomes().groupBy("status").count().orderBy("status").show(truncate=False)
+    print(f"Rejected files, all listed in {output.tables['rejected'].path}:")
+    _preview(output.rejected())
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -94,6 +96,16 @@ def _cohort(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Drew {charts.count()} charts.")
 
 
+def _matrices(spark: SparkSession, options: argparse.Namespace) -> None:
+    measurements = spark.read.parquet(options.measurements)
+    analysis = analyze_measurements(
+        measurements, _catalog(spark, options), baseline=options.baseline
+    )
+    names = options.value or list(MATRICES)
+    export_matrices(analysis, options.output, names, options.attribute, options.format)
+    print(f"Wrote {', '.join(names)} to {options.output}.")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     stream = STREAMS[options.name]
     job = stream.create(Tables(spark, options.tables), options.state)
@@ -177,6 +189,15 @@ def _parser() -> argparse.ArgumentParser:
     cohort.add_argument("output", help="the batch's output folder")
     cohort.add_argument("report", help="a new folder for the statistics, outliers and charts")
 
+    matrices = commands.add_parser("matrices", help="export results with a column per attribute")
+    matrices.set_defaults(command=_matrices)
+    matrices.add_argument("measurements", help="a measurement table, as ingest writes it")
+    matrices.add_argument("output", help="a new folder for the matrices")
+    matrices.add_argument("--value", action="append", choices=MATRICES, help="default: all")
+    matrices.add_argument("--attribute", action="append", help="the columns in order; default: all")
+    matrices.add_argument("--format", choices=FORMATS, default="csv")
+    matrices.add_argument("--baseline", default=DEFAULT_BASELINE, help="default: %(default)s")
+
     stream = commands.add_parser("stream", help="keep a table current from a landing folder")
     stream.set_defaults(command=_stream)
     stream.add_argument("name", choices=STREAMS)
@@ -196,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("tables", help="the folder that holds <table>.parquet")
     query.add_argument("--out", help="the folder for what the query writes itself")
 
-    for command in (batch, publish, ingest):
+    for command in (batch, publish, ingest, matrices):
         command.add_argument("--catalog", help="a Parquet table of the known attributes")
     for command in (conditions, stream, query):
         command.add_argument("--save", help="write all rows here as Parquet, in place of a preview")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
@@ -16,10 +16,15 @@ from kinerank.operators.tallies import tally
 INACCESSIBLE = "inaccessible"
 """The verdict on a listed file that could not be opened, which may be different next time."""
 
-
-def is_trial_file(file_name: Column) -> Column:
-    """Whether a name is that of a visible ``.csv`` file directly in a patient's folder."""
-    return file_name.endswith(".csv") & ~file_name.startswith(".") & ~file_name.contains("/")
+VERDICTS = (
+    "accepted",
+    "unreadable",
+    "missing_columns",
+    "malformed",
+    "bad_attributes",
+    INACCESSIBLE,
+)
+"""All that can be said of a trial file."""
 
 
 def validate_trials(files: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def validate_trials(files: DataFrame) -> DataFrame:
     file's own header and null where empty.
     """
     kept = [name for name in files.columns if name != "csv_text"]
-    wanted = is_trial_file(F.col("file_name"))
+    wanted = labels.is_trial_file(F.col("file_name"))
     header = F.get("table", 0)
     split = with_computed(
         files,
@@ -97,15 +102,26 @@ def file_measurements(validated: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def file_tallies(validated: DataFrame, catalog: Catalog) -> DataFrame:
-    """In one pass, the tallies of the accepted files and one empty tally of each rejected file."""
-    lines = F.inline_outer(F.when(F.col("verdict") == "accepted", F.col("lines")))
+    """In one pass, the tallies of all trial files, each with the index of its ``first_line``.
+
+    A file that is rejected or has no measurement gets one empty tally, without a first line.
+    """
+    named = F.filter("lines", lambda line: line.attribute_raw != "")
+    lines = F.posexplode_outer(F.when(F.col("verdict") == "accepted", named))
     values = (
-        validated.select(*TRIAL, "verdict", lines)
-        .where("attribute_raw != '' OR verdict NOT IN ('accepted', 'ignored')")
-        .withColumn("attribute", catalog.standard_name("attribute_raw"))
-        .withColumn("value", parse_number("value_raw"))
+        validated.where("verdict != 'ignored'")
+        .select(*TRIAL, "verdict", lines.alias("index", "line"))
+        .withColumn("attribute", catalog.standard_name("line.attribute_raw"))
+        .withColumn("value", parse_number("line.value_raw"))
     )
-    return tally(values, (*TRIAL, "verdict"), catalog)
+    return tally(values, (*TRIAL, "verdict"), catalog, F.min("index").alias("first_line"))
+
+
+def observe_verdicts(tallied: DataFrame, observation: Observation) -> DataFrame:
+    """Count the files of ``file_tallies`` by verdict while they pass, without a job of its own."""
+    opens_file = F.zeroifnull("first_line") == 0
+    counts = (F.count_if(opens_file & (F.col("verdict") == name)).alias(name) for name in VERDICTS)
+    return tallied.observe(observation, *counts)
 
 
 def ingest_summary(validated: DataFrame, patients: DataFrame) -> DataFrame:

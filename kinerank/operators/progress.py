@@ -12,7 +12,11 @@ def pending_patients(
     patients: DataFrame, processed: DataFrame, overwrite: bool = False
 ) -> DataFrame:
     """The rows of ``patients`` who were never processed; all of them when overwriting."""
-    return patients if overwrite else patients.join(processed, "patient_id", "left_anti")
+    if overwrite:
+        return patients
+    # An anti join would be pushed below a repartitioning that matches the buckets of a ledger.
+    done = processed.selectExpr("patient_id", "true AS is_processed")
+    return patients.join(done, "patient_id", "left").where("is_processed IS NULL")[patients.columns]
 
 
 def waiting_data(folders: DataFrame, rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def trial_means(units: DataFrame) -> DataFrame:
     ).where("n_values IS NOT NULL")
 
 
-def condition_matrix(units: DataFrame, catalog: Catalog) -> DataFrame:
+def wide_summary(units: DataFrame, catalog: Catalog) -> DataFrame:
     """The means with one row per condition and one column, in lower case, per known attribute.
 
     ``n_other`` counts the condition's means of unknown attributes.

@@ -28,14 +28,17 @@ TALLIES_SCHEMA = (
 )
 
 
-def tally(values: DataFrame, keys: Sequence[str], catalog: Catalog) -> DataFrame:
-    """Tally rows with an ``attribute`` and a ``value`` by ``keys``; each row is one observation."""
-    slotted = values.withColumn("position", catalog.position("attribute")).selectExpr(
-        *keys,
-        "IF(position IS NULL, attribute, NULL) AS other",
-        "coalesce(position, 0) AS _slot",
-        "coalesce(value, 0) AS amount",
-        "value",
+def tally(values: DataFrame, keys: Sequence[str], catalog: Catalog, *more: Column) -> DataFrame:
+    """Tally rows with an ``attribute`` and a ``value`` by ``keys``, beside any ``more`` aggregates.
+
+    Each row is one observation.
+    """
+    slotted = values.withColumn("position", catalog.position("attribute")).withColumns(
+        {
+            "other": F.expr("IF(position IS NULL, attribute, NULL)"),
+            "_slot": F.expr("coalesce(position, 0)"),
+            "amount": F.expr("coalesce(value, 0)"),
+        }
     )
 
     def count(i: int) -> str:
@@ -46,6 +49,7 @@ def tally(values: DataFrame, keys: Sequence[str], catalog: Catalog) -> DataFrame
     return slotted.groupBy(*keys, "other").agg(
         catalog.for_each(lambda i: f"sum(IF(_slot = {i}, amount, 0D))").alias("sums"),
         catalog.for_each(count).alias("counts"),
+        *more,
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass, replace
 from functools import cached_property
 
@@ -15,6 +16,7 @@ from kinerank.functions.numbers import nan_to_null
 from kinerank.keys import CELL, SETTING, UNIT
 from kinerank.operators import scoring, summary, views
 from kinerank.operators.baselines import with_baseline
+from kinerank.operators.matrices import Matrix, condition_matrix
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.status import analysis_status
 from kinerank.operators.summary import by_attribute, cell, with_attributes
@@ -29,6 +31,14 @@ RESULTS = {
 }
 """What is reported for each ranked hand, and the column of its best setting that holds it."""
 
+MATRICES = {
+    "summary": ("summary", "mean_value"),
+    "improvement": ("improvements", "improvement"),
+    "responsiveness": ("weights", "responsiveness"),
+    "optimal_effect": ("optimal_effect", "effect"),
+}
+"""What can be widened by name: the result of an ``Analysis``, and its column."""
+
 
 def analyze(
     rows: DataFrame, catalog: Catalog = STANDARD_CATALOG, *, hand: str | None = None, **options
@@ -116,7 +126,7 @@ class Analysis:
     @cached_property
     def wide_summary(self) -> DataFrame:
         """``summary`` with one row per condition and one column per known attribute."""
-        return summary.condition_matrix(self.matrices, self.catalog)
+        return summary.wide_summary(self.matrices, self.catalog)
 
     @cached_property
     def baseline_values(self) -> DataFrame:
@@ -223,6 +233,13 @@ class Analysis:
             .select(*UNIT, "output_name", "attribute", "value")
         )
 
+    def matrix(self, name: str, attributes: Sequence[str] | None = None) -> Matrix:
+        """One of the ``MATRICES``, with a column for each of these attributes, or for all."""
+        result, value = MATRICES[name]
+        cells = getattr(self, result)
+        by_row = cells.drop("condition") if name == "optimal_effect" else cells
+        return condition_matrix(by_row, value, attributes, self.catalog)
+
     def status(self, patients: DataFrame) -> DataFrame:
         """The outcome for both hands of each of these distinct patients, with or without data."""
         wanted = with_baseline(patients.select("patient_id"), self.baseline, self.overrides)
@@ -234,6 +251,17 @@ class Analysis:
             raise ValueError(f"Only the {self.hand} hand was analysed.")
         return views.patient_report(self.units, self.catalog, hand or self.hand or "Right")
 
+    def output_sizes(self) -> DataFrame:
+        """How many rows each patient has in ``results`` and ``report``, without unpacking them."""
+        n_attributes = "size(array_compact(attributes))"
+        n_results = f"IF(size(ranking) > 0, size(responsive) + 2L * {n_attributes}, 0)"
+        n_cells = f"(size(conditions) - 1L) * ({n_attributes} + size(responsive))"
+        is_reported = f"hand = '{self.hand or 'Right'}' AND baseline_row IS NOT NULL"
+        return self.units.groupBy("patient_id").agg(
+            F.expr(f"sum({n_results}) AS n_results"),
+            F.expr(f"sum(IF({is_reported}, {n_cells}, 0)) AS n_report_cells"),
+        )
+
     def _units_of_both_hands(self) -> DataFrame:
         """A patient has tried their baseline if either hand has, whichever is analysed."""
         return replace(self, hand=None).units if self.hand else self.units

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
@@ -22,9 +22,8 @@ from kinerank.plans.analysis import Analysis
 from kinerank.plans.ingest import validated_files_in
 from kinerank.plans.output import BatchOutput, exported_files
 from kinerank.reports.heatmaps import draw_patient_reports
-from kinerank.scratch import materialize, materialize_sized
+from kinerank.scratch import materialize_sized, scratch_scope
 from kinerank.sources.folders import FolderTree
-from kinerank.tasks import small_table
 
 # Pending patients are looked up in the scan by one of this many hash values, so that the lookup
 # is small enough to broadcast however many they are.
@@ -37,6 +36,28 @@ class NoPatientsError(ValueError):
     """The input holds no patient folder, which is most likely a wrong path."""
 
 
+class Wave(NamedTuple):
+    """Patients who are processed and recorded together, with the tallies of their files."""
+
+    size: int
+    patients: DataFrame
+    tallied: DataFrame
+
+
+class Intake(NamedTuple):
+    """What a run found: its ``waves``, and the number of their trial files by verdict."""
+
+    waves: list[Wave]
+    n_files: dict[str, int]
+
+
+class RunReport(NamedTuple):
+    """How many patients a run processed, and the number of their trial files by verdict."""
+
+    n_patients: int
+    n_files: dict[str, int]
+
+
 def run_batch(
     spark: SparkSession,
     data: str | DataFrame,
@@ -84,28 +105,60 @@ class Batch:
     export_files: bool = False
     n_waves: int = 1
 
-    def run(self) -> int:
-        """Process all pending patients, and return how many there were."""
-        return sum(self.waves())
-
-    def waves(self) -> Iterator[int]:
-        """Process one wave at a time, yielding its number of patients once it is recorded."""
-        patients = self.patients()
-        pending = pending_patients(patients, self.output.processed(), self.overwrite)
-        pending = materialize_sized(pending).withColumn("wave", _patient_hash(self.n_waves))
-        sizes = sorted(pending.groupBy("wave").count().collect())
-        if not sizes:
+    def run(self) -> RunReport:
+        """Process all pending patients; say how many they were and what became of their files."""
+        with scratch_scope(self.output.spark):
+            waves, n_files = self.take_in()
+            for wave in waves:
+                self.process(wave)
+        return RunReport(sum(wave.size for wave in waves), n_files)
+
+    def take_in(self) -> Intake:
+        """Find the pending patients and parse their files; nothing is written to the output yet."""
+        patients, sizes, verdicts = self.patients(), Observation(), Observation()
+        pending = self.output.pending(patients, self.overwrite)
+        dealt = pending.withColumn("wave", _patient_hash(self.n_waves))
+        counts = (F.count_if(dealt.wave == n).alias(f"wave {n}") for n in range(self.n_waves))
+        pending = materialize_sized(dealt.observe(sizes, *counts))
+        if not any(sizes.get.values()):
             if patients.isEmpty():
                 raise NoPatientsError("There is no patient folder in the input.")
-            return
+            return Intake([], {})
         tallied = files.file_tallies(self._validated(pending), self.catalog)
-        tallied = materialize_sized(skew_safe_join(tallied, pending, ["patient_id"]), "wave")
-        has_documents = self.output.tree.exists()
-        for wave, size in sizes:
-            own = (rows.where(F.col("wave") == wave).drop("wave") for rows in (pending, tallied))
-            self._process(*own, has_documents)
-            _log.info("Processed %d patients in wave %d of %d.", size, wave + 1, self.n_waves)
-            yield size
+        own = skew_safe_join(tallied, pending, ["patient_id"])
+        tallied = materialize_sized(files.observe_verdicts(own, verdicts), "wave")
+        n_files = {verdict: count for verdict, count in verdicts.get.items() if count}
+        _log.info("Files by verdict: %s.", n_files)
+        waves = [
+            Wave(size, *(rows.where(rows.wave == n).drop("wave") for rows in (pending, tallied)))
+            for n, size in enumerate(sizes.get.values())
+            if size
+        ]
+        return Intake(waves, n_files)
+
+    def process(self, wave: Wave) -> None:
+        """Analyse a wave, replace what its patients had in the output, and record them."""
+        measured = label_settings(wave.tallied.where("first_line IS NOT NULL"))
+        analysis = Analysis(
+            add_tallies(measured, SETTING, self.catalog),
+            self.catalog,
+            baseline=self.baseline,
+            overrides=self.overrides,
+            shrinkage=self.shrinkage,
+        ).materialized()
+        output, rejected = self.output, files.rejected(wave.tallied)
+        run = output.begin(wave.patients)
+        # Even a pending patient can have output, from a run that was stopped.
+        if (returning := output.withdraw(run)) is not None:
+            output.blank_documents(returning, self.draw_reports)
+        cells = analysis.report()
+        output.write_tables(run, results=analysis.results, report_cells=cells, rejected=rejected)
+        if self.draw_reports:
+            output.write_documents(draw_patient_reports(analysis.units, self.catalog))
+        if self.export_files:
+            output.write_documents(exported_files(analysis.results, cells))
+        output.record(run, analysis.status(wave.patients), analysis.output_sizes(), rejected)
+        _log.info("Processed %d patients as run %d.", wave.size, run.number)
 
     def patients(self) -> DataFrame:
         """Everyone in the input, pending or not."""
@@ -122,37 +175,6 @@ class Batch:
         table = self.source.select(*TRIAL, "csv_text", hashed).join(wanted, "hashed", "left_semi")
         return files.validate_trials(table.drop("hashed"))
 
-    def _process(self, patients: DataFrame, tallied: DataFrame, has_documents: bool) -> None:
-        analysis = Analysis(
-            add_tallies(label_settings(files.accepted(tallied)), SETTING, self.catalog),
-            self.catalog,
-            baseline=self.baseline,
-            overrides=self.overrides,
-            shrinkage=self.shrinkage,
-        ).materialized()
-        output = self.output
-        run = output.write_tables(analysis.results, analysis.report())
-        documents = self._documents(analysis)
-        if self.overwrite:
-            output.withdraw(patients)
-        # Even a pending patient can have documents, from a run that was stopped.
-        if has_documents:
-            documents = materialize(documents)
-            output.blank_documents(patients, documents, self.draw_reports)
-        output.write_documents(documents)
-        output.rejected.commit(files.rejected(tallied), replacing=patients)
-        output.record(analysis.status(patients), run)
-
-    def _documents(self, analysis: Analysis) -> DataFrame:
-        schema = "patient_id string, file_name string, content binary"
-        documents = small_table(self.output.spark, [], schema)
-        if self.draw_reports:
-            reports = draw_patient_reports(analysis.units, self.catalog)
-            documents = documents.union(reports.select(*documents.columns))
-        if self.export_files:
-            documents = documents.union(exported_files(analysis.results, analysis.report()))
-        return documents
-
 
 def _patient_hash(n_values: int) -> Column:
     return F.pmod(F.xxhash64("patient_id"), F.lit(n_values))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kinerank.functions.numbers import finite
 from kinerank.operators import cohort
 from kinerank.operators.cohort import CHART, GROUP
-from kinerank.reports.charts import draw_cohort_charts
+from kinerank.reports.charts import POINTS_PER_PART, draw_cohort_charts
+from kinerank.reports.page import document
 from kinerank.scratch import materialize
 from kinerank.sources.folders import FolderTree, folder_name
 from kinerank.sources.tables import write_table
@@ -29,16 +30,19 @@ class CohortReport(NamedTuple):
             write_table(self.outliers, f"{folder}/outliers", *CHART),
         )
 
-    def draw(self, folder: str) -> DataFrame:
+    def draw(self, folder: str, points_per_part: int = POINTS_PER_PART) -> DataFrame:
         """Write the charts as PDFs into one folder per metric, and list them."""
-        charts = materialize(draw_cohort_charts(self.statistics, self.outliers)).withColumn(
-            "file_name", F.format_string("group_%s_%s.pdf", "chart", folder_name("hand"))
-        )
         # A folder tree calls its folders patients; here they are metrics.
+        place = {
+            "patient_id": folder_name("metric_name"),
+            "file_name": F.format_string("group_%s_%s.pdf", "chart", folder_name("hand")),
+        }
+        charts, parts = draw_cohort_charts(self.statistics, self.outliers, points_per_part)
         tree = FolderTree(charts.sparkSession, folder)
-        tree.write_files(charts.withColumn("patient_id", folder_name("metric_name")))
-        path = F.concat_ws("/", F.lit(folder), folder_name("metric_name"), "file_name")
-        return charts.withColumns({"n_bytes": F.length("content"), "path": path}).drop("content")
+        written = tree.write_from_parts(parts.withColumns(place), document)
+        path = F.concat_ws("/", F.lit(folder), *place).alias("path")
+        listed = charts.withColumns(place).join(written, list(place))
+        return listed.select(*charts.columns, "file_name", "n_bytes", path)
 
 
 def cohort_report(values: DataFrame) -> CohortReport:

@@ -25,8 +25,7 @@ class Ingested(NamedTuple):
 
 def validated_files_in(tree: FolderTree, patients: DataFrame) -> DataFrame:
     """These patients' trial files with their verdicts and lines. No other file is opened."""
-    listed = tree.list_files(patients).where(files.is_trial_file(F.col("file_name")))
-    validated = files.validate_trials(tree.read_files(listed))
+    validated = files.validate_trials(tree.trial_files(patients))
     verdict = F.when(F.col("opened"), F.col("verdict")).otherwise(files.INACCESSIBLE)
     return validated.withColumn("verdict", verdict).drop("opened")
 

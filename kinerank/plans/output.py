@@ -2,37 +2,39 @@
 
 ::
 
-    tables/<run>/results/bucket=<n>/output_name=<name>/   the three results, as CSV
-    tables/<run>/report_cells/bucket=<n>/                 the cells of the reports, as CSV
-    patients/<folder>/     a patient's PDF report and, if exported, their own CSV files
-    outcomes/              each hand's status and best setting, and where its output is
-    rejected/              each processed patient's rejected files, with the reason
-
-Every wave writes its tables under a new ``run``, and they count once ``outcomes`` points a patient
-to them, so a patient's results appear all at once. No file is ever deleted: overwriting strikes a
-patient's rows from the earlier tables, and replaces the files in their folder in place.
+    results/run=<r>/bucket=<b>/        the three results, as CSV
+    report_cells/run=<r>/bucket=<b>/   the cells of the reports, as CSV
+    rejected/run=<r>/bucket=<b>/       each rejected file with the reason, as CSV
+    patients/<folder>/                 a patient's PDF report and, if exported, their own CSV files
+    ledger/                            each patient's outcomes, and where their rows are
+
+Every wave of patients is a new run. The ledger notes where a run is going to write before it does,
+and afterwards how many rows it wrote. So the rows of an overwritten or a stopped run can always be
+found and replaced, a patient's results count all at once, and a reader notices a lost file.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinerank.catalog import constant
 from kinerank.functions import csv_text
 from kinerank.functions.labels import HANDS
-from kinerank.keys import TRIAL, UNIT
 from kinerank.operators.files import INACCESSIBLE
+from kinerank.operators.progress import pending_patients
 from kinerank.operators.status import OUTCOME_SCHEMA
 from kinerank.operators.views import REPORT_SCHEMA
 from kinerank.reports.heatmaps import NO_REPORT, NOT_DRAWN, notice, report_file
+from kinerank.scratch import materialize_sized
 from kinerank.sources.folders import FolderTree, folder_name
-from kinerank.sources.versioned import VersionedTable
-from kinerank.tasks import shuffle_width, small_table
+from kinerank.sources.ledger import Ledger
+from kinerank.sources.partitioned import PLACE, RunTable
+from kinerank.tasks import shuffle_width
 
 RESULT_SCHEMA = "patient_id string, hand string, output_name string, attribute string, value double"
 
@@ -44,31 +46,21 @@ RESULT_FILES = {
 }
 REPORT_CELLS_FILE = "report_cells.csv"
 
-# CSV in which every id and attribute name survives exactly.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "mode": "FAILFAST",
-}
-# On a mounted folder, Hadoop would keep checksums that no longer fit once rows are struck.
-_WITHOUT_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
+_TABLES = {
+    "results": RESULT_SCHEMA,
+    "report_cells": REPORT_SCHEMA,
+    "rejected": "patient_id string, file_name string, verdict string",
 }
 
 
 class Run(NamedTuple):
-    """The tables of one wave."""
+    """The writing of one wave."""
 
-    name: str
+    number: int
     n_buckets: int
 
     def bucket(self) -> Column:
-        """The bucket of a row's patient."""
+        """The bucket of a row's patient, which is also their partition in a shuffle by patient."""
         return F.pmod(F.hash("patient_id"), F.lit(self.n_buckets))
 
 
@@ -78,15 +70,14 @@ class BatchOutput:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.tree = FolderTree(spark, f"{folder}/patients")
-        whereabouts = "processed_at timestamp, run string, bucket int, folder string"
-        self.outcomes = VersionedTable(
-            spark, f"{folder}/outcomes", f"{OUTCOME_SCHEMA}, {whereabouts}", ["patient_id"]
-        )
-        self.rejected = VersionedTable(
-            spark,
-            f"{folder}/rejected",
-            "patient_id string, file_name string, verdict string",
-            ["patient_id"],
+        self.tables = {
+            name: RunTable(spark, f"{folder}/{name}", schema) for name, schema in _TABLES.items()
+        }
+        self._outcome = StructType.fromDDL(OUTCOME_SCHEMA)[1:]
+        sizes = ", ".join(f"n_{name} bigint" for name in _TABLES)
+        hands = f"hands array<{self._outcome.simpleString()}>"
+        self.ledger = Ledger(
+            spark, f"{folder}/ledger", f"bucket int, {hands}, {sizes}, n_unopened bigint"
         )
 
     def processed(self) -> DataFrame:
@@ -94,60 +85,64 @@ class BatchOutput:
 
         It is not if one of their files could not be opened, so the next run tries again.
         """
-        recorded = self.outcomes.read().where(F.col("hand") == HANDS[0])
-        unopened = self.rejected.read().where(F.col("verdict") == INACCESSIBLE)
-        return recorded.join(unopened, "patient_id", "left_anti")["patient_id", "processed_at"]
+        complete = self.ledger.processed().where("coalesce(n_unopened, 0) = 0")
+        return complete.select("patient_id", "processed_at")
+
+    def pending(self, patients: DataFrame, overwrite: bool = False) -> DataFrame:
+        """Those of the distinct patients who are to be processed. The ledger is not shuffled."""
+        return pending_patients(self.ledger.aligned(patients), self.processed(), overwrite)
 
     def adopt(self, processed: DataFrame) -> None:
         """Record patients whose output was made elsewhere as ``already_processed``."""
-        outcomes = processed.join(self.processed(), "patient_id", "left_anti").select(
-            "patient_id",
-            "processed_at",
-            F.explode(F.lit(list(HANDS))).alias("hand"),
-            F.lit("already_processed").alias("status"),
+        hands = [{"hand": hand, "status": "already_processed"} for hand in HANDS]
+        adopted = self.pending(processed).withColumn(
+            "hands", constant(hands, f"array<{self._outcome.simpleString()}>")
         )
-        self.outcomes.commit(outcomes.to(StructType.fromDDL(self.outcomes.schema)))
-
-    def write_tables(self, results: DataFrame, report_cells: DataFrame) -> Run:
-        """Write ``Analysis.results`` and ``Analysis.report`` as a new run, yet to be recorded.
+        self.ledger.append(adopted, self.ledger.next_run())
 
-        A bucket is a shuffle partition by patient, so rows that are partitioned so make few files.
-        """
-        run = Run(uuid.uuid4().hex, shuffle_width(self.spark))
-        tables = {"results": (results, "output_name"), "report_cells": (report_cells,)}
-        for name, (rows, *folders) in tables.items():
-            bucketed = rows.withColumn("bucket", run.bucket())
-            writer = bucketed.write.partitionBy("bucket", *folders).options(**CSV_OPTIONS)
-            writer.options(**_WITHOUT_CHECKSUMS).csv(f"{self.folder}/tables/{run.name}/{name}")
+    def begin(self, patients: DataFrame) -> Run:
+        """Note where these patients' rows will go. They are pending until they are recorded."""
+        run = Run(self.ledger.next_run(), shuffle_width(self.spark))
+        self.ledger.append(patients.select("patient_id", run.bucket().alias("bucket")), run.number)
         return run
 
-    def record(self, outcomes: DataFrame, run: Run) -> None:
-        """Count these patients as processed, and that run's tables as their results."""
-        whereabouts = {
-            "processed_at": F.now(),
-            "run": F.lit(run.name),
-            "bucket": run.bucket(),
-            "folder": folder_name("patient_id"),
-        }
-        self.outcomes.commit(outcomes.withColumns(whereabouts))
-
-    def withdraw(self, patients: DataFrame) -> None:
-        """Count these patients as pending again, and strike their rows from the earlier tables."""
-        earlier = self._recorded(None).join(patients, "patient_id", "left_semi")
-        self.outcomes.delete(patients)
-        layouts = [f"%s/results/bucket=%d/output_name={name}" for name in RESULT_FILES]
-        layouts.append("%s/report_cells/bucket=%d")
-        folders = F.array(*(F.format_string(layout, "run", "bucket") for layout in layouts))
-        buckets = earlier.groupBy("run", "bucket").agg(F.collect_set("patient_id").alias("keys"))
-        tables = FolderTree(self.spark, f"{self.folder}/tables")
-        tables.strike_records(buckets.withColumn("folder", F.explode(folders)))
+    def withdraw(self, run: Run) -> DataFrame | None:
+        """Take the rows that earlier runs wrote for this run's patients out of the tables.
+
+        Those runs are a patient's last finished one and any that were stopped since. Returns the
+        patients who had such a run, or None if there are none.
+        """
+        if run.number == 1:
+            return None
+        own = Window.partitionBy("patient_id")
+        finished = F.max(F.when(F.isnotnull("processed_at"), F.col("run"))).over(own)
+        entries = self.ledger.entries().withColumns(
+            {"latest": F.max("run").over(own), "finished": F.zeroifnull(finished)}
+        )
+        earlier = materialize_sized(
+            entries.where(f"latest = {run.number} AND run >= finished AND run < latest")
+            .where("bucket IS NOT NULL")
+            .select("patient_id", *PLACE)
+        )
+        if earlier.isEmpty():
+            return None
+        patients = earlier.select("patient_id")
+        places = materialize_sized(earlier.select(*PLACE).distinct())
+        for table in self.tables.values():
+            table.rewrite_without(patients, places)
+        return patients.distinct()
+
+    def write_tables(self, run: Run, **rows: DataFrame) -> None:
+        """Write the ``results``, ``report_cells`` and ``rejected`` files, yet to be recorded."""
+        for name, table in self.tables.items():
+            table.add(rows[name], run.number, run.bucket())
 
     def write_documents(self, documents: DataFrame) -> None:
         """Write each row's ``content`` under its ``file_name`` into its patient's folder."""
         self.tree.write_files(_in_folders(documents))
 
-    def blank_documents(self, patients: DataFrame, current: DataFrame, were_drawn: bool) -> None:
-        """Empty the files that earlier runs left these patients, except the ``current`` ones."""
+    def blank_documents(self, patients: DataFrame, were_drawn: bool) -> None:
+        """Empty the documents that earlier runs left in these patients' folders."""
         page = notice(NO_REPORT if were_drawn else NOT_DRAWN)
         blanks = [
             F.struct(name.alias("file_name"), F.lit(content).alias("content"))
@@ -157,52 +152,69 @@ class BatchOutput:
                 *((F.lit(name), _header(RESULT_SCHEMA).encode()) for name in _result_files()),
             ]
         ]
-        existing = self.tree.list_files(_in_folders(patients))
-        stale = existing.join(_in_folders(current), list(TRIAL), "left_anti")
-        ours = _in_folders(patients.select("patient_id", F.inline(F.array(*blanks))))
-        self.tree.write_files(stale.join(ours, list(TRIAL)))
+        ours = patients.select("patient_id", F.inline(F.array(*blanks)))
+        self.tree.replace_files(_in_folders(ours))
+
+    def record(self, run: Run, outcomes: DataFrame, sizes: DataFrame, rejected: DataFrame) -> None:
+        """Count the patients of ``Analysis.status`` as processed, and the run's rows as theirs.
+
+        ``sizes`` is ``Analysis.output_sizes``.
+        """
+        hands = F.sort_array(F.collect_list(F.struct(*self._outcome.names)))
+        figures = (
+            outcomes.groupBy("patient_id").agg(hands.alias("hands")),
+            sizes,
+            rejected.groupBy("patient_id").agg(
+                F.count("*").alias("n_rejected"),
+                F.count_if(F.col("verdict") == INACCESSIBLE).alias("n_unopened"),
+            ),
+        )
+        entries = reduce(lambda left, right: left.join(right, "patient_id", "left"), figures)
+        stamped = entries.withColumns({"processed_at": F.now(), "bucket": run.bucket()})
+        self.ledger.append(stamped, run.number)
+
+    def outcomes(self) -> DataFrame:
+        """Each recorded hand's status and best setting, and where its patient's output is."""
+        where = ("processed_at", *PLACE, folder_name("patient_id").alias("folder"))
+        return self.ledger.processed().select("patient_id", F.inline("hands"), *where)
 
     def results(self, patient_id: str | None = None, hand: str | None = None) -> DataFrame:
-        """Read the three results back, of one patient or hand or all. A lost file is an error."""
+        """Read the three results back, of one patient or hand or all. A lost row is an error."""
         return self.located_results(patient_id, hand).drop("path")
 
     def located_results(self, patient_id: str | None = None, hand: str | None = None) -> DataFrame:
         """``results``, each with the ``path`` of the folder that holds its file."""
-        hands = self._recorded(patient_id).where("status = 'ok'")
-        hands = hands.where(F.col("hand") == hand) if hand else hands
-        names = F.explode(F.lit(list(RESULT_FILES))).alias("output_name")
-        expected = hands.select(*UNIT, "run", "bucket", names)
-        path = F.format_string(
-            "%s/tables/%s/results/bucket=%d/output_name=%s",
-            *(F.lit(self.folder), "run", "bucket", "output_name"),
-        )
-        found = F.assert_true(F.isnotnull("attribute"), F.concat(F.lit("Results lost from "), path))
-        return (
-            expected.join(self._read("results", RESULT_SCHEMA, hands), expected.columns, "left")
-            .where(found.isNull())
-            .select(*StructType.fromDDL(RESULT_SCHEMA).names, path.alias("path"))
-        )
+        rows = self._recorded("results", patient_id)
+        return rows.where(F.col("hand") == hand) if hand else rows
 
     def report_cells(self, patient_id: str | None = None) -> DataFrame:
-        """Read the report cells back, of one patient or of all."""
-        recorded = self._recorded(patient_id)
-        cells = self._read("report_cells", REPORT_SCHEMA, recorded)
-        current = cells.join(recorded, ["patient_id", "run"], "left_semi")
-        return current.select(*StructType.fromDDL(REPORT_SCHEMA).names)
-
-    def _recorded(self, patient_id: str | None) -> DataFrame:
-        recorded = self.outcomes.read().where("run IS NOT NULL")
-        return recorded if patient_id is None else recorded.where(F.col("patient_id") == patient_id)
-
-    def _read(self, table: str, schema: str, outcomes: DataFrame) -> DataFrame:
-        """The buckets that hold these outcomes' rows; a wave has at most one for each partition."""
-        rows = small_table(self.spark, [], f"{schema}, bucket int, run string")
-        reader = self.spark.read.schema(f"{schema}, bucket int").options(**CSV_OPTIONS)
-        for run, buckets in outcomes.groupBy("run").agg(F.collect_set("bucket")).collect():
-            written = reader.csv(f"{self.folder}/tables/{run}/{table}")
-            wanted = F.array_contains(constant(buckets, "array<int>"), F.col("bucket"))
-            rows = rows.unionByName(written.where(wanted).withColumn("run", F.lit(run)))
-        return rows.fillna("", "patient_id")
+        """Read the report cells back, of one patient or of all. A lost cell is an error."""
+        return self._recorded("report_cells", patient_id).drop("path")
+
+    def rejected(self, patient_id: str | None = None) -> DataFrame:
+        """The files that were set aside, of one patient or of all, each with its ``verdict``."""
+        rows, entries = self._stored("rejected", patient_id)
+        return rows.join(entries, ["patient_id", *PLACE], "left_semi").drop(*PLACE)
+
+    def _recorded(self, name: str, patient_id: str | None) -> DataFrame:
+        """A table's rows that the ledger points to, checked against the numbers it has noted."""
+        table, key = self.tables[name], ["patient_id", *PLACE]
+        rows, entries = self._stored(name, patient_id)
+        expected = entries.select(*key, F.col(f"n_{name}").alias("n_rows")).where("n_rows > 0")
+        found = expected.join(rows.withColumn("is_found", F.lit(True)), key, "left").withColumns(
+            {"n_found": F.count("is_found").over(Window.partitionBy(*key)), "path": table.folder()}
+        )
+        check = F.assert_true(F.expr("n_found = n_rows"), F.expr("'Rows lost from ' || path"))
+        return found.where(check.isNull()).select(*table.columns, "path")
+
+    def _stored(self, name: str, patient_id: str | None) -> tuple[DataFrame, DataFrame]:
+        """A table's rows and the ledger's entries. One patient takes one folder to be opened."""
+        table, entries = self.tables[name], self.ledger.processed().where("bucket IS NOT NULL")
+        if patient_id is None:
+            return table.read(), entries
+        is_wanted = F.col("patient_id") == patient_id
+        place = entries.where(is_wanted).select(*PLACE).first() or (0, 0)
+        return table.read_bucket(*place).where(is_wanted), entries.where(is_wanted)
 
 
 def exported_files(results: DataFrame, report_cells: DataFrame) -> DataFrame:

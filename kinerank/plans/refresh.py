@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.keys import UNIT
 from kinerank.operators.progress import stale_patients
 from kinerank.operators.skew import skew_safe_join
 from kinerank.plans.analysis import analyze
-from kinerank.scratch import materialize_sized
-from kinerank.sources.tables import SCHEMAS
-from kinerank.sources.versioned import VersionedTable
+from kinerank.scratch import materialize, materialize_sized
+from kinerank.sources.ledger import Ledger
 
-BEST_SCHEMA = (
-    "patient_id string, hand string, condition string, score double, runner_up string, "
-    "margin double, n_candidates bigint, n_scored bigint"
+_BEST = (
+    "hand: string, condition: string, score: double, runner_up: string, margin: double, "
+    "n_candidates: bigint, n_scored: bigint"
 )
 
 _ACTION = """
@@ -29,15 +30,21 @@ _ACTION = """
 class BestSettingStore:
     """Each hand's best setting, and for each patient the time up to which rows were used.
 
-    The settings are committed before that time is, so a stopped refresh is simply done again.
+    Both are one entry of a ledger, so a stop leaves every patient either refreshed or still stale.
+    A hand that has lost its ranking is simply absent from its patient's new entry.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog = STANDARD_CATALOG):
         self.catalog = catalog
-        self.best = VersionedTable(spark, f"{folder}/best_settings", BEST_SCHEMA, ["patient_id"])
-        self.processed = VersionedTable(
-            spark, f"{folder}/processed", SCHEMAS["processed_patients"], ["patient_id"]
-        )
+        self.ledger = Ledger(spark, f"{folder}/best_settings", f"hands array<struct<{_BEST}>>")
+
+    def best_settings(self) -> DataFrame:
+        """The stored best setting of each ranked hand."""
+        return self.ledger.processed().select("patient_id", F.inline("hands"))
+
+    def stale(self, rows: DataFrame) -> DataFrame:
+        """The patients with rows that the store has not used, and their ``last_arrival``."""
+        return stale_patients(rows, self.ledger.processed())
 
     def restore(self, rows: DataFrame, processed: DataFrame) -> None:
         """Store what earlier runs found: each patient's result as of their ``processed_at``."""
@@ -46,30 +53,23 @@ class BestSettingStore:
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Analyse the stale patients again from all their rows; return each unit's change."""
-        before = self.best.read()
-        stale = materialize_sized(stale_patients(rows, self.processed.read()))
+        old = materialize(self._choices("old"))
+        stale = materialize_sized(self.stale(rows))
         if not stale.isEmpty():
             self._store(
                 skew_safe_join(rows, stale, ["patient_id"], "left_semi"),
                 stale.withColumnRenamed("last_arrival", "processed_at"),
             )
-        old, new = (
-            table.selectExpr(*UNIT, f"condition AS {age}_condition", f"score AS {age}_score")
-            for age, table in (("old", before), ("new", self.best.read()))
-        )
-        return (
-            old.join(new, list(UNIT), "full")
-            .join(stale, "patient_id", "left")
-            .selectExpr(
-                *UNIT,
-                f"{_ACTION} AS action",
-                "old_condition",
-                "old_score",
-                "new_condition",
-                "new_score",
-            )
+        changes = old.join(self._choices("new"), list(UNIT), "full")
+        return changes.join(stale, "patient_id", "left").selectExpr(
+            *UNIT, f"{_ACTION} AS action", *changes.drop(*UNIT).columns
         )
 
+    def _choices(self, age: str) -> DataFrame:
+        named = (f"{name} AS {age}_{name}" for name in ("condition", "score"))
+        return self.best_settings().selectExpr(*UNIT, *named)
+
     def _store(self, rows: DataFrame, processed: DataFrame) -> None:
-        self.best.commit(analyze(rows, self.catalog).best, replacing=processed)
-        self.processed.commit(processed)
+        hands = F.collect_list(F.struct(*StructType.fromDDL(_BEST).names)).alias("hands")
+        best = analyze(rows, self.catalog).best.groupBy("patient_id").agg(hands)
+        self.ledger.append(processed.join(best, "patient_id", "left"), self.ledger.next_run())

@@ -6,65 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinerank.keys import TRIAL
-from kinerank.operators import files
-from kinerank.operators.skew import skew_safe_join
-from kinerank.scratch import materialize, materialize_sized
-from kinerank.sources.versioned import VersionedTable
+from kinerank.operators import deliveries, files
+from kinerank.sources.partitioned import BatchTable
 
 
 class TrialStore:
-    """The lines of each trial's newest version.
+    """The trials' versions, as ``operators.deliveries`` defines and orders them.
 
-    A version replaces the older one whole. It is newer if it arrived later; on a tie a file beats
-    an upload, and then the higher id wins. The lines are committed before the version is noted,
-    so a merge that is stopped or repeated ends in the same store.
+    A merge adds one partition, with those delivered versions that are newer than the stored ones.
+    It reads no stored line, and one that is stopped or repeated ends in the same store.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        trial = "patient_id string, file_name string"
-        self.lines = VersionedTable(
-            spark,
-            f"{folder}/lines",
-            f"{trial}, line_no int, source string, attribute_raw string, value_raw string",
-            TRIAL,
-        )
-        self.versions = VersionedTable(
-            spark,
-            f"{folder}/versions",
-            f"{trial}, version struct<arrived_at: timestamp, is_file: boolean, id: bigint>",
-            TRIAL,
-        )
+        self.trials = BatchTable(spark, f"{folder}/trials", deliveries.VERSIONS_SCHEMA, TRIAL)
 
     def merge_uploads(self, rows: DataFrame) -> None:
-        """Merge trials that came as rows. An upload is dated by its latest row."""
-        uploads = rows.withColumnRenamed("upload_id", "id")
-        deliveries = uploads.groupBy(*TRIAL, "id").agg(F.max("arrived_at").alias("arrived_at"))
-        winners = self._newer(deliveries, is_file=False)
-        self._commit(winners, self._lines_of(winners, uploads, "upload").distinct())
+        """Merge trials that came as rows."""
+        self._merge(deliveries.upload_versions(rows))
 
     def merge_files(self, delivered: DataFrame) -> None:
         """Merge trials that came as files. A rejected file changes nothing."""
-        validated = materialize(files.validate_trials(delivered.withColumnRenamed("file_id", "id")))
-        winners = self._newer(files.accepted(validated), is_file=True)
-        self._commit(winners, self._lines_of(winners, files.read_trials(validated), "file"))
+        self._merge(deliveries.file_versions(files.validate_trials(delivered)))
 
     def read(self) -> DataFrame:
-        """The stored lines, with the ``source`` of each: ``upload`` or ``file``."""
-        return self.lines.read()
+        """The lines of each trial's newest version, with its ``source``: ``upload`` or ``file``."""
+        return deliveries.version_lines(self.trials.read())
 
-    def _newer(self, deliveries: DataFrame, is_file: bool) -> DataFrame:
-        version = F.struct("arrived_at", F.lit(is_file).alias("is_file"), "id")
-        newest = deliveries.groupBy(*TRIAL).agg(F.max(version).alias("version"))
-        stored = self.versions.read().withColumnRenamed("version", "stored")
-        compared = newest.join(stored, list(TRIAL), "left")
+    def _merge(self, versions: DataFrame) -> None:
+        stored = self.trials.history().groupBy(*TRIAL).agg(F.max("version").alias("stored"))
+        compared = deliveries.newest_versions(versions).join(stored, list(TRIAL), "left")
         newer = compared.where("stored IS NULL OR version > stored")
-        return materialize_sized(newer.drop("stored"))
-
-    def _lines_of(self, winners: DataFrame, lines: DataFrame, source: str) -> DataFrame:
-        deliveries = winners.select(*TRIAL, "version.id")
-        won = skew_safe_join(lines, deliveries, deliveries.columns, "left_semi")
-        return won.withColumn("source", F.lit(source)).select(*self.lines.columns)
-
-    def _commit(self, winners: DataFrame, lines: DataFrame) -> None:
-        self.lines.commit(lines, replacing=winners)
-        self.versions.commit(winners)
+        self.trials.write(newer, self.trials.next_batch())

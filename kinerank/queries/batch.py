@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinerank.functions.labels import MEDICATION_ALONE
 from kinerank.keys import UNIT
-from kinerank.plans import study
+from kinerank.plans import export, study
 from kinerank.plans.batch import Batch
 from kinerank.plans.output import BatchOutput
 from kinerank.plans.refresh import BestSettingStore
@@ -33,10 +33,11 @@ def run_batch_resume(spark: SparkSession, tables: str, out: str | None = None) -
     processed = inputs["processed_patients"].join(batch.patients(), "patient_id", "left_semi")
     batch.output.adopt(processed)
     # The first run is abandoned after one wave. It is then started again until nobody is left.
-    next(batch.waves(), None)
-    while batch.run():
+    for wave in batch.take_in().waves[:1]:
+        batch.process(wave)
+    while batch.run().n_patients:
         continue
-    return batch.output.outcomes.read().select(*UNIT, "status", "condition", "score")
+    return batch.output.outcomes().select(*UNIT, "status", "condition", "score")
 
 
 def run_batch_overwrite(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def run_batch_chosen_baselines(
     inputs = Inputs(spark, tables)
     batch = _batch(inputs, out, overrides=inputs["baseline_overrides"])
     batch.run()
-    return batch.output.outcomes.read().select(*UNIT, "baseline", "status", "condition", "score")
+    return batch.output.outcomes().select(*UNIT, "baseline", "status", "condition", "score")
 
 
 def publish_study(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -64,6 +65,12 @@ def publish_study(spark: SparkSession, tables: str, out: str | None = None) -> D
     return study.publish_study(spark, inputs["trial_files"], folder, catalog=inputs.catalog)
 
 
+def export_matrices(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the main results as wide tables over all attributes, and return their cells."""
+    inputs = Inputs(spark, tables)
+    return export.export_matrices(inputs.analysis(), inputs.output_folder(out)).cells()
+
+
 def refresh_stale_results(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Store the best settings as of the earlier runs, refresh the stale ones, show the changes."""
     inputs = Inputs(spark, tables)

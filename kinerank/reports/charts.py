@@ -1,10 +1,14 @@
-"""The cohort's box plots and bar charts, one of each per metric and hand."""
+"""The cohort's box plots and bar charts, one of each per metric and hand.
+
+A large cohort has more outliers than one row should hold. So one task draws a chart's axes and
+boxes, and many draw its points, in parts of bounded size that are then streamed into one PDF.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,71 +16,94 @@ from pyspark.sql import functions as F
 
 from kinerank.operators.cohort import CHART, GROUP
 from kinerank.operators.skew import skew_safe_join
-from kinerank.reports.page import HAIRLINE, INK, SOFT_INK, Page, text_width
-from kinerank.tasks import flat_map_rows
+from kinerank.reports.page import HAIRLINE, INK, SOFT_INK, Page, squares, text_width
+from kinerank.scratch import materialize
+from kinerank.tasks import flat_map_rows, spread
+
+POINTS_PER_PART = 50_000
 
 _BLUE = (0.53, 0.71, 0.94)
 _LEFT, _TOP, _HEIGHT, _SLOT, _MARK, _POINT = 80, 90, 300, 28, 16, 3
-# The heights that a box tells apart: far more than the page can show, and a bound on its points.
-_SPOTS = 100 * _HEIGHT
+_NAME = "metric_name string, hand string, chart string"
 
 
-def draw_cohort_charts(statistics: DataFrame, outliers: DataFrame) -> DataFrame:
-    """Draw rows that have the columns of both ``cohort_mean_sem`` and ``cohort_distribution``.
+class Drawn(NamedTuple):
+    """The ``charts``, and the ``content`` of their ``parts`` for ``page.document``, by ``part``."""
 
-    The result has a ``box_plot`` and a ``bar_chart`` for each metric and hand, as PDF ``content``.
-    A box plot shows each of the ``outliers`` as a point, and ``n_outliers`` counts them.
-    """
-    boxes = statistics.join(_points(statistics, outliers), list(GROUP), "left")
-    by_mean = F.sort_array(F.collect_list(F.struct("bar_pos", F.struct("*").alias("row"))))
-    charts = boxes.groupBy(*CHART).agg(by_mean["row"].alias("attributes"))
-    schema = (
-        "metric_name string, hand string, chart string, n_attributes int, n_outliers bigint, "
-        "content binary"
-    )
-    return flat_map_rows(charts, _draw_charts, schema)
+    charts: DataFrame
+    parts: DataFrame
 
 
-def _points(statistics: DataFrame, outliers: DataFrame) -> DataFrame:
-    """Each box's outlying values. Those that fall on one spot of the page are drawn once."""
+def draw_cohort_charts(
+    statistics: DataFrame, outliers: DataFrame, points_per_part: int = POINTS_PER_PART
+) -> Drawn:
+    """Draw rows that have the columns of both ``cohort_mean_sem`` and ``cohort_distribution``.
+
+    Each metric and hand gets a ``box_plot`` and a ``bar_chart``, as its ``chart``. A box plot shows
+    every one of the ``outliers`` as a point, and ``n_outliers`` counts them.
+    """
     reaches = outliers.groupBy(*GROUP).agg(
         F.min("value").alias("low"), F.max("value").alias("high")
     )
-    spans = statistics.join(reaches, list(GROUP)).selectExpr(
-        *GROUP, "low", "greatest(high, whisker_high) - least(low, whisker_low) AS span"
+    boxes = statistics.join(reaches, list(GROUP), "left").withColumns(
+        {"low": F.least("low", "whisker_low"), "high": F.greatest("high", "whisker_high")}
+    )
+    by_mean = F.sort_array(F.collect_list(F.struct("bar_pos", F.struct("*").alias("row"))))
+    charts = boxes.groupBy(*CHART).agg(by_mean["row"].alias("attributes"))
+    schema = f"""{_NAME}, n_attributes int, n_outliers bigint, parts array<binary>,
+        boxes array<struct<attribute_name: string, n_points: bigint, x: double,
+                           ends: array<double>, heights: array<double>>>"""
+    frames = materialize(flat_map_rows(charts, _draw_frames, schema))
+    own_parts = frames.selectExpr(*CHART, "chart", "posexplode(parts) AS (index, content)")
+    parts = own_parts.withColumn("x", F.lit(0.0)).unionByName(
+        _draw_points(frames.select(*CHART, F.inline("boxes")), outliers, points_per_part)
     )
-    spots = skew_safe_join(outliers, spans, GROUP).groupBy(
-        *GROUP, F.expr(f"rint((value - low) / span * {_SPOTS})")
+    return Drawn(
+        frames.drop("parts", "boxes"),
+        parts.select(*CHART, "chart", F.struct("x", "index").alias("part"), "content"),
     )
-    points = spots.agg(F.min("value").alias("value")).groupBy(*GROUP)
-    return points.agg(F.sort_array(F.collect_list("value")).alias("points"))
 
 
-def _draw_charts(metric_name: str, hand: str, attributes: np.ndarray) -> Iterator[tuple]:
+def _draw_points(boxes: DataFrame, outliers: DataFrame, points_per_part: int) -> DataFrame:
+    """A box knows the ``heights`` of its two ``ends``, between which all its points lie."""
+
+    def draw(
+        values: np.ndarray, ends: np.ndarray, heights: np.ndarray, x: float, **key
+    ) -> Iterator[tuple]:
+        content = squares(x, np.interp(values, ends, heights).tolist(), _POINT, SOFT_INK)
+        yield key["metric_name"], key["hand"], "box_plot", x, key["index"], content
+
+    index = F.pmod(F.xxhash64("patient_id"), F.ceil(F.col("n_points") / points_per_part))
+    points = skew_safe_join(outliers, boxes, GROUP).withColumn("index", index)
+    parts = spread(points, *GROUP, "index").groupBy(*GROUP, "index", "x", "ends", "heights")
+    values = parts.agg(F.sort_array(F.collect_list("value")).alias("values"))
+    return flat_map_rows(values, draw, f"{_NAME}, x double, index bigint, content binary", 16)
+
+
+def _draw_frames(metric_name: str, hand: str, attributes: np.ndarray) -> Iterator[tuple]:
     title = f"{metric_name}, {hand} (n = {attributes[0]['n_patients']})"
     n_outliers = sum(row["n_outliers"] for row in attributes)
-    yield metric_name, hand, "box_plot", len(attributes), n_outliers, _box_plot(title, attributes)
-    yield metric_name, hand, "bar_chart", len(attributes), 0, _bar_chart(title, attributes)
+    yield metric_name, hand, "box_plot", len(attributes), n_outliers, *_box_plot(title, attributes)
+    yield metric_name, hand, "bar_chart", len(attributes), 0, _bar_chart(title, attributes), []
 
 
-def _box_plot(title: str, attributes: np.ndarray) -> bytes:
-    points = [() if row["points"] is None else row["points"] for row in attributes]
-    ends = [row[end] for row in attributes for end in ("whisker_low", "whisker_high")]
+def _box_plot(title: str, attributes: np.ndarray) -> tuple[list[bytes], list[tuple]]:
+    ends = [(row["low"], row["high"]) for row in attributes]
     caption = "Quartiles, whiskers and outlying patients, whose number stands above each box"
-    page, y = _axes(title, caption, attributes, [*ends, *chain(*points)])
+    page, y = _axes(title, caption, attributes, np.ravel(ends).tolist())
+    boxes = []
     for i, row in enumerate(attributes):
         x = _LEFT + (i + 0.5) * _SLOT
         page.line([(x, y(row["whisker_low"])), (x, y(row["whisker_high"]))], SOFT_INK)
         page.fill(x - _MARK / 2, y(row["q3"]), _MARK, y(row["q1"]) - y(row["q3"]), _BLUE)
         page.line([(x - _MARK / 2, y(row["median"])), (x + _MARK / 2, y(row["median"]))], INK)
-        for value in points[i]:
-            page.fill(x - _POINT / 2, y(value) - _POINT / 2, _POINT, _POINT, SOFT_INK)
         count = str(row["n_outliers"])
         page.text(x - text_width(count, 7) / 2, _TOP - 8, count, 7, SOFT_INK)
-    return page.to_pdf()
+        boxes.append((row["attribute_name"], row["n_outliers"], x, ends[i], [*map(y, ends[i])]))
+    return page.parts(), boxes
 
 
-def _bar_chart(title: str, attributes: np.ndarray) -> bytes:
+def _bar_chart(title: str, attributes: np.ndarray) -> list[bytes]:
     means = np.array([row["mean_value"] for row in attributes])
     errors = np.array([row["sem"] or 0 for row in attributes])
     ends = [0, *(means - errors), *(means + errors)]
@@ -85,7 +112,7 @@ def _bar_chart(title: str, attributes: np.ndarray) -> bytes:
         x = _LEFT + (i + 0.5) * _SLOT
         page.fill(x - _MARK / 2, y(mean), _MARK, y(0) - y(mean), _BLUE)
         page.line([(x, y(mean - error)), (x, y(mean + error))], INK)
-    return page.to_pdf()
+    return page.parts()
 
 
 def _axes(

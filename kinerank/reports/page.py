@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 
 Color = tuple[float, float, float]
 
@@ -40,24 +41,54 @@ class Page:
         place = f"/F {size:.1f} Tf {turn} {x:.1f} {y:.1f} Tm"
         self._commands.append(f"{_rgb(color)} rg BT {place} <{_encoded(text).hex()}> Tj ET")
 
+    def parts(self) -> list[bytes]:
+        """What ``document`` takes: the page's size, and then all that was drawn on it."""
+        return [b"%.1f %.1f" % (self.width, self.height), _packed(self._commands)]
+
     def to_pdf(self) -> bytes:
         """The finished document."""
-        drawn = zlib.compress("\n".join(self._commands).encode())
-        objects = [
-            b"<< /Type /Catalog /Pages 2 0 R >>",
-            b"<< /Type /Pages /Kids [3 0 R] /Count 1 >>",
-            b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 %.1f %.1f] /Contents 5 0 R"
-            b" /Resources << /Font << /F 4 0 R >> >> >>" % (self.width, self.height),
-            b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
-            b"<< /Length %d /Filter /FlateDecode >>\nstream\n%b\nendstream" % (len(drawn), drawn),
-        ]
-        body, index = b"%PDF-1.4\n", b"0000000000 65535 f \n"
-        for number, definition in enumerate(objects, start=1):
-            index += b"%010d 00000 n \n" % len(body)
-            body += b"%d 0 obj\n%b\nendobj\n" % (number, definition)
-        size = len(objects) + 1
-        trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n" % (size, len(body))
-        return body + b"xref\n0 %d\n" % size + index + trailer + b"%%EOF\n"
+        return b"".join(document(iter(self.parts())))
+
+
+def squares(x: float, ys: Iterable[float], size: float, color: Color) -> bytes:
+    """A further part of a page, with a square around each of some points above one another."""
+    shapes = (f"{x - size / 2:.1f} {y - size / 2:.2f} {size:.1f} {size:.1f} re f" for y in ys)
+    return _packed([f"{_rgb(color)} rg", *shapes])
+
+
+def document(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The PDF of ``Page.parts`` and any further parts, of which it holds one at a time."""
+    header, index = b"%PDF-1.4\n", [b"0000000000 65535 f \n"]
+    yield header
+    position = len(header)
+    for number, definition in enumerate(_objects(parts), start=1):
+        piece = b"%d 0 obj\n%b\nendobj\n" % (number, definition)
+        index.append(b"%010d 00000 n \n" % position)
+        position += len(piece)
+        yield piece
+    yield b"xref\n0 %d\n%b" % (len(index), b"".join(index))
+    yield b"trailer\n<< /Size %d /Root %d 0 R >>\n" % (len(index), len(index) - 1)
+    yield b"startxref\n%d\n%%%%EOF\n" % position
+
+
+def _objects(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The content streams, and after them the font, the page, its tree and the catalog."""
+    size, n = next(parts), 0
+    for n, drawn in enumerate(parts, start=1):
+        yield b"<< /Length %d /Filter /FlateDecode >>\nstream\n%b\nendstream" % (len(drawn), drawn)
+    font, page, tree = n + 1, n + 2, n + 3
+    contents = b" ".join(b"%d 0 R" % number for number in range(1, font))
+    yield b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>"
+    yield (
+        b"<< /Type /Page /Parent %d 0 R /MediaBox [0 0 %b] /Contents [%b]"
+        b" /Resources << /Font << /F %d 0 R >> >> >>" % (tree, size, contents, font)
+    )
+    yield b"<< /Type /Pages /Kids [%d 0 R] /Count 1 >>" % page
+    yield b"<< /Type /Catalog /Pages %d 0 R >>" % tree
+
+
+def _packed(commands: Iterable[str]) -> bytes:
+    return zlib.compress("".join(f"{command}\n" for command in commands).encode())
 
 
 def _rgb(color: Color) -> str:

@@ -6,13 +6,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinerank.session import default_settings
+from kinerank.sources.paths import resolve
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage, for several readers."""
@@ -36,7 +42,27 @@ def materialize_sized(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Return a new path in the session's shared folder."""
-    return f"{_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    folder = f"{_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at its end, the scratch folders that this thread makes within a block.
+
+    Whatever is needed afterwards must have been written elsewhere, or pinned by ``materialize``.
+    """
+    folders: list[str] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            file_system, location = resolve(spark, folder)
+            file_system.delete(location, True)
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:

@@ -1,63 +1,54 @@
 """A tree of patient folders, ``<root>/<patient_id>/<file_name>``, as a source and a sink.
 
-Spark's file sources index every file in one process before they read any, and hide empty files,
-empty folders and names that start with ``_``. Here the listing is itself a DataFrame: folders
-can be joined away before they are opened, and one patient's many files spread over all tasks.
-Tasks reach the files through ``pyarrow.fs``.
+``sources.listing`` reads it. Spark's writers cannot name their files, so tasks write them through
+``pyarrow.fs``.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import groupby
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinerank.keys import TRIAL
-from kinerank.sources.paths import absolute_uri
-from kinerank.tasks import flat_map_rows, spread
+from kinerank.scratch import materialize
+from kinerank.sources.listing import MountedReader, RangeReader
+from kinerank.sources.paths import absolute_uri, path_inside
+from kinerank.tasks import arrow_schema, flat_map_rows, spread
 
 MAX_NAME_BYTES = 255
 
-_FIRST_FIELD = re.compile(rb'"((?:[^"]|"")*+)"|([^,]*)')
-
 
 class FolderTree:
     """The patient folders under one root, on storage that every executor can reach."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        uri = re.sub(r"^s3[an]:", "s3:", absolute_uri(spark, root))
-        self._storage = _Storage(*fs.FileSystem.from_uri(uri))
-
-    def exists(self) -> bool:
-        """Whether the root has been created."""
-        return self._storage.is_folder(self._storage.root)
+        self._uri = absolute_uri(spark, root)
+        location = urlsplit(self._uri)
+        if location.scheme == "file":
+            self.reader = MountedReader(spark, unquote(location.path))
+        else:
+            self.reader = RangeReader(spark, root)
 
     def patients(self) -> DataFrame:
         """One ``patient_id`` for each folder directly under the root, even an empty one."""
-        root = self.spark.range(1, numPartitions=1).select(F.lit(self._storage.root).alias("root"))
-        return flat_map_rows(root, self._storage.list_folders, "patient_id string")
-
-    def list_files(self, patients: DataFrame) -> DataFrame:
-        """The ``patient_id`` and ``file_name`` of the files directly in these patients' folders."""
-        folders = spread(patients.select("patient_id"), "patient_id")
-        schema = "patient_id string, file_name string"
-        return flat_map_rows(folders, self._storage.list_files, schema)
-
-    def read_files(self, files: DataFrame) -> DataFrame:
-        """Add each listed file's ``csv_text``, null if it is not UTF-8 or was not ``opened``."""
-        schema = "patient_id string, file_name string, content binary"
-        paths = spread(files.select(*TRIAL), *TRIAL)
-        contents = flat_map_rows(paths, self._storage.read, schema, batch_rows=128)
+        return self.reader.patients()
+
+    def trial_files(self, patients: DataFrame) -> DataFrame:
+        """These patients' trial files; ``csv_text`` is null unless ``opened`` and in UTF-8."""
         text = F.try_validate_utf8(F.col("content").cast("string"))
         opened = F.isnotnull("content")
+        contents = self.reader.trial_files(patients)
         return contents.select(*TRIAL, text.alias("csv_text"), opened.alias("opened"))
 
     def write_files(self, files: DataFrame) -> int:
@@ -65,16 +56,34 @@ class FolderTree:
 
         A file is replaced whole or not at all, so a repeated task does no harm.
         """
-        rows = files.select(*TRIAL, F.col("content").cast("binary"))
-        return flat_map_rows(rows, self._storage.write, "n_bytes bigint").count()
+        return _count_written(files, self._storage.write)
+
+    def replace_files(self, files: DataFrame) -> int:
+        """Like ``write_files``, for only those of the files that exist already."""
+        return _count_written(files, self._storage.replace)
 
-    def strike_records(self, folders: DataFrame) -> int:
-        """Rewrite each ``folder``'s CSV files without the records that start with one of ``keys``.
+    def write_from_parts(
+        self, parts: DataFrame, assemble: Callable[[Iterator[bytes]], Iterable[bytes]]
+    ) -> DataFrame:
+        """Write files that are too large for one row, and return each one's ``n_bytes``.
 
-        Returns the number of files. Each is replaced whole or not at all.
+        ``assemble`` is given a file's ``content`` in order of ``part``, as a stream.
         """
-        rows = spread(folders.select("folder", "keys"), "folder")
-        return flat_map_rows(rows, self._storage.strike, "file_name string").count()
+        storage, schema = self._storage, "patient_id string, file_name string, n_bytes bigint"
+        output = arrow_schema(schema)
+
+        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for path, own in groupby(rows, key=lambda row: row[:2]):
+                n_bytes = storage.stream(*path, assemble(content for *_, content in own))
+                yield pa.record_batch([[value] for value in (*path, n_bytes)], schema=output)
+
+        ordered = spread(parts, *TRIAL).sortWithinPartitions(*TRIAL, "part")
+        return materialize(ordered.select(*TRIAL, "content").mapInArrow(write, schema))
+
+    @cached_property
+    def _storage(self) -> _Storage:
+        return _Storage(*fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self._uri)))
 
 
 def is_legal_name(name: Column | str) -> Column:
@@ -89,77 +98,32 @@ def folder_name(label: Column | str) -> Column:
     return F.coalesce(F.when(~is_legal_name(label), digest), label)
 
 
+def _count_written(files: DataFrame, write: Callable[..., Iterator[tuple]]) -> int:
+    rows = files.select(*TRIAL, F.col("content").cast("binary"))
+    return flat_map_rows(rows, write, "n_bytes bigint").count()
+
+
 class _Storage:
-    """The part of a tree that travels to the tasks."""
+    """The part of a tree that travels to the tasks that write."""
 
     def __init__(self, file_system: fs.FileSystem, root: str):
         self.file_system = file_system
         self.root = root
 
-    def list_folders(self, root: str) -> Iterator[tuple]:
-        for name in self._entries(root, fs.FileType.Directory):
-            yield (name,)
-
-    def list_files(self, patient_id: str) -> Iterator[tuple]:
-        for name in self._entries(self._path(patient_id), fs.FileType.File):
-            yield patient_id, name
-
-    def read(self, patient_id: str, file_name: str) -> Iterator[tuple]:
-        path = self._path(patient_id, file_name)
-        try:
-            with self.file_system.open_input_stream(path, compression=None) as stream:
-                content = stream.read()
-        except (FileNotFoundError, PermissionError):
-            content = None
-        yield patient_id, file_name, content
-
     def write(self, patient_id: str, file_name: str, content: bytes) -> Iterator[tuple]:
-        self._replace(self._path(patient_id, file_name), [content])
-        yield (len(content),)
-
-    def strike(self, folder: str, keys: Iterable[str]) -> Iterator[tuple]:
-        names = list(self._entries(self._path(folder), fs.FileType.File))
-        for name in (name for name in names if name.endswith(".csv")):
-            path = self._path(folder, name)
-            with self.file_system.open_input_stream(path, compression=None) as stream:
-                self._replace(path, _records_without(io.BufferedReader(stream), keys))
-            yield (name,)
+        yield (self.stream(patient_id, file_name, [content]),)
 
-    def is_folder(self, path: str) -> bool:
-        return self.file_system.get_file_info(path).type == fs.FileType.Directory
+    def replace(self, patient_id: str, file_name: str, content: bytes) -> Iterator[tuple]:
+        found = self.file_system.get_file_info(path_inside(self.root, patient_id, file_name))
+        if found.is_file:
+            yield from self.write(patient_id, file_name, content)
 
-    def _replace(self, path: str, parts: Iterable[bytes]) -> None:
+    def stream(self, patient_id: str, file_name: str, pieces: Iterable[bytes]) -> int:
+        path = path_inside(self.root, patient_id, file_name)
         folder = posixpath.dirname(path)
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         self.file_system.create_dir(folder)
         with self.file_system.open_output_stream(draft, None, io.DEFAULT_BUFFER_SIZE) as stream:
-            stream.writelines(parts)
+            n_bytes = sum(map(stream.write, pieces))
         self.file_system.move(draft, path)
-
-    def _entries(self, folder: str, kind: fs.FileType) -> Iterator[str]:
-        """A mounted folder is listed page by page; ``pyarrow.fs`` can only list others whole."""
-        if not isinstance(self.file_system, fs.LocalFileSystem):
-            listing = self.file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-            yield from (entry.base_name for entry in listing if entry.type == kind)
-        elif self.is_folder(folder):
-            with os.scandir(folder) as entries:
-                wanted = os.DirEntry.is_file if kind == fs.FileType.File else os.DirEntry.is_dir
-                yield from (entry.name for entry in entries if wanted(entry))
-
-    def _path(self, *parts: str) -> str:
-        relative = "/".join(parts)
-        if {"", ".", ".."} & set(relative.split("/")):
-            raise ValueError(f"{relative!r} is not a path inside the folder tree.")
-        return f"{self.root}/{relative}"
-
-
-def _records_without(lines: Iterator[bytes], keys: Iterable[str]) -> Iterator[bytes]:
-    """The header, and the records whose first field is none of the keys, byte for byte."""
-    unwanted, record = {key.replace('"', '""').encode() for key in keys}, b""
-    yield next(lines)
-    for line in lines:
-        record += line
-        if record.count(b'"') % 2 == 0:
-            if b"".join(_FIRST_FIELD.match(record).groups(b"")) not in unwanted:
-                yield record
-            record = b""
+        return n_bytes

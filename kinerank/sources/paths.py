@@ -2,42 +2,100 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or a folder in a listing."""
+
+    name: str
+    is_folder: bool
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The URI that Spark's own readers and writers would resolve ``path`` to."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """Like ``absolute_uri``, but unescaped, as Spark's readers take it."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def literal_path(path: str) -> str:
+    """The pattern by which Spark's readers find just this path, whatever characters it has."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def path_inside(root: str, *parts: str) -> str:
+    """The path of these parts below a root; they must not lead anywhere else."""
+    relative = "/".join(parts)
+    if {"", ".", ".."} & set(relative.split("/")):
+        raise ValueError(f"{relative!r} is not a path inside the folder tree.")
+    return f"{root}/{relative}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """What is directly in a folder, fetched page by page; nothing if it does not exist."""
+    file_system, location = resolve(spark, folder)
+    if file_system.exists(location):
+        pages = file_system.listStatusIterator(location)
+        while pages.hasNext():
+            status = pages.next()
+            yield Entry(status.getPath().getName(), status.isDirectory())
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files lie anywhere under a folder. The storage counts them; none is fetched."""
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+        return 0
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a small folder; none if it does not exist."""
+    return sorted(entry.name for entry in entries(spark, folder))
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The numbers of the subfolders that are named ``<column>=<number>``."""
+    names = (name.partition("=") for name in list_names(spark, folder))
+    return [int(value) for name, _, value in names if name == column]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    file_system, location = _resolve(spark, source)
-    if not file_system.rename(location, _resolve(spark, target)[1]):
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The path's Hadoop file system, and the path as that takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -36,12 +36,12 @@ class FileIngest(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return files.validate_trials(stream)
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
+    def absorb(self, batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
             measurements = files.file_measurements(batch, self.catalog)
-            self.measurements.commit(measurements, version=version)
-            self.quarantine.commit(files.rejected(batch), version=version)
+            self.measurements.write(measurements, number)
+            self.quarantine.write(files.rejected(batch), number)
         finally:
             batch.unpersist()
 
@@ -98,8 +98,8 @@ class DailyIntake(StreamJob):
         added = with_site(by_patient, self.patient_folders)
         return added.groupBy(*self._KEY).agg(*(F.sum(count).alias(count) for count in self._COUNTS))
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        self.days.commit(batch, version=version)
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        self.days.write(batch, number)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -130,10 +130,10 @@ class LateUploadAlerts(StreamJob):
             .dropDuplicates(list(self._UPLOAD))
         )
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
+    def absorb(self, batch: DataFrame, number: int) -> None:
         is_baseline = F.col("condition") == DEFAULT_BASELINE
         alerts = label_settings(batch).withColumn("is_baseline", is_baseline)
-        self.alerts.commit(alerts, version=version)
+        self.alerts.write(alerts, number)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinerank.catalog import Catalog
 from kinerank.session import default_settings
-from kinerank.sources.paths import list_names, touch
-from kinerank.sources.versioned import VersionedTable
+from kinerank.sources.partitioned import BatchTable
+from kinerank.sources.paths import exists, list_names, touch
 
 # State is never evicted, so it is kept on disk, and a batch uploads only what it changed.
 _STATE_SETTINGS = {
@@ -32,9 +32,8 @@ _STARTING = threading.Lock()
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live under ``folder``.
 
-    Each micro-batch is committed to the tables under its own number as their version, and reads
-    other state as it was before that version. A batch that Spark replays after a stop therefore
-    replaces its first attempt.
+    Each micro-batch is a partition of the tables, under its own number. A batch that Spark replays
+    after a stop therefore replaces its first attempt.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,6 +42,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger``."""
+        has_tables = exists(self.spark, f"{self.folder}/tables")
+        if has_tables and not exists(self.spark, f"{self.folder}/checkpoint"):
+            raise ValueError(f"{self.folder} has tables but no checkpoint; start a new folder.")
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
@@ -61,8 +63,8 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        """Commit one micro-batch of the prepared stream."""
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        """Write one micro-batch of the prepared stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -83,7 +85,7 @@ class StreamJob(ABC):
         return catalog
 
     def table(
-        self, name: str, schema: str, key: Sequence[str] = (), lookup: str | None = None
-    ) -> VersionedTable:
+        self, name: str, schema: str, key: Sequence[str] = (), kind: type[BatchTable] = BatchTable
+    ) -> BatchTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, lookup)
+        return kind(self.spark, f"{self.folder}/tables/{name}", schema, key)

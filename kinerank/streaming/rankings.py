@@ -1,23 +1,25 @@
 """Keep the trial means, the best settings and each hand's readiness current.
 
-All that these jobs remember is in Spark's keyed state. Their tables are written and never read.
+Built-in streaming aggregates reduce the lines to one row per setting that a batch touches, on the
+map side first, however many lines one patient sends. Where a hand's other settings are needed too,
+they come from a map in Spark's keyed state. The jobs write their tables and never read them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
 from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import is_finite
-from kinerank.keys import CELL, SETTING, TRIAL, UNIT
-from kinerank.operators.measurements import label_settings, typed_values
+from kinerank.keys import SETTING, UNIT
+from kinerank.operators.measurements import clean_measurements
+from kinerank.operators.scoring import of_best
 from kinerank.operators.tallies import TALLIES_SCHEMA, tally, tally_means
-from kinerank.plans.analysis import Analysis, analyze_measurements
-from kinerank.scratch import materialize
+from kinerank.plans.analysis import Analysis
 from kinerank.streaming.job import StreamJob
-from kinerank.streaming.state import combined, fold_by_key
+from kinerank.streaming.state import with_whole_groups
 
 
 class LiveTrialMeans(StreamJob):
@@ -30,26 +32,23 @@ class LiveTrialMeans(StreamJob):
         self.means = self.table("means", schema, (*SETTING, "other"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = ("line_no", "attribute", "value")
-        uploads = _labelled_lists(typed_values(stream, self.catalog), columns, "upload_id")
-        unseen = fold_by_key(
-            uploads.select("upload_id", *SETTING, *columns),
-            ["upload_id"],
-            _unseen_lines,
-            "patient_id string, hand string, condition string, attribute string, value double",
-            mode="append",
-        )
+        line = ["upload_id", "line_no"]
+        measurements = clean_measurements(stream, self.catalog)
+        unseen = measurements.select(*line, *SETTING, "attribute", "value").dropDuplicates(line)
         return tally(unseen, SETTING, self.catalog)
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        self.means.commit(batch.withColumn("means", tally_means()), version=version)
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        self.means.write(batch.withColumn("means", tally_means()), number)
 
     def result(self) -> DataFrame:
         return Analysis(self.means.read(), self.catalog).summary
 
 
 class LiveBestSettings(StreamJob):
-    """Ranks again just the hands that each batch of trial rows touches."""
+    """Ranks again just the hands that each batch of trial rows touches.
+
+    A touched hand without a ranking is written without a ``condition``, which ends any it had.
+    """
 
     def __init__(
         self,
@@ -68,20 +67,20 @@ class LiveBestSettings(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        trials = _labelled_lists(typed_values(stream, self.catalog), ("attribute", "value"))
-        lines = trials.select(*SETTING, F.inline(F.arrays_zip("attribute", "value")))
-        amounts = lines.withColumn("amount", F.zeroifnull("value"))
-        cells = combined(amounts, CELL, total=("amount", "sum"), n=("value", "count"))
-        schema = "condition string, attribute string, value double"
-        return fold_by_key(cells, UNIT, _all_means, schema)
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        means = materialize(batch)
-        best = analyze_measurements(means, self.catalog, baseline=self.baseline).best
-        self.best.commit(best, replacing=means.select(*UNIT).distinct(), version=version)
+        changed = tally(clean_measurements(stream, self.catalog), SETTING, self.catalog)
+        return with_whole_groups(changed, UNIT, ("condition", "other"))
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        best = Analysis(batch, self.catalog, baseline=self.baseline).units.selectExpr(
+            *UNIT,
+            f"{of_best('conditions')} AS condition",
+            f"{of_best('scores')} AS score",
+            "bigint(size(ranking)) AS n_candidates",
+        )
+        self.best.write(best, number)
 
     def result(self) -> DataFrame:
-        return self.best.read()
+        return self.best.read().where("condition IS NOT NULL")
 
 
 class RankingReadiness(StreamJob):
@@ -98,61 +97,23 @@ class RankingReadiness(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = typed_values(stream).where(is_finite("value"))
-        earliest = {"at": ("at", "min")}
-        trials = combined(usable.withColumn("at", F.unix_micros("arrived_at")), TRIAL, **earliest)
-        settings = combined(label_settings(trials), SETTING, **earliest)
-        return fold_by_key(settings, UNIT, _first_arrivals, "condition string, at bigint")
+        usable = clean_measurements(stream).where(is_finite("value"))
+        changed = usable.groupBy(*SETTING).agg(F.min(F.unix_micros("arrived_at")).alias("at"))
+        return with_whole_groups(changed, UNIT, ["condition"])
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
+    def absorb(self, batch: DataFrame, number: int) -> None:
         is_baseline, arrived_at = F.col("condition") == self.baseline, F.timestamp_micros("at")
-        units = (
-            batch.groupBy(*UNIT)
-            .agg(
-                F.min(F.when(is_baseline, arrived_at)).alias("baseline_at"),
-                F.sort_array(F.collect_list(F.when(~is_baseline, arrived_at))).alias("others"),
-            )
-            .selectExpr(
-                *UNIT,
-                "baseline_at",
-                "bigint(size(others)) AS n_candidates",
-                """CASE WHEN baseline_at IS NOT NULL AND size(others) > 1
-                        THEN greatest(baseline_at, get(others, 1)) END AS ready_at""",
-            )
+        turn = F.row_number().over(Window.partitionBy(*UNIT).orderBy(is_baseline, "at"))
+        baseline_at = F.min(F.when(is_baseline, arrived_at))
+        second_at = F.min(F.when(~is_baseline & (F.col("turn") == 2), arrived_at))
+        has_both = baseline_at.isNotNull() & second_at.isNotNull()
+        hands = batch.withColumn("turn", turn).groupBy(*UNIT)
+        units = hands.agg(
+            baseline_at.alias("baseline_at"),
+            F.count_if(~is_baseline).alias("n_candidates"),
+            F.when(has_both, F.greatest(baseline_at, second_at)).alias("ready_at"),
         )
-        self.units.commit(units, version=version)
+        self.units.write(units, number)
 
     def result(self) -> DataFrame:
         return self.units.read()
-
-
-def _labelled_lists(values: DataFrame, columns: tuple[str, ...], *keys: str) -> DataFrame:
-    """Gather a trial's lines into lists, so that its file name is read once and not per line."""
-    lists = {column: (column, "list") for column in columns}
-    return label_settings(combined(values, (*keys, *TRIAL), **lists))
-
-
-def _unseen_lines(seen: list[int], deliveries: list[tuple]) -> tuple[list, list]:
-    lines = {
-        line_no: (*setting, attribute, value)
-        for *setting, numbers, attributes, values in deliveries
-        for line_no, attribute, value in zip(numbers.tolist(), attributes, values.tolist())
-    }
-    unseen = sorted(lines.keys() - seen)
-    return seen + unseen, [lines[line_no] for line_no in unseen]
-
-
-def _all_means(kept: list, added: list[tuple]) -> tuple[list, list]:
-    cells = {}
-    for condition, attribute, total, n in [*kept, *added]:
-        so_far, n_so_far = cells.get((condition, attribute), (0.0, 0))
-        cells[condition, attribute] = so_far + total, n_so_far + n
-    counted = [(*cell, total, n) for cell, (total, n) in cells.items() if n]
-    return counted, [(*cell, total / n) for *cell, total, n in counted]
-
-
-def _first_arrivals(kept: list, added: list[tuple]) -> tuple[list, list]:
-    firsts = {}
-    for condition, at in [*kept, *added]:
-        firsts[condition] = min(at, firsts.get(condition, at))
-    return list(firsts.items()), list(firsts.items())

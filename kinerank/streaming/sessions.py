@@ -1,13 +1,13 @@
 """Group each patient's trials into recording sessions as they arrive.
 
 Spark's ``session_window`` needs a watermark to emit a session, and then drops the late trial that
-would have joined two. Here sessions stay open for good: they live in a table, and each batch
-rewrites only those that it extends or merges. It looks up only the stretches of time it touches.
+would have joined two. Here sessions stay open for good: they live in a table, and each batch writes
+only those that it extends or merges. It reads only the stretches of time that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinerank.functions import labels
@@ -16,9 +16,13 @@ from kinerank.functions.times import time_slot
 from kinerank.keys import TRIAL
 from kinerank.operators.skew import skew_safe_join
 from kinerank.operators.timeline import SESSION_GAP_SECONDS
-from kinerank.scratch import materialize
+from kinerank.scratch import materialize_sized, scratch_scope
+from kinerank.sources.partitioned import PeriodTable
 from kinerank.streaming.job import StreamJob
 
+SLOTS_PER_PERIOD = 360
+"""The tables are partitioned by this many slots: thirty days, at the usual gap."""
+
 _SESSION = ("patient_id", "session_start", "session_end")
 _SLOT = ("patient_id", "slot")
 
@@ -28,52 +32,56 @@ class RecordingSessions(StreamJob):
 
     Time is cut into slots of that length, so all trials in a slot share a session. A patient's
     timeline is ordered by slots and never by trials, which bounds it for the busiest patient.
+
+    A session is stored under each of its slots, so a merged one takes the place of all its pieces.
+    Merging a recording into a session that has it already changes nothing, so a replayed batch may
+    read what its first attempt wrote.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
+        when = "slot bigint, period bigint"
         self.recordings = self.table(
             "recordings",
-            "patient_id string, file_name string, recorded_at timestamp, slot bigint",
-            lookup="slot",
-        )
-        self.occupied = self.table(
-            "occupied_slots",
-            "patient_id string, session_start timestamp, session_end timestamp, slot bigint",
-            _SLOT,
-            lookup="slot",
+            f"patient_id string, file_name string, recorded_at timestamp, {when}",
+            kind=PeriodTable,
         )
         self.sessions = self.table(
             "sessions",
             "patient_id string, session_start timestamp, session_end timestamp, "
-            "n_trials bigint, n_conditions bigint, has_baseline boolean",
-            ("patient_id", "session_start"),
+            f"n_trials bigint, n_conditions bigint, has_baseline boolean, {when}",
+            _SLOT,
+            kind=PeriodTable,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = time_slot("recorded_at", self.gap_seconds).alias("slot")
-        return stream.where("recorded_at IS NOT NULL").select(*TRIAL, "recorded_at", slot)
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        added = self.recordings.commit(batch.distinct(), version=version)
-        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-        nearby = added.select(*_SLOT).withColumn("slot", around).distinct()
-        stored = self.occupied.read(before=version, only=_slots_of(nearby))
-        touched = stored.join(nearby, list(_SLOT), "left_semi").select(*_SESSION).distinct()
-        changed = materialize(self._merged(touched, added))
-        first, last = (time_slot(end, self.gap_seconds) for end in ("session_start", "session_end"))
-        slots = changed.withColumn("slot", F.explode(F.sequence(first, last)))
-        described = self._described(self.occupied.commit(slots, version=version))
-        pieces = changed.select("patient_id", F.explode("replaced").alias("session_start"))
-        self.sessions.commit(described, replacing=pieces, version=version)
+        timed = stream.where("recorded_at IS NOT NULL").select(*TRIAL, "recorded_at")
+        return _in_slots(timed, self._slot("recorded_at"))
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            added, periods = _stored(batch.distinct(), reach=1)
+            self.recordings.write(added, number)
+            around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+            nearby = added.select(*_SLOT).withColumn("slot", around).distinct()
+            touched = self.sessions.read_periods(periods).join(nearby, list(_SLOT), "left_semi")
+            changed = self._merged(touched.select(*_SESSION).distinct(), added)
+            covered = F.explode(F.sequence(self._slot("session_start"), self._slot("session_end")))
+            slots, periods = _stored(_in_slots(changed, covered))
+            described = _described(slots, self.recordings.read_periods(periods))
+            self.sessions.write(slots.join(described, list(_SESSION)), number)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        once_each = self.sessions.read().where(F.col("slot") == self._slot("session_start"))
+        return once_each.drop("slot", "period")
+
+    def _slot(self, instant: str) -> Column:
+        return time_slot(instant, self.gap_seconds)
 
     def _merged(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The sessions that hold an added recording, with the starts of those they ``replaced``."""
-        new_spans = added.groupBy("patient_id", "slot").agg(
+        """The sessions that hold an added recording."""
+        new_spans = added.groupBy(*_SLOT).agg(
             F.min("recorded_at").alias("session_start"), F.max("recorded_at").alias("session_end")
         )
         spans = new_spans.selectExpr(*_SESSION, "true AS is_new").union(
@@ -90,26 +98,37 @@ class RecordingSessions(StreamJob):
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 F.max("is_new").alias("has_changed"),
-                F.expr("collect_list(IF(is_new, NULL, session_start)) AS replaced"),
             )
             .where("has_changed")
+            .select(*_SESSION)
         )
 
-    def _described(self, slots: DataFrame) -> DataFrame:
-        recordings = skew_safe_join(self.recordings.read(only=_slots_of(slots)), slots, _SLOT)
-        return (
-            recordings.select(*_SESSION, "file_name")
-            .distinct()
-            .withColumn("condition", labels.condition("file_name"))
-            .groupBy(*_SESSION)
-            .agg(
-                F.count("*").alias("n_trials"),
-                F.count_distinct("condition").alias("n_conditions"),
-                F.max(F.col("condition") == DEFAULT_BASELINE).alias("has_baseline"),
-            )
-        )
 
+def _in_slots(rows: DataFrame, slot: Column) -> DataFrame:
+    return rows.withColumn("slot", slot).withColumn("period", _period())
+
+
+def _period(shift: int = 0) -> Column:
+    return F.floor((F.col("slot") + shift) / SLOTS_PER_PERIOD)
 
-def _slots_of(rows: DataFrame) -> list[int]:
-    """The distinct slots, which are shared by all patients: a few thousand a year at most."""
-    return [slot for (slot,) in rows.select("slot").distinct().collect()]
+
+def _stored(rows: DataFrame, reach: int = 0) -> tuple[DataFrame, list[int]]:
+    """The rows, computed now, and the periods within ``reach`` of their slots: a dozen a year."""
+    seen = Observation()
+    periods = F.array_union(*(F.collect_set(_period(shift)) for shift in (-reach, reach)))
+    return materialize_sized(rows.observe(seen, periods.alias("periods"))), seen.get["periods"]
+
+
+def _described(slots: DataFrame, recordings: DataFrame) -> DataFrame:
+    return (
+        skew_safe_join(recordings.drop("period"), slots, _SLOT)
+        .select(*_SESSION, "file_name")
+        .distinct()
+        .withColumn("condition", labels.condition("file_name"))
+        .groupBy(*_SESSION)
+        .agg(
+            F.count("*").alias("n_trials"),
+            F.count_distinct("condition").alias("n_conditions"),
+            F.max(F.col("condition") == DEFAULT_BASELINE).alias("has_baseline"),
+        )
+    )

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.stateful_processor import (
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-_AGGREGATES = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "list": F.collect_list}
+_AGGREGATES = {"sum": F.sum, "max": F.max, "list": F.collect_list}
 
 
 def combined(stream: DataFrame, keys: Sequence[str], **aggregates: tuple[str, str]) -> DataFrame:
     """Aggregate neighbouring rows by ``keys``; each keyword names a column and a function.
 
-    A stream cannot aggregate ahead of its stateful step. This does so in part, without state or a
-    shuffle, so that a hot key reaches that step as a few rows. A key can still have several.
+    A stream cannot aggregate without keeping state. This does so in part, without state or a
+    shuffle, so that a hot key reaches a following join as a few rows. A key can still have several.
     """
     results = (_AGGREGATES[how](column).alias(name) for name, (column, how) in aggregates.items())
     schema = stream.groupBy(*keys).agg(*results).schema.toNullable()
@@ -37,27 +39,38 @@ def combined(stream: DataFrame, keys: Sequence[str], **aggregates: tuple[str, st
     return stream.select(*inputs).mapInArrow(combine, schema)
 
 
-def fold_by_key(
-    stream: DataFrame,
-    keys: Sequence[str],
-    step: Callable[[list, list[tuple]], tuple[list, Iterable[Sequence]]],
-    schema: str,
-    mode: str = "update",
-) -> DataFrame:
-    """Keep a list of plain values for each key, and update it from each batch's rows.
+def with_whole_groups(changes: DataFrame, group: Sequence[str], entry: Sequence[str]) -> DataFrame:
+    """Turn a stream of changed rows into one of all current rows of the groups that they are in.
 
-    ``step(kept, rows)`` returns the list to keep and the rows of ``schema`` to emit. Both kinds of
-    row leave the key out. ``mode`` is ``append`` if emitted rows add to earlier ones.
+    ``changes`` is an aggregate by the ``group`` and ``entry`` columns, in update mode. Its rows are
+    kept in one typed map per group, of which a batch writes only the entries that it changes.
     """
-    output = StructType([*stream.select(*keys).schema, *StructType.fromDDL(schema)])
-    values = [name for name in stream.columns if name not in keys]
+    keys, values = changes.select(*entry).schema, changes.drop(*group, *entry).schema
+    entries = ArrayType(StructType([*keys, *values]))
+    output = StructType([*changes.select(*group).schema, StructField("entries", entries)])
+    processor = _GroupEntries(output.names, keys.toNullable(), values.toNullable())
+    groups = changes.groupBy(*group).transformWithState(
+        processor, output.toNullable(), outputMode="Update", timeMode="None"
+    )
+    return groups.select(*group, F.inline("entries"))
 
-    def fold(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        rows = [row for frame in frames for row in zip(*(frame[name].tolist() for name in values))]
-        kept, emitted = step(json.loads(state.get[0]) if state.exists else [], rows)
-        state.update((json.dumps(kept),))
-        yield pd.DataFrame([(*key, *row) for row in emitted], columns=output.names, dtype=object)
 
-    return stream.groupBy(*keys).applyInPandasWithState(
-        fold, output, "kept string", mode, GroupStateTimeout.NoTimeout
-    )
+class _GroupEntries(StatefulProcessor):
+    def __init__(self, names: Sequence[str], keys: StructType, values: StructType):
+        self.names, self.keys, self.values = names, keys, values
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.entries = handle.getMapState("entries", self.keys, self.values)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        changed = {_fields(row, self.keys): _fields(row, self.values) for row in rows}
+        current = dict(self.entries.iterator()) | changed
+        for entry, values in changed.items():
+            self.entries.updateValue(entry, values)
+        yield Row(*self.names)(*key, [entry + values for entry, values in current.items()])
+
+
+def _fields(row: Row, schema: StructType) -> tuple:
+    return tuple(row[name] for name in schema.names)

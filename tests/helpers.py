@@ -49,6 +49,20 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is None, value) for value in row])
 
 
+def nodes_above_scans(rows: DataFrame) -> list[list[str]]:
+    """For each scan of stored rows in the physical plan, the names of the nodes above it."""
+
+    def walk(node, above):
+        if node.nodeName().startswith("Scan"):
+            yield above
+        children = node.children()
+        for i in range(children.size()):
+            yield from walk(children.apply(i), [*above, node.nodeName()])
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return list(walk(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, []))
+
+
 def defined_rows(tables: str, name: str) -> pa.Table:
     """What the SQL definition of a query or step gives on a folder of tables."""
     with duckdb.connect() as connection:

@@ -1,5 +1,6 @@
 """The batch on real folders: first runs, repeats, overwrites and stops. The trials are made up."""
 
+import itertools
 import shutil
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from kinerank.plans.batch import Batch, run_batch
 from kinerank.plans.output import RESULT_SCHEMA, BatchOutput
 from kinerank.reports.heatmaps import NO_REPORT, NOT_DRAWN, notice
 from kinerank.sources.folders import FolderTree
-from kinerank.sources.versioned import VersionedTable
+from kinerank.sources.partitioned import RunTable
 from kinerank.tasks import small_table
 from tests.helpers import tuples
 
@@ -83,43 +84,58 @@ def test_results_are_read_back_exactly_by_any_reader(spark, unbroken):
 
 def test_everyone_is_recorded_and_bad_files_are_reported(spark, unbroken):
     output = BatchOutput(spark, str(unbroken))
-    assert tuples(output.outcomes.read().where("hand = 'Left'"), "patient_id", "status") == [
+    assert tuples(output.outcomes().where("hand = 'Left'"), "patient_id", "status") == [
         ("001", "ok"),
         (ODD_ID, "no_hand_data"),
         ("no baseline", "baseline_not_found"),
         ("no files", "no_valid_data"),
     ]
-    assert tuples(output.rejected.read()) == [("001", "broken_Left.csv", "missing_columns")]
+    assert tuples(output.rejected()) == [("001", "broken_Left.csv", "missing_columns")]
 
 
 def test_a_repeated_run_writes_nothing(spark, data, unbroken):
     before = snapshot(unbroken)
-    assert Batch(FolderTree(spark, data), BatchOutput(spark, str(unbroken))).run() == 0
+    assert Batch(FolderTree(spark, data), BatchOutput(spark, str(unbroken))).run().n_patients == 0
     assert snapshot(unbroken) == before
 
 
-@pytest.mark.parametrize("fatal_commit", [1, 4], ids=["after the files", "before the last record"])
-def test_a_stopped_run_is_finished_by_the_next(
-    spark, data, unbroken, tmp_path, monkeypatch, fatal_commit
-):
-    commit, calls = VersionedTable.commit, []
+def stop_at(monkeypatch, owner: type, step: str, fatal_call: int) -> None:
+    """Interrupt the run once, just before it takes a step for that time."""
+    take, calls = getattr(owner, step), itertools.count(1)
 
-    def failing_commit(table, *args, **kwargs):
-        calls.append(table)
-        if len(calls) == fatal_commit:
+    def interrupted(*args, **kwargs):
+        if next(calls) == fatal_call:
             raise KeyboardInterrupt
-        return commit(table, *args, **kwargs)
+        return take(*args, **kwargs)
+
+    monkeypatch.setattr(owner, step, interrupted)
+
 
-    monkeypatch.setattr(VersionedTable, "commit", failing_commit)
+def stored_lines(folder: Path) -> list[bytes]:
+    """All records in the tables' files, whether or not the ledger points to them."""
+    files = folder.glob("*/run=*/bucket=*/*.csv")
+    return sorted(line for file in files for line in file.read_bytes().splitlines()[1:])
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "fatal_call"),
+    [(RunTable, "add", 2), (BatchOutput, "record", 1), (BatchOutput, "record", 2)],
+    ids=["between two tables", "after the files", "before the last record"],
+)
+def test_a_stopped_run_is_finished_by_the_next(
+    spark, data, unbroken, tmp_path, monkeypatch, owner, step, fatal_call
+):
+    stop_at(monkeypatch, owner, step, fatal_call)
     with pytest.raises(KeyboardInterrupt):
         run_batch(spark, data, str(tmp_path), export_files=True, n_waves=3)
     output = run_batch(spark, data, str(tmp_path), export_files=True)
     expected = BatchOutput(spark, str(unbroken))
     assert contents(tmp_path / "patients") == contents(unbroken / "patients")
-    assert tuples(output.rejected.read()) == tuples(expected.rejected.read())
+    assert stored_lines(tmp_path) == stored_lines(unbroken)
+    assert tuples(output.rejected()) == tuples(expected.rejected())
     assert tuples(output.results()) == tuples(expected.results())
     assert tuples(output.report_cells()) == tuples(expected.report_cells())
-    outcomes = [each.outcomes.read().drop("processed_at", "run") for each in (output, expected)]
+    outcomes = [each.outcomes().drop("processed_at", "run") for each in (output, expected)]
     assert tuples(outcomes[0]) == tuples(outcomes[1])
 
 
@@ -131,9 +147,9 @@ def test_overwriting_leaves_nothing_of_a_patients_old_results(spark, data, tmp_p
     shrunk = deliver(tmp_path / "shrunk", "001", {"DBS_Off": 10})
     output = run_batch(spark, shrunk, str(out), overwrite=True)
     assert tuples(output.results().select("patient_id").distinct()) == [(ODD_ID,)]
-    tables = [pd.read_csv(file) for file in out.glob("tables/**/*.csv")]
+    tables = [pd.read_csv(file) for file in out.glob("*/run=*/**/*.csv")]
     assert {patient for table in tables for patient in table.patient_id} == {ODD_ID}
-    assert output.rejected.read().isEmpty()
+    assert output.rejected().isEmpty()
     assert snapshot(out / "patients" / ODD_ID) == others
     left = {path.name: content for path, content in contents(out / "patients" / "001").items()}
     assert left.pop("notes.txt") == b"kept"
@@ -163,7 +179,7 @@ def test_a_table_of_files_is_parsed_once_for_all_waves(spark, tmp_path):
     table = small_table(spark, trials, "patient_id string, file_name string, value int")
     delivered = table.withColumn("csv_text", text_of.asNondeterministic()("value"))
     output = run_batch(spark, delivered, str(tmp_path), n_waves=2)
-    assert output.outcomes.read().select("run").distinct().count() == 2
+    assert output.outcomes().select("run").distinct().count() == 2
     assert reads.value == len(trials)
 
 
@@ -182,14 +198,61 @@ def test_any_id_and_attribute_name_survives_the_tables(spark, tmp_path):
     assert stored == sum(len(f.read_bytes().partition(b"\n")[2]) for f in tmp_path.rglob("*.csv"))
     for table in (output.results(), output.report_cells()):
         assert set(tuples(table, "patient_id", "attribute")) == {(n, f"{n}.") for n in names}
-    folders = {folder for (folder,) in tuples(output.outcomes.read(), "folder")}
+    folders = {folder for (folder,) in tuples(output.outcomes(), "folder")}
     assert {path.parent.name for path in tmp_path.rglob("*.pdf")} == folders
 
 
-def test_a_lost_result_file_is_an_error(spark, unbroken, tmp_path):
-    shutil.copytree(unbroken, tmp_path / "copy", ignore=shutil.ignore_patterns("*=optimal_effect"))
-    with pytest.raises(Exception, match="Results lost from .*optimal_effect"):
-        BatchOutput(spark, str(tmp_path / "copy")).results().count()
+@pytest.mark.parametrize("table", ["results", "report_cells"])
+@pytest.mark.parametrize("n_kept", [0, 2], ids=["a lost file", "a shortened file"])
+def test_lost_rows_are_an_error(spark, unbroken, tmp_path, table, n_kept):
+    file = next(f for f in (unbroken / table).rglob("*.csv") if b"\n001," in f.read_bytes())
+    lost = shutil.ignore_patterns(f"*{file.name}*")
+    copy = shutil.copytree(unbroken, tmp_path / "copy", ignore=lost)
+    if n_kept:
+        lines = file.read_bytes().splitlines(keepends=True)
+        (copy / file.relative_to(unbroken)).write_bytes(b"".join(lines[:n_kept]))
+    read = getattr(BatchOutput(spark, str(copy)), table)
+    for rows in (read(), read("001")):
+        with pytest.raises(Exception, match=f"Rows lost from .*{table}/run=1/{file.parent.name}"):
+            rows.count()
+
+
+def test_a_stopped_overwrite_is_finished_without_old_or_doubled_rows(
+    spark, data, tmp_path, monkeypatch
+):
+    out, fresh, baseline = tmp_path / "out", tmp_path / "fresh", "Med On - DBS Off"
+    run_batch(spark, data, str(out))
+    stop_at(monkeypatch, RunTable, "rewrite_without", 2)
+    with pytest.raises(KeyboardInterrupt):
+        run_batch(spark, data, str(out), baseline, overwrite=True)
+    assert BatchOutput(spark, str(out)).report_cells().isEmpty()
+    for folder in (out, fresh):
+        run_batch(spark, data, str(folder), baseline)
+    assert stored_lines(out) == stored_lines(fresh)
+    assert contents(out / "patients") == contents(fresh / "patients")
+
+
+def test_a_run_counts_its_files_by_verdict_while_it_parses_them(spark, tmp_path, monkeypatch):
+    texts = {
+        "left.csv": "Attribute,Value\n,1\nrate,1\nTremor,2\nSway,3\n",
+        "unknown_left.csv": "Attribute,Value\nTremor,2\nSway,3\n",
+        "no_hand.csv": "Attribute,Value\nrate,1\n",
+        "header_left.csv": "Attribute,Value\n",
+        "long_left.csv": "Attribute,Value\nrate,1,2\n",
+        "empty_left.csv": "",
+        "other_left.csv": None,
+        "notes.txt": "",
+    }
+    rows = [(patient, *file) for patient in ("p", "done") for file in texts.items()]
+    table = small_table(spark, rows, "patient_id string, file_name string, csv_text string")
+    batch = Batch(table, BatchOutput(spark, str(tmp_path)), n_waves=3)
+    batch.output.adopt(spark.sql("SELECT 'done' AS patient_id, now() AS processed_at"))
+    monkeypatch.setattr("kinerank.plans.batch._HASH_VALUES", 1)
+    for action in ("collect", "count", "first"):
+        monkeypatch.setattr(type(table), action, None)
+    intake = batch.take_in()
+    assert [wave.size for wave in intake.waves] == [1]
+    assert intake.n_files == {"accepted": 4, "unreadable": 2, "malformed": 1}
 
 
 def test_a_patient_whose_file_could_not_be_opened_is_tried_again(spark, tmp_path, monkeypatch):
@@ -197,11 +260,11 @@ def test_a_patient_whose_file_could_not_be_opened_is_tried_again(spark, tmp_path
     batch = Batch(data, BatchOutput(spark, str(tmp_path / "out")))
     vanished = small_table(spark, [("p", "gone_left.csv")], "patient_id string, file_name string")
     with monkeypatch.context() as patch:
-        listed = data.list_files(data.patients()).union(vanished)
-        patch.setattr(data, "list_files", lambda patients: listed)
+        listed = data.reader.list_files(data.patients()).union(vanished)
+        patch.setattr(data.reader, "list_files", lambda patients: listed)
         batch.run()
-    assert tuples(batch.output.rejected.read()) == [("p", "gone_left.csv", "inaccessible")]
-    assert (batch.run(), batch.run()) == (1, 0)
+    assert tuples(batch.output.rejected()) == [("p", "gone_left.csv", "inaccessible")]
+    assert (batch.run().n_patients, batch.run().n_patients) == (1, 0)
 
 
 def test_a_published_study_lists_what_it_wrote(spark, data, tmp_path):
@@ -222,7 +285,7 @@ def test_the_command_line_takes_a_file_of_choices(spark, data, tmp_path, capsys)
     out = tmp_path / "out"
     assert main(["batch", data, str(out), "--choices", str(choices)], spark) == 0
     assert "broken_Left.csv" in capsys.readouterr().out
-    outcomes = BatchOutput(spark, str(out)).outcomes.read().where("hand = 'Right'")
+    outcomes = BatchOutput(spark, str(out)).outcomes().where("hand = 'Right'")
     assert tuples(outcomes, "patient_id", "baseline", "status", "score")[:2] == [
         ("001", "Med On - DBS Off", "ok", pytest.approx(5)),
         (ODD_ID, None, "skipped", None),
@@ -234,7 +297,7 @@ def test_adopted_patients_are_left_alone(spark, data, tmp_path):
     (tmp_path / "earlier" / "001").mkdir(parents=True)
     out = tmp_path / "out"
     assert main(["batch", data, str(out), "--adopt", str(tmp_path / "earlier")], spark) == 0
-    outcomes = BatchOutput(spark, str(out)).outcomes.read().where("patient_id = '001'")
+    outcomes = BatchOutput(spark, str(out)).outcomes().where("patient_id = '001'")
     assert tuples(outcomes, "status") == [("already_processed",)] * 2
     assert [path.name for path in (out / "patients").iterdir()] == [ODD_ID]
 

@@ -6,8 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kinerank.plans.cohort_report import cohort_report
 from kinerank.queries import QUERIES
+from kinerank.reports.charts import draw_cohort_charts
 from tests.helpers import defined_rows
 
 
@@ -18,8 +21,11 @@ def drawing(pdf: bytes) -> str:
     assert index.startswith(b"xref")
     for number, offset in enumerate(re.findall(rb"(\d{10}) 00000 n", index), start=1):
         assert pdf[int(offset) :].startswith(b"%d 0 obj" % number)
-    header = re.search(rb"/Length (\d+) .*\nstream\n", pdf)
-    commands = zlib.decompress(pdf[header.end() :][: int(header[1])]).decode()
+    listed = re.findall(rb"(\d+) 0 R", re.search(rb"/Contents \[(.*?)\]", pdf)[1])
+    headers = (re.search(rb"\n%b 0 obj\n<< /Length (\d+) .*\nstream\n" % n, pdf) for n in listed)
+    commands = b"".join(zlib.decompress(pdf[h.end() :][: int(h[1])]) for h in headers).decode()
+    root = re.search(rb"/Root (\d+) 0 R", index)[1]
+    assert b"\n%b 0 obj\n<< /Type /Catalog" % root in pdf
     assert not re.search(r"\b(nan|inf)\b", commands)
     return commands
 
@@ -78,7 +84,26 @@ def test_the_charts_show_every_mean_quartile_and_outlier_at_its_height(
         assert tops == pytest.approx(y(top), abs=0.2)
         assert tops + heights == pytest.approx(y(bottom), abs=0.2)
         points = rectangles(commands, 3)[:, :2] + 1.5
-        assert len(points) <= row.n_outliers
+        assert len(points) == row.n_outliers
         if row.chart == "box_plot":
             for outlier in outliers.merge(own.assign(x=lefts + 8)).itertuples():
                 assert np.abs(points - [outlier.x, y(outlier.value)]).sum(axis=1).min() < 0.2
+
+
+def test_many_equal_outliers_are_all_drawn_by_several_tasks(spark, tmp_path, many_partitions):
+    values = spark.range(10_000).selectExpr(
+        "'effect' AS metric_name",
+        "'Left' AS hand",
+        "'Frequency' AS attribute_name",
+        "string(id) AS patient_id",
+        "IF(id < 2000, 100 + id % 2 * 1e-9, id % 7) AS value",
+    )
+    report = cohort_report(values)
+    points = draw_cohort_charts(*report, points_per_part=100).parts.where("part.x > 0")
+    assert points.select(F.spark_partition_id()).distinct().count() > 1
+    sizes = [zlib.decompress(row.content).count(b" re f") for row in points.collect()]
+    assert (len(sizes), sum(sizes)) == (20, 2000) and max(sizes) < 150
+    [chart] = report.draw(str(tmp_path), points_per_part=100).where("chart = 'box_plot'").collect()
+    pdf = Path(chart.path).read_bytes()
+    assert len(rectangles(drawing(pdf), 3)) == chart.n_outliers == 2000
+    assert chart.n_bytes == len(pdf)

@@ -1,96 +1,157 @@
-"""Tables with upserts, and the stores that are built on them."""
+"""The partitioned tables, the ledger, scratch space, and the stores that are built on them."""
+
+from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
-from kinerank.operators.progress import stale_patients
+from kinerank.plans.output import BatchOutput
 from kinerank.plans.refresh import BestSettingStore
 from kinerank.plans.trial_store import TrialStore
-from kinerank.sources import versioned
+from kinerank.scratch import materialize_sized, scratch_scope
+from kinerank.sources.ledger import Ledger
+from kinerank.sources.partitioned import BatchTable, PeriodTable, RunTable
 from kinerank.sources.tables import Tables
-from kinerank.sources.versioned import VersionedTable
 from kinerank.tasks import small_table
-from tests.helpers import assert_same_rows, defined_rows, tuples
+from tests.helpers import assert_same_rows, defined_rows, nodes_above_scans, tuples
 
 SCHEMA = "name string, number int"
+PATIENT_ROWS = "patient_id string, number int"
+PLACES = "run bigint, bucket int"
+NOON = datetime(2025, 1, 1, 12)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"])
+    return BatchTable(spark, str(tmp_path / "table [1]"), SCHEMA, ["name"])
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *entries: small_table(spark, entries, SCHEMA)
+    return lambda *entries, schema=SCHEMA: small_table(spark, entries, schema)
 
 
 def stop(*args, **kwargs):
     raise KeyboardInterrupt
 
 
-def test_a_key_takes_all_its_rows_from_the_newest_version(table, rows):
-    assert tuples(table.read()) == []
-    table.commit(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    first = table.read()
-    table.commit(rows(("a", 5), ("d", 6)), replacing=rows(("a", None), ("b", None)))
-    table.commit(rows(("d", 7), ("d", 8)))
-    assert tuples(table.read()) == [("a", 5), ("c", 4), ("d", 7), ("d", 8)]
-    assert tuples(table.read(before=1)) == tuples(first) == [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
-
-
-def test_a_lookup_gives_the_newest_rows_of_its_values(spark, tmp_path, rows):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["number"], lookup="number")
-    table.commit(rows(("a", 1), ("b", 2), ("c", 3)))
-    table.commit(rows(("d", 2)), replacing=rows((None, 3)))
-    assert tuples(table.read(only=[2, 3, 4])) == [("d", 2)]
-    assert tuples(table.read(only=[])) == []
+def damage(folder: Path) -> None:
+    """Make every data file unreadable. This damage is made up for the tests."""
+    for file in folder.rglob("part-*"):
+        file.write_bytes(b'"\n\x00' * 9)
 
 
-def test_a_lookup_does_not_open_the_files_of_distant_values(spark, tmp_path, rows):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, lookup="number")
-    table.commit(rows(("far", 100_000)))
-    for file in tmp_path.rglob("*.parquet"):
-        file.write_bytes(b"unreadable")  # This damage is made up for the test.
-    table.commit(rows(("a", -1), ("b", 1), ("c", 2)))
-    VersionedTable(spark, str(tmp_path), SCHEMA).commit(rows(("unpartitioned", 1)))
-    assert tuples(table.read(only=[-1, 1])) == [("a", -1), ("b", 1), ("unpartitioned", 1)]
+def test_a_key_takes_all_its_rows_from_the_latest_batch(table, rows):
+    assert (tuples(table.read()), table.next_batch()) == ([], 0)
+    table.write(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)), 0)
+    first = table.read()
+    table.write(rows(("a", 5), ("d", 6), (None, 9)), 1)
+    table.write(rows(), 2)
+    table.write(rows(("d", 7), ("d", 8)), 10)
+    assert tuples(table.read()) == [("a", 5), ("b", 3), ("d", 7), ("d", 8), (None, 9)]
+    assert tuples(first) == [("a", 1), ("a", 2), ("b", 3), (None, 4)]
+    assert table.next_batch() == 11
 
 
-def test_a_commit_that_is_stopped_leaves_no_trace(table, rows, monkeypatch):
-    table.commit(rows(("a", 1)))
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(versioned, "touch", stop)
-        table.commit(rows(("a", 2), ("b", 2)))
-    table.commit(rows(("c", 3)))
-    assert tuples(table.read()) == [("a", 1), ("c", 3)]
+def test_a_write_that_fails_leaves_no_trace(spark, table, rows):
+    table.write(rows(("a", 1)), 0)
+    last_task_fails = "int(IF(id = 7, raise_error('stopped'), id)) AS number"
+    for batch in (0, 1):
+        with pytest.raises(Exception, match="stopped"):
+            table.write(spark.range(0, 8, 1, 8).selectExpr("'a' AS name", last_task_fails), batch)
+    table.write(rows(("c", 3)), table.next_batch())
+    assert tuples(table.history()) == [("a", 1, 0), ("c", 3, 1)]
 
 
 @pytest.mark.parametrize("key", [[], ["name"]], ids=["appends", "upserts"])
-def test_replayed_versions_count_once_across_merges(spark, tmp_path, rows, monkeypatch, key):
-    monkeypatch.setattr(versioned, "FAN_IN", 2)
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, key)
-    for version in range(5):
-        table.commit(rows(("lost", version)), version=version)
-        table.commit(rows(("ab"[version % 2], version)), version=version)
+def test_replayed_batches_count_once(spark, tmp_path, rows, key):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, key)
+    (tmp_path / "_notes.txt").write_text("kept")
+    for batch in range(5):
+        table.write(rows(("lost", batch)), batch)
+        table.write(rows(("ab"[batch % 2], batch)), batch)
     everything = [("a", 0), ("a", 2), ("a", 4), ("b", 1), ("b", 3)]
     assert tuples(table.read()) == ([("a", 4), ("b", 3)] if key else everything)
-    assert tuples(table.read(before=3))[-2:] == [("a", 2), ("b", 1)]
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
-
-
-def test_a_deletion_outlasts_the_merging_of_its_folder(table, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "FAN_IN", 2)
-    table.commit(rows(("a", 0)))
-    table.commit(rows(("b", 1)))
-    table.delete(rows(("a", None)))
-    table.commit(rows(("c", 3)))
-    assert tuples(table.read()) == [("b", 1), ("c", 3)]
-
-
-def test_a_stream_that_lost_its_checkpoint_cannot_write_over_newer_versions(table, rows):
-    table.commit(rows(("a", 1)), version=5)
-    with pytest.raises(ValueError, match="at version 5"):
-        table.commit(rows(("a", 2)), version=0)
+    assert (tmp_path / "_notes.txt").read_text() == "kept"
+
+
+def test_some_periods_are_read_without_opening_the_others(spark, tmp_path, rows):
+    schema = f"{SCHEMA}, period bigint"
+    table = PeriodTable(spark, str(tmp_path), schema, ["number"])
+    table.write(rows(("a", 1, -1), ("b", 2, 0), ("far", 3, 99), schema=schema), 0)
+    table.write(rows(("c", 2, 0), schema=schema), 1)
+    damage(tmp_path / "period=99")
+    assert tuples(table.read_periods([-1, 0, 1])) == [("a", 1, -1), ("c", 2, 0)]
+    assert tuples(table.read_periods([])) == []
+
+
+def test_a_hundred_runs_are_read_in_one_scan(spark, tmp_path):
+    for run in range(1, 101):
+        (tmp_path / f"run={run}/bucket=0").mkdir(parents=True)
+        (tmp_path / f"run={run}/bucket=0/part-0.csv").write_text(f"patient_id,number\n00{run},1\n")
+    stored = RunTable(spark, str(tmp_path), PATIENT_ROWS).read()
+    assert tuples(stored, "run", "patient_id") == [(run, f"00{run}") for run in range(1, 101)]
+    assert len(nodes_above_scans(stored)) == 1
+
+
+def test_a_rewrite_opens_and_replaces_only_its_own_partitions(spark, tmp_path, rows):
+    table = RunTable(spark, str(tmp_path), PATIENT_ROWS)
+    table.add(rows(("a", 0), ("b", 0), ("c", 1), schema=PATIENT_ROWS), 1, F.col("number"))
+    table.add(rows(("d", 0), ("e", 1), schema=PATIENT_ROWS), 2, F.col("number"))
+    others = [tmp_path / "run=1/bucket=1", tmp_path / "run=2/bucket=0"]
+    for folder in others:
+        damage(folder)
+    before = [sorted(folder.iterdir()) for folder in others]
+    leaving = rows(("a", 0), ("e", 0), schema=PATIENT_ROWS)
+    table.rewrite_without(leaving, materialize_sized(rows((1, 0), (2, 1), schema=PLACES)))
+    assert tuples(table.read_bucket(1, 0)) == [("b", 0, 1, 0)]
+    [emptied] = (tmp_path / "run=2/bucket=1").glob("*.csv")
+    assert emptied.read_text() == "patient_id,number\n"
+    assert [sorted(folder.iterdir()) for folder in others] == before
+
+
+def test_a_patient_counts_by_their_latest_ledger_entry(spark, tmp_path, rows, configure):
+    def entries(*triples):
+        return rows(*triples, schema="patient_id string, processed_at timestamp, number int")
+
+    ledger = Ledger(spark, str(tmp_path / "it's 100% [new]"), "number int")
+    assert (ledger.next_run(), tuples(ledger.processed())) == (1, [])
+    assert not list(tmp_path.iterdir())
+    ledger.append(entries(("001", NOON, 1), ("1", NOON, 2), ("begun", NOON, 3)), 1)
+    configure({"spark.sql.shuffle.partitions": "3"})
+    ledger.append(entries(("1", None, None), ("begun", None, None)), 2)
+    ledger.append(entries(("1", NOON, 4)), 2)
+    assert tuples(ledger.processed(), "patient_id", "number") == [("001", 1), ("1", 4)]
+    assert (ledger.next_run(), ledger.n_buckets) == (3, 4)
+
+
+@pytest.mark.parametrize("width", ["3", "11"], ids=["fewer partitions", "more partitions"])
+def test_pending_patients_are_found_without_shuffling_the_ledger(spark, tmp_path, configure, width):
+    output = BatchOutput(spark, str(tmp_path))
+    patients = spark.range(1000).selectExpr("string(id) AS patient_id")
+    for part in ("patient_id LIKE '_'", "patient_id LIKE '___'"):
+        output.adopt(patients.where(part).withColumn("processed_at", F.now()))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": width})
+    pending = output.pending(patients.distinct())
+    [above_ledger] = nodes_above_scans(pending)
+    assert "SortMergeJoin" in above_ledger and "Exchange" not in above_ledger
+    assert tuples(pending) == [(str(n),) for n in range(10, 100)]
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, rows):
+    def folder(stored):
+        return Path(urlsplit(stored.inputFiles()[0]).path).parent
+
+    earlier = folder(materialize_sized(rows(("a", 1))))
+    with scratch_scope(spark):
+        outer = folder(materialize_sized(rows(("b", 2))))
+        with pytest.raises(KeyboardInterrupt), scratch_scope(spark):
+            inner = folder(materialize_sized(rows(("c", 3))))
+            stop()
+        assert (outer.exists(), inner.exists()) == (True, False)
+    assert (earlier.exists(), outer.exists()) == (True, False)
 
 
 def test_a_stopped_or_repeated_merge_gives_the_same_store(
@@ -99,11 +160,12 @@ def test_a_stopped_or_repeated_merge_gives_the_same_store(
     tables, store = Tables(spark, awkward_tables), TrialStore(spark, str(tmp_path))
     store.merge_files(tables["trial_files"])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(versioned, "touch", stop)
+        patch.setattr(store.trials, "write", stop)
         store.merge_uploads(tables["trials_raw"])
     store.merge_uploads(tables["trials_raw"])
     store.merge_files(tables["trial_files"])
     assert_same_rows(store.read(), defined_rows(awkward_tables, "merge_trial_files"))
+    assert store.trials.next_batch() == 2
 
 
 def test_a_refresh_survives_a_stop_and_then_finds_nobody(
@@ -112,10 +174,16 @@ def test_a_refresh_survives_a_stop_and_then_finds_nobody(
     tables = Tables(spark, awkward_tables)
     store, trials = BestSettingStore(spark, str(tmp_path), tables.catalog), tables["trials_raw"]
     store.restore(trials, tables["processed_patients"])
+    append = store.ledger.append
+
+    def append_half(entries, run):
+        append(entries.where("hash(patient_id) % 2 = 0"), run)
+        stop()
+
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store.processed, "commit", stop)
+        patch.setattr(store.ledger, "append", append_half)
         store.refresh(trials)
     store.refresh(trials)
-    assert_same_rows(store.best.read(), defined_rows(awkward_tables, "best_setting"))
-    assert stale_patients(trials, store.processed.read()).isEmpty()
+    assert_same_rows(store.best_settings(), defined_rows(awkward_tables, "best_setting"))
+    assert store.stale(trials).isEmpty()
     assert tuples(store.refresh(trials).select("action").distinct()) == [("kept",)]

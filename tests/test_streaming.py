@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from kinerank import Catalog
 from kinerank.cli import main
+from kinerank.sources.partitioned import BatchTable
 from kinerank.sources.tables import SCHEMAS, Tables
-from kinerank.sources.versioned import VersionedTable
 from kinerank.streaming.rankings import LiveBestSettings
 from kinerank.streaming.registry import STREAMS
 from kinerank.streaming.replay import landed_rows
@@ -36,8 +36,8 @@ def test_shuffled_rows_and_a_replayed_batch_change_nothing(spark, awkward_tables
         return job
 
     class StopsAfterWriting(stream.job):
-        def absorb(self, batch, version):
-            super().absorb(batch, version)
+        def absorb(self, batch, number):
+            super().absorb(batch, number)
             raise RuntimeError("stopped before the batch was checkpointed")
 
     deliver(0, stream)
@@ -87,6 +87,21 @@ def test_a_job_cannot_resume_under_another_catalog(spark, tmp_path):
         LiveBestSettings(spark, str(tmp_path), Catalog(CATALOG[::-1]))
 
 
+def test_a_job_that_lost_its_checkpoint_cannot_write_over_its_tables(spark, tmp_path, feed):
+    feed(RecordingSessions(spark, str(tmp_path / "job")), ("a", "1", 0))
+    shutil.copytree(tmp_path / "job" / "tables", tmp_path / "copy" / "tables")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        feed(RecordingSessions(spark, str(tmp_path / "copy")), ("a", "1", 9))
+
+
+def test_a_session_is_merged_across_the_partitions_of_its_table(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr("kinerank.streaming.sessions.SLOTS_PER_PERIOD", 2)
+    job = RecordingSessions(spark, str(tmp_path / "job"))
+    trials = [(f"trial {hours}", "1", hours) for hours in range(0, 22, 2)]
+    assert tuples(feed(job, *trials[:6], *trials[7:]), "n_trials") == [(4,), (6,)]
+    assert tuples(feed(job, trials[6]), "n_trials") == [(11,)]
+
+
 def test_a_late_trial_merges_two_sessions(spark, tmp_path, feed):
     job = RecordingSessions(spark, str(tmp_path / "job"))
     figures = ("n_trials", "n_conditions", "has_baseline")
@@ -126,14 +141,30 @@ def test_one_late_upload_does_not_read_the_history(
         query.awaitTermination()
         return query.lastProgress
 
-    def noted_read(table, **how):
-        reads.append((table, how))
-        return read(table, **how)
+    def noted_scan(table, folders):
+        scans.append(scan(table, folders))
+        return scans[-1]
 
     deliver(spark.range(n_uploads))
-    read, reads = VersionedTable.read, []
-    monkeypatch.setattr(VersionedTable, "read", noted_read)
+    scan, scans = BatchTable._scan, []
+    monkeypatch.setattr(BatchTable, "_scan", noted_scan)
     progress = deliver(spark.range(n_uploads, n_uploads + 1))
     configure({"spark.sql.adaptive.enabled": "false"})
     assert sum(state.numRowsUpdated for state in progress.stateOperators) <= 2
-    assert all(rows_scanned(read(table, **how)) <= n_uploads / 4 for table, how in reads)
+    assert all(rows_scanned(rows) <= n_uploads / 4 for rows in scans)
+
+
+def test_a_batch_writes_only_the_settings_it_touches_to_a_hands_typed_state(spark, tmp_path, feed):
+    job = LiveBestSettings(spark, str(tmp_path / "job"))
+    feed(job, ("left", "0", 0), *((f"dbson_pr{n}_left", str(n), 0) for n in range(1, 300)))
+    best = feed(job, ("dbson_pr7_left", "993", 0))
+    assert tuples(best) == [("p", "Left", "Med Off - DBS On - pr7", 500, 299)]
+    checkpoint = tmp_path / "job" / "checkpoint"
+    state = spark.read.load(str(checkpoint), "statestore", operatorId=0, stateVarName="entries")
+    cells = state.selectExpr("user_map_key.condition", "array_max(user_map_value.counts) AS n")
+    assert (cells.count(), tuples(cells.where("n > 1"))) == (300, [("Med Off - DBS On - pr7", 2)])
+    first, second = (
+        max(log.stat().st_size for log in checkpoint.glob(f"state/0/*/{version}.changelog"))
+        for version in (1, 2)
+    )
+    assert second < first / 10
