@@ -6,6 +6,7 @@ a logarithmic scale. It is the inverse hyperbolic sine, which also takes zero an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,20 +68,24 @@ def predict_best_score(ranked: DataFrame, catalog: Catalog) -> Predictions:
     folds = linear.training_moments(units, labelled, len(catalog.names) + 1)
     predicted = _sinh(linear.predict([linear.fit_ridge(m) for m in folds], "features")[0])
     rows = materialize(units.select(*UNIT, "score", "fold", predicted.alias("predicted_score")))
-    sides = rows.unpivot(list(UNIT), ["score", "predicted_score"], "side", "value")
-    evaluation = (
-        with_percentiles(sides, ["side"], "value", *UNIT)
-        .groupBy(*UNIT)
+    return Predictions(rows, score_accuracy(rows, UNIT, "n_units"))
+
+
+def score_accuracy(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """How well ``predicted_score`` matches ``score``, with the number of rows as ``count``."""
+    sides = rows.unpivot(list(key), ["score", "predicted_score"], "side", "value")
+    return (
+        with_percentiles(sides, ["side"], "value", *key)
+        .groupBy(*key)
         .pivot("side", ["score", "predicted_score"])
         .agg(F.max("value").alias("value"), F.max("percentile").alias("rank"))
         .selectExpr(
-            "count(*) AS n_units",
+            f"count(*) AS {count}",
             """try_divide(covar_pop(score_rank, predicted_score_rank),
                           stddev_pop(score_rank) * stddev_pop(predicted_score_rank)) AS spearman""",
             "avg(abs(predicted_score_value - score_value)) AS mean_absolute_error",
         )
     )
-    return Predictions(rows, evaluation)
 
 
 def impute_missing_means(matrices: DataFrame, catalog: Catalog) -> Predictions:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinerank.models import components, phenotypes, predictions, strengths
+from kinerank.models import components, phenotypes, predictions, strengths, suggestions
 from kinerank.operators import neighbors, profiles
 from kinerank.queries.inputs import Inputs
 from kinerank.sources.tables import write_table
@@ -75,6 +75,13 @@ def impute_missing_means(spark: SparkSession, tables: str, out: str | None = Non
     return _evaluated(predicted, inputs.output_folder(out))
 
 
+def suggest_untried_settings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The three settings most worth testing on each hand; also writes the held-out accuracy."""
+    inputs = Inputs(spark, tables)
+    predicted = suggestions.suggest_untried_settings(inputs.analysis().ranking)
+    return _evaluated(predicted, inputs.output_folder(out))
+
+
 def _evaluated(predicted: predictions.Predictions, folder: str) -> DataFrame:
     write_table(predicted.evaluation, f"{folder}/evaluation")
     return predicted.rows
