@@ -5,10 +5,10 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,8 @@ from kinerank.sources.paths import resolve
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+# For each thread, the folders made in each of its open scopes, the innermost last.
+_scopes: dict[int, list[list[str]]] = {}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def materialize_sized(rows: DataFrame, *partition_by: str) -> DataFrame:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Return a new path in the session's shared folder."""
     folder = f"{_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    if (scoped := _scoped_folders.get()) is not None:
-        scoped.append(folder)
+    if scopes := _scopes.get(threading.get_ident()):
+        scopes[-1].append(folder)
     return folder
 
 
@@ -54,13 +55,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Whatever is needed afterwards must have been written elsewhere, or pinned by ``materialize``.
     """
-    folders: list[str] = []
-    outer = _scoped_folders.set(folders)
+    scopes = _scopes.setdefault(threading.get_ident(), [])
+    scopes.append([])
     try:
         yield
     finally:
-        _scoped_folders.reset(outer)
-        for folder in folders:
+        for folder in scopes.pop():
             file_system, location = resolve(spark, folder)
             file_system.delete(location, True)
 
