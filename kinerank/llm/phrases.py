@@ -38,6 +38,7 @@ MIN_SHARDS = 8
 # The punctuation and line ends that no phrase crosses.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
+_BUCKETS_PER_SHARD = 4
 _HASH_BYTES = 8
 _UNION_BITS = 1 << 27
 # The size of the bitmaps that Spark can unite.
@@ -75,7 +76,7 @@ def frequent_phrases(
         }
     ).repartitionById(n_shards, "block")
 
-    miner = _Miner(min_count, max_words, corpus_bytes, n_buckets=4 * n_shards)
+    miner = _Miner(min_count, max_words, corpus_bytes, n_shards)
     union = _Union.of_all() if n_shards >= min_count else miner.unite(dealt)
     return materialize_sized(
         miner.spell(dealt, union, miner.count(dealt, union))
@@ -114,7 +115,7 @@ class _Miner:
     min_count: int
     max_words: int
     corpus_bytes: int
-    n_buckets: int
+    n_shards: int
 
     def unite(self, dealt: DataFrame) -> _Union:
         """The phrases that are frequent in at least one shard."""
@@ -135,7 +136,8 @@ class _Miner:
     def spell(self, dealt: DataFrame, union: _Union, totals: DataFrame) -> DataFrame:
         """The phrases behind the ``totals``, and each shard's part of the empty ones."""
         shards = dealt.toDF(*dealt.columns).groupBy("block")
-        return shards.cogroup(totals.groupBy("block")).applyInArrow(
+        alongside = totals.repartitionById(self.n_shards, "block").groupBy("block")
+        return shards.cogroup(alongside).applyInArrow(
             lambda rows, own: self._spell(rows, union, own),
             "lang string, phrase string, n_words bigint, count bigint",
         )
@@ -160,7 +162,7 @@ class _Miner:
         packets = []
         for _, _, hashes in _Shard(rows).phrases(self.max_words, union.holds):
             keys, counts = np.unique(hashes, return_counts=True)
-            buckets = (keys >> 32) * self.n_buckets >> 32
+            buckets = (keys >> 32) * (_BUCKETS_PER_SHARD * self.n_shards) >> 32
             senders = np.broadcast_to(rows["block"][0].as_py(), len(keys))
             entries = Entries(senders, buckets, keys, counts.astype(np.uint32), _HASH_BYTES)
             packets.append(entries.pack())
