@@ -4,8 +4,8 @@
    misses that in every shard misses the full support too.
 2. The locally frequent phrases are united in a bitmap of fixed size, which goes to every task. A
    collision in it only adds a candidate.
-3. Every shard counts all its occurrences of the candidates. The counts are summed by hash, in packed
-   rows, so a phrase that is everywhere costs one entry per shard.
+3. Every shard counts all its occurrences of the candidates. The counts are summed by hash, in
+   packed rows, so a phrase that is everywhere costs one entry per shard.
 4. One of the shards that hold a frequent phrase spells it out.
 
 Step 1 rules out the more, the larger ``min_count`` is against the number of shards. With as many
@@ -14,7 +14,7 @@ shards as ``min_count``, every phrase is a candidate, and step 3 moves about 17
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -38,6 +38,7 @@ MIN_SHARDS = 8
 # The punctuation and line ends that no phrase crosses.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
+_SLICE_BYTES = 2 << 20
 _BUCKETS_PER_SHARD = 4
 _HASH_BYTES = 8
 _UNION_BITS = 1 << 27
@@ -57,7 +58,7 @@ def frequent_phrases(
     A null ``lang`` is ``und`` and a null ``text`` is empty. Texts of any length are read whole, and
     a repeated row counts again. ``doc_id`` only deals the rows out and may be null; other columns
     are not read. An empty table has no phrases. Phrases are told apart by 64-bit hashes. The result
-    does not depend on ``shard_bytes``, of which a task needs about twelve times.
+    does not depend on ``shard_bytes``, of which a task needs about eight times.
     """
     if min(min_count, max_words, shard_bytes) < 1:
         raise ValueError("The count, the length of a phrase and the shard size must be positive.")
@@ -102,10 +103,14 @@ class _Union:
         return self.bits.reshape(-1, _PAGE_BYTES)
 
     def add(self, hashes: np.ndarray) -> None:
-        arrays.set_bits(self.bits, hashes % _UNION_BITS)
+        arrays.set_bits(self.bits, self._places(hashes))
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        return arrays.get_bits(self.bits, hashes % _UNION_BITS)
+        return arrays.get_bits(self.bits, self._places(hashes))
+
+    @staticmethod
+    def _places(hashes: np.ndarray) -> np.ndarray:
+        return hashes.astype(np.uint32) & (_UNION_BITS - 1)
 
 
 @dataclass(frozen=True)
@@ -145,29 +150,28 @@ class _Miner:
     def _mine(self, rows: pa.Table) -> pa.Table:
         support = -(-self.min_count * pc.sum(rows["size"]).as_py() // self.corpus_bytes)
         found = _Union()
-
-        def is_frequent(hashes: np.ndarray) -> np.ndarray:
-            distinct, counts = np.unique(hashes, return_counts=True)
-            frequent = distinct[counts >= support]
-            found.add(frequent)
-            return arrays.find(hashes, frequent) >= 0
-
-        for _ in _Shard(rows).phrases(self.max_words, is_frequent):
-            continue
+        for keys, counts in self._counts_by_length(rows, found):
+            found.add(keys[counts >= support])
         used = np.flatnonzero(found.pages.any(axis=1))
         bounds = np.arange(len(used) + 1) * _PAGE_BYTES
         return pa.table({"page": used, "bits": arrays.to_binary(found.pages[used].ravel(), bounds)})
 
     def _count(self, rows: pa.Table, union: _Union) -> pa.Table:
         packets = []
-        for _, _, hashes in _Shard(rows).phrases(self.max_words, union.holds):
-            keys, counts = np.unique(hashes, return_counts=True)
+        for keys, counts in self._counts_by_length(rows, union):
+            is_candidate = union.holds(keys)
+            keys, counts = keys[is_candidate], counts[is_candidate]
             buckets = (keys >> 32) * (_BUCKETS_PER_SHARD * self.n_shards) >> 32
             senders = np.broadcast_to(rows["block"][0].as_py(), len(keys))
-            entries = Entries(senders, buckets, keys, counts.astype(np.uint32), _HASH_BYTES)
-            packets.append(entries.pack())
+            packets.append(Entries(senders, buckets, keys, counts, _HASH_BYTES).pack())
         return pa.concat_tables(packets)
 
+    def _counts_by_length(self, rows: pa.Table, union: _Union) -> Iterator[tuple[np.ndarray, ...]]:
+        """A shard's ascending phrase hashes and their counts, grown from what ``union`` holds."""
+        slices = (part.phrases(self.max_words, union) for part in _Slice.all_of(rows))
+        for occurrences in zip(*slices):
+            yield _counted(np.concatenate([hashes for _, hashes in occurrences]))
+
     def _sum(self, packets: pa.Table) -> pa.Table:
         # The order of the packets must not decide who spells a phrase, or a retry could differ.
         local = Entries.unpack(packets.sort_by("block"), _HASH_BYTES, np.uint32)
@@ -181,64 +185,72 @@ class _Miner:
         return local.answer(spellers[by_shard], totals[frequent][by_shard])
 
     def _spell(self, rows: pa.Table, union: _Union, packets: pa.Table) -> pa.Table:
-        shard, totals = _Shard(rows), Entries.unpack(packets, _HASH_BYTES, np.int64)
-
         def table(langs: pa.Array, phrases: pa.Array, n_words: int, counts: np.ndarray) -> pa.Table:
             lengths = np.full(len(counts), n_words)
             return pa.table({"lang": langs, "phrase": phrases, "n_words": lengths, "count": counts})
 
-        tables = [table(rows["lang"], pa.repeat("", len(rows)), 0, np.diff(shard.offsets))]
-        for n_words, starts, hashes in shard.phrases(self.max_words, union.holds):
-            places = arrays.find(hashes, totals.keys)
-            wanted, first = np.unique(places[places >= 0], return_index=True)
-            starts = starts[places >= 0][first]
-            langs = rows["lang"].take(np.searchsorted(shard.offsets, starts, "right") - 1)
-            phrases = shard.spell(starts, n_words)
-            tables.append(table(langs, phrases, n_words, totals.values[wanted]))
-        return pa.concat_tables(tables)
+        totals, tables = Entries.unpack(packets, _HASH_BYTES, np.int64), []
+        is_open = np.ones(len(totals.keys), bool)
+        for part in _Slice.all_of(rows):
+            sizes = np.diff(part.offsets)
+            tables.append(table(part.langs, pa.repeat("", len(sizes)), 0, sizes))
+            for n_words, (starts, hashes) in enumerate(part.phrases(self.max_words, union), 1):
+                places = arrays.find(hashes, totals.keys)
+                hits = np.flatnonzero(np.append(is_open, False)[places])
+                wanted, first = np.unique(places[hits], return_index=True)
+                is_open[wanted] = False
+                langs, phrases = part.spell(starts[hits[first]], n_words)
+                tables.append(table(langs, phrases, n_words, totals.values[wanted]))
+        return pa.concat_tables(tables).combine_chunks()
 
 
-class _Shard:
-    """The words of some rows, end to end; row ``i`` has those from ``offsets[i]``."""
+class _Slice:
+    """The words of a few rows of a shard, end to end; row ``i`` has those from ``offsets[i]``."""
 
     _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
     _PLAIN = np.where(_IS_BREAK, ord(" "), list(bytes(range(256)).lower())).astype(np.uint8)
 
     def __init__(self, rows: pa.Table):
-        vocabularies, codes, hashes, follows, sizes = [], [], [], [], []
-        for part in (rows[bounds] for bounds in text_slices(rows["text"], 2 << 20)):
-            content, text_bounds = arrays.from_strings(part["text"])
-            words = Words(arrays.to_binary(self._PLAIN[content], text_bounds))
-            after_breaks = np.searchsorted(words.starts, np.flatnonzero(self._IS_BREAK[content]))
-            continues = np.ones(len(words.codes) + 1, bool)
-            continues[after_breaks] = continues[words.offsets] = False
-            sizes.append(np.diff(words.offsets))
-            langs = np.repeat(part["lang_hash"].to_numpy().view(np.uint64), sizes[-1])
-            hashes.append(words.windows(1) ^ langs)
-            follows.append(continues[:-1])
-            codes.append(words.codes + sum(map(len, vocabularies)))
-            vocabularies.append(words.vocabulary)
-        self.offsets = arrays.offsets_of(np.concatenate(sizes))
-        self._vocabulary = pa.concat_arrays(vocabularies)
-        self._codes, self._hashes, self._follows = map(np.concatenate, (codes, hashes, follows))
-
-    def phrases(
-        self, max_words: int, keep: Callable[[np.ndarray], np.ndarray]
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, the starts and hashes of the occurrences that ``keep`` selects.
-
-        A phrase is only offered if it was kept both without its first and without its last word.
+        content, text_bounds = arrays.from_strings(rows["text"])
+        words = Words(arrays.to_binary(arrays.look_up(self._PLAIN, content), text_bounds))
+        breaks = np.flatnonzero(arrays.look_up(self._IS_BREAK, content))
+        self._follows = np.ones(len(words.codes) + 1, bool)
+        self._follows[np.searchsorted(words.starts, breaks)] = self._follows[words.offsets] = False
+        self.langs, self.offsets = rows["lang"], words.offsets
+        langs = np.repeat(rows["lang_hash"].to_numpy().view(np.uint64), np.diff(words.offsets))
+        self._hashes = words.windows(1) ^ langs
+        self._vocabulary, self._codes = words.vocabulary, words.codes
+
+    @classmethod
+    def all_of(cls, shard: pa.Table) -> Iterator[_Slice]:
+        return (cls(shard[bounds]) for bounds in text_slices(shard["text"], _SLICE_BYTES))
+
+    def phrases(self, max_words: int, union: _Union) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from one word, the starts and hashes of the phrases' occurrences.
+
+        A phrase is left out unless, by the time its length is asked for, ``union`` holds it both
+        without its first and without its last word.
         """
         starts, hashes = np.arange(len(self._hashes), dtype=np.int32), self._hashes
-        for n_words in range(1, max_words + 1):
-            kept = keep(hashes)
+        yield starts, hashes
+        for n_words in range(1, max_words):
+            kept = union.holds(hashes)
             starts, hashes = starts[kept], hashes[kept]
-            yield n_words, starts, hashes
             grows = (np.diff(starts) == 1) & self._follows[starts[1:]]
             starts = starts[:-1][grows]
             hashes = arrays.hash_pairs(hashes[:-1][grows], self._hashes[starts + n_words])
+            yield starts, hashes
 
-    def spell(self, starts: np.ndarray, n_words: int) -> pa.Array:
-        """The phrases of this length that begin at these words."""
+    def spell(self, starts: np.ndarray, n_words: int) -> tuple[pa.Array, pa.Array]:
+        """The languages and the phrases of this length that begin at these words."""
         words = (self._vocabulary.take(self._codes[starts + i]) for i in range(n_words))
-        return pc.binary_join_element_wise(*words, " ")
+        langs = self.langs.take(np.searchsorted(self.offsets, starts, "right") - 1)
+        return langs, pc.binary_join_element_wise(*words, " ")
+
+
+def _counted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``numpy.unique`` with counts, but sorting in place."""
+    hashes.sort()
+    is_first = arrays.run_starts(hashes)
+    bounds = np.flatnonzero(np.append(is_first, True)).astype(np.uint32)
+    return hashes[is_first], np.diff(bounds)

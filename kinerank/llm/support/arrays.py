@@ -62,6 +62,11 @@ def find(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(values, value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
+def look_up(table: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """``table[content]`` for a table of 256 bytes or flags, in a fraction of the time."""
+    return np.frombuffer(content.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def set_bits(bits: np.ndarray, places: np.ndarray) -> None:
     """Set some bits of an array of bytes, which are numbered as by ``numpy.packbits``."""
     np.bitwise_or.at(bits, places >> 3, np.uint8(0x80) >> (places & 7).astype(np.uint8))
