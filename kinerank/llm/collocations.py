@@ -6,13 +6,13 @@ ways to cut it in two, the weakest counts, so a strong pair gains nothing from a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.llm.phrases import frequent_phrases
+from kinerank.operators.ordering import with_positions
 from kinerank.operators.skew import skew_safe_join
 from kinerank.scratch import materialize_sized
-from kinerank.tasks import shuffle_width
 
 _PHRASE = ["lang", "phrase"]
 
@@ -23,8 +23,8 @@ def collocations(
     """Each ``lang``'s ``top`` phrases of two words or more among its ``frequent_phrases``.
 
     ``a`` counts the ``phrase``, ``l`` and ``r`` its two parts, and ``n`` the language's words. The
-    ``score`` is ``1000 * a * n / (l * r)``, rounded down and exact at any size; of equally weak cuts
-    the first counts. A phrase is left out if one longer frequent phrase accounts for
+    ``score`` is ``1000 * a * n / (l * r)``, rounded down and exact at any size; of equally weak
+    cuts the first counts. A phrase is left out if one longer frequent phrase accounts for
     ``covered_percent`` of its occurrences. ``rank`` goes by score, then by ``a``, both descending,
     and then by the phrase's bytes.
 
@@ -46,9 +46,7 @@ def collocations(
         .join(covered, _PHRASE, "left_anti")
         .select(*_PHRASE, "a", "weakest.l", "weakest.r", "n", "weakest.score")
     )
-    part = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_width(documents.sparkSession)))
-    ranked = _first(_first(scored, top, "lang", part), top, "lang")
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return _ranked(scored, top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _cuts(phrases: DataFrame) -> DataFrame:
@@ -75,7 +73,8 @@ def _cuts(phrases: DataFrame) -> DataFrame:
     return skew_safe_join(cuts, totals, ["lang"])
 
 
-def _first(scored: DataFrame, top: int, *within: Column | str) -> DataFrame:
-    order = Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order).cast("bigint"))
-    return ranked.where(F.col("rank") <= top)
+def _ranked(scored: DataFrame, top: int) -> DataFrame:
+    """One range-partitioned sort, so that no task ranks a whole language."""
+    keyed = scored.withColumns({"weakness": -F.col("score"), "rarity": -F.col("a")})
+    placed = with_positions(keyed, ["lang"], "weakness", "rarity", "phrase")
+    return placed.where(F.col("position") < top).withColumn("rank", F.col("position") + 1)
