@@ -39,8 +39,8 @@ def drop_boilerplate(
     A page that its host holds many times looks like boilerplate in every line. With
     ``count_copies`` off, exact and near copies count as one page between them, so they keep their
     content for a later step that removes copies. A page that has five eighths of its five-word runs
-    in common with ``n`` of its host's pages then counts as ``1 / n``. The same holds for a page that
-    is so much template, whose lines go only if they are also frequent on fuller pages.
+    in common with ``n`` of its host's pages then counts as ``1 / n``. The same holds for a page
+    that is so much template, whose lines go only if they are also frequent on fuller pages.
 
     Every row is a page and is returned, a repeated one too, and a text of any length is read whole.
     A null text has no lines and stays null; a page of boilerplate alone becomes empty. The pages
@@ -81,7 +81,7 @@ def _keys(host: Column | str) -> list[Column]:
 def _voters(pages: DataFrame, host: Column | str) -> DataFrame:
     """Each host's distinct pages, with one ``vote`` shared among the near copies of a text."""
     starts = F.sequence(F.lit(1), F.greatest(F.array_size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
+    shingles = F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, _SHINGLE_WORDS)))
     sampled = with_computed(
         pages.select(*_keys(host), "text"),
         words=F.transform(words("text"), lambda word: F.xxhash64(word)),

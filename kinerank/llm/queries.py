@@ -128,7 +128,9 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
     packed = pieces_of(pack_documents(read_table(spark, tables), capacity=2048, end_id=1))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return packed.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -17,7 +17,7 @@ def words(text: Column | str) -> Column:
 
 
 def row_bytes(text: Column | str) -> Column:
-    """The size of a row with this text. Even an empty one has some, so groups of them stay small."""
+    """The size of a row with this text. Even an empty one has some, so their groups stay small."""
     return F.zeroifnull(F.octet_length(text)).cast("bigint") + 32
 
 

@@ -61,7 +61,10 @@ def test_the_kept_lines_equal_brute_force(spark):
     pages = [(text, rng.choice(["a", "a", "b", None])) for text in texts]
     totals = Counter(host for _, host in pages)
     holders = Counter(
-        (host, line) for text, host in pages for line in set(map(str.strip, text.split("\n"))) if line
+        (host, line)
+        for text, host in pages
+        for line in set(map(str.strip, text.split("\n")))
+        if line
     )
 
     def cleaned(text, host):

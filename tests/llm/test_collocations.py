@@ -41,7 +41,8 @@ def ranked(counts, top, percent):
     for (lang, words), a in counts.items():
         if len(words) > 1 and not is_covered(lang, words):
             n = counts[lang, ()]
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            places = range(1, len(words))
+            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in places]
             left, right = min(cuts, key=lambda cut: 1000 * a * n // (cut[0] * cut[1]))
             row = (" ".join(words), a, left, right, n, 1000 * a * n // (left * right))
             scored.setdefault(lang, []).append(row)
@@ -57,7 +58,7 @@ def ranked(counts, top, percent):
 def rows():
     rng = random.Random(0)
     langs = ["ka", "ka", "zü", "und", None]
-    texts = [(corpus.prose(rng, 150, rng.choice(["ka", "zü"])), rng.choice(langs)) for _ in range(90)]
+    texts = [(corpus.prose(rng, 150, rng.choice(langs[1:3])), rng.choice(langs)) for _ in range(90)]
     texts += [("New\tYork CITY; É é, ha ha ha ha\x0bha ～ 😀", lang) for lang in langs * 8]
     texts += [("～ x! 😀 y? york city", "ka")] * 9 + [(text, "ka") for text in corpus.ODD_TEXTS * 9]
     rows = [(doc_id, text, lang, None) for doc_id, (text, lang) in enumerate(texts)]

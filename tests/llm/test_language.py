@@ -81,7 +81,8 @@ def buckets_of(text):
 def test_the_scores_equal_a_plain_average_of_embeddings(model):
     rng = random.Random(3)
     texts = [corpus.prose(rng, 20, lang) for lang in corpus.SYLLABLES] + ["É-a 4b's"]
-    expected = [model.embeddings[:, buckets_of(text)].mean(axis=1) @ model.weights for text in texts]
+    averages = [model.embeddings[:, buckets_of(text)].mean(axis=1) for text in texts]
+    expected = [average @ model.weights for average in averages]
     assert model.logits(pa.array(texts))[0] == pytest.approx(np.array(expected), abs=1e-4)
 
 
