@@ -7,29 +7,33 @@ the fit needs only how often each two labels met.
 Labels and meetings stay in DataFrames. The labels are dealt into blocks with a bounded number of
 meetings, the most played ones together; a small cohort is still cut to the width of a shuffle. A
 sweep solves each block in a task while the others stand still, and then corrects what the blocks
-did to each other by a Newton step in three directions.
+did to each other by Newton steps in a few directions: the blocks' own step, that of the sweep
+before, each of the most played labels alone, and all others together. Such a step is one pass over
+the meetings, of which a matrix of bounded size is fetched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from kinerank.catalog import constant
 from kinerank.functions.numbers import comparable
 from kinerank.keys import UNIT
 from kinerank.operators.ordering import with_running_sums
 from kinerank.operators.skew import skew_safe_join
-from kinerank.scratch import materialize, materialize_sized
-from kinerank.tasks import shuffle_width, spread
+from kinerank.scratch import materialize, materialize_sized, scratch_scope
+from kinerank.tasks import shuffle_width, spread, to_matrix
 
 BLOCK_MEETINGS = 500_000
 
-TOLERANCE = 1e-6
+N_LEADERS = 255
+"""This many of the most played labels are corrected one by one."""
+
+TOLERANCE = 1e-4
 """The fit ends when no strength can be further than this share from the solution."""
 
 MAX_STEPS = 200
@@ -37,27 +41,31 @@ MAX_STEPS = 200
 _LABELS_PER_PART = 64
 # The share of a label's games that rounding can add to its expected wins.
 _ROUNDING = 1e-13
-# The blocks' own step, the whole step of the sweep before, and a shift of all skills alike.
-_DIRECTIONS = ("step", "momentum", "shift")
+_BLOCK_TOLERANCE = 1e-8
+# The blocks' own step, and the whole step of the sweep before.
+_DIRECTIONS = ("step", "momentum")
 
 
 def consensus_setting_strengths(
-    ranking: DataFrame, block_meetings: int = BLOCK_MEETINGS
+    ranking: DataFrame, block_meetings: int = BLOCK_MEETINGS, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each setting's ``n_games``, ``wins`` and maximum-likelihood ``strength``.
 
     Every setting also has a win and a loss against an opponent of strength 1, which makes the
     strengths unique and finite.
     """
-    lineups = materialize(_lineups(ranking))
-    meetings = materialize(_meetings(lineups))
-    labels = _in_blocks(lineups, meetings, block_meetings)
-    for _ in range(MAX_STEPS):
-        # A checkpoint would hand on the joins' size estimate, which is squared in every sweep.
-        solved = materialize_sized(_solve_blocks(labels, meetings))
-        if solved.where(F.col("error") > TOLERANCE).isEmpty():
-            return solved.selectExpr("condition", "n_games", "wins", "exp(skill) AS strength")
-        labels = _corrected(solved, meetings)
+    with scratch_scope(ranking.sparkSession):
+        lineups = materialize_sized(_lineups(ranking))
+        meetings = materialize_sized(_meetings(lineups))
+        labels = materialize_sized(_in_blocks(lineups, meetings, block_meetings))
+        for _ in range(MAX_STEPS):
+            progress, n_open = Observation(), F.count_if(F.col("error") > tolerance).alias("n_open")
+            # A checkpoint would hand on the joins' size estimate, which is squared in every sweep.
+            solved = materialize_sized(_solve_blocks(labels, meetings).observe(progress, n_open))
+            if not progress.get["n_open"]:
+                strength = F.exp("skill").alias("strength")
+                return materialize(solved.select("condition", "n_games", "wins", strength))
+            labels = _corrected(solved, meetings)
     raise RuntimeError(f"The strengths did not settle in {MAX_STEPS} sweeps.")
 
 
@@ -103,12 +111,15 @@ def _in_blocks(lineups: DataFrame, meetings: DataFrame, block_meetings: int) ->
     )
     labels = materialize(games.join(wins, "condition").withColumn("rarity", -F.col("n_games")))
     even_share = max(meetings.count() // shuffle_width(meetings.sparkSession), 1)
-    return with_running_sums(labels, [], ["rarity", "condition"], end="n_opponents").selectExpr(
+    counted, order = labels.withColumn("one", F.lit(1)), ["rarity", "condition"]
+    ordered = with_running_sums(counted, [], order, end="n_opponents", place="one")
+    return ordered.selectExpr(
         "condition",
         "n_games",
         "wins",
         f"int((end - n_opponents) DIV {min(block_meetings, even_share)}) AS block",
-        "0D AS skill",
+        f"int(least(place - 1, {N_LEADERS})) AS team",
+        "ln((wins + 1) / (n_games - wins + 1)) AS skill",
         "0D AS momentum",
     )
 
@@ -135,49 +146,76 @@ def _solve_blocks(labels: DataFrame, meetings: DataFrame) -> DataFrame:
 
 
 def _corrected(solved: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Move the skills by the most likely combination of the ``_DIRECTIONS``."""
-    amounts = np.array([1.0, 0.0, 0.0])
+    """Move the skills by the most likely amounts of the ``_DIRECTIONS`` and of each ``team``."""
+    n_dense = len(_DIRECTIONS)
+    amounts = np.zeros(n_dense + N_LEADERS + 1)
+    amounts[0] = 1
     for _ in range(MAX_STEPS):
         slopes, curvatures, extents = _along_directions(_moved(solved, amounts), meetings)
-        scales = 1 / np.sqrt(np.where(extents > 0, curvatures.diagonal(), 1))
-        inverse = np.linalg.pinv(curvatures * np.outer(scales, scales), rcond=1e-10)
+        scales = 1 / np.sqrt(np.where(curvatures.diagonal() > 0, curvatures.diagonal(), 1))
+        inverse = np.linalg.pinv(curvatures * np.outer(scales, scales), 1e-10, hermitian=True)
         change = scales * (inverse @ (scales * slopes))
-        reach = 2 * np.abs(change) @ extents
+        reach = 2 * (np.abs(change[:n_dense]) @ extents + np.abs(change[n_dense:]).max())
         amounts += change * _damping(reach)
-        if reach < 0.1:
+        if reach < 1:
             break
     moved = _moved(solved, amounts).withColumn("momentum", F.col("move"))
-    return moved.drop("move", "error", "step", "shift")
+    return moved.drop("move", "error", "step")
 
 
 def _moved(solved: DataFrame, amounts: np.ndarray) -> DataFrame:
-    move = sum(F.col(name) * amount for name, amount in zip(_DIRECTIONS, amounts.tolist()))
-    shifted = solved.withColumn("shift", F.lit(1.0)).withColumn("move", move)
-    return shifted.withColumn("skill", F.col("skill") + F.col("move"))
+    dense, by_team = np.split(amounts, [len(_DIRECTIONS)])
+    move = F.get(constant(by_team.tolist(), "array<double>"), "team") + sum(
+        F.col(name) * amount for name, amount in zip(_DIRECTIONS, dense.tolist())
+    )
+    return solved.withColumns({"move": move, "skill": F.col("skill") + move})
 
 
-def _along_directions(labels: DataFrame, meetings: DataFrame) -> list[np.ndarray]:
-    """The log-likelihood's slopes and curvatures in the ``_DIRECTIONS``, and their extents."""
+def _along_directions(labels: DataFrame, meetings: DataFrame) -> tuple[np.ndarray, ...]:
+    """The log-likelihood's slopes and curvatures in all directions, and the dense ones' extents."""
     own = F.array(*_DIRECTIONS)
-    theirs = F.array(*(f"their.{name}" for name in _DIRECTIONS))
     games = _with_both_sides(meetings, labels).select(
+        "team",
+        F.col("their.team").alias("against"),
         F.lit(0.0).alias("won"),
         "met",
         F.expr("1 / (1 + exp(their.skill - skill)) AS chance"),
         own.alias("own"),
-        F.zip_with(own, theirs, lambda ours, other: ours - other).alias("gap"),
+        F.array(*(F.col(name) - F.col(f"their.{name}") for name in _DIRECTIONS)).alias("gap"),
     )
-    anchors = labels.select(F.col("wins") + 1, F.lit(2), F.expr("1 / (1 + exp(-skill))"), own, own)
+    chance = F.expr("1 / (1 + exp(-skill))")
+    anchors = labels.select("team", F.lit(-1), F.col("wins") + 1, F.lit(2), chance, own, own)
 
-    def each(total: Callable[[int], str]) -> str:
-        return f"array({', '.join(map(total, range(len(_DIRECTIONS))))})"
+    dense = range(len(_DIRECTIONS))
+    surplus, variance = "(won - met * chance)", "met * chance * (1 - chance)"
+    figures = {
+        "team_slope": [f"sum({surplus})"],
+        "team_curvature": [f"sum({variance})"],
+        "mixed_curvatures": [f"sum({variance} * gap[{j}])" for j in dense],
+        "slopes": [f"sum({surplus} * own[{i}])" for i in dense],
+        "curvatures": [f"sum({variance} * own[{i}] * gap[{j}])" for i in dense for j in dense],
+        "extents": [f"max(abs(own[{i}]))" for i in dense],
+    }
+    totals = (F.expr(f"array({', '.join(sums)}) AS {name}") for name, sums in figures.items())
+    return _assembled(games.union(anchors).groupBy("team", "against").agg(*totals).toArrow())
 
-    totals = games.union(anchors).selectExpr(
-        each(lambda i: f"sum((won - met * chance) * own[{i}])"),
-        each(lambda i: each(lambda j: f"sum(met * chance * (1 - chance) * own[{i}] * gap[{j}])")),
-        each(lambda i: f"max(abs(own[{i}]))"),
-    )
-    return [np.array(total) for total in totals.first()]
+
+def _assembled(totals: pa.Table) -> tuple[np.ndarray, ...]:
+    """Put the totals of each two teams together, the dense directions first."""
+
+    def figure(name: str) -> np.ndarray:
+        return to_matrix(totals[name].combine_chunks())
+
+    def by_team(name: str) -> np.ndarray:
+        return np.array([np.bincount(team, column, N_LEADERS + 1) for column in figure(name).T])
+
+    team, against = totals["team"].to_numpy(), totals["against"].to_numpy()
+    teams, is_game = np.diag(by_team("team_curvature")[0]), against >= 0
+    teams[team[is_game], against[is_game]] -= figure("team_curvature")[is_game, 0]
+    mixed = by_team("mixed_curvatures")
+    dense = figure("curvatures").sum(axis=0).reshape(len(mixed), -1)
+    slopes = np.append(figure("slopes").sum(axis=0), by_team("team_slope"))
+    return slopes, np.block([[dense, mixed], [mixed.T, teams]]), figure("extents").max(axis=0)
 
 
 def _damping(reach: float) -> float:
@@ -209,7 +247,7 @@ class _Block:
             step = self._newton_step(skills)
             reach = 2 * np.abs(step).max()
             skills = skills + step * _damping(reach)
-            if reach < TOLERANCE / 100:
+            if reach < _BLOCK_TOLERANCE:
                 break
         return skills
 

@@ -75,8 +75,13 @@ def test_a_constant_attribute_leaves_no_congruence(spark, awkward_tables):
     assert components.component_congruence(units, inputs.catalog).isEmpty()
 
 
-@pytest.mark.parametrize("block_meetings", [1000, 40], ids=["large blocks", "small blocks"])
-def test_strengths_make_expected_wins_equal_wins(spark, awkward_tables, block_meetings):
+@pytest.mark.parametrize(
+    ("block_meetings", "n_leaders"), [(1000, 255), (40, 4)], ids=["large blocks", "small blocks"]
+)
+def test_strengths_make_expected_wins_equal_wins(
+    spark, awkward_tables, monkeypatch, block_meetings, n_leaders
+):
+    monkeypatch.setattr(strengths, "N_LEADERS", n_leaders)
     ranking = defined_rows(awkward_tables, "rank_settings").to_pandas()
     games, wins = Counter(), Counter()
     for _, unit in ranking.dropna(subset="score").groupby(UNIT):
@@ -84,7 +89,7 @@ def test_strengths_make_expected_wins_equal_wins(spark, awkward_tables, block_me
             games[a, b] += 1
             wins[a] += (x > y) + (x == y) / 2
     table = spark.createDataFrame(ranking).replace(float("nan"), None)
-    found = strengths.consensus_setting_strengths(table, block_meetings).collect()
+    found = strengths.consensus_setting_strengths(table, block_meetings, tolerance=1e-6).collect()
     strength = {row.condition: row.strength for row in found}
     assert {row.condition: row.wins for row in found} == dict(wins)
     for a, n_games, won, own in found:
