@@ -4,6 +4,10 @@ A unit vector is ``u = s * q + r``, with integers ``q`` in [-127, 127], a scale
 known length ``e``. By the Cauchy-Schwarz inequality the quantised product of two vectors differs
 from their cosine by at most ``e1 + e2 + e1 * e2``. Only the pairs that could reach the threshold
 within that bound are computed again in double precision, so quantisation loses no link.
+
+A large label is first divided into cells around some of its vectors, the pivots. If two vectors are
+within an angle, each is at most twice that angle further from the other's pivot than from its own.
+So a vector travels only to the tiles of such cells, which are few wherever the data is clustered.
 """
 
 from __future__ import annotations
@@ -13,12 +17,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.llm.support import tiles
-from kinerank.llm.support.columns import digest
-from kinerank.tasks import to_matrix
+from kinerank.llm.support.arrays import offsets_of
+from kinerank.llm.support.columns import digest, uniform
+from kinerank.llm.support.tiles import COMMON
+from kinerank.operators.skew import skew_safe_join
+from kinerank.scratch import materialize_sized
+from kinerank.tasks import spread, to_matrix
 
 CHUNK_VECTORS = 2048
 
@@ -26,6 +35,9 @@ _LEVELS = 127
 # Covers the rounding of the bound itself, which is evaluated in single precision.
 _ROUNDING = 1e-5
 _STRIP_ROWS = 256
+_MAX_PIVOTS = 1024
+# Covers the rounding of three angles, which is largest near zero.
+_ANGLE_ROUNDING = 1e-5
 
 
 def near_duplicate_vectors(
@@ -39,8 +51,9 @@ def near_duplicate_vectors(
 
     A row is linked to nothing if its id, label or vector is null, or if the vector is empty, zero
     or has a null or non-finite component. Vectors of different lengths are not compared. A repeated
-    row is a copy like any other, and rows that share a ``vec_id`` share their component. Equal
-    vectors are compared once; the products grow with the square of a label's distinct vectors.
+    row is a copy like any other, and rows that share a ``vec_id`` share their component. A pair
+    exactly at the threshold links, other columns are not read, and an empty table gives no row.
+    Equal vectors are compared once; the products grow with the square of a cluster's distinct ones.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold must be in [-1, 1].")
@@ -55,13 +68,49 @@ def near_duplicate_vectors(
         "embedding",
     )
     members = tiles.distinct_members(items, "group", "embedding")
-    grouped = tiles.with_chunk_counts(members, F.lit(1), chunk_vectors)
-    links = tiles.link_in_tiles(grouped, partial(_compare, threshold=threshold))
+    cells = materialize_sized(_in_cells(members, threshold, chunk_vectors))
+    grouped = tiles.with_chunks(cells, F.lit(1), chunk_vectors, partial(F.array_contains, "near"))
+    dealt = grouped.drop("near", "cell").join(members.drop("group"), "content")
+    links = tiles.link_in_tiles(dealt, partial(_compare, threshold=threshold))
     return tiles.with_components(items.select("id", "content"), members, links).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"
     )
 
 
+def _in_cells(members: DataFrame, threshold: float, chunk_vectors: int) -> DataFrame:
+    """Each member's ``cell``, and the cells that are ``near`` enough to hold a partner.
+
+    A group has about one pivot for each chunk that it fills; one without any is a common cell.
+    """
+    reach = 2 * np.arccos(threshold) + _ANGLE_ROUNDING
+
+    def assign(rows: pa.Table) -> pa.Table:
+        pivots = rows.filter(pc.field("is_pivot")).sort_by("content")
+        own = rows.filter(~pc.field("is_pivot"))
+        names, angles = np.array([COMMON]), np.zeros((len(own), 1))
+        if len(pivots) and len(own):
+            names = COMMON + 1 + np.arange(len(pivots))
+            angles = np.arccos((_units(own) @ _units(pivots).T).clip(-1, 1))
+        is_near = angles <= angles.min(axis=1, keepdims=True) + reach
+        bounds = offsets_of(is_near.sum(axis=1))
+        near = pa.ListArray.from_arrays(bounds, names[is_near.nonzero()[1]])
+        columns = own["content"], own["group"], names[angles.argmin(axis=1)], near
+        return pa.table(columns, ["content", "group", "cell", "near"])
+
+    sized = skew_safe_join(members, members.groupBy("group").count(), ["group"])
+    n_parts = F.ceil(F.col("count") / chunk_vectors)
+    n_pivots = F.least(n_parts - 1, F.lit(_MAX_PIVOTS))
+    is_pivot = uniform(F.lit("pivot"), "content") < n_pivots / F.col("count")
+    columns = "group", "content", "embedding"
+    own_part = F.pmod(F.xxhash64("content"), n_parts).alias("part")
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    rows = sized.select(*columns, own_part, F.lit(False).alias("is_pivot")).union(
+        sized.where(is_pivot).select(*columns, every_part, F.lit(True))
+    )
+    schema = "content binary, group binary, cell bigint, near array<bigint>"
+    return spread(rows, "group", "part").groupBy("group", "part").applyInArrow(assign, schema)
+
+
 class Quantised(NamedTuple):
     """Vectors of length one as ``scales * codes``, each off by a vector of length ``errors``."""
 
@@ -102,6 +151,11 @@ def _compare(left: pa.Table, right: pa.Table, wanted: np.ndarray, threshold: flo
     return linked
 
 
+def _units(members: pa.Table) -> np.ndarray:
+    vectors = _vectors(members)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _vectors(members: pa.Table) -> np.ndarray:
     """The vectors as doubles, each scaled by a power of two so that no square overflows."""
     vectors = to_matrix(members["embedding"].combine_chunks()).astype(float)

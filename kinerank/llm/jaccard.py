@@ -6,7 +6,9 @@
 3. Two similar sets share one of their first few shingles. Each such shingle is represented by one
    of the sets that start with it, its *anchor*, and a set joins the groups of its anchors. Near
    copies have many shingles but few anchors in common, so a set travels to few groups.
-4. Each group is cut into bounded tiles, which are joined through a trie. A pair that meets in
+4. In a large group, the sets that lie close enough to its centre are known to be linked, and are
+   not compared with each other; see ``cores``.
+5. Each group is cut into bounded tiles, which are joined through a trie. A pair that meets in
    several groups counts in the first.
 """
 
@@ -23,9 +25,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinerank.llm.cores import find_cores, links_within
 from kinerank.llm.prefix_tree import Sets, similar_pairs
 from kinerank.llm.support import arrays, tiles
 from kinerank.llm.support.blocks import BLOCK_BYTES, Block, Corpus
+from kinerank.llm.support.tiles import COMMON
 from kinerank.llm.support.words import Words
 from kinerank.operators.skew import skew_safe_join
 from kinerank.scratch import materialize_sized
@@ -44,6 +48,7 @@ def jaccard_join(
     threshold: float = 0.8,
     block_bytes: int = BLOCK_BYTES,
     chunk_shingles: int = CHUNK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -53,8 +58,12 @@ def jaccard_join(
 
     A row without words, text or ``doc_id`` is linked to nothing. A repeated row is a copy like any
     other, and rows that share a ``doc_id`` share their component. Shingles are compared by hash.
-    Equal sets cost nothing more, but the work on one family of different near copies, though spread
-    over tasks, grows with the square of its size, as its number of links does.
+    Texts of any length are read whole, a pair exactly at the threshold links, other columns are not
+    read, and an empty table gives no row.
+
+    Equal sets cost nothing more, and a family of copies that are all linked costs in proportion to
+    its size. Without ``count_links``, which leaves ``n_links`` out, so does one whose members are
+    only linked to a common original. Looser members meet their whole family, in bounded tiles.
     """
     if n_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be in (0, 1].")
@@ -70,11 +79,17 @@ def jaccard_join(
     )
     members = tiles.distinct_members(sets, "n_shingles", "tokens")
     memberships = _anchors(members, least).withColumn("group", F.explode("anchors"))
-    grouped = tiles.with_chunk_counts(memberships, F.col("weight"), chunk_shingles)
-    links = tiles.link_in_tiles(grouped.join(members, "content"), partial(_compare, least))
-    return tiles.with_components(sets.drop("tokens"), members, links).select(
-        F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
+    cores = find_cores(members, memberships, least, chunk_shingles // 2, all_linked=count_links)
+    grouped = tiles.with_chunks(
+        memberships.join(cores["content", "cell"], "content", "left").fillna(COMMON, "cell"),
+        F.col("weight"),
+        chunk_shingles,
+        must_meet=lambda cell: cell != F.col("cell"),
     )
+    links = tiles.link_in_tiles(grouped.join(members, "content"), partial(_compare, least))
+    joined = tiles.with_components(sets.drop("tokens"), members, links.union(links_within(cores)))
+    rows = joined.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    return rows if count_links else rows.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -82,7 +97,8 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
     Rows that repeat both ``doc_id`` and ``text`` are kept once.
     """
-    surplus = jaccard_join(documents, **options).where("doc_id != component_id").select("doc_id")
+    joined = jaccard_join(documents, count_links=False, **options)
+    surplus = joined.where("doc_id != component_id").select("doc_id")
     return documents.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
@@ -149,7 +165,8 @@ def _anchors(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _compare(least: Fraction, left: pa.Table, right: pa.Table, wanted: np.ndarray) -> np.ndarray:
-    wanted = wanted & ~_met_earlier(left, right)
+    ours, theirs = left["cell"].to_numpy()[:, None], right["cell"].to_numpy()
+    wanted = wanted & ((ours != theirs) | (ours == COMMON)) & ~_met_earlier(left, right)
     if not wanted.any():
         return wanted
     stored, probing = (

@@ -22,6 +22,9 @@ from kinerank.tasks import spread
 
 Compare = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
 
+COMMON = 0
+"""The cell of the members about whose partners nothing is known."""
+
 
 def distinct_members(items: DataFrame, *columns: str) -> DataFrame:
     """Collapse the items, which have an ``id``, by ``content``; it must determine ``columns``."""
@@ -36,19 +39,42 @@ def distinct_members(items: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def with_chunk_counts(memberships: DataFrame, weight: Column, capacity: int) -> DataFrame:
-    """Add ``n_chunks``: the pieces of about ``capacity`` that each ``group`` is to be cut into.
+def with_chunks(
+    memberships: DataFrame, weight: Column, capacity: int, must_meet: Callable[[Column], Column]
+) -> DataFrame:
+    """Cut each ``cell`` of each ``group`` into chunks of about ``capacity``.
 
-    Groups of one member are dropped.
+    Adds a member's ``chunk``, and as ``partners`` the chunks of the cells that it ``must_meet``.
+    Two members meet if each must meet the other's cell. Cells too small for a chunk are pooled with
+    the ``COMMON`` one, which everyone meets. Groups of one member are dropped.
     """
-    sizes = memberships.groupBy("group").agg(
-        F.count("*").alias("n_members"), F.ceil(F.sum(weight) / capacity).alias("n_chunks")
+
+    def chunks_of(cell: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.col("layout")[cell] - 1)
+        return F.transform(numbers, lambda number: F.xxhash64(cell, number))
+
+    pooled = F.when(2 * F.col("weight") >= capacity, F.col("cell")).otherwise(COMMON).alias("cell")
+    layouts = (
+        memberships.groupBy("group", "cell")
+        .agg(F.count("*").alias("size"), F.sum(weight).alias("weight"))
+        .groupBy("group", pooled)
+        .agg(F.sum("size").alias("size"), F.ceil(F.sum("weight") / capacity).alias("n_chunks"))
+        .groupBy("group")
+        .agg(
+            F.sum("size").alias("size"),
+            F.expr("map_from_entries(collect_list(struct(cell, n_chunks))) AS layout"),
+        )
     )
-    return skew_safe_join(memberships, sizes.where("n_members > 1").drop("n_members"), ["group"])
+    members = skew_safe_join(memberships, layouts.where("size > 1").drop("size"), ["group"])
+    own = F.when(F.expr("map_contains_key(layout, cell)"), F.col("cell")).otherwise(COMMON)
+    chunk = F.xxhash64(own, F.pmod(F.xxhash64("content"), F.col("layout")[own]))
+    met = F.filter(F.map_keys("layout"), lambda cell: (cell == COMMON) | must_meet(cell))
+    partners = F.flatten(F.transform(met, chunks_of))
+    return members.withColumns({"chunk": chunk, "partners": partners}).drop("layout")
 
 
 def link_in_tiles(members: DataFrame, compare: Compare) -> DataFrame:
-    """Give each pair of a ``group``'s ``n_chunks`` to one task, and report what it links.
+    """Give each pair of a ``chunk`` and one of its ``partners`` to one task, and report its links.
 
     ``compare(left, right, wanted)`` says, as a matrix, which of the ``wanted`` pairs link.
     """
@@ -68,9 +94,9 @@ def link_in_tiles(members: DataFrame, compare: Compare) -> DataFrame:
         return _report(tile, adjacent)
 
     tiles = (
-        members.withColumn("chunk", F.pmod(F.xxhash64("content"), "n_chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+        members.withColumn("other", F.explode("partners"))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+        .drop("partners", "other")
     )
     key = "group", "low", "high"
     schema = "content binary, node bigint, n_links bigint, root bigint"

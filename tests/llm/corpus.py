@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinerank.llm.support import tiles
 from kinerank.tasks import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -63,6 +64,18 @@ def split(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
 
 
+def count_tile_rows(monkeypatch) -> list[int]:
+    """A list that gets the number of rows that each later join sends to its tiles."""
+    link, counts = tiles.link_in_tiles, []
+
+    def counted(members, compare):
+        counts.append(members.select(F.explode("partners")).count())
+        return link(members, compare)
+
+    monkeypatch.setattr(tiles, "link_in_tiles", counted)
+    return counts
+
+
 def smallest_reachable(links: dict[int, set[int]]) -> dict[int, int]:
     """The smallest node of each node's component."""
     smallest = {}

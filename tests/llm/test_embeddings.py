@@ -40,6 +40,24 @@ def test_links_across_tiles_equal_brute_force(spark):
     assert tuples(found) == [(i, len(links[i]), smallest[i], smallest[i] == i) for i in links]
 
 
+def test_distant_clusters_are_not_compared_and_no_link_is_lost(spark, monkeypatch):
+    rng, size, chunk = np.random.default_rng(1), 4000, 50
+    centres = rng.normal(size=(20, 48))[rng.integers(20, size=size)]
+    matrix = (centres + rng.normal(0, 0.33, (size, 48))).astype(np.float32)
+    n_links = (cosines(matrix.astype(float)) >= 0.93).sum(axis=1) - 1
+    vectors = small_table(spark, zip(range(size), matrix.tolist(), [0] * size), VECTORS)
+    tile_rows = corpus.count_tile_rows(monkeypatch)
+    found = near_duplicate_vectors(vectors, threshold=0.93, chunk_vectors=chunk)
+    assert tuples(found, "vec_id", "n_links") == list(enumerate(n_links)) and n_links.mean() > 5
+    assert tile_rows[0] < size * (size / chunk) / 3
+
+
+def test_a_pair_exactly_at_the_threshold_links(spark):
+    vectors = small_table(spark, [(0, [1, 0], 0), (1, [4, 3], 0), (2, [4, -3.00001], 0)], VECTORS)
+    found = near_duplicate_vectors(vectors, threshold=0.8)
+    assert tuples(found, "component_id") == [(0,), (0,), (2,)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(unusable, start=10)]

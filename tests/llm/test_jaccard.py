@@ -77,6 +77,25 @@ def test_links_and_components_equal_brute_force(spark, n_words, threshold):
     documents = corpus.documents_of(spark, texts)
     joined = jaccard_join(documents, n_words, float(threshold), **small_parts)
     assert tuples(joined) == [(i, len(sets[i]), smallest[i], len(links[i])) for i in links]
+    connected = jaccard_join(documents, n_words, float(threshold), count_links=False, **small_parts)
+    assert tuples(connected) == [(i, len(sets[i]), smallest[i]) for i in links]
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_a_family_of_near_copies_costs_in_proportion_to_its_size(spark, monkeypatch, size):
+    words = [f"w{n}" for n in range(300)]
+    copies = [[*words[: n % 300], f"new{n}", *words[n % 300 + 1 :]] for n in range(size)]
+    texts = [" ".join(text) for text in [*copies, words[:245], words[:205], words[:100]]]
+    sets = [shingles(text, 5) for text in texts]
+    n_links = np.array([size - 1] * size + [0] * 3)
+    for stray in range(size, size + 3):
+        linked = [are_similar(sets[stray], other, Fraction(4, 5)) for other in sets[:stray]]
+        n_links[: stray + 1] += [*linked, sum(linked)]
+    tile_rows = corpus.count_tile_rows(monkeypatch)
+    joined = jaccard_join(corpus.documents_of(spark, texts), chunk_shingles=100_000)
+    _, _, components, found = zip(*tuples(joined))
+    assert components == (*[0] * (size + 2), size + 2) and list(found) == n_links.tolist()
+    assert tile_rows[0] < 6 * size
 
 
 def test_one_of_each_group_stays_with_its_columns(spark):
