@@ -67,7 +67,8 @@ class PrefixTrie:
         tails = alone.where("NOT parent_may_share")
         forks = alone.where("parent_may_share").drop("parent_may_share")
         parents = self.owners.selectExpr("node AS parent", "owner")
-        linked = skew_safe_join(self._shared_nodes().unionByName(forks), parents, ["parent"], "left")
+        below_shared = self._shared_nodes().unionByName(forks)
+        linked = skew_safe_join(below_shared, parents, ["parent"], "left")
         return linked.unionByName(tails, allowMissingColumns=True).selectExpr(
             "conv_id",
             "depth",
@@ -126,14 +127,7 @@ def prefix_trie(
     conversation there is no node, not even a root. ``max_counters`` bounds the sketch, and changes
     how much is shuffled but never the result.
     """
-    steps = materialize_sized(
-        number_turns(turns).select(
-            "conv_id",
-            "depth",
-            digest("role", "text").alias("content"),
-            F.octet_length("text").cast("bigint").alias("size"),
-        )
-    )
+    steps = materialize_sized(_digested_turns(turns))
     ids = steps.where("depth = 1").select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id").dropna()).distinct()
@@ -162,17 +156,42 @@ def number_turns(turns: DataFrame) -> DataFrame:
     by role and then by text. A repeated row is another turn. A row without a ``conv_id`` is left
     out, and other columns are not read.
     """
-    rows = turns.where("conv_id IS NOT NULL").select(
+    return _with_depths(_cleaned(turns), "role", "text").select("conv_id", "depth", "role", "text")
+
+
+def _digested_turns(turns: DataFrame) -> DataFrame:
+    """``number_turns`` with each turn's ``content`` and ``size``, digested where it is read.
+
+    A text is shuffled only if it is needed to settle a tie.
+    """
+    rows = _cleaned(turns).withColumn("place", F.xxhash64("conv_id", "turn"))
+    ties = materialize_sized(rows.groupBy("place").count().where("count > 1"))
+    digested = materialize_sized(
+        skew_safe_join(rows, ties, ["place"], "left").select(
+            *_SEGMENT,
+            "turn",
+            F.when(F.isnotnull("count"), F.struct("role", "text")).alias("tiebreak"),
+            digest("role", "text").alias("content"),
+            F.octet_length("text").cast("bigint").alias("size"),
+        )
+    )
+    return _with_depths(digested, "tiebreak").select("conv_id", "depth", "content", "size")
+
+
+def _cleaned(turns: DataFrame) -> DataFrame:
+    return turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("bigint"),
         F.coalesce(_range_of("turn"), F.lit(-(2**63))).alias("segment"),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+
+
+def _with_depths(rows: DataFrame, *tiebreak: str) -> DataFrame:
     earlier = F.zeroifnull(F.sum("count").over(_earlier_segments())).alias("n_earlier")
     segments = rows.groupBy(*_SEGMENT).count().select(*_SEGMENT, earlier)
-    place = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy("turn", "role", "text"))
-    depth = (F.col("n_earlier") + place).alias("depth")
-    return rows.join(segments, _SEGMENT).select("conv_id", depth, "role", "text")
+    place = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy("turn", *tiebreak))
+    return rows.join(segments, _SEGMENT).withColumn("depth", F.col("n_earlier") + place)
 
 
 def _prefixes(steps: DataFrame) -> DataFrame:
@@ -198,7 +217,8 @@ def _prefixes(steps: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("size").over(earlier)).alias("earlier_bytes"),
         F.max("depth").over(Window.partitionBy("conv_id")).alias("n_turns"),
     )
-    so_far = Window.partitionBy(*_SEGMENT).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*_SEGMENT).orderBy("depth")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     node = {
         half: F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"earlier_{half}")) for half in _HALVES
     }
