@@ -57,6 +57,7 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         options.baseline,
         options.overwrite,
+        repair=options.repair,
         overrides=options.choices and read_baseline_choices(spark, options.choices),
         shrinkage=options.shrinkage,
         catalog=_catalog(spark, options),
@@ -163,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--baseline", default=DEFAULT_BASELINE, help="default: %(default)s")
     batch.add_argument("--choices", help="per-patient baselines and skips, as CSV or Parquet")
     batch.add_argument("--overwrite", action="store_true", help="process processed patients again")
+    batch.add_argument("--repair", action="store_true", help="redo patients whose rows were lost")
     batch.add_argument("--adopt", help="count the patients with a folder in here as processed")
     batch.add_argument("--shrinkage", type=float, default=DEFAULT_SHRINKAGE, help="from 0 to 1")
     batch.add_argument("--waves", type=int, default=1, help="record progress this many times")

@@ -6,8 +6,6 @@ win a ranking. Every step that can make one turns it into null at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,11 +54,5 @@ def comparable(value: Column | str) -> Column:
     return F.round(value, DECIMALS)
 
 
-def is_among(name: str, numbers: Iterable[int]) -> Column:
-    """Like ``isin`` for a column of whole numbers, but quick to build for thousands of them."""
-    listed = ", ".join(f"{number:d}L" for number in numbers)
-    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
-
-
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -162,19 +162,6 @@ def standings(
     )
 
 
-def best_setting(units: DataFrame) -> DataFrame:
-    """Each ranked unit's first candidate, even with a negative or missing score, and its lead."""
-    return units.where("size(ranking) > 0").selectExpr(
-        *UNIT,
-        f"{of_best('conditions')} AS condition",
-        f"{of_best('scores')} AS score",
-        "conditions[get(ranking, 1)] AS runner_up",
-        f"{of_best('scores')} - scores[get(ranking, 1)] AS margin",
-        "bigint(size(ranking)) AS n_candidates",
-        "bigint(size(array_compact(scores))) AS n_scored",
-    )
-
-
 def to_grid(units: DataFrame) -> DataFrame:
     """Ranked unit rows in long form: one row per condition and attribute, recorded or not."""
     settings = units.selectExpr("*", "posexplode(conditions) AS (i, condition)").selectExpr(

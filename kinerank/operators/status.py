@@ -15,7 +15,7 @@ OUTCOME_SCHEMA = (
 )
 
 _PATIENT_STATUS = """
-    CASE WHEN hands IS NULL THEN 'no_valid_data'
+    CASE WHEN (size(hands) > 0) IS NOT TRUE THEN 'no_valid_data'
          WHEN baseline IS NULL THEN 'skipped'
          WHEN NOT baseline_tried THEN 'baseline_not_found' END
 """
@@ -34,23 +34,35 @@ def analysis_status(patients: DataFrame, units: DataFrame) -> DataFrame:
 
     ``patients`` has a ``patient_id`` and the wanted ``baseline``; ``units`` are ranked unit rows.
     """
+    return _outcomes(patients.join(_by_patient(units), "patient_id", "left"))
+
+
+def status_of_all(units: DataFrame) -> DataFrame:
+    """Like ``analysis_status``, without a join, for everyone who has a unit row.
+
+    A row without a hand only says that its patient exists.
+    """
+    return _outcomes(_by_patient(units, "baseline"))
+
+
+def _by_patient(units: DataFrame, *kept: str) -> DataFrame:
     outcome = f"""struct({_HAND_STATUS} AS status,
                          {of_best("conditions")} AS condition,
                          {of_best("scores")} AS score,
                          bigint(size(array_compact(scores))) AS n_scored)"""
-    measured = units.groupBy("patient_id").agg(
-        F.expr("max(array_contains(tried, baseline)) AS baseline_tried"),
-        F.expr(f"map_from_entries(collect_list(struct(hand, {outcome}))) AS hands"),
+    entry = f"IF(hand IS NULL, NULL, struct(hand, {outcome}))"
+    return units.groupBy("patient_id", *kept).agg(
+        F.expr("max(hand IS NOT NULL AND array_contains(tried, baseline)) AS baseline_tried"),
+        F.expr(f"map_from_entries(collect_list({entry})) AS hands"),
     )
-    return (
-        patients.join(measured, "patient_id", "left")
-        .withColumn("hand", F.explode(F.lit(list(HANDS))))
-        .selectExpr(
-            *UNIT,
-            "baseline",
-            f"coalesce({_PATIENT_STATUS}, hands[hand].status, 'no_hand_data') AS status",
-            "hands[hand].condition AS condition",
-            "hands[hand].score AS score",
-            "coalesce(hands[hand].n_scored, 0) AS n_scored",
-        )
+
+
+def _outcomes(patients: DataFrame) -> DataFrame:
+    return patients.withColumn("hand", F.explode(F.lit(list(HANDS)))).selectExpr(
+        *UNIT,
+        "baseline",
+        f"coalesce({_PATIENT_STATUS}, hands[hand].status, 'no_hand_data') AS status",
+        "hands[hand].condition AS condition",
+        "hands[hand].score AS score",
+        "coalesce(hands[hand].n_scored, 0) AS n_scored",
     )

@@ -64,16 +64,12 @@ def by_condition(units: DataFrame, *kept: str, **matrices: str) -> DataFrame:
 
     Each keyword names the condition's element of one of the unit's arrays.
     """
-    return _zipped(units, (*UNIT, *kept), "row", {"condition": "conditions", **matrices})
-
-
-def by_attribute(rows: DataFrame, *kept: str, **vectors: str) -> DataFrame:
-    """One row per row and ``attribute`` that its unit has, with the ``kept`` columns.
-
-    Each keyword names the attribute's element of one of the row's arrays.
-    """
-    cells = _zipped(rows, (*UNIT, *kept), "column", {"attribute": "attributes", **vectors})
-    return cells.where("attribute IS NOT NULL").drop("column")
+    arrays = {"condition": "conditions", **matrices}
+    # A null array would make the whole zip null; an empty one is padded with nulls.
+    padded = ", ".join(f"coalesce({array}, array())" for array in arrays.values())
+    elements = (f"element.`{i}` AS {name}" for i, name in enumerate(arrays))
+    rows = units.selectExpr(*UNIT, *kept, f"posexplode(arrays_zip({padded})) AS (`row`, element)")
+    return rows.selectExpr(*UNIT, *kept, "`row`", *elements)
 
 
 def with_attributes(rows: DataFrame) -> DataFrame:
@@ -170,11 +166,3 @@ def _aligned(units: DataFrame, catalog: Catalog) -> DataFrame:
 
 def _index_among_others(matrix: str, j: str) -> str:
     return f"({j} - size(attributes) + size(other_{matrix}))"
-
-
-def _zipped(rows: DataFrame, kept: Sequence[str], index: str, arrays: dict[str, str]) -> DataFrame:
-    # A null array would make the whole zip null; an empty one is padded with nulls.
-    padded = ", ".join(f"coalesce({array}, array())" for array in arrays.values())
-    elements = (f"element.`{i}` AS {name}" for i, name in enumerate(arrays))
-    exploded = rows.selectExpr(*kept, f"posexplode(arrays_zip({padded})) AS (`{index}`, element)")
-    return exploded.selectExpr(*kept, f"`{index}`", *elements)

@@ -17,10 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinerank.catalog import Catalog
-from kinerank.functions.labels import standard_condition
+from kinerank.functions.labels import hand, standard_condition
 from kinerank.functions.numbers import finite
 from kinerank.keys import SETTING, TRIAL
-from kinerank.operators.measurements import label_settings, typed_values
+from kinerank.operators.measurements import (
+    coerce_values,
+    label_conditions,
+    label_settings,
+    typed_values,
+)
 
 TALLIES_SCHEMA = (
     "patient_id string, hand string, condition string, other string, "
@@ -67,6 +72,18 @@ def setting_tallies(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return add_tallies(trials, SETTING, catalog)
 
 
+def tallies_of_all_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """``setting_tallies``, and tallies without a hand for the rows that are no measurements."""
+    values = coerce_values(rows).withColumns(
+        {
+            "file_name": F.expr("IF(attribute_raw != '', file_name, NULL)"),
+            "attribute": catalog.standard_name("attribute_raw"),
+        }
+    )
+    trials = label_conditions(tally(values, TRIAL, catalog)).withColumn("hand", hand("file_name"))
+    return add_tallies(trials, SETTING, catalog)
+
+
 def merge_spellings(tallies: DataFrame, catalog: Catalog) -> DataFrame:
     """Pool the settings whose programs differ only in spelling, such as ``Pr2`` and ``pr02``."""
     respelled = tallies.withColumn("condition", standard_condition("condition"))

@@ -14,13 +14,13 @@ from kinerank.functions import labels
 from kinerank.functions.labels import DEFAULT_BASELINE, HANDS
 from kinerank.functions.numbers import nan_to_null
 from kinerank.keys import CELL, SETTING, UNIT
-from kinerank.operators import scoring, summary, views
+from kinerank.operators import scoring, setting_scores, summary, views
 from kinerank.operators.baselines import with_baseline
 from kinerank.operators.matrices import Matrix, condition_matrix
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
-from kinerank.operators.status import analysis_status
-from kinerank.operators.summary import by_attribute, cell, with_attributes
-from kinerank.operators.tallies import setting_tallies, tally
+from kinerank.operators.status import analysis_status, status_of_all
+from kinerank.operators.summary import cell, with_attributes
+from kinerank.operators.tallies import setting_tallies, tallies_of_all_rows, tally
 from kinerank.scratch import materialize
 from kinerank.tasks import spread
 
@@ -66,6 +66,15 @@ def analyze_measurements(
     return Analysis(tally(values.where("attribute != ''"), SETTING, catalog), catalog, **options)
 
 
+def cohort_status(
+    rows: DataFrame, patients: DataFrame, catalog: Catalog = STANDARD_CATALOG, **options
+) -> DataFrame:
+    """``Analysis.status`` of these patients and of everyone with any row, from one scan."""
+    listed = patients.select("patient_id")
+    tallies = tallies_of_all_rows(rows, catalog).unionByName(listed, allowMissingColumns=True)
+    return status_of_all(Analysis(tallies, catalog, **options).units)
+
+
 @dataclass(eq=False)
 class Analysis:
     """The results that follow from the tallies of a cohort's settings.
@@ -96,7 +105,11 @@ class Analysis:
             raise ValueError(f"shrinkage must lie between 0 and 1, not {self.shrinkage}.")
 
     def materialized(self) -> Analysis:
-        """The same analysis, computed now, so that no result reads the trials again."""
+        """The same analysis with its tallies and units stored, so no result reads the trials."""
+        return replace(self, tallies=materialize(self.tallies)).with_stored_units()
+
+    def with_stored_units(self) -> Analysis:
+        """The same analysis with its ``units`` computed now, for the results that unpack them."""
         analysis = replace(self)
         # Grouping by patient now, while rows are compact, spares the shuffle of unpacked results.
         analysis.matrices = analysis.units = spread(materialize(self.units), "patient_id")
@@ -107,6 +120,14 @@ class Analysis:
         """The tallies of the hand that is analysed, or of both."""
         return self._of_own_hand(self.tallies)
 
+    @cached_property
+    def settings(self) -> DataFrame:
+        """The setting rows of ``operators.setting_scores``, with their gains and spreads."""
+        by_patient = self.own_tallies.repartition("patient_id")
+        rows = with_baseline(by_patient, self.baseline, self.overrides)
+        compared = setting_scores.with_gains(rows, self.catalog)
+        return setting_scores.with_spreads(compared, self.catalog)
+
     @cached_property
     def matrices(self) -> DataFrame:
         """One row per unit with its matrix of means and its wanted ``baseline``."""
@@ -152,24 +173,17 @@ class Analysis:
     @cached_property
     def responsiveness(self) -> DataFrame:
         """How strongly each attribute varies over a unit's candidates; 0 if not responsive."""
-        compared = self.units.where("baseline_values IS NOT NULL AND size(conditions) > 1")
-        return by_attribute(compared, gains="gains", spread="responsiveness").selectExpr(
-            *UNIT,
-            "attribute",
-            "bigint(size(gains)) AS n_candidates",
-            "coalesce(spread, 0) AS responsiveness",
-            "spread IS NOT NULL AS is_responsive",
-        )
+        return setting_scores.responsiveness(self.settings, self.catalog)
 
     @cached_property
     def weights(self) -> DataFrame:
         """The weight of each responsive attribute of a unit."""
-        return by_attribute(
-            self.units,
-            responsiveness="responsiveness",
-            data_weight="data_weights",
-            weight="weights",
-        ).where("responsiveness IS NOT NULL")
+        return setting_scores.weights(self.settings, self.catalog, self.shrinkage)
+
+    @cached_property
+    def standings(self) -> DataFrame:
+        """Every tried setting of every unit, with its ``score`` and ``rank`` if it has them."""
+        return setting_scores.standings(self.settings, self.shrinkage)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -179,14 +193,12 @@ class Analysis:
     @cached_property
     def ranking(self) -> DataFrame:
         """``scores`` with each candidate's ``rank``."""
-        return self.units.selectExpr("*", "posexplode(ranking) AS (place, i)").selectExpr(
-            *UNIT, "conditions[i] AS condition", "scores[i] AS score", "bigint(place + 1) AS rank"
-        )
+        return self.standings.where("rank IS NOT NULL")
 
     @cached_property
     def best(self) -> DataFrame:
         """Each ranked unit's best setting and its lead over the runner-up."""
-        return scoring.best_setting(self.units)
+        return setting_scores.leaders(self.ranking)
 
     @cached_property
     def optimal_effect(self) -> DataFrame:

@@ -14,7 +14,6 @@ from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.keys import SETTING, TRIAL
 from kinerank.operators import files
 from kinerank.operators.measurements import label_settings
-from kinerank.operators.progress import pending_patients
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.skew import skew_safe_join
 from kinerank.operators.tallies import add_tallies
@@ -86,6 +85,7 @@ class Batch:
         output: Where the results go.
         baseline: The label of the condition that the others are compared with.
         overwrite: Whether processed patients are processed again.
+        repair: Whether those of them whose rows were lost from the tables are processed again.
         overrides: A log of clinicians' choices of another baseline, or of skipping a patient.
         shrinkage: From 0, weights by responsiveness alone, to 1, equal weights.
         catalog: The known attributes.
@@ -98,6 +98,7 @@ class Batch:
     output: BatchOutput
     baseline: str = DEFAULT_BASELINE
     overwrite: bool = False
+    repair: bool = False
     overrides: DataFrame | None = None
     shrinkage: float = DEFAULT_SHRINKAGE
     catalog: Catalog = STANDARD_CATALOG
@@ -116,7 +117,7 @@ class Batch:
     def take_in(self) -> Intake:
         """Find the pending patients and parse their files; nothing is written to the output yet."""
         patients, sizes, verdicts = self.patients(), Observation(), Observation()
-        pending = self.output.pending(patients, self.overwrite)
+        pending = self.output.pending(patients, self.overwrite, self.repair)
         dealt = pending.withColumn("wave", _patient_hash(self.n_waves))
         counts = (F.count_if(dealt.wave == n).alias(f"wave {n}") for n in range(self.n_waves))
         pending = materialize_sized(dealt.observe(sizes, *counts))
@@ -145,18 +146,18 @@ class Batch:
             baseline=self.baseline,
             overrides=self.overrides,
             shrinkage=self.shrinkage,
-        ).materialized()
+        ).with_stored_units()
         output, rejected = self.output, files.rejected(wave.tallied)
         run = output.begin(wave.patients)
         # Even a pending patient can have output, from a run that was stopped.
         if (returning := output.withdraw(run)) is not None:
             output.blank_documents(returning, self.draw_reports)
-        cells = analysis.report()
-        output.write_tables(run, results=analysis.results, report_cells=cells, rejected=rejected)
+        results, cells, documents = analysis.results, analysis.report(), []
         if self.draw_reports:
-            output.write_documents(draw_patient_reports(analysis.units, self.catalog))
+            documents.append(draw_patient_reports(analysis.units, self.catalog))
         if self.export_files:
-            output.write_documents(exported_files(analysis.results, cells))
+            documents.append(exported_files(results, cells))
+        output.write(run, documents, results=results, report_cells=cells, rejected=rejected)
         output.record(run, analysis.status(wave.patients), analysis.output_sizes(), rejected)
         _log.info("Processed %d patients as run %d.", wave.size, run.number)
 

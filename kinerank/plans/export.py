@@ -9,7 +9,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from kinerank.operators.matrices import Matrix
 from kinerank.plans.analysis import MATRICES, Analysis
 from kinerank.sources.partitioned import CSV_OPTIONS
 from kinerank.sources.paths import literal_path
-from kinerank.tasks import small_table
+from kinerank.tasks import concurrently, small_table
 
 FORMATS = {"csv": CSV_OPTIONS, "parquet": {}}
 
@@ -77,6 +77,9 @@ def export_matrices(
     """Write these ``MATRICES`` of an analysis, over the given attributes or all that each has."""
     analysis = analysis.materialized()
     target = MatrixFolder(analysis.tallies.sparkSession, folder, file_format)
-    for name in names:
+
+    def export(name: str) -> None:
         target.write(name, analysis.matrix(name, attributes))
+
+    concurrently(target.spark, (partial(export, name) for name in names))
     return target

@@ -15,7 +15,8 @@ found and replaced, a patient's results count all at once, and a reader notices
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +35,7 @@ from kinerank.scratch import materialize_sized
 from kinerank.sources.folders import FolderTree, folder_name
 from kinerank.sources.ledger import Ledger
 from kinerank.sources.partitioned import PLACE, RunTable
-from kinerank.tasks import shuffle_width
+from kinerank.tasks import concurrently, shuffle_width
 
 RESULT_SCHEMA = "patient_id string, hand string, output_name string, attribute string, value double"
 
@@ -88,9 +89,19 @@ class BatchOutput:
         complete = self.ledger.processed().where("coalesce(n_unopened, 0) = 0")
         return complete.select("patient_id", "processed_at")
 
-    def pending(self, patients: DataFrame, overwrite: bool = False) -> DataFrame:
+    def damaged(self) -> DataFrame:
+        """The processed patients who have lost rows of a table since. This reads all tables."""
+        lost = (self._counted(name, None).where("n_found != n_rows") for name in self.tables)
+        return reduce(DataFrame.union, (rows.select("patient_id") for rows in lost)).distinct()
+
+    def pending(
+        self, patients: DataFrame, overwrite: bool = False, repair: bool = False
+    ) -> DataFrame:
         """Those of the distinct patients who are to be processed. The ledger is not shuffled."""
-        return pending_patients(self.ledger.aligned(patients), self.processed(), overwrite)
+        processed = self.processed()
+        if repair:
+            processed = pending_patients(processed, self.ledger.aligned(self.damaged()))
+        return pending_patients(self.ledger.aligned(patients), processed, overwrite)
 
     def adopt(self, processed: DataFrame) -> None:
         """Record patients whose output was made elsewhere as ``already_processed``."""
@@ -128,14 +139,16 @@ class BatchOutput:
             return None
         patients = earlier.select("patient_id")
         places = materialize_sized(earlier.select(*PLACE).distinct())
-        for table in self.tables.values():
-            table.rewrite_without(patients, places)
+        rewrites = (table.rewrite_without for table in self.tables.values())
+        concurrently(self.spark, (partial(rewrite, patients, places) for rewrite in rewrites))
         return patients.distinct()
 
-    def write_tables(self, run: Run, **rows: DataFrame) -> None:
-        """Write the ``results``, ``report_cells`` and ``rejected`` files, yet to be recorded."""
+    def write(self, run: Run, documents: Sequence[DataFrame], **rows: DataFrame) -> None:
+        """Write ``results``, ``report_cells``, ``rejected`` and documents, yet to be recorded."""
+        jobs = [partial(self.write_documents, files) for files in documents]
         for name, table in self.tables.items():
-            table.add(rows[name], run.number, run.bucket())
+            jobs.append(partial(table.add, rows[name], run.number, run.bucket()))
+        concurrently(self.spark, jobs)
 
     def write_documents(self, documents: DataFrame) -> None:
         """Write each row's ``content`` under its ``file_name`` into its patient's folder."""
@@ -193,20 +206,23 @@ class BatchOutput:
 
     def rejected(self, patient_id: str | None = None) -> DataFrame:
         """The files that were set aside, of one patient or of all, each with its ``verdict``."""
-        rows, entries = self._stored("rejected", patient_id)
-        return rows.join(entries, ["patient_id", *PLACE], "left_semi").drop(*PLACE)
+        return self._recorded("rejected", patient_id).drop("path")
 
     def _recorded(self, name: str, patient_id: str | None) -> DataFrame:
         """A table's rows that the ledger points to, checked against the numbers it has noted."""
-        table, key = self.tables[name], ["patient_id", *PLACE]
-        rows, entries = self._stored(name, patient_id)
-        expected = entries.select(*key, F.col(f"n_{name}").alias("n_rows")).where("n_rows > 0")
-        found = expected.join(rows.withColumn("is_found", F.lit(True)), key, "left").withColumns(
-            {"n_found": F.count("is_found").over(Window.partitionBy(*key)), "path": table.folder()}
-        )
+        table = self.tables[name]
+        found = self._counted(name, patient_id).withColumn("path", table.folder())
         check = F.assert_true(F.expr("n_found = n_rows"), F.expr("'Rows lost from ' || path"))
         return found.where(check.isNull()).select(*table.columns, "path")
 
+    def _counted(self, name: str, patient_id: str | None) -> DataFrame:
+        """Each patient's rows, or one empty row, with ``n_found`` of the ``n_rows`` written."""
+        rows, entries = self._stored(name, patient_id)
+        key = ["patient_id", *PLACE]
+        expected = entries.select(*key, F.col(f"n_{name}").alias("n_rows")).where("n_rows > 0")
+        found = expected.join(rows.withColumn("is_found", F.lit(True)), key, "left")
+        return found.withColumn("n_found", F.count("is_found").over(Window.partitionBy(*key)))
+
     def _stored(self, name: str, patient_id: str | None) -> tuple[DataFrame, DataFrame]:
         """A table's rows and the ledger's entries. One patient takes one folder to be opened."""
         table, entries = self.tables[name], self.ledger.processed().where("bucket IS NOT NULL")

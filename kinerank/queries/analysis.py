@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinerank.keys import UNIT
 from kinerank.operators import baselines, views
+from kinerank.plans.analysis import cohort_status
 from kinerank.queries.inputs import Inputs
 
 
@@ -68,10 +69,9 @@ def optimal_effect(spark: SparkSession, tables: str) -> DataFrame:
 def analysis_status(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each hand of every known patient has a ranking under the chosen baseline, and why."""
     inputs = Inputs(spark, tables)
-    patients = inputs["patient_folders"].select("patient_id").union(
-        inputs["trials_raw"].select("patient_id")
-    )
-    return inputs.chosen_analysis().status(patients.distinct()).select(*UNIT, "status", "n_scored")
+    rows, folders = inputs["trials_raw"], inputs["patient_folders"]
+    outcomes = cohort_status(rows, folders, inputs.catalog, overrides=inputs["baseline_overrides"])
+    return outcomes.select(*UNIT, "status", "n_scored")
 
 
 def analyze_hands(spark: SparkSession, tables: str) -> DataFrame:

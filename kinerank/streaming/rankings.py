@@ -15,7 +15,7 @@ from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import is_finite
 from kinerank.keys import SETTING, UNIT
 from kinerank.operators.measurements import clean_measurements
-from kinerank.operators.scoring import of_best
+from kinerank.operators.setting_scores import leaders
 from kinerank.operators.tallies import TALLIES_SCHEMA, tally, tally_means
 from kinerank.plans.analysis import Analysis
 from kinerank.streaming.job import StreamJob
@@ -71,13 +71,8 @@ class LiveBestSettings(StreamJob):
         return with_whole_groups(changed, UNIT, ("condition", "other"))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        best = Analysis(batch, self.catalog, baseline=self.baseline).units.selectExpr(
-            *UNIT,
-            f"{of_best('conditions')} AS condition",
-            f"{of_best('scores')} AS score",
-            "bigint(size(ranking)) AS n_candidates",
-        )
-        self.best.write(best, number)
+        standings = Analysis(batch, self.catalog, baseline=self.baseline).standings
+        self.best.write(leaders(standings), number)
 
     def result(self) -> DataFrame:
         return self.best.read().where("condition IS NOT NULL")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -16,6 +17,7 @@ from pyspark.sql.streaming.stateful_processor import (
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 _AGGREGATES = {"sum": F.sum, "max": F.max, "list": F.collect_list}
+_ENTRIES_PER_ROW = 256
 
 
 def combined(stream: DataFrame, keys: Sequence[str], **aggregates: tuple[str, str]) -> DataFrame:
@@ -66,10 +68,12 @@ class _GroupEntries(StatefulProcessor):
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
         changed = {_fields(row, self.keys): _fields(row, self.values) for row in rows}
-        current = dict(self.entries.iterator()) | changed
+        unchanged = (pair for pair in self.entries.iterator() if pair[0] not in changed)
+        current = (entry + values for entry, values in chain(unchanged, changed.items()))
+        while page := list(islice(current, _ENTRIES_PER_ROW)):
+            yield Row(*self.names)(*key, page)
         for entry, values in changed.items():
             self.entries.updateValue(entry, values)
-        yield Row(*self.names)(*key, [entry + values for entry, values in current.items()])
 
 
 def _fields(row: Row, schema: StructType) -> tuple:

@@ -217,6 +217,14 @@ def test_lost_rows_are_an_error(spark, unbroken, tmp_path, table, n_kept):
             rows.count()
 
 
+def test_a_repair_redoes_only_the_patients_who_lost_rows(spark, data, unbroken, tmp_path):
+    copy = shutil.copytree(unbroken, tmp_path / "copy", ignore=shutil.ignore_patterns("rejected"))
+    batch = Batch(FolderTree(spark, data), BatchOutput(spark, str(copy)), repair=True)
+    assert tuples(batch.output.damaged()) == [("001",)]
+    assert batch.run() == (1, {"accepted": 8, "missing_columns": 1})
+    assert stored_lines(copy) == stored_lines(unbroken)
+
+
 def test_a_stopped_overwrite_is_finished_without_old_or_doubled_rows(
     spark, data, tmp_path, monkeypatch
 ):

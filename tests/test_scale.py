@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kinerank import analyze, scratch
+from kinerank import analyze, analyze_measurements, scratch
 from kinerank.keys import SETTING, TRIAL, UNIT
 from kinerank.operators.ordering import with_positions
 from kinerank.operators.skew import skew_safe_join, with_chunks
@@ -33,7 +33,6 @@ def skewed(spark):
 @pytest.mark.parametrize(
     "name",
     [
-        "best_setting",
         "optimal_effect",
         "clinical_view",
         "hand_congruence",
@@ -50,6 +49,35 @@ def test_scoring_scans_once_and_shuffles_only_tallies(spark, awkward_tables, pla
     assert not re.search("upload_id|line_no|recorded_at|arrived_at", text)
 
 
+@pytest.mark.parametrize(
+    "name", ["responsiveness_scores", "dynamic_weights", "rank_settings", "best_setting"]
+)
+def test_ranking_takes_the_same_shuffles_and_gathers_no_hand(spark, awkward_tables, plan, name):
+    text = plan(QUERIES[name](spark, awkward_tables))
+    assert text.count("FileScan") == 1
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange (.*)", text)]
+    assert shuffles[::-1] == [[*TRIAL, "other"], [*SETTING, "other"], ["patient_id"]]
+    assert not re.search("Join|collect_|Python|Arrow|Cartesian|SinglePartition", text)
+    assert not re.search("upload_id|line_no|recorded_at|arrived_at", text)
+
+
+def test_a_hand_with_very_many_settings_is_ranked_from_spilled_rows(spark, configure):
+    configure({"spark.sql.windowExec.buffer.spill.threshold": "5000"})
+    n = 50_000
+    measurements = spark.range(n + 1).selectExpr(
+        "'p' AS patient_id",
+        "'Left' AS hand",
+        "'Pr' || id AS condition",
+        "'Frequency' AS attribute",
+        "1e9 + id AS value",
+    )
+    analysis = analyze_measurements(measurements, baseline="Pr0")
+    assert analysis.weights.first().responsiveness == pytest.approx((n * (n + 1) / 12) ** 0.5)
+    best = analysis.best.first()
+    assert (best.condition, best.runner_up, best.n_scored) == (f"Pr{n}", f"Pr{n - 1}", n)
+    assert (best.score, best.margin) == pytest.approx((n, 1))
+
+
 @pytest.mark.parametrize("name", ["leave_one_attribute_out", "baseline_sensitivity"])
 def test_a_hands_variants_are_shared_among_tasks_in_parts(spark, awkward_tables, plan, name):
     text = plan(QUERIES[name](spark, awkward_tables))
@@ -58,6 +86,11 @@ def test_a_hands_variants_are_shared_among_tasks_in_parts(spark, awkward_tables,
     assert not re.search("Join|Window|Python|Arrow|Cartesian|SinglePartition", text)
 
 
+def test_the_status_of_all_patients_takes_one_scan_of_the_trials(spark, awkward_tables, plan):
+    text = plan(QUERIES["analysis_status"](spark, awkward_tables))
+    assert text.count("FileScan") == len(["trials_raw", "patient_folders", "baseline_overrides"])
+
+
 def test_file_names_are_read_per_trial_and_not_per_line(spark, awkward_tables, plan):
     per_line = plan(QUERIES["rank_settings"](spark, awkward_tables)).rsplit("Exchange", 1)[1]
     assert not re.search(r"(lower|RLIKE|regexp_extract)\(file_name", per_line)
