@@ -261,7 +261,11 @@ def _draw_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
         shards = f"least(({run}) * {SHARDS_PER_RUN}, {n_shards})"
         return F.expr(f"(n_draws * {shards} + pmod(key, {n_shards})) DIV {n_shards}")
 
-    runs = F.sequence(F.lit(0), F.lit((n_shards - 1) // SHARDS_PER_RUN))
+    # A source with few draws goes straight to their runs, so sources may be as many as hosts.
+    n_runs = ceil(n_shards / SHARDS_PER_RUN)
+    run_of_draw = f"(n * {n_shards} - pmod(key, {n_shards}) - 1) DIV n_draws DIV {SHARDS_PER_RUN}"
+    own_runs = f"array_distinct(transform(sequence(1L, n_draws), n -> {run_of_draw}))"
+    runs = F.expr(f"IF(n_draws < {n_runs}, {own_runs}, sequence(0L, {n_runs - 1}L))")
     parts = (
         quotas.withColumn("run", F.explode(runs))
         .withColumns({"first": draws_before("run"), "beyond": draws_before("run + 1")})

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from kinerank.llm import mixing
-from kinerank.llm.mixing import draw_counts, mix_sources, permute
+from kinerank.llm.mixing import SHARDS_PER_RUN, draw_counts, mix_sources, permute
 from kinerank.llm.queries import cycling_weights
 from kinerank.tasks import small_table
 from tests.helpers import tuples
@@ -148,3 +148,13 @@ def test_a_shards_counts_are_multinomial_and_within_what_is_left():
     counts = np.array([draw_counts(generator, 100, np.array([7000, 3000])) for _ in range(3000)])
     assert (counts[:, 0].mean(), counts[:, 0].var()) == pytest.approx((70, 21), rel=0.08)
     assert draw_counts(generator, 10, np.array([1, 0, 9])).tolist() == [1, 0, 9]
+
+
+def test_sources_with_fewer_blocks_than_there_are_runs_give_their_targets(spark):
+    documents = spark.range(300).selectExpr(
+        "id AS doc_id", "string(id) AS source", "repeat('word ', int(id % 40) + 1) AS text"
+    )
+    weights = documents.selectExpr("source", "doc_id % 50 + 1 AS weight")
+    mixture = mix_sources(documents, weights, block_tokens=2, shard_blocks=4)
+    assert mixture.slots.select("shard").distinct().count() > 10 * SHARDS_PER_RUN
+    assert mixture.usage().where("taken != round(target)").isEmpty()
