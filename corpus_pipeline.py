@@ -10,6 +10,7 @@ column. An empty table passes through every stage, and every stage reads texts o
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from kinerank.llm.jaccard import drop_near_duplicates
 from kinerank.llm.language import train_language_model
 from kinerank.llm.mixing import mix_sources
 from kinerank.llm.queries import cycling_weights, read_table
-from kinerank.scratch import materialize_sized
+from kinerank.scratch import scratch_folder, scratch_scope
 from kinerank.session import default_session
+from kinerank.sources.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,12 +83,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each to the Parquet table that the one before wrote."""
-    docs = read_table(spark, sf_dir)
+    """Apply the stages to ``documents``, each to the Parquet table that the one before wrote.
+
+    A stage's input and working tables are released as soon as its own table is written.
+    """
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize_sized(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    return last(spark, _written_by(earlier, spark, sf_dir), sf_dir)
+
+
+def _written_by(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir)
+    *earlier, (name, stage) = stages
+    folder = scratch_folder(spark, name)
+    with scratch_scope(spark):
+        return write_table(stage(spark, _written_by(earlier, spark, sf_dir), sf_dir), folder)
 
 
 def _documents(rows: DataFrame) -> DataFrame:
