@@ -5,15 +5,21 @@ import random
 import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kinerank.llm import pieces, queries
+from kinerank.llm.boilerplate import drop_boilerplate
 from kinerank.llm.fingerprints import fit_lexicon, with_fingerprints
-from kinerank.scratch import materialize_sized
+from kinerank.llm.secrets import with_secrets
+from kinerank.llm.substrings import remove_repeats
+from kinerank.scratch import materialize_sized, scratch_folder
 from kinerank.tasks import small_table
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import corpus
@@ -135,3 +141,29 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, cohort_tables):
     assert set(mixed.doc_id) < set(distinct.doc_id) and 1 < mixed.doc_id.value_counts().max() <= 3
     assert encoded.lossless.all()
     assert tuples(pieces.decode(docs), "doc_id", "text") == sorted(zip(mixed.doc_id, mixed.text))
+
+
+def test_a_very_long_text_and_one_of_its_near_copies_pass_the_whole_pipeline(spark, tmp_path):
+    rng = random.Random(0)
+    long, copied = (" ".join(corpus.prose(rng, n).split()) for n in (200_000, 300))
+    texts = [long, *(f"{copied}\nviewed {n} times" for n in range(30))]
+    texts += [" ".join(corpus.prose(rng, 80).split()) for _ in range(60)]
+    rows = [(doc_id, f"menu\n{text}", "ka", "site") for doc_id, text in enumerate(texts)]
+    small_table(spark, rows, corpus.DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    scratch = Path(urlsplit(scratch_folder(spark, "any")).path).parent
+    before = set(scratch.iterdir())
+    decoded = pieces.decode(corpus_pipeline.run(spark, str(tmp_path)))
+    expected = [(doc_id, text) for doc_id, text in enumerate(texts) if not 1 < doc_id <= 30]
+    assert tuples(decoded, "doc_id", "text") == expected
+    left = [path.name.partition("-")[0] for path in set(scratch.iterdir()) - before]
+    assert [name for name in left if name != "rdd"] == ["source_mix"]
+
+
+@pytest.mark.parametrize(
+    "operator", [drop_boilerplate, remove_repeats, with_secrets, pieces.encode]
+)
+def test_a_column_with_the_name_of_a_result_is_replaced(spark, operator):
+    documents = corpus.documents_of(spark, ["a b\nc", None]).withColumn("source", F.lit("site"))
+    plain = operator(documents)
+    clashing = documents.withColumns({name: F.lit("old") for name in plain.columns[3:]})
+    assert tuples(operator(clashing), *plain.columns) == tuples(plain)
