@@ -21,10 +21,12 @@ from kinerank.llm.support import arrays
 from kinerank.llm.support.columns import row_bytes
 from kinerank.llm.token_ids import TOKENIZER, Encoder
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 # A small corpus has as many groups as each holds multiples of this, so it too is spread over tasks.
 _SMALL_GROUP_BYTES = 256 << 10
+# A task packs up to this many groups in turn, and encodes a word that they share only once.
+_GROUPS_PER_TASK = 12
 _ID = np.dtype("<u4")
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = f"""sequence_id bigint, n_tokens bigint, token_ids binary,
@@ -44,8 +46,8 @@ def pack_documents(
 
     A sequence has a unique ``sequence_id`` and ``n_tokens`` of at most ``capacity``. Its
     ``token_ids`` are little-endian unsigned 32-bit numbers, filled up with ``pad_id`` unless their
-    number is a power of two, which can be batched as it is. Each of its ``pieces`` is ``length`` ids
-    from ``start`` of the ``doc_tokens`` of a ``doc_id``, and lies at ``offset``.
+    number is a power of two, which can be batched as it is. Each of its ``pieces`` is ``length``
+    ids from ``start`` of the ``doc_tokens`` of a ``doc_id``, and lies at ``offset``.
 
     A null or empty text is its end id alone, and malformed UTF-8 is replaced. A very long text
     fills whole sequences, and its rest is packed like a document. Every row is a document, even if
@@ -57,13 +59,16 @@ def pack_documents(
         raise ValueError("Neither a sequence nor a group can be empty.")
     corpus_bytes = documents.agg(F.sum(row_bytes("text"))).first()[0] or 1
     n_groups = ceil(max(corpus_bytes / group_bytes, sqrt(corpus_bytes / _SMALL_GROUP_BYTES)))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(n_groups))
     dealt = documents.select(
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(n_groups)).cast("int").alias("group"),
+        group.cast("int").alias("group"),
         F.col("doc_id").cast("bigint"),
         F.make_valid_utf8("text").alias("text"),
     )
     packer = _Packer(Encoder(tokenizer), capacity, end_id, pad_id)
-    groups = dealt.repartitionById(n_groups, "group").groupBy("group")
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_groups, n_cores * ceil(n_groups / n_cores / _GROUPS_PER_TASK))
+    groups = dealt.repartitionById(n_tasks, "group").groupBy("group")
     return groups.applyInArrow(lambda rows: packer.pack(rows), _SEQUENCES)
 
 

@@ -35,10 +35,14 @@ class Encoder:
     """Gives the ids that the tokenizer of a JSON file gives without added special tokens.
 
     The file's own truncation and padding are switched off. A tokenizer that is not plain byte-level
-    BPE gets every text whole.
+    BPE gets every text whole. The ids of the first ``memory`` distinct stretches are kept for later
+    batches; the frequent words are among them.
     """
 
-    def __init__(self, tokenizer: str = TOKENIZER):
+    def __init__(self, tokenizer: str = TOKENIZER, memory: int = 600_000):
+        self._memory = memory
+        self._known = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
         self._definition = vocabulary_file(tokenizer).read_text("utf-8")
         definition = json.loads(self._definition)
         self._can_cut = _splits_predictably(definition)
@@ -51,21 +55,36 @@ class Encoder:
         content, bounds = arrays.from_strings(texts)
         if not self._can_cut or not len(content):
             return self._encode_whole(content, bounds)
+        stretches, firsts = self._cut(content, bounds)
+        encoded = self._remembered(stretches)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts].astype(np.int64)
+
+    def _cut(self, content: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The stretches, and the offsets of each text's among them."""
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-1] = self._leads_word(content)
-        is_cut[1:-1] |= _IS_LETTER[content[:-1]] & _IS_PAUSE[content[1:]]
+        letters, pauses = (arrays.look_up(table, content) for table in (_IS_LETTER, _IS_PAUSE))
+        is_cut[1:-1] |= letters[:-1] & pauses[1:]
         is_cut[bounds] = True
         # What follows the last byte of a text belongs to the next one, and proves nothing.
         is_cut[np.setdiff1d(bounds[bounds > 0] - 1, bounds)] = False
         cuts = np.flatnonzero(is_cut)
-        stretches = arrays.to_binary(content, cuts).dictionary_encode()
-        encoded = self._encode_stretches(stretches.dictionary).take(stretches.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-        return encoded.values.to_numpy(), offsets.astype(np.int64)
+        return arrays.to_binary(content, cuts), np.searchsorted(cuts, bounds)
+
+    def _remembered(self, stretches: pa.Array) -> pa.ListArray:
+        """The ids of each stretch. The library sees only those that no earlier batch has left."""
+        n_known = len(self._known)
+        coded = pa.concat_arrays([self._known, stretches]).dictionary_encode()
+        ids = self._known_ids
+        if len(coded.dictionary) > n_known:
+            ids = pa.concat_arrays([ids, self._encode_stretches(coded.dictionary[n_known:])])
+        self._known, self._known_ids = coded.dictionary[: self._memory], ids[: self._memory]
+        return ids.take(coded.indices[n_known:])
 
     def _leads_word(self, content: np.ndarray) -> np.ndarray:
         """Whether each byte is the last white space before a word, where the pattern splits."""
-        return _IS_SPACE[content] & np.append(self._opens_word[content[1:]], False)
+        opens_word = arrays.look_up(self._opens_word, content[1:])
+        return arrays.look_up(_IS_SPACE, content) & np.append(opens_word, False)
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
         """A word with its leading space is split from whatever it follows, so many share a text."""

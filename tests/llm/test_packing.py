@@ -56,6 +56,15 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer):
     assert encoded([None, ""], tokenizer) == [[], []]
 
 
+@pytest.mark.parametrize("memory", [0, 50, 10_000])
+def test_words_that_are_remembered_from_earlier_batches_keep_their_ids(memory):
+    rng, encoder = random.Random(0), Encoder(memory=memory)
+    first, second = ([corpus.prose(rng, 90, lang) for _ in range(5)] for lang in ("ka", "zü"))
+    for texts in (first, first, second + first, corpus.ODD_TEXTS, second):
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(texts)
+
+
 def test_a_tokenizers_own_truncation_is_ignored(tmp_path):
     definition = json.loads(vocabulary_file(TOKENIZER).read_text("utf-8"))
     limit = {"direction": "Right", "max_length": 2, "strategy": "LongestFirst", "stride": 0}
