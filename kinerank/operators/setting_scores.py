@@ -17,7 +17,6 @@ from kinerank.catalog import Catalog, constant
 from kinerank.functions.labels import condition_key
 from kinerank.functions.numbers import NEGLIGIBLE, comparable
 from kinerank.keys import SETTING, UNIT
-from kinerank.operators.tallies import tally_means
 
 _OF_UNIT = "OVER (PARTITION BY patient_id, hand)"
 _OF_SETTING = "OVER (PARTITION BY patient_id, hand, condition)"
@@ -33,20 +32,24 @@ _TERMS = {
 }
 
 
-def with_gains(tallies: DataFrame, catalog: Catalog) -> DataFrame:
+def compared(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Setting rows with ``means`` and the label of their ``baseline``, ready for what follows."""
+    return with_spreads(with_gains(rows, catalog), catalog)
+
+
+def with_gains(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the ``gains`` over the condition that ``baseline`` names; more is always better."""
     signs = F.when(F.isnull("other"), constant(catalog.signs, "array<double>"))
-    rows = tallies.withColumns(
-        {"means": tally_means(), "signs": signs, "is_baseline": F.expr("condition <=> baseline")}
+    based = rows.withColumn("is_baseline", F.expr("condition <=> baseline")).selectExpr(
+        "*", f"max(IF(is_baseline, means, NULL)) {_OF_ATTRIBUTES} AS base"
     )
-    based = rows.selectExpr("*", f"max(IF(is_baseline, means, NULL)) {_OF_ATTRIBUTES} AS base")
-    return based.selectExpr(
-        *SETTING,
-        *("other", "counts", "is_baseline"),
+    gained = based.withColumn("signs", signs).selectExpr(
+        "*",
         "array_max(means) IS NOT NULL AS has_mean",
         """transform(means, (mean, j) ->
             IF(is_baseline, NULL, nanvl(mean - base[j], NULL) * coalesce(signs[j], 1))) AS gains""",
     )
+    return gained.drop("base", "signs")
 
 
 def with_spreads(rows: DataFrame, catalog: Catalog, threshold: float = NEGLIGIBLE) -> DataFrame:

@@ -20,7 +20,7 @@ from kinerank.operators.matrices import Matrix, condition_matrix
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.status import analysis_status, status_of_all
 from kinerank.operators.summary import cell, with_attributes
-from kinerank.operators.tallies import setting_tallies, tallies_of_all_rows, tally
+from kinerank.operators.tallies import setting_tallies, tallies_of_all_rows, tally, tally_means
 from kinerank.scratch import materialize
 from kinerank.tasks import spread
 
@@ -123,10 +123,9 @@ class Analysis:
     @cached_property
     def settings(self) -> DataFrame:
         """The setting rows of ``operators.setting_scores``, with their gains and spreads."""
-        by_patient = self.own_tallies.repartition("patient_id")
-        rows = with_baseline(by_patient, self.baseline, self.overrides)
-        compared = setting_scores.with_gains(rows, self.catalog)
-        return setting_scores.with_spreads(compared, self.catalog)
+        means = self.own_tallies.withColumn("means", tally_means()).repartition("patient_id")
+        rows = with_baseline(means, self.baseline, self.overrides)
+        return setting_scores.compared(rows, self.catalog)
 
     @cached_property
     def matrices(self) -> DataFrame:

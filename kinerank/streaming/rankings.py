@@ -15,7 +15,8 @@ from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import is_finite
 from kinerank.keys import SETTING, UNIT
 from kinerank.operators.measurements import clean_measurements
-from kinerank.operators.setting_scores import leaders
+from kinerank.operators.scoring import DEFAULT_SHRINKAGE
+from kinerank.operators.setting_scores import compared, leaders, standings
 from kinerank.operators.tallies import TALLIES_SCHEMA, tally, tally_means
 from kinerank.plans.analysis import Analysis
 from kinerank.streaming.job import StreamJob
@@ -68,11 +69,12 @@ class LiveBestSettings(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         changed = tally(clean_measurements(stream, self.catalog), SETTING, self.catalog)
-        return with_whole_groups(changed, UNIT, ("condition", "other"))
+        means = changed.select(*SETTING, "other", tally_means().alias("means"))
+        return with_whole_groups(means, UNIT, ("condition", "other"))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        standings = Analysis(batch, self.catalog, baseline=self.baseline).standings
-        self.best.write(leaders(standings), number)
+        rows = batch.repartition(*UNIT).withColumn("baseline", F.lit(self.baseline))
+        self.best.write(leaders(standings(compared(rows, self.catalog), DEFAULT_SHRINKAGE)), number)
 
     def result(self) -> DataFrame:
         return self.best.read().where("condition IS NOT NULL")

@@ -25,8 +25,8 @@ def landed_rows(
 def replay(rows: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
     """Run a new job over a table's unchanged rows in order of ``arrived_at``; return its result.
 
-    The rows land in deliveries of about equal size. As on a schedule, the job starts from its
-    checkpoint after each one, catches up and stops.
+    The rows land in deliveries of about equal size, each once the job has caught up. The job is
+    stopped after the first, and resumes from its checkpoint for the others.
     """
     spark = rows.sparkSession
     staged, landing = scratch_folder(spark, "staged"), scratch_folder(spark, "landing")
@@ -39,8 +39,13 @@ def replay(rows: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
     paths.make_folder(spark, landing)
     stream = landed_rows(spark, landing, rows.schema)
     written = paths.list_names(spark, staged)
-    for number in range(n_deliveries):
-        if f"delivery={number}" in written:
-            paths.move(spark, f"{staged}/delivery={number}", f"{landing}/{number}")
-            job.catch_up(stream)
+    numbers = [number for number in range(n_deliveries) if f"delivery={number}" in written]
+    for shift in filter(None, (numbers[:1], numbers[1:])):
+        query = job.start(stream)
+        try:
+            for number in shift:
+                paths.move(spark, f"{staged}/delivery={number}", f"{landing}/{number}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return job.result()

@@ -263,6 +263,14 @@ def test_a_run_counts_its_files_by_verdict_while_it_parses_them(spark, tmp_path,
     assert intake.n_files == {"accepted": 4, "unreadable": 2, "malformed": 1}
 
 
+def test_a_run_without_any_trial_file_records_its_patients(spark, tmp_path):
+    data = FolderTree(spark, deliver(tmp_path / "data", "no files", {}))
+    output = BatchOutput(spark, str(tmp_path / "out"))
+    assert Batch(data, output).run() == (1, {})
+    assert tuples(output.outcomes(), "status") == [("no_valid_data",)] * 2
+    assert output.results().isEmpty() and output.results("no files").isEmpty()
+
+
 def test_a_patient_whose_file_could_not_be_opened_is_tried_again(spark, tmp_path, monkeypatch):
     data = FolderTree(spark, deliver(tmp_path / "data", "p", RANKED))
     batch = Batch(data, BatchOutput(spark, str(tmp_path / "out")))

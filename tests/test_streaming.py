@@ -102,6 +102,15 @@ def test_a_session_is_merged_across_the_partitions_of_its_table(spark, tmp_path,
     assert tuples(feed(job, trials[6]), "n_trials") == [(11,)]
 
 
+@pytest.mark.parametrize("kind", [RecordingSessions, LiveBestSettings])
+def test_a_batch_without_a_usable_row_changes_nothing(spark, tmp_path, kind):
+    landing, job = str(tmp_path / "landing"), kind(spark, str(tmp_path / "job"))
+    row = (1, 1, "p", "no hand", "rate", "1", None, START)
+    small_table(spark, [row], SCHEMAS["trials_raw"]).write.parquet(landing)
+    job.catch_up(landed_rows(spark, landing, SCHEMAS["trials_raw"]))
+    assert job.result().isEmpty()
+
+
 def test_a_late_trial_merges_two_sessions(spark, tmp_path, feed):
     job = RecordingSessions(spark, str(tmp_path / "job"))
     figures = ("n_trials", "n_conditions", "has_baseline")
@@ -161,8 +170,9 @@ def test_a_batch_writes_only_the_settings_it_touches_to_a_hands_typed_state(spar
     assert tuples(best) == [("p", "Left", "Med Off - DBS On - pr7", 500, 299)]
     checkpoint = tmp_path / "job" / "checkpoint"
     state = spark.read.load(str(checkpoint), "statestore", operatorId=0, stateVarName="entries")
-    cells = state.selectExpr("user_map_key.condition", "array_max(user_map_value.counts) AS n")
-    assert (cells.count(), tuples(cells.where("n > 1"))) == (300, [("Med Off - DBS On - pr7", 2)])
+    cells = state.selectExpr("user_map_key.condition", "array_max(user_map_value.means) AS mean")
+    assert cells.count() == 300
+    assert tuples(cells.where("mean >= 300")) == [("Med Off - DBS On - pr7", 500)]
     first, second = (
         max(log.stat().st_size for log in checkpoint.glob(f"state/0/*/{version}.changelog"))
         for version in (1, 2)
