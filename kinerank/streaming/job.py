@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each partition of each stateful step reserves megabytes of disk, even when empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Spark refuses chained stateful steps lest a watermark drop rows between them; no job has one.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
