@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from kinerank.llm.count_min import MAX_COUNTERS, CountMinSketch
 from kinerank.llm.support.batches import with_results
-from kinerank.llm.support.columns import digest
 from kinerank.operators.skew import skew_safe_join
 from kinerank.scratch import materialize_sized
 
@@ -127,12 +126,8 @@ def prefix_trie(
     conversation there is no node, not even a root. ``max_counters`` bounds the sketch, and changes
     how much is shuffled but never the result.
     """
-    steps = materialize_sized(_digested_turns(turns))
-    ids = steps.where("depth = 1").select("conv_id")
-    if conversations is not None:
-        ids = ids.union(conversations.select("conv_id").dropna()).distinct()
-    roots = ids.selectExpr("conv_id", "0L AS depth", "NULL AS content", "0L AS size")
-    prefixes = materialize_sized(_prefixes(steps.union(roots)))
+    steps = materialize_sized(_segment_prefixes(_cleaned(turns)))
+    prefixes = _whole_prefixes(steps).unionByName(_empty_prefixes(steps, conversations))
     sketch = CountMinSketch.of(prefixes.select("node.low"), max_counters)
 
     def screen(*hashes: pa.Array) -> Iterator[Sequence]:
@@ -156,84 +151,111 @@ def number_turns(turns: DataFrame) -> DataFrame:
     by role and then by text. A repeated row is another turn. A row without a ``conv_id`` is left
     out, and other columns are not read.
     """
-    return _with_depths(_cleaned(turns), "role", "text").select("conv_id", "depth", "role", "text")
-
-
-def _digested_turns(turns: DataFrame) -> DataFrame:
-    """``number_turns`` with each turn's ``content`` and ``size``, digested where it is read.
-
-    A text is shuffled only if it is needed to settle a tie.
-    """
-    rows = _cleaned(turns).withColumn("place", F.xxhash64("conv_id", "turn"))
-    ties = materialize_sized(rows.groupBy("place").count().where("count > 1"))
-    digested = materialize_sized(
-        skew_safe_join(rows, ties, ["place"], "left").select(
-            *_SEGMENT,
-            "turn",
-            F.when(F.isnotnull("count"), F.struct("role", "text")).alias("tiebreak"),
-            digest("role", "text").alias("content"),
-            F.octet_length("text").cast("bigint").alias("size"),
-        )
-    )
-    return _with_depths(digested, "tiebreak").select("conv_id", "depth", "content", "size")
+    numbered = _with_layout(_cleaned(turns)).withColumn("depth", _depth("role", "text"))
+    return numbered.select("conv_id", "depth", "role", "text")
 
 
 def _cleaned(turns: DataFrame) -> DataFrame:
     return turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("bigint"),
         F.coalesce(_range_of("turn"), F.lit(-(2**63))).alias("segment"),
-        "turn",
+        F.zeroifnull("turn").cast("bigint").alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
 
 
-def _with_depths(rows: DataFrame, *tiebreak: str) -> DataFrame:
-    earlier = F.zeroifnull(F.sum("count").over(_earlier_segments())).alias("n_earlier")
-    segments = rows.groupBy(*_SEGMENT).count().select(*_SEGMENT, earlier)
-    place = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy("turn", *tiebreak))
-    return rows.join(segments, _SEGMENT).withColumn("depth", F.col("n_earlier") + place)
+def _with_layout(rows: DataFrame) -> DataFrame:
+    """Add whether a row's segment ``has_ties``, and the ``n_earlier`` and ``n_later`` turns.
 
+    They are null for a conversation of one segment without ties. So only the unusual ones are
+    looked up, in a table that is made without reading any text.
+    """
+    # Among 64 consecutive numbers, two turns tie exactly if there are more turns than bits set.
+    n_numbers = "bit_count(bit_or(shiftleft(1L, int(turn & 63))))"
+    n_earlier = F.zeroifnull(F.sum("n").over(_earlier_segments()))
+    n_later = F.sum("n").over(Window.partitionBy("conv_id")) - n_earlier - F.col("n")
+    unusual = (
+        rows.groupBy(*_SEGMENT, F.shiftright("turn", 6))
+        .agg(F.expr("count(*) AS n"), F.expr(f"count(*) > {n_numbers} AS has_ties"))
+        .groupBy(*_SEGMENT)
+        .agg(F.expr("sum(n) AS n"), F.expr("max(has_ties) AS has_ties"))
+        .select(*_SEGMENT, "has_ties", n_earlier.alias("n_earlier"), n_later.alias("n_later"))
+        .where("has_ties OR n_earlier + n_later > 0")
+    )
+    return rows.join(materialize_sized(unusual), _SEGMENT, "left")
+
+
+def _depth(*tiebreak: str) -> Column:
+    in_order = Window.partitionBy(*_SEGMENT).orderBy("turn", *tiebreak)
+    return F.zeroifnull("n_earlier") + F.row_number().over(in_order)
 
-def _prefixes(steps: DataFrame) -> DataFrame:
-    """Add the digests of each step's ``node`` and ``parent``, ``bytes_before`` and ``is_last``.
 
-    A digest is the exclusive or of the hashes of the turns with their depths, so the segments of a
-    conversation are digested apart and combined afterwards.
+def _segment_prefixes(rows: DataFrame) -> DataFrame:
+    """Each turn's hash, with the digest and the bytes of its segment up to there, in one shuffle.
+
+    A text is digested where it is read, and is shuffled only if its segment has a tie to settle.
     """
-    hashes = {
-        half: F.when(F.col("depth") > 0, F.xxhash64(F.lit(half), "depth", "content")).otherwise(0)
-        for half in _HALVES
-    }
-    rows = steps.withColumns({"segment": _range_of("depth"), **hashes}).drop("content")
-    totals = rows.groupBy(*_SEGMENT).agg(
-        *(F.bit_xor(half).alias(half) for half in _HALVES),
-        F.sum("size").alias("size"),
-        F.max("depth").alias("depth"),
+    digested = _with_layout(rows).select(
+        *(*_SEGMENT, "turn", "n_earlier", "n_later"),
+        F.when(F.col("has_ties"), F.struct("role", "text")).alias("tiebreak"),
+        *(_content_hash(half).alias(half) for half in _HALVES),
+        F.octet_length("text").cast("bigint").alias("size"),
     )
-    earlier = _earlier_segments()
-    segments = totals.select(
-        *_SEGMENT,
-        *(F.zeroifnull(F.bit_xor(half).over(earlier)).alias(f"earlier_{half}") for half in _HALVES),
-        F.zeroifnull(F.sum("size").over(earlier)).alias("earlier_bytes"),
-        F.max("depth").over(Window.partitionBy("conv_id")).alias("n_turns"),
+    steps = digested.withColumn("depth", _depth("tiebreak")).withColumns(
+        {f"own_{half}": F.xxhash64(F.lit(half), "depth", *_HALVES) for half in _HALVES}
     )
     in_order = Window.partitionBy(*_SEGMENT).orderBy("depth")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    node = {
-        half: F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"earlier_{half}")) for half in _HALVES
-    }
-    parent = (node[half].bitwiseXOR(F.col(half)).alias(half) for half in _HALVES)
-    return rows.join(segments, _SEGMENT).select(
-        "conv_id",
-        "depth",
-        "size",
-        F.struct(*(node[half].alias(half) for half in _HALVES)).alias("node"),
-        F.struct(*parent).alias("parent"),
-        (F.col("earlier_bytes") + F.sum("size").over(so_far) - F.col("size")).alias("bytes_before"),
-        F.expr("depth = n_turns AS is_last"),
+    ends_segment = F.lead("depth").over(in_order).isNull()
+    return steps.select(
+        *(*_SEGMENT, "depth", "size", "own_high", "own_low"),
+        *(F.bit_xor(f"own_{half}").over(so_far).alias(half) for half in _HALVES),
+        F.sum("size").over(so_far).alias("bytes"),
+        ends_segment.alias("ends_segment"),
+        (ends_segment & F.expr("coalesce(n_later, 0) = 0")).alias("is_last"),
+        F.expr("(n_earlier + n_later > 0) IS TRUE AS is_split"),
     )
 
 
+def _whole_prefixes(steps: DataFrame) -> DataFrame:
+    """The digests of each prefix's ``node`` and ``parent``, its ``bytes_before`` and ``is_last``.
+
+    A digest is the exclusive or of the hashes of the turns with their depths, so a segment needs
+    only the totals of those before it.
+    """
+    earlier = _earlier_segments()
+    carried = steps.where("is_split AND ends_segment").select(
+        *_SEGMENT,
+        *(F.bit_xor(half).over(earlier).alias(f"earlier_{half}") for half in _HALVES),
+        F.sum("bytes").over(earlier).alias("earlier_bytes"),
+    )
+    high, low = (f"{half} ^ coalesce(earlier_{half}, 0L)" for half in _HALVES)
+    return steps.join(materialize_sized(carried), _SEGMENT, "left").selectExpr(
+        *("conv_id", "is_last", "depth", "size"),
+        f"struct({high} AS high, {low} AS low) AS node",
+        f"struct({high} ^ own_high AS high, {low} ^ own_low AS low) AS parent",
+        "coalesce(earlier_bytes, 0) + bytes - size AS bytes_before",
+    )
+
+
+def _empty_prefixes(steps: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """The root, once for each conversation. It is the last prefix of those without a turn."""
+    members = steps.where("depth = 1").selectExpr("conv_id", "false AS is_last")
+    if conversations is not None:
+        listed = conversations.select(F.col("conv_id").cast("bigint")).dropna().distinct()
+        turnless = materialize_sized(listed.join(members, "conv_id", "left_anti"))
+        members = members.unionByName(turnless.withColumn("is_last", F.lit(True)))
+    return members.selectExpr(
+        "*",
+        *(f"0L AS {name}" for name in ("depth", "size", "bytes_before")),
+        *(f"struct(0L AS high, 0L AS low) AS {name}" for name in ("node", "parent")),
+    )
+
+
+def _content_hash(seed: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.octet_length("role"), "role", "text")
+
+
 def _possibly_shared(prefixes: DataFrame) -> DataFrame:
     return prefixes.where("may_share AND parent_may_share")
 
