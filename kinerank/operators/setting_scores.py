@@ -17,6 +17,7 @@ from kinerank.catalog import Catalog, constant
 from kinerank.functions.labels import condition_key
 from kinerank.functions.numbers import NEGLIGIBLE, comparable
 from kinerank.keys import SETTING, UNIT
+from kinerank.operators.tallies import by_attribute
 
 _OF_UNIT = "OVER (PARTITION BY patient_id, hand)"
 _OF_SETTING = "OVER (PARTITION BY patient_id, hand, condition)"
@@ -67,7 +68,7 @@ def responsiveness(rows: DataFrame, catalog: Catalog) -> DataFrame:
         f"""max(has_mean AND is_baseline) {_OF_UNIT}
             AND max(has_mean AND NOT is_baseline) {_OF_UNIT} AS is_compared""",
     ).where("is_measured AND is_compared")
-    cells = _by_attribute(kept, catalog, "counts").where("element IS NOT NULL")
+    cells = by_attribute(kept, catalog, "counts")
     return cells.groupBy(*UNIT, "attribute").agg(
         F.expr("count(gains[j]) AS n_candidates"),
         F.expr("coalesce(max(spreads[j]), 0) AS responsiveness"),
@@ -77,8 +78,7 @@ def responsiveness(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
 def weights(rows: DataFrame, catalog: Catalog, shrinkage: float) -> DataFrame:
     """The ``data_weight`` and ``weight`` of each responsive attribute, which the baseline has."""
-    cells = _by_attribute(rows.where("is_baseline"), catalog, "spreads")
-    shares = cells.where("element IS NOT NULL").selectExpr(
+    shares = by_attribute(rows.where("is_baseline"), catalog, "spreads").selectExpr(
         *UNIT,
         "attribute",
         "element AS responsiveness",
@@ -134,10 +134,3 @@ def leaders(settings: DataFrame) -> DataFrame:
         F.expr("count(rank) AS n_candidates"),
         F.expr("count(score) AS n_scored"),
     )
-
-
-def _by_attribute(rows: DataFrame, catalog: Catalog, array: str) -> DataFrame:
-    """One row per ``element`` in use of an array, with its index ``j`` and ``attribute``."""
-    in_use = f"IF(other IS NULL, {array}, slice({array}, 1, 1))"
-    cells = rows.selectExpr("*", f"posexplode({in_use}) AS (j, element)")
-    return cells.withColumn("attribute", F.coalesce("other", F.get(catalog.name_array(), "j")))

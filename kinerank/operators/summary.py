@@ -78,35 +78,6 @@ def with_attributes(rows: DataFrame) -> DataFrame:
     return attributes.where("attribute IS NOT NULL")
 
 
-def trial_means(units: DataFrame) -> DataFrame:
-    """The ``mean_value`` and ``n_values`` of every recorded cell."""
-    other = _index_among_others("counts", "j")
-    rows = f"IF({other} < 0, sequence(0, size(conditions) - 1), map_keys(other_counts[{other}]))"
-    cells = with_attributes(units).selectExpr("*", f"explode({rows}) AS i")
-    return cells.selectExpr(
-        *UNIT,
-        "conditions[i] AS condition",
-        "attribute",
-        f"{cell('means')} AS mean_value",
-        f"{cell('counts')} AS n_values",
-    ).where("n_values IS NOT NULL")
-
-
-def wide_summary(units: DataFrame, catalog: Catalog) -> DataFrame:
-    """The means with one row per condition and one column, in lower case, per known attribute.
-
-    ``n_other`` counts the condition's means of unknown attributes.
-    """
-    n_other = "transform(conditions, (_, i) -> size(filter(other_means, m -> m[i] IS NOT NULL)))"
-    counted = with_computed(units, n_other=n_other)
-    return by_condition(counted, means="means", n_other="n_other").select(
-        *SETTING,
-        F.expr("bigint(row + 1) AS row_pos"),
-        *(F.get("means", i).alias(name.lower()) for i, name in enumerate(catalog.names)),
-        F.col("n_other").cast("bigint"),
-    )
-
-
 def order_conditions(conditions: DataFrame, *within: str) -> DataFrame:
     """Add ``condition_key`` and number the conditions of each group by it, as ``condition_pos``."""
     logical_order = Window.partitionBy(*within).orderBy("condition_key", "condition")

@@ -101,3 +101,11 @@ def trial_vectors(rows: DataFrame, catalog: Catalog) -> DataFrame:
 def tally_means() -> Column:
     """A tally's means: null without a value, and where infinities of both signs meet."""
     return F.expr("zip_with(sums, counts, (total, n) -> nanvl(try_divide(total, n), NULL))")
+
+
+def by_attribute(tallies: DataFrame, catalog: Catalog, array: str) -> DataFrame:
+    """One row per ``attribute`` that has an ``element`` in an array, with its index ``j``."""
+    in_use = f"IF(other IS NULL, {array}, slice({array}, 1, 1))"
+    cells = tallies.selectExpr("*", f"posexplode({in_use}) AS (j, element)")
+    attribute = F.coalesce("other", F.get(catalog.name_array(), "j"))
+    return cells.where("element IS NOT NULL").withColumn("attribute", attribute)

@@ -14,12 +14,11 @@ from kinerank.functions import labels
 from kinerank.functions.labels import DEFAULT_BASELINE, HANDS
 from kinerank.functions.numbers import nan_to_null
 from kinerank.keys import CELL, SETTING, UNIT
-from kinerank.operators import scoring, setting_scores, summary, views
+from kinerank.operators import scoring, setting_means, setting_scores, summary, views
 from kinerank.operators.baselines import with_baseline
 from kinerank.operators.matrices import Matrix, condition_matrix
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.status import analysis_status, status_of_all
-from kinerank.operators.summary import cell, with_attributes
 from kinerank.operators.tallies import setting_tallies, tallies_of_all_rows, tally, tally_means
 from kinerank.scratch import materialize
 from kinerank.tasks import spread
@@ -141,23 +140,19 @@ class Analysis:
     @cached_property
     def summary(self) -> DataFrame:
         """The mean of each recorded cell, without the conditions that have none."""
-        return summary.trial_means(self.matrices)
+        return setting_means.trial_means(self.own_tallies, self.catalog)
 
     @cached_property
     def wide_summary(self) -> DataFrame:
         """``summary`` with one row per condition and one column per known attribute."""
-        return summary.wide_summary(self.matrices, self.catalog)
+        return setting_means.wide_summary(self.own_tallies, self.catalog)
 
     @cached_property
     def baseline_values(self) -> DataFrame:
         """The movement profile at baseline of each unit that has one, ranked or not."""
-        units = scoring.with_baseline_values(self.matrices).where("baseline_row IS NOT NULL")
-        return with_attributes(units).selectExpr(
-            *UNIT,
-            "attribute",
-            "baseline_values[j] AS baseline_value",
-            f"coalesce({cell('counts', 'baseline_row')}, 0) AS n_values",
-        )
+        by_patient = self.own_tallies.repartition("patient_id")
+        tallies = with_baseline(by_patient, self.baseline, self.overrides)
+        return setting_means.baseline_values(tallies, self.catalog)
 
     @cached_property
     def grid(self) -> DataFrame:

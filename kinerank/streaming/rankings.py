@@ -16,9 +16,9 @@ from kinerank.functions.numbers import is_finite
 from kinerank.keys import SETTING, UNIT
 from kinerank.operators.measurements import clean_measurements
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
+from kinerank.operators.setting_means import trial_means
 from kinerank.operators.setting_scores import compared, leaders, standings
 from kinerank.operators.tallies import TALLIES_SCHEMA, tally, tally_means
-from kinerank.plans.analysis import Analysis
 from kinerank.streaming.job import StreamJob
 from kinerank.streaming.state import with_whole_groups
 
@@ -42,7 +42,7 @@ class LiveTrialMeans(StreamJob):
         self.means.write(batch.withColumn("means", tally_means()), number)
 
     def result(self) -> DataFrame:
-        return Analysis(self.means.read(), self.catalog).summary
+        return trial_means(self.means.read(), self.catalog)
 
 
 class LiveBestSettings(StreamJob):

@@ -61,6 +61,13 @@ def test_ranking_takes_the_same_shuffles_and_gathers_no_hand(spark, awkward_tabl
     assert not re.search("upload_id|line_no|recorded_at|arrived_at", text)
 
 
+@pytest.mark.parametrize("name", ["trial_means", "condition_matrix", "baseline_values"])
+def test_the_means_take_one_scan_and_gather_no_hand(spark, awkward_tables, plan, name):
+    text = plan(QUERIES[name](spark, awkward_tables))
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 3)
+    assert not re.search("Join|collect_|Python|Arrow|Cartesian|SinglePartition", text)
+
+
 def test_a_hand_with_very_many_settings_is_ranked_from_spilled_rows(spark, configure):
     configure({"spark.sql.windowExec.buffer.spill.threshold": "5000"})
     n = 50_000
