@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -17,7 +16,9 @@ from pyspark.sql.streaming.stateful_processor import (
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 _AGGREGATES = {"sum": F.sum, "max": F.max, "list": F.collect_list}
-_ENTRIES_PER_ROW = 256
+
+PAGE_ROWS = 64
+"""The most rows in one value of the state. A checkpoint must be resumed with the same number."""
 
 
 def combined(stream: DataFrame, keys: Sequence[str], **aggregates: tuple[str, str]) -> DataFrame:
@@ -41,40 +42,58 @@ def combined(stream: DataFrame, keys: Sequence[str], **aggregates: tuple[str, st
     return stream.select(*inputs).mapInArrow(combine, schema)
 
 
-def with_whole_groups(changes: DataFrame, group: Sequence[str], entry: Sequence[str]) -> DataFrame:
+def with_whole_groups(
+    changes: DataFrame, group: Sequence[str], entry: Sequence[str], page_rows: int = PAGE_ROWS
+) -> DataFrame:
     """Turn a stream of changed rows into one of all current rows of the groups that they are in.
 
     ``changes`` is an aggregate by the ``group`` and ``entry`` columns, in update mode. Its rows are
-    kept in one typed map per group, of which a batch writes only the entries that it changes.
+    kept in one typed map per group, in pages of up to ``page_rows`` with an array for each column.
+    Every call to the state is a round trip to the JVM, and a batch makes one for each page that it
+    changes. A group of any size is read page by page.
     """
-    keys, values = changes.select(*entry).schema, changes.drop(*group, *entry).schema
-    entries = ArrayType(StructType([*keys, *values]))
-    output = StructType([*changes.select(*group).schema, StructField("entries", entries)])
-    processor = _GroupEntries(output.names, keys.toNullable(), values.toNullable())
-    groups = changes.groupBy(*group).transformWithState(
-        processor, output.toNullable(), outputMode="Update", timeMode="None"
+    kept = changes.select(*entry, *changes.drop(*group, *entry).columns).schema
+    page = StructType([StructField(field.name, ArrayType(field.dataType)) for field in kept])
+    output = StructType([*changes.select(*group).schema, *page])
+    processor = _GroupPages(output.names, page.toNullable(), len(entry), page_rows)
+    pages = (
+        changes.select(*output.names)
+        .groupBy(*group)
+        .transformWithState(processor, output.toNullable(), outputMode="Update", timeMode="None")
     )
-    return groups.select(*group, F.inline("entries"))
+    return pages.select(*group, F.inline(F.arrays_zip(*page.names)))
+
 
+class _GroupPages(StatefulProcessor):
+    """A row stays on the page where it first found room; its first ``n_keys`` values name it."""
 
-class _GroupEntries(StatefulProcessor):
-    def __init__(self, names: Sequence[str], keys: StructType, values: StructType):
-        self.names, self.keys, self.values = names, keys, values
+    def __init__(self, names: Sequence[str], page: StructType, n_keys: int, page_rows: int):
+        self.names, self.page, self.n_keys, self.page_rows = names, page, n_keys, page_rows
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.entries = handle.getMapState("entries", self.keys, self.values)
+        self.pages = handle.getMapState("pages", StructType().add("number", "long"), self.page)
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        changed = {_fields(row, self.keys): _fields(row, self.values) for row in rows}
-        unchanged = (pair for pair in self.entries.iterator() if pair[0] not in changed)
-        current = (entry + values for entry, values in chain(unchanged, changed.items()))
-        while page := list(islice(current, _ENTRIES_PER_ROW)):
-            yield Row(*self.names)(*key, page)
-        for entry, values in changed.items():
-            self.entries.updateValue(entry, values)
-
-
-def _fields(row: Row, schema: StructType) -> tuple:
-    return tuple(row[name] for name in schema.names)
+        unplaced = {row[len(key) :][: self.n_keys]: row[len(key) :] for row in rows}
+        n_pages, last_page = 0, []
+        for (number,), columns in self.pages.iterator():
+            stored = list(zip(*columns))
+            if len(stored) < self.page_rows:
+                last_page = stored
+                continue
+            n_pages += 1
+            yield self._saved(key, number, stored, self._updated(stored, unplaced))
+        rest = self._updated(last_page, unplaced) + list(unplaced.values())
+        for number, start in enumerate(range(0, len(rest), self.page_rows), n_pages):
+            yield self._saved(key, number, last_page, rest[start : start + self.page_rows])
+
+    def _updated(self, stored: list[tuple], unplaced: dict[tuple, tuple]) -> list[tuple]:
+        return [unplaced.pop(row[: self.n_keys], row) for row in stored]
+
+    def _saved(self, key: tuple, number: int, stored: list[tuple], current: list[tuple]) -> Row:
+        columns = tuple(map(list, zip(*current)))
+        if current != stored:
+            self.pages.updateValue((number,), columns)
+        return Row(*self.names)(*key, *columns)
