@@ -26,6 +26,9 @@ FORMATS = {"csv": CSV_OPTIONS, "parquet": {}}
 WHOLE_HAND = "ALL"
 """The condition of a row that is about no single one."""
 
+TALLIES_PER_TASK = 20_000
+"""A pivot holds all of a task's cells, which take many times the room of their tallies."""
+
 _COLUMNS = "col_pos bigint, column_name string, attribute string"
 
 
@@ -75,7 +78,7 @@ def export_matrices(
     file_format: str = "csv",
 ) -> MatrixFolder:
     """Write these ``MATRICES`` of an analysis, over the given attributes or all that each has."""
-    analysis = analysis.materialized()
+    analysis = analysis.materialized(TALLIES_PER_TASK)
     target = MatrixFolder(analysis.tallies.sparkSession, folder, file_format)
 
     def export(name: str) -> None:
