@@ -12,10 +12,10 @@ from kinerank.functions.numbers import finite, is_number
 from kinerank.functions.times import utc_date
 from kinerank.keys import TRIAL
 from kinerank.operators import files
+from kinerank.operators.combining import combined
 from kinerank.operators.measurements import label_settings
 from kinerank.operators.population import with_site
 from kinerank.streaming.job import StreamJob
-from kinerank.streaming.state import combined
 
 LATE_AFTER_HOURS = 24
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinerank.catalog import STANDARD_CATALOG, Catalog
+from kinerank.functions.evaluation import with_computed
 from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import is_finite
-from kinerank.keys import SETTING, UNIT
-from kinerank.operators.measurements import clean_measurements
+from kinerank.keys import SETTING, TRIAL, UNIT
+from kinerank.operators.combining import combined, with_distinct_lines
+from kinerank.operators.measurements import clean_measurements, label_settings, typed_values
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.setting_means import trial_means
 from kinerank.operators.setting_scores import compared, leaders, standings
@@ -22,6 +24,9 @@ from kinerank.operators.tallies import TALLIES_SCHEMA, tally, tally_means
 from kinerank.streaming.job import StreamJob
 from kinerank.streaming.state import with_whole_groups
 
+LINES_PER_PAGE = 64
+"""An upload is remembered in pages of so many lines. A checkpoint must be resumed with the same."""
+
 
 class LiveTrialMeans(StreamJob):
     """Averages a stream of trial rows. A row delivered twice counts once, however far apart."""
@@ -33,10 +38,7 @@ class LiveTrialMeans(StreamJob):
         self.means = self.table("means", schema, (*SETTING, "other"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        line = ["upload_id", "line_no"]
-        measurements = clean_measurements(stream, self.catalog)
-        unseen = measurements.select(*line, *SETTING, "attribute", "value").dropDuplicates(line)
-        return tally(unseen, SETTING, self.catalog)
+        return tally(_unseen_measurements(stream, self.catalog), SETTING, self.catalog)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self.means.write(batch.withColumn("means", tally_means()), number)
@@ -114,3 +116,34 @@ class RankingReadiness(StreamJob):
 
     def result(self) -> DataFrame:
         return self.units.read()
+
+
+def _unseen_measurements(stream: DataFrame, catalog: Catalog) -> DataFrame:
+    """The first measurement of each ``upload_id`` and ``line_no``.
+
+    An upload's lines are shuffled and remembered together, so they also leave in one task, where
+    they add up to one tally. Each part of a page is stamped with the time of its batch, which Spark
+    keeps when it replays one. A line is unseen if only parts of the current batch have it.
+    """
+    page = ("upload_id", "page")
+    placed = typed_values(stream, catalog).withColumns(
+        {
+            "page": F.floor(F.col("line_no") / LINES_PER_PAGE),
+            "place": F.zeroifnull(F.pmod("line_no", LINES_PER_PAGE)),
+        }
+    )
+    lists = {name: (name, "list") for name in ("place", "attribute", "value")}
+    packed = combined(placed, (*page, *TRIAL), **lists).withColumn("lines", F.arrays_zip(*lists))
+    parts = with_distinct_lines(label_settings(packed)).withColumn("at", F.current_timestamp())
+    part = F.struct("at", *SETTING, "lines")
+    pages = parts.groupBy(*page).agg(F.collect_set(part).alias("parts"))
+    split = with_computed(
+        pages.withColumn("batch_at", F.current_timestamp()),
+        seen="flatten(transform(filter(parts, p -> p.at != batch_at), p -> p.lines.place))",
+        arrived="""flatten(transform(filter(parts, p -> p.at = batch_at), p -> transform(p.lines,
+            line -> struct(p.patient_id, p.hand, p.condition,
+                           line.place, line.attribute, line.value))))""",
+        places="concat(seen, arrived.place)",
+    )
+    is_first = "array_position(places, line.place) = size(seen) + i + 1"
+    return split.selectExpr(f"inline(filter(arrived, (line, i) -> {is_first}))")
