@@ -25,7 +25,7 @@ from kinerank.operators.resampling import CHUNK_SIZE, draw_counts
 from kinerank.operators.scoring import DEFAULT_SHRINKAGE
 from kinerank.operators.skew import skew_safe_join, with_chunks
 from kinerank.operators.tallies import add_tallies, tally
-from kinerank.scratch import materialize
+from kinerank.scratch import materialize, materialize_sized
 from kinerank.tasks import flat_map_rows, spread
 
 TRIALS_PER_BLOCK = 1024
@@ -90,11 +90,21 @@ def bootstrap_best_setting(
 ) -> DataFrame:
     """Each candidate's ``rank``, and its chance ``p_best`` to rank first on resampled trials.
 
-    Every condition draws as many of its own trials as it has, with replacement. It is resampled in
-    chunks, and a unit's resamples are ranked in parts, the more the more trials it has.
+    Every condition draws as many of its own trials as it has, with replacement. A unit with few
+    trials is resampled and ranked in one step, so its resamples are never shuffled. A larger one
+    is resampled in chunks, and its resamples are ranked in parts, the more the more trials it has.
     """
 
-    def count_wins(patient_id, hand, block) -> Iterator[tuple]:
+    def outcomes(conditions: list[str], numbers: np.ndarray, figures: np.ndarray) -> list[tuple]:
+        means = means_of(figures.reshape(-1, *figures.shape[2:])).reshape(*figures.shape[:2], -1)
+        ranking = rank_scenarios(means, conditions.index(baseline), catalog.signs, shrinkage)
+        winners = ranking.merits.argmax(axis=1)[ranking.exists & (numbers != _RECORDED)]
+        wins = np.bincount(winners, minlength=len(conditions)).tolist()
+        recorded = ranking.order(0) if numbers[0] == _RECORDED else ()
+        ranks = {row: rank for rank, row in enumerate(recorded, start=1)}
+        return [(condition, ranks.get(row), wins[row]) for row, condition in enumerate(conditions)]
+
+    def rank_part(patient_id, hand, block) -> Iterator[tuple]:
         lines = Block.unpack(block)
         rows = {condition: row for row, condition in enumerate(dict.fromkeys(lines.conditions))}
         served = [np.frombuffer(name, np.int32) for name in lines.names]
@@ -102,27 +112,55 @@ def bootstrap_best_setting(
         figures = np.zeros((len(numbers), len(rows), *lines.figures.shape[1:]))
         for condition, own, line in zip(lines.conditions, served, lines.figures):
             figures[np.searchsorted(numbers, own), rows[condition]] += line
-        means = means_of(np.concatenate(figures)).reshape(len(numbers), len(rows), -1)
-        ranking = rank_scenarios(means, rows[baseline], catalog.signs, shrinkage)
-        winners = ranking.merits.argmax(axis=1)[ranking.exists & (numbers != _RECORDED)]
-        wins = np.bincount(winners, minlength=len(rows))
-        recorded = ranking.order(0) if numbers[0] == _RECORDED else ()
-        ranks = {row: rank for rank, row in enumerate(recorded, start=1)}
-        for condition, row in rows.items():
-            yield patient_id, hand, condition, ranks.get(row), wins[row]
-
-    trials = with_chunks(_trial_tallies(rows, catalog), SETTING, "name", chunk_size)
-    parts = _blocks(_resampled_tallies(trials, catalog, resamples), *UNIT, "part").drop("part")
+        for outcome in outcomes(list(rows), numbers, figures):
+            yield patient_id, hand, *outcome
+
+    def rank_unit(patient_id, hand, block, seeds) -> Iterator[tuple]:
+        trials = Block.unpack(block)
+        figures = _resampled_figures(trials, seeds, resamples)
+        conditions = list(dict.fromkeys(trials.conditions))
+        for outcome in outcomes(conditions, np.arange(resamples + 1), figures):
+            yield patient_id, hand, *outcome
+
+    few, many = _by_unit_size(_trial_tallies(rows, catalog), min(_TRIALS_PER_PART, chunk_size))
+    seeds = F.transform(F.array_distinct("block.conditions"), lambda name: F.xxhash64(*UNIT, name))
+    units = _blocks(few, *UNIT).withColumn("seeds", seeds)
+    chunked = with_chunks(many, SETTING, "name", chunk_size)
+    parts = _blocks(_resampled_tallies(chunked, catalog, resamples), *UNIT, "part").drop("part")
     schema = "patient_id string, hand string, condition string, rank bigint, wins bigint"
-    with_baseline = parts.where(F.array_contains("block.conditions", baseline))
+    has_baseline = F.array_contains("block.conditions", baseline)
     return (
-        flat_map_rows(with_baseline, count_wins, schema)
+        flat_map_rows(units.where(has_baseline), rank_unit, schema)
+        .union(flat_map_rows(parts.where(has_baseline), rank_part, schema))
         .groupBy(*SETTING)
         .agg(F.max("rank").alias("rank"), (F.sum("wins") / resamples).alias("p_best"))
         .where("rank IS NOT NULL")
     )
 
 
+def _by_unit_size(trials: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The tallies of the units with at ``most`` so many trials, and those of the other units."""
+    named = trials.dropna(subset=UNIT)
+    sizes = named.groupBy(*UNIT).agg(F.count_distinct("name").alias("size"))
+    large = materialize_sized(sizes.where(F.col("size") > most).select(*UNIT))
+    few, many = (skew_safe_join(named, large, UNIT, how) for how in ("left_anti", "left_semi"))
+    return few, materialize(many)
+
+
+def _resampled_figures(trials: Block, seeds: np.ndarray, resamples: int) -> np.ndarray:
+    """A whole unit's figures by scenario and condition: as recorded, and then in every resample."""
+    figures = np.empty((resamples + 1, len(seeds), *trials.figures.shape[1:]))
+    starts = np.flatnonzero(trials.conditions[1:] != trials.conditions[:-1]) + 1
+    for row, (seed, own) in enumerate(zip(seeds, np.split(trials.figures, starts))):
+        if len(own) == 1:
+            figures[:, row] = own
+            continue
+        drawn = draw_counts(seed, len(own), 0, len(own), resamples)
+        figures[_RECORDED, row] = own.sum(axis=0)
+        figures[_RECORDED + 1 :, row] = np.tensordot(drawn, own, axes=1)
+    return figures
+
+
 def _resampled_tallies(chunked: DataFrame, catalog: Catalog, resamples: int) -> DataFrame:
     """Replace each condition's trials by their sums, as recorded and in every resample.
 
