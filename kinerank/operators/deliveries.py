@@ -2,7 +2,8 @@
 
 A *version* is one delivery as one row: the trial, its ``lines`` and a ``version`` to order by. The
 one that arrived last replaces the others whole. On a tie a file beats an upload, then the higher id
-wins, and then the feed with the higher precedence.
+wins, and then the feed with the higher precedence. An upload can be in several *parts* of that
+shape, each dated by its own latest line, until ``newest_versions`` joins them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kinerank.keys import TRIAL
 from kinerank.operators import files
+from kinerank.operators.combining import combined, with_distinct_lines
 
 VERSIONS_SCHEMA = (
     "patient_id string, file_name string, "
@@ -25,10 +27,11 @@ _CELLS = ("attribute_raw", "value_raw")
 
 
 def upload_versions(rows: DataFrame, precedence: int = 0) -> DataFrame:
-    """The uploads in a feed of trial rows, each dated by its latest row; repeats count once."""
-    version = _version(F.max("arrived_at"), False, "upload_id", precedence)
-    lines = F.collect_set(F.struct("line_no", *_CELLS)).alias("lines")
-    return rows.groupBy(*TRIAL, "upload_id").agg(version, lines).drop("upload_id")
+    """The uploads in a feed of trial rows, in parts of neighbouring lines, without a shuffle."""
+    lists = {name: (name, "list") for name in ("line_no", *_CELLS)}
+    parts = combined(rows, (*TRIAL, "upload_id"), arrived_at=("arrived_at", "max"), **lists)
+    version = _version(F.col("arrived_at"), False, "upload_id", precedence)
+    return parts.select(*TRIAL, version, F.arrays_zip(*lists).alias("lines"))
 
 
 def file_versions(validated: DataFrame) -> DataFrame:
@@ -43,9 +46,18 @@ def file_versions(validated: DataFrame) -> DataFrame:
 
 
 def newest_versions(*versions: DataFrame) -> DataFrame:
-    """Each trial's newest version. Those that lose within one task never reach the shuffle."""
-    age = F.row_number().over(Window.partitionBy(*TRIAL).orderBy(F.desc("version")))
-    return reduce(DataFrame.union, versions).withColumn("age", age).where("age = 1").drop("age")
+    """Each trial's newest version, with the lines of all its parts; repeats count once.
+
+    The newest part of all belongs to the newest version, so one shuffle and one sort settle both.
+    """
+    newest_first = Window.partitionBy(*TRIAL).orderBy(F.desc("version"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same = (f"version.{field} <=> newest.{field}" for field in ("is_file", "id", "precedence"))
+    parts = reduce(DataFrame.union, versions)
+    won = parts.withColumn("newest", F.first("version").over(whole)).where(" AND ".join(same))
+    lines, age = F.collect_list("lines").over(whole), F.row_number().over(newest_first)
+    joined = won.withColumns({"lines": lines, "age": age}).where("age = 1")
+    return with_distinct_lines(joined.select(*TRIAL, "version", F.flatten("lines").alias("lines")))
 
 
 def version_lines(versions: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinerank.keys import TRIAL
 from kinerank.operators import deliveries, files
+from kinerank.scratch import materialize_sized
 from kinerank.sources.partitioned import BatchTable
 
 
@@ -29,8 +30,15 @@ class TrialStore:
         self._merge(deliveries.file_versions(files.validate_trials(delivered)))
 
     def read(self) -> DataFrame:
-        """The lines of each trial's newest version, with its ``source``: ``upload`` or ``file``."""
-        return deliveries.version_lines(self.trials.read())
+        """The lines of each trial's newest version, with its ``source``: ``upload`` or ``file``.
+
+        Replaced versions are found by their keys alone. While they are few, no line is shuffled.
+        """
+        history, key = self.trials.history(), (*TRIAL, "batch")
+        latest = F.max("batch").over(Window.partitionBy(*TRIAL)).alias("latest")
+        replaced = materialize_sized(history.select(*key, latest).where("batch < latest"))
+        is_replaced = [history[name].eqNullSafe(replaced[name]) for name in key]
+        return deliveries.version_lines(history.join(replaced, is_replaced, "left_anti"))
 
     def _merge(self, versions: DataFrame) -> None:
         stored = self.trials.history().groupBy(*TRIAL).agg(F.max("version").alias("stored"))
