@@ -25,6 +25,7 @@ _TITLES = {
 _WORSE, _UNCHANGED, _BETTER = (0.46, 0.16, 0.51), (0.94, 0.94, 0.93), (0.11, 0.47, 0.22)
 _GOLD = (0.93, 0.68, 0.0)
 _MARGIN, _GRID_TOP, _CELL, _LABEL_SIZE = 30, 125, 18, 9
+_REPORTS_AT_ONCE = 128
 
 
 def report_file(patient_id: Column | str) -> Column:
@@ -62,7 +63,7 @@ def draw_patient_reports(units: DataFrame, catalog: Catalog, hand: str = "Right"
         .agg(F.collect_list("view").alias("views"))
     )
     schema = "patient_id string, baseline string, n_views int, n_cells bigint, content binary"
-    drawn = flat_map_rows(patients, _draw_report, schema)
+    drawn = flat_map_rows(patients, _draw_report, schema, _REPORTS_AT_ONCE)
     return drawn.withColumn("file_name", report_file("patient_id"))
 
 
