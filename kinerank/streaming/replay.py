@@ -30,22 +30,31 @@ def replay(rows: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
     """
     spark = rows.sparkSession
     staged, landing = scratch_folder(spark, "staged"), scratch_folder(spark, "landing")
-    arrival = F.unix_micros("arrived_at")
-    shares = [(i + 1) / n_deliveries for i in range(n_deliveries)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum(((arrival > end).cast("int") for end in ends), F.lit(0))
-    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(staged)
+    numbers = range(_stage(rows, staged, n_deliveries))
     paths.make_folder(spark, landing)
     stream = landed_rows(spark, landing, rows.schema)
-    written = paths.list_names(spark, staged)
-    numbers = [number for number in range(n_deliveries) if f"delivery={number}" in written]
     for shift in filter(None, (numbers[:1], numbers[1:])):
         query = job.start(stream)
         try:
             for number in shift:
-                paths.move(spark, f"{staged}/delivery={number}", f"{landing}/{number}")
+                paths.move(spark, f"{staged}/{number}", f"{landing}/{number}")
                 query.processAllAvailable()
         finally:
             query.stop()
     return job.result()
+
+
+def _stage(rows: DataFrame, folder: str, n_deliveries: int) -> int:
+    """Write up to so many deliveries into numbered folders, and return how many there are.
+
+    Each is a filtered scan of its own, as one partitioned write would sort all of a task's rows.
+    """
+    shares = [(i + 1) / n_deliveries for i in range(n_deliveries)]
+    cuts = rows.agg(F.percentile_approx(F.unix_micros("arrived_at"), shares, 100)).first()[0]
+    ends, waiting = sorted(set(cuts or [])), rows
+    for number, end in enumerate(ends):
+        has_arrived = F.col("arrived_at") <= F.timestamp_micros(F.lit(end))
+        writer = waiting.where(has_arrived).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(f"{folder}/{number}")
+        waiting = rows.where(~has_arrived)
+    return len(ends)
