@@ -40,6 +40,7 @@ def staged(spark, awkward_tables, tmp_path, monkeypatch):
     "name",
     [
         "stream_late_files",
+        "stream_recording_sessions",
     ],
 )
 def test_all_rows_are_staged_without_a_sort(staged, tmp_path, name):
