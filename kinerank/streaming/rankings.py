@@ -72,7 +72,7 @@ class LiveBestSettings(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         changed = tally(clean_measurements(stream, self.catalog), SETTING, self.catalog)
         means = changed.select(*SETTING, "other", tally_means().alias("means"))
-        return with_whole_groups(means, UNIT, ("condition", "other"))
+        return with_whole_groups(means, UNIT, ("condition", "other"), wide_rows=True)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         rows = batch.repartition(*UNIT).withColumn("baseline", F.lit(self.baseline))

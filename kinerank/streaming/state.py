@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,7 +19,12 @@ PAGE_ROWS = 64
 
 
 def with_whole_groups(
-    changes: DataFrame, group: Sequence[str], entry: Sequence[str], page_rows: int = PAGE_ROWS
+    changes: DataFrame,
+    group: Sequence[str],
+    entry: Sequence[str],
+    page_rows: int = PAGE_ROWS,
+    *,
+    wide_rows: bool = False,
 ) -> DataFrame:
     """Turn a stream of changed rows into one of all current rows of the groups that they are in.
 
@@ -26,11 +32,15 @@ def with_whole_groups(
     kept in one typed map per group, in pages of up to ``page_rows`` with an array for each column.
     Every call to the state is a round trip to the JVM, and a batch makes one for each page that it
     changes. A group of any size is read page by page.
+
+    With ``wide_rows``, a group that outgrows one page is kept row by row instead, so that a batch
+    writes none of its unchanged rows.
     """
     kept = changes.select(*entry, *changes.drop(*group, *entry).columns).schema
     page = StructType([StructField(field.name, ArrayType(field.dataType)) for field in kept])
     output = StructType([*changes.select(*group).schema, *page])
-    processor = _GroupPages(output.names, page.toNullable(), len(entry), page_rows)
+    layout = _GroupEntries if wide_rows else _GroupPages
+    processor = layout(output.names, page.toNullable(), len(entry), page_rows)
     pages = (
         changes.select(*output.names)
         .groupBy(*group)
@@ -72,3 +82,31 @@ class _GroupPages(StatefulProcessor):
         if current != stored:
             self.pages.updateValue((number,), columns)
         return Row(*self.names)(*key, *columns)
+
+
+class _GroupEntries(_GroupPages):
+    """A small group is one page. A larger one leaves that page empty and has an entry per row."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        row = StructType([StructField(f.name, f.dataType.elementType) for f in self.page])
+        self.entries = handle.getMapState("entries", row[: self.n_keys], row[self.n_keys :])
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        unplaced = {row[len(key) :][: self.n_keys]: row[len(key) :] for row in rows}
+        pages = [columns for _, columns in self.pages.iterator()]
+        stored = [row for columns in pages for row in zip(*columns)]
+        current = self._updated(stored, unplaced) + list(unplaced.values())
+        if stored or not pages:
+            if len(current) <= self.page_rows:
+                yield self._saved(key, 0, stored, current)
+                return
+            self.pages.clear()
+            self.pages.updateValue((0,), tuple([] for _ in current[0]))
+        for row in current:
+            self.entries.updateValue(row[: self.n_keys], row[self.n_keys :])
+        entries = ((*name, *values) for name, values in self.entries.iterator())
+        while page := list(islice(entries, self.page_rows)):
+            yield Row(*self.names)(*key, *map(list, zip(*page)))
