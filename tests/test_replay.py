@@ -42,6 +42,7 @@ def staged(spark, awkward_tables, tmp_path, monkeypatch):
         "stream_late_files",
         "stream_recording_sessions",
         "stream_best_setting",
+        "stream_ranking_readiness",
     ],
 )
 def test_all_rows_are_staged_without_a_sort(staged, tmp_path, name):
