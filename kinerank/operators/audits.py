@@ -11,6 +11,7 @@ from kinerank.functions.labels import DEFAULT_BASELINE
 from kinerank.functions.numbers import NEGLIGIBLE, finite
 from kinerank.keys import CELL, SETTING, TRIAL, UNIT
 from kinerank.operators.cohort import with_fences
+from kinerank.operators.combining import combined, with_distinct_lines
 from kinerank.operators.measurements import label_settings, typed_values
 from kinerank.operators.skew import skew_safe_join
 from kinerank.operators.tallies import tally, trial_vectors
@@ -101,15 +102,24 @@ def outlier_measurements(rows: DataFrame, catalog: Catalog) -> DataFrame:
     A row that was delivered twice counts once.
     """
     line = ("upload_id", "line_no")
-    labelled = skew_safe_join(rows, _much_repeated_trials(rows, catalog), TRIAL)
-    values = typed_values(labelled, catalog).select(*line, *CELL, finite("value").alias("value"))
+    lines = _much_repeated_uploads(rows, catalog).select("upload_id", *SETTING, F.inline("lines"))
+    values = lines.select(*line, *CELL, finite("value").alias("value"))
     return (
-        with_fences(materialize(values.distinct()), CELL, line)
+        with_fences(values, CELL, line)
         .where(f"side IS NOT NULL AND n_values >= {MIN_VALUES_FOR_FENCES}")
         .select(*line, *CELL, "value", "fence_low", "fence_high")
     )
 
 
+def _much_repeated_uploads(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """The uploads of ``_much_repeated_trials``, each as one row with its distinct ``lines``."""
+    lists = {name: (name, "list") for name in ("line_no", "attribute", "value")}
+    parts = combined(typed_values(rows, catalog), ("upload_id", *TRIAL), **lists)
+    wanted = skew_safe_join(parts, _much_repeated_trials(rows, catalog), TRIAL)
+    lines = F.flatten(F.collect_list(F.arrays_zip(*lists))).alias("lines")
+    return materialize(with_distinct_lines(wanted.groupBy("upload_id", *SETTING).agg(lines)))
+
+
 def _much_repeated_trials(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """The trials of the settings that may have enough values for fences. Most have too few."""
     counted = label_settings(tally(typed_values(rows, catalog), TRIAL, catalog))
