@@ -55,6 +55,6 @@ def _stage(rows: DataFrame, folder: str, n_deliveries: int) -> int:
     for number, end in enumerate(ends):
         has_arrived = F.col("arrived_at") <= F.timestamp_micros(F.lit(end))
         writer = waiting.where(has_arrived).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(f"{folder}/{number}")
+        writer.parquet(f"{folder}/{number}", compression="zstd")
         waiting = rows.where(~has_arrived)
     return len(ends)

@@ -48,3 +48,8 @@ def staged(spark, awkward_tables, tmp_path, monkeypatch):
 def test_all_rows_are_staged_without_a_sort(staged, tmp_path, name):
     staged(name)
     assert len(list(tmp_path.glob("staged/*"))) == 3
+
+
+def test_the_staged_copy_is_tightly_compressed(staged):
+    files = [file for file in staged("stream_daily_intake") if file.num_rows]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
