@@ -1,5 +1,8 @@
 """A running sum holds few rows at a time, and in one sort."""
 
+from pyspark.sql import functions as F
+
+from kinerank.operators import timeline
 from kinerank.operators.ordering import with_running_sums
 from tests.helpers import nodes_above_scans, tuples
 
@@ -11,3 +14,12 @@ def test_the_slices_are_sorted_once_for_the_window_and_the_join(spark, configure
     [above] = (nodes for nodes in nodes_above_scans(summed) if "HashAggregate" not in nodes)
     assert above.count("Sort") == 1
     assert tuples(summed, "id", "total") == [(n, n // 2 + 1) for n in range(100)]
+
+
+def test_a_long_timeline_is_cut_into_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_SLICE", 100, raising=False)
+    rows = spark.range(1500).selectExpr("id DIV 5 AS patient_id", "'Left' AS hand", "id % 5 AS at")
+    events = timeline.on_timeline(rows.where("at = 2"), rows, marks_win_ties=True).events
+    placed = events.select("at", "n_marks", F.spark_partition_id().alias("task")).toPandas()
+    assert len(placed) == 1500 and (placed.n_marks == (placed["at"] >= 2)).all()
+    assert placed.task.value_counts().max() < 200
