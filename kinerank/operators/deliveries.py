@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinerank.functions.evaluation import with_computed
 from kinerank.keys import TRIAL
 from kinerank.operators import files
 from kinerank.operators.combining import combined, with_distinct_lines
@@ -24,11 +25,12 @@ VERSIONS_SCHEMA = (
 )
 
 _CELLS = ("attribute_raw", "value_raw")
+_LINE = ("line_no", *_CELLS)
 
 
 def upload_versions(rows: DataFrame, precedence: int = 0) -> DataFrame:
     """The uploads in a feed of trial rows, in parts of neighbouring lines, without a shuffle."""
-    lists = {name: (name, "list") for name in ("line_no", *_CELLS)}
+    lists = {name: (name, "list") for name in _LINE}
     parts = combined(rows, (*TRIAL, "upload_id"), arrived_at=("arrived_at", "max"), **lists)
     version = _version(F.col("arrived_at"), False, "upload_id", precedence)
     return parts.select(*TRIAL, version, F.arrays_zip(*lists).alias("lines"))
@@ -53,9 +55,11 @@ def newest_versions(*versions: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*TRIAL).orderBy(F.desc("version"))
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same = (f"version.{field} <=> newest.{field}" for field in ("is_file", "id", "precedence"))
-    parts = reduce(DataFrame.union, versions)
+    zipped = with_computed(reduce(DataFrame.union, versions), lines="lines")
+    # An array for each field compresses far better than one of whole lines.
+    parts = zipped.select(*TRIAL, "version", *(f"lines.{name}" for name in _LINE))
     won = parts.withColumn("newest", F.first("version").over(whole)).where(" AND ".join(same))
-    lines, age = F.collect_list("lines").over(whole), F.row_number().over(newest_first)
+    lines, age = F.collect_list(F.arrays_zip(*_LINE)).over(whole), F.row_number().over(newest_first)
     joined = won.withColumns({"lines": lines, "age": age}).where("age = 1")
     return with_distinct_lines(joined.select(*TRIAL, "version", F.flatten("lines").alias("lines")))
 
